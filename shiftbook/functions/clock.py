@@ -71,6 +71,11 @@ def slot_start(number: Column, seconds: int) -> Column:
     return add_seconds(_origin(), number * seconds)
 
 
+def dates_around(day: Column, before: int, after: int) -> Column:
+    """An array of a date and of so many dates before and after it."""
+    return F.array(*[day + offset for offset in range(-before, after + 1)])
+
+
 def minute_of_day(time: Column) -> Column:
     """Minutes since midnight, from 0 to 1439."""
     return F.hour(time) * 60 + F.minute(time)

@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 
 EARLIEST_DATE = date(1753, 1, 1)
 
-_TIME = r"(?:[01]?[0-9]|2[0-3]):[0-5][0-9](?::[0-5][0-9](?:\.[0-9]{1,3})?)?"
-_DATE = rf"[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}(?:[ T]{_TIME})?"
+_TIME = r"(?:[01]\d|2[0-3]|\d):[0-5]\d(?::[0-5]\d(?:\.\d{1,3})?)?"
+_DATE = rf"\d\d\d\d-\d\d-\d\d(?:[ T]{_TIME})?"
 
 # Forms of misconfigured clocks: dd/MM/yyyy, yyyyMMdd and h:mm:ss with AM or PM.
-_DAY_FIRST_DATE = r"([0-9]{2})/([0-9]{2})/([0-9]{4})"
-_COMPACT_DATE = r"([0-9]{4})([0-9]{2})([0-9]{2})"
-_TWELVE_HOUR_TIME = r"(0?[1-9]|1[0-2])(:[0-5][0-9]:[0-5][0-9]) [AP]M"
+_DAY_FIRST_DATE = r"(\d\d)/(\d\d)/(\d{4})"
+_COMPACT_DATE = r"(\d{4})(\d\d)(\d\d)"
+_TWELVE_HOUR_TIME = r"(0?[1-9]|1[0-2])(:[0-5]\d:[0-5]\d) [AP]M"
 
 
 def _whole(pattern: str) -> str:
@@ -31,8 +31,8 @@ def date_part(text: Column) -> Column:
 
 
 def cast_date(text: Column) -> Column:
-    """The date of a valid date text."""
-    return date_part(text).try_cast("date")
+    """The date of a valid date text. The cast skips outer spaces and a time of day."""
+    return text.try_cast("date")
 
 
 def combine_date_time(day: Column, time_text: Column) -> Column:
@@ -42,9 +42,8 @@ def combine_date_time(day: Column, time_text: Column) -> Column:
 
 def is_date(text: Column) -> Column:
     """Whether a text is a real ``yyyy-MM-dd`` date, optionally with a time; null for null."""
-    return F.trim(text).rlike(_whole(_DATE)) & F.when(
-        text.isNotNull(), F.coalesce(cast_date(text) >= F.lit(EARLIEST_DATE), F.lit(False))
-    )
+    exists = F.coalesce(cast_date(text) >= F.lit(EARLIEST_DATE), text.isNull())
+    return F.trim(text).rlike(_whole(_DATE)) & exists
 
 
 def is_time(text: Column) -> Column:

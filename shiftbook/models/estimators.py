@@ -10,7 +10,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shiftbook.operators.joins import join_null_safe, splittable
+from shiftbook.operators.joins import join_null_safe
 from shiftbook.sources.folders import materialise
 
 
@@ -64,7 +64,7 @@ class TypicalValues:
 
         def per_group(group: list[str]) -> DataFrame:
             values = training.groupBy(group).agg(statistic.alias("typical"), F.count("*").alias("rows"))
-            return splittable(values.where(F.col("rows") >= min_rows).drop("rows"))
+            return values.where(F.col("rows") >= min_rows).drop("rows")
 
         everything = training.select(statistic)
         overall = F.lit(everything.first()[0]).cast(everything.schema[0].dataType)

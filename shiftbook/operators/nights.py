@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shiftbook.config import Policy
-from shiftbook.functions.clock import HOUR, add_seconds
+from shiftbook.functions.clock import HOUR, add_seconds, dates_around
 from shiftbook.functions.rules import OUT
 from shiftbook.operators.assignments import join_assignment
 from shiftbook.operators.shifts import resolve_shift
@@ -17,6 +17,9 @@ NIGHT_MARGIN = 4 * HOUR
 # Where the next shift follows closely, its direction decides on a punch this close to its start.
 HANDOVER_MARGIN = HOUR
 
+# A punch may reopen the day before, whose stored times may in turn end the night before that.
+NIGHT_REACH_DAYS = 2
+
 
 def night_handovers(staged: DataFrame, masters: Masters, policy: Policy) -> DataFrame:
     """The dates, on and next to punched ones, whose morning belongs to the night before.
@@ -24,8 +27,12 @@ def night_handovers(staged: DataFrame, masters: Masters, policy: Policy) -> Data
     ``outs_until`` ends that claim for OUT punches and ``others_until`` for all other times.
     """
     day = F.col("attendance_date")
-    nearby = F.explode(F.array(day - 2, day - 1, day, day + 1)).alias("attendance_date")
-    days = join_assignment(staged.select("employee_code", nearby).distinct(), masters.assignments)
+    days = (
+        staged.select(EMPLOYEE_DAY)
+        .withColumn("attendance_date", F.explode(dates_around(day, NIGHT_REACH_DAYS, 1)))
+        .distinct()
+        .transform(join_assignment, masters.assignments)
+    )
     timed = resolve_shift(days, masters.roster, masters.deviations, masters.shifts, policy).where(
         F.col("shift_minutes") > 0
     )

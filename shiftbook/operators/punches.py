@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shiftbook.config import Run
 from shiftbook.functions import punch_text
-from shiftbook.functions.columns import code
+from shiftbook.functions.columns import code, total
 from shiftbook.schemas import PUNCHES
 
 MAX_FLAG_LENGTH = 5
@@ -80,11 +80,18 @@ def stage_punches(punches: DataFrame) -> DataFrame:
 
 
 def file_verdicts(punches: DataFrame) -> DataFrame:
-    """Per file name, null being one: its rows, its malformed rows and their lowest error."""
-    return validate_punches(punches).groupBy("file_name1").agg(
-        F.count("*").alias("row_count"),
-        F.count("err_id").alias("malformed_rows"),
-        F.min("err_id").alias("err_id"),
+    """Per file name, null being one: its rows, the malformed ones, their lowest error, its dates."""
+    return (
+        validate_punches(punches)
+        .groupBy("file_name1", "err_id", punch_text.cast_date(F.col("attendance_date")).alias("day"))
+        .count()
+        .groupBy("file_name1")
+        .agg(
+            F.sum("count").alias("row_count"),
+            total(F.when(F.col("err_id").isNotNull(), F.col("count"))).alias("malformed_rows"),
+            F.min("err_id").alias("err_id"),
+            F.collect_list(F.when(F.col("err_id").isNull(), F.col("day"))).alias("dates"),
+        )
     )
 
 

@@ -8,7 +8,7 @@ from shiftbook.functions import clock, punch_text
 from shiftbook.functions.columns import code, none_null
 from shiftbook.functions.rules import MinuteCount
 from shiftbook.operators.assignments import latest_end
-from shiftbook.operators.joins import join_in_force, never_broadcast
+from shiftbook.operators.joins import join_in_force, never_broadcast, splittable
 from shiftbook.schemas import UNIT_EMPLOYEE, WORK_DAY
 
 # The language whose shift definitions count.
@@ -38,10 +38,10 @@ def rostered_days(roster: DataFrame) -> DataFrame:
     return roster_entries(roster).groupBy(WORK_DAY).agg(F.min("shift_code").alias("shift_code"))
 
 
-def deviation_periods(deviations: DataFrame, policy: Policy = STANDARD) -> DataFrame:
+def _deviation_periods(deviations: DataFrame, policy: Policy) -> DataFrame:
     """The deviations that can apply: of those with one start and one shift, only the longest.
 
-    This bounds an employee's deviations by the calendar before they meet that employee's days.
+    So the calendar bounds how many one employee has left.
     """
     periods = deviations.select(
         "master_ou",
@@ -49,43 +49,58 @@ def deviation_periods(deviations: DataFrame, policy: Policy = STANDARD) -> DataF
         F.col("eff_from_date").alias("valid_from"),
         F.col("eff_to_date").alias("valid_to"),
         F.rtrim("deviate_shift_to").alias("deviation_shift"),
-    )
+    ).where(none_null([*UNIT_EMPLOYEE, "valid_from"]))
     if not policy.open_ended_deviations:
         periods = periods.where(F.col("valid_to").isNotNull())
     return periods.groupBy(*UNIT_EMPLOYEE, "valid_from", "deviation_shift").agg(latest_end())
 
 
-def _join_deviation(days: DataFrame, deviations: DataFrame, policy: Policy) -> DataFrame:
-    """Add the deviation that governs each day: the latest start wins, then the lowest code."""
-    precedence = Window.partitionBy(*WORK_DAY).orderBy(
-        F.desc("valid_from"), F.asc_nulls_last("deviation_shift")
+def deviation_stretches(deviations: DataFrame, policy: Policy = STANDARD) -> DataFrame:
+    """Deviations cut into stretches that never overlap, so that a join to them repeats no day.
+
+    Of those that cover a stretch, the latest start wins, then the lowest code. It gives
+    ``deviation_from`` and ``deviation_shift``; ``deviation_codes`` counts the rival codes.
+    """
+    periods = _deviation_periods(deviations, policy)
+    first_day, shift = F.col("attendance_date"), F.col("deviation_shift")
+    cuts = F.explode(F.array_compact(F.array("valid_from", F.col("valid_to") + 1)))
+    next_cut = F.lead(first_day).over(Window.partitionBy(*UNIT_EMPLOYEE).orderBy(first_day))
+    stretches = (
+        periods.select(*UNIT_EMPLOYEE, cuts.alias("attendance_date"))
+        .repartition(*UNIT_EMPLOYEE)
+        .distinct()
+        .withColumn("last_day", next_cut - 1)
     )
+    precedence = F.struct(-F.unix_date("valid_from"), shift.isNull(), shift)
     return (
-        join_in_force(days, deviation_periods(deviations, policy), UNIT_EMPLOYEE, "left")
-        .withColumn("_place", F.row_number().over(precedence))
-        .where(F.col("_place") == 1)
-        .select(*days.columns, "deviation_shift", F.col("valid_from").alias("deviation_from"))
+        join_in_force(stretches, periods, UNIT_EMPLOYEE)
+        .groupBy(stretches.columns)
+        .agg(
+            F.max("valid_from").alias("deviation_from"),
+            F.min(precedence)["deviation_shift"].alias("deviation_shift"),
+            F.count_distinct(F.struct(shift)).alias("deviation_codes"),
+        )
+        .withColumnsRenamed({"attendance_date": "valid_from", "last_day": "valid_to"})
     )
 
 
-def _apply_deviation(days: DataFrame) -> DataFrame:
-    """A deviation replaces the rostered code even if it names no shift itself."""
-    deviated = F.col("deviation_from").isNotNull()
-    shift = F.when(deviated, F.col("deviation_shift")).otherwise(F.col("shift_code"))
-    return days.withColumn("shift_code", shift).drop("deviation_shift")
-
-
 def override_shift(days: DataFrame, deviations: DataFrame, policy: Policy = STANDARD) -> DataFrame:
-    """Replace the ``shift_code`` of distinct work days that a deviation covers.
+    """Replace the ``shift_code`` of the work days that a deviation covers, even with a null.
 
-    Adds ``deviation_from``, the start of that deviation, which is null on other days.
+    Adds ``deviation_from`` and ``deviation_codes``, which are null on other days.
     """
-    return _apply_deviation(_join_deviation(days, deviations, policy))
+    deviated = F.col("deviation_from").isNotNull()
+    shift = F.when(deviated, F.col("deviation_shift")).otherwise(F.col("shift_code"))
+    return (
+        join_in_force(days, deviation_stretches(deviations, policy), UNIT_EMPLOYEE, "left")
+        .withColumn("shift_code", shift)
+        .select(*days.columns, "deviation_from", "deviation_codes")
+    )
 
 
 def planned_days(roster: DataFrame, deviations: DataFrame, policy: Policy = STANDARD) -> DataFrame:
     """Every rostered day with the ``shift_code`` that holds once deviations are applied."""
-    return override_shift(rostered_days(roster), deviations, policy).drop("deviation_from")
+    return override_shift(rostered_days(roster), deviations, policy).select(*WORK_DAY, "shift_code")
 
 
 def roster_shift(days: DataFrame, roster: DataFrame) -> DataFrame:
@@ -95,12 +110,11 @@ def roster_shift(days: DataFrame, roster: DataFrame) -> DataFrame:
 
 
 def shifts_in_language(shifts: DataFrame, language: int = LANGUAGE) -> DataFrame:
-    """The distinct shift definitions of one language."""
+    """The shift definitions of one language."""
     return (
         shifts.where(F.col("language_code") == language)
         .withColumnRenamed("shift_tolerance_limit", "tolerance_minutes")
         .select("master_ou", code("shift_code"), *DEFINITION)
-        .distinct()
     )
 
 
@@ -139,7 +153,7 @@ def shift_definitions(shifts: DataFrame, policy: Policy = STANDARD) -> DataFrame
 def join_shift(days: DataFrame, shifts: DataFrame, policy: Policy = STANDARD) -> DataFrame:
     """Add the start, end, length and tolerance of each day's shift; nulls for an undefined code."""
     midnight = F.col("attendance_date").cast("timestamp_ntz")
-    return days.join(shift_definitions(shifts, policy), SHIFT_KEY, "left").select(
+    return days.join(splittable(shift_definitions(shifts, policy)), SHIFT_KEY, "left").select(
         *days.columns,
         (midnight + F.col("starts_after")).alias("shift_start"),
         (midnight + F.col("ends_after")).alias("shift_end"),
@@ -155,13 +169,13 @@ def resolve_shift(
     shifts: DataFrame,
     policy: Policy = STANDARD,
 ) -> DataFrame:
-    """Add ``shift_code``, ``shift_source`` and the columns of `join_shift` to distinct work days."""
+    """Add ``shift_code``, ``shift_source`` and the columns of `join_shift` to work days."""
     source = (
         F.when(F.col("deviation_from").isNotNull(), "deviation")
         .when(F.col("rostered"), "roster")
         .otherwise("none")
     )
-    coded = _apply_deviation(roster_shift(_join_deviation(days, deviations, policy), roster))
+    coded = override_shift(roster_shift(days, roster), deviations, policy)
     return join_shift(
         coded.select(*days.columns, "shift_code", source.alias("shift_source")), shifts, policy
     )

@@ -11,12 +11,14 @@ from pyspark.sql import functions as F
 
 from shiftbook import schemas
 from shiftbook.config import STANDARD, Policy, Run
+from shiftbook.functions.columns import code
 from shiftbook.operators.days import MEASURED_DAY, measure_days
 from shiftbook.operators.joins import join_null_safe
-from shiftbook.operators.merge import merge_timesheet
+from shiftbook.operators.merge import KEPT, merge_timesheet
+from shiftbook.operators.nights import NIGHT_REACH_DAYS
 from shiftbook.operators.punches import error_text, file_verdicts, log_failures, type_punches
 from shiftbook.schemas import DATE, INT, LONG, TEXT, columns
-from shiftbook.sources.store import Table, Update
+from shiftbook.sources.store import Store, Table, Update
 from shiftbook.sources.tables import Masters
 
 TIMESHEET = Table("timesheet", schemas.TIMESHEET, dated_by="tmsht_date")
@@ -67,6 +69,11 @@ class Batch:
         """The usable punches of the accepted files."""
         return type_punches(self.accepted.rows)
 
+    @property
+    def dates(self) -> DataFrame:
+        """A column of the dates that these files have punches for."""
+        return self.files.select(F.explode("dates"))
+
 
 @dataclass(frozen=True)
 class Upsert:
@@ -83,11 +90,15 @@ class Upsert:
     days: DataFrame
 
     def write(self, update: Update, run: Run, policy: Policy = STANDARD) -> DataFrame:
-        """Replace the dates in the timesheet; returns their rows with the ``action`` on each."""
+        """Replace the dates in the timesheet.
+
+        Returns the inserted and the matched rows, with their ``action`` and the key of their day.
+        """
         merged = merge_timesheet(self.stored, self.days, run, policy)
         if self.periods:
             update.replace(TIMESHEET, merged, self.periods)
-        return merged
+        day_key = {"employee_code": code("employee_code"), "attendance_date": F.col("tmsht_date")}
+        return merged.where(F.col("action") != KEPT).withColumns(day_key)
 
 
 def unconsumed(update: Update, rows: DataFrame) -> DataFrame:
@@ -106,11 +117,11 @@ def open_batch(update: Update, landing: DataFrame) -> Batch:
 
 
 def prepare_upsert(
-    update: Update, staged: DataFrame, masters: Masters, policy: Policy = STANDARD
+    update: Update, staged: DataFrame, dates: DataFrame, masters: Masters, policy: Policy = STANDARD
 ) -> Upsert:
-    """Measure the days of some punches, reading only their dates of the timesheet and roster."""
-    reach = 2 if policy.overnight_shifts else 0
-    periods = TIMESHEET.periods_of(staged.select("attendance_date"), reach, reach)
+    """Measure the days of some punches, reading only their ``dates`` of timesheet and roster."""
+    reach = NIGHT_REACH_DAYS if policy.overnight_shifts else 0
+    periods = TIMESHEET.periods_of(dates, days_before=reach, days_after=reach)
     stored = update.read(TIMESHEET, periods)
     roster = masters.roster.where(F.col("schedule_date").isin(*periods))
     days = measure_days(staged, stored, replace(masters, roster=roster), policy)
@@ -140,6 +151,16 @@ def consume_batch(update: Update, batch: Batch, run: Run, outcome: str | None =
     update.append(LEDGER, batch.files.withColumns(entry))
 
 
+def record_report(update: Update, table: Table, rows: DataFrame, run: Run) -> None:
+    """Add a run's report to those of earlier runs, in the same update as what it reports."""
+    update.append(table, rows.withColumn("run_id", F.lit(run.run_id)))
+
+
+def read_report(store: Store, table: Table, run: Run) -> DataFrame:
+    """The rows that `record_report` stored for a run."""
+    return store.read(table).where(F.col("run_id") == run.run_id).drop("run_id")
+
+
 def in_named_units(masters: Masters) -> Masters:
     """Drop assignments without a unit, for jobs that visit a day repeatedly.
 

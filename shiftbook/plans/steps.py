@@ -46,7 +46,7 @@ def validate_punches(spark: SparkSession, data_dir: str) -> DataFrame:
 def log_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that a run would add to the failure log: all those of files with a malformed one."""
     landing = scan_punches(spark, data_dir)
-    return rejection_entries(Batch(landing, splittable(punches.file_verdicts(landing))), PREVIEW)
+    return rejection_entries(Batch(landing, materialise(punches.file_verdicts(landing))), PREVIEW)
 
 
 def stage_punches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,7 +110,8 @@ def roster_shift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def override_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each work day's shift after deviations, with the start of the one that applied, if any."""
-    return shifts.override_shift(roster_shift(spark, data_dir), Tables(spark, data_dir).deviations)
+    deviations = Tables(spark, data_dir).deviations
+    return shifts.override_shift(roster_shift(spark, data_dir), deviations).drop("deviation_codes")
 
 
 def resolve_shift(spark: SparkSession, data_dir: str) -> DataFrame:

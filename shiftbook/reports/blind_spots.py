@@ -5,7 +5,13 @@ from pyspark.sql import functions as F
 
 from shiftbook.config import Policy
 from shiftbook.functions import rules
-from shiftbook.functions.clock import MINUTES_PER_DAY, add_minutes, add_seconds, minutes_between
+from shiftbook.functions.clock import (
+    MINUTES_PER_DAY,
+    add_minutes,
+    add_seconds,
+    dates_around,
+    minutes_between,
+)
 from shiftbook.functions.columns import differs, none_null
 from shiftbook.operators.assignments import assignment_periods, join_assignment, latest_end
 from shiftbook.operators.days import (
@@ -171,8 +177,12 @@ def suggest_outs(timesheet: DataFrame, staged: DataFrame) -> DataFrame:
     missed = stored_days(timesheet).where(
         (F.col("exception_status") == rules.MISSED_OUT) & none_null(opening)
     )
-    outs = staged.where(F.col("io_flag") == rules.OUT).withColumnRenamed(
-        "attendance_date_time", "tmsht_from_date"
+    dates_in_reach = F.explode(dates_around(F.col("tmsht_from_date").cast("date"), 0, 1))
+    wanted = missed.select("employee_code", dates_in_reach.alias("attendance_date")).distinct()
+    outs = (
+        staged.where(F.col("io_flag") == rules.OUT)
+        .join(splittable(wanted), EMPLOYEE_DAY, "left_semi")
+        .withColumnRenamed("attendance_date_time", "tmsht_from_date")
     )
     next_outs = next_event(missed, outs, ["employee_code"], "tmsht_from_date")
     time_in, next_out = F.col("tmsht_from_date"), F.col("next_time")

@@ -1,9 +1,10 @@
 """Badges that keep arriving together, a sign that one person swipes for several."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shiftbook.functions.clock import add_seconds, slot_number
+from shiftbook.functions.columns import all_of
 from shiftbook.functions.rules import IN
 from shiftbook.operators.components import connected_components
 from shiftbook.operators.joins import never_broadcast, splittable
@@ -11,7 +12,8 @@ from shiftbook.operators.punches import stage_punches
 from shiftbook.sources.folders import materialise
 from shiftbook.sources.tables import Tables
 
-SITE_DAY = ["site_code", "attendance_date"]
+_SITE_DAY = ["site_code", "attendance_date"]
+_SLOT = [*_SITE_DAY, "slot"]
 
 
 def site_arrivals(staged: DataFrame, punch_files: DataFrame) -> DataFrame:
@@ -20,32 +22,86 @@ def site_arrivals(staged: DataFrame, punch_files: DataFrame) -> DataFrame:
     return (
         staged.where(F.col("io_flag") == IN)
         .join(sites, "file_name1")
-        .groupBy(*SITE_DAY, "employee_code")
+        .groupBy(*_SITE_DAY, "employee_code")
         .agg(F.min("attendance_date_time").alias("arrival"))
     )
 
 
-def find_buddy_pairs(arrivals: DataFrame, seconds: int = 5, min_days: int = 8) -> DataFrame:
-    """The pairs of employees that arrive at most ``seconds`` apart on at least ``min_days`` dates."""
-    slot = slot_number(F.col("arrival"), seconds)
-    first = arrivals.select(
-        *SITE_DAY,
-        F.explode(F.array(slot, slot + 1)).alias("slot"),
-        F.struct("arrival", "employee_code").alias("first"),
+def _defer_crowds(slotted: DataFrame, crowds: DataFrame, at_most: int) -> DataFrame:
+    """Per employee who met a crowd: ``deferred``, their ``at_most`` most crowded arrivals."""
+    by_crowd = Window.partitionBy("employee_code").orderBy(F.desc("tiles"), "visit")
+    return (
+        slotted.join(crowds, _SLOT)
+        .withColumn("place", F.row_number().over(by_crowd))
+        .where(F.col("place") <= at_most)
+        .groupBy("employee_code")
+        .agg(F.collect_list("visit").alias("deferred"))
+    )
+
+
+def _coincide(first: Column, second: Column, seconds: int) -> Column:
+    earliest, latest = add_seconds(first["arrival"], -seconds), add_seconds(first["arrival"], seconds)
+    same_place = all_of(first[name] == second[name] for name in _SITE_DAY)
+    return same_place & second["arrival"].between(earliest, latest)
+
+
+def _neighbours(marked: DataFrame, crowds: DataFrame, seconds: int) -> DataFrame:
+    """Each two coinciding arrivals, ``probe`` and ``other``, unless both are deferred.
+
+    A crowded slot is cut into tiles, and a probe is sent to each, so that many tasks share it.
+    """
+    arrival = F.struct("employee_code", "visit", "deferred", "is_deferred")
+    tiles = F.coalesce("tiles", F.lit(1))
+    first_slot = slot_number(add_seconds(F.col("arrival"), -seconds), 2 * seconds)
+    probes = (
+        marked.where(~F.col("is_deferred"))
+        .withColumn("slot", F.explode(F.array(first_slot, first_slot + 1)))
+        .join(crowds, _SLOT, "left")
+        .select(*_SLOT, F.explode(F.sequence(F.lit(0), tiles - 1)).alias("tile"), arrival.alias("probe"))
+    )
+    others = marked.join(crowds, _SLOT, "left").select(
+        *_SLOT, F.pmod(F.xxhash64("employee_code"), tiles).alias("tile"), arrival.alias("other")
+    )
+    found_once = F.col("other.is_deferred") | (F.col("probe.employee_code") < F.col("other.employee_code"))
+    return probes.join(never_broadcast(others), [*_SLOT, "tile"]).where(
+        found_once & _coincide(F.col("probe.visit"), F.col("other.visit"), seconds)
+    )
+
+
+def find_buddy_pairs(
+    arrivals: DataFrame, seconds: int = 5, min_days: int = 8, crowd: int = 100
+) -> DataFrame:
+    """The pairs of employees that arrive at most ``seconds`` apart on at least ``min_days`` dates.
+
+    Arrivals only meet those of the same or the next slot of time. A stuck clock can put a whole
+    site into one slot, so arrivals in slots of more than ``crowd`` are deferred and not paired with
+    each other, up to ``min_days - 1`` per employee. Every pair that qualifies thus still meets at
+    least once, and then has its deferred arrivals compared: ``crowd`` never changes the result.
+    """
+    slotted = materialise(arrivals).withColumns(
+        {"slot": slot_number(F.col("arrival"), 2 * seconds), "visit": F.struct(*_SITE_DAY, "arrival")}
+    )
+    sizes = slotted.groupBy(_SLOT).agg(F.ceil(F.count("*") / crowd).alias("tiles"))
+    crowds = materialise(sizes.where(F.col("tiles") > 1))
+    marked = slotted.join(
+        materialise(_defer_crowds(slotted, crowds, min_days - 1)), "employee_code", "left"
+    ).withColumn("is_deferred", F.array_contains("deferred", F.col("visit")).eqNullSafe(True))
+    met_in_crowds = F.filter(
+        "probe.deferred",
+        lambda visit: F.exists("other.deferred", lambda other: _coincide(visit, other, seconds)),
     )
-    second = arrivals.select(
-        *SITE_DAY, slot.alias("slot"), F.struct("arrival", "employee_code").alias("second")
+    dates = F.array_append(
+        F.coalesce(met_in_crowds["attendance_date"], F.array()), F.col("attendance_date")
     )
-    codes = ["first.employee_code", "second.employee_code"]
+    codes = ["probe.employee_code", "other.employee_code"]
     return (
-        first.join(never_broadcast(second), [*SITE_DAY, "slot"])
-        .where(F.col("first") < F.col("second"))
-        .where(F.col("second.arrival") <= add_seconds(F.col("first.arrival"), seconds))
+        _neighbours(marked, crowds, seconds)
+        .withColumn("shared_date", F.explode(dates))
         .groupBy(F.least(*codes).alias("employee_a"), F.greatest(*codes).alias("employee_b"))
         .agg(
-            F.count_distinct("attendance_date").alias("shared_days"),
-            F.min("attendance_date").alias("first_date"),
-            F.max("attendance_date").alias("last_date"),
+            F.count_distinct("shared_date").alias("shared_days"),
+            F.min("shared_date").alias("first_date"),
+            F.max("shared_date").alias("last_date"),
         )
         .where(F.col("shared_days") >= min_days)
     )

@@ -9,15 +9,9 @@ from pyspark.sql import functions as F
 from shiftbook.config import PERIOD_END, PERIOD_START
 from shiftbook.functions.columns import code, none_null, total
 from shiftbook.operators.assignments import authorised_assignments, spans_in_period
-from shiftbook.operators.joins import join_in_force, never_broadcast
+from shiftbook.operators.joins import join_in_force, never_broadcast, splittable
 from shiftbook.operators.sequences import date_runs
-from shiftbook.operators.shifts import (
-    SHIFT_KEY,
-    deviation_periods,
-    override_shift,
-    roster_entries,
-    shifts_in_language,
-)
+from shiftbook.operators.shifts import SHIFT_KEY, override_shift, roster_entries, shifts_in_language
 from shiftbook.schemas import TEXT, UNIT_EMPLOYEE, WORK_DAY
 from shiftbook.sources.tables import Tables
 
@@ -74,15 +68,14 @@ def find_shift_conflicts(roster: DataFrame, deviations: DataFrame, shifts: DataF
         .groupBy(WORK_DAY)
         .agg(F.min("shift_code").alias("shift_code"), F.count("*").alias("roster"))
     )
-    chosen = override_shift(rostered, deviations).drop("deviation_from")
-    covering_code = F.when(F.col("valid_from").isNotNull(), F.struct("deviation_shift"))
-    definitions = shifts_in_language(shifts).groupBy(SHIFT_KEY).agg(F.count("*").alias("definition"))
+    definitions = (
+        shifts_in_language(shifts).distinct().groupBy(SHIFT_KEY).agg(F.count("*").alias("definition"))
+    )
     return (
-        join_in_force(chosen, deviation_periods(deviations), UNIT_EMPLOYEE, "left")
-        .groupBy(chosen.columns)
-        .agg(F.count_distinct(covering_code).alias("deviation"))
-        .withColumn("roster", F.when(F.col("deviation") == 0, F.col("roster")))
-        .join(definitions, SHIFT_KEY, "left")
+        override_shift(rostered, deviations)
+        .withColumnRenamed("deviation_codes", "deviation")
+        .withColumn("roster", F.when(F.col("deviation").isNull(), F.col("roster")))
+        .join(splittable(definitions), SHIFT_KEY, "left")
         .unpivot([*WORK_DAY, "shift_code"], ["deviation", "roster", "definition"], "kind", "candidates")
         .where(F.col("candidates") > 1)
         .select(

@@ -11,6 +11,8 @@ from shiftbook.schemas import PUNCH_VALUES
 
 HEADER = ",".join(PUNCH_VALUES.fieldNames())
 
+_LEADING_BYTE_ORDER_MARK = r"\A\x{FEFF}"
+
 # The quantifiers are possessive, so that a very long field cannot exhaust the matcher's stack.
 _FIELD = r'("[^"]*+(?:""[^"]*+)*+"|[^,"]*+)'
 _LINE = r"\A" + ",".join([_FIELD] * len(PUNCH_VALUES)) + r"\z"
@@ -18,7 +20,7 @@ _LINE = r"\A" + ",".join([_FIELD] * len(PUNCH_VALUES)) + r"\z"
 
 def export_lines(exports: DataFrame) -> DataFrame:
     """``file_name1`` and ``line`` for each line of a table that holds a whole file per row."""
-    text = F.regexp_replace("file_text", r"\A﻿", "")
+    text = F.regexp_replace("file_text", _LEADING_BYTE_ORDER_MARK, "")
     return exports.select("file_name1", F.explode(F.split(text, r"\r?\n")).alias("line"))
 
 

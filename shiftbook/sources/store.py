@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shiftbook.functions.clock import dates_around
 from shiftbook.sources.folders import Location, materialise, new_shared_folder, scratch_folder
 
 # The period of rows without a date, and of all rows of a table that is not stored by date.
@@ -46,8 +47,7 @@ class Table:
 
     def periods_of(self, dates: DataFrame, days_before: int = 0, days_after: int = 0) -> set[str]:
         """The periods at or near a column of dates. The calendar bounds what this collects."""
-        day = F.col(dates.columns[0])
-        nearby = F.explode(F.array(*[day + offset for offset in range(-days_before, days_after + 1)]))
+        nearby = F.explode(dates_around(F.col(dates.columns[0]), days_before, days_after))
         periods = dates.distinct().select(nearby.alias("day")).select(self.period(F.col("day")))
         return {period for (period,) in periods.collect()}
 
@@ -87,6 +87,11 @@ class Store:
             yield update
             update.publish()
 
+    def compact(self, table: Table) -> None:
+        """Rewrite a table that many appends have scattered into one folder per period."""
+        with self.update() as update:
+            update.replace(table, update.read(table))
+
 
 class Snapshot:
     """The tables of a store as its newest index file lists them.

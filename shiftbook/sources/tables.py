@@ -56,7 +56,7 @@ def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
 def _table(name: str, schema: StructType) -> cached_property:
     def read(tables: "Tables") -> DataFrame:
-        return read_table(tables.spark, f"{tables.data_dir}/{name}.parquet", schema)
+        return read_table(tables.spark, tables.path(name), schema)
 
     return cached_property(read)
 
@@ -79,6 +79,10 @@ class Tables:
         self.spark = spark
         self.data_dir = data_dir
 
+    def path(self, name: str) -> str:
+        """Where a table lies, as one file or as a folder of files."""
+        return f"{self.data_dir}/{name}.parquet"
+
     @property
     def masters(self) -> Masters:
         """The five master tables."""

@@ -1,6 +1,7 @@
 """Warnings raised from the stream: punches that come late, and clock-ins that nothing closes."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from shiftbook.operators.timesheet import APPROVED, stored_days
 from shiftbook.schemas import BOOLEAN, EMPLOYEE_DAY, LONG, TEXT, TIME, columns
 from shiftbook.sources.store import Store, Table, Update
 from shiftbook.sources.tables import Tables
-from shiftbook.streaming.runner import append_available, catch_up, read_appended, replay
+from shiftbook.streaming.runner import append_available, catch_up, feed, read_appended
 
 # A punch whose file lands later than this is worth a warning.
 TOLERATED_DELAY = 24 * HOUR
@@ -72,13 +73,15 @@ def update_late_arrivals(
     append_available(find_late_arrivals(stream, punch_files, timesheet), store, LATE_ARRIVALS.name)
 
 
-def stream_late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_late_arrivals(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
     """Warn payroll of each punch that lands over a day late, and of whether its day is approved."""
-    tables, store = Tables(spark, data_dir), Store(spark)
-    replay(
-        tables.punches,
-        lambda stream: update_late_arrivals(stream, store, tables.punch_files, tables.timesheet),
+    tables, store = Tables(spark, data_dir), Store(spark, store_dir)
+    job = partial(
+        update_late_arrivals, store=store, punch_files=tables.punch_files, timesheet=tables.timesheet
     )
+    feed(job, tables, live=bool(store_dir))
     return read_appended(store, LATE_ARRIVALS.name, LATE_ARRIVALS.schema)
 
 
@@ -110,9 +113,9 @@ def _slot_of(time: Column) -> Column:
 
 def update_missed_out_alerts(stream: DataFrame, store: Store) -> None:
     """Record the INs that have arrived unanswered, and withdraw those that an OUT now answers."""
+    time, flag = F.col("attendance_date_time"), F.col("io_flag")
 
-    def handle(update: Update, rows: DataFrame, number: int) -> None:
-        staged, time, flag = stage_punches(rows), F.col("attendance_date_time"), F.col("io_flag")
+    def handle(update: Update, staged: DataFrame, number: int) -> None:
         periods = OUT_SLOTS.periods_of(staged.select("attendance_date"), days_before=1, days_after=1)
         outs = staged.where(flag == OUT).select("employee_code", _slot_of(time), time, time)
         out_slots = (
@@ -127,7 +130,7 @@ def update_missed_out_alerts(stream: DataFrame, store: Store) -> None:
         unanswered = _unanswered(waiting, update.read(OUT_SLOTS, periods))
         update.replace(UNANSWERED_INS, unanswered.distinct(), periods)
 
-    catch_up(stream, store, UNANSWERED_INS.name, handle)
+    catch_up(stage_punches(stream).drop("file_name1"), store, UNANSWERED_INS.name, handle)
 
 
 def standing_alerts(store: Store, run_date: date) -> DataFrame:
@@ -135,8 +138,13 @@ def standing_alerts(store: Store, run_date: date) -> DataFrame:
     return store.read(UNANSWERED_INS).where(F.col("deadline") <= F.lit(run_date).cast(TIME))
 
 
-def stream_missed_out_alerts(spark: SparkSession, data_dir: str, run_date: date = AS_OF) -> DataFrame:
-    """Alert on each IN that no OUT follows within 16 hours; returns the alerts that stand at the end."""
-    store = Store(spark)
-    replay(Tables(spark, data_dir).punches, lambda stream: update_missed_out_alerts(stream, store))
+def stream_missed_out_alerts(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, run_date: date = AS_OF
+) -> DataFrame:
+    """Alert on each IN that no OUT follows within 16 hours, until a late OUT withdraws it.
+
+    Returns the `standing_alerts`.
+    """
+    tables, store = Tables(spark, data_dir), Store(spark, store_dir)
+    feed(partial(update_missed_out_alerts, store=store), tables, live=bool(store_dir))
     return standing_alerts(store, run_date)

@@ -1,5 +1,7 @@
 """A typed archive of punches without repeats."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,7 +10,7 @@ from shiftbook.operators.punches import stage_punches, unusable_reason, validate
 from shiftbook.schemas import DATE, INT, PUNCHES, TEXT, TIME, columns
 from shiftbook.sources.store import Store, Table, Update
 from shiftbook.sources.tables import Tables
-from shiftbook.streaming.runner import catch_up, replay
+from shiftbook.streaming.runner import catch_up, feed
 
 ARCHIVE = Table(
     "punch_archive",
@@ -37,8 +39,10 @@ def update_archive(stream: DataFrame, store: Store) -> None:
     catch_up(stream, store, ARCHIVE.name, handle)
 
 
-def stream_clean_punches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Feed the archive while the landing table streams in; returns the final archive."""
-    store = Store(spark)
-    replay(Tables(spark, data_dir).punches, lambda stream: update_archive(stream, store))
+def stream_clean_punches(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
+    """Feed a typed archive without repeats from the stream, and quarantine the unusable rows."""
+    store = Store(spark, store_dir)
+    feed(partial(update_archive, store=store), Tables(spark, data_dir), live=bool(store_dir))
     return store.read(ARCHIVE)

@@ -13,10 +13,14 @@ from pyspark.sql.types import StructType
 from shiftbook.schemas import PUNCHES
 from shiftbook.sources.folders import scratch_folder
 from shiftbook.sources.store import Store, Update
+from shiftbook.sources.tables import Tables
 
-# Applies the landed rows of a batch, which has the given number, to the tables of an update.
+# Applies the rows of a batch, which has the given number, to the tables of an update.
 BatchHandler = Callable[[Update, DataFrame, int], None]
 
+# Takes in what a stream of landed punches has on hand, and returns.
+StreamJob = Callable[[DataFrame], None]
+
 
 def punch_stream(spark: SparkSession, inbox: str) -> DataFrame:
     """The Parquet files that appear under a folder, as a stream of landed punches."""
@@ -42,7 +46,7 @@ def read_appended(store: Store, name: str, schema: StructType) -> DataFrame:
 
 
 def catch_up(stream: DataFrame, store: Store, name: str, handle: BatchHandler) -> None:
-    """Apply everything that has arrived since the last call as one batch.
+    """Apply everything that a stateless stream has yielded since the last call as one batch.
 
     The stream appends the rows to a journal under the batch's number, and the number is published
     together with the batch's effects. After a stop in between, the next call finds the same rows
@@ -60,7 +64,7 @@ def catch_up(stream: DataFrame, store: Store, name: str, handle: BatchHandler) -
             update.progress[name] = number
 
 
-def replay(punches: DataFrame, consume: Callable[[DataFrame], None], deliveries: int = 3) -> None:
+def replay(job: StreamJob, punches: DataFrame, deliveries: int = 3) -> None:
     """Feed a landing table to a streaming job in several deliveries, restarting it for each.
 
     Files are dealt out whole by a hash of their name, so their punches arrive out of order.
@@ -73,4 +77,16 @@ def replay(punches: DataFrame, consume: Callable[[DataFrame], None], deliveries:
         stream = punch_stream(spark, inbox.path)
         for name in waiting.names():
             (waiting / name).move_to(inbox / name)
-            consume(stream)
+            job(stream)
+
+
+def feed(job: StreamJob, tables: Tables, live: bool) -> None:
+    """Run a streaming job on the landing table.
+
+    ``live``, it takes the table's files that are new since its last run on the same store.
+    Otherwise it gets the whole table by `replay`, and needs a new store.
+    """
+    if live:
+        job(punch_stream(tables.spark, tables.path("punches")))
+    else:
+        replay(job, tables.punches)

@@ -1,5 +1,7 @@
 """Work sessions: an employee's punches, grouped by the pauses between them."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from shiftbook.operators.sequences import join_pieces, session_pieces
 from shiftbook.schemas import BOOLEAN, DATE, LONG, TEXT, TIME, columns
 from shiftbook.sources.store import UNDATED, Store, Table, Update
 from shiftbook.sources.tables import Tables
-from shiftbook.streaming.runner import catch_up, replay
+from shiftbook.streaming.runner import catch_up, feed
 
 # A longer pause starts a new session.
 SESSION_GAP = 10 * HOUR
@@ -38,9 +40,9 @@ _SESSION = ["employee_code", "session_start", "session_end", "punch_count"]
 
 def update_work_sessions(stream: DataFrame, store: Store) -> None:
     """Replace the sessions that the arrived punches extend or join, and add those they start."""
+    employee = ["employee_code"]
 
-    def handle(update: Update, rows: DataFrame, number: int) -> None:
-        staged, employee = stage_punches(rows), ["employee_code"]
+    def handle(update: Update, staged: DataFrame, number: int) -> None:
         dates = staged.select("attendance_date")
         periods = {UNDATED, *WORK_SESSIONS.periods_of(dates, FILED_DAYS + 1, days_after=1)}
         pieces = session_pieces(staged, employee, "attendance_date_time", SESSION_GAP).union(
@@ -55,14 +57,13 @@ def update_work_sessions(stream: DataFrame, store: Store) -> None:
         )
         update.replace(WORK_SESSIONS, sessions, periods)
 
-    catch_up(stream, store, WORK_SESSIONS.name, handle)
-
+    catch_up(stage_punches(stream).drop("io_flag", "file_name1"), store, WORK_SESSIONS.name, handle)
 
-def stream_work_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group streaming punches into sessions by inactivity, so that a night needs no roster or flag.
 
-    Returns the final sessions.
-    """
-    store = Store(spark)
-    replay(Tables(spark, data_dir).punches, lambda stream: update_work_sessions(stream, store))
+def stream_work_sessions(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
+    """Group punches into sessions by inactivity, so that a night needs no roster or flag."""
+    store = Store(spark, store_dir)
+    feed(partial(update_work_sessions, store=store), Tables(spark, data_dir), live=bool(store_dir))
     return store.read(WORK_SESSIONS).drop("filed_on")

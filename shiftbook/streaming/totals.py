@@ -5,6 +5,7 @@ last visit with a filter.
 """
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from shiftbook.operators.punches import stage_punches
 from shiftbook.schemas import BOOLEAN, DATE, EMPLOYEE_DAY, INT, LONG, TEXT, TIME, columns
 from shiftbook.sources.store import Store, Table, Update
 from shiftbook.sources.tables import Tables
-from shiftbook.streaming.runner import catch_up, replay
+from shiftbook.streaming.runner import catch_up, feed
 
 WINDOW_LENGTH = HOUR
 WINDOW_SLIDE = 15 * MINUTE
@@ -53,9 +54,9 @@ PUNCH_VOLUME = Table(
 
 def update_live_days(stream: DataFrame, store: Store) -> None:
     """Widen and recount the employee-days of the punches that have arrived."""
+    time = F.col("attendance_date_time")
 
-    def handle(update: Update, rows: DataFrame, number: int) -> None:
-        staged, time = stage_punches(rows), F.col("attendance_date_time")
+    def handle(update: Update, staged: DataFrame, number: int) -> None:
         periods = LIVE_DAYS.periods_of(staged.select("attendance_date"))
         arrived = staged.withColumns(
             {"first_in": time, "last_out": time, "punch_count": F.lit(1), "batch": F.lit(number)}
@@ -76,13 +77,15 @@ def update_live_days(stream: DataFrame, store: Store) -> None:
         )
         update.replace(LIVE_DAYS, days, periods)
 
-    catch_up(stream, store, LIVE_DAYS.name, handle)
+    catch_up(stage_punches(stream).select(*EMPLOYEE_DAY, time), store, LIVE_DAYS.name, handle)
 
 
-def stream_first_in_last_out(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep each employee-day's first in, last out and worked minutes current; returns the last."""
-    store = Store(spark)
-    replay(Tables(spark, data_dir).punches, lambda stream: update_live_days(stream, store))
+def stream_first_in_last_out(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
+    """Keep each employee-day's first in, last out and worked minutes current as punches come in."""
+    store = Store(spark, store_dir)
+    feed(partial(update_live_days, store=store), Tables(spark, data_dir), live=bool(store_dir))
     return store.read(LIVE_DAYS).drop("batch")
 
 
@@ -91,25 +94,24 @@ def update_presence_board(stream: DataFrame, store: Store, run_date: date) -> No
 
     Punches dated after the run date come from wrong clocks, and would freeze an employee's line.
     """
-
-    def handle(update: Update, rows: DataFrame, number: int) -> None:
-        flag, time = F.col("io_flag"), F.col("attendance_date_time")
-        arrived = (
-            stage_punches(rows)
-            .where(flag.isin(rules.IN, rules.OUT) & (F.col("attendance_date") <= F.lit(run_date)))
-            .select(
-                "employee_code",
-                F.when(flag == rules.IN, time).alias("last_in"),
-                F.when(flag == rules.OUT, time).alias("last_out"),
-                F.col("file_name1").alias("last_file"),
-                F.lit(number).alias("batch"),
-            )
+    flag, time = F.col("io_flag"), F.col("attendance_date_time")
+    movements = (
+        stage_punches(stream)
+        .where(flag.isin(rules.IN, rules.OUT) & (F.col("attendance_date") <= F.lit(run_date)))
+        .select(
+            "employee_code",
+            F.when(flag == rules.IN, time).alias("last_in"),
+            F.when(flag == rules.OUT, time).alias("last_out"),
+            F.col("file_name1").alias("last_file"),
         )
+    )
+
+    def handle(update: Update, arrived: DataFrame, number: int) -> None:
         last_in, last_out, file = F.max("last_in"), F.max("last_out"), F.col("last_file")
         latest_then_lowest = F.struct(-elapsed(F.greatest("last_in", "last_out")), file.isNull(), file)
         board = (
             update.read(PRESENCE_BOARD)
-            .unionByName(arrived, allowMissingColumns=True)
+            .unionByName(arrived.withColumn("batch", F.lit(number)), allowMissingColumns=True)
             .groupBy("employee_code")
             .agg(
                 last_in.eqNullSafe(F.greatest(last_in, last_out)).alias("clocked_in"),
@@ -121,14 +123,16 @@ def update_presence_board(stream: DataFrame, store: Store, run_date: date) -> No
         )
         update.replace(PRESENCE_BOARD, board)
 
-    catch_up(stream, store, PRESENCE_BOARD.name, handle)
+    catch_up(movements, store, PRESENCE_BOARD.name, handle)
 
 
-def stream_presence_board(spark: SparkSession, data_dir: str, run_date: date = AS_OF) -> DataFrame:
-    """Keep a board of who is clocked in or out, and since when; returns the final board."""
-    store = Store(spark)
-    punches = Tables(spark, data_dir).punches
-    replay(punches, lambda stream: update_presence_board(stream, store, run_date))
+def stream_presence_board(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, run_date: date = AS_OF
+) -> DataFrame:
+    """Keep a board of who is clocked in or out, and since when."""
+    store = Store(spark, store_dir)
+    job = partial(update_presence_board, store=store, run_date=run_date)
+    feed(job, Tables(spark, data_dir), live=bool(store_dir))
     return store.read(PRESENCE_BOARD).drop("batch")
 
 
@@ -140,12 +144,13 @@ def update_punch_volume(stream: DataFrame, store: Store, assignments: DataFrame)
     sums = [F.sum(name).alias(name) for name in ("swipes", "in_swipes", "out_swipes")]
     quarter, flag = F.col("quarter"), F.col("io_flag")
     first_quarters = F.sequence(quarter - (WINDOW_LENGTH // WINDOW_SLIDE - 1), quarter)
+    swipes = stage_punches(stream).select(
+        *EMPLOYEE_DAY, flag, slot_number(F.col("attendance_date_time"), WINDOW_SLIDE).alias("quarter")
+    )
 
     def handle(update: Update, rows: DataFrame, number: int) -> None:
         arrived = update.hold(
-            stage_punches(rows)
-            .withColumn("quarter", slot_number(F.col("attendance_date_time"), WINDOW_SLIDE))
-            .groupBy(*EMPLOYEE_DAY, "quarter")
+            rows.groupBy(*EMPLOYEE_DAY, "quarter")
             .agg(
                 F.count("*").alias("swipes"),
                 F.count_if(flag == rules.IN).alias("in_swipes"),
@@ -166,11 +171,14 @@ def update_punch_volume(stream: DataFrame, store: Store, assignments: DataFrame)
         )
         update.replace(PUNCH_VOLUME, windows, periods)
 
-    catch_up(stream, store, PUNCH_VOLUME.name, handle)
+    catch_up(swipes, store, PUNCH_VOLUME.name, handle)
 
 
-def stream_punch_volume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count swipes per unit in one-hour windows that start every quarter; returns the final counts."""
-    tables, store = Tables(spark, data_dir), Store(spark)
-    replay(tables.punches, lambda stream: update_punch_volume(stream, store, tables.assignments))
+def stream_punch_volume(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
+    """Count swipes per unit in one-hour windows of punch time that start every quarter hour."""
+    tables, store = Tables(spark, data_dir), Store(spark, store_dir)
+    job = partial(update_punch_volume, store=store, assignments=tables.assignments)
+    feed(job, tables, live=bool(store_dir))
     return store.read(PUNCH_VOLUME).drop("batch")
