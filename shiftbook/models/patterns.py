@@ -59,10 +59,8 @@ def cluster_hours(
         if moved == centres:
             break
         centres = moved
-    patterns = timesheet.sparkSession.createDataFrame(
-        [(pattern, *centre) for pattern, centre in enumerate(centres, start=1)],
-        "pattern int, in_minute double, out_minute double",
-    )
+    numbered = [F.struct(*map(F.lit, (pattern, *centre))) for pattern, centre in enumerate(centres, start=1)]
+    patterns = timesheet.sparkSession.tvf.inline(F.array(numbered)).toDF("pattern", "in_minute", "out_minute")
     return patterns.join(_clusters(points, centres), "pattern", "left").select(
         *patterns.columns, F.zeroifnull("day_rows").alias("day_rows"), "rms_distance"
     )

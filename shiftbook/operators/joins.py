@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from shiftbook.functions.columns import all_of
 
+MAX_BROADCAST_ROWS = 200_000
+
 
 def _join(
     rows: DataFrame, other: DataFrame, keys: list[str], how: str, nulls_match: bool, *also: Column
@@ -38,6 +40,12 @@ def join_in_force(
     return _join(days, periods, keys, how, False, in_force())
 
 
+def broadcast_if_small(summary: DataFrame, source: DataFrame) -> DataFrame:
+    """Broadcast a summary if the table that it condenses has few rows; else make it `splittable`."""
+    is_small = source.count() <= MAX_BROADCAST_ROWS
+    return F.broadcast(summary) if is_small else splittable(summary)
+
+
 def never_broadcast(rows: DataFrame) -> DataFrame:
     """Mark a join side that grows with employees and days.
 
@@ -50,6 +58,7 @@ def splittable(summary: DataFrame) -> DataFrame:
     """Prepare a per-key summary for a join back to rows in which one key may dominate.
 
     Adaptive execution splits a skewed join only if both sides come straight from a shuffle, which
-    a side that was just grouped by the join keys does not.
+    a side that was just grouped by the join keys does not. The extra shuffle also shows Spark the
+    summary's true size, so that it can broadcast a small one.
     """
     return summary.hint("rebalance")

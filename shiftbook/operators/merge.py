@@ -36,9 +36,12 @@ def row_id(run: Run) -> Column:
     """
     unit = F.coalesce(F.col("master_ou").cast("string"), F.lit(""))
     key = F.concat_ws("|", F.lit(run.run_id), unit, "attendance_date", "employee_code")
-    digest = F.upper(F.sha2(key, 256))
-    groups = [(1, 8), (9, 4), (13, 4), (17, 4), (21, 12)]
-    return F.concat_ws("-", *[F.substring(digest, start, length) for start, length in groups])
+    return F.regexp_replace(F.upper(F.md5(key)), "(.{8})(.{4})(.{4})(.{4})", "$1-$2-$3-$4-")
+
+
+def _may_be_stored() -> Column:
+    """Whether a measured day met a stored row in any unit. The others are new without a join."""
+    return F.col("stored_rows") > 0
 
 
 def match_timesheet(timesheet: DataFrame, days: DataFrame) -> DataFrame:
@@ -48,7 +51,8 @@ def match_timesheet(timesheet: DataFrame, days: DataFrame) -> DataFrame:
         & (F.rtrim("employee_code") == F.col("day.employee_code"))
         & (F.col("tmsht_date") == F.col("day.attendance_date"))
     )
-    return timesheet.join(days.select(F.struct(MEASURED_DAY).alias("day")), same_key, "left")
+    candidates = days.where(_may_be_stored()).select(F.struct(MEASURED_DAY).alias("day"))
+    return timesheet.join(candidates, same_key, "left")
 
 
 def updated_values(policy: Policy = STANDARD) -> dict[str, Column]:
@@ -98,7 +102,7 @@ def merge_timesheet(
     timesheet: DataFrame, days: DataFrame, run: Run, policy: Policy = STANDARD
 ) -> DataFrame:
     """The timesheet after the upsert, with the ``action`` taken on each row. None is deleted."""
-    inserted = merge_inserted(unstored_days(days, timesheet), run)
-    return merge_matched(match_timesheet(timesheet, days), policy).unionByName(
-        inserted.withColumn("action", F.lit(INSERTED))
-    )
+    new_in_unit = unstored_days(days.where(_may_be_stored()), timesheet)
+    new_days = days.where(~_may_be_stored()).unionByName(new_in_unit)
+    inserted = merge_inserted(new_days, run).withColumn("action", F.lit(INSERTED))
+    return merge_matched(match_timesheet(timesheet, days), policy).unionByName(inserted)

@@ -8,7 +8,7 @@ from shiftbook.functions import clock, punch_text
 from shiftbook.functions.columns import code, none_null
 from shiftbook.functions.rules import MinuteCount
 from shiftbook.operators.assignments import latest_end
-from shiftbook.operators.joins import join_in_force, never_broadcast, splittable
+from shiftbook.operators.joins import broadcast_if_small, join_in_force, never_broadcast, splittable
 from shiftbook.schemas import UNIT_EMPLOYEE, WORK_DAY
 
 # The language whose shift definitions count.
@@ -91,8 +91,9 @@ def override_shift(days: DataFrame, deviations: DataFrame, policy: Policy = STAN
     """
     deviated = F.col("deviation_from").isNotNull()
     shift = F.when(deviated, F.col("deviation_shift")).otherwise(F.col("shift_code"))
+    stretches = splittable(deviation_stretches(deviations, policy))
     return (
-        join_in_force(days, deviation_stretches(deviations, policy), UNIT_EMPLOYEE, "left")
+        join_in_force(days, stretches, UNIT_EMPLOYEE, "left")
         .withColumn("shift_code", shift)
         .select(*days.columns, "deviation_from", "deviation_codes")
     )
@@ -153,7 +154,8 @@ def shift_definitions(shifts: DataFrame, policy: Policy = STANDARD) -> DataFrame
 def join_shift(days: DataFrame, shifts: DataFrame, policy: Policy = STANDARD) -> DataFrame:
     """Add the start, end, length and tolerance of each day's shift; nulls for an undefined code."""
     midnight = F.col("attendance_date").cast("timestamp_ntz")
-    return days.join(splittable(shift_definitions(shifts, policy)), SHIFT_KEY, "left").select(
+    definitions = broadcast_if_small(shift_definitions(shifts, policy), shifts)
+    return days.join(definitions, SHIFT_KEY, "left").select(
         *days.columns,
         (midnight + F.col("starts_after")).alias("shift_start"),
         (midnight + F.col("ends_after")).alias("shift_end"),

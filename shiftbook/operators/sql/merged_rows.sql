@@ -24,8 +24,8 @@ LEFT JOIN measured_days m
 UNION ALL BY NAME
 SELECT batch, 'inserted' AS action,
        regexp_replace(
-           upper(sha256(concat('PREVIEW|', master_ou, '|', day, '|', code))),
-           '(.{8})(.{4})(.{4})(.{4})(.{12}).*', '\1-\2-\3-\4-\5'
+           upper(md5(concat('PREVIEW|', master_ou, '|', day, '|', code))),
+           '(.{8})(.{4})(.{4})(.{4})(.{12})', '\1-\2-\3-\4-\5'
        ) AS prim_guid,
        'PREVIEW' AS guid, 0 AS row_version, 1 AS assignment_no, 'AUTH' AS timesheet_status,
        'BE' AS createdby, DATE '2024-05-03' AS createddate,

@@ -9,7 +9,6 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shiftbook import schemas
 from shiftbook.config import STANDARD, Policy, Run
 from shiftbook.functions.columns import code
 from shiftbook.operators.days import MEASURED_DAY, measure_days
@@ -19,10 +18,8 @@ from shiftbook.operators.nights import NIGHT_REACH_DAYS
 from shiftbook.operators.punches import error_text, file_verdicts, log_failures, type_punches
 from shiftbook.schemas import DATE, INT, LONG, TEXT, columns
 from shiftbook.sources.store import Store, Table, Update
-from shiftbook.sources.tables import Masters
+from shiftbook.sources.tables import FAILURES, TIMESHEET, Masters
 
-TIMESHEET = Table("timesheet", schemas.TIMESHEET, dated_by="tmsht_date")
-FAILURES = Table("failures", schemas.FAILURES)
 LEDGER = Table(
     "ledger",
     columns(file_name1=TEXT, outcome=TEXT, row_count=LONG, err_id=INT, run_id=TEXT, run_date=DATE),
@@ -125,7 +122,7 @@ def prepare_upsert(
     stored = update.read(TIMESHEET, periods)
     roster = masters.roster.where(F.col("schedule_date").isin(*periods))
     days = measure_days(staged, stored, replace(masters, roster=roster), policy)
-    kept = days.select(*MEASURED_DAY, "shift_start", "tolerance_minutes")
+    kept = days.select(*MEASURED_DAY, "stored_rows", "shift_start", "tolerance_minutes")
     return Upsert(periods, stored, update.hold(kept))
 
 

@@ -8,9 +8,8 @@ from shiftbook.operators.punches import BAD_DATE, BAD_TIME, punch_error
 from shiftbook.schemas import PUNCHES, TEXT, TIME, columns
 from shiftbook.sources.exports import export_lines, file_lines, parse_lines
 from shiftbook.sources.store import Store, Table
-from shiftbook.sources.tables import Tables
+from shiftbook.sources.tables import LANDING, Tables
 
-LANDING = Table("landing", PUNCHES)
 BAD_LINES = Table("bad_lines", columns(file_name1=TEXT, bad_line=TEXT))
 LOADED_FILES = Table("loaded_files", columns(file_name1=TEXT))
 FORMAT_FAULTS = Table("format_faults", columns(PUNCHES, repaired_time=TIME))
@@ -64,13 +63,18 @@ def repair_formats(punches: DataFrame) -> DataFrame:
 
 
 def in_standard_form(repairs: DataFrame) -> DataFrame:
-    """The rows that `repair_formats` could read, as landing rows with valid dates and times."""
+    """The rows that `repair_formats` could read and that have no other fault, as landing rows.
+
+    Their files get new names, because the old ones have been consumed.
+    """
     day_and_time = F.split(F.col("repaired_time").cast("string"), " ")
-    return (
-        repairs.where(F.col("repaired_time").isNotNull())
-        .withColumns({"attendance_date": day_and_time[0], "attendance_time": day_and_time[1]})
-        .drop("repaired_time")
-    )
+    rewritten = {
+        "attendance_date": day_and_time[0],
+        "attendance_time": day_and_time[1],
+        "file_name1": F.concat_ws(".", "file_name1", F.lit("repaired")),
+    }
+    readable = repairs.where(F.col("repaired_time").isNotNull())
+    return readable.withColumns(rewritten).where(punch_error().isNull()).drop("repaired_time")
 
 
 def repair_punch_formats(

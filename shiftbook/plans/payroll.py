@@ -6,10 +6,9 @@ from pyspark.sql import functions as F
 from shiftbook.functions.columns import differs, month_start, none_null, total
 from shiftbook.functions.rules import FINE
 from shiftbook.operators.timesheet import APPROVED, stored_days
-from shiftbook.plans.batch import TIMESHEET
 from shiftbook.schemas import DATE, LONG, OVERTIME_TOTAL, TEXT, UNIT_EMPLOYEE, WORK_DAY, columns
-from shiftbook.sources.store import Store, Table
-from shiftbook.sources.tables import Tables
+from shiftbook.sources.store import Table
+from shiftbook.sources.tables import TIMESHEET, Tables
 
 PAYROLL_EXTRACT = Table(
     "payroll_extract",
@@ -60,7 +59,7 @@ def monthly_payroll_extract(
     The timesheet is the store's if it has one. Its months replace those of an earlier extract.
     Returns the extract as written.
     """
-    store = Store(spark, store_dir, {TIMESHEET: Tables(spark, data_dir).timesheet})
+    store = Tables(spark, data_dir).store(store_dir)
     with store.update() as update:
         timesheet = update.read(TIMESHEET)
         months = PAYROLL_EXTRACT.periods_of(timesheet.select("tmsht_date"))

@@ -10,10 +10,9 @@ from shiftbook.operators.holidays import flag_holidays
 from shiftbook.operators.joins import splittable
 from shiftbook.operators.shifts import resolve_shift
 from shiftbook.operators.timesheet import stored_days
-from shiftbook.plans.batch import TIMESHEET
 from shiftbook.schemas import DATE, MEASURES, TEXT, WORK_DAY, columns
-from shiftbook.sources.store import Store, Table
-from shiftbook.sources.tables import Tables
+from shiftbook.sources.store import Table
+from shiftbook.sources.tables import TIMESHEET, Tables
 
 DERIVED = ["shift", *MEASURES, "exception_status"]
 
@@ -79,7 +78,7 @@ def recompute_timesheet(spark: SparkSession, data_dir: str, store_dir: str | Non
     written anew. Returns the corrected rows and the names of their changed columns.
     """
     tables = Tables(spark, data_dir)
-    store = Store(spark, store_dir, {TIMESHEET: tables.timesheet})
+    store = tables.store(store_dir)
     with store.update() as update:
         found = find_corrections(
             update.read(TIMESHEET), tables.roster, tables.deviations, tables.shifts, tables.holidays

@@ -9,7 +9,7 @@ from shiftbook.config import AS_OF, Run
 from shiftbook.operators.assignments import join_assignment
 from shiftbook.operators.joins import join_null_safe
 from shiftbook.operators.punches import consumed_files
-from shiftbook.plans.batch import LEDGER, MERGED, TIMESHEET, Batch, consume_batch, open_batch
+from shiftbook.plans.batch import LEDGER, MERGED, Batch, consume_batch, open_batch
 from shiftbook.plans.timesheet_job import apply_batch
 from shiftbook.schemas import EMPLOYEE_DAY
 from shiftbook.sources.store import Store
@@ -55,6 +55,6 @@ def resume_pending_files(
     Returns what became of every landed file.
     """
     tables = Tables(spark, data_dir)
-    store = Store(spark, store_dir, {TIMESHEET: tables.timesheet})
+    store = tables.store(store_dir)
     resume(store, tables.punches, tables.punch_files, tables.masters, Run(run_date))
     return file_outcomes(store.read(LEDGER), tables.punches, tables.assignments)

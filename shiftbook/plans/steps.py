@@ -162,5 +162,5 @@ def merge_inserted(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_timesheet(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole timesheet as the upsert would leave it, with the action taken on each row."""
-    measured = materialise(daily_measures(spark, data_dir))
-    return merge.merge_timesheet(Tables(spark, data_dir).timesheet, measured, PREVIEW)
+    tables = Tables(spark, data_dir)
+    return merge.merge_timesheet(tables.timesheet, materialise(_measured_days(tables)), PREVIEW)

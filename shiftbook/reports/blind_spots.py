@@ -3,16 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shiftbook.config import Policy
+from shiftbook.config import CORRECTED, Policy
 from shiftbook.functions import rules
-from shiftbook.functions.clock import (
-    MINUTES_PER_DAY,
-    add_minutes,
-    add_seconds,
-    dates_around,
-    minutes_between,
-)
-from shiftbook.functions.columns import differs, none_null
+from shiftbook.functions.clock import MINUTES_PER_DAY, add_minutes, add_seconds, dates_around, minutes_between
+from shiftbook.functions.columns import differs, month_start, none_null, total
 from shiftbook.operators.assignments import assignment_periods, join_assignment, latest_end
 from shiftbook.operators.days import (
     TIMES,
@@ -20,6 +14,7 @@ from shiftbook.operators.days import (
     bound_candidates,
     day_bounds,
     first_in_last_out,
+    measure_days,
     punched_days,
 )
 from shiftbook.operators.intervals import LONGEST_STAY
@@ -29,8 +24,8 @@ from shiftbook.operators.punches import stage_punches
 from shiftbook.operators.sequences import next_event
 from shiftbook.operators.shifts import join_shift, override_shift, planned_days, resolve_shift
 from shiftbook.operators.timesheet import stored_days, stored_times
-from shiftbook.schemas import EMPLOYEE_DAY, UNIT_EMPLOYEE, WORK_DAY
-from shiftbook.sources.tables import Tables
+from shiftbook.schemas import EMPLOYEE_DAY, OVERTIME_TOTAL, UNIT_EMPLOYEE, WORK_DAY
+from shiftbook.sources.tables import Masters, Tables
 
 
 def status_by_direction(planned: DataFrame, staged: DataFrame, timesheet: DataFrame) -> DataFrame:
@@ -201,3 +196,27 @@ def missed_punch_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give supervisors each missed-out day with the landed punch most likely to close it."""
     tables = Tables(spark, data_dir)
     return suggest_outs(tables.timesheet, stage_punches(tables.punches))
+
+
+def _monthly_totals(days: DataFrame, label: str) -> DataFrame:
+    return days.groupBy("master_ou", month_start("attendance_date"), F.lit(label).alias("rules")).agg(
+        F.count("*").alias("work_days"),
+        F.count_if(F.col("exception_status") != rules.FINE).alias("exception_days"),
+        total("regular_hours").alias("regular_minutes"),
+        total("ot_hours").cast(OVERTIME_TOTAL).alias("ot_minutes"),
+        total("late_hours").alias("late_minutes"),
+        total("early_hours").alias("early_minutes"),
+    )
+
+
+def compare_policies(staged: DataFrame, timesheet: DataFrame, masters: Masters, policy: Policy) -> DataFrame:
+    """What the punches yield per unit and month, once by the standard ``rules`` and once by a policy."""
+    standard = _monthly_totals(measure_days(staged, timesheet, masters), "standard")
+    proposed = _monthly_totals(measure_days(staged, timesheet, masters, policy), "proposed")
+    return standard.unionByName(proposed)
+
+
+def rule_change_impact(spark: SparkSession, data_dir: str, policy: Policy = CORRECTED) -> DataFrame:
+    """Show payroll what correcting the rules would do to the punched days, before it is done."""
+    tables = Tables(spark, data_dir)
+    return compare_policies(stage_punches(tables.punches), tables.timesheet, tables.masters, policy)

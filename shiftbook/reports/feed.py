@@ -34,8 +34,8 @@ def _content_hash(seed: int) -> Column:
 def find_resent_files(punches: DataFrame) -> DataFrame:
     """Each named file whose rows, as a multiset, are those of a file with a lower name.
 
-    Files are compared by row count and four independent hashes of 32 bits per row, so only one
-    short fingerprint per file is shuffled.
+    Files are compared by their row count and by sums of 128 hash bits per row, which leaves no real
+    chance of a false match. So only one short fingerprint per file is shuffled, however large it is.
     """
     fingerprint = F.array(*[_content_hash(seed) for seed in range(4)])
     files = materialise(

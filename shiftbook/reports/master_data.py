@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from shiftbook.config import PERIOD_END, PERIOD_START
 from shiftbook.functions.columns import code, none_null, total
 from shiftbook.operators.assignments import authorised_assignments, spans_in_period
-from shiftbook.operators.joins import join_in_force, never_broadcast, splittable
+from shiftbook.operators.joins import broadcast_if_small, join_in_force, never_broadcast
 from shiftbook.operators.sequences import date_runs
 from shiftbook.operators.shifts import SHIFT_KEY, override_shift, roster_entries, shifts_in_language
 from shiftbook.schemas import TEXT, UNIT_EMPLOYEE, WORK_DAY
@@ -75,7 +75,7 @@ def find_shift_conflicts(roster: DataFrame, deviations: DataFrame, shifts: DataF
         override_shift(rostered, deviations)
         .withColumnRenamed("deviation_codes", "deviation")
         .withColumn("roster", F.when(F.col("deviation").isNull(), F.col("roster")))
-        .join(splittable(definitions), SHIFT_KEY, "left")
+        .join(broadcast_if_small(definitions, shifts), SHIFT_KEY, "left")
         .unpivot([*WORK_DAY, "shift_code"], ["deviation", "roster", "definition"], "kind", "candidates")
         .where(F.col("candidates") > 1)
         .select(

@@ -3,13 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shiftbook.functions.clock import (
-    HOUR,
-    quotient,
-    seconds_between,
-    slot_start,
-    whole_seconds,
-)
+from shiftbook.functions.clock import HOUR, quotient, seconds_between, slot_start, whole_seconds
 from shiftbook.functions.columns import total
 from shiftbook.operators.assignments import join_assignment
 from shiftbook.operators.intervals import pair_punches, stays

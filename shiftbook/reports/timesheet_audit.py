@@ -17,8 +17,8 @@ from shiftbook.operators.timesheet import complete_rows, stored_days
 from shiftbook.schemas import EMPLOYEE_DAY, IN_COLUMNS, OUT_COLUMNS, UNIT_EMPLOYEE, WORK_DAY
 from shiftbook.sources.tables import Tables
 
-# A stratum is ranked in 16 ** 4 slices, by the first hex digits of the rows' digests.
-_SLICE_DIGITS = 4
+# A stratum is ranked in 16 ** 3 slices, by the first hex digits of the rows' digests.
+_SLICE_DIGITS = 3
 
 
 def find_double_bookings(timesheet: DataFrame) -> DataFrame:

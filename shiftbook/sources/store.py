@@ -7,7 +7,7 @@ stops half way has changed nothing. Nothing is ever overwritten. One job writes
 """
 
 import json
-from collections.abc import Collection, Iterator, Mapping
+from collections.abc import Callable, Collection, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from typing import Literal
@@ -57,19 +57,19 @@ class Store:
 
     Args:
         root: where the tables are kept; by default a new folder under ``spark.checkpoint.dir``.
-        opening: what tables hold until the store first writes them, such as a timesheet kept
-            elsewhere so far. That first write copies these rows; their source is only read.
+        opening: how to read what a table holds until the store first writes it, such as a timesheet
+            that was kept elsewhere so far. That first write copies the rows.
     """
 
     def __init__(
         self,
         spark: SparkSession,
         root: str | None = None,
-        opening: Mapping[Table, DataFrame] | None = None,
+        opening: Mapping[Table, Callable[[], DataFrame]] | None = None,
     ):
         self.spark = spark
         self.root = Location(spark, root) if root else new_shared_folder(spark)
-        self.opening = dict(opening or {})
+        self.opening = opening or {}
 
     def snapshot(self) -> "Snapshot":
         """The tables as last published."""
@@ -92,6 +92,12 @@ class Store:
         with self.update() as update:
             update.replace(table, update.read(table))
 
+    def superseded(self, table: Table) -> list[str]:
+        """The folders of a table that are not current, for a retention job to expire between runs."""
+        home = self.root / table.name
+        written = [(home / run / period).path for run in home.names() for period in (home / run).names()]
+        return sorted(set(written) - set(self.snapshot().paths(table)))
+
 
 class Snapshot:
     """The tables of a store as its newest index file lists them.
@@ -102,31 +108,39 @@ class Snapshot:
     """
 
     def __init__(self, store: Store):
-        self.store = store
-        self.index = store.root / "index"
-        self.version = max((int(name.removesuffix(".json")) for name in self.index.names()), default=0)
-        self.listed = {"folders": {}, "progress": {}}
+        self._store = store
+        self._index = store.root / "index"
+        self.version = max((int(name.removesuffix(".json")) for name in self._index.names()), default=0)
+        self._listed = {"folders": {}, "progress": {}}
         if self.version:
-            self.listed = json.loads((self.index / f"{self.version:010d}.json").read_text())
-        self.folders: dict[str, dict[str, list[str]]] = dict(self.listed["folders"])
-        self.progress: dict[str, int] = dict(self.listed["progress"])
+            self._listed = json.loads((self._index / f"{self.version:010d}.json").read_text())
+        self.folders: dict[str, dict[str, list[str]]] = dict(self._listed["folders"])
+        self.progress: dict[str, int] = dict(self._listed["progress"])
+
+    def has(self, table: Table) -> bool:
+        """Whether the store has written a table yet."""
+        return table.name in self.folders
+
+    def paths(self, table: Table, periods: Collection[str] | None = None) -> list[str]:
+        """The folders of a table, or of some of its periods, for any reader of plain Parquet."""
+        return [
+            f"{self._store.root.path}/{folder}"
+            for period, folders in self.folders.get(table.name, {}).items()
+            if periods is None or period in periods
+            for folder in folders
+        ]
 
     def read(self, table: Table, periods: Collection[str] | None = None) -> DataFrame:
         """A whole table, or only the given periods, whose folders alone are then opened."""
         opening = self._opening(table)
         if opening is not None:
             return opening if periods is None else opening.where(table.period().isin(*periods))
-        paths = [
-            f"{self.store.root.path}/{folder}"
-            for period, folders in self.folders.get(table.name, {}).items()
-            if periods is None or period in periods
-            for folder in folders
-        ]
-        spark = self.store.spark
+        spark, paths = self._store.spark, self.paths(table, periods)
         return spark.read.schema(table.schema).parquet(*paths) if paths else table.empty(spark)
 
     def _opening(self, table: Table) -> DataFrame | None:
-        return None if table.name in self.folders else self.store.opening.get(table)
+        read = self._store.opening.get(table)
+        return read() if read and not self.has(table) else None
 
 
 class Update(Snapshot):
@@ -161,8 +175,8 @@ class Update(Snapshot):
     def publish(self) -> None:
         """Add the index file, if anything changed. Fails if another job has published meanwhile."""
         listed = {"folders": self.folders, "progress": self.progress}
-        if listed != self.listed:
-            self.index.create_file(f"{self.version + 1:010d}.json", json.dumps(listed, indent=1))
+        if listed != self._listed:
+            self._index.create_file(f"{self.version + 1:010d}.json", json.dumps(listed, indent=1))
 
     def _write(self, table: Table, rows: DataFrame) -> dict[str, str]:
         """Write rows to a new folder and return its subfolder for each period.
@@ -170,7 +184,7 @@ class Update(Snapshot):
         Rebalancing gives a small period one file and spreads a large one over many tasks.
         """
         folder = f"{table.name}/{self.version + 1:010d}-{uuid4().hex[:8]}"
-        target = self.store.root / folder
+        target = self._store.root / folder
         by_period = rows.withColumn("period", table.period())
         balanced = by_period.hint("rebalance", *(["period"] if table.dated_by else []))
         balanced.write.partitionBy("period").parquet(target.path)

@@ -8,6 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from shiftbook import schemas
+from shiftbook.sources.folders import Location
+from shiftbook.sources.store import Store, Table
+
+# The tables that jobs both read and write.
+TIMESHEET = Table("timesheet", schemas.TIMESHEET, dated_by="tmsht_date")
+FAILURES = Table("failures", schemas.FAILURES)
+LANDING = Table("landing", schemas.PUNCHES)
 
 
 class SchemaMismatch(ValueError):
@@ -54,36 +61,65 @@ def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(path).select(schema.fieldNames())
 
 
-def _table(name: str, schema: StructType) -> cached_property:
-    def read(tables: "Tables") -> DataFrame:
-        return read_table(tables.spark, tables.path(name), schema)
-
-    return cached_property(read)
+def _input(name: str, schema: StructType) -> cached_property:
+    return cached_property(lambda tables: read_table(tables.spark, tables.path(name), schema))
 
 
 class Tables:
-    """A folder that holds each input table as ``<name>.parquet``, opened on first use."""
-
-    punches = _table("punches", schemas.PUNCHES)
-    punch_files = _table("punch_files", schemas.PUNCH_FILES)
-    punch_exports = _table("punch_exports", schemas.PUNCH_EXPORTS)
-    assignments = _table("assignments", schemas.ASSIGNMENTS)
-    roster = _table("roster", schemas.ROSTER)
-    deviations = _table("deviations", schemas.DEVIATIONS)
-    shifts = _table("shifts", schemas.SHIFTS)
-    holidays = _table("holidays", schemas.HOLIDAYS)
-    timesheet = _table("timesheet", schemas.TIMESHEET)
-    failures = _table("failures", schemas.FAILURES)
+    """A folder that holds each input table as ``<name>.parquet``, opened on first use.
+
+    The folder may also be the jobs' `Store`. Then the timesheet and the failure log are the ones
+    they last published, and the punches include those they loaded.
+    """
+
+    punch_files = _input("punch_files", schemas.PUNCH_FILES)
+    punch_exports = _input("punch_exports", schemas.PUNCH_EXPORTS)
+    assignments = _input("assignments", schemas.ASSIGNMENTS)
+    roster = _input("roster", schemas.ROSTER)
+    deviations = _input("deviations", schemas.DEVIATIONS)
+    shifts = _input("shifts", schemas.SHIFTS)
+    holidays = _input("holidays", schemas.HOLIDAYS)
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
         self.data_dir = data_dir
+        self._published = Store(spark, data_dir).snapshot()
 
     def path(self, name: str) -> str:
-        """Where a table lies, as one file or as a folder of files."""
+        """Where an input table lies, as one file or as a folder of files."""
         return f"{self.data_dir}/{name}.parquet"
 
+    @cached_property
+    def punches(self) -> DataFrame:
+        """The landing table."""
+        landed = read_table(self.spark, self.path("punches"), schemas.PUNCHES)
+        if self._published.has(LANDING):
+            return landed.unionByName(self._published.read(LANDING))
+        return landed
+
+    @cached_property
+    def timesheet(self) -> DataFrame:
+        """The current timesheet."""
+        return self._current(TIMESHEET)
+
+    @cached_property
+    def failures(self) -> DataFrame:
+        """The current failure log."""
+        return self._current(FAILURES)
+
     @property
     def masters(self) -> Masters:
         """The five master tables."""
         return Masters(self.assignments, self.roster, self.deviations, self.shifts, self.holidays)
+
+    def store(self, store_dir: str | None) -> Store:
+        """A store that carries on this folder's timesheet and, if there is one, its failure log."""
+        opening = {TIMESHEET: lambda: self.timesheet}
+        if self._published.has(FAILURES) or Location(self.spark, self.path(FAILURES.name)).exists():
+            opening[FAILURES] = lambda: self.failures
+        return Store(self.spark, store_dir, opening)
+
+    def _current(self, table: Table) -> DataFrame:
+        if self._published.has(table):
+            return self._published.read(table)
+        return read_table(self.spark, self.path(table.name), table.schema)

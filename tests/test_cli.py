@@ -24,6 +24,15 @@ def test_a_job_takes_its_options(spark, tables, store_dir, tmp_path):
     assert rows_of(spark.read.parquet(output), "createddate", "early_hours") == [(date(2024, 6, 1), 60)]
 
 
+def test_jobs_and_reports_chain_when_the_data_folder_is_the_store(spark, tables, tmp_path):
+    export = ("a.csv", "A,2024-03-04,09:30,IN\nA,2024-03-04,18:00,OUT\n")
+    folder, output = tables(punch_exports=[export], **staffed("A")), str(tmp_path / "ranking")
+    main(["load_punch_exports", folder, "--store-dir", folder])
+    main(["process_punch_batch", folder, "--store-dir", folder])
+    main(["top_late_employees", folder, "--output", output])
+    assert rows_of(spark.read.parquet(output), "employee_code", "late_minutes") == [("A", 30)]
+
+
 def test_a_report_is_shown(spark, tables, capsys):
     main(["roster_gaps", tables(**staffed("A")), "--start", "2024-03-01", "--end", "2024-03-04"])
     assert "2024-03-01|2024-03-03" in capsys.readouterr().out

@@ -1,19 +1,24 @@
 """Each correction against the standard rules, and all of them together."""
 
+from collections import defaultdict
+from dataclasses import fields
 from datetime import timedelta
 
 import pytest
 
-from shiftbook.config import STANDARD, Policy
+from shiftbook.config import CORRECTED, STANDARD, Policy
 from shiftbook.operators.days import measure_days
 from shiftbook.operators.punches import stage_punches
 from shiftbook.plans.timesheet_job import process_corrected_rules, process_punch_batch
+from shiftbook.reports.blind_spots import rule_change_impact
 from shiftbook.schemas import MEASURES, TIMESHEET_SUMMARY
 from shiftbook.sources.tables import Tables
 from tests.builders import DAY, UNIT, add_rows, at, bag, punch, rostered, rows_of, staffed, stored
+from tests.plain_job import PlainJob
 
 NEXT, THIRD = DAY + timedelta(1), DAY + timedelta(2)
 RESULT = [*MEASURES, "exception_status"]
+SUMMARY = TIMESHEET_SUMMARY.fieldNames()
 
 
 @pytest.mark.parametrize(
@@ -101,8 +106,7 @@ def test_nights_count_for_the_date_they_began_in_any_order_of_files(spark, table
     at_once = process_corrected_rules(spark, folder)
 
     assert rows_of(at_once, "tmsht_date", *RESULT) == MEASURED_NIGHTS
-    summary = TIMESHEET_SUMMARY.fieldNames()
-    assert bag(file_by_file, *summary) == bag(at_once, *summary)
+    assert bag(file_by_file, *SUMMARY) == bag(at_once, *SUMMARY)
 
 
 def test_nights_that_the_standard_rules_cut_are_mended_when_reopened(spark, tables):
@@ -133,14 +137,27 @@ def test_only_people_without_any_trace_are_seeded_as_absent(spark, tables):
     ]
 
 
-@pytest.mark.parametrize("folder", ["small_dir", "awkward_dir"])
-def test_corrected_rows_are_plausible(spark, request, folder):
+@pytest.mark.parametrize("option", [option.name for option in fields(Policy)])
+def test_each_option_agrees_with_the_plain_job(spark, awkward_dir, option):
+    policy = Policy(**{option: True})
+    expected = PlainJob(spark, awkward_dir, policy).timesheet()
+    assert expected != PlainJob(spark, awkward_dir, STANDARD).timesheet()
+    assert bag(process_punch_batch(spark, awkward_dir, policy=policy), *SUMMARY) == expected
+
+
+@pytest.mark.parametrize("folder", ["small_dir", "awkward_dir", "empty_dir"])
+def test_all_corrections_together_agree_with_the_plain_job(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
-    before, after = Tables(spark, data_dir).timesheet, process_corrected_rules(spark, data_dir)
-    new = after.join(before, "prim_guid", "left_anti")
-
-    assert after.count() - before.count() == new.count() > 0
-    assert max(bag(new, "master_ou", "employee_code", "tmsht_date").values()) == 1
-    implausible = "regular_hours < 0 OR early_hours < 0 OR (regular_hours > 0 AND ot_hours > regular_hours)"
-    assert new.where(implausible).isEmpty()
-    assert {status for (status,) in bag(new, "exception_status")} == {"EXOK", "EXMI", "EXMO", "EXAB"}
+    expected = PlainJob(spark, data_dir, CORRECTED).timesheet()
+    assert bag(process_corrected_rules(spark, data_dir), *SUMMARY) == expected
+
+
+def test_the_impact_report_adds_up_the_plain_jobs_days(spark, awkward_dir):
+    totals = defaultdict(lambda: [0] * 6)
+    for label, policy in {"standard": STANDARD, "proposed": CORRECTED}.items():
+        job = PlainJob(spark, awkward_dir, policy)
+        for (unit, _, day), (*_, regular, overtime, late, early, status) in job.days(job.usable).items():
+            sums = totals[unit, day.replace(day=1), label]
+            for place, value in enumerate([1, status != "EXOK", regular, overtime, late, early]):
+                sums[place] += value or 0
+    assert bag(rule_change_impact(spark, awkward_dir)) == {(*key, *sums): 1 for key, sums in totals.items()}

@@ -4,12 +4,12 @@ from collections import Counter
 
 import pytest
 
-from shiftbook.plans.batch import FAILURES, TIMESHEET
 from shiftbook.plans.replay import replay_batches_in_order
 from shiftbook.plans.resume import resume_pending_files
 from shiftbook.plans.timesheet_job import process_punch_batch
 from shiftbook.schemas import TIMESHEET_SUMMARY
 from shiftbook.sources.store import Store, Update
+from shiftbook.sources.tables import FAILURES, TIMESHEET
 from tests.builders import add_rows, assigned, at, bag, punch, rows_of, staffed, stored
 
 SUMMARY = TIMESHEET_SUMMARY.fieldNames()

@@ -24,7 +24,7 @@ def notes(spark):
 
 @pytest.fixture
 def store(spark, store_dir, notes):
-    store = Store(spark, store_dir, {NOTES: notes(("a", MONDAY), ("b", None))})
+    store = Store(spark, store_dir, {NOTES: lambda: notes(("a", MONDAY), ("b", None))})
     with store.update() as update:
         update.append(NOTES, notes(("c", TUESDAY)))
     return store
@@ -91,6 +91,13 @@ def test_compaction_keeps_the_rows(store, notes):
     assert {len(folders) for folders in store.snapshot().folders["notes"].values()} == {1}
 
 
+def test_only_replaced_folders_are_offered_for_expiry(spark, store, notes):
+    assert store.superseded(NOTES) == []
+    with store.update() as update:
+        update.replace(NOTES, notes(("x", MONDAY)), {str(MONDAY)})
+    assert texts(spark.read.parquet(*store.superseded(NOTES))) == "a"
+
+
 def test_scratch_space_lies_in_the_shared_folder_and_is_removed(spark):
     with scratch_folder(spark) as folder:
         assert materialise(spark.range(3), folder).count() == 3

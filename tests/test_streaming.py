@@ -5,8 +5,8 @@ from datetime import timedelta
 import pytest
 
 from shiftbook.catalog import entry_points
-from shiftbook.plans.batch import FAILURES
 from shiftbook.sources.store import Store, Update
+from shiftbook.sources.tables import FAILURES
 from shiftbook.streaming.alerts import stream_late_arrivals, stream_missed_out_alerts
 from shiftbook.streaming.archive import ARCHIVE_QUARANTINE, stream_clean_punches
 from shiftbook.streaming.sessions import stream_work_sessions

@@ -6,7 +6,6 @@ from datetime import date
 from shiftbook.operators.punches import stage_punches
 from shiftbook.plans import loading
 from shiftbook.plans.absences import post_absences
-from shiftbook.plans.batch import TIMESHEET
 from shiftbook.plans.late_punches import REOPENED_ROWS, apply_late_punches
 from shiftbook.plans.payroll import monthly_payroll_extract
 from shiftbook.plans.quarantine import (
@@ -17,7 +16,7 @@ from shiftbook.plans.quarantine import (
 )
 from shiftbook.plans.recompute import DERIVED, recompute_timesheet
 from shiftbook.sources.store import Store
-from shiftbook.sources.tables import Tables
+from shiftbook.sources.tables import TIMESHEET, Tables
 from tests.awkward import awkward_tables
 from tests.builders import DAY, add_rows, at, bag, punch, rows_of, staffed, stored
 
@@ -125,3 +124,4 @@ def test_repaired_punches_can_land_again(spark, tables, store_dir):
     assert rows_of(repaired, "repaired_time") == [(None,), *times]
     landed = Store(spark, store_dir).read(loading.REPAIRED_PUNCHES)
     assert rows_of(stage_punches(landed), "attendance_date_time") == times
+    assert bag(landed, "file_name1") == {("a.csv.repaired",): 2}
