@@ -1,4 +1,4 @@
--- needs: checked_rows, authorised_work_days, assigned_punches, stored_days
+-- needs: checked_rows, authorised_work_days, stage_punches, stored_days
 WITH fates AS (
     SELECT file_name1,
            CASE WHEN err_id IS NOT NULL THEN 'malformed'
@@ -10,10 +10,12 @@ WITH fates AS (
                 ELSE 'applied' END AS fate
     FROM checked_rows
     WHERE origin = 'landing'
+), matched AS (
+    SELECT * FROM (SELECT *, tmsht_date AS attendance_date FROM stored_days)
+    SEMI JOIN authorised_work_days USING (master_ou, employee_code, attendance_date)
 ), reopened AS (
     SELECT file_name1, count(DISTINCT prim_guid) AS reopened_rows
-    FROM assigned_punches JOIN stored_days USING (master_ou, employee_code)
-    WHERE tmsht_date = attendance_date
+    FROM stage_punches JOIN matched USING (employee_code, attendance_date)
     GROUP BY file_name1
 )
 SELECT f.file_name1, count(*) AS landed_rows,
