@@ -2,7 +2,7 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shiftbook.functions.rules import is_working_shift
@@ -20,37 +20,59 @@ from shiftbook.sources.tables import Tables
 RISK_FROM = date(2024, 4, 1)
 FORECAST_FROM = date(2024, 4, 17)
 
-# Everyone's record starts as if with one absence in this many days, so a short one says little.
-_HABIT_PRIOR_DAYS = 15
+# Every record starts as if with one absence in this many days, so a short one says little.
+_PRIOR_DAYS = 15
 
 
-def with_history(record: DataFrame) -> DataFrame:
-    """Add to each due day what was known the evening before.
+def _rate_band(absences: Column, days: Column) -> Column:
+    """An absence rate in coarse bands, one for each doubling."""
+    return F.floor(F.log2((absences + 1) / (days + _PRIOR_DAYS)))
 
-    ``habit`` bands the person's absence rate so far, one band for each doubling.
-    """
-    in_order = Window.partitionBy(*UNIT_EMPLOYEE).orderBy("attendance_date")
-    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    was_due_yesterday = F.lag("attendance_date").over(in_order) == F.col("attendance_date") - 1
-    rate = (F.count_if("absent").over(earlier) + 1) / (F.count("*").over(earlier) + _HABIT_PRIOR_DAYS)
+
+def _by_person() -> WindowSpec:
+    return Window.partitionBy(*UNIT_EMPLOYEE).orderBy("attendance_date")
+
+
+def _shift_yesterday() -> Column:
+    """Yesterday's shift, if that day is among the rows. A night's last punch falls on the next date."""
+    is_yesterday = F.lag("attendance_date").over(_by_person()) == F.col("attendance_date") - 1
+    return F.when(is_yesterday, F.lag("shift_code").over(_by_person()))
+
+
+def with_history(record: DataFrame) -> DataFrame:
+    """Add to each due day what was known of the person the evening before."""
+    earlier = _by_person().rowsBetween(Window.unboundedPreceding, -1)
     return record.withColumns(
         {
-            "absent_last_time": F.lag("absent").over(in_order),
-            "due_yesterday": was_due_yesterday,
-            "shift_yesterday": F.when(was_due_yesterday, F.lag("shift_code").over(in_order)),
-            "habit": F.floor(F.log2(rate)),
+            "absent_last_time": F.lag("absent").over(_by_person()),
+            "due_yesterday": _shift_yesterday().isNotNull(),
+            "shift_yesterday": _shift_yesterday(),
+            "habit": _rate_band(F.count_if("absent").over(earlier), F.count("*").over(earlier)),
         }
     )
 
 
+def with_climate(record: DataFrame) -> DataFrame:
+    """Add everyone's absence rate over the seven days before, so that risks follow a wave of illness."""
+    day = F.col("attendance_date")
+    climate = (
+        record.groupBy(day)
+        .agg(F.count_if("absent").alias("absences"), F.count("*").alias("days"))
+        .withColumn("attendance_date", F.explode(F.sequence(day + 1, day + 7)))
+        .groupBy(day)
+        .agg(_rate_band(F.sum("absences"), F.sum("days")).alias("climate"))
+    )
+    return record.join(F.broadcast(climate), "attendance_date", "left")  # One row per date.
+
+
 def absence_risks(record: DataFrame, first_day: date) -> DataFrame:
     """The risk of absence on each due day from ``first_day`` on, learnt from those before.
 
     The ``baseline`` is the absence rate of the training days.
     """
-    days = materialise(with_history(record))
+    days = with_climate(materialise(with_history(record)))
     is_past = F.col("attendance_date") < F.lit(first_day)
-    features = ["absent_last_time", "due_yesterday", "habit", "shift_yesterday"]
+    features = ["absent_last_time", "due_yesterday", "habit", "climate", "shift_yesterday"]
     model = NestedRates.fit(days.where(is_past), features, F.col("absent"), prior_cases=100)
     return model.predict(days.where(~is_past), "absence_risk").select(
         *UNIT_EMPLOYEE,
@@ -74,17 +96,14 @@ def forecast_turnout(rostered: DataFrame, units: DataFrame, first_day: date, day
     """Each unit's ``actual`` and ``forecast`` turnout for some days, learnt from those before.
 
     ``rostered`` has every planned day with ``is_holiday`` and ``absent``. The forecast adds up each
-    rostered person's chance to come; yesterday's shift matters because a night ends in the morning.
-    The ``baseline`` repeats the last week before the forecast.
+    rostered person's chance to come. The ``baseline`` repeats the last week before the forecast.
     """
     day, came = F.col("attendance_date"), ~F.col("absent")
     unit_day = ["master_ou", "attendance_date"]
     last_day = first_day + timedelta(days - 1)
-    in_order = Window.partitionBy(*UNIT_EMPLOYEE).orderBy(day)
-    yesterday = F.when(F.lag(day).over(in_order) == day - 1, F.lag("shift_code").over(in_order))
     known = materialise(
         rostered.where(day <= F.lit(last_day)).withColumns(
-            {"working": is_working_shift(F.col("shift_code")), "shift_yesterday": yesterday}
+            {"working": is_working_shift(F.col("shift_code")), "shift_yesterday": _shift_yesterday()}
         )
     )
     features = ["working", "is_holiday", "shift_yesterday", "shift_code", "master_ou"]
