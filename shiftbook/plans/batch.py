@@ -15,7 +15,7 @@ from shiftbook.operators.days import MEASURED_DAY, measure_days
 from shiftbook.operators.joins import join_null_safe
 from shiftbook.operators.merge import KEPT, merge_timesheet
 from shiftbook.operators.nights import NIGHT_REACH_DAYS
-from shiftbook.operators.punches import error_text, file_verdicts, log_failures, type_punches
+from shiftbook.operators.punches import error_text, file_verdicts, log_failures, punch_error, type_punches
 from shiftbook.schemas import DATE, INT, LONG, TEXT, columns
 from shiftbook.sources.store import Store, Table, Update
 from shiftbook.sources.tables import FAILURES, TIMESHEET, Masters
@@ -66,6 +66,11 @@ class Batch:
         """The usable punches of the accepted files."""
         return type_punches(self.accepted.rows)
 
+    @property
+    def usable(self) -> DataFrame:
+        """The usable punches of all these files. Only those of rejected files are checked again."""
+        return type_punches(self.rows.where(F.col("err_id").isNull() | punch_error().isNull()))
+
     @property
     def dates(self) -> DataFrame:
         """A column of the dates that these files have punches for."""

@@ -19,9 +19,12 @@ _LINE = r"\A" + ",".join([_FIELD] * len(PUNCH_VALUES)) + r"\z"
 
 
 def export_lines(exports: DataFrame) -> DataFrame:
-    """``file_name1`` and ``line`` for each line of a table that holds a whole file per row."""
+    """``file_name1`` and ``line`` for each line of a table that holds a whole file per row.
+
+    The lines are dealt out anew, so that a large file is not parsed by a single task.
+    """
     text = F.regexp_replace("file_text", _LEADING_BYTE_ORDER_MARK, "")
-    return exports.select("file_name1", F.explode(F.split(text, r"\r?\n")).alias("line"))
+    return exports.select("file_name1", F.explode(F.split(text, r"\r?\n")).alias("line")).hint("rebalance")
 
 
 def file_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -33,8 +36,13 @@ def file_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _unquoted(field: Column) -> Column:
-    inner = F.regexp_replace(field, r'\A"|"\z', "")
-    return F.nullif(F.replace(inner, F.lit('""'), F.lit('"')), F.lit(""))
+    return F.replace(F.regexp_replace(field, r'\A"|"\z', ""), F.lit('""'), F.lit('"'))
+
+
+def _fields(line: Column) -> Column:
+    """A line's fields, or null if its quotes are amiss. Only a line with quotes needs the pattern."""
+    matched = [_unquoted(F.regexp_extract(line, _LINE, place + 1)) for place in range(len(PUNCH_VALUES))]
+    return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_LINE), F.array(matched))
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -42,11 +50,14 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
     A line that is not exactly four fields has null values and its text in ``bad_line``.
     """
-    line = F.col("line")
+    line, fields = F.col("line"), F.col("fields")
+    is_whole = F.array_size(fields).eqNullSafe(len(PUNCH_VALUES))
     values = [
-        _unquoted(F.regexp_extract(line, _LINE, number)).alias(name)
-        for number, name in enumerate(PUNCH_VALUES.fieldNames(), start=1)
+        F.when(is_whole, F.nullif(F.get(fields, place), F.lit(""))).alias(name)
+        for place, name in enumerate(PUNCH_VALUES.fieldNames())
     ]
-    return lines.where(~line.isin("", HEADER)).select(
-        *values, "file_name1", F.when(~line.rlike(_LINE), line).alias("bad_line")
+    return (
+        lines.where(~line.isin("", HEADER))
+        .withColumn("fields", _fields(line))
+        .select(*values, "file_name1", F.when(~is_whole, line).alias("bad_line"))
     )
