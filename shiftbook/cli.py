@@ -57,7 +57,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("shiftbook").setLevel(logging.INFO)
-    spark = SparkSession.builder.appName(f"shiftbook {function.__name__}").getOrCreate()
+    spark = (
+        SparkSession.builder.appName(f"shiftbook {function.__name__}")
+        .config("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
+        .getOrCreate()
+    )
     result = function(spark, **options)
     if output:
         result.write.parquet(output)

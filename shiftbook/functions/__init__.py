@@ -1 +1 @@
-"""Column expressions: clock arithmetic, punch text, attendance rules and row ids."""
+"""Column expressions: clock arithmetic, punch text and the attendance rules."""

@@ -38,7 +38,7 @@ def status_by_direction(planned: DataFrame, staged: DataFrame, timesheet: DataFr
 
 
 def exception_status_by_flag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge every rostered day by the direction of its punches.
+    """Classify every rostered day by the direction of its punches.
 
     The timesheet job ignores direction and sees only punched days, so it can never report a missed
     in or an absence.

@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shiftbook.operators.joins import join_null_safe
+from shiftbook.functions.punch_text import cast_date
 from shiftbook.operators.punches import stage_punches, unusable_reason, validate_punches
 from shiftbook.schemas import DATE, INT, PUNCHES, TEXT, TIME, columns
 from shiftbook.sources.store import Store, Table, Update
@@ -19,8 +19,6 @@ ARCHIVE = Table(
 )
 ARCHIVE_QUARANTINE = Table("archive_quarantine", columns(PUNCHES, reason=TEXT, err_id=INT))
 
-PUNCH_KEY = ["employee_code", "attendance_date_time", "io_flag"]
-
 
 def update_archive(stream: DataFrame, store: Store) -> None:
     """Archive the punches that have arrived for the first time, and quarantine unusable rows.
@@ -29,10 +27,15 @@ def update_archive(stream: DataFrame, store: Store) -> None:
     """
 
     def handle(update: Update, rows: DataFrame, number: int) -> None:
-        staged = stage_punches(rows).select(ARCHIVE.schema.fieldNames())
-        known = update.read(ARCHIVE, ARCHIVE.periods_of(staged.select("attendance_date")))
-        fresh = join_null_safe(staged.distinct(), known.select(PUNCH_KEY), PUNCH_KEY, "left_anti")
-        update.append(ARCHIVE, fresh)
+        staged = stage_punches(rows).drop("file_name1")
+        dates = rows.select(cast_date(F.col("attendance_date")).alias("day"))
+        archived = update.read(ARCHIVE, ARCHIVE.periods_of(dates)).withColumn("archived", F.lit(True))
+        sightings = (
+            archived.unionByName(staged, allowMissingColumns=True)
+            .groupBy(staged.columns)
+            .agg(F.count("archived").alias("archived"))
+        )
+        update.append(ARCHIVE, sightings.where(F.col("archived") == 0))
         judged = validate_punches(rows).withColumn("reason", unusable_reason())
         update.append(ARCHIVE_QUARANTINE, judged.where(F.col("reason").isNotNull()))
 

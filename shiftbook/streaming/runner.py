@@ -23,8 +23,12 @@ StreamJob = Callable[[DataFrame], None]
 
 
 def punch_stream(spark: SparkSession, inbox: str) -> DataFrame:
-    """The Parquet files that appear under a folder, as a stream of landed punches."""
-    return spark.readStream.schema(PUNCHES).option("recursiveFileLookup", True).parquet(inbox)
+    """The Parquet files that appear under a folder, as a stream of landed punches.
+
+    By default Spark would skip a file that was last modified a week before the newest one.
+    """
+    options = {"recursiveFileLookup": True, "maxFileAge": "36500d"}
+    return spark.readStream.schema(PUNCHES).options(**options).parquet(inbox)
 
 
 def append_available(rows: DataFrame, store: Store, name: str, *partitions: str) -> None:

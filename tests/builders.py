@@ -44,13 +44,15 @@ _serial = count(1)
 
 
 def add_rows(folder, table, rows):
-    """Add a file of rows, given as tuples or as dicts without their nulls, to a table."""
+    """Add a file of rows, given as tuples or as dicts without their nulls, to a table; returns its path."""
     names = SCHEMAS[table].fieldNames()
     records = [row if isinstance(row, dict) else dict(zip(names, row, strict=True)) for row in rows]
     target = Path(folder) / f"{table}.parquet"
     target.mkdir(exist_ok=True)
     content = pa.Table.from_pylist(records, to_arrow_schema(SCHEMAS[table]))
-    pq.write_table(content, target / f"part-{next(_serial)}.parquet")
+    path = target / f"part-{next(_serial)}.parquet"
+    pq.write_table(content, path)
+    return path
 
 
 def write_tables(folder, **rows):

@@ -1,5 +1,6 @@
 """The streaming jobs on a live landing folder: late rows, restarts and repeated deliveries."""
 
+import os
 from datetime import timedelta
 
 import pytest
@@ -48,6 +49,13 @@ def test_each_batch_marks_the_days_it_changed(spark, live, store_dir):
     ]
 
 
+def test_a_file_that_was_written_long_before_it_lands_still_counts(spark, tables, store_dir):
+    folder = tables(punches=[punch("A", "18:00")])
+    stream_first_in_last_out(spark, folder, store_dir)
+    os.utime(add_rows(folder, "punches", [punch("A", "09:00")]), (1e9, 1e9))
+    assert rows_of(stream_first_in_last_out(spark, folder, store_dir), "punch_count") == [(2,)]
+
+
 def test_the_board_goes_by_punch_time_not_by_arrival(live):
     land = live(stream_presence_board)
     land(punch("A", "18:00", "OUT", file="evening"))
