@@ -23,9 +23,7 @@ OUT = "OUT"
 MinuteCount = Callable[[Column, Column], Column]
 
 
-def worked_minutes(
-    time_in: Column, time_out: Column, minutes: MinuteCount = minutes_between
-) -> Column:
+def worked_minutes(time_in: Column, time_out: Column, minutes: MinuteCount = minutes_between) -> Column:
     """Minutes from in to out, breaks included; 0 without an out and null without an in."""
     return minutes(time_in, F.coalesce(time_out, time_in))
 

@@ -57,9 +57,7 @@ class TypicalValues:
     overall: Column
 
     @classmethod
-    def fit(
-        cls, training: DataFrame, groupings: list[list[str]], statistic: Column, min_rows: int
-    ) -> Self:
+    def fit(cls, training: DataFrame, groupings: list[list[str]], statistic: Column, min_rows: int) -> Self:
         """Take the statistic per group of each grouping, given from the finest to the coarsest."""
 
         def per_group(group: list[str]) -> DataFrame:

@@ -44,9 +44,7 @@ def infer_missing_shift(
 ) -> DataFrame:
     """Tell the shift from the clock times, having learnt from the rows before ``start``."""
     proposals, store = propose_shifts(Tables(spark, data_dir).timesheet, start), Store(spark, store_dir)
-    return publish_scored(
-        store, "proposed_shifts", proposals, ERROR_RATE, "predicted_shift", "stored_shift"
-    )
+    return publish_scored(store, "proposed_shifts", proposals, ERROR_RATE, "predicted_shift", "stored_shift")
 
 
 def estimate_minutes(timesheet: DataFrame, held_out_from: date) -> DataFrame:

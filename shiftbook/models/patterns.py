@@ -20,9 +20,7 @@ STARTING_CENTRES = ((60, 360), (60, 1320), (360, 840), (510, 780), (540, 1080),
 def _clusters(points: DataFrame, centres: Sequence[Centre]) -> DataFrame:
     """Per centre that is nearest to some point: its rows, their mean and their distance from it."""
     time_in, time_out, rows = F.col("in_minute"), F.col("out_minute"), F.col("count")
-    squares = F.array(
-        [(time_in - x) * (time_in - x) + (time_out - y) * (time_out - y) for x, y in centres]
-    )
+    squares = F.array([(time_in - x) * (time_in - x) + (time_out - y) * (time_out - y) for x, y in centres])
     nearest = F.array_min("squares")
     return (
         points.withColumn("squares", squares)

@@ -15,9 +15,7 @@ log = logging.getLogger(__name__)
 
 MODEL_SCORES = Table(
     "model_scores",
-    columns(
-        model=TEXT, metric=TEXT, scored_rows=LONG, error=DoubleType(), baseline_error=DoubleType()
-    ),
+    columns(model=TEXT, metric=TEXT, scored_rows=LONG, error=DoubleType(), baseline_error=DoubleType()),
 )
 
 
@@ -29,9 +27,7 @@ class Metric:
     error: Callable[[Column, Column], Column]
 
 
-SQUARED_ERROR = Metric(
-    "mean squared error", lambda guess, truth: F.avg((guess - truth.cast("double")) ** 2)
-)
+SQUARED_ERROR = Metric("mean squared error", lambda guess, truth: F.avg((guess - truth.cast("double")) ** 2))
 ABSOLUTE_ERROR = Metric("mean absolute error", lambda guess, truth: F.avg(F.abs(guess - truth)))
 ERROR_RATE = Metric("error rate", lambda guess, truth: F.avg((guess != truth).cast("int")))
 

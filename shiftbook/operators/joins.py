@@ -20,9 +20,7 @@ def _join(
     return joined.drop(*twins.values())
 
 
-def join_null_safe(
-    rows: DataFrame, other: DataFrame, keys: list[str], how: str = "inner"
-) -> DataFrame:
+def join_null_safe(rows: DataFrame, other: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
     """An inner or left join in which a null key matches a null key."""
     return _join(rows, other, keys, how, True)
 
@@ -33,9 +31,7 @@ def in_force() -> Column:
     return day.between(F.col("valid_from"), F.coalesce("valid_to", day))
 
 
-def join_in_force(
-    days: DataFrame, periods: DataFrame, keys: list[str], how: str = "inner"
-) -> DataFrame:
+def join_in_force(days: DataFrame, periods: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
     """Join each day to the periods with the same keys that are `in_force` on its date."""
     return _join(days, periods, keys, how, False, in_force())
 

@@ -98,9 +98,7 @@ def merge_inserted(days: DataFrame, run: Run) -> DataFrame:
     return days.select([values[name].alias(name) for name in TIMESHEET.fieldNames()])
 
 
-def merge_timesheet(
-    timesheet: DataFrame, days: DataFrame, run: Run, policy: Policy = STANDARD
-) -> DataFrame:
+def merge_timesheet(timesheet: DataFrame, days: DataFrame, run: Run, policy: Policy = STANDARD) -> DataFrame:
     """The timesheet after the upsert, with the ``action`` taken on each row. None is deleted."""
     new_in_unit = unstored_days(days.where(_may_be_stored()), timesheet)
     new_days = days.where(~_may_be_stored()).unionByName(new_in_unit)

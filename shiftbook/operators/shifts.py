@@ -178,6 +178,4 @@ def resolve_shift(
         .otherwise("none")
     )
     coded = override_shift(roster_shift(days, roster), deviations, policy)
-    return join_shift(
-        coded.select(*days.columns, "shift_code", source.alias("shift_source")), shifts, policy
-    )
+    return join_shift(coded.select(*days.columns, "shift_code", source.alias("shift_source")), shifts, policy)

@@ -77,9 +77,7 @@ def in_standard_form(repairs: DataFrame) -> DataFrame:
     return readable.withColumns(rewritten).where(punch_error().isNull()).drop("repaired_time")
 
 
-def repair_punch_formats(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None
-) -> DataFrame:
+def repair_punch_formats(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Rescue punches sent as ``dd/MM/yyyy``, ``yyyyMMdd`` or AM/PM, and store them ready to land.
 
     Returns every row with a bad date or time; ``repaired_time`` is null if it is beyond repair.

@@ -51,9 +51,7 @@ def payroll_totals(timesheet: DataFrame) -> DataFrame:
     )
 
 
-def monthly_payroll_extract(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None
-) -> DataFrame:
+def monthly_payroll_extract(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Write each employee's approved days and minutes per unit, one folder per month.
 
     The timesheet is the store's if it has one. Its months replace those of an earlier extract.

@@ -19,9 +19,7 @@ from shiftbook.sources.tables import Masters, Tables
 SKIPPED = "skipped"
 
 
-def resume(
-    store: Store, landing: DataFrame, punch_files: DataFrame, masters: Masters, run: Run
-) -> None:
+def resume(store: Store, landing: DataFrame, punch_files: DataFrame, masters: Masters, run: Run) -> None:
     """Apply the files that neither ``punch_files`` nor the store's ledger marks as consumed.
 
     Any error is raised with nothing published, so the next start tries the same files again.

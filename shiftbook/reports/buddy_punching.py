@@ -68,9 +68,7 @@ def _neighbours(marked: DataFrame, crowds: DataFrame, seconds: int) -> DataFrame
     )
 
 
-def find_buddy_pairs(
-    arrivals: DataFrame, seconds: int = 5, min_days: int = 8, crowd: int = 100
-) -> DataFrame:
+def find_buddy_pairs(arrivals: DataFrame, seconds: int = 5, min_days: int = 8, crowd: int = 100) -> DataFrame:
     """The pairs of employees that arrive at most ``seconds`` apart on at least ``min_days`` dates.
 
     Arrivals only meet those of the same or the next slot of time. A stuck clock can put a whole
@@ -90,9 +88,7 @@ def find_buddy_pairs(
         "probe.deferred",
         lambda visit: F.exists("other.deferred", lambda other: _coincide(visit, other, seconds)),
     )
-    dates = F.array_append(
-        F.coalesce(met_in_crowds["attendance_date"], F.array()), F.col("attendance_date")
-    )
+    dates = F.array_append(F.coalesce(met_in_crowds["attendance_date"], F.array()), F.col("attendance_date"))
     codes = ["probe.employee_code", "other.employee_code"]
     return (
         _neighbours(marked, crowds, seconds)

@@ -58,9 +58,7 @@ def find_long_weeks(timesheet: DataFrame, limit_minutes: int = 48 * 60) -> DataF
     return (
         worked_days(timesheet)
         .select("employee_code", F.col("attendance_date").alias("tmsht_date"), "day_minutes")
-        .withColumns(
-            {"week_minutes": F.sum("day_minutes").over(week), "week_days": F.count("*").over(week)}
-        )
+        .withColumns({"week_minutes": F.sum("day_minutes").over(week), "week_days": F.count("*").over(week)})
         .where(F.col("week_minutes") > limit_minutes)
     )
 

@@ -15,8 +15,8 @@ from shiftbook.operators.punches import stage_punches
 from shiftbook.operators.timesheet import APPROVED, stored_days
 from shiftbook.schemas import BOOLEAN, EMPLOYEE_DAY, LONG, TEXT, TIME, columns
 from shiftbook.sources.store import Store, Table, Update
-from shiftbook.sources.tables import Tables
-from shiftbook.streaming.runner import append_available, catch_up, feed, read_appended
+from shiftbook.sources.tables import TIMESHEET, Tables
+from shiftbook.streaming.runner import catch_up, feed
 
 # A punch whose file lands later than this is worth a warning.
 TOLERATED_DELAY = 24 * HOUR
@@ -46,43 +46,49 @@ OUT_SLOTS = Table(
 )
 
 
-def find_late_arrivals(punches: DataFrame, punch_files: DataFrame, timesheet: DataFrame) -> DataFrame:
+def find_late_arrivals(punches: DataFrame, punch_files: DataFrame) -> DataFrame:
     """The usable punches, of a table or a stream, that landed over a day after they were made."""
     time, landed = F.col("attendance_date_time"), F.col("landed_at")
-    approved = (
-        stored_days(timesheet)
-        .where(F.col("timesheet_status") == APPROVED)
-        .select(*EMPLOYEE_DAY, F.lit(True).alias("day_approved"))
-        .distinct()
-    )
+    delay = minutes_between(time, landed).alias("delay_minutes")
     return (
         stage_punches(punches)
         .join(punch_files, "file_name1")
         .where(landed > add_seconds(time, TOLERATED_DELAY))
-        .join(splittable(approved), EMPLOYEE_DAY, "left")
-        .fillna(False, "day_approved")
-        .withColumn("delay_minutes", minutes_between(time, landed))
-        .select(LATE_ARRIVALS.schema.fieldNames())
+        .select(*EMPLOYEE_DAY, time, "file_name1", landed, delay)
     )
 
 
 def update_late_arrivals(
     stream: DataFrame, store: Store, punch_files: DataFrame, timesheet: DataFrame
 ) -> None:
-    """Append a warning for each late punch that has arrived. This job needs no state."""
-    append_available(find_late_arrivals(stream, punch_files, timesheet), store, LATE_ARRIVALS.name)
+    """Append a warning for each late punch that has arrived. Only their dates are looked up."""
+
+    def handle(update: Update, late: DataFrame, number: int) -> None:
+        dates = TIMESHEET.periods_of(late.select("attendance_date"))
+        approved = (
+            stored_days(timesheet)
+            .where(F.col("tmsht_date").isin(*dates) & (F.col("timesheet_status") == APPROVED))
+            .select(*EMPLOYEE_DAY, F.lit(True).alias("day_approved"))
+            .distinct()
+        )
+        warnings = late.join(splittable(approved), EMPLOYEE_DAY, "left").fillna(False, "day_approved")
+        update.append(LATE_ARRIVALS, warnings)
 
+    catch_up(find_late_arrivals(stream, punch_files), store, LATE_ARRIVALS.name, handle)
 
-def stream_late_arrivals(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None
-) -> DataFrame:
+
+def stream_late_arrivals(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Warn payroll of each punch that lands over a day late, and of whether its day is approved."""
     tables, store = Tables(spark, data_dir), Store(spark, store_dir)
     job = partial(
         update_late_arrivals, store=store, punch_files=tables.punch_files, timesheet=tables.timesheet
     )
     feed(job, tables, live=bool(store_dir))
-    return read_appended(store, LATE_ARRIVALS.name, LATE_ARRIVALS.schema)
+    return store.read(LATE_ARRIVALS)
+
+
+def _slot_of(time: Column) -> Column:
+    return slot_start(slot_number(time, LONGEST_STAY), LONGEST_STAY)
 
 
 def _unanswered(ins: DataFrame, out_slots: DataFrame) -> DataFrame:
@@ -107,26 +113,29 @@ def _unanswered(ins: DataFrame, out_slots: DataFrame) -> DataFrame:
     return ins.join(answers, answered, "left_anti")
 
 
-def _slot_of(time: Column) -> Column:
-    return slot_start(slot_number(time, LONGEST_STAY), LONGEST_STAY)
-
-
 def update_missed_out_alerts(stream: DataFrame, store: Store) -> None:
     """Record the INs that have arrived unanswered, and withdraw those that an OUT now answers."""
     time, flag = F.col("attendance_date_time"), F.col("io_flag")
 
     def handle(update: Update, staged: DataFrame, number: int) -> None:
         periods = OUT_SLOTS.periods_of(staged.select("attendance_date"), days_before=1, days_after=1)
-        outs = staged.where(flag == OUT).select("employee_code", _slot_of(time), time, time)
+        outs = staged.where(flag == OUT).select(
+            "employee_code",
+            _slot_of(time).alias("slot_start"),
+            time.alias("first_out"),
+            time.alias("last_out"),
+        )
         out_slots = (
             update.read(OUT_SLOTS, periods)
-            .union(outs)
+            .unionByName(outs)
             .groupBy("employee_code", "slot_start")
             .agg(F.min("first_out").alias("first_out"), F.max("last_out").alias("last_out"))
         )
         update.replace(OUT_SLOTS, out_slots, periods)
-        ins = staged.where(flag == IN).select("employee_code", time, add_seconds(time, LONGEST_STAY))
-        waiting = update.read(UNANSWERED_INS, periods).union(ins)
+        ins = staged.where(flag == IN).select(
+            "employee_code", time.alias("in_time"), add_seconds(time, LONGEST_STAY).alias("deadline")
+        )
+        waiting = update.read(UNANSWERED_INS, periods).unionByName(ins)
         unanswered = _unanswered(waiting, update.read(OUT_SLOTS, periods))
         update.replace(UNANSWERED_INS, unanswered.distinct(), periods)
 

@@ -42,9 +42,7 @@ def update_archive(stream: DataFrame, store: Store) -> None:
     catch_up(stream, store, ARCHIVE.name, handle)
 
 
-def stream_clean_punches(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None
-) -> DataFrame:
+def stream_clean_punches(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Feed a typed archive without repeats from the stream, and quarantine the unusable rows."""
     store = Store(spark, store_dir)
     feed(partial(update_archive, store=store), Tables(spark, data_dir), live=bool(store_dir))

@@ -8,10 +8,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from shiftbook.schemas import PUNCHES
-from shiftbook.sources.folders import scratch_folder
+from shiftbook.sources.folders import Location, scratch_folder
 from shiftbook.sources.store import Store, Update
 from shiftbook.sources.tables import Tables
 
@@ -31,22 +30,17 @@ def punch_stream(spark: SparkSession, inbox: str) -> DataFrame:
     return spark.readStream.schema(PUNCHES).options(**options).parquet(inbox)
 
 
-def append_available(rows: DataFrame, store: Store, name: str, *partitions: str) -> None:
-    """Append what a stream has on hand to a Parquet table, exactly once across restarts."""
-    folder = store.root / "streams" / name
+def _journal(rows: DataFrame, folder: Location) -> DataFrame:
+    """Append what a stream has on hand to a Parquet table, exactly once, and return that table."""
+    table = (folder / "journal").make_folder().path
     (
-        rows.writeStream.partitionBy(*partitions)
+        rows.writeStream.partitionBy("batch")
         .option("checkpointLocation", (folder / "checkpoint").path)
         .trigger(availableNow=True)
-        .start((folder / "rows").path, "parquet")
+        .start(table, "parquet")
         .awaitTermination()
     )
-
-
-def read_appended(store: Store, name: str, schema: StructType) -> DataFrame:
-    """The rows that `append_available` has committed under a name."""
-    table = (store.root / "streams" / name / "rows").make_folder()
-    return store.spark.read.schema(schema).parquet(table.path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(table)
 
 
 def catch_up(stream: DataFrame, store: Store, name: str, handle: BatchHandler) -> None:
@@ -59,9 +53,7 @@ def catch_up(stream: DataFrame, store: Store, name: str, handle: BatchHandler) -
     """
     with store.update() as update:
         number = update.progress.get(name, 0) + 1
-        numbered = stream.withColumn("batch", F.lit(number))
-        append_available(numbered, store, name, "batch")
-        journal = read_appended(store, name, numbered.schema)
+        journal = _journal(stream.withColumn("batch", F.lit(number)), store.root / "streams" / name)
         rows = journal.where(F.col("batch") == number).drop("batch")
         if not rows.isEmpty():
             handle(update, rows, number)

@@ -35,7 +35,9 @@ WORK_SESSIONS = Table(
     grain="week",
 )
 
-_SESSION = ["employee_code", "session_start", "session_end", "punch_count"]
+# The columns of a stored session, and their names as a piece of a longer one.
+_AS_PIECE = {"session_start": "first_time", "session_end": "last_time", "punch_count": "events"}
+_AS_SESSION = {piece: session for session, piece in _AS_PIECE.items()}
 
 
 def update_work_sessions(stream: DataFrame, store: Store) -> None:
@@ -45,13 +47,13 @@ def update_work_sessions(stream: DataFrame, store: Store) -> None:
     def handle(update: Update, staged: DataFrame, number: int) -> None:
         dates = staged.select("attendance_date")
         periods = {UNDATED, *WORK_SESSIONS.periods_of(dates, FILED_DAYS + 1, days_after=1)}
-        pieces = session_pieces(staged, employee, "attendance_date_time", SESSION_GAP).union(
-            update.read(WORK_SESSIONS, periods).select(_SESSION)
-        )
+        arrived = session_pieces(staged, employee, "attendance_date_time", SESSION_GAP)
+        stored = update.read(WORK_SESSIONS, periods).withColumnsRenamed(_AS_PIECE)
+        pieces = arrived.unionByName(stored.select(arrived.columns))
         first_day, last_day = F.col("session_start").cast(DATE), F.col("session_end").cast(DATE)
         sessions = (
             join_pieces(pieces, employee, SESSION_GAP)
-            .toDF(*_SESSION)
+            .withColumnsRenamed(_AS_SESSION)
             .withColumn("crosses_midnight", last_day > first_day)
             .withColumn("filed_on", F.when(last_day <= first_day + FILED_DAYS, first_day))
         )
@@ -60,9 +62,7 @@ def update_work_sessions(stream: DataFrame, store: Store) -> None:
     catch_up(stage_punches(stream).drop("io_flag", "file_name1"), store, WORK_SESSIONS.name, handle)
 
 
-def stream_work_sessions(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None
-) -> DataFrame:
+def stream_work_sessions(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Group punches into sessions by inactivity, so that a night needs no roster or flag."""
     store = Store(spark, store_dir)
     feed(partial(update_work_sessions, store=store), Tables(spark, data_dir), live=bool(store_dir))

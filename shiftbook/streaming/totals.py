@@ -40,9 +40,7 @@ LIVE_DAYS = Table(
 )
 PRESENCE_BOARD = Table(
     "presence_board",
-    columns(
-        employee_code=TEXT, clocked_in=BOOLEAN, last_in=TIME, last_out=TIME, last_file=TEXT, batch=INT
-    ),
+    columns(employee_code=TEXT, clocked_in=BOOLEAN, last_in=TIME, last_out=TIME, last_file=TEXT, batch=INT),
 )
 PUNCH_VOLUME = Table(
     "punch_volume",
@@ -80,9 +78,7 @@ def update_live_days(stream: DataFrame, store: Store) -> None:
     catch_up(stage_punches(stream).select(*EMPLOYEE_DAY, time), store, LIVE_DAYS.name, handle)
 
 
-def stream_first_in_last_out(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None
-) -> DataFrame:
+def stream_first_in_last_out(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Keep each employee-day's first in, last out and worked minutes current as punches come in."""
     store = Store(spark, store_dir)
     feed(partial(update_live_days, store=store), Tables(spark, data_dir), live=bool(store_dir))
@@ -174,9 +170,7 @@ def update_punch_volume(stream: DataFrame, store: Store, assignments: DataFrame)
     catch_up(swipes, store, PUNCH_VOLUME.name, handle)
 
 
-def stream_punch_volume(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None
-) -> DataFrame:
+def stream_punch_volume(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Count swipes per unit in one-hour windows of punch time that start every quarter hour."""
     tables, store = Tables(spark, data_dir), Store(spark, store_dir)
     job = partial(update_punch_volume, store=store, assignments=tables.assignments)

@@ -116,12 +116,8 @@ def test_files_that_are_delivered_twice_change_the_timesheet_once(spark, live, s
     assert rows_of(completed, "regular_hours", "late_hours") == [(540, 540)]
 
 
-@pytest.mark.parametrize(
-    "name", ["stream_first_in_last_out", "stream_punch_volume", "stream_work_sessions"]
-)
-def test_a_stop_before_publishing_loses_and_repeats_nothing(
-    spark, tables, store_dir, monkeypatch, name
-):
+@pytest.mark.parametrize("name", ["stream_first_in_last_out", "stream_punch_volume", "stream_work_sessions"])
+def test_a_stop_before_publishing_loses_and_repeats_nothing(spark, tables, store_dir, monkeypatch, name):
     rows, job = awkward_tables(seed=2), entry_points()[name]
     punches = rows.pop("punches")
     folder = tables(punches=punches[::3], **rows)
