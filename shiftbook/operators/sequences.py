@@ -72,6 +72,14 @@ def join_pieces(pieces: DataFrame, keys: list[str], gap_seconds: int) -> DataFra
     )
 
 
+def find_sessions(events: DataFrame, keys: list[str], time: str, gap_seconds: int) -> DataFrame:
+    """The runs of a key's events in which each lies at most the gap after the one before.
+
+    However many events a key has, at most one row per slot of the calendar reaches its window.
+    """
+    return join_pieces(session_pieces(events, keys, time, gap_seconds), keys, gap_seconds)
+
+
 def with_neighbours(events: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
     """Add ``previous`` and ``following``: the ``order`` columns of the key's adjacent events.
 

@@ -24,24 +24,28 @@ from shiftbook.sources.tables import Tables
 _SKETCH_BITS = 14
 
 
-def _content_hash(seed: int) -> Column:
-    """A hash of a file's rows that does not depend on their order. ``xxhash64`` skips nulls."""
+def _fingerprint() -> Column:
+    """Aggregate 128 hash bits per row in a way that does not depend on the order of the rows.
+
+    They are summed in pieces of 16 bits, so that no number of rows can overflow a sum. ``xxhash64``
+    skips nulls, so their places are hashed as well.
+    """
     values = [F.col(name) for name in PUNCH_VALUES.fieldNames()]
-    row_hash = F.xxhash64(F.lit(seed), *values, *[value.isNull() for value in values])
-    return F.sum(F.shiftright(row_hash, 32))
+    hashes = [F.xxhash64(F.lit(seed), *values, *[value.isNull() for value in values]) for seed in (1, 2)]
+    pieces = [F.shiftright(bits, shift).bitwiseAND(0xFFFF) for bits in hashes for shift in (0, 16, 32, 48)]
+    return F.array([F.sum(piece) for piece in pieces])
 
 
 def find_resent_files(punches: DataFrame) -> DataFrame:
     """Each named file whose rows, as a multiset, are those of a file with a lower name.
 
-    Files are compared by their row count and by sums of 128 hash bits per row, which leaves no real
-    chance of a false match. So only one short fingerprint per file is shuffled, however large it is.
+    Files are compared by their row count and a fingerprint that leaves no real chance of a false
+    match. So only one short row per file is shuffled, however large the file is.
     """
-    fingerprint = F.array(*[_content_hash(seed) for seed in range(4)])
     files = materialise(
         punches.where(F.col("file_name1").isNotNull())
         .groupBy("file_name1")
-        .agg(F.count("*").alias("row_count"), fingerprint.alias("fingerprint"))
+        .agg(F.count("*").alias("row_count"), _fingerprint().alias("fingerprint"))
     )
     content = ["row_count", "fingerprint"]
     originals = (

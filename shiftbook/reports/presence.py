@@ -8,7 +8,7 @@ from shiftbook.functions.columns import total
 from shiftbook.operators.assignments import join_assignment
 from shiftbook.operators.intervals import pair_punches, stays
 from shiftbook.operators.punches import stage_punches
-from shiftbook.operators.sequences import join_pieces, session_pieces, with_neighbours
+from shiftbook.operators.sequences import find_sessions, with_neighbours
 from shiftbook.sources.tables import Tables
 
 # A longer pause between two stays is time off, not a break.
@@ -18,8 +18,8 @@ LONGEST_BREAK = 4 * HOUR
 def collapse_bursts(staged: DataFrame, gap_seconds: int = 60) -> DataFrame:
     """One row per burst: swipes of one employee and flag, each within the gap of the last."""
     keys = ["employee_code", "io_flag"]
-    pieces = session_pieces(staged, keys, "attendance_date_time", gap_seconds)
-    return join_pieces(pieces, keys, gap_seconds).toDF(*keys, "punch_time", "last_time", "swipes")
+    bursts = find_sessions(staged, keys, "attendance_date_time", gap_seconds)
+    return bursts.toDF(*keys, "punch_time", "last_time", "swipes")
 
 
 def debounce_punches(spark: SparkSession, data_dir: str) -> DataFrame:

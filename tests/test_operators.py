@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 
 from shiftbook.operators.components import connected_components
 from shiftbook.operators.medians import value_counts, with_median
-from shiftbook.operators.sequences import join_pieces, next_event, session_pieces, with_neighbours
+from shiftbook.operators.sequences import find_sessions, next_event, with_neighbours
 from shiftbook.reports.buddy_punching import find_buddy_pairs
 from tests.builders import DAY, at, rows_of
 
@@ -54,17 +54,17 @@ def test_the_next_event_is_strictly_later(spark, probes, others):
     assert rows_of(next_event(*frames, ["key"], "time")) == expected
 
 
+@pytest.mark.parametrize("gap", [60, 1800, 3600])
 @few_examples
-@given(events, st.sampled_from([60, 1800]))
-def test_sessions_end_where_a_pause_exceeds_the_gap(spark, rows, gap):
+@given(events)
+def test_sessions_end_where_a_pause_exceeds_the_gap(spark, gap, rows):
     expected = []
     for key, time in sorted(rows):
         if expected and expected[-1][0] == key and time <= expected[-1][2] + timedelta(seconds=gap):
             expected[-1] = (key, expected[-1][1], time, expected[-1][3] + 1)
         else:
             expected.append((key, time, time, 1))
-    pieces = session_pieces(spark.createDataFrame(rows, EVENT), ["key"], "time", gap)
-    assert rows_of(join_pieces(pieces, ["key"], gap)) == expected
+    assert rows_of(find_sessions(spark.createDataFrame(rows, EVENT), ["key"], "time", gap)) == expected
 
 
 @few_examples

@@ -129,6 +129,7 @@ def test_direction_divides_a_night_from_the_morning_shift_after_it(spark, tables
 
 
 def test_only_people_without_any_trace_are_seeded_as_absent(spark, tables):
+    # The last time is made up to be unreadable, so that its file is rejected.
     punches = [punch("came", "09:00"), punch("rejected", "09:00", file="b"), punch("x", "?", file="b")]
     folder = tables(punches=punches, **staffed("came", "rejected", "stayed away"))
     assert rows_of(process_corrected_rules(spark, folder), "employee_code", "exception_status") == [

@@ -5,11 +5,15 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from shiftbook.operators.days import measure_days
+from shiftbook.operators.punches import stage_punches
 from shiftbook.plans import steps
 from shiftbook.plans.recompute import find_corrections
+from shiftbook.plans.replay import file_visits, keep_stale_lateness
 from shiftbook.reports.blind_spots import missed_punch_worklist
 from shiftbook.reports.buddy_punching import find_buddy_pairs
 from shiftbook.reports.timesheet_audit import timesheet_integrity_audit
+from shiftbook.sources.folders import materialise
 from shiftbook.sources.tables import Tables
 from tests.builders import DAY, add_rows, punch, rows_of, staffed, stored, write_tables
 
@@ -78,6 +82,19 @@ def test_a_join_on_a_hot_key_is_split(spark, hot_dir, settings, capsys, query):
     assert "skew=true" in plan_of(result, capsys)
 
 
+def test_a_replay_splits_a_day_that_is_in_every_file(spark, tables, settings, capsys):
+    settings(AS_IF_LARGE)
+    evenings = [punch("hot", "18:00", file=str(number)) for number in range(4000)]
+    inputs = Tables(spark, tables(punches=[*evenings, punch("hot", "09:00", file="last")], **staffed("hot")))
+    staged = stage_punches(inputs.punches)
+    days = materialise(measure_days(staged, inputs.timesheet, inputs.masters))
+    visits = materialise(file_visits(staged, inputs.punch_files).repartition(4))
+
+    result = keep_stale_lateness(days, visits, inputs.timesheet)
+    assert [row.late_hours for row in result.collect()] == [540]
+    assert plan_of(result, capsys).count("skew=true") >= 2
+
+
 def test_a_stuck_clock_does_not_pair_up_a_whole_site(spark):
     """Pairing all 100,000 badges of each of seven stuck days would take 35 billion rows."""
     badge, offset = F.col("id"), F.col("offset")
