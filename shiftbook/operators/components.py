@@ -4,11 +4,13 @@ The method is that of Kiveris et al., "Connected Components in MapReduce and Bey
 needs a number of passes that is polylogarithmic in the size of a component and never adds edges.
 """
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shiftbook.operators.joins import splittable
-from shiftbook.sources.folders import materialise, new_shared_folder
+from shiftbook.sources.folders import Location, materialise, scratch_folder
 
 
 def _lowest_neighbours(edges: DataFrame, node: str) -> DataFrame:
@@ -39,14 +41,24 @@ def _are_stars(edges: DataFrame) -> bool:
     return nodes.where((F.col("is_high") == 1) & (F.col("edges") > 1)).isEmpty()
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, folder: Location | None = None) -> DataFrame:
     """Each ``node`` of the edges ``(low, high)`` with its ``component``, the lowest node in reach.
 
     ``low`` must be less than ``high``. The edges are read several times, so they should be stored.
+    Each pass is removed once the next is written. The last one, which the result reads, stays in
+    ``folder``, by default a new shared one.
     """
-    folder = new_shared_folder(edges.sparkSession)
-    while not _are_stars(edges):
-        edges = materialise(_small_star(_large_star(edges)), folder)
+    with ExitStack() as previous:
+        passes = 0
+        while not _are_stars(edges):
+            with ExitStack() as current:
+                scratch = current.enter_context(scratch_folder(edges.sparkSession))
+                edges = materialise(_small_star(_large_star(edges)), scratch)
+                previous.close()
+                previous.push(current.pop_all())
+            passes += 1
+        if passes:
+            edges = materialise(edges, folder)
     leaves = edges.select(F.col("high").alias("node"), F.col("low").alias("component"))
     centres = leaves.select("component").distinct().withColumn("node", F.col("component"))
     return leaves.unionByName(centres)

@@ -50,11 +50,11 @@ class Location:
         with closing(self._files.open(self._path)) as stream:
             return bytes(stream.readAllBytes()).decode()
 
-    def create_file(self, name: str, text: str) -> None:
+    def create_file(self, name: str, content: str | bytes) -> None:
         """Add a small file to this folder. It appears whole, and never replaces another."""
         draft = self / f"_{uuid4().hex}"
         with closing(self._files.create(draft._path, False)) as stream:
-            stream.write(text.encode())
+            stream.write(content.encode() if isinstance(content, str) else content)
         draft.move_to(self / name)
 
 
