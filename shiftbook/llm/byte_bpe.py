@@ -17,8 +17,8 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shiftbook.llm.arrays import binary_array, bytes_of
-from shiftbook.llm.encoding import TOKEN, WordEncoder
+from shiftbook.llm.arrays import binary_array, bytes_of, edges_of
+from shiftbook.llm.encoding import TOKEN, Encoded, WordEncoder, joined
 from shiftbook.llm.perfect_hash import PerfectHash
 from shiftbook.llm.tasks import Columns, map_partitions, map_text, map_values, readable, sliced
 
@@ -56,7 +56,6 @@ class ByteBpe(WordEncoder):
     """A vocabulary in which a token's rank is both its id and the priority of the merge that forms it."""
 
     def __init__(self, ranks: Mapping[bytes, int]):
-        super().__init__()
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("a byte-level vocabulary must hold all 256 single bytes")
         self._ranks = dict(ranks)
@@ -65,17 +64,14 @@ class ByteBpe(WordEncoder):
         by_rank = {rank: token for token, rank in ranks.items()}
         self._tokens = pa.array([by_rank.get(rank) for rank in range(max(by_rank) + 1)], pa.large_binary())
 
-    def encode_words(self, words: list[str]) -> Iterator[list[int]]:
+    def encode_words(self, words: list[str]) -> Encoded:
         """The ids of each word's pre-tokens: from the perfect hash if it has them, else by merging."""
         splits = list(map(PRE_TOKEN.findall, words))
         pieces = [piece.encode() for piece in chain.from_iterable(splits)]
         slots = self._whole.find(pa.array(pieces, pa.binary()))
         resolved = zip(pieces, np.where(slots < 0, -1, self._slot_ranks[slots]).tolist())
-        for split in splits:
-            ids = []
-            for piece, rank in islice(resolved, len(split)):
-                ids += [rank] if rank >= 0 else merge_bytes(piece, self._ranks)
-            yield ids
+        ids, edges = joined([[rank] if rank >= 0 else merge_bytes(piece, self._ranks) for piece, rank in resolved])
+        return ids, edges[edges_of(list(map(len, splits)))]
 
     def decode(self, ids: pa.Array) -> pa.Array:
         """The bytes that each binary value of ids stands for.

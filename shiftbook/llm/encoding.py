@@ -5,28 +5,33 @@ Token ids travel as ``binary`` values of little-endian unsigned 32-bit integers,
 """
 
 import os
-from collections.abc import Iterable
 from functools import cache, cached_property
+from itertools import chain
 from pathlib import Path
-from struct import pack
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer
 
-from shiftbook.llm.arrays import binary_array, bytes_of, edges_of, ranges
+from shiftbook.llm.arrays import binary_array, bytes_of, edges_of, hash_lists, ranges
 from shiftbook.llm.words import character_kinds
 
 TOKEN = np.dtype("<u4")
 
-# A worker remembers words up to about this many bytes, counting each entry's overhead in Python.
-_MEMO_BYTES = 120 << 20
-_ENTRY_BYTES = 130
+# The ids of several words or texts end to end, and their edges.
+Encoded = tuple[np.ndarray, np.ndarray]
 
-_WORDS_AT_ONCE = 4096
+# A worker forgets its words when they and their ids take more room than this.
+_MEMO_BYTES = 80 << 20
+_MEMO_SLOT_BITS = 23
 
-_PROBE = "It's  42 words,\n\n é   or\tΣΑΣ 'll 漢字 . \r\nEnd "
+_WORDS_AT_ONCE = 256
+
+# Two noncharacters, which part the words that go to the library as one text.
+_SEPARATOR = "\ufdd0\ufdd1"
+
+_PROBE = "It's  42 words,\n\n \u00e9 \u00a0 or\t\u03a3\u0391\u03a3 'll \u6f22\u5b57 a.b, c... \r\nEnd "
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
@@ -37,66 +42,117 @@ def tokenizer_file(name: str, folder: str | None = None) -> Path:
     return Path(folder, name)
 
 
+def joined(lists: list[list[int]]) -> Encoded:
+    """Lists of ids end to end."""
+    return np.fromiter(chain.from_iterable(lists), TOKEN), edges_of(list(map(len, lists)))
+
+
 @cache
 def _space_endings() -> np.ndarray:
-    """For every two bytes, whether they can be the end of white space or of a control character."""
+    """For every two bytes, whether they can be the end of white space or of an invisible character."""
     endings = np.zeros((256, 256), bool)
-    for point in np.flatnonzero(character_kinds(r"[\s\p{Z}\p{Cc}᠎]")):
+    for point in np.flatnonzero(character_kinds(r"[\s\p{Z}\p{Cc}\p{Cf}]")):
         *lead, last = chr(point).encode()
         endings[lead[-1] if lead else slice(None), last] = True
     return endings
 
 
-def _cut_before_spaces(data: np.ndarray, edges: np.ndarray) -> np.ndarray:
-    """The edges of words that carry the white space before them. They include the edges of the texts."""
-    is_edge = np.zeros(len(data) + 1, bool)
-    spaces = np.flatnonzero((data[2:] == ord(" ")) | (data[2:] == ord("\n"))) + 2
+def _word_edges(data: np.ndarray, text_edges: np.ndarray) -> np.ndarray:
+    """Cut texts where a space or line feed starts white space, and between A to Z and a comma or stop."""
+    is_edge, rest = np.zeros(len(data) + 1, bool), data[2:]
+    spaces = np.flatnonzero((rest == ord(" ")) | (rest == ord("\n"))) + 2
     is_edge[spaces] = ~_space_endings()[data[spaces - 2], data[spaces - 1]]
-    is_edge[edges] = True
+    stops = np.flatnonzero((rest == ord(",")) | (rest == ord("."))) + 2
+    lowered = data[stops - 1] | 0x20
+    is_edge[stops] = (lowered >= ord("a")) & (lowered <= ord("z"))
+    is_edge[text_edges] = True
     return np.flatnonzero(is_edge)
 
 
+class _Pool:
+    """Lists end to end, with room to append more. List 0 is empty."""
+
+    def __init__(self, kind: np.dtype):
+        self.values, self.edges, self.count = np.zeros(1, kind), np.zeros(2, np.int64), 1
+
+    @property
+    def used_bytes(self) -> int:
+        return self.edges[self.count] * self.values.itemsize + self.count * self.edges.itemsize
+
+    def append(self, values: np.ndarray, edges: np.ndarray) -> None:
+        end = self.edges[self.count]
+        self.values = self._written(self.values, end, values)
+        self.edges = self._written(self.edges, self.count, edges + end)
+        self.count += len(edges) - 1
+
+    def take(self, lists: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        starts = self.edges[lists]
+        lengths = self.edges[lists + 1] - starts
+        return self.values[ranges(starts, lengths)], edges_of(lengths)
+
+    @staticmethod
+    def _written(target: np.ndarray, start: int, values: np.ndarray) -> np.ndarray:
+        if start + len(values) > len(target):
+            grown = np.empty(2 * start + len(values), target.dtype)
+            grown[:start] = target[:start]
+            target = grown
+        target[start : start + len(values)] = values
+        return target
+
+
+class _Memo:
+    """Words and their ids under the same numbers, with a direct-mapped table from hashes to numbers."""
+
+    def __init__(self):
+        self.slots = np.zeros(1 << _MEMO_SLOT_BITS, np.int32)
+        self.words, self.ids = _Pool(np.dtype(np.uint8)), _Pool(TOKEN)
+
+
 class WordEncoder:
-    """The base of tokenizers in which no token reaches from a word into the white space after it.
+    """The base of tokenizers in which no token reaches from a word into the space or stop after it.
 
     Such a tokenizer gives the same ids word by word as for a whole text, and most words recur. Send
-    an encoder to the tasks as a broadcast, so that a worker keeps its memory from task to task.
+    an encoder to the tasks as a broadcast, so that a worker keeps its memo from task to task.
     """
 
-    def __init__(self):
-        self._memo: dict[bytes, bytes] = {}
-        self._memo_bytes = 0
-
-    def encode_words(self, words: list[str]) -> Iterable[list[int]]:
-        """The ids of each word."""
+    def encode_words(self, words: list[str]) -> Encoded:
+        """The ids of words that the memo lacks."""
         raise NotImplementedError
 
-    def encode(self, texts: pa.Array, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts end to end, each followed by ``end_id`` if given, and their edges."""
+    def encode(self, texts: pa.Array, end_id: int | None = None) -> Encoded:
+        """The ids of texts without nulls, each followed by ``end_id`` if one is given."""
         data, text_edges = bytes_of(texts)
-        word_edges = _cut_before_spaces(data, text_edges)
+        word_edges = _word_edges(data, text_edges)
         words = pc.dictionary_encode(binary_array(data, word_edges))
-        known, known_edges = bytes_of(self._recall(words.dictionary.to_numpy(zero_copy_only=False).tolist()))
-        known_edges //= TOKEN.itemsize
-        codes = words.indices.to_numpy()
-        lengths = np.diff(known_edges)[codes]
-        ids = known.view(TOKEN)[ranges(known_edges[codes], lengths)]
-        edges = edges_of(lengths)[np.searchsorted(word_edges, text_edges)]
+        entries = self._remember(words.dictionary)
+        ids, edges = self._memo.ids.take(entries[words.indices.to_numpy()])
+        edges = edges[np.searchsorted(word_edges, text_edges)]
         if end_id is None:
             return ids, edges
         return np.insert(ids, edges[1:], end_id), edges + np.arange(len(edges))
 
-    def _recall(self, words: list[bytes]) -> pa.Array:
-        if self._memo_bytes > _MEMO_BYTES:
-            self._memo, self._memo_bytes = {}, 0
-        packed = list(map(self._memo.get, words))
-        missing = [place for place, ids in enumerate(packed) if ids is None]
-        for first in range(0, len(missing), _WORDS_AT_ONCE):
-            places = missing[first : first + _WORDS_AT_ONCE]
-            for place, ids in zip(places, self.encode_words([words[place].decode() for place in places])):
-                packed[place] = self._memo[words[place]] = pack(f"<{len(ids)}I", *ids)
-                self._memo_bytes += _ENTRY_BYTES + len(words[place]) + len(packed[place])
-        return pa.array(packed, pa.large_binary())
+    def __getstate__(self) -> dict:
+        """Leave out what each worker builds for itself."""
+        is_cached = {name: isinstance(getattr(type(self), name, None), cached_property) for name in vars(self)}
+        return {name: value for name, value in vars(self).items() if not is_cached[name]}
+
+    @cached_property
+    def _memo(self) -> _Memo:
+        return _Memo()
+
+    def _remember(self, words: pa.Array) -> np.ndarray:
+        """The numbers of distinct words in the memo, after adding those that it lacks."""
+        if self._memo.words.used_bytes + self._memo.ids.used_bytes > _MEMO_BYTES:
+            del self._memo
+        memo, slots = self._memo, hash_lists(*bytes_of(words)) >> (64 - _MEMO_SLOT_BITS)
+        entries = memo.slots[slots].astype(np.int64)
+        missing = np.flatnonzero(pc.not_equal(binary_array(*memo.words.take(entries)), words))
+        if len(missing):
+            fresh = words.take(missing)
+            memo.ids.append(*self.encode_words(np.asarray(fresh.cast(pa.large_string())).tolist()))
+            memo.slots[slots[missing]] = entries[missing] = memo.words.count + np.arange(len(missing))
+            memo.words.append(*bytes_of(fresh))
+        return entries
 
 
 class JsonTokenizer(WordEncoder):
@@ -109,14 +165,11 @@ class JsonTokenizer(WordEncoder):
     """
 
     def __init__(self, path: str | Path):
-        super().__init__()
         self._definition = Path(path).read_text(encoding="utf-8")
-        if self.encode(pa.array([_PROBE]))[0].tolist() != self.encode_words([_PROBE])[0]:
+        if self.encode(pa.array([_PROBE]))[0].tolist() != self._library_ids([_PROBE])[0]:
             raise ValueError(f"{path} does not encode words independently of each other")
-        del self._tokenizer
 
-    @cached_property
-    def _tokenizer(self) -> Tokenizer:
+    def _load(self) -> Tokenizer:
         # Spark already runs a task on every core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(self._definition)
@@ -125,6 +178,21 @@ class JsonTokenizer(WordEncoder):
         tokenizer.no_padding()
         return tokenizer
 
-    def encode_words(self, words: list[str]) -> list[list[int]]:
-        """The library's ids of each word."""
-        return [word.ids for word in self._tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+    @cached_property
+    def _tokenizer(self) -> Tokenizer:
+        tokenizer = self._load()
+        tokenizer.add_tokens([AddedToken(_SEPARATOR, normalized=False)])
+        return tokenizer
+
+    def _library_ids(self, texts: list[str]) -> list[list[int]]:
+        return [self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids for text in texts]
+
+    def encode_words(self, words: list[str]) -> Encoded:
+        """The library's ids. Many words go in as one text, unless one of them holds the separator."""
+        runs = [words[first : first + _WORDS_AT_ONCE] for first in range(0, len(words), _WORDS_AT_ONCE)]
+        ids, _ = joined(self._library_ids([_SEPARATOR.join([*run, ""]) for run in runs]))
+        ends = np.flatnonzero(ids == self._tokenizer.token_to_id(_SEPARATOR))
+        if len(ends) == len(words):
+            return np.delete(ids, ends), np.append(0, ends - np.arange(len(ends)))
+        plain = self._load()
+        return joined([plain.encode(word, add_special_tokens=False).ids for word in words])
