@@ -42,7 +42,7 @@ def _features(words: Words, length: int) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of the words, or of their n-grams between spaces, and the word that each is from."""
     if length == WHOLE:
         return words.hashes.view(np.int64), np.arange(len(words))
-    words = words.padded()
+    words = words.padded() if length > 1 else words
     counts = (words.lengths - length + 1).clip(min=0)
     starts = ranges(words.edges[:-1], counts)
     hashes = np.full(len(starts), length, np.uint64)
@@ -161,8 +161,9 @@ def _feature_counts(words: DataFrame, longest_ngram: int) -> DataFrame:
 
 def _totals(words: DataFrame, longest_ngram: int) -> list[tuple[str, list[int]]]:
     """Per language its number of words and of n-grams of each length, the largest language first."""
-    ngrams = [F.greatest(F.length("word") + 3 - length, F.lit(0)) for length in range(1, longest_ngram + 1)]
-    sums = F.array(*[F.sum(F.col("uses") * each) for each in (F.lit(1), *ngrams)])
+    letters = F.length("word")
+    ngrams = [F.greatest(letters + 3 - length, F.lit(0)) for length in range(2, longest_ngram + 1)]
+    sums = F.array(*[F.sum(F.col("uses") * each) for each in (F.lit(1), letters, *ngrams)])
     found = words.groupBy("lang").agg(sums).take(MAX_LANGUAGES + 1)
     if len(found) > MAX_LANGUAGES:
         raise ValueError(f"lang has more than {MAX_LANGUAGES} different values")

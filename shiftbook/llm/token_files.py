@@ -25,8 +25,6 @@ from shiftbook.llm.wavelet import WaveletMatrix, build_planes
 _SHARD = "part int, offset long, size long, doc_ids array<long>, doc_sizes array<long>, planes binary"
 _PART = "part int, before long"
 
-_MATCHES_AT_ONCE = 1 << 16
-
 Document = tuple[int, int, np.ndarray]
 
 
@@ -90,12 +88,10 @@ class TokenFiles:
         """Every ``position`` of a token, with its ``doc_id`` and its ``offset`` in that document."""
 
         def select(shard: Shard) -> Iterator[Columns]:
-            count = shard.tokens.count(token)
-            for first in range(0, count, _MATCHES_AT_ONCE):
-                found = shard.tokens.select(token, np.arange(first, min(count, first + _MATCHES_AT_ONCE)))
-                owners = np.searchsorted(shard.edges, found, "right") - 1
-                offsets = found - shard.edges[owners]
-                yield {"position": shard.start + found, "doc_id": shard.doc_ids[owners], "offset": offsets}
+            found = shard.tokens.locate(token)
+            owners = np.searchsorted(shard.edges, found, "right") - 1
+            offsets = found - shard.edges[owners]
+            yield {"position": shard.start + found, "doc_id": shard.doc_ids[owners], "offset": offsets}
 
         return _map_shards(self._shards(), select, "position long, doc_id long, offset long")
 

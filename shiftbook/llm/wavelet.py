@@ -15,6 +15,8 @@ from shiftbook.llm.arrays import edges_of
 _BLOCK_WORDS = 8
 _BLOCK_BITS = 64 * _BLOCK_WORDS
 
+_SELECTS_AT_ONCE = 1 << 16
+
 
 def _zeros_first(bits: np.ndarray) -> np.ndarray:
     return np.concatenate([np.flatnonzero(~bits), np.flatnonzero(bits)])
@@ -120,6 +122,14 @@ class WaveletMatrix:
             positions = plane.select(bit, positions - bit * plane.zeros)
         return positions
 
+    def locate(self, value: int) -> np.ndarray:
+        """All positions of ``value``, ascending."""
+        positions = np.arange(self.count(value))
+        for first in range(0, len(positions), _SELECTS_AT_ONCE):
+            some = positions[first : first + _SELECTS_AT_ONCE]
+            some[:] = self.select(value, some)
+        return positions
+
     def _follow(self, value: int, positions: np.ndarray) -> np.ndarray:
         for level, plane in enumerate(self.planes, 1):
             positions = plane.descend(value >> (len(self.planes) - level) & 1, positions)
