@@ -21,6 +21,7 @@ def _policy(text: str) -> Policy:
 _OPTIONS = {
     "store_dir": {"help": "output folder, kept from run to run (default: a new one)"},
     "run_date": {"type": date.fromisoformat, "default": date.today(), "help": "default: today"},
+    "run_id": {"help": "the id from which those of new rows follow"},
     "start": {"type": date.fromisoformat, "help": "first date to report on or to predict"},
     "end": {"type": date.fromisoformat, "help": "last date to report on"},
     "policy": {

@@ -10,7 +10,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shiftbook.operators.joins import join_null_safe
+from shiftbook.operators.joins import broadcast_if_small, join_null_safe
 from shiftbook.sources.folders import materialise
 
 
@@ -37,16 +37,17 @@ class NestedRates:
         return cls(features, counts, overall or 0.0, prior_cases)
 
     def predict(self, rows: DataFrame, name: str) -> DataFrame:
-        """Add the rate of each row's group under ``name``."""
-        rows = rows.withColumn(name, F.lit(self.overall))
+        """Add the rate of each row's group under ``name``. It is worked out once per group."""
+        rates = rows.select(self.features).distinct().withColumn(name, F.lit(self.overall))
         hits, cases = F.zeroifnull("hits"), F.zeroifnull("cases")
         refined = (hits + self.prior_cases * F.col(name)) / (cases + self.prior_cases)
         for depth in range(1, len(self.features) + 1):
             group = self.features[:depth]
             counts = self.counts.groupBy(group).sum("cases", "hits").toDF(*group, "cases", "hits")
-            joined = join_null_safe(rows, counts, group, "left")
-            rows = joined.withColumn(name, refined).drop("cases", "hits")
-        return rows
+            joined = join_null_safe(rates, counts, group, "left")
+            rates = joined.withColumn(name, refined).drop("cases", "hits")
+        rates = materialise(rates)
+        return join_null_safe(rows, broadcast_if_small(rates, rates), self.features)
 
 
 @dataclass(frozen=True)

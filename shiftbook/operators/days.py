@@ -8,10 +8,10 @@ from shiftbook.functions import rules
 from shiftbook.operators import nights
 from shiftbook.operators.assignments import join_assignment
 from shiftbook.operators.holidays import flag_holidays
-from shiftbook.operators.joins import splittable
 from shiftbook.operators.shifts import minute_count, resolve_shift
 from shiftbook.operators.timesheet import stored_times
 from shiftbook.schemas import EMPLOYEE_DAY, MEASURES, OVERTIME, WORK_DAY
+from shiftbook.sources.folders import Hold, materialise
 from shiftbook.sources.tables import Masters
 
 TIMES = ["attendance_in_time", "attendance_out_time"]
@@ -45,10 +45,10 @@ def bound_candidates(staged: DataFrame, stored: DataFrame, by_direction: bool =
         offered_as(rules.IN).alias("time_in"),
         offered_as(rules.OUT).alias("time_out"),
         F.lit(True).alias("is_punch"),
-    ).unionByName(stored.withColumn("is_punch", F.lit(False)))
+    ).unionByName(stored.withColumn("is_punch", F.lit(False)), allowMissingColumns=True)
 
 
-def day_bounds(candidates: DataFrame) -> DataFrame:
+def day_bounds(candidates: DataFrame, *also: Column) -> DataFrame:
     """The first in and last out of each employee and date, pooled over all units.
 
     One aggregate over punches and stored rows stands in for a join between them, and it shrinks
@@ -59,6 +59,7 @@ def day_bounds(candidates: DataFrame) -> DataFrame:
         F.max("time_out").alias("attendance_out_time"),
         F.count_if("is_punch").alias("punch_count"),
         F.count_if(~F.col("is_punch")).alias("stored_rows"),
+        *also,
     )
 
 
@@ -92,7 +93,7 @@ def apply_rules(days: DataFrame, policy: Policy = STANDARD) -> DataFrame:
     length, tolerance = F.col("shift_minutes"), F.col("tolerance_minutes")
     if policy.punch_direction:
         # An OUT before the day's first IN closes something else.
-        time_out = F.when(time_out < time_in, None).otherwise(time_out)
+        days = update_where(days, time_out < time_in, {"attendance_out_time": F.lit(None)})
     if policy.true_early_leaving:
         left_early = rules.early_leave_minutes(time_out, end, tolerance, minutes)
         early = F.when((length > 0) & (time_out > time_in), left_early)
@@ -109,23 +110,43 @@ def apply_rules(days: DataFrame, policy: Policy = STANDARD) -> DataFrame:
     )
 
 
+def _night_bounds(staged: DataFrame, timesheet: DataFrame, handovers: DataFrame, policy: Policy) -> DataFrame:
+    """The bounds of the `reopened_runs`, with every time credited to the date on which its shift began."""
+    credited = nights.credit_punches(staged, handovers), nights.credit_stored_times(timesheet, handovers)
+    candidates = bound_candidates(*credited, policy.punch_direction)
+    return nights.reopened_runs(day_bounds(candidates, F.bool_or("gives").alias("gives")))
+
+
+def _close_emptied_days(days: DataFrame) -> DataFrame:
+    """A day that gave all its times to the night before is an absence if work was due, and else fine."""
+    emptied = (F.col("punch_count") == 0) & F.coalesce(*TIMES).isNull()
+    was_due = rules.is_working_shift(F.col("shift_code")) & ~F.col("is_holiday")
+    return update_where(days, emptied, {"exception_status": F.when(was_due, rules.ABSENT).otherwise(rules.FINE)})
+
+
 def measure_days(
-    staged: DataFrame, timesheet: DataFrame, masters: Masters, policy: Policy = STANDARD
+    staged: DataFrame,
+    timesheet: DataFrame,
+    masters: Masters,
+    policy: Policy = STANDARD,
+    hold: Hold = materialise,
 ) -> DataFrame:
     """One measured row per unit, employee and date with a punch and an authorised assignment.
 
-    Times already in the timesheet take part, so a late punch widens its day.
+    Times already in the timesheet take part, so a late punch widens its day. Under
+    ``overnight_shifts``, the stored days that trade times with a punched one are ``mended`` with it.
     """
-    stored = stored_times(timesheet)
     if policy.overnight_shifts:
-        handovers = splittable(nights.night_handovers(staged, masters, policy))
-        staged = nights.credit_punches(staged, handovers)
-        stored = nights.credit_stored_times(stored, handovers)
-    return (
-        first_in_last_out(staged, stored, policy.punch_direction)
-        .transform(join_assignment, masters.assignments)
+        handovers = hold(nights.night_handovers(staged, timesheet, masters, policy))
+        bounds = _night_bounds(staged, timesheet, handovers, policy)
+    else:
+        bounds = first_in_last_out(staged, stored_times(timesheet), policy.punch_direction)
+        bounds = bounds.withColumn("mended", F.lit(False))
+    days = (
+        join_assignment(bounds, masters.assignments)
         .transform(resolve_shift, masters.roster, masters.deviations, masters.shifts, policy)
         .transform(apply_rules, policy)
         .transform(flag_holidays, masters.holidays)
         .transform(holiday_overtime)
     )
+    return _close_emptied_days(days) if policy.overnight_shifts else days

@@ -26,19 +26,13 @@ def pair_punches(staged: DataFrame) -> DataFrame:
     Repeated punches count once, and at equal times the OUT comes first, so that an employee's
     stays never overlap.
     """
-    swipes = (
-        staged.where(F.col("io_flag").isin(IN, OUT))
-        .select(
-            "employee_code",
-            F.col("attendance_date_time").alias("time"),
-            (F.col("io_flag") == IN).alias("is_in"),
-        )
-        .distinct()
+    swipes = staged.where(F.col("io_flag").isin(IN, OUT)).select(
+        "employee_code", F.col("attendance_date_time").alias("time"), (F.col("io_flag") == IN).alias("is_in")
     )
     swipe, is_in = F.struct("time", "is_in"), F.col("is_in")
     opens_stay = _is_stay(swipe, F.col("following"))
     return (
-        with_neighbours(swipes, ["employee_code"], ["time", "is_in"])
+        with_neighbours(swipes, ["employee_code"], ["time", "is_in"], distinct=True)
         .where(~_is_stay(F.col("previous"), swipe))
         .select(
             "employee_code",

@@ -51,20 +51,22 @@ def match_timesheet(timesheet: DataFrame, days: DataFrame) -> DataFrame:
         & (F.rtrim("employee_code") == F.col("day.employee_code"))
         & (F.col("tmsht_date") == F.col("day.attendance_date"))
     )
-    candidates = days.where(_may_be_stored()).select(F.struct(MEASURED_DAY).alias("day"))
+    candidates = days.where(_may_be_stored()).select(F.struct(*MEASURED_DAY, "mended").alias("day"))
     return timesheet.join(candidates, same_key, "left")
 
 
 def updated_values(policy: Policy = STANDARD) -> dict[str, Column]:
     """The new value of each updatable column of a `match_timesheet` row.
 
-    Under the standard rules a null never clears a stored value.
+    Under the standard rules a null never clears a stored value. It always does on a mended day,
+    whose stored times and measures belong to another cut of the nights.
     """
 
     def updated(stored: Column, new: Column) -> Column:
         if policy.overwrite_stale:
             return F.when(F.col("day").isNotNull(), new).otherwise(stored)
-        return F.coalesce(new, stored)
+        filled = F.coalesce(new, stored)
+        return F.when(F.col("day.mended"), new).otherwise(filled) if policy.overnight_shifts else filled
 
     return {name: updated(F.col(name), F.col("day")[new]) for name, new in UPDATED_FROM.items()}
 

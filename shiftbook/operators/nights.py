@@ -1,13 +1,15 @@
 """Crediting the morning end of a night shift to the date on which the shift began."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shiftbook.config import Policy
 from shiftbook.functions.clock import HOUR, add_seconds, dates_around
+from shiftbook.functions.columns import none_null
 from shiftbook.functions.rules import OUT
 from shiftbook.operators.assignments import join_assignment
 from shiftbook.operators.shifts import resolve_shift
+from shiftbook.operators.timesheet import stored_days, stored_times
 from shiftbook.schemas import EMPLOYEE_DAY
 from shiftbook.sources.tables import Masters
 
@@ -17,41 +19,40 @@ NIGHT_MARGIN = 4 * HOUR
 # Where the next shift follows closely, its direction decides on a punch this close to its start.
 HANDOVER_MARGIN = HOUR
 
-# A punch may reopen the day before, whose stored times may in turn end the night before that.
-NIGHT_REACH_DAYS = 2
 
-
-def night_handovers(staged: DataFrame, masters: Masters, policy: Policy) -> DataFrame:
-    """The dates, on and next to punched ones, whose morning belongs to the night before.
+def night_handovers(staged: DataFrame, timesheet: DataFrame, masters: Masters, policy: Policy) -> DataFrame:
+    """The punched or stored dates whose morning belongs to the night before.
 
     ``outs_until`` ends that claim for OUT punches and ``others_until`` for all other times.
+    ``units`` are those in which the employee is authorised on the date itself.
     """
     day = F.col("attendance_date")
     days = (
         staged.select(EMPLOYEE_DAY)
-        .withColumn("attendance_date", F.explode(dates_around(day, NIGHT_REACH_DAYS, 1)))
+        .unionByName(stored_times(timesheet).select(EMPLOYEE_DAY))
+        .withColumn("attendance_date", F.explode(dates_around(day, 1, 0)))
         .distinct()
         .transform(join_assignment, masters.assignments)
+        .transform(resolve_shift, masters.roster, masters.deviations, masters.shifts, policy)
     )
-    timed = resolve_shift(days, masters.roster, masters.deviations, masters.shifts, policy).where(
-        F.col("shift_minutes") > 0
-    )
-    touched_dates = F.array_distinct(F.array(day, F.col("shift_end").cast("date")))
-    began_today = F.col("shift_start").cast("date") == day
+    is_timed, began_today = F.col("shift_minutes") > 0, F.col("shift_date") == day
+    last_date = F.when(is_timed, F.col("shift_end").cast("date")).otherwise(day)
     margin_end = add_seconds(F.col("night_end"), NIGHT_MARGIN)
     next_start = F.col("next_start")
     return (
-        timed.withColumn("attendance_date", F.explode(touched_dates))
+        days.withColumns({"shift_date": day, "attendance_date": F.explode(F.array_distinct(F.array(day, last_date)))})
         .groupBy(EMPLOYEE_DAY)
         .agg(
             F.max(F.when(~began_today, F.col("shift_end"))).alias("night_end"),
-            F.min(F.when(began_today, F.col("shift_start"))).alias("next_start"),
+            F.min(F.when(began_today & is_timed, F.col("shift_start"))).alias("next_start"),
+            F.collect_set(F.when(began_today, F.col("master_ou"))).alias("units"),
         )
         .where(F.col("night_end").isNotNull())
         .select(
             *EMPLOYEE_DAY,
             F.least(margin_end, add_seconds(next_start, HANDOVER_MARGIN)).alias("outs_until"),
             F.least(margin_end, add_seconds(next_start, -HANDOVER_MARGIN)).alias("others_until"),
+            "units",
         )
     )
 
@@ -68,22 +69,46 @@ def credit_punches(staged: DataFrame, handovers: DataFrame) -> DataFrame:
     )
 
 
-def credit_stored_times(stored: DataFrame, handovers: DataFrame) -> DataFrame:
-    """Undo the cut at midnight in times that were stored under the standard rules.
+def credit_stored_times(timesheet: DataFrame, handovers: DataFrame) -> DataFrame:
+    """The `stored_times` without the cut at midnight that the standard rules made.
 
-    Such a row holds the end of one night as its in and, if another night followed, the start of
-    that one as its out. Rows stored with nights credited are not affected.
+    Such a row holds the end of one night and, if another followed, the start of that one. It ``gives``
+    the former to the date before. A row that no upsert can reach, because its unit is not one of the
+    day's, gives nothing; its morning times then count for neither day. Rows stored with nights
+    credited are not affected.
     """
-    day, time_in, time_out = F.col("attendance_date"), F.col("time_in"), F.col("time_out")
-    until = F.col("others_until")
+    day, time_in, time_out = F.col("attendance_date"), F.col("tmsht_from_date"), F.col("tmsht_to_date")
+    first, last, until = F.least(time_in, time_out), F.greatest(time_in, time_out), F.col("others_until")
     no_time = F.lit(None).cast("timestamp_ntz")
 
-    def times(on, first, last):
-        return F.struct(on.alias("attendance_date"), first.alias("time_in"), last.alias("time_out"))
+    def times(on: Column, opening: Column, closing: Column, gives: bool = False) -> Column:
+        values = {"attendance_date": on, "time_in": opening, "time_out": closing, "gives": F.lit(gives)}
+        return F.struct(*[value.alias(name) for name, value in values.items()])
 
-    uncut = F.array(
-        times(day - 1, no_time, F.when(time_out < until, time_out).otherwise(time_in)),
-        times(day, F.when(time_out >= until, time_out), no_time),
+    evening = F.when(last >= until, last)
+    morning_out = F.when(last < until, last).otherwise(first)
+    morning = times(day - 1, F.when(first < morning_out, first), morning_out)
+    can_give = F.array_contains("units", F.col("master_ou"))
+    credited = (
+        F.when((first < until) & can_give, F.array(morning, times(day, evening, no_time, gives=True)))
+        .when(first < until, F.array(times(day, evening, no_time)))
+        .otherwise(F.array(times(day, time_in, time_out)))
     )
-    credited = F.when(time_in < until, uncut).otherwise(F.array(times(day, time_in, time_out)))
+    stored = stored_days(timesheet).where(none_null(EMPLOYEE_DAY))
     return stored.join(handovers, EMPLOYEE_DAY, "left").select("employee_code", F.inline(credited))
+
+
+def reopened_runs(days: DataFrame) -> DataFrame:
+    """Of days with ``punch_count`` and ``gives``, the punched ones and all that times chain them to.
+
+    A time can only move if the day that gives it and the day that takes it are both written anew, and
+    either may in turn trade with its other neighbour. The days of such a run are marked ``mended``.
+    """
+    so_far = Window.partitionBy("employee_code").orderBy("attendance_date")
+    run = Window.partitionBy("employee_code", "_run")
+    return (
+        days.withColumn("_run", F.count_if(~F.col("gives").eqNullSafe(True)).over(so_far))
+        .withColumns({"_punches": F.sum("punch_count").over(run), "mended": F.count("*").over(run) > 1})
+        .where(F.col("_punches") > 0)
+        .drop("_run", "_punches", "gives")
+    )

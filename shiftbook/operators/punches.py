@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shiftbook.config import Run
+from shiftbook.config import STANDARD, Policy, Run
 from shiftbook.functions import punch_text
 from shiftbook.functions.columns import code, total
-from shiftbook.schemas import PUNCHES
+from shiftbook.schemas import EMPLOYEE_DAY, PUNCHES
 
 MAX_FLAG_LENGTH = 5
 MAX_CODE_LENGTH = 60
@@ -62,10 +62,10 @@ def validate_punches(punches: DataFrame) -> DataFrame:
     return punches.withColumn("err_id", punch_error())
 
 
-def type_punches(valid: DataFrame) -> DataFrame:
-    """`stage_punches` for rows that are already known not to be malformed."""
+def stage_punches(punches: DataFrame) -> DataFrame:
+    """The usable punches, repeats kept, with trimmed codes, a date and a timestamp."""
     day, time = F.col("attendance_date"), F.col("attendance_time")
-    return valid.where(_is_complete()).select(
+    return punches.where(_is_complete() & punch_error().isNull()).select(
         code("employee_code"),
         punch_text.cast_date(day).alias("attendance_date"),
         punch_text.combine_date_time(punch_text.date_part(day), time).alias("attendance_date_time"),
@@ -74,23 +74,66 @@ def type_punches(valid: DataFrame) -> DataFrame:
     )
 
 
-def stage_punches(punches: DataFrame) -> DataFrame:
-    """The usable punches, repeats kept, with trimmed codes, a date and a timestamp."""
-    return type_punches(punches.where(punch_error().isNull()))
+def file_verdicts(punches: DataFrame) -> DataFrame:
+    """Per file name, null being one: its rows, the malformed ones and their lowest error."""
+    return (
+        validate_punches(punches)
+        .groupBy("file_name1")
+        .agg(
+            F.count("*").alias("row_count"),
+            F.count("err_id").alias("malformed_rows"),
+            F.min("err_id").alias("err_id"),
+        )
+    )
 
 
-def file_verdicts(punches: DataFrame) -> DataFrame:
-    """Per file name, null being one: its rows, the malformed ones, their lowest error, its dates."""
+def punch_pieces(punches: DataFrame, policy: Policy = STANDARD) -> DataFrame:
+    """Reduce landed rows to all that the timesheet job needs of them, before anything is shuffled.
+
+    A piece is the ``row_count``, ``first_punch`` and ``last_punch`` of one file, employee and date.
+    A file's unusable rows form one piece without times per ``err_id``. A policy that looks at
+    direction keeps the flags apart, and one that moves punches to another date also the times.
+    """
+    day, flag = F.col("attendance_date"), F.rtrim("io_flag")
+    typed = {
+        "employee_code": F.rtrim("employee_code"),
+        "attendance_date": punch_text.cast_date(day),
+        "io_flag": flag if policy.punch_direction or policy.overnight_shifts else F.lit(None).cast("string"),
+        "time": punch_text.combine_date_time(punch_text.date_part(day), F.col("attendance_time")),
+    }
+    is_usable = F.col("err_id").isNull() & _is_complete()
     return (
         validate_punches(punches)
-        .groupBy("file_name1", "err_id", punch_text.cast_date(F.col("attendance_date")).alias("day"))
-        .count()
+        .withColumns({name: F.when(is_usable, value) for name, value in typed.items()})
+        .groupBy("file_name1", "err_id", *EMPLOYEE_DAY, "io_flag", *(["time"] if policy.overnight_shifts else []))
+        .agg(F.count("*").alias("row_count"), F.min("time").alias("first_punch"), F.max("time").alias("last_punch"))
+        .drop("time")
+    )
+
+
+def outer_punches(pieces: DataFrame) -> DataFrame:
+    """The first and last punch of each piece, as staged punches. Those in between change no day."""
+    time = F.explode(F.array_distinct(F.array("first_punch", "last_punch"))).alias("attendance_date_time")
+    return pieces.where(F.col("first_punch").isNotNull()).select(*EMPLOYEE_DAY, time, "io_flag", "file_name1")
+
+
+def piece_verdicts(pieces: DataFrame) -> DataFrame:
+    """The `file_verdicts`, with each file's ``dates`` and a ``fingerprint`` that repeated rows do not alter."""
+    return (
+        pieces.groupBy("file_name1", "attendance_date")
+        .agg(
+            F.sum("row_count").alias("row_count"),
+            total(F.when(F.col("err_id").isNotNull(), F.col("row_count"))).alias("malformed_rows"),
+            F.min("err_id").alias("err_id"),
+            F.bit_xor(F.xxhash64("err_id", "employee_code", "io_flag", "first_punch", "last_punch")).alias("hash"),
+        )
         .groupBy("file_name1")
         .agg(
-            F.sum("count").alias("row_count"),
-            total(F.when(F.col("err_id").isNotNull(), F.col("count"))).alias("malformed_rows"),
+            F.sum("row_count").alias("row_count"),
+            F.sum("malformed_rows").alias("malformed_rows"),
             F.min("err_id").alias("err_id"),
-            F.collect_list(F.when(F.col("err_id").isNull(), F.col("day"))).alias("dates"),
+            F.collect_list("attendance_date").alias("dates"),
+            F.bit_xor("hash").alias("fingerprint"),
         )
     )
 

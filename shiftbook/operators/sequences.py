@@ -80,15 +80,19 @@ def find_sessions(events: DataFrame, keys: list[str], time: str, gap_seconds: in
     return join_pieces(session_pieces(events, keys, time, gap_seconds), keys, gap_seconds)
 
 
-def with_neighbours(events: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
+def with_neighbours(events: DataFrame, keys: list[str], order: list[str], distinct: bool = False) -> DataFrame:
     """Add ``previous`` and ``following``: the ``order`` columns of the key's adjacent events.
 
     ``order`` starts with a time and must tell a key's events apart. Neighbours are found within
     each hour; only the first and last event of an hour then meet those of other hours.
+    ``distinct`` drops repeated events first, within the same shuffle.
     """
     event = F.struct(*order)
     in_hour = Window.partitionBy(*keys, "_hour").orderBy(*order)
-    linked = events.withColumn("_hour", slot_number(F.col(order[0]), HOUR)).withColumns(
+    hourly = events.withColumn("_hour", slot_number(F.col(order[0]), HOUR))
+    if distinct:
+        hourly = hourly.repartition(*keys, "_hour").distinct()
+    linked = hourly.withColumns(
         {"previous": F.lag(event).over(in_hour), "following": F.lead(event).over(in_hour)}
     )
     settled = F.col("previous").isNotNull() & F.col("following").isNotNull()

@@ -1,8 +1,4 @@
-"""The steps that every variant of the timesheet job shares: open, upsert, log and consume.
-
-Landed rows are never deleted. A file is consumed by entering its name in the ledger, in the same
-update as its effects, so it takes effect exactly once wherever a run is stopped.
-"""
+"""The steps that every variant of the timesheet job shares: reduce, upsert, log and enter in the ledger."""
 
 from dataclasses import dataclass, replace
 
@@ -12,39 +8,54 @@ from pyspark.sql import functions as F
 from shiftbook.config import STANDARD, Policy, Run
 from shiftbook.functions.columns import code
 from shiftbook.operators.days import MEASURED_DAY, measure_days
-from shiftbook.operators.joins import join_null_safe
+from shiftbook.operators.joins import broadcast_if_small, join_null_safe
 from shiftbook.operators.merge import KEPT, merge_timesheet
-from shiftbook.operators.nights import NIGHT_REACH_DAYS
-from shiftbook.operators.punches import error_text, file_verdicts, log_failures, punch_error, type_punches
+from shiftbook.operators.punches import error_text, log_failures, outer_punches, piece_verdicts, punch_pieces
 from shiftbook.schemas import DATE, INT, LONG, TEXT, columns
+from shiftbook.sources.folders import Hold
 from shiftbook.sources.store import Store, Table, Update
 from shiftbook.sources.tables import FAILURES, TIMESHEET, Masters
 
+# One entry for each file of each run. A name that is sent again gets another.
 LEDGER = Table(
     "ledger",
-    columns(file_name1=TEXT, outcome=TEXT, row_count=LONG, err_id=INT, run_id=TEXT, run_date=DATE),
+    columns(
+        file_name1=TEXT, outcome=TEXT, row_count=LONG, err_id=INT, fingerprint=LONG, run_id=TEXT, run_date=DATE
+    ),
 )
 
 # What became of a consumed file.
 MERGED = "merged"
 FAILED = "failed"
+SKIPPED = "skipped"
+
+# Stored nights are first looked for this many days around the punches; most runs of nights end sooner.
+NIGHT_REACH_DAYS = 7
 
 
 @dataclass(frozen=True)
 class Batch:
-    """Some files of the landing table.
+    """Some files of the landed rows, where a file is all rows with one name.
 
     Attributes:
-        landing: the whole landing table.
-        files: the `file_verdicts` of the batch's files.
+        landed: the raw rows. They are read once to be reduced, and again only if a file is rejected.
+        pieces: their `punch_pieces`.
+        files: the `piece_verdicts` of the batch's files.
     """
 
-    landing: DataFrame
+    landed: DataFrame
+    pieces: DataFrame
     files: DataFrame
 
+    @classmethod
+    def of(cls, landed: DataFrame, hold: Hold, policy: Policy = STANDARD) -> "Batch":
+        """The batch of all files of some landed rows."""
+        pieces = hold(punch_pieces(landed, policy))
+        return cls(landed, pieces, hold(piece_verdicts(pieces)))
+
     def where(self, condition: Column) -> "Batch":
         """The files whose verdicts meet a condition."""
-        return Batch(self.landing, self.files.where(condition))
+        return replace(self, files=self.files.where(condition))
 
     @property
     def accepted(self) -> "Batch":
@@ -57,19 +68,14 @@ class Batch:
         return self.where(F.col("err_id").isNotNull())
 
     @property
-    def rows(self) -> DataFrame:
-        """The landed rows of these files, each with the ``err_id`` of its file."""
-        return join_null_safe(self.landing, self.files.select("file_name1", "err_id"), ["file_name1"])
+    def usable(self) -> DataFrame:
+        """The `outer_punches` of these files."""
+        return outer_punches(join_null_safe(self.pieces, self.files, ["file_name1"], "left_semi"))
 
     @property
     def staged(self) -> DataFrame:
-        """The usable punches of the accepted files."""
-        return type_punches(self.accepted.rows)
-
-    @property
-    def usable(self) -> DataFrame:
-        """The usable punches of all these files. Only those of rejected files are checked again."""
-        return type_punches(self.rows.where(F.col("err_id").isNull() | punch_error().isNull()))
+        """The `outer_punches` of the accepted files."""
+        return self.accepted.usable
 
     @property
     def dates(self) -> DataFrame:
@@ -82,7 +88,7 @@ class Upsert:
     """Measured days and the part of the timesheet that they fall into.
 
     Attributes:
-        periods: the dates to be written anew. No other date is read or written.
+        periods: the dates to be written anew. No other date is written.
         stored: the timesheet rows of those dates before the upsert.
         days: the days to merge in.
     """
@@ -103,54 +109,69 @@ class Upsert:
         return merged.where(F.col("action") != KEPT).withColumns(day_key)
 
 
-def unconsumed(update: Update, rows: DataFrame) -> DataFrame:
-    """The rows whose ``file_name1`` is not in the ledger. Rows without a name are one file."""
-    return join_null_safe(rows, update.read(LEDGER), ["file_name1"], "left_anti")
-
-
-def validate_files(update: Update, landing: DataFrame) -> Batch:
-    """The batch of all landed files."""
-    return Batch(landing, update.hold(file_verdicts(landing)))
-
-
-def open_batch(update: Update, landing: DataFrame) -> Batch:
-    """The batch of the landed files that have not been consumed."""
-    return Batch(landing, update.hold(file_verdicts(unconsumed(update, landing))))
-
-
 def prepare_upsert(
     update: Update, staged: DataFrame, dates: DataFrame, masters: Masters, policy: Policy = STANDARD
 ) -> Upsert:
-    """Measure the days of some punches, reading only their ``dates`` of timesheet and roster."""
-    reach = NIGHT_REACH_DAYS if policy.overnight_shifts else 0
-    periods = TIMESHEET.periods_of(dates, days_before=reach, days_after=reach)
-    stored = update.read(TIMESHEET, periods)
-    roster = masters.roster.where(F.col("schedule_date").isin(*periods))
-    days = measure_days(staged, stored, replace(masters, roster=roster), policy)
-    kept = days.select(*MEASURED_DAY, "stored_rows", "shift_start", "tolerance_minutes")
-    return Upsert(periods, stored, update.hold(kept))
-
-
-def rejection_entries(batch: Batch, run: Run) -> DataFrame:
-    """A failure log entry for every row of the rejected files, with its file's error."""
+    """Measure the days of some punches, reading only their ``dates`` of timesheet and roster.
+
+    Where nights are mended, a punch reopens a whole run of stored nights. The dates that are read
+    then widen until no reopened day lies at their rim.
+    """
+
+    def measure(periods: set[str]) -> Upsert:
+        stored = update.read(TIMESHEET, periods)
+        days = measure_days(staged, stored, masters.on_dates(periods), policy, update.hold)
+        kept = days.select(*MEASURED_DAY, "stored_rows", "mended", "shift_start", "tolerance_minutes")
+        return Upsert(periods, stored, update.hold(kept))
+
+    if not policy.overnight_shifts:
+        return measure(TIMESHEET.periods_of(dates))
+    read, reach = set(), NIGHT_REACH_DAYS
+    while True:
+        read |= TIMESHEET.periods_of(dates, reach, reach)
+        days = measure(read).days
+        dates, reach = days.select("attendance_date"), 2 * reach
+        if TIMESHEET.periods_of(dates, 1, 1) <= read:
+            written = TIMESHEET.periods_of(dates)
+            return Upsert(written, update.read(TIMESHEET, written), days)
+
+
+def rejection_entries(landed: DataFrame, files: DataFrame, run: Run) -> DataFrame:
+    """A failure log entry for every landed row of those ``files`` that have an ``err_id``, with that error."""
     err_id = F.col("err_id")
-    return log_failures(batch.rejected.rows, err_id, error_text(err_id), run)
+    rejected = files.where(err_id.isNotNull()).select("file_name1", err_id)
+    rows = join_null_safe(landed, broadcast_if_small(rejected, rejected), ["file_name1"])
+    return log_failures(rows, err_id, error_text(err_id), run)
 
 
-def log_rejected(update: Update, batch: Batch, run: Run) -> None:
-    """Append the `rejection_entries` to the failure log."""
-    update.append(FAILURES, rejection_entries(batch, run))
+def log_rejected(update: Update, landed: DataFrame, files: DataFrame, run: Run) -> None:
+    """Append the `rejection_entries` to the failure log. Without any, the landed rows are not read."""
+    if not files.where(F.col("err_id").isNotNull()).isEmpty():
+        update.append(FAILURES, rejection_entries(landed, files, run))
 
 
-def consume_batch(update: Update, batch: Batch, run: Run, outcome: str | None = None) -> None:
-    """Enter the files in the ledger, with one outcome or with that of each file's verdict."""
+def enter_in_ledger(update: Update, files: DataFrame, run: Run, outcome: str | None = None) -> None:
+    """Record what became of some files: one outcome, or that of each file's verdict."""
     by_verdict = F.when(F.col("err_id").isNull(), MERGED).otherwise(FAILED)
     entry = {
         "outcome": F.lit(outcome) if outcome else by_verdict,
         "run_id": F.lit(run.run_id),
         "run_date": F.lit(run.run_date),
     }
-    update.append(LEDGER, batch.files.withColumns(entry))
+    update.append(LEDGER, files.withColumns(entry).to(LEDGER.schema))
+
+
+def settle(update: Update, batch: Batch, run: Run) -> None:
+    """Log the rejected files of a batch, and enter all its files in the ledger."""
+    log_rejected(update, batch.landed, batch.files, run)
+    enter_in_ledger(update, batch.files, run)
+
+
+def skip_files(update: Update, batch: Batch, known: DataFrame, run: Run) -> Batch:
+    """Enter the files that match a row of ``known`` in the ledger as skipped, and return the others."""
+    skipped = join_null_safe(batch.files, known, known.columns, "left_semi")
+    enter_in_ledger(update, skipped.drop("err_id"), run, SKIPPED)
+    return replace(batch, files=update.hold(join_null_safe(batch.files, known, known.columns, "left_anti")))
 
 
 def record_report(update: Update, table: Table, rows: DataFrame, run: Run) -> None:

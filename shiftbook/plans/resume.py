@@ -6,42 +6,53 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiftbook.config import AS_OF, Run
+from shiftbook.functions.columns import total
 from shiftbook.operators.assignments import join_assignment
 from shiftbook.operators.joins import join_null_safe
 from shiftbook.operators.punches import consumed_files
-from shiftbook.plans.batch import LEDGER, MERGED, Batch, consume_batch, open_batch
+from shiftbook.plans.batch import LEDGER, SKIPPED, Batch, skip_files
+from shiftbook.plans.consuming import Pending
 from shiftbook.plans.timesheet_job import apply_batch
-from shiftbook.schemas import EMPLOYEE_DAY
-from shiftbook.sources.store import Store
+from shiftbook.schemas import EMPLOYEE_DAY, LONG, TEXT, columns
+from shiftbook.sources.landing import Landing
+from shiftbook.sources.store import Store, Table
 from shiftbook.sources.tables import Masters, Tables
 
-# The outcome of a file that had been consumed elsewhere before the store saw it.
-SKIPPED = "skipped"
+# The files that this job merged or rejected, with the work days that each gives on its own.
+RESUMED_FILES = Table("resumed_files", columns(file_name1=TEXT, work_days=LONG, run_id=TEXT))
 
 
-def resume(store: Store, landing: DataFrame, punch_files: DataFrame, masters: Masters, run: Run) -> None:
-    """Apply the files that neither ``punch_files`` nor the store's ledger marks as consumed.
+def _work_days(batch: Batch, assignments: DataFrame) -> DataFrame:
+    file_days = batch.staged.select("file_name1", *EMPLOYEE_DAY).distinct()
+    counts = join_assignment(file_days, assignments).groupBy("file_name1").count()
+    return join_null_safe(batch.files, counts, ["file_name1"], "left").withColumn("work_days", F.zeroifnull("count"))
+
+
+def resume(store: Store, landing: Landing, punch_files: DataFrame, masters: Masters, run: Run) -> None:
+    """Apply what the store has not consumed, and skip the files that ``punch_files`` marks as consumed.
 
     Any error is raised with nothing published, so the next start tries the same files again.
     """
-    consumed = consumed_files(punch_files)
     with store.update() as update:
-        unseen = open_batch(update, landing).files
-        pending = update.hold(unseen.join(consumed, "file_name1", "left_anti"))
-        apply_batch(update, Batch(landing, pending), masters, run)
-        skipped = unseen.join(consumed, "file_name1", "left_semi").withColumn("err_id", F.lit(None))
-        consume_batch(update, Batch(landing, skipped), run, SKIPPED)
-
-
-def file_outcomes(ledger: DataFrame, landing: DataFrame, assignments: DataFrame) -> DataFrame:
-    """The ledger entry of each landed file, with the work days that a merged one gives alone."""
-    merged = Batch(landing, ledger.where(F.col("outcome") == MERGED))
-    file_days = merged.staged.select("file_name1", *EMPLOYEE_DAY).distinct()
-    work_days = join_assignment(file_days, assignments).groupBy("file_name1").count()
-    names = landing.select("file_name1").distinct()
-    entries = join_null_safe(ledger, names, ["file_name1"], "left_semi")
-    return join_null_safe(entries, work_days, ["file_name1"], "left").select(
-        "file_name1", "outcome", "row_count", "err_id", F.zeroifnull("count").alias("work_days")
+        pending = Pending(update, landing)
+        batch = skip_files(update, Batch.of(pending.rows(), update.hold), consumed_files(punch_files), run)
+        apply_batch(update, batch, masters, run)
+        update.append(RESUMED_FILES, _work_days(batch, masters.assignments).withColumn("run_id", F.lit(run.run_id)))
+        pending.consume(update, run)
+
+
+def file_outcomes(ledger: DataFrame, resumed: DataFrame) -> DataFrame:
+    """One row per name in the ledger. What another job consumed counts as skipped.
+
+    A name that came several times has failed if it failed once, and else is merged if it was merged once.
+    """
+    entries = join_null_safe(ledger, resumed, ["file_name1", "run_id"], "left")
+    is_resumed = F.col("work_days").isNotNull()
+    return entries.groupBy("file_name1").agg(
+        F.min(F.when(is_resumed, F.col("outcome")).otherwise(SKIPPED)).alias("outcome"),
+        F.sum("row_count").alias("row_count"),
+        F.min(F.when(is_resumed, F.col("err_id"))).alias("err_id"),
+        total("work_days").alias("work_days"),
     )
 
 
@@ -54,5 +65,5 @@ def resume_pending_files(
     """
     tables = Tables(spark, data_dir)
     store = tables.store(store_dir)
-    resume(store, tables.punches, tables.punch_files, tables.masters, Run(run_date))
-    return file_outcomes(store.read(LEDGER), tables.punches, tables.assignments)
+    resume(store, tables.landing, tables.punch_files, tables.masters, Run(run_date))
+    return file_outcomes(store.read(LEDGER), store.read(RESUMED_FILES))

@@ -11,9 +11,11 @@ from shiftbook.functions.punch_text import cast_date, is_date
 from shiftbook.operators import assignments, days, holidays, merge, punches, shifts
 from shiftbook.operators.joins import splittable
 from shiftbook.operators.timesheet import stored_days, stored_times
-from shiftbook.plans.batch import Batch, rejection_entries
+from shiftbook.plans.batch import rejection_entries
+from shiftbook.plans.consuming import Pending
 from shiftbook.schemas import EMPLOYEE_DAY, MEASURES, WORK_DAY
 from shiftbook.sources.folders import materialise
+from shiftbook.sources.store import Store
 from shiftbook.sources.tables import Tables
 
 PREVIEW = Run(AS_OF, run_id="PREVIEW")
@@ -24,11 +26,15 @@ def scan_punches(spark: SparkSession, data_dir: str) -> DataFrame:
     return Tables(spark, data_dir).punches
 
 
-def pending_punches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The landed rows of the files that the loader's ledger does not mark as consumed."""
+def pending_punches(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """The landed rows that still wait: neither the store nor the loader's ledger has them as consumed.
+
+    The store is ``data_dir`` itself unless another is given.
+    """
     tables = Tables(spark, data_dir)
+    waiting = Pending(Store(spark, store_dir or data_dir).snapshot(), tables.landing).rows()
     consumed = punches.consumed_files(tables.punch_files)
-    return tables.punches.join(consumed, "file_name1", "left_anti").select(tables.punches.columns)
+    return waiting.join(consumed, "file_name1", "left_anti").select(waiting.columns)
 
 
 def normalise_dates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,8 +51,8 @@ def validate_punches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def log_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that a run would add to the failure log: all those of files with a malformed one."""
-    landing = scan_punches(spark, data_dir)
-    return rejection_entries(Batch(landing, materialise(punches.file_verdicts(landing))), PREVIEW)
+    landed = scan_punches(spark, data_dir)
+    return rejection_entries(landed, materialise(punches.file_verdicts(landed)), PREVIEW)
 
 
 def stage_punches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,29 +77,34 @@ def authorised_work_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return assignments.join_assignment(punched, Tables(spark, data_dir).assignments)
 
 
-def seed_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each work day with the id that its row gets if it has to be inserted."""
-    row_id = merge.row_id(PREVIEW).alias("prim_guid")
-    return authorised_work_days(spark, data_dir).select(*WORK_DAY, row_id)
+def seed_days(spark: SparkSession, data_dir: str, run_id: str = PREVIEW.run_id) -> DataFrame:
+    """Each work day with the id that its row gets if the run with the id ``guid`` has to insert it.
+
+    Give the same ``run_id`` to `process_punch_batch` to announce its ids in advance.
+    """
+    ids = F.lit(run_id).alias("guid"), merge.row_id(Run(AS_OF, run_id)).alias("prim_guid")
+    return authorised_work_days(spark, data_dir).select(*WORK_DAY, *ids)
 
 
 def prior_timesheet(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored rows, of any unit, whose times take part because their day has a new punch."""
-    punched = splittable(stage_punches(spark, data_dir).select(EMPLOYEE_DAY).distinct())
-    prior = stored_days(Tables(spark, data_dir).timesheet).join(punched, EMPLOYEE_DAY, "left_semi")
+    tables = Tables(spark, data_dir).on_punched_dates()
+    punched = splittable(punches.stage_punches(tables.punches).select(EMPLOYEE_DAY).distinct())
+    prior = stored_days(tables.timesheet).join(punched, EMPLOYEE_DAY, "left_semi")
     return prior.select("prim_guid", *WORK_DAY, "tmsht_from_date", "tmsht_to_date")
 
 
 def bound_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The in and out times that punches and stored rows offer for each employee-day."""
-    stored = stored_times(Tables(spark, data_dir).timesheet)
-    return days.bound_candidates(stage_punches(spark, data_dir), stored)
+    """The in and out times that the punches and the `prior_timesheet` offer for each punched day."""
+    prior = prior_timesheet(spark, data_dir).select(*EMPLOYEE_DAY, "tmsht_from_date", "tmsht_to_date")
+    return days.bound_candidates(stage_punches(spark, data_dir), prior.toDF(*EMPLOYEE_DAY, "time_in", "time_out"))
 
 
 def first_in_last_out(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each punched day's first in and last out, over its punches and its stored times."""
-    stored = stored_times(Tables(spark, data_dir).timesheet)
-    return days.first_in_last_out(stage_punches(spark, data_dir), stored).drop("punch_count")
+    tables = Tables(spark, data_dir).on_punched_dates()
+    staged = punches.stage_punches(tables.punches)
+    return days.first_in_last_out(staged, stored_times(tables.timesheet)).drop("punch_count")
 
 
 def bounded_work_days(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,7 +116,7 @@ def bounded_work_days(spark: SparkSession, data_dir: str) -> DataFrame:
 def roster_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each work day with its rostered shift, if it has one."""
     work_days = authorised_work_days(spark, data_dir).select(WORK_DAY)
-    return shifts.roster_shift(work_days, Tables(spark, data_dir).roster).drop("rostered")
+    return shifts.roster_shift(work_days, Tables(spark, data_dir).on_punched_dates().roster).drop("rostered")
 
 
 def override_shift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,7 +127,8 @@ def override_shift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resolve_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each work day's shift, where it came from, and its start, end, length and tolerance."""
-    tables, work_days = Tables(spark, data_dir), authorised_work_days(spark, data_dir).select(WORK_DAY)
+    tables = Tables(spark, data_dir).on_punched_dates()
+    work_days = authorised_work_days(spark, data_dir).select(WORK_DAY)
     return shifts.resolve_shift(work_days, tables.roster, tables.deviations, tables.shifts)
 
 
@@ -132,35 +144,37 @@ def _measured_days(tables: Tables) -> DataFrame:
 
 def daily_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each work day's worked, overtime, late and early minutes and its status, before any upsert."""
-    return _measured_days(Tables(spark, data_dir)).select(days.MEASURED_DAY)
+    return _measured_days(Tables(spark, data_dir).on_punched_dates()).select(days.MEASURED_DAY)
 
 
 def holiday_overtime(spark: SparkSession, data_dir: str) -> DataFrame:
     """The work days on holidays, whose minutes all count as overtime."""
-    return _measured_days(Tables(spark, data_dir)).where("is_holiday").select(*WORK_DAY, *MEASURES)
+    tables = Tables(spark, data_dir).on_punched_dates()
+    return _measured_days(tables).where("is_holiday").select(*WORK_DAY, *MEASURES)
 
 
 def match_timesheet(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stored row, and whether a work day matches it."""
     tables = Tables(spark, data_dir)
-    pairs = merge.match_timesheet(tables.timesheet, splittable(_measured_days(tables)))
+    pairs = merge.match_timesheet(tables.timesheet, splittable(_measured_days(tables.on_punched_dates())))
     return pairs.select("prim_guid", F.col("day").isNotNull().alias("matched"))
 
 
 def merge_matched(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored rows that the upsert would update, with their new values."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir).on_punched_dates()
     pairs = merge.match_timesheet(tables.timesheet, splittable(_measured_days(tables)))
     return merge.merge_matched(pairs.where(F.col("day").isNotNull())).drop("action")
 
 
 def merge_inserted(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that the upsert would insert."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir).on_punched_dates()
     return merge.merge_inserted(merge.unstored_days(_measured_days(tables), tables.timesheet), PREVIEW)
 
 
 def merge_timesheet(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole timesheet as the upsert would leave it, with the action taken on each row."""
     tables = Tables(spark, data_dir)
-    return merge.merge_timesheet(tables.timesheet, materialise(_measured_days(tables)), PREVIEW)
+    measured = materialise(_measured_days(tables.on_punched_dates()))
+    return merge.merge_timesheet(tables.timesheet, measured, PREVIEW)

@@ -1,12 +1,15 @@
 """What the timesheet job drops, misses or mismeasures under the standard rules."""
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import timedelta
+from itertools import pairwise
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shiftbook.config import CORRECTED, Policy
+from shiftbook.config import Policy
 from shiftbook.functions import rules
 from shiftbook.functions.clock import MINUTES_PER_DAY, add_minutes, add_seconds, dates_around, minutes_between
-from shiftbook.functions.columns import differs, month_start, none_null, total
+from shiftbook.functions.columns import differs, none_null
 from shiftbook.operators.assignments import assignment_periods, join_assignment, latest_end
 from shiftbook.operators.days import (
     TIMES,
@@ -14,7 +17,6 @@ from shiftbook.operators.days import (
     bound_candidates,
     day_bounds,
     first_in_last_out,
-    measure_days,
     punched_days,
 )
 from shiftbook.operators.intervals import LONGEST_STAY
@@ -22,10 +24,19 @@ from shiftbook.operators.joins import join_in_force, never_broadcast, splittable
 from shiftbook.operators.nights import NIGHT_MARGIN
 from shiftbook.operators.punches import stage_punches
 from shiftbook.operators.sequences import next_event
-from shiftbook.operators.shifts import join_shift, override_shift, planned_days, resolve_shift
+from shiftbook.operators.shifts import (
+    join_shift,
+    override_shift,
+    planned_days,
+    resolve_shift,
+    shift_definitions,
+)
 from shiftbook.operators.timesheet import stored_days, stored_times
-from shiftbook.schemas import EMPLOYEE_DAY, OVERTIME_TOTAL, UNIT_EMPLOYEE, WORK_DAY
-from shiftbook.sources.tables import Masters, Tables
+from shiftbook.schemas import EMPLOYEE_DAY, UNIT_EMPLOYEE, WORK_DAY
+from shiftbook.sources.tables import Tables
+
+# With more different night hours than this, a day's punches are reduced to their distinct times instead.
+MAX_DAY_CUTS = 32
 
 
 def status_by_direction(planned: DataFrame, staged: DataFrame, timesheet: DataFrame) -> DataFrame:
@@ -91,7 +102,7 @@ def find_early_leavers(days: DataFrame) -> DataFrame:
 
 def early_leavers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find who left before the end of their shift; the stored ``early_hours`` marks the opposite."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir).on_punched_dates()
     return (
         first_in_last_out(stage_punches(tables.punches), stored_times(tables.timesheet))
         .transform(join_assignment, tables.assignments)
@@ -100,14 +111,40 @@ def early_leavers(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _night_window() -> tuple[Column, Column]:
+    closes = add_seconds(add_minutes(F.col("shift_end"), MINUTES_PER_DAY), NIGHT_MARGIN)
+    return add_seconds(F.col("shift_start"), -NIGHT_MARGIN), closes
+
+
+def _since_midnight(time: Column) -> Column:
+    return time - time.cast("date").cast("timestamp_ntz")
+
+
+def _deciding_times(staged: DataFrame, shifts: DataFrame) -> DataFrame:
+    """The punch ``times`` of each employee and date that can be the first or last of a night.
+
+    The hours at which some night's window opens or closes cut a day into pieces that lie wholly inside
+    or outside any window, so the outermost punches of each piece are enough.
+    """
+    midnight, time = F.lit("2000-01-02").cast("timestamp_ntz"), F.col("attendance_date_time")
+    hours = {"shift_start": midnight + F.col("starts_after"), "shift_end": midnight + F.col("ends_after")}
+    nights = shift_definitions(shifts).where(F.col("shift_minutes") < 0).withColumns(hours)
+    edges = nights.select(F.explode(F.array(*map(_since_midnight, _night_window())))).distinct()
+    cuts = sorted({timedelta(0), timedelta(1), *(edge for (edge,) in edges.take(MAX_DAY_CUTS + 1))})
+    if len(cuts) > MAX_DAY_CUTS:
+        return staged.select(*EMPLOYEE_DAY, time).distinct().select(*EMPLOYEE_DAY, F.array(time).alias("times"))
+    pieces = [F.when((F.col("clock") >= low) & (F.col("clock") < high), time) for low, high in pairwise(cuts)]
+    outermost = F.array(*[extreme(piece) for piece in pieces for extreme in (F.min, F.max)])
+    return staged.withColumn("clock", _since_midnight(time)).groupBy(EMPLOYEE_DAY).agg(outermost.alias("times"))
+
+
 def measure_nights(planned: DataFrame, shifts: DataFrame, staged: DataFrame) -> DataFrame:
     """Measure each planned night by the punches from four hours before it to four hours after.
 
     A night is listed under each date it reaches, so that it only meets the punches of those dates.
     """
-    start, time = F.col("shift_start"), F.col("attendance_date_time")
-    opens = add_seconds(start, -NIGHT_MARGIN)
-    closes = add_seconds(add_minutes(F.col("shift_end"), MINUTES_PER_DAY), NIGHT_MARGIN)
+    start, time = F.col("shift_start"), F.col("time")
+    opens, closes = _night_window()
     nights = (
         join_shift(planned, shifts)
         .where(F.col("shift_minutes") < 0)
@@ -116,7 +153,8 @@ def measure_nights(planned: DataFrame, shifts: DataFrame, staged: DataFrame) ->
     reached_dates = F.explode(F.sequence(opens.cast("date"), closes.cast("date")))
     punched = (
         nights.withColumn("attendance_date", reached_dates)
-        .join(never_broadcast(staged), EMPLOYEE_DAY)
+        .join(never_broadcast(_deciding_times(staged, shifts)), EMPLOYEE_DAY)
+        .withColumn("time", F.explode("times"))
         .where((time >= opens) & (time < closes))
         .groupBy(nights.columns)
         .agg(F.min(time).alias("in_time"), F.max(time).alias("out_time"))
@@ -196,27 +234,3 @@ def missed_punch_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give supervisors each missed-out day with the landed punch most likely to close it."""
     tables = Tables(spark, data_dir)
     return suggest_outs(tables.timesheet, stage_punches(tables.punches))
-
-
-def _monthly_totals(days: DataFrame, label: str) -> DataFrame:
-    return days.groupBy("master_ou", month_start("attendance_date"), F.lit(label).alias("rules")).agg(
-        F.count("*").alias("work_days"),
-        F.count_if(F.col("exception_status") != rules.FINE).alias("exception_days"),
-        total("regular_hours").alias("regular_minutes"),
-        total("ot_hours").cast(OVERTIME_TOTAL).alias("ot_minutes"),
-        total("late_hours").alias("late_minutes"),
-        total("early_hours").alias("early_minutes"),
-    )
-
-
-def compare_policies(staged: DataFrame, timesheet: DataFrame, masters: Masters, policy: Policy) -> DataFrame:
-    """What the punches yield per unit and month, once by the standard ``rules`` and once by a policy."""
-    standard = _monthly_totals(measure_days(staged, timesheet, masters), "standard")
-    proposed = _monthly_totals(measure_days(staged, timesheet, masters, policy), "proposed")
-    return standard.unionByName(proposed)
-
-
-def rule_change_impact(spark: SparkSession, data_dir: str, policy: Policy = CORRECTED) -> DataFrame:
-    """Show payroll what correcting the rules would do to the punched days, before it is done."""
-    tables = Tables(spark, data_dir)
-    return compare_policies(stage_punches(tables.punches), tables.timesheet, tables.masters, policy)

@@ -1,7 +1,7 @@
 """Folders on whatever file system Spark can reach, and scratch space in the shared one."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import closing, contextmanager
 from typing import Self
 from uuid import uuid4
@@ -10,6 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Computes rows that are needed more than once, such as `materialise`.
+Hold = Callable[[DataFrame], DataFrame]
+
 
 class Location:
     """A file or folder, reached through Hadoop's file system API like the tables themselves."""

@@ -15,15 +15,23 @@ from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, StructType
 
 from shiftbook.functions.clock import dates_around
 from shiftbook.sources.folders import Location, materialise, new_shared_folder, scratch_folder
+from shiftbook.sources.parquet import no_rows
 
 # The period of rows without a date, and of all rows of a table that is not stored by date.
 UNDATED = "undated"
 
 
+def on_dates(column: str, periods: Collection[str]) -> Column:
+    """Whether a date lies in one of some daily periods, in a form that reaches a Parquet scan."""
+    dates = ", ".join(f"DATE '{period}'" for period in sorted(periods) if period != UNDATED)
+    dated = F.col(column).isNotNull() & F.expr(f"`{column}` IN ({dates})") if dates else F.lit(False)
+    return dated | F.col(column).isNull() if UNDATED in periods else dated
+
+
 @dataclass(frozen=True)
 class Table:
     """An output table. With ``dated_by`` it has one folder per day, week or month of that column."""
@@ -34,8 +42,8 @@ class Table:
     grain: Literal["day", "week", "month"] = "day"
 
     def empty(self, spark: SparkSession) -> DataFrame:
-        """This table without rows, in a form that the optimiser knows to be empty."""
-        return spark.createDataFrame([], self.schema).where(F.lit(False))
+        """This table without rows."""
+        return no_rows(spark, self.schema)
 
     def period(self, when: Column | None = None) -> Column:
         """The name of the period that holds ``when``; by default, that of a row of this table."""
@@ -45,6 +53,11 @@ class Table:
         first_day = day if self.grain == "day" else F.trunc(day, self.grain)
         return F.coalesce(first_day.cast("string"), F.lit(UNDATED))
 
+    def within(self, periods: Collection[str]) -> Column:
+        """Whether a row of this table lies in one of the periods."""
+        is_daily = self.dated_by and self.grain == "day" and self.schema[self.dated_by].dataType == DateType()
+        return on_dates(self.dated_by, periods) if is_daily else self.period().isin(*periods)
+
     def periods_of(self, dates: DataFrame, days_before: int = 0, days_after: int = 0) -> set[str]:
         """The periods at or near a column of dates. The calendar bounds what this collects."""
         nearby = F.explode(dates_around(F.col(dates.columns[0]), days_before, days_after))
@@ -104,7 +117,7 @@ class Snapshot:
 
     Attributes:
         folders: per table and period, the folders that hold its rows.
-        progress: per stream, the number of the last batch that the tables include.
+        progress: per stream, how far it had come when the tables were published.
     """
 
     def __init__(self, store: Store):
@@ -115,7 +128,7 @@ class Snapshot:
         if self.version:
             self._listed = json.loads((self._index / f"{self.version:010d}.json").read_text())
         self.folders: dict[str, dict[str, list[str]]] = dict(self._listed["folders"])
-        self.progress: dict[str, int] = dict(self._listed["progress"])
+        self.progress: dict[str, list[int]] = dict(self._listed["progress"])
 
     def has(self, table: Table) -> bool:
         """Whether the store has written a table yet."""
@@ -134,7 +147,7 @@ class Snapshot:
         """A whole table, or only the given periods, whose folders alone are then opened."""
         opening = self._opening(table)
         if opening is not None:
-            return opening if periods is None else opening.where(table.period().isin(*periods))
+            return opening if periods is None else opening.where(table.within(periods))
         spark, paths = self._store.spark, self.paths(table, periods)
         return spark.read.schema(table.schema).parquet(*paths) if paths else table.empty(spark)
 
@@ -167,7 +180,7 @@ class Update(Snapshot):
             current = {period: listed[period] for period in listed if period not in periods}
             opening = self._opening(table)
             if opening is not None:
-                rows = rows.unionByName(opening.where(~table.period().isin(*periods)))
+                rows = rows.unionByName(opening.where(~table.within(periods)))
         for period, folder in self._write(table, rows).items():
             current[period] = [*current.get(period, []), folder]
         self.folders[table.name] = current

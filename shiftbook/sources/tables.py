@@ -1,15 +1,20 @@
 """The input tables, read by their declared schemas."""
 
-from dataclasses import dataclass
+from collections.abc import Collection
+from copy import copy
+from dataclasses import dataclass, replace
 from functools import cached_property
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shiftbook import schemas
+from shiftbook.functions.punch_text import cast_date
 from shiftbook.sources.folders import Location
-from shiftbook.sources.store import Store, Table
+from shiftbook.sources.landing import Landing
+from shiftbook.sources.parquet import read_table
+from shiftbook.sources.store import UNDATED, Store, Table, on_dates
 
 # The tables that jobs both read and write.
 TIMESHEET = Table("timesheet", schemas.TIMESHEET, dated_by="tmsht_date")
@@ -17,10 +22,6 @@ FAILURES = Table("failures", schemas.FAILURES)
 LANDING = Table("landing", schemas.PUNCHES)
 
 
-class SchemaMismatch(ValueError):
-    """A table lacks a declared column or holds it with another type."""
-
-
 @dataclass(frozen=True)
 class Masters:
     """The master data that gives punches their meaning."""
@@ -31,34 +32,9 @@ class Masters:
     shifts: DataFrame
     holidays: DataFrame
 
-
-def check_schema(found: StructType, declared: StructType, source: str) -> None:
-    """Raise `SchemaMismatch` for missing or mistyped columns. Extra columns do no harm."""
-    types = {field.name: field.dataType.simpleString() for field in found}
-    faults = [
-        f"{field.name} should be {field.dataType.simpleString()} "
-        f"but is {types.get(field.name, 'missing')}"
-        for field in declared
-        if types.get(field.name) != field.dataType.simpleString()
-    ]
-    if faults:
-        raise SchemaMismatch(f"{source}: {'; '.join(faults)}")
-
-
-def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a Parquet file or folder by ``schema``. A folder without files is an empty table.
-
-    The stored schema is checked first, because Spark would read a missing column as nulls. The
-    files are listed now: those that appear later are not part of the result.
-    """
-    try:
-        stored = spark.read.parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
-            raise
-    else:
-        check_schema(stored.schema, schema, path)
-    return spark.read.schema(schema).parquet(path).select(schema.fieldNames())
+    def on_dates(self, periods: Collection[str]) -> "Masters":
+        """The same, with only some days of the roster."""
+        return replace(self, roster=self.roster.where(on_dates("schedule_date", periods)))
 
 
 def _input(name: str, schema: StructType) -> cached_property:
@@ -97,6 +73,11 @@ class Tables:
             return landed.unionByName(self._published.read(LANDING))
         return landed
 
+    @property
+    def landing(self) -> Landing:
+        """The landing table as deliveries, for jobs that take only what is new."""
+        return Landing(self.spark, [self.path("punches"), *self._published.paths(LANDING)])
+
     @cached_property
     def timesheet(self) -> DataFrame:
         """The current timesheet."""
@@ -112,6 +93,14 @@ class Tables:
         """The five master tables."""
         return Masters(self.assignments, self.roster, self.deviations, self.shifts, self.holidays)
 
+    def on_punched_dates(self) -> "Tables":
+        """The same tables, with the timesheet and the roster cut down to the dates that have punches."""
+        periods = TIMESHEET.periods_of(self.punches.select(cast_date(F.col("attendance_date")).alias("day")))
+        pruned = copy(self)
+        pruned.timesheet = self.store(self.data_dir).read(TIMESHEET, periods - {UNDATED})
+        pruned.roster = self.roster.where(on_dates("schedule_date", periods - {UNDATED}))
+        return pruned
+
     def store(self, store_dir: str | None) -> Store:
         """A store that carries on this folder's timesheet and, if there is one, its failure log."""
         opening = {TIMESHEET: lambda: self.timesheet}

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from shiftbook.config import AS_OF
 from shiftbook.functions.clock import HOUR, add_seconds, minutes_between, slot_number, slot_start
+from shiftbook.functions.punch_text import cast_date
 from shiftbook.functions.rules import IN, OUT
 from shiftbook.operators.intervals import LONGEST_STAY
 from shiftbook.operators.joins import splittable
@@ -16,7 +17,7 @@ from shiftbook.operators.timesheet import APPROVED, stored_days
 from shiftbook.schemas import BOOLEAN, EMPLOYEE_DAY, LONG, TEXT, TIME, columns
 from shiftbook.sources.store import Store, Table, Update
 from shiftbook.sources.tables import TIMESHEET, Tables
-from shiftbook.streaming.runner import catch_up, feed
+from shiftbook.streaming.runner import StreamJob
 
 # A punch whose file lands later than this is worth a warning.
 TOLERATED_DELAY = 24 * HOUR
@@ -47,7 +48,7 @@ OUT_SLOTS = Table(
 
 
 def find_late_arrivals(punches: DataFrame, punch_files: DataFrame) -> DataFrame:
-    """The usable punches, of a table or a stream, that landed over a day after they were made."""
+    """The usable punches that landed over a day after they were made."""
     time, landed = F.col("attendance_date_time"), F.col("landed_at")
     delay = minutes_between(time, landed).alias("delay_minutes")
     return (
@@ -59,31 +60,26 @@ def find_late_arrivals(punches: DataFrame, punch_files: DataFrame) -> DataFrame:
 
 
 def update_late_arrivals(
-    stream: DataFrame, store: Store, punch_files: DataFrame, timesheet: DataFrame
+    update: Update, landed: DataFrame, number: int, punch_files: DataFrame, timesheet: DataFrame
 ) -> None:
     """Append a warning for each late punch that has arrived. Only their dates are looked up."""
-
-    def handle(update: Update, late: DataFrame, number: int) -> None:
-        dates = TIMESHEET.periods_of(late.select("attendance_date"))
-        approved = (
-            stored_days(timesheet)
-            .where(F.col("tmsht_date").isin(*dates) & (F.col("timesheet_status") == APPROVED))
-            .select(*EMPLOYEE_DAY, F.lit(True).alias("day_approved"))
-            .distinct()
-        )
-        warnings = late.join(splittable(approved), EMPLOYEE_DAY, "left").fillna(False, "day_approved")
-        update.append(LATE_ARRIVALS, warnings)
-
-    catch_up(find_late_arrivals(stream, punch_files), store, LATE_ARRIVALS.name, handle)
+    late = update.hold(find_late_arrivals(landed, punch_files))
+    dates = TIMESHEET.periods_of(late.select("attendance_date"))
+    approved = (
+        stored_days(timesheet)
+        .where(TIMESHEET.within(dates) & (F.col("timesheet_status") == APPROVED))
+        .select(*EMPLOYEE_DAY, F.lit(True).alias("day_approved"))
+        .distinct()
+    )
+    warnings = late.join(splittable(approved), EMPLOYEE_DAY, "left").fillna(False, "day_approved")
+    update.append(LATE_ARRIVALS, warnings)
 
 
 def stream_late_arrivals(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Warn payroll of each punch that lands over a day late, and of whether its day is approved."""
     tables, store = Tables(spark, data_dir), Store(spark, store_dir)
-    job = partial(
-        update_late_arrivals, store=store, punch_files=tables.punch_files, timesheet=tables.timesheet
-    )
-    feed(job, tables, live=bool(store_dir))
+    handle = partial(update_late_arrivals, punch_files=tables.punch_files, timesheet=tables.timesheet)
+    StreamJob(LATE_ARRIVALS.name, handle).catch_up(tables.landing, store)
     return store.read(LATE_ARRIVALS)
 
 
@@ -113,33 +109,30 @@ def _unanswered(ins: DataFrame, out_slots: DataFrame) -> DataFrame:
     return ins.join(answers, answered, "left_anti")
 
 
-def update_missed_out_alerts(stream: DataFrame, store: Store) -> None:
+def update_missed_out_alerts(update: Update, landed: DataFrame, number: int) -> None:
     """Record the INs that have arrived unanswered, and withdraw those that an OUT now answers."""
     time, flag = F.col("attendance_date_time"), F.col("io_flag")
-
-    def handle(update: Update, staged: DataFrame, number: int) -> None:
-        periods = OUT_SLOTS.periods_of(staged.select("attendance_date"), days_before=1, days_after=1)
-        outs = staged.where(flag == OUT).select(
-            "employee_code",
-            _slot_of(time).alias("slot_start"),
-            time.alias("first_out"),
-            time.alias("last_out"),
-        )
-        out_slots = (
-            update.read(OUT_SLOTS, periods)
-            .unionByName(outs)
-            .groupBy("employee_code", "slot_start")
-            .agg(F.min("first_out").alias("first_out"), F.max("last_out").alias("last_out"))
-        )
-        update.replace(OUT_SLOTS, out_slots, periods)
-        ins = staged.where(flag == IN).select(
-            "employee_code", time.alias("in_time"), add_seconds(time, LONGEST_STAY).alias("deadline")
-        )
-        waiting = update.read(UNANSWERED_INS, periods).unionByName(ins)
-        unanswered = _unanswered(waiting, update.read(OUT_SLOTS, periods))
-        update.replace(UNANSWERED_INS, unanswered.distinct(), periods)
-
-    catch_up(stage_punches(stream).drop("file_name1"), store, UNANSWERED_INS.name, handle)
+    staged, dates = stage_punches(landed), landed.select(cast_date(F.col("attendance_date")).alias("day"))
+    periods = OUT_SLOTS.periods_of(dates, days_before=1, days_after=1)
+    outs = staged.where(flag == OUT).select(
+        "employee_code",
+        _slot_of(time).alias("slot_start"),
+        time.alias("first_out"),
+        time.alias("last_out"),
+    )
+    out_slots = (
+        update.read(OUT_SLOTS, periods)
+        .unionByName(outs)
+        .groupBy("employee_code", "slot_start")
+        .agg(F.min("first_out").alias("first_out"), F.max("last_out").alias("last_out"))
+    )
+    update.replace(OUT_SLOTS, out_slots, periods)
+    ins = staged.where(flag == IN).select(
+        "employee_code", time.alias("in_time"), add_seconds(time, LONGEST_STAY).alias("deadline")
+    )
+    waiting = update.read(UNANSWERED_INS, periods).unionByName(ins)
+    unanswered = _unanswered(waiting, update.read(OUT_SLOTS, periods))
+    update.replace(UNANSWERED_INS, unanswered.distinct(), periods)
 
 
 def standing_alerts(store: Store, run_date: date) -> DataFrame:
@@ -155,5 +148,5 @@ def stream_missed_out_alerts(
     Returns the `standing_alerts`.
     """
     tables, store = Tables(spark, data_dir), Store(spark, store_dir)
-    feed(partial(update_missed_out_alerts, store=store), tables, live=bool(store_dir))
+    StreamJob(UNANSWERED_INS.name, update_missed_out_alerts).catch_up(tables.landing, store)
     return standing_alerts(store, run_date)

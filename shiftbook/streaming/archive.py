@@ -1,7 +1,5 @@
 """A typed archive of punches without repeats."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +8,7 @@ from shiftbook.operators.punches import stage_punches, unusable_reason, validate
 from shiftbook.schemas import DATE, INT, PUNCHES, TEXT, TIME, columns
 from shiftbook.sources.store import Store, Table, Update
 from shiftbook.sources.tables import Tables
-from shiftbook.streaming.runner import catch_up, feed
+from shiftbook.streaming.runner import StreamJob
 
 ARCHIVE = Table(
     "punch_archive",
@@ -20,30 +18,26 @@ ARCHIVE = Table(
 ARCHIVE_QUARANTINE = Table("archive_quarantine", columns(PUNCHES, reason=TEXT, err_id=INT))
 
 
-def update_archive(stream: DataFrame, store: Store) -> None:
+def update_archive(update: Update, landed: DataFrame, number: int) -> None:
     """Archive the punches that have arrived for the first time, and quarantine unusable rows.
 
     The archive is its own memory: a repeat is looked up under its date, however late it comes.
     """
-
-    def handle(update: Update, rows: DataFrame, number: int) -> None:
-        staged = stage_punches(rows).drop("file_name1")
-        dates = rows.select(cast_date(F.col("attendance_date")).alias("day"))
-        archived = update.read(ARCHIVE, ARCHIVE.periods_of(dates)).withColumn("archived", F.lit(True))
-        sightings = (
-            archived.unionByName(staged, allowMissingColumns=True)
-            .groupBy(staged.columns)
-            .agg(F.count("archived").alias("archived"))
-        )
-        update.append(ARCHIVE, sightings.where(F.col("archived") == 0))
-        judged = validate_punches(rows).withColumn("reason", unusable_reason())
-        update.append(ARCHIVE_QUARANTINE, judged.where(F.col("reason").isNotNull()))
-
-    catch_up(stream, store, ARCHIVE.name, handle)
+    staged = stage_punches(landed).drop("file_name1")
+    dates = landed.select(cast_date(F.col("attendance_date")).alias("day"))
+    archived = update.read(ARCHIVE, ARCHIVE.periods_of(dates)).withColumn("archived", F.lit(True))
+    sightings = (
+        archived.unionByName(staged, allowMissingColumns=True)
+        .groupBy(staged.columns)
+        .agg(F.count("archived").alias("archived"))
+    )
+    update.append(ARCHIVE, sightings.where(F.col("archived") == 0))
+    judged = validate_punches(landed).withColumn("reason", unusable_reason())
+    update.append(ARCHIVE_QUARANTINE, judged.where(F.col("reason").isNotNull()))
 
 
 def stream_clean_punches(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Feed a typed archive without repeats from the stream, and quarantine the unusable rows."""
     store = Store(spark, store_dir)
-    feed(partial(update_archive, store=store), Tables(spark, data_dir), live=bool(store_dir))
+    StreamJob(ARCHIVE.name, update_archive).catch_up(Tables(spark, data_dir).landing, store)
     return store.read(ARCHIVE)

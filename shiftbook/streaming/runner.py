@@ -1,88 +1,121 @@
-"""Running a job on a stream of punch files, one restartable batch at a time.
+"""Running a job on the stream of deliveries, one restartable batch at a time.
+
+A streaming query notes the path of each new delivery in a journal, exactly once, and batches read
+those files where they lie. How far a job has come is published together with each batch's effects.
+Unlike ``foreachBatch``, this never delivers a batch twice and needs no callback port.
 
 No punch is ever too late, so no watermark could bound a state store. The jobs keep their state in
-tables stored by date instead, and a batch reads and rewrites only the dates that it touches.
+tables stored by date instead, and a batch touches only its own dates.
 """
 
 from collections.abc import Callable
+from dataclasses import dataclass
+from itertools import accumulate
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from shiftbook.schemas import PUNCHES
-from shiftbook.sources.folders import Location, scratch_folder
+from shiftbook.plans.consuming import fault_update
+from shiftbook.schemas import INT, columns
+from shiftbook.sources.landing import DELIVERY, Landing, Reader, read_deliveries, salvage_deliveries
 from shiftbook.sources.store import Store, Update
-from shiftbook.sources.tables import Tables
 
-# Applies the rows of a batch, which has the given number, to the tables of an update.
-BatchHandler = Callable[[Update, DataFrame, int], None]
+# A backlog is worked off in batches of this many bytes of deliveries, or of one that is larger.
+BATCH_BYTES = 16 << 30
 
-# Takes in what a stream of landed punches has on hand, and returns.
-StreamJob = Callable[[DataFrame], None]
+# The first deliveries hold a table's history, often in one file. They are taken in this many batches
+# of whole readers' files, so that consumers see results early and a stop loses less work.
+FIRST_SLICES = 3
 
+_JOURNAL = columns(DELIVERY, intake=INT)
 
-def punch_stream(spark: SparkSession, inbox: str) -> DataFrame:
-    """The Parquet files that appear under a folder, as a stream of landed punches.
 
-    By default Spark would skip a file that was last modified a week before the newest one.
-    """
-    options = {"recursiveFileLookup": True, "maxFileAge": "36500d"}
-    return spark.readStream.schema(PUNCHES).options(**options).parquet(inbox)
-
-
-def _journal(rows: DataFrame, folder: Location) -> DataFrame:
-    """Append what a stream has on hand to a Parquet table, exactly once, and return that table."""
-    table = (folder / "journal").make_folder().path
-    (
-        rows.writeStream.partitionBy("batch")
-        .option("checkpointLocation", (folder / "checkpoint").path)
-        .trigger(availableNow=True)
-        .start(table, "parquet")
-        .awaitTermination()
-    )
-    return rows.sparkSession.read.schema(rows.schema).parquet(table)
-
-
-def catch_up(stream: DataFrame, store: Store, name: str, handle: BatchHandler) -> None:
-    """Apply everything that a stateless stream has yielded since the last call as one batch.
-
-    The stream appends the rows to a journal under the batch's number, and the number is published
-    together with the batch's effects. After a stop in between, the next call finds the same rows
-    under the same number; after a stop beyond, it takes the next. Unlike ``foreachBatch``, this
-    never delivers a batch twice and needs no callback port.
+class Progress(NamedTuple):
+    """How far a job has come. An intake is what one start of its stream found.
+
+    Attributes:
+        batch: the number of the last batch that had rows.
+        intake: the number of the intake that is being worked off, or is to come.
+        deliveries: how many of its deliveries are done, in the order of their arrival.
+        slices: how many slices of the first deliveries are done.
     """
-    with store.update() as update:
-        number = update.progress.get(name, 0) + 1
-        journal = _journal(stream.withColumn("batch", F.lit(number)), store.root / "streams" / name)
-        rows = journal.where(F.col("batch") == number).drop("batch")
-        if not rows.isEmpty():
-            handle(update, rows, number)
-            update.progress[name] = number
 
+    batch: int = 0
+    intake: int = 0
+    deliveries: int = 0
+    slices: int = 0
 
-def replay(job: StreamJob, punches: DataFrame, deliveries: int = 3) -> None:
-    """Feed a landing table to a streaming job in several deliveries, restarting it for each.
 
-    Files are dealt out whole by a hash of their name, so their punches arrive out of order.
-    """
-    spark = punches.sparkSession
-    with scratch_folder(spark) as scratch:
-        waiting, inbox = scratch / "waiting", (scratch / "inbox").make_folder()
-        delivery = F.pmod(F.xxhash64("file_name1"), F.lit(deliveries))
-        punches.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(waiting.path)
-        stream = punch_stream(spark, inbox.path)
-        for name in waiting.names():
-            (waiting / name).move_to(inbox / name)
-            job(stream)
-
-
-def feed(job: StreamJob, tables: Tables, live: bool) -> None:
-    """Run a streaming job on the landing table.
-
-    ``live``, it takes the table's files that are new since its last run on the same store.
-    Otherwise it gets the whole table by `replay`, and needs a new store.
+@dataclass(frozen=True)
+class StreamJob:
+    """What to do with each batch of landed rows.
+
+    Attributes:
+        name: tells the job's journal and progress from those of others in the store.
+        handle: applies the rows of the batch with the given number to an update.
+        batch_bytes: the bound on a batch.
+        log_fault: if given, takes the rows of a batch that failed and the description of its error,
+            after which the batch counts as done. Otherwise the next start tries it again.
     """
-    if live:
-        job(punch_stream(tables.spark, tables.path("punches")))
-    else:
-        replay(job, tables.punches)
+
+    name: str
+    handle: Callable[[Update, DataFrame, int], None]
+    batch_bytes: float = BATCH_BYTES
+    log_fault: Callable[[Update, DataFrame, str], None] | None = None
+
+    def catch_up(self, landing: Landing, store: Store) -> None:
+        """Finish what a stop left over, then apply all that has arrived since, and return."""
+        folder = store.root / "streams" / self.name
+        journal = folder / "journal"
+        progress = Progress(*store.snapshot().progress.get(self.name, ()))
+        if journal.exists():
+            progress = self._work_off(store, journal.path, progress)
+        (
+            landing.arrivals()
+            .withColumn("intake", F.lit(progress.intake))
+            .coalesce(1)
+            .writeStream.partitionBy("intake")
+            .options(checkpointLocation=(folder / "checkpoint").path, retention="7d")
+            .trigger(availableNow=True)
+            .start(journal.make_folder().path, "parquet")
+            .awaitTermination()
+        )
+        self._work_off(store, journal.path, progress)
+
+    def _work_off(self, store: Store, journal: str, progress: Progress) -> Progress:
+        intake = progress.intake
+        noted = store.spark.read.schema(_JOURNAL).parquet(journal).where(F.col("intake") == intake)
+        deliveries = sorted(noted.collect(), key=lambda delivery: (delivery.modified, delivery.path))
+        while deliveries and progress.intake == intake:
+            progress = self._next_batch(store, deliveries[progress.deliveries :], progress)
+        return progress
+
+    def _next_batch(self, store: Store, waiting: list[Row], done: Progress) -> Progress:
+        count = max(1, sum(size <= self.batch_bytes for size in accumulate(row.size for row in waiting)))
+        slices = FIRST_SLICES if done.intake == done.deliveries == 0 else 1
+        if done.slices + 1 < slices:
+            reached = done._replace(slices=done.slices + 1)
+        elif count < len(waiting):
+            reached = done._replace(deliveries=done.deliveries + count, slices=0)
+        else:
+            reached = Progress(done.batch, done.intake + 1)
+
+        def landed(read: Reader) -> DataFrame:
+            rows = read(store.spark, [row.path for row in waiting[:count]])
+            return rows if slices == 1 else rows.where(F.pmod(F.hash("file_name1"), F.lit(slices)) == done.slices)
+
+        try:
+            with store.update() as update:
+                rows = landed(read_deliveries)
+                if not rows.isEmpty():
+                    reached = reached._replace(batch=done.batch + 1)
+                    self.handle(update, rows, reached.batch)
+                update.progress[self.name] = list(reached)
+        except Exception as error:
+            if self.log_fault is None:
+                raise
+            with fault_update(store, error) as (update, description):
+                self.log_fault(update, landed(salvage_deliveries), description)
+                update.progress[self.name] = list(reached)
+        return reached

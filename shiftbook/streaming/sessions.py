@@ -1,7 +1,5 @@
 """Work sessions: an employee's punches, grouped by the pauses between them."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +9,7 @@ from shiftbook.operators.sequences import join_pieces, session_pieces
 from shiftbook.schemas import BOOLEAN, DATE, LONG, TEXT, TIME, columns
 from shiftbook.sources.store import UNDATED, Store, Table, Update
 from shiftbook.sources.tables import Tables
-from shiftbook.streaming.runner import catch_up, feed
+from shiftbook.streaming.runner import StreamJob
 
 # A longer pause starts a new session.
 SESSION_GAP = 10 * HOUR
@@ -40,30 +38,26 @@ _AS_PIECE = {"session_start": "first_time", "session_end": "last_time", "punch_c
 _AS_SESSION = {piece: session for session, piece in _AS_PIECE.items()}
 
 
-def update_work_sessions(stream: DataFrame, store: Store) -> None:
+def update_work_sessions(update: Update, landed: DataFrame, number: int) -> None:
     """Replace the sessions that the arrived punches extend or join, and add those they start."""
     employee = ["employee_code"]
-
-    def handle(update: Update, staged: DataFrame, number: int) -> None:
-        dates = staged.select("attendance_date")
-        periods = {UNDATED, *WORK_SESSIONS.periods_of(dates, FILED_DAYS + 1, days_after=1)}
-        arrived = session_pieces(staged, employee, "attendance_date_time", SESSION_GAP)
-        stored = update.read(WORK_SESSIONS, periods).withColumnsRenamed(_AS_PIECE)
-        pieces = arrived.unionByName(stored.select(arrived.columns))
-        first_day, last_day = F.col("session_start").cast(DATE), F.col("session_end").cast(DATE)
-        sessions = (
-            join_pieces(pieces, employee, SESSION_GAP)
-            .withColumnsRenamed(_AS_SESSION)
-            .withColumn("crosses_midnight", last_day > first_day)
-            .withColumn("filed_on", F.when(last_day <= first_day + FILED_DAYS, first_day))
-        )
-        update.replace(WORK_SESSIONS, sessions, periods)
-
-    catch_up(stage_punches(stream).drop("io_flag", "file_name1"), store, WORK_SESSIONS.name, handle)
+    arrived = update.hold(session_pieces(stage_punches(landed), employee, "attendance_date_time", SESSION_GAP))
+    dates = arrived.select(F.explode(F.array("first_time", "last_time").cast("array<date>")))
+    periods = {UNDATED, *WORK_SESSIONS.periods_of(dates, FILED_DAYS + 1, days_after=1)}
+    stored = update.read(WORK_SESSIONS, periods).withColumnsRenamed(_AS_PIECE)
+    pieces = arrived.unionByName(stored.select(arrived.columns))
+    first_day, last_day = F.col("session_start").cast(DATE), F.col("session_end").cast(DATE)
+    sessions = (
+        join_pieces(pieces, employee, SESSION_GAP)
+        .withColumnsRenamed(_AS_SESSION)
+        .withColumn("crosses_midnight", last_day > first_day)
+        .withColumn("filed_on", F.when(last_day <= first_day + FILED_DAYS, first_day))
+    )
+    update.replace(WORK_SESSIONS, sessions, periods)
 
 
 def stream_work_sessions(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Group punches into sessions by inactivity, so that a night needs no roster or flag."""
     store = Store(spark, store_dir)
-    feed(partial(update_work_sessions, store=store), Tables(spark, data_dir), live=bool(store_dir))
+    StreamJob(WORK_SESSIONS.name, update_work_sessions).catch_up(Tables(spark, data_dir).landing, store)
     return store.read(WORK_SESSIONS).drop("filed_on")

@@ -1,13 +1,14 @@
-"""Running aggregates: each batch is summed up and folded into the stored sums.
+"""Running aggregates: each batch appends its own partial sums, and a reader folds them.
 
 Every row names the last ``batch`` that touched it, so a consumer picks up the changes since its
 last visit with a filter.
 """
 
+from collections.abc import Callable
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiftbook.config import AS_OF
@@ -15,32 +16,26 @@ from shiftbook.functions import rules
 from shiftbook.functions.clock import HOUR, MINUTE, elapsed, slot_number, slot_start
 from shiftbook.operators.assignments import join_assignment
 from shiftbook.operators.punches import stage_punches
-from shiftbook.schemas import BOOLEAN, DATE, EMPLOYEE_DAY, INT, LONG, TEXT, TIME, columns
+from shiftbook.schemas import DATE, EMPLOYEE_DAY, INT, LONG, TEXT, TIME, columns
 from shiftbook.sources.store import Store, Table, Update
 from shiftbook.sources.tables import Tables
-from shiftbook.streaming.runner import catch_up, feed
+from shiftbook.streaming.runner import StreamJob
 
 WINDOW_LENGTH = HOUR
 WINDOW_SLIDE = 15 * MINUTE
 
+# A period that has gathered the partial sums of more batches than this is stored folded.
+MAX_PARTIALS = 16
+
 LIVE_DAYS = Table(
     "live_days",
-    columns(
-        employee_code=TEXT,
-        attendance_date=DATE,
-        first_in=TIME,
-        last_out=TIME,
-        punch_count=LONG,
-        worked_minutes=INT,
-        exception_status=TEXT,
-        batch=INT,
-    ),
+    columns(employee_code=TEXT, attendance_date=DATE, first_in=TIME, last_out=TIME, punch_count=LONG, batch=INT),
     dated_by="attendance_date",
     grain="week",
 )
 PRESENCE_BOARD = Table(
     "presence_board",
-    columns(employee_code=TEXT, clocked_in=BOOLEAN, last_in=TIME, last_out=TIME, last_file=TEXT, batch=INT),
+    columns(employee_code=TEXT, last_in=TIME, last_out=TIME, last_file=TEXT, batch=INT),
 )
 PUNCH_VOLUME = Table(
     "punch_volume",
@@ -50,129 +45,119 @@ PUNCH_VOLUME = Table(
 )
 
 
-def update_live_days(stream: DataFrame, store: Store) -> None:
-    """Widen and recount the employee-days of the punches that have arrived."""
-    time = F.col("attendance_date_time")
+def _add_partials(update: Update, table: Table, rows: DataFrame, fold: Callable[[DataFrame], DataFrame]) -> None:
+    """Append a batch's folded rows. Stored rows are read only in periods that have too many partials."""
+    update.append(table, fold(rows))
+    crowded = {period for period, folders in update.folders[table.name].items() if len(folders) > MAX_PARTIALS}
+    if crowded:
+        update.replace(table, fold(update.read(table, crowded)), crowded)
+
+
+def fold_days(partials: DataFrame) -> DataFrame:
+    """One row per employee and date of `LIVE_DAYS`, with its worked minutes and its status."""
+    time_in, time_out = F.min("first_in"), F.max("last_out")
+    return partials.groupBy(EMPLOYEE_DAY).agg(
+        time_in.alias("first_in"),
+        time_out.alias("last_out"),
+        F.sum("punch_count").alias("punch_count"),
+        rules.worked_minutes(time_in, time_out).cast("int").alias("worked_minutes"),
+        rules.punch_status(time_in, time_out).alias("exception_status"),
+        F.max("batch").alias("batch"),
+    )
 
-    def handle(update: Update, staged: DataFrame, number: int) -> None:
-        periods = LIVE_DAYS.periods_of(staged.select("attendance_date"))
-        arrived = staged.withColumns(
-            {"first_in": time, "last_out": time, "punch_count": F.lit(1), "batch": F.lit(number)}
-        )
-        time_in, time_out = F.min("first_in"), F.max("last_out")
-        days = (
-            update.read(LIVE_DAYS, periods)
-            .unionByName(arrived, allowMissingColumns=True)
-            .groupBy(EMPLOYEE_DAY)
-            .agg(
-                time_in.alias("first_in"),
-                time_out.alias("last_out"),
-                F.sum("punch_count").alias("punch_count"),
-                rules.worked_minutes(time_in, time_out).alias("worked_minutes"),
-                rules.punch_status(time_in, time_out).alias("exception_status"),
-                F.max("batch").alias("batch"),
-            )
-        )
-        update.replace(LIVE_DAYS, days, periods)
 
-    catch_up(stage_punches(stream).select(*EMPLOYEE_DAY, time), store, LIVE_DAYS.name, handle)
+def update_live_days(update: Update, landed: DataFrame, number: int) -> None:
+    """Add the bounds and counts of the employee-days in a batch."""
+    time = F.col("attendance_date_time")
+    single = {"first_in": time, "last_out": time, "punch_count": F.lit(1), "batch": F.lit(number)}
+    _add_partials(update, LIVE_DAYS, stage_punches(landed).withColumns(single), fold_days)
 
 
 def stream_first_in_last_out(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Keep each employee-day's first in, last out and worked minutes current as punches come in."""
     store = Store(spark, store_dir)
-    feed(partial(update_live_days, store=store), Tables(spark, data_dir), live=bool(store_dir))
-    return store.read(LIVE_DAYS).drop("batch")
+    StreamJob(LIVE_DAYS.name, update_live_days).catch_up(Tables(spark, data_dir).landing, store)
+    return fold_days(store.read(LIVE_DAYS)).drop("batch")
+
+
+def fold_board(partials: DataFrame) -> DataFrame:
+    """One row per employee of `PRESENCE_BOARD`, by the time of the punches and not of their arrival."""
+    last_in, last_out, file = F.max("last_in"), F.max("last_out"), F.col("last_file")
+    latest_then_lowest = F.struct(-elapsed(F.greatest("last_in", "last_out")), file.isNull(), file)
+    return partials.groupBy("employee_code").agg(
+        last_in.eqNullSafe(F.greatest(last_in, last_out)).alias("clocked_in"),
+        last_in.alias("last_in"),
+        last_out.alias("last_out"),
+        F.min(latest_then_lowest)["last_file"].alias("last_file"),
+        F.max("batch").alias("batch"),
+    )
 
 
-def update_presence_board(stream: DataFrame, store: Store, run_date: date) -> None:
-    """Move the board on by the time of the punches, whatever the order of their arrival.
+def update_presence_board(update: Update, landed: DataFrame, number: int, run_date: date) -> None:
+    """Add each employee's latest movements in a batch.
 
     Punches dated after the run date come from wrong clocks, and would freeze an employee's line.
     """
     flag, time = F.col("io_flag"), F.col("attendance_date_time")
     movements = (
-        stage_punches(stream)
+        stage_punches(landed)
         .where(flag.isin(rules.IN, rules.OUT) & (F.col("attendance_date") <= F.lit(run_date)))
         .select(
             "employee_code",
             F.when(flag == rules.IN, time).alias("last_in"),
             F.when(flag == rules.OUT, time).alias("last_out"),
             F.col("file_name1").alias("last_file"),
+            F.lit(number).alias("batch"),
         )
     )
-
-    def handle(update: Update, arrived: DataFrame, number: int) -> None:
-        last_in, last_out, file = F.max("last_in"), F.max("last_out"), F.col("last_file")
-        latest_then_lowest = F.struct(-elapsed(F.greatest("last_in", "last_out")), file.isNull(), file)
-        board = (
-            update.read(PRESENCE_BOARD)
-            .unionByName(arrived.withColumn("batch", F.lit(number)), allowMissingColumns=True)
-            .groupBy("employee_code")
-            .agg(
-                last_in.eqNullSafe(F.greatest(last_in, last_out)).alias("clocked_in"),
-                last_in.alias("last_in"),
-                last_out.alias("last_out"),
-                F.min(latest_then_lowest)["last_file"].alias("last_file"),
-                F.max("batch").alias("batch"),
-            )
-        )
-        update.replace(PRESENCE_BOARD, board)
-
-    catch_up(movements, store, PRESENCE_BOARD.name, handle)
+    _add_partials(update, PRESENCE_BOARD, movements, fold_board)
 
 
 def stream_presence_board(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, run_date: date = AS_OF
 ) -> DataFrame:
     """Keep a board of who is clocked in or out, and since when."""
-    store = Store(spark, store_dir)
-    job = partial(update_presence_board, store=store, run_date=run_date)
-    feed(job, Tables(spark, data_dir), live=bool(store_dir))
-    return store.read(PRESENCE_BOARD).drop("batch")
+    store, handle = Store(spark, store_dir), partial(update_presence_board, run_date=run_date)
+    StreamJob(PRESENCE_BOARD.name, handle).catch_up(Tables(spark, data_dir).landing, store)
+    return fold_board(store.read(PRESENCE_BOARD)).drop("batch")
+
+
+def _swipe_sums() -> list[Column]:
+    return [F.sum(name).alias(name) for name in ("swipes", "in_swipes", "out_swipes")]
+
+
+def fold_volume(partials: DataFrame) -> DataFrame:
+    """One row per unit and window of `PUNCH_VOLUME`."""
+    return partials.groupBy("master_ou", "window_start").agg(*_swipe_sums(), F.max("batch").alias("batch"))
 
 
-def update_punch_volume(stream: DataFrame, store: Store, assignments: DataFrame) -> None:
-    """Add the punches that have arrived to the sliding windows of their units.
+def update_punch_volume(update: Update, landed: DataFrame, number: int, assignments: DataFrame) -> None:
+    """Add the punches of a batch to the sliding windows of their units.
 
     Swipes are counted per quarter of an hour first; only those counts are repeated per window.
     """
-    sums = [F.sum(name).alias(name) for name in ("swipes", "in_swipes", "out_swipes")]
     quarter, flag = F.col("quarter"), F.col("io_flag")
     first_quarters = F.sequence(quarter - (WINDOW_LENGTH // WINDOW_SLIDE - 1), quarter)
-    swipes = stage_punches(stream).select(
-        *EMPLOYEE_DAY, flag, slot_number(F.col("attendance_date_time"), WINDOW_SLIDE).alias("quarter")
-    )
-
-    def handle(update: Update, rows: DataFrame, number: int) -> None:
-        arrived = update.hold(
-            rows.groupBy(*EMPLOYEE_DAY, "quarter")
-            .agg(
-                F.count("*").alias("swipes"),
-                F.count_if(flag == rules.IN).alias("in_swipes"),
-                F.count_if(flag == rules.OUT).alias("out_swipes"),
-            )
-            .transform(join_assignment, assignments)
-            .groupBy("master_ou", "quarter")
-            .agg(*sums)
-            .withColumn("quarter", F.explode(first_quarters))
-            .withColumns({"window_start": slot_start(quarter, WINDOW_SLIDE), "batch": F.lit(number)})
-        )
-        periods = PUNCH_VOLUME.periods_of(arrived.select(F.col("window_start").cast("date")))
-        windows = (
-            update.read(PUNCH_VOLUME, periods)
-            .unionByName(arrived.drop("quarter"))
-            .groupBy("master_ou", "window_start")
-            .agg(*sums, F.max("batch").alias("batch"))
+    arrived = (
+        stage_punches(landed)
+        .groupBy(*EMPLOYEE_DAY, slot_number(F.col("attendance_date_time"), WINDOW_SLIDE).alias("quarter"))
+        .agg(
+            F.count("*").alias("swipes"),
+            F.count_if(flag == rules.IN).alias("in_swipes"),
+            F.count_if(flag == rules.OUT).alias("out_swipes"),
         )
-        update.replace(PUNCH_VOLUME, windows, periods)
-
-    catch_up(swipes, store, PUNCH_VOLUME.name, handle)
+        .transform(join_assignment, assignments)
+        .groupBy("master_ou", "quarter")
+        .agg(*_swipe_sums())
+        .withColumn("quarter", F.explode(first_quarters))
+        .withColumns({"window_start": slot_start(quarter, WINDOW_SLIDE), "batch": F.lit(number)})
+    )
+    _add_partials(update, PUNCH_VOLUME, arrived, fold_volume)
 
 
 def stream_punch_volume(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Count swipes per unit in one-hour windows of punch time that start every quarter hour."""
     tables, store = Tables(spark, data_dir), Store(spark, store_dir)
-    job = partial(update_punch_volume, store=store, assignments=tables.assignments)
-    feed(job, tables, live=bool(store_dir))
-    return store.read(PUNCH_VOLUME).drop("batch")
+    handle = partial(update_punch_volume, assignments=tables.assignments)
+    StreamJob(PUNCH_VOLUME.name, handle).catch_up(tables.landing, store)
+    return fold_volume(store.read(PUNCH_VOLUME)).drop("batch")

@@ -95,9 +95,10 @@ class PlainJob:
             time < start + (HOUR if is_out else -HOUR) for start, _ in timed_shifts(day)
         )
 
-    def measure(self, key, time_in, time_out):
+    def measure(self, key, time_in, time_out, is_punched):
         start, end, length, tolerance = self.hours(*key)
-        out = None if time_in and time_out and time_out < time_in else time_out
+        closes_nothing = self.policy.punch_direction and time_in and time_out and time_out < time_in
+        out = None if closes_nothing else time_out
         regular = self.minutes(time_in, out or time_in) if time_in else None
         overtime = regular - length if None not in (regular, length) and regular > length else None
         late = early = None
@@ -113,10 +114,12 @@ class PlainJob:
         if key[2] in self.holidays:
             regular, overtime = 0, regular
         status = "EXMO" if out in (None, time_in) else "EXOK" if time_in else "EXMI"
-        return time_in, time_out, self.shift(*key), regular, overtime, late, early, status
+        if not (is_punched or time_in or out):
+            status = "EXOK" if self.shift(*key) in (None, "OFF") or key[2] in self.holidays else "EXAB"
+        return time_in, out, self.shift(*key), regular, overtime, late, early, status
 
     def days(self, punches):
-        """The measured values of each work day of some punches, by unit, employee and date."""
+        """The measured values of the reopened days by unit, employee and date, and the mended days."""
         punched, ins, outs = set(), defaultdict(set), defaultdict(set)
         for employee, day, time, flag, _ in punches:
             key = (employee, day - ONE_DAY * self.ends_a_night(employee, day, time, flag == "OUT"))
@@ -124,30 +127,41 @@ class PlainJob:
             for times, direction in ((ins, "IN"), (outs, "OUT")):
                 if flag == direction or not self.policy.punch_direction:
                     times[key].add(time)
-        for _, code, day, time_in, time_out, *_ in self.stored:
+        trades = []
+        for unit, code, day, time_in, time_out, *_ in self.stored:
             employee = trimmed(code)
-            if day and self.ends_a_night(employee, day, time_in):
-                whole_row = self.ends_a_night(employee, day, time_out)
-                outs[employee, day - ONE_DAY].add(time_out if whole_row else time_in)
-                time_in, time_out = None if whole_row else time_out, None
+            morning = {time for time in (time_in, time_out) if day and self.ends_a_night(employee, day, time)}
+            if morning:
+                if unit is not None and unit in self.units(employee, day):
+                    ins[employee, day - ONE_DAY] |= morning - {max(morning)}
+                    outs[employee, day - ONE_DAY].add(max(morning))
+                    trades.append({(employee, day - ONE_DAY), (employee, day)})
+                time_in, time_out = max({time_in, time_out} - morning - {None}, default=None), None
             ins[employee, day].add(time_in)
             outs[employee, day].add(time_out)
-        return {
-            (unit, *key): self.measure(
-                (unit, *key), min(ins[key] - {None}, default=None), max(outs[key] - {None}, default=None)
-            )
-            for key in punched
+        mended = set()
+        while chained := [trade for trade in trades if trade & (punched | mended) and not trade <= mended]:
+            mended.update(*chained)
+        bounds = {
+            key: (min(ins[key] - {None}, default=None), max(outs[key] - {None}, default=None))
+            for key in punched | mended
+        }
+        days = {
+            (unit, *key): self.measure((unit, *key), *times, key in punched)
+            for key, times in bounds.items()
             for unit in self.units(*key)
         }
+        return days, mended
 
     def timesheet(self):
         """The multiset of rows after one run, in the columns of the timesheet summary."""
-        days = self.days([row for row in self.usable if row[4] not in self.failed_files])
+        days, mended = self.days([row for row in self.usable if row[4] not in self.failed_files])
         rows = []
         for unit, code, day, *old in self.stored:
             new = old if unit is None else days.get((unit, trimmed(code), day), old)
             filled = [before if after is None else after for before, after in zip(old, new, strict=True)]
-            rows.append((unit, code, day, *(new if self.policy.overwrite_stale else filled)))
+            overwrites = self.policy.overwrite_stale or (trimmed(code), day) in mended
+            rows.append((unit, code, day, *(new if overwrites else filled)))
         keys = {(unit, trimmed(code), day) for unit, code, day, *_ in rows if unit is not None}
         rows += [(*key, *values) for key, values in days.items() if key not in keys]
         if self.policy.seed_absences:

@@ -1,6 +1,8 @@
 """The models: accuracy on held-out rows, no peeking at what they predict, and repeatability."""
 
+from collections import Counter
 from datetime import date, timedelta
+from statistics import mean, median, mode
 
 import numpy as np
 import pytest
@@ -22,12 +24,49 @@ MODELS = {
 }
 
 
+def naive_guesses(spark, model, data_dir, rows):
+    """What the baseline says for each row of a model's result, worked out from the tables."""
+    if model is absence.predict_absence:
+        record = run_statement("attendance_record", data_dir)[1].elements()
+        return [mean(absent for _, _, day, _, absent in record if day < date(2024, 4, 1))] * len(rows)
+    if model is absence.forecast_daily_attendance:
+        came = run_statement("attended_days", data_dir)[1]
+        rostered = {row[:3] for row in run_statement("roster_entries", data_dir)[1]}
+        turnout = Counter(
+            (unit, day.weekday())
+            for unit, code, day in rostered
+            if (code, day) in came and date(2024, 4, 10) <= day <= date(2024, 4, 16)
+        )
+        return [turnout[unit, day.weekday()] for unit, day, *_ in rows]
+    past = Tables(spark, data_dir).timesheet.where("tmsht_to_date > tmsht_from_date AND tmsht_date < '2024-01-29'")
+    if model is gaps.infer_missing_shift:
+        return [mode(shift.rstrip(" ") for (shift,) in rows_of(past, "shift") if shift is not None)] * len(rows)
+    times = rows_of(past, "tmsht_from_date", "tmsht_to_date")
+    return [median((end - start) // timedelta(minutes=1) for start, end in times)] * len(rows)
+
+
+def mean_error(truths, guesses):
+    """Squared for chances, absolute for amounts, and the share of misses for codes."""
+
+    def loss(truth, guess):
+        if isinstance(truth, str):
+            return truth != guess
+        return (truth - guess) ** 2 if isinstance(truth, bool) else abs(truth - guess)
+
+    return mean(loss(truth, guess) for truth, guess in zip(truths, guesses, strict=True) if truth is not None)
+
+
 @pytest.mark.parametrize("model", MODELS)
 def test_a_model_beats_its_baseline_and_repeats_itself(spark, medium_dir, store_dir, settings, model):
     predictions = rows_of(model(spark, medium_dir, store_dir))
+    *_, truths, guesses = zip(*predictions, strict=True)
+    error = mean_error(truths, guesses)
+    baseline_error = mean_error(truths, naive_guesses(spark, model, medium_dir, predictions))
+    assert 0 < error <= MODELS[model][0] * baseline_error
+
     scores = Store(spark, store_dir).read(MODEL_SCORES).first()
     assert scores.scored_rows > 200
-    assert 0 < scores.error <= MODELS[model][0] * scores.baseline_error
+    assert (scores.error, scores.baseline_error) == pytest.approx((error, baseline_error), rel=1e-3)
 
     settings({"spark.sql.shuffle.partitions": "3", "spark.sql.adaptive.enabled": "false"})
     assert rows_of(model(spark, medium_dir)) == predictions

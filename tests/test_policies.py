@@ -9,12 +9,12 @@ import pytest
 from shiftbook.config import CORRECTED, STANDARD, Policy
 from shiftbook.operators.days import measure_days
 from shiftbook.operators.punches import stage_punches
+from shiftbook.plans.impact import rule_change_impact
 from shiftbook.plans.timesheet_job import process_corrected_rules, process_punch_batch
-from shiftbook.reports.blind_spots import rule_change_impact
 from shiftbook.schemas import MEASURES, TIMESHEET_SUMMARY
 from shiftbook.sources.tables import Tables
 from tests.builders import DAY, UNIT, add_rows, at, bag, punch, rostered, rows_of, staffed, stored
-from tests.plain_job import PlainJob
+from tests.plain_job import PlainJob, trimmed
 
 NEXT, THIRD = DAY + timedelta(1), DAY + timedelta(2)
 RESULT = [*MEASURES, "exception_status"]
@@ -109,15 +109,55 @@ def test_nights_count_for_the_date_they_began_in_any_order_of_files(spark, table
     assert bag(file_by_file, *SUMMARY) == bag(at_once, *SUMMARY)
 
 
-def test_nights_that_the_standard_rules_cut_are_mended_when_reopened(spark, tables):
+NIGHT_TIMES = ["tmsht_date", "tmsht_from_date", "tmsht_to_date", "regular_hours", "exception_status"]
+
+
+def test_a_stored_morning_reaches_the_night_before_although_that_has_no_new_punch(spark, tables):
     folder = tables(
-        punches=[punch("A", "02:00", "BRK", NEXT), TWO_NIGHTS[3]],
+        punches=[TWO_NIGHTS[3]],
         timesheet=[stored("A", "22:20", "22:20"), stored("A", "06:00", "22:00", NEXT)],
         **nights("NGT", "NGT", "OFF"),
     )
     assert rows_of(process_corrected_rules(spark, folder), "tmsht_date", *RESULT) == MEASURED_NIGHTS
 
 
+@pytest.mark.parametrize("policy", [CORRECTED, Policy(overnight_shifts=True)])
+def test_a_stored_morning_leaves_its_row_although_that_has_no_new_punch(spark, tables, policy):
+    cut = stored("A", "06:00", "22:00", NEXT, regular_hours=960)
+    folder = tables(punches=[TWO_NIGHTS[0]], timesheet=[cut], **nights("NGT", "NGT", "OFF"))
+    assert rows_of(process_punch_batch(spark, folder, policy=policy), *NIGHT_TIMES) == [
+        (DAY, at("22:20"), at("06:00", NEXT), 460, "EXOK"),
+        (NEXT, at("22:00", NEXT), None, 0, "EXMO"),
+    ]
+
+
+@pytest.mark.parametrize(("length", "punched"), [(5, 2), (20, 0)])
+def test_one_punch_mends_a_whole_run_of_cut_nights_and_no_other(spark, tables, length, punched):
+    days = [DAY + timedelta(offset) for offset in range(length + 3)]
+    first, *middle, last, other_evening, other_morning = days
+    folder = tables(
+        punches=[punch("A", "23:00", "BRK", days[punched])],
+        timesheet=[
+            *[stored("A", "22:00", "22:00", day) for day in (first, other_evening)],
+            *[stored("A", "06:00", "22:00", day) for day in middle],
+            *[stored("A", "06:00", "06:00", day) for day in (last, other_morning)],
+        ],
+        **nights(*["NGT"] * length, "OFF", "NGT", "OFF"),
+    )
+    assert rows_of(process_corrected_rules(spark, folder), *NIGHT_TIMES) == [
+        *[(day, at("22:00", day), at("06:00", day + timedelta(1)), 480, "EXOK") for day in days[:length]],
+        (last, None, None, None, "EXOK"),
+        (other_evening, at("22:00", other_evening), at("22:00", other_evening), None, None),
+        (other_morning, at("06:00", other_morning), at("06:00", other_morning), None, None),
+    ]
+
+
+def test_no_corrected_row_has_its_out_before_its_in(spark, small_dir):
+    reversed_times = "tmsht_to_date < tmsht_from_date"
+    before = bag(Tables(spark, small_dir).timesheet.where(reversed_times))
+    assert bag(process_corrected_rules(spark, small_dir).where(reversed_times)) <= before
+
+
 def test_direction_divides_a_night_from_the_morning_shift_after_it(spark, tables):
     morning = [("05:55", "IN"), ("06:03", "OUT"), ("14:00", "OUT")]
     punches = [TWO_NIGHTS[0]] + [punch("A", time, flag, NEXT) for time, flag in morning]
@@ -153,12 +193,21 @@ def test_all_corrections_together_agree_with_the_plain_job(spark, request, folde
     assert bag(process_corrected_rules(spark, data_dir), *SUMMARY) == expected
 
 
-def test_the_impact_report_adds_up_the_plain_jobs_days(spark, awkward_dir):
-    totals = defaultdict(lambda: [0] * 6)
+def test_the_impact_report_adds_up_the_plain_jobs_timesheets(spark, awkward_dir):
+    totals = defaultdict(lambda: [0] * 7)
     for label, policy in {"standard": STANDARD, "proposed": CORRECTED}.items():
-        job = PlainJob(spark, awkward_dir, policy)
-        for (unit, _, day), (*_, regular, overtime, late, early, status) in job.days(job.usable).items():
-            sums = totals[unit, day.replace(day=1), label]
-            for place, value in enumerate([1, status != "EXOK", regular, overtime, late, early]):
+        for unit, _, day, _, _, _, *measures, status in PlainJob(spark, awkward_dir, policy).timesheet().elements():
+            sums, status = totals[unit, day and day.replace(day=1), label], trimmed(status)
+            for place, value in enumerate([1, status not in (None, "EXOK"), status == "EXAB", *measures]):
                 sums[place] += value or 0
     assert bag(rule_change_impact(spark, awkward_dir)) == {(*key, *sums): 1 for key, sums in totals.items()}
+
+
+def test_the_impact_report_shows_absences_and_cleared_lateness(spark, tables):
+    folder = tables(
+        punches=[punch("A", "09:00")],
+        timesheet=[stored("A", "18:00", "18:00", late_hours=540)],
+        **staffed("A", "stayed away"),
+    )
+    impact = rule_change_impact(spark, folder, Policy(seed_absences=True, overwrite_stale=True))
+    assert rows_of(impact, "rules", "absent_days", "late_minutes") == [("proposed", 1, 0), ("standard", 0, 540)]

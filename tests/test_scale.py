@@ -3,13 +3,16 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from shiftbook.catalog import entry_points
 from shiftbook.operators.days import measure_days
 from shiftbook.operators.punches import stage_punches
 from shiftbook.plans import steps
 from shiftbook.plans.recompute import find_corrections
 from shiftbook.plans.replay import file_visits, keep_stale_lateness
+from shiftbook.plans.timesheet_job import process_punch_batch
 from shiftbook.reports.blind_spots import missed_punch_worklist
 from shiftbook.reports.buddy_punching import find_buddy_pairs
 from shiftbook.reports.timesheet_audit import timesheet_integrity_audit
@@ -38,6 +41,62 @@ def test_filters_and_columns_reach_the_scans(spark, small_dir, capsys):
     assert plan.count("punches.parquet") == plan.count("timesheet.parquet") == 1
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "prior_timesheet",
+        "bound_candidates",
+        "first_in_last_out",
+        "bounded_work_days",
+        "roster_shift",
+        "override_shift",
+        "resolve_shift",
+        "daily_measures",
+        "holiday_overtime",
+        "merge_matched",
+        "merge_inserted",
+        "early_leavers",
+    ],
+)
+def test_history_is_read_only_on_the_punched_dates(spark, hot_dir, capsys, name):
+    assert_pruned(plan_of(entry_points()[name](spark, hot_dir), capsys, "formatted"))
+
+
+def assert_pruned(plan):
+    scans = re.findall(r"/(?:timesheet|roster)\.parquet\]\n(.*)", plan)
+    assert scans and all(re.search(rf"PushedFilters.*\((tmsht|schedule)_date,{DAY}\)", scan) for scan in scans)
+
+
+def test_a_good_batch_is_scanned_once_and_reduced_before_any_shuffle(spark, hot_dir, settings, capsys, monkeypatch):
+    settings(AS_IF_LARGE)
+    plans, write = [], DataFrameWriter.parquet
+
+    def explain_and_write(writer, path):
+        plans.append(plan_of(writer._df, capsys, "formatted"))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
+    process_punch_batch(spark, hot_dir)
+
+    [reading] = [plan for plan in plans if "attendance_time:string" in plan]
+    steps_from_the_scan = re.findall(r"^\(\d+\) (Scan|\w*Aggregate|Exchange|\w*Join)", reading, re.MULTILINE)
+    assert steps_from_the_scan == ["Scan", "HashAggregate", "Exchange", "HashAggregate"]
+    assert_pruned(next(plan for plan in plans if "roster.parquet" in plan))
+
+
+@pytest.mark.parametrize(
+    ("name", "shuffles"), [("in_out_intervals", 2), ("net_time_and_breaks", 5), ("peak_presence", 9)]
+)
+def test_presence_reports_keep_their_number_of_shuffles(spark, hot_dir, settings, capsys, name, shuffles):
+    settings(AS_IF_LARGE)
+    assert plan_of(entry_points()[name](spark, hot_dir), capsys).count("Exchange ") == shuffles
+
+
+def test_nights_meet_one_row_per_employee_and_date(spark, hot_dir, capsys):
+    plan = plan_of(entry_points()["overnight_shift_days"](spark, hot_dir), capsys)
+    assert re.search(r"HashAggregate\(keys=\[employee_code#\w+, attendance_date#\w+\], functions=\[partial_min", plan)
+
+
 def test_the_roster_is_not_broadcast_however_small_its_file(spark, small_dir, capsys):
     plan = plan_of(steps.roster_shift(spark, small_dir), capsys)
     assert re.search(r"SortMergeJoin \[master_ou#\w+, employee_code#\w+, attendance_date#\w+\]", plan)

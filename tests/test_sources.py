@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from shiftbook import schemas
 from shiftbook.sources.folders import CHECKPOINT_SETTING, materialise, scratch_folder
+from shiftbook.sources.parquet import SchemaMismatch, read_table
 from shiftbook.sources.store import UNDATED, Store, Table
-from shiftbook.sources.tables import SchemaMismatch, read_table
 from tests.builders import rows_of
 
 NOTES = Table("notes", schemas.columns(text=schemas.TEXT, day=schemas.DATE), dated_by="day")

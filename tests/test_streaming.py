@@ -6,13 +6,17 @@ from datetime import timedelta
 import pytest
 
 from shiftbook.catalog import entry_points
+from shiftbook.plans.batch import LEDGER
+from shiftbook.plans.loading import load_punch_exports
 from shiftbook.sources.store import Store, Update
-from shiftbook.sources.tables import FAILURES
+from shiftbook.sources.tables import FAILURES, Tables
+from shiftbook.streaming import totals
 from shiftbook.streaming.alerts import stream_late_arrivals, stream_missed_out_alerts
 from shiftbook.streaming.archive import ARCHIVE_QUARANTINE, stream_clean_punches
+from shiftbook.streaming.runner import StreamJob
 from shiftbook.streaming.sessions import stream_work_sessions
 from shiftbook.streaming.timesheet import stream_timesheet
-from shiftbook.streaming.totals import LIVE_DAYS, stream_first_in_last_out, stream_presence_board
+from shiftbook.streaming.totals import LIVE_DAYS, fold_days, stream_first_in_last_out, stream_presence_board
 from tests.awkward import awkward_tables
 from tests.builders import DAY, add_rows, at, bag, punch, rows_of, run_statement, staffed
 
@@ -42,11 +46,32 @@ def test_each_batch_marks_the_days_it_changed(spark, live, store_dir):
     land(punch("A", "18:00"), punch("B", "09:00"), punch("C", "09:00", day="2038-01-19"))
     land(punch("A", "09:00"))
     land()
-    assert rows_of(Store(spark, store_dir).read(LIVE_DAYS), "employee_code", "worked_minutes", "batch") == [
-        ("A", 540, 2),
-        ("B", 0, 1),
-        ("C", 0, 1),
-    ]
+    days = fold_days(Store(spark, store_dir).read(LIVE_DAYS))
+    assert rows_of(days, "employee_code", "worked_minutes", "batch") == [("A", 540, 2), ("B", 0, 1), ("C", 0, 1)]
+
+
+def test_loaded_punches_are_streamed_and_the_journal_holds_only_paths(spark, tables):
+    folder = tables(punches=[punch("A", "09:00")], punch_exports=[("b.csv", f"A,{DAY},12:00,OUT")])
+    stream_first_in_last_out(spark, folder, folder)
+    load_punch_exports(spark, folder, folder)
+    assert rows_of(stream_first_in_last_out(spark, folder, folder), "punch_count") == [(2,)]
+
+    add_rows(folder, "punch_exports", [("c.csv", f"A,{DAY},18:00,OUT")])
+    load_punch_exports(spark, folder, folder)
+    assert rows_of(stream_first_in_last_out(spark, folder, folder), "punch_count") == [(3,)]
+    journal = spark.read.parquet(f"{folder}/streams/live_days/journal")
+    assert (journal.columns, journal.count()) == (["path", "size", "modified", "intake"], 3)
+
+
+def test_a_backlog_is_cut_into_bounded_batches_whose_partials_get_folded(spark, tables, store_dir, monkeypatch):
+    monkeypatch.setattr(totals, "MAX_PARTIALS", 2)
+    folder, store = tables(punches=[punch("A", "09:00")]), Store(spark, store_dir)
+    for hour in (10, 11, 12):
+        add_rows(folder, "punches", [punch("A", f"{hour}:00")])
+    StreamJob("days", totals.update_live_days, batch_bytes=1).catch_up(Tables(spark, folder).landing, store)
+
+    assert rows_of(store.read(LIVE_DAYS), "batch", "punch_count") == [(3, 3), (4, 1)]
+    assert rows_of(fold_days(store.read(LIVE_DAYS)), "worked_minutes", "punch_count") == [(180, 4)]
 
 
 def test_a_file_that_was_written_long_before_it_lands_still_counts(spark, tables, store_dir):
@@ -112,24 +137,46 @@ def test_files_that_are_delivered_twice_change_the_timesheet_once(spark, live, s
     assert bag(land(*delivery)) == bag(land(*delivery))
     assert Store(spark, store_dir).read(FAILURES).count() == 1
 
-    completed = land(punch("A", "09:00", file="b.csv"))
+    ledger = rows_of(Store(spark, store_dir).read(LEDGER), "file_name1", "outcome")
+    assert ledger == [("a.csv", "merged"), ("a.csv", "skipped"), ("bad.csv", "failed"), ("bad.csv", "skipped")]
+
+    completed = land(punch("A", "09:00", file="a.csv"))
     assert rows_of(completed, "regular_hours", "late_hours") == [(540, 540)]
 
 
-@pytest.mark.parametrize("name", ["stream_first_in_last_out", "stream_punch_volume", "stream_work_sessions"])
+@pytest.mark.parametrize("name", [name for name in entry_points() if name.startswith("stream_")])
 def test_a_stop_before_publishing_loses_and_repeats_nothing(spark, tables, store_dir, monkeypatch, name):
     rows, job = awkward_tables(seed=2), entry_points()[name]
     punches = rows.pop("punches")
-    folder = tables(punches=punches[::3], **rows)
+    names = list(dict.fromkeys(row[4] for row in punches))
+    first, second, third = ([row for row in punches if row[4] in names[turn::3]] for turn in range(3))
+    folder = tables(punches=first, **rows)
     job(spark, folder, store_dir)
 
     def stop(update):
         raise OSError("stopped")
 
-    add_rows(folder, "punches", punches[1::3])
+    add_rows(folder, "punches", second)
     with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
         patch.setattr(Update, "publish", stop)
         job(spark, folder, store_dir)
 
-    add_rows(folder, "punches", punches[2::3])
-    assert bag(job(spark, folder, store_dir)) == run_statement(name, folder)[1]
+    add_rows(folder, "punches", third)
+    columns, expected = run_statement("streamed_timesheet" if job is stream_timesheet else name, folder)
+    assert bag(job(spark, folder, store_dir), *columns) == expected
+
+
+def test_a_stop_between_the_batches_of_a_first_start_repeats_none(spark, awkward_dir, store_dir, monkeypatch):
+    publish = Update.publish
+
+    def publish_then_stop(update):
+        publish(update)
+        raise OSError("stopped")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+        patch.setattr(Update, "publish", publish_then_stop)
+        stream_first_in_last_out(spark, awkward_dir, store_dir)
+
+    days = stream_first_in_last_out(spark, awkward_dir, store_dir)
+    assert bag(days) == run_statement("stream_first_in_last_out", awkward_dir)[1]
+    assert set(bag(Store(spark, store_dir).read(LIVE_DAYS), "batch")) == {(1,), (2,), (3,)}
