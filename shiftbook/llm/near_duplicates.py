@@ -7,19 +7,22 @@
    enough links to span its groups. A circle too large for a task is cut into tiles that each hold
    the leader, which is enough to join a crowd of close copies in one linear pass.
 4. Large-star and small-star steps turn the links into components.
-5. Members of a large circle that are still outside its main component are then tried against all its
-   other members, tile by tile, so that cutting a circle loses no link.
+5. Cutting a circle must lose no link. Most members of a large one, such as texts that only share a
+   footer, have too many shingles that no other component has, which another linear pass proves.
+   Of the rest, those outside the main component are tried against all others, tile by tile.
 """
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from shiftbook.llm.arrays import bytes_of
+from shiftbook.llm.arrays import bytes_of, counted, list_array, owners_of, run_edges
 from shiftbook.llm.corpus import distinct_documents
 from shiftbook.llm.minhash import MINIMUM, Similarity
 from shiftbook.llm.tasks import Columns, map_groups, map_partitions, numbers, readable, sliced, store
@@ -30,6 +33,12 @@ from shiftbook.sources.folders import Location, scratch_folder
 # A document weighs 1 in a tile, or more if it has more shingles than this.
 _SHINGLES_PER_WEIGHT = 2048
 
+# Shingles are matched up in groups of about this many.
+_SHINGLES_PER_GROUP = 1 << 20
+
+# A shingle that more documents of one slice hold is taken to be shared, and travels once for all of them.
+_MAX_HOLDERS = 4
+
 _TILE = ["leader", "row", "column"]
 
 
@@ -59,14 +68,17 @@ def _originals(sketches: DataFrame) -> DataFrame:
 
 
 def _circles(sketches: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each document, with its ``weight``, once for every ``leader`` of a bucket that it shares."""
+    """Each document, with its size, once for every ``leader`` of a bucket that it shares."""
     width = similarity.band_rows * MINIMUM.itemsize
     bands = [F.xxhash64(F.lit(n), F.substring("signature", n * width + 1, width)) for n in range(similarity.bands)]
-    weight = F.greatest(F.col("n_shingles") / _SHINGLES_PER_WEIGHT, F.lit(1.0)).alias("weight")
-    entries = sketches.select("doc_id", weight, F.explode(F.array(*bands)).alias("bucket"))
+    entries = sketches.select("doc_id", "n_shingles", F.explode(F.array(*bands)).alias("bucket"))
     buckets = entries.groupBy("bucket").agg(F.min("doc_id").alias("leader"), F.count("*").alias("members"))
     shared = splittable(buckets.where(F.col("members") > 1).drop("members"))
-    return entries.join(shared, "bucket").select("leader", "doc_id", "weight").distinct()
+    return entries.join(shared, "bucket").select("leader", "doc_id", "n_shingles").distinct()
+
+
+def _total_weight() -> Column:
+    return F.sum(F.greatest("n_shingles", F.lit(_SHINGLES_PER_WEIGHT))) / _SHINGLES_PER_WEIGHT
 
 
 def _block_count(weight: Column, tile_size: int) -> Column:
@@ -92,13 +104,57 @@ def _first_tiles(circles: DataFrame, large: DataFrame) -> DataFrame:
     )
 
 
+def _own_shingles(members: DataFrame, contents: DataFrame, similarity: Similarity) -> DataFrame:
+    """For members, a lower bound on their ``own`` shingles, which no member of another component holds."""
+    holders = members.select("doc_id", "n_shingles", "component").distinct()
+    groups = math.ceil(holders.agg(F.sum("n_shingles")).first()[0] / _SHINGLES_PER_GROUP)
+    lists = {"shingle": "long", "doc_id": "long", "component": "long", "is_rare": "boolean"}
+
+    def deal_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in sliced(batches, "text"):
+            sets = similarity.shingle_sets(batch["text"])
+            shingles, owners = np.concatenate(sets), owners_of(np.array(list(map(len, sets))))
+            order = np.argsort(shingles)
+            runs = run_edges(shingles[order])
+            is_rare = np.repeat(np.diff(runs) <= _MAX_HOLDERS, np.diff(runs))
+            is_sent = is_rare.copy()
+            is_sent[runs[:-1]] = True
+            shingles, owners = shingles[order[is_sent]], owners[order[is_sent]]
+            group = (shingles >> 32) * groups >> 32
+            edges, (doc_ids, components) = run_edges(group), numbers(batch, "doc_id", "component")
+            values = shingles.view(np.int64), doc_ids[owners], components[owners], is_rare[is_sent]
+            yield {"group": group[edges[:-1]]} | {name: list_array(each, edges) for name, each in zip(lists, values)}
+
+    def count_own(group: pa.Table) -> Columns:
+        entries = pa.table({name: pc.list_flatten(group[name]) for name in lists}).sort_by("shingle")
+        shingles, doc_ids, components, is_rare = numbers(entries, *lists)
+        runs = run_edges(shingles)
+        agrees = is_rare & (components == np.repeat(components[runs[:-1]], np.diff(runs)))
+        doc_ids, own = counted(doc_ids[np.repeat(np.logical_and.reduceat(agrees, runs[:-1]), np.diff(runs))])
+        return {"doc_id": doc_ids, "own": own}
+
+    texts = holders.join(contents, "doc_id").select("doc_id", "component", "text")
+    schema = ", ".join(["group long", *(f"{name} array<{kind}>" for name, kind in lists.items())])
+    counts = map_groups(map_partitions(texts, deal_shingles, schema), ["group"], count_own, "doc_id long, own long")
+    return counts.groupBy("doc_id").agg(F.sum("own").alias("own"))
+
+
+def _still_linkable(members: DataFrame, own_shingles: DataFrame, percent: int) -> DataFrame:
+    """The members that could reach the threshold with the smallest of their circle, given what they share."""
+    size, shared = F.col("n_shingles"), F.col("n_shingles") - F.zeroifnull("own")
+    open_to_others = members.join(own_shingles, "doc_id", "left").where(100 * shared >= percent * size)
+    smallest = open_to_others.groupBy("leader").agg(F.min(size).alias("smallest"))
+    least_union = size + F.col("smallest") - shared
+    return open_to_others.join(splittable(smallest), "leader").where(100 * shared >= percent * least_union)
+
+
 def _remaining_tiles(members: DataFrame, tile_size: int) -> DataFrame:
     """Tiles in which each member outside its circle's heaviest ``component`` meets every other member.
 
     Outsiders fill the first blocks of a circle and the main component the rest. A tile is a block of
     outsiders, its ``row``, with the same or a later block, its ``column``.
     """
-    weights = members.groupBy("leader", "component").agg(F.sum("weight").alias("weight"))
+    weights = members.groupBy("leader", "component").agg(_total_weight().alias("weight"))
     heaviest = F.max(F.struct("weight", "component"))
     circles = weights.groupBy("leader").agg(
         heaviest["component"].alias("main"),
@@ -164,14 +220,15 @@ def near_duplicate_groups(
         signatures = sketches.select("doc_id", "signature").join(circles, "doc_id", "left_semi")
         contents = store(docs.join(signatures, "doc_id"), scratch)
 
-        sizes = circles.groupBy("leader").agg(_block_count(F.sum("weight"), tile_size).alias("blocks"))
+        sizes = circles.groupBy("leader").agg(_block_count(_total_weight(), tile_size).alias("blocks"))
         large = store(sizes.where(F.col("blocks") > 1), scratch)
         merges = _link_tiles(_first_tiles(circles, large), contents, similarity, scratch)
         groups = _follow(originals.withColumnRenamed("original", "component"), merges)
         if not large.isEmpty():
             crowds = circles.join(splittable(large), "leader", "left_semi")
             members = store(_follow(crowds.withColumn("component", F.col("doc_id")), merges), scratch)
-            tiles = _remaining_tiles(members, tile_size)
+            own = _own_shingles(members, contents, similarity)
+            tiles = _remaining_tiles(store(_still_linkable(members, own, similarity.percent), scratch), tile_size)
             groups = _follow(groups, _link_tiles(tiles, contents, similarity, scratch))
 
         kept = (F.col("doc_id") == F.col("component")).alias("kept")

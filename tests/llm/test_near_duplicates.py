@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from shiftbook.llm import near_duplicates
 from shiftbook.llm.minhash import Similarity
 from shiftbook.llm.near_duplicates import near_duplicate_groups
 from tests.builders import rows_of
@@ -57,3 +58,18 @@ def test_cutting_crowds_into_tiles_loses_no_link(spark, percent):
     chooser.shuffle(texts)
     components = assert_groups(spark, dict(enumerate(texts)), percent, tile_size=8)
     assert 20 < len(set(components.values())) < 200
+
+
+def test_a_common_footer_and_a_crowd_of_copies_need_no_second_comparison(spark, monkeypatch):
+    link_tiles, tiled = near_duplicates._link_tiles, []
+
+    def count_and_link(tiles, *others):
+        tiled.append(tiles.count())
+        return link_tiles(tiles, *others)
+
+    monkeypatch.setattr(near_duplicates, "_link_tiles", count_and_link)
+    original, footer = prose(1, 150), prose(2, 150)
+    copies = [edited(original, [seed], f"e{seed}") for seed in range(100)]
+    footed = [f"{prose(seed, 30)} {footer}" for seed in range(10, 210)]
+    assert len(set(assert_groups(spark, dict(enumerate(copies + footed)), 85, tile_size=8).values())) == 201
+    assert tiled[1] == 0
