@@ -4,12 +4,22 @@ import inspect
 import pkgutil
 from collections.abc import Callable
 from importlib import import_module
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
 from shiftbook import models, plans, reports, streaming
 
 
+def queries_of(module: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """The functions of ``(spark, data_dir)`` in a module."""
+    return {
+        name: member
+        for name, member in vars(module).items()
+        if inspect.isfunction(member) and list(inspect.signature(member).parameters)[:2] == ["spark", "data_dir"]
+    }
+
+
 def entry_points() -> dict[str, Callable[..., DataFrame]]:
     """Every function of ``(spark, data_dir)``, in the order of its package, module and line."""
     modules = [
@@ -17,10 +27,4 @@ def entry_points() -> dict[str, Callable[..., DataFrame]]:
         for package in (plans, reports, streaming, models)
         for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}.")
     ]
-    return {
-        name: member
-        for module in modules
-        for name, member in vars(module).items()
-        if inspect.isfunction(member)
-        and list(inspect.signature(member).parameters)[:2] == ["spark", "data_dir"]
-    }
+    return {name: query for module in modules for name, query in queries_of(module).items()}

@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import fields
 from datetime import date
 
@@ -20,6 +20,7 @@ def _policy(text: str) -> Policy:
 # The options, by the parameter that they set. A command offers those that its function has.
 _OPTIONS = {
     "store_dir": {"help": "output folder, kept from run to run (default: a new one)"},
+    "output_dir": {"help": "folder for the files that the job writes (default: a new one)"},
     "run_date": {"type": date.fromisoformat, "default": date.today(), "help": "default: today"},
     "run_id": {"help": "the id from which those of new rows follow"},
     "start": {"type": date.fromisoformat, "help": "first date to report on or to predict"},
@@ -47,20 +48,30 @@ def _add_command(commands, name: str, function: Callable[..., DataFrame]) -> Non
     command.set_defaults(function=function)
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run the named job or report, and show its first rows or write them all as Parquet."""
-    parser = argparse.ArgumentParser(prog="shiftbook", description="Time and attendance on Spark.")
+def run_command(
+    program: str,
+    description: str,
+    queries: Mapping[str, Callable[..., DataFrame]],
+    arguments: Sequence[str] | None = None,
+) -> None:
+    """Run the query that the arguments name, and show its first rows or write them all as Parquet."""
+    parser = argparse.ArgumentParser(prog=program, description=description)
     commands = parser.add_subparsers(required=True, metavar="NAME")
-    for name, function in entry_points().items():
+    for name, function in queries.items():
         _add_command(commands, name, function)
     options = vars(parser.parse_args(arguments))
     function, output = options.pop("function"), options.pop("output")
 
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("shiftbook").setLevel(logging.INFO)
-    spark = SparkSession.builder.appName(f"shiftbook {function.__name__}").getOrCreate()
+    spark = SparkSession.builder.appName(f"{program} {function.__name__}").getOrCreate()
     result = function(spark, **options)
     if output:
         result.write.parquet(output)
     else:
         result.show()
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run an attendance job or report."""
+    run_command("shiftbook", "Time and attendance on Spark.", entry_points(), arguments)

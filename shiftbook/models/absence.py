@@ -13,7 +13,7 @@ from shiftbook.operators.holidays import flag_holidays
 from shiftbook.operators.punches import stage_punches
 from shiftbook.operators.shifts import planned_days
 from shiftbook.schemas import UNIT_EMPLOYEE
-from shiftbook.sources.folders import materialise
+from shiftbook.sources.folders import Hold, holding, materialise
 from shiftbook.sources.store import Store
 from shiftbook.sources.tables import Tables
 
@@ -52,10 +52,10 @@ def with_history(record: DataFrame) -> DataFrame:
     )
 
 
-def with_climate(record: DataFrame) -> DataFrame:
+def with_climate(record: DataFrame, hold: Hold) -> DataFrame:
     """Add everyone's absence rate over the seven days before, so that risks follow a wave of illness."""
     day = F.col("attendance_date")
-    climate = (
+    climate = hold(
         record.groupBy(day)
         .agg(F.count_if("absent").alias("absences"), F.count("*").alias("days"))
         .withColumn("attendance_date", F.explode(F.sequence(day + 1, day + 7)))
@@ -65,16 +65,16 @@ def with_climate(record: DataFrame) -> DataFrame:
     return record.join(F.broadcast(climate), "attendance_date", "left")  # One row per date.
 
 
-def absence_risks(record: DataFrame, first_day: date) -> DataFrame:
+def absence_risks(record: DataFrame, first_day: date, hold: Hold = materialise) -> DataFrame:
     """The risk of absence on each due day from ``first_day`` on, learnt from those before.
 
     The ``baseline`` is the absence rate of the training days.
     """
-    days = with_climate(materialise(with_history(record)))
+    days = with_climate(hold(with_history(record)), hold)
     is_past = F.col("attendance_date") < F.lit(first_day)
     features = ["absent_last_time", "due_yesterday", "habit", "climate", "shift_yesterday"]
-    model = NestedRates.fit(days.where(is_past), features, F.col("absent"), prior_cases=100)
-    return model.predict(days.where(~is_past), "absence_risk").select(
+    model = NestedRates.fit(days.where(is_past), features, F.col("absent"), prior_cases=100, hold=hold)
+    return model.predict(days.where(~is_past), "absence_risk", hold).select(
         *UNIT_EMPLOYEE,
         F.col("attendance_date").alias("schedule_date"),
         "absent",
@@ -87,12 +87,14 @@ def predict_absence(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, start: date = RISK_FROM
 ) -> DataFrame:
     """Predict, a day ahead, how likely each person due at work from ``start`` on is to stay away."""
-    risks = absence_risks(attendance_record(Tables(spark, data_dir)), start)
-    store = Store(spark, store_dir)
-    return publish_scored(store, "absence_risks", risks, SQUARED_ERROR, "absence_risk", "absent")
+    with holding(spark) as hold:
+        risks = absence_risks(attendance_record(Tables(spark, data_dir)), start, hold)
+        return publish_scored(Store(spark, store_dir), "absence_risks", risks, SQUARED_ERROR, "absence_risk", "absent")
 
 
-def forecast_turnout(rostered: DataFrame, units: DataFrame, first_day: date, days: int = 14) -> DataFrame:
+def forecast_turnout(
+    rostered: DataFrame, units: DataFrame, first_day: date, days: int = 14, hold: Hold = materialise
+) -> DataFrame:
     """Each unit's ``actual`` and ``forecast`` turnout for some days, learnt from those before.
 
     ``rostered`` has every planned day with ``is_holiday`` and ``absent``. The forecast adds up each
@@ -101,17 +103,17 @@ def forecast_turnout(rostered: DataFrame, units: DataFrame, first_day: date, day
     day, came = F.col("attendance_date"), ~F.col("absent")
     unit_day = ["master_ou", "attendance_date"]
     last_day = first_day + timedelta(days - 1)
-    known = materialise(
+    known = hold(
         rostered.where(day <= F.lit(last_day)).withColumns(
             {"working": is_working_shift(F.col("shift_code")), "shift_yesterday": _shift_yesterday()}
         )
     )
     features = ["working", "is_holiday", "shift_yesterday", "shift_code", "master_ou"]
-    model = NestedRates.fit(known.where(day < F.lit(first_day)), features, came, prior_cases=20)
+    model = NestedRates.fit(known.where(day < F.lit(first_day)), features, came, prior_cases=20, hold=hold)
     # Decimals add up exactly, in whatever order the rows come.
     expected = F.sum(F.col("chance").cast("decimal(7,6)")).cast("double")
     turnout = (
-        model.predict(known.where(day >= F.lit(first_day - timedelta(7))), "chance")
+        model.predict(known.where(day >= F.lit(first_day - timedelta(7))), "chance", hold)
         .groupBy(unit_day)
         .agg(F.count_if(came).alias("actual"), expected.alias("forecast"))
     )
@@ -138,5 +140,6 @@ def forecast_daily_attendance(
         attended_days(stage_punches(tables.punches), tables.timesheet),
     )
     units = tables.roster.where(F.col("master_ou").isNotNull()).select("master_ou").distinct()
-    forecast, store = forecast_turnout(rostered, units, start), Store(spark, store_dir)
-    return publish_scored(store, "turnout_forecast", forecast, ABSOLUTE_ERROR, "forecast", "actual")
+    with holding(spark) as hold:
+        forecast, store = forecast_turnout(rostered, units, start, hold=hold), Store(spark, store_dir)
+        return publish_scored(store, "turnout_forecast", forecast, ABSOLUTE_ERROR, "forecast", "actual")

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shiftbook.operators.joins import broadcast_if_small, join_null_safe
-from shiftbook.sources.folders import materialise
+from shiftbook.sources.folders import Hold
 
 
 @dataclass(frozen=True)
@@ -28,15 +28,15 @@ class NestedRates:
     prior_cases: int
 
     @classmethod
-    def fit(cls, training: DataFrame, features: list[str], happened: Column, prior_cases: int) -> Self:
+    def fit(cls, training: DataFrame, features: list[str], happened: Column, prior_cases: int, hold: Hold) -> Self:
         """Count the cases and hits of each finest group. Without any, every rate is 0."""
-        counts = materialise(
+        counts = hold(
             training.groupBy(features).agg(F.count("*").alias("cases"), F.count_if(happened).alias("hits"))
         )
         (overall,) = counts.select(F.sum("hits") / F.sum("cases")).first()
         return cls(features, counts, overall or 0.0, prior_cases)
 
-    def predict(self, rows: DataFrame, name: str) -> DataFrame:
+    def predict(self, rows: DataFrame, name: str, hold: Hold) -> DataFrame:
         """Add the rate of each row's group under ``name``. It is worked out once per group."""
         rates = rows.select(self.features).distinct().withColumn(name, F.lit(self.overall))
         hits, cases = F.zeroifnull("hits"), F.zeroifnull("cases")
@@ -46,7 +46,7 @@ class NestedRates:
             counts = self.counts.groupBy(group).sum("cases", "hits").toDF(*group, "cases", "hits")
             joined = join_null_safe(rates, counts, group, "left")
             rates = joined.withColumn(name, refined).drop("cases", "hits")
-        rates = materialise(rates)
+        rates = hold(rates)
         return join_null_safe(rows, broadcast_if_small(rates, rates), self.features)
 
 

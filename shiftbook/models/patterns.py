@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shiftbook.functions.clock import minute_of_day
 from shiftbook.operators.timesheet import complete_rows
-from shiftbook.sources.folders import materialise
+from shiftbook.sources.folders import Hold, materialise, with_scratch
 from shiftbook.sources.tables import Tables
 
 Centre = tuple[float, float]
@@ -35,14 +35,14 @@ def _clusters(points: DataFrame, centres: Sequence[Centre]) -> DataFrame:
 
 
 def cluster_hours(
-    timesheet: DataFrame, start: Sequence[Centre] = STARTING_CENTRES, iterations: int = 20
+    timesheet: DataFrame, start: Sequence[Centre] = STARTING_CENTRES, iterations: int = 20, hold: Hold = materialise
 ) -> DataFrame:
     """One row per starting centre, with where Lloyd's iterations leave it and the rows it attracts.
 
     Ties go to the first centre, and one without points stays put. The timesheet is read once, into
     counts per pair of minutes; there are at most 1440 x 1440 of those however large it is.
     """
-    points = materialise(
+    points = hold(
         complete_rows(timesheet)
         .groupBy(
             minute_of_day(F.col("tmsht_from_date")).alias("in_minute"),
@@ -66,4 +66,4 @@ def cluster_hours(
 
 def discover_shift_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cluster the stored in and out times into six patterns, to compare with the defined shifts."""
-    return cluster_hours(Tables(spark, data_dir).timesheet)
+    return with_scratch(spark, lambda hold: cluster_hours(Tables(spark, data_dir).timesheet, hold=hold))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shiftbook.operators.joins import splittable
-from shiftbook.sources.folders import Location, materialise, scratch_folder
+from shiftbook.sources.folders import Hold, materialise, scratch_folder
 
 
 def _lowest_neighbours(edges: DataFrame, node: str) -> DataFrame:
@@ -41,12 +41,11 @@ def _are_stars(edges: DataFrame) -> bool:
     return nodes.where((F.col("is_high") == 1) & (F.col("edges") > 1)).isEmpty()
 
 
-def connected_components(edges: DataFrame, folder: Location | None = None) -> DataFrame:
+def connected_components(edges: DataFrame, hold: Hold = materialise) -> DataFrame:
     """Each ``node`` of the edges ``(low, high)`` with its ``component``, the lowest node in reach.
 
     ``low`` must be less than ``high``. The edges are read several times, so they should be stored.
-    Each pass is removed once the next is written. The last one, which the result reads, stays in
-    ``folder``, by default a new shared one.
+    Each pass is removed once the next is written. The last one, which the result reads, goes to ``hold``.
     """
     with ExitStack() as previous:
         passes = 0
@@ -58,7 +57,7 @@ def connected_components(edges: DataFrame, folder: Location | None = None) -> Da
                 previous.push(current.pop_all())
             passes += 1
         if passes:
-            edges = materialise(edges, folder)
+            edges = hold(edges)
     leaves = edges.select(F.col("high").alias("node"), F.col("low").alias("component"))
     centres = leaves.select("component").distinct().withColumn("node", F.col("component"))
     return leaves.unionByName(centres)

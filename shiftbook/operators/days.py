@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from shiftbook.config import STANDARD, Policy
 from shiftbook.functions import rules
+from shiftbook.functions.clock import MINUTES_PER_DAY, minutes_between
 from shiftbook.operators import nights
 from shiftbook.operators.assignments import join_assignment
 from shiftbook.operators.holidays import flag_holidays
@@ -110,6 +111,12 @@ def apply_rules(days: DataFrame, policy: Policy = STANDARD) -> DataFrame:
     )
 
 
+def overflows() -> Column:
+    """Whether the times of a day and its shift may lie more minutes apart than an int holds."""
+    moments = [*TIMES, "shift_start"]
+    return minutes_between(F.least(*moments), F.greatest(*moments)) >= 2**31 - 2 * MINUTES_PER_DAY
+
+
 def _night_bounds(staged: DataFrame, timesheet: DataFrame, handovers: DataFrame, policy: Policy) -> DataFrame:
     """The bounds of the `reopened_runs`, with every time credited to the date on which its shift began."""
     credited = nights.credit_punches(staged, handovers), nights.credit_stored_times(timesheet, handovers)

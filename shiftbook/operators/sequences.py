@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shiftbook.functions.clock import HOUR, add_seconds, slot_number
 from shiftbook.operators.joins import never_broadcast
-from shiftbook.sources.folders import materialise
+from shiftbook.sources.folders import Hold, materialise
 
 
 def number_spans(ranges: DataFrame, keys: list[str], start: Column, reach: Column) -> DataFrame:
@@ -109,13 +109,13 @@ def with_neighbours(events: DataFrame, keys: list[str], order: list[str], distin
     )
 
 
-def next_event(probes: DataFrame, events: DataFrame, keys: list[str], time: str) -> DataFrame:
+def next_event(probes: DataFrame, events: DataFrame, keys: list[str], time: str, hold: Hold = materialise) -> DataFrame:
     """A forward as-of join: each distinct probe with ``next_time``, its first later event or null.
 
     Both inputs have the keys and ``time``, none of them null. The answer lies in the probe's own
     hour or is the first event of a later hour, so probes and events are never paired up.
     """
-    moments = materialise(
+    moments = hold(
         probes.select(*keys, time, F.lit(True).alias("is_probe"))
         .unionByName(events.select(*keys, time, F.lit(False).alias("is_probe")))
         .groupBy(*keys, time)

@@ -1,5 +1,6 @@
 """The steps that every variant of the timesheet job shares: reduce, upsert, log and enter in the ledger."""
 
+import logging
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
@@ -7,15 +8,17 @@ from pyspark.sql import functions as F
 
 from shiftbook.config import STANDARD, Policy, Run
 from shiftbook.functions.columns import code
-from shiftbook.operators.days import MEASURED_DAY, measure_days
+from shiftbook.operators.days import MEASURED_DAY, TIMES, measure_days, overflows
 from shiftbook.operators.joins import broadcast_if_small, join_null_safe
 from shiftbook.operators.merge import KEPT, merge_timesheet
 from shiftbook.operators.punches import error_text, log_failures, outer_punches, piece_verdicts, punch_pieces
-from shiftbook.schemas import DATE, INT, LONG, TEXT, columns
+from shiftbook.schemas import DATE, INT, LONG, TEXT, TIME, columns
 from shiftbook.sources.folders import Hold
 from shiftbook.sources.store import Store, Table, Update
 from shiftbook.sources.tables import FAILURES, TIMESHEET, Masters
 
+log = logging.getLogger(__name__)
+
 # One entry for each file of each run. A name that is sent again gets another.
 LEDGER = Table(
     "ledger",
@@ -24,6 +27,12 @@ LEDGER = Table(
     ),
 )
 
+# Days whose minutes may not fit their columns, so that their rows can keep stale measures.
+UNMEASURED_DAYS = Table(
+    "unmeasured_days",
+    columns(master_ou=LONG, employee_code=TEXT, attendance_date=DATE, **dict.fromkeys(TIMES, TIME), run_id=TEXT),
+)
+
 # What became of a consumed file.
 MERGED = "merged"
 FAILED = "failed"
@@ -105,6 +114,9 @@ class Upsert:
         merged = merge_timesheet(self.stored, self.days, run, policy)
         if self.periods:
             update.replace(TIMESHEET, merged, self.periods)
+        if not (absurd := self.days.where(overflows())).isEmpty():
+            log.warning("some days have times too far apart to be measured; see the table %s", UNMEASURED_DAYS.name)
+            record_report(update, UNMEASURED_DAYS, absurd, run)
         day_key = {"employee_code": code("employee_code"), "attendance_date": F.col("tmsht_date")}
         return merged.where(F.col("action") != KEPT).withColumns(day_key)
 

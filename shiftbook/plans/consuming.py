@@ -30,6 +30,9 @@ log = logging.getLogger(__name__)
 # A run takes a delivery ``whole``, or else only those files of it that the run entered in the ledger.
 TAKEN = Table("taken_deliveries", columns(DELIVERY, whole=BOOLEAN, run_id=TEXT))
 
+# Every run reads that table, so it is gathered into one folder once it has more than this.
+MAX_TAKEN_FOLDERS = 32
+
 
 class RunFault(RuntimeError):
     """A run broke down. Its files are in the failure log and consumed; nothing else changed."""
@@ -67,6 +70,8 @@ class Pending:
         """Record the deliveries as taken by a run."""
         if any(self._paths_by_runs.values()):
             update.append(TAKEN, self._deliveries.withColumns({"whole": F.lit(whole), "run_id": F.lit(run.run_id)}))
+        if len(update.paths(TAKEN)) > MAX_TAKEN_FOLDERS:
+            update.replace(TAKEN, update.read(TAKEN))
 
 
 def describe_error(error: Exception) -> str:

@@ -33,6 +33,7 @@ from shiftbook.operators.shifts import (
 )
 from shiftbook.operators.timesheet import stored_days, stored_times
 from shiftbook.schemas import EMPLOYEE_DAY, UNIT_EMPLOYEE, WORK_DAY
+from shiftbook.sources.folders import Hold, materialise, with_scratch
 from shiftbook.sources.tables import Tables
 
 # With more different night hours than this, a day's punches are reduced to their distinct times instead.
@@ -204,7 +205,7 @@ def open_ended_deviation_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return compare_open_deviations(tables.roster, tables.deviations)
 
 
-def suggest_outs(timesheet: DataFrame, staged: DataFrame) -> DataFrame:
+def suggest_outs(timesheet: DataFrame, staged: DataFrame, hold: Hold = materialise) -> DataFrame:
     """Each stored missed-out row with the employee's first OUT within 16 hours of its in, if any."""
     opening = ["employee_code", "tmsht_from_date"]
     missed = stored_days(timesheet).where(
@@ -217,7 +218,7 @@ def suggest_outs(timesheet: DataFrame, staged: DataFrame) -> DataFrame:
         .join(splittable(wanted), EMPLOYEE_DAY, "left_semi")
         .withColumnRenamed("attendance_date_time", "tmsht_from_date")
     )
-    next_outs = next_event(missed, outs, ["employee_code"], "tmsht_from_date")
+    next_outs = next_event(missed, outs, ["employee_code"], "tmsht_from_date", hold)
     time_in, next_out = F.col("tmsht_from_date"), F.col("next_time")
     suggested = F.when(next_out <= add_seconds(time_in, LONGEST_STAY), next_out)
     return missed.join(splittable(next_outs), opening, "left").select(
@@ -233,4 +234,4 @@ def suggest_outs(timesheet: DataFrame, staged: DataFrame) -> DataFrame:
 def missed_punch_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give supervisors each missed-out day with the landed punch most likely to close it."""
     tables = Tables(spark, data_dir)
-    return suggest_outs(tables.timesheet, stage_punches(tables.punches))
+    return with_scratch(spark, lambda hold: suggest_outs(tables.timesheet, stage_punches(tables.punches), hold))

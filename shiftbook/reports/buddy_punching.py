@@ -9,7 +9,7 @@ from shiftbook.functions.rules import IN
 from shiftbook.operators.components import connected_components
 from shiftbook.operators.joins import never_broadcast, splittable
 from shiftbook.operators.punches import stage_punches
-from shiftbook.sources.folders import materialise
+from shiftbook.sources.folders import Hold, materialise, with_scratch
 from shiftbook.sources.tables import Tables
 
 _SITE_DAY = ["site_code", "attendance_date"]
@@ -68,7 +68,9 @@ def _neighbours(marked: DataFrame, crowds: DataFrame, seconds: int) -> DataFrame
     )
 
 
-def find_buddy_pairs(arrivals: DataFrame, seconds: int = 5, min_days: int = 8, crowd: int = 100) -> DataFrame:
+def find_buddy_pairs(
+    arrivals: DataFrame, seconds: int = 5, min_days: int = 8, crowd: int = 100, hold: Hold = materialise
+) -> DataFrame:
     """The pairs of employees that arrive at most ``seconds`` apart on at least ``min_days`` dates.
 
     Arrivals only meet those of the same or the next slot of time. A stuck clock can put a whole
@@ -76,13 +78,13 @@ def find_buddy_pairs(arrivals: DataFrame, seconds: int = 5, min_days: int = 8, c
     each other, up to ``min_days - 1`` per employee. Every pair that qualifies thus still meets at
     least once, and then has its deferred arrivals compared: ``crowd`` never changes the result.
     """
-    slotted = materialise(arrivals).withColumns(
+    slotted = hold(arrivals).withColumns(
         {"slot": slot_number(F.col("arrival"), 2 * seconds), "visit": F.struct(*_SITE_DAY, "arrival")}
     )
     sizes = slotted.groupBy(_SLOT).agg(F.ceil(F.count("*") / crowd).alias("tiles"))
-    crowds = materialise(sizes.where(F.col("tiles") > 1))
+    crowds = hold(sizes.where(F.col("tiles") > 1))
     marked = slotted.join(
-        materialise(_defer_crowds(slotted, crowds, min_days - 1)), "employee_code", "left"
+        hold(_defer_crowds(slotted, crowds, min_days - 1)), "employee_code", "left"
     ).withColumn("is_deferred", F.array_contains("deferred", F.col("visit")).eqNullSafe(True))
     met_in_crowds = F.filter(
         "probe.deferred",
@@ -103,16 +105,20 @@ def find_buddy_pairs(arrivals: DataFrame, seconds: int = 5, min_days: int = 8, c
     )
 
 
+def _arrivals(tables: Tables) -> DataFrame:
+    return site_arrivals(stage_punches(tables.punches), tables.punch_files)
+
+
 def buddy_punch_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find pairs of badges that arrive at a site within five seconds on eight or more dates."""
-    tables = Tables(spark, data_dir)
-    return find_buddy_pairs(site_arrivals(stage_punches(tables.punches), tables.punch_files))
+    arrivals = _arrivals(Tables(spark, data_dir))
+    return with_scratch(spark, lambda hold: find_buddy_pairs(arrivals, hold=hold))
 
 
-def group_buddies(pairs: DataFrame) -> DataFrame:
+def group_buddies(pairs: DataFrame, hold: Hold = materialise) -> DataFrame:
     """Each paired employee with the lowest code and the size of their group, and their own links."""
-    edges = materialise(pairs.select("employee_a", "employee_b").toDF("low", "high"))
-    members = connected_components(edges).toDF("employee_code", "group_code")
+    edges = hold(pairs.select("employee_a", "employee_b").toDF("low", "high"))
+    members = connected_components(edges, hold).toDF("employee_code", "group_code")
     sizes = members.groupBy("group_code").agg(F.count("*").alias("group_size"))
     links = (
         edges.select(F.explode(F.array("low", "high")).alias("employee_code"))
@@ -128,4 +134,5 @@ def group_buddies(pairs: DataFrame) -> DataFrame:
 
 def buddy_punch_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join the `buddy_punch_pairs` into whole groups, so that each ring is investigated once."""
-    return group_buddies(buddy_punch_pairs(spark, data_dir))
+    arrivals = _arrivals(Tables(spark, data_dir))
+    return with_scratch(spark, lambda hold: group_buddies(find_buddy_pairs(arrivals, hold=hold), hold))

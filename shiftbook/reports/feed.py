@@ -17,7 +17,7 @@ from shiftbook.operators.punches import (
 )
 from shiftbook.operators.timesheet import stored_times
 from shiftbook.schemas import EMPLOYEE_DAY, PUNCH_VALUES
-from shiftbook.sources.folders import materialise
+from shiftbook.sources.folders import Hold, materialise, with_scratch
 from shiftbook.sources.tables import Tables
 
 # 2 ** 14 registers give a standard error of 0.8%.
@@ -36,13 +36,13 @@ def _fingerprint() -> Column:
     return F.array([F.sum(piece) for piece in pieces])
 
 
-def find_resent_files(punches: DataFrame) -> DataFrame:
+def find_resent_files(punches: DataFrame, hold: Hold = materialise) -> DataFrame:
     """Each named file whose rows, as a multiset, are those of a file with a lower name.
 
     Files are compared by their row count and a fingerprint that leaves no real chance of a false
     match. So only one short row per file is shuffled, however large the file is.
     """
-    files = materialise(
+    files = hold(
         punches.where(F.col("file_name1").isNotNull())
         .groupBy("file_name1")
         .agg(F.count("*").alias("row_count"), _fingerprint().alias("fingerprint"))
@@ -62,7 +62,7 @@ def find_resent_files(punches: DataFrame) -> DataFrame:
 
 def resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detect files that landed more than once under different names, by their content."""
-    return find_resent_files(Tables(spark, data_dir).punches)
+    return with_scratch(spark, lambda hold: find_resent_files(Tables(spark, data_dir).punches, hold))
 
 
 def measure_feed(punches: DataFrame, punch_files: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 import tempfile
 from collections.abc import Callable, Iterator
 from contextlib import closing, contextmanager
+from functools import partial
 from typing import Self
 from uuid import uuid4
 
@@ -96,3 +97,16 @@ def materialise(rows: DataFrame, folder: Location | None = None) -> DataFrame:
     path = f"{(folder or new_shared_folder(spark)).path}/{uuid4().hex}"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def holding(spark: SparkSession) -> Iterator[Hold]:
+    """A way to `materialise` rows that are needed only within the ``with`` block."""
+    with scratch_folder(spark) as scratch:
+        yield partial(materialise, folder=scratch)
+
+
+def with_scratch(spark: SparkSession, build: Callable[[Hold], DataFrame]) -> DataFrame:
+    """`materialise` what ``build`` returns, and remove the intermediate results that it held on the way."""
+    with holding(spark) as hold:
+        return materialise(build(hold))
