@@ -18,9 +18,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiftbook.llm.arrays import mix, owners_of, ranges, run_edges
-from shiftbook.llm.tasks import Columns, map_partitions, map_text, numbers, readable, sliced, store
+from shiftbook.llm.tasks import Columns, map_partitions, map_text, numbers, readable, sliced, storing
 from shiftbook.llm.words import LETTERS, Words, character_kinds, split_words
-from shiftbook.sources.folders import scratch_folder
 
 UNDETERMINED = "und"
 
@@ -178,8 +177,8 @@ def fit_languages(docs: DataFrame, longest_ngram: int = 4, min_frequency: float
     each time, other columns are ignored, and an empty table gives a model without languages.
     """
     spark = docs.sparkSession
-    with scratch_folder(spark) as scratch:
-        words = store(word_counts(docs), scratch)
+    with storing(spark) as hold:
+        words = hold(word_counts(docs))
         totals = _totals(words, longest_ngram)
         numbered = [(speaker, *row) for speaker, row in enumerate(totals)]
         speakers = F.broadcast(spark.createDataFrame(numbered, "speaker int, lang string, totals array<long>"))

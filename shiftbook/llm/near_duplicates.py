@@ -25,10 +25,10 @@ from xxhash import xxh3_128_digest
 from shiftbook.llm.arrays import bytes_of, counted, list_array, owners_of, run_edges
 from shiftbook.llm.corpus import distinct_documents
 from shiftbook.llm.minhash import MINIMUM, Similarity
-from shiftbook.llm.tasks import Columns, map_groups, map_partitions, numbers, readable, sliced, store
+from shiftbook.llm.tasks import Columns, map_groups, map_partitions, numbers, readable, sliced, store, storing
 from shiftbook.operators.components import connected_components
 from shiftbook.operators.joins import splittable
-from shiftbook.sources.folders import Location, scratch_folder
+from shiftbook.sources.folders import Hold
 
 # A document weighs 1 in a tile, or more if it has more shingles than this.
 _SHINGLES_PER_WEIGHT = 2048
@@ -179,7 +179,7 @@ def _remaining_tiles(members: DataFrame, tile_size: int) -> DataFrame:
     )
 
 
-def _link_tiles(tiles: DataFrame, contents: DataFrame, similarity: Similarity, scratch: Location) -> DataFrame:
+def _link_tiles(tiles: DataFrame, contents: DataFrame, similarity: Similarity, hold: Hold) -> DataFrame:
     """Each ``component`` of the tiles that is linked to another, as ``node``, with the least one in reach."""
 
     def link_tile(tile: pa.Table) -> Columns:
@@ -191,7 +191,7 @@ def _link_tiles(tiles: DataFrame, contents: DataFrame, similarity: Similarity, s
         return {"low": after[after < before], "high": before[after < before]}
 
     links = map_groups(tiles.join(contents, "doc_id"), _TILE, link_tile, "low long, high long")
-    return connected_components(store(links.distinct(), scratch), scratch)
+    return connected_components(hold(links.distinct()), hold)
 
 
 def _follow(rows: DataFrame, merges: DataFrame) -> DataFrame:
@@ -212,24 +212,24 @@ def near_duplicate_groups(
     fewer if they are long.
     """
     docs = distinct_documents(docs).withColumn("text", readable("text"))
-    with scratch_folder(docs.sparkSession) as scratch:
-        sketches = store(_sketches(docs, similarity), scratch)
-        originals = store(_originals(sketches), scratch)
+    with storing(docs.sparkSession) as hold:
+        sketches = hold(_sketches(docs, similarity))
+        originals = hold(_originals(sketches))
         firsts = originals.where((F.col("doc_id") == F.col("original")) & (F.col("n_shingles") > 0))
-        circles = store(_circles(sketches.join(firsts, "doc_id", "left_semi"), similarity), scratch)
+        circles = hold(_circles(sketches.join(firsts, "doc_id", "left_semi"), similarity))
         signatures = sketches.select("doc_id", "signature").join(circles, "doc_id", "left_semi")
-        contents = store(docs.join(signatures, "doc_id"), scratch)
+        contents = hold(docs.join(signatures, "doc_id"))
 
         sizes = circles.groupBy("leader").agg(_block_count(_total_weight(), tile_size).alias("blocks"))
-        large = store(sizes.where(F.col("blocks") > 1), scratch)
-        merges = _link_tiles(_first_tiles(circles, large), contents, similarity, scratch)
+        large = hold(sizes.where(F.col("blocks") > 1))
+        merges = _link_tiles(_first_tiles(circles, large), contents, similarity, hold)
         groups = _follow(originals.withColumnRenamed("original", "component"), merges)
         if not large.isEmpty():
             crowds = circles.join(splittable(large), "leader", "left_semi")
-            members = store(_follow(crowds.withColumn("component", F.col("doc_id")), merges), scratch)
+            members = hold(_follow(crowds.withColumn("component", F.col("doc_id")), merges))
             own = _own_shingles(members, contents, similarity)
-            tiles = _remaining_tiles(store(_still_linkable(members, own, similarity.percent), scratch), tile_size)
-            groups = _follow(groups, _link_tiles(tiles, contents, similarity, scratch))
+            tiles = _remaining_tiles(hold(_still_linkable(members, own, similarity.percent)), tile_size)
+            groups = _follow(groups, _link_tiles(tiles, contents, similarity, hold))
 
         kept = (F.col("doc_id") == F.col("component")).alias("kept")
         return store(groups.select("doc_id", "n_shingles", F.col("component").alias("component_id"), kept))

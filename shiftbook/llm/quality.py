@@ -17,9 +17,8 @@ from pyspark.sql import functions as F
 
 from shiftbook.llm.arrays import counted, mix, sigmoid
 from shiftbook.llm.corpus import labelled_sample
-from shiftbook.llm.tasks import Columns, map_groups, map_text, numbers, sliced, store
+from shiftbook.llm.tasks import Columns, map_groups, map_text, numbers, sliced, storing
 from shiftbook.llm.words import LETTERS_AND_DIGITS, SYMBOLS, split_words
-from shiftbook.sources.folders import scratch_folder
 
 # One task learns from about this much text, and keeps its features in memory between epochs.
 SHARD_BYTES = 8 << 20
@@ -32,6 +31,7 @@ class HashedNgrams:
     """Lower-cased words and their runs of up to ``longest``, hashed into ``2 ** bits`` features.
 
     A run of punctuation or symbols counts as a word, since debris is what marks much bad text.
+    An n-gram that directly repeats itself counts as a ditto mark, so stutter looks alike in any words.
     """
 
     longest: int = 2
@@ -52,6 +52,8 @@ class HashedNgrams:
                 hashes = mix(hashes[:-1]) + words.hashes[extra:]
             owners = words.owners[extra:]
             features = (hashes >> (64 - self.bits)).astype(np.int64)
+            echoed = np.flatnonzero(hashes[extra + 1 :] == hashes[: -extra - 1])
+            features[echoed[words.owners[echoed] == owners[echoed + extra + 1]] + extra + 1] = extra
             entries.append((owners * self.size + features)[owners == words.owners[: len(owners)]])
         keys, counts = counted(np.concatenate(entries))
         owners, features = np.divmod(keys, self.size)
@@ -64,9 +66,9 @@ class HashedNgrams:
 class Ftrl:
     """Follow the regularised leader, with a learning rate of ``alpha / (beta + |gradients|)`` per feature."""
 
-    alpha: float = 2.0
-    beta: float = 0.1
-    l1: float = 0.02
+    alpha: float = 4.0
+    beta: float = 0.3
+    l1: float = 0.05
     l2: float = 0.01
     epochs: int = 4
 
@@ -132,8 +134,8 @@ def fit_quality(
         used = np.flatnonzero(learnt)
         return {"feature": used, "weight": learnt[used] * len(rows)}
 
-    with scratch_folder(docs.sparkSession) as scratch:
-        examples = store(labelled_sample(docs, labels, max_examples), scratch)
+    with storing(docs.sparkSession) as hold:
+        examples = hold(labelled_sample(docs, labels, max_examples))
         count, size = examples.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
         shard = F.pmod(F.hash("doc_id"), F.lit(math.ceil((size or 1) / shard_bytes)))
         sharded = examples.withColumn("shard", shard)

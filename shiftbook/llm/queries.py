@@ -18,6 +18,7 @@ from shiftbook.llm.near_duplicates import near_duplicate_groups
 from shiftbook.llm.packing import pack_documents
 from shiftbook.llm.quality import fit_quality
 from shiftbook.llm.repeats import remove_repeats
+from shiftbook.llm.tables import read_documents, read_input, read_labels
 from shiftbook.llm.token_files import write_token_files
 from shiftbook.llm.toxicity import fit_toxicity
 from shiftbook.sources.folders import new_shared_folder
@@ -34,16 +35,6 @@ PACKING_TOKENIZER = "word_bpe_49k.json"
 PACKING_END_ID = 2
 
 
-def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table ``<name>.parquet`` of a folder."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
-
-
-def read_labels(spark: SparkSession, data_dir: str, column: str) -> DataFrame:
-    """``doc_id`` and one column of the labels, as ``label``."""
-    return read_input(spark, data_dir, "labels").select("doc_id", F.col(column).alias("label"))
-
-
 def _in_fold(folds: int, fold: int) -> Column:
     """Null without a ``doc_id``: such a row is neither learnt from nor held out."""
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == fold
@@ -64,7 +55,7 @@ def _search_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataF
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's probability of being good, learnt without one fifth of the labels."""
-    docs, held_out = read_input(spark, data_dir, "documents"), _in_fold(5, 0)
+    docs, held_out = read_documents(spark, data_dir), _in_fold(5, 0)
     model = fit_quality(docs, read_labels(spark, data_dir, "quality").where(~held_out))
     scored = _with_fold(docs, held_out, model.score("text").alias("score"))
     return scored.select("*", _predicted("score", QUALITY_THRESHOLD))
@@ -78,7 +69,7 @@ def approximate_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's probability of being toxic, with evidence, learnt without one third of the labels."""
-    docs, held_out = read_input(spark, data_dir, "documents"), _in_fold(3, 1)
+    docs, held_out = read_documents(spark, data_dir), _in_fold(3, 1)
     model = fit_toxicity(docs, read_labels(spark, data_dir, "toxic").where(~held_out))
     judged = _with_fold(docs, held_out, model.judge("text").alias("verdict"))
     predicted = _predicted("verdict.score", TOXICITY_THRESHOLD)
@@ -88,7 +79,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's number of byte-level BPE tokens, with digests of the ids and of what they decode to."""
     vocabulary = ByteBpe(read_ranks(tokenizer_file("byte_bpe_multi_50k.tiktoken", tokenizer_dir)))
-    return round_trip(read_input(spark, data_dir, "documents"), vocabulary).select(
+    return round_trip(read_documents(spark, data_dir), vocabulary).select(
         "doc_id",
         (F.length("ids") / TOKEN.itemsize).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
@@ -98,20 +89,20 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
 
 def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's likeliest language, learnt without one quarter of the documents."""
-    docs, held_out = read_input(spark, data_dir, "documents"), _in_fold(4, 2)
+    docs, held_out = read_documents(spark, data_dir), _in_fold(4, 2)
     found = _with_fold(docs, held_out, fit_languages(docs.where(~held_out)).identify("text").alias("found"))
     return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near duplicates, linked at 85 % of their five-word shingles."""
-    return near_duplicate_groups(read_input(spark, data_dir, "documents"), Similarity(percent=85))
+    return near_duplicate_groups(read_documents(spark, data_dir), Similarity(percent=85))
 
 
 def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """The power-of-two pieces of all documents. Each is a sequence of its own, so its ``offset`` is 0."""
     tokenizer = JsonTokenizer(tokenizer_file(PACKING_TOKENIZER, tokenizer_dir))
-    return pack_documents(read_input(spark, data_dir, "documents"), tokenizer, PACKING_END_ID).select(
+    return pack_documents(read_documents(spark, data_dir), tokenizer, PACKING_END_ID).select(
         "doc_id",
         "start",
         "length",
@@ -125,7 +116,7 @@ def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document lies under 100 bytes that occur earlier, with a digest of the rest."""
-    return remove_repeats(read_input(spark, data_dir, "documents"), window=100).select(
+    return remove_repeats(read_documents(spark, data_dir), window=100).select(
         "doc_id",
         "n_bytes",
         (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
@@ -148,5 +139,5 @@ def stored_tokens(
     """
     tokenizer = JsonTokenizer(tokenizer_file("byte_bpe_50k.json", tokenizer_dir))
     folder = output_dir or new_shared_folder(spark).path
-    files = write_token_files(read_input(spark, data_dir, "documents"), folder, tokenizer, end_id=0)
+    files = write_token_files(read_documents(spark, data_dir), folder, tokenizer, end_id=0)
     return files.documents().select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))

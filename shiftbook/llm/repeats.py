@@ -23,12 +23,12 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shiftbook.llm.arrays import binary_array, bytes_of, edges_of, mix, owners_of, ranges, run_edges
+from shiftbook.llm.arrays import binary_array, bytes_of, mix, owners_of, ranges, run_edges
 from shiftbook.llm.corpus import distinct_documents, one_row_per_id
 from shiftbook.llm.suffix_sort import sort_suffixes
-from shiftbook.llm.tasks import Columns, map_partitions, numbers, sliced, store
+from shiftbook.llm.tasks import Columns, map_partitions, numbers, sliced, store, storing
 from shiftbook.operators.joins import splittable
-from shiftbook.sources.folders import Location, scratch_folder
+from shiftbook.sources.folders import Hold
 
 # Texts are handled in overlapping blocks of this many windows, so a long one spreads over tasks.
 BLOCK_WINDOWS = 8192
@@ -111,13 +111,13 @@ def _shared_segments(blocks: DataFrame, window: int) -> DataFrame:
     return segments.where(~is_envoy | (F.col("uses") > 1)).drop("stands_for", "uses")
 
 
-def _cut_segments(blocks: DataFrame, segments: DataFrame, window: int, crowd: int, scratch: Location) -> DataFrame:
+def _cut_segments(blocks: DataFrame, segments: DataFrame, window: int, crowd: int, hold: Hold) -> DataFrame:
     """The ``bytes`` of each segment and its ``bucket``, which holds about ``crowd`` segments at most.
 
     The segments of a more common anchor are ``dealt`` to buckets by their bytes and a salt.
     """
     salts = segments.groupBy("anchor").agg(F.ceil(F.count("*") / crowd).alias("salts"))
-    crowded = store(salts.where(F.col("salts") > 1), scratch)
+    crowded = hold(salts.where(F.col("salts") > 1))
     wanted = segments.join(splittable(crowded), "anchor", "left")
     wanted = wanted.withColumn("block", (F.col("start") / BLOCK_WINDOWS).cast("int"))
     piece = F.substring("bytes", F.col("start") % BLOCK_WINDOWS + 1, F.col("windows") + window - 1)
@@ -195,9 +195,9 @@ def _merge_spans(covered: DataFrame) -> DataFrame:
 
 def _repeated_spans(docs: DataFrame, window: int, crowd: int) -> DataFrame:
     blocks, is_repeat = _blocks(docs, window), F.col("bytes").isNull()
-    with scratch_folder(docs.sparkSession) as scratch:
-        segments = store(_shared_segments(blocks, window), scratch)
-        first = store(_sort_buckets(_cut_segments(blocks, segments, window, crowd, scratch), window), scratch)
+    with storing(docs.sparkSession) as hold:
+        segments = hold(_shared_segments(blocks, window))
+        first = hold(_sort_buckets(_cut_segments(blocks, segments, window, crowd, hold), window))
         survivors = first.where(~is_repeat).withColumns({"bucket": F.xxhash64("bytes"), "dealt": F.lit(False)})
         return store(_merge_spans(first.where(is_repeat).unionByName(_sort_buckets(survivors, window))))
 

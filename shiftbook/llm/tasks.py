@@ -3,6 +3,8 @@
 import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from functools import partial
 from pathlib import Path
 from typing import Any
 from uuid import uuid4
@@ -18,7 +20,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from shiftbook.llm.arrays import edges_of, run_edges
-from shiftbook.sources.folders import Location, materialise, new_shared_folder
+from shiftbook.sources.folders import Hold, Location, materialise, new_shared_folder, scratch_folder
 
 Columns = Mapping[str, Any]
 
@@ -145,3 +147,10 @@ def store(rows: DataFrame, folder: Location | None = None) -> DataFrame:
         return materialise(rows, folder)
     finally:
         settings.set(_SHUFFLE_CLEANUP, before)
+
+
+@contextmanager
+def storing(spark: SparkSession) -> Iterator[Hold]:
+    """A way to `store` rows that are needed only within the ``with`` block."""
+    with scratch_folder(spark) as scratch:
+        yield partial(store, folder=scratch)

@@ -21,9 +21,9 @@ from pyspark.sql import functions as F
 from shiftbook.llm.arrays import counted, edges_of, list_array, sigmoid
 from shiftbook.llm.block_max import BlockMaxIndex, SparseRows
 from shiftbook.llm.corpus import labelled_sample
-from shiftbook.llm.tasks import Columns, map_partitions, map_text, numbers, readable, sliced, store
+from shiftbook.llm.tasks import Columns, map_partitions, map_text, numbers, readable, sliced, storing
 from shiftbook.llm.words import LETTERS_AND_DIGITS, Words, split_words
-from shiftbook.sources.folders import Location, scratch_folder
+from shiftbook.sources.folders import Hold
 
 FOLDS = 4
 
@@ -149,7 +149,7 @@ def _information(toxic: Column, clean: Column) -> Column:
     return weighted_log(toxic + clean) - weighted_log(toxic) - weighted_log(clean)
 
 
-def _rank_terms(examples: DataFrame, max_terms: int, scratch: Location) -> list[list[str]]:
+def _rank_terms(examples: DataFrame, max_terms: int, hold: Hold) -> list[list[str]]:
     """The terms by falling information gain: without each fold in turn, and last from all examples."""
 
     def list_terms(texts: pa.Array) -> Columns:
@@ -164,7 +164,7 @@ def _rank_terms(examples: DataFrame, max_terms: int, scratch: Location) -> list[
     tallies = tally(1).alias("toxic"), tally(0).alias("clean")
     terms = F.explode(map_text("text", list_terms, "terms array<string>")["terms"]).alias("term")
     per_term = examples.select("fold", "label", terms).groupBy("term").agg(*tallies)
-    per_term = store(per_term.where(F.col("toxic")[FOLDS] + F.col("clean")[FOLDS] > 1), scratch)
+    per_term = hold(per_term.where(F.col("toxic")[FOLDS] + F.col("clean")[FOLDS] > 1))
     overall = examples.agg(*tallies).first()
 
     def best(fold: int) -> DataFrame:
@@ -219,9 +219,9 @@ def fit_toxicity(
     """
     sample = labelled_sample(docs, labels, max_examples)
     distinct = sample.groupBy("text", "label").agg(F.min("doc_id").alias("doc_id"))
-    with scratch_folder(docs.sparkSession) as scratch:
-        examples = store(distinct.withColumn("fold", F.pmod(F.xxhash64("text"), F.lit(FOLDS))), scratch)
-        rankings = _rank_terms(examples, max_terms, scratch)
+    with storing(docs.sparkSession) as hold:
+        examples = hold(distinct.withColumn("fold", F.pmod(F.xxhash64("text"), F.lit(FOLDS))))
+        rankings = _rank_terms(examples, max_terms, hold)
         vocabulary = Vocabulary(sorted(set().union(*rankings)))
         rows, counts = _collect_examples(examples, vocabulary)
     doc_ids, truth, folds = numbers(rows, "doc_id", "label", "fold")

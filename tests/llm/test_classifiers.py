@@ -47,6 +47,12 @@ def test_ngrams_stay_within_their_text_and_have_unit_length():
     assert np.bincount(owners, values**2) == pytest.approx([2, 1, 2, 2])
 
 
+def test_stutter_in_different_words_shares_its_features():
+    owners, features, _ = HashedNgrams().of(pa.array(["ka ka ka ka", "lo lo lo lo", "lo", "mi nu"]))
+    first, second, single, plain = (set(features[owners == text]) for text in range(4))
+    assert [len(first & other) for other in (second, single, plain)] == [3, 1, 1]
+
+
 def test_one_ftrl_step_by_hand():
     learner = Ftrl(alpha=0.5, beta=1, l1=0.1, l2=2, epochs=1)
     weights = learner.fit([(np.array([0, 2]), np.array([1.0, 0.1]))], np.array([1]), 3)

@@ -12,6 +12,7 @@ import pytest
 
 import corpus_pipeline
 from shiftbook.llm import queries
+from shiftbook.llm.tables import read_input
 from shiftbook.statements import statement
 from tests.builders import rows_of
 from tests.llm import plain
@@ -83,7 +84,7 @@ def test_classifiers_are_right_on_held_out_documents(spark, medium_dir, tmp_path
 
     flipped = [(doc_id, value ^ (doc_id in held_out)) for doc_id, value in truth.items()]
     spark.createDataFrame(flipped, ["doc_id", label]).write.parquet(f"{tmp_path}/labels.parquet")
-    bare = queries.read_input(spark, medium_dir, "documents").select("doc_id", "text")
+    bare = read_input(spark, medium_dir, "documents").select("doc_id", "text")
     bare.repartition(3).write.parquet(f"{tmp_path}/documents.parquet")
     again = rows_of(query(spark, str(tmp_path)), "doc_id", "score")
     assert [score for _, score in again] == pytest.approx([row[2] for row in rows])
@@ -154,7 +155,7 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     labels = [(doc_id, 1, int(doc_id in toxic)) for doc_id in [*clean, *toxic] if doc_id % 10]
     folder = write_folder(spark, tmp_path, documents=[*rows, rows[5], (None, *rows[6][1:])], labels=labels)
 
-    docs = first = queries.read_input(spark, folder, "documents")
+    docs = first = read_input(spark, folder, "documents")
     left = set(texts)
     for (name, stage), dropped in zip(corpus_pipeline.STAGES, [wordless, toxic, copies, {}]):
         stage(spark, docs, folder).write.parquet(f"{folder}/{name}")
