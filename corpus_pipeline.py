@@ -13,11 +13,11 @@ from shiftbook.llm.encoding import JsonTokenizer, tokenizer_file
 from shiftbook.llm.language import fit_languages
 from shiftbook.llm.near_duplicates import near_duplicate_groups
 from shiftbook.llm.packing import pack_documents
-from shiftbook.llm.queries import PACKING_END_ID, PACKING_TOKENIZER, TOXICITY_THRESHOLD, read_input, read_labels
+from shiftbook.llm.queries import PACKING_END_ID, PACKING_TOKENIZER, TOXICITY_THRESHOLD
 from shiftbook.llm.repeats import without_repeats
-from shiftbook.llm.tasks import store
+from shiftbook.llm.tables import read_documents, read_labels
+from shiftbook.llm.tasks import storing
 from shiftbook.llm.toxicity import fit_toxicity
-from shiftbook.sources.folders import scratch_folder
 
 # A document stays if one language is at least as likely as all others together.
 LANGUAGE_THRESHOLD = 0.5
@@ -25,13 +25,13 @@ LANGUAGE_THRESHOLD = 0.5
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are in none of the learnt languages, those without letters included."""
-    model = fit_languages(read_input(spark, sf_dir, "documents"))
+    model = fit_languages(read_documents(spark, sf_dir))
     return docs.where(model.identify("text")["score"] >= LANGUAGE_THRESHOLD)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that their nearest labelled examples mark as toxic."""
-    model = fit_toxicity(read_input(spark, sf_dir, "documents"), read_labels(spark, sf_dir, "toxic"))
+    model = fit_toxicity(read_documents(spark, sf_dir), read_labels(spark, sf_dir, "toxic"))
     return docs.where(model.judge("text")["score"] < TOXICITY_THRESHOLD)
 
 
@@ -66,10 +66,10 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``, each to the Parquet files of the one before it."""
-    docs = read_input(spark, sf_dir, "documents")
+    docs = read_documents(spark, sf_dir)
     *cleaning, (_, packing) = STAGES
-    with scratch_folder(spark) as scratch:
+    with storing(spark) as hold:
         for _, stage in cleaning:
-            docs = store(stage(spark, docs, sf_dir), scratch)
+            docs = hold(stage(spark, docs, sf_dir))
         # Packing stores its own result, which therefore outlives the scratch folder.
         return packing(spark, docs, sf_dir)
