@@ -13,7 +13,7 @@ from shiftbook.plans import steps
 from shiftbook.plans.recompute import find_corrections
 from shiftbook.plans.replay import file_visits, keep_stale_lateness
 from shiftbook.plans.timesheet_job import process_punch_batch
-from shiftbook.reports.blind_spots import missed_punch_worklist
+from shiftbook.reports.blind_spots import suggest_outs
 from shiftbook.reports.buddy_punching import find_buddy_pairs
 from shiftbook.reports.timesheet_audit import timesheet_integrity_audit
 from shiftbook.sources.folders import materialise
@@ -124,6 +124,11 @@ def corrections(spark, data_dir):
     )
 
 
+def suggested_outs(spark, data_dir):
+    tables = Tables(spark, data_dir)
+    return suggest_outs(tables.timesheet, stage_punches(tables.punches))
+
+
 @pytest.mark.parametrize(
     "query",
     [
@@ -131,7 +136,7 @@ def corrections(spark, data_dir):
         steps.prior_timesheet,
         corrections,
         timesheet_integrity_audit,
-        missed_punch_worklist,
+        suggested_outs,
     ],
 )
 def test_a_join_on_a_hot_key_is_split(spark, hot_dir, settings, capsys, query):
