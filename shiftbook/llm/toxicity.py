@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shiftbook.llm.arrays import counted, edges_of, list_array, sigmoid
+from shiftbook.llm.arrays import counted, edges_of, list_array, owners_of, sigmoid
 from shiftbook.llm.block_max import BlockMaxIndex, SparseRows
 from shiftbook.llm.corpus import labelled_sample
 from shiftbook.llm.tasks import Columns, map_partitions, map_text, numbers, readable, sliced, storing
@@ -27,6 +27,10 @@ from shiftbook.sources.folders import Hold
 
 FOLDS = 4
 
+# All words outside the vocabulary together weigh as much as one term that a twentieth of the texts
+# have. Without them, a text with one stray term would point fully at every example that has it too.
+OTHER_WORDS = 4.0
+
 # Vocabularies are tried from this size up, doubling, until two in a row bring no gain.
 _FEWEST_TERMS = 8
 _PATIENCE = 2
@@ -58,20 +62,28 @@ class Vocabulary:
 
 
 def tf_idf(counts: SparseRows, idf: np.ndarray) -> SparseRows:
-    """Unit vectors of ``(1 + log(count)) * idf``, without the terms whose ``idf`` is 0."""
+    """Unit vectors of ``(1 + log(count)) * idf``, without the terms whose ``idf`` is 0.
+
+    Each ends with one more term, of weight `OTHER_WORDS`.
+    """
     used = idf[counts.terms] > 0
-    owners, terms = counts.owners[used], counts.terms[used]
-    weights = (1 + np.log(counts.weights[used])) * idf[terms]
+    sizes, terms = np.bincount(counts.owners[used], minlength=len(counts)), counts.terms[used]
+    weights = np.insert((1 + np.log(counts.weights[used])) * idf[terms], sizes.cumsum(), OTHER_WORDS)
+    owners = owners_of(sizes + 1)
     weights /= np.sqrt(np.bincount(owners, weights**2))[owners]
-    return SparseRows(edges_of(np.bincount(owners, minlength=len(counts))), terms, weights)
+    return SparseRows(edges_of(sizes + 1), np.insert(terms, sizes.cumsum(), len(idf)), weights)
 
 
 class Jury:
-    """Indexed examples, of which the ``k`` nearest vote on a text."""
+    """Indexed examples, of which the ``k`` nearest vote on a text that has one of the terms."""
 
     def __init__(self, counts: SparseRows, labels: np.ndarray, idf: np.ndarray, k: int):
         self.labels, self.idf, self.k = labels, idf, k
-        self._index = BlockMaxIndex(tf_idf(counts, idf), len(idf))
+        vectors = tf_idf(counts, idf)
+        # Examples without any term all tie, so only the first k of them can ever vote.
+        is_bare = np.diff(vectors.edges) == 1
+        self._members = np.flatnonzero(~is_bare | (is_bare.cumsum() <= k))
+        self._index = BlockMaxIndex(vectors.take(self._members), len(idf) + 1)
 
     def vote(self, counts: SparseRows) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The toxic share of each text's votes, the examples that voted, and their cosines.
@@ -79,7 +91,11 @@ class Jury:
         A vote at cosine distance ``d`` weighs ``(1 - d) ** 2``. One more vote of full weight says
         clean, so a text is not condemned by a few remote examples.
         """
-        voters, cosines = self._index.nearest(tf_idf(counts, self.idf), self.k)
+        vectors = tf_idf(counts, self.idf)
+        asked = np.flatnonzero(np.diff(vectors.edges) > 1)
+        voters, cosines = np.full((len(counts), self.k), -1), np.zeros((len(counts), self.k))
+        found, cosines[asked] = self._index.nearest(vectors.take(asked), self.k)
+        voters[asked] = np.append(self._members, -1)[found]
         weights, says_toxic = cosines**2, np.append(self.labels, 0)[voters]
         return (weights * says_toxic).sum(axis=1) / (weights.sum(axis=1) + 1), voters, cosines
 
@@ -111,12 +127,13 @@ class ToxicityModel:
         """`judge` for texts in memory."""
         counts = self.vocabulary.counts(texts)
         shares, voters, cosines = self.jury.vote(counts)
-        voted, used = voters >= 0, tf_idf(counts, self.jury.idf)
+        voted, used = voters >= 0, self.jury.idf[counts.terms] > 0
+        terms = pa.array(self.vocabulary.terms, pa.string()).take(counts.terms[used])
         fields = [self.doc_ids[voters[voted]], self.jury.labels[voters[voted]], cosines[voted]]
         evidence = pa.StructArray.from_arrays(fields, ["doc_id", "label", "cosine"])
         return {
             "score": sigmoid(self.slope * shares + self.intercept),
-            "terms": list_array(pa.array(self.vocabulary.terms, pa.string()).take(used.terms), used.edges),
+            "terms": list_array(terms, edges_of(np.bincount(counts.owners[used], minlength=len(texts)))),
             "evidence": list_array(evidence, edges_of(voted.sum(axis=1))),
         }
 

@@ -14,7 +14,7 @@ from shiftbook.llm.block_max import BlockMaxIndex, SparseRows
 from shiftbook.llm.corpus import labelled_sample
 from shiftbook.llm.language import fit_languages
 from shiftbook.llm.quality import Ftrl, HashedNgrams, fit_quality
-from shiftbook.llm.toxicity import calibrate, fit_toxicity
+from shiftbook.llm.toxicity import OTHER_WORDS, calibrate, fit_toxicity
 from tests.builders import rows_of
 from tests.llm.corpora import ODD_TEXTS, documents, prose, rivals, with_clashes
 
@@ -126,8 +126,8 @@ def test_toxicity_gives_exact_cosines_as_evidence(spark):
     def vector(whole):
         counts = Counter(whole.split())
         idf = {term: 1 + math.log((1 + len(texts)) / (1 + holders[term])) for term in sorted(spanned)}
-        weights = np.array([counts[term] and (1 + math.log(counts[term])) * idf[term] for term in idf])
-        return weights / (np.linalg.norm(weights) or 1)
+        weights = np.array([counts[term] and (1 + math.log(counts[term])) * idf[term] for term in idf] + [OTHER_WORDS])
+        return weights / np.linalg.norm(weights)
 
     cosines = [vector(text(1000)) @ vector(texts[seed]) for seed in range(200)]
     assert [vote.cosine for vote in toxic.evidence] == pytest.approx(sorted(cosines, reverse=True)[:15])
