@@ -29,12 +29,20 @@ def distinct_documents(docs: DataFrame) -> DataFrame:
     return one_row_per_id(docs.select(F.col("doc_id").cast("long"), text.alias("text")), "doc_id", "text")
 
 
+def draw(rows: DataFrame, key: str, size: int) -> DataFrame:
+    """The ``size`` rows whose distinct keys hash lowest, whatever the layout of the table.
+
+    Rows that hash far too high are dropped where they lie, so that only about twice ``size`` meet.
+    """
+    spread = F.xxhash64(key) / 2.0**64 + 0.5
+    return rows.where(spread * rows.count() <= 2 * size + 100).orderBy(spread, key).limit(size)
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
     """``doc_id``, ``text`` and ``label`` of at most ``max_examples`` labelled documents.
 
     ``labels`` has ``doc_id`` and ``label``. Labels other than 0 and 1 are ignored, and so is a
-    document that has both. The sample is drawn by a hash of the id, whatever the layout of the
-    tables, and only the texts drawn leave their scan.
+    document that has both. Only the texts that are drawn leave their scan.
     """
     agreed = (
         labels.select("doc_id", F.col("label").cast("int"))
@@ -44,7 +52,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_examples: int) -> Da
         .where(F.col("label") == F.col("highest"))
         .join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
     )
-    drawn = agreed.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
+    drawn = draw(agreed, "doc_id", max_examples)
     texts = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
     return texts.groupBy(F.col("doc_id").cast("long").alias("doc_id"), "label").agg(
         F.max(readable("text")).alias("text")

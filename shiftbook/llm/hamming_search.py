@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shiftbook.llm.arrays import counted, edges_of, owners_of, ranges
+from shiftbook.llm.corpus import draw
 from shiftbook.llm.vectors import Tiling, as_matrix, best_first, finite_vectors, search_in_tiles
 
 CODE_BITS = 64
@@ -102,7 +103,7 @@ def fit_coder(vectors: DataFrame, k: int, recall: float = 0.97, sample_size: int
     for trial rows that had no part in the rotation. In the whole table neighbours are closer still.
     A sample too small for such a trial gives the full radius.
     """
-    drawn = _directed(vectors).orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample_size)
+    drawn = draw(_directed(vectors), "vec_id", sample_size)
     sample = as_matrix(drawn.toArrow()["embedding"])
     sample = np.random.default_rng(0).permutation(np.unique(sample / _lengths(sample)[:, None], axis=0))
     trials = min(_TRIAL_QUERIES, len(sample) // 4)

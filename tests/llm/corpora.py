@@ -17,8 +17,8 @@ ODD_TEXTS = [
     " \t\r\n ",
     "12345 67",
     "x",
-    "It's  ÉCOLE's  'll   \n\nΣΑΣ, é. a.b,c 漢字 \U0001f600\x00\x1c \x85 <|endoftext|> ",
-    "﷐﷑ ends﷐ ﷑",
+    "It's  ÉCOLE's\u00a0 'll \u2003 \n\nΣΑΣ, e\u0301. a.b,c 漢字 \U0001f600\x00\x1c \x85 <|endoftext|> ",
+    "\ufdd0\ufdd1 ends\ufdd0 \ufdd1",
     "a" * 3000,
     "ab " * 700,
 ]

@@ -142,7 +142,7 @@ def test_known_words_decide_first_and_ngrams_stand_in_for_unseen_ones(spark):
     model = fit_languages(with_clashes(spark, rows, "text string, lang string"))
 
     southern_end = prose(1, 300, north) + " " + prose(2, 200_000, south)
-    texts = ["Skskskskskjo", "skskskskskskjo", "lamilamilami", "qñq", southern_end, "漢字", "́", *ODD_TEXTS[:4]]
+    texts = ["Skskskskskjo", "skskskskskskjo", "lamilamilami", "qñq", southern_end, "漢字", "\u0301", *ODD_TEXTS[:4]]
     found = apply(spark, model.identify("text"), texts)
     assert [each.lang for each in found] == ["south", "north", "south", "south", "south", "north"] + ["und"] * 5
     assert all(each.score > 0.5 for each in found[:5])

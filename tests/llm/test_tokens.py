@@ -26,7 +26,7 @@ from tests.llm.plain import library_ids, packed, unpacked
 
 RANKS, BYTES, WORDS = "byte_bpe_multi_50k.tiktoken", "byte_bpe_50k.json", "word_bpe_49k.json"
 
-TRICKY = st.sampled_from([*" \n\t\r'.,sStZ1é̸́<Σİ漢\x85\xa0\x1c᠎  　", "  ", "'ll", " the"])
+TRICKY = st.sampled_from([*" \n\t\r'.,sStZ1é\u0301\u0338<Σİ漢\x85\xa0\x1c\u180e\u2003\u2028\u3000", "  ", "'ll", " the"])
 
 TEXTS = dict(enumerate([*ODD_TEXTS, *[prose(seed, seed**2) for seed in range(25)], prose(0, 9000)], -5))
 
