@@ -67,8 +67,9 @@ class Pending:
         return reduce(DataFrame.unionByName, map(left_by, self._paths_by_runs))
 
     def consume(self, update: Update, run: Run, whole: bool = True) -> None:
-        """Record the deliveries as taken by a run."""
-        if any(self._paths_by_runs.values()):
+        """Record the deliveries as taken by a run, unless it took nothing."""
+        entered_files = update.paths(LEDGER) != self._tables.paths(LEDGER)
+        if any(self._paths_by_runs.values()) and (whole or entered_files):
             update.append(TAKEN, self._deliveries.withColumns({"whole": F.lit(whole), "run_id": F.lit(run.run_id)}))
         if len(update.paths(TAKEN)) > MAX_TAKEN_FOLDERS:
             update.replace(TAKEN, update.read(TAKEN))

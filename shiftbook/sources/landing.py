@@ -31,7 +31,9 @@ def _literal(path: str) -> str:
 
 
 def _as_deliveries(listing: DataFrame) -> DataFrame:
-    return listing.select("path", "length", F.unix_millis("modificationTime")).toDF(*DELIVERY.fieldNames())
+    """The size and time are those of the listing, however often the result is computed."""
+    modified = F.unix_millis("_metadata.file_modification_time")
+    return listing.select("path", "_metadata.file_size", modified).toDF(*DELIVERY.fieldNames())
 
 
 @dataclass(frozen=True)
@@ -43,7 +45,7 @@ class Landing:
 
     def deliveries(self) -> DataFrame:
         """The deliveries that are there now. Those that come later are not part of the result."""
-        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        reader = self.spark.read.format("binaryFile").options(recursiveFileLookup=True, ignoreMissingFiles=True)
         return _as_deliveries(reader.load([_literal(root) for root in self.roots]))
 
     def arrivals(self) -> DataFrame:
