@@ -144,7 +144,8 @@ def measure_days(
     ``overnight_shifts``, the stored days that trade times with a punched one are ``mended`` with it.
     """
     if policy.overnight_shifts:
-        handovers = hold(nights.night_handovers(staged, timesheet, masters, policy))
+        known = staged.select(EMPLOYEE_DAY).union(stored_times(timesheet).select(EMPLOYEE_DAY))
+        handovers = hold(nights.night_handovers(known, masters, policy))
         bounds = _night_bounds(staged, timesheet, handovers, policy)
     else:
         bounds = first_in_last_out(staged, stored_times(timesheet), policy.punch_direction)

@@ -9,7 +9,7 @@ from shiftbook.functions.columns import none_null
 from shiftbook.functions.rules import OUT
 from shiftbook.operators.assignments import join_assignment
 from shiftbook.operators.shifts import resolve_shift
-from shiftbook.operators.timesheet import stored_days, stored_times
+from shiftbook.operators.timesheet import stored_days
 from shiftbook.schemas import EMPLOYEE_DAY
 from shiftbook.sources.tables import Masters
 
@@ -20,40 +20,38 @@ NIGHT_MARGIN = 4 * HOUR
 HANDOVER_MARGIN = HOUR
 
 
-def night_handovers(staged: DataFrame, timesheet: DataFrame, masters: Masters, policy: Policy) -> DataFrame:
-    """The punched or stored dates whose morning belongs to the night before.
+def night_handovers(days: DataFrame, masters: Masters, policy: Policy) -> DataFrame:
+    """Of some employee-days, those whose morning belongs to the night before, under ``overnight_shifts``.
 
-    ``outs_until`` ends that claim for OUT punches and ``others_until`` for all other times.
-    ``units`` are those in which the employee is authorised on the date itself.
+    ``outs_until`` ends that claim for outs and ``others_until`` for all other times. ``units`` are those
+    in which the employee is authorised on the date itself, and ``is_night`` says whether a night begins on it.
     """
     day = F.col("attendance_date")
-    days = (
-        staged.select(EMPLOYEE_DAY)
-        .unionByName(stored_times(timesheet).select(EMPLOYEE_DAY))
-        .withColumn("attendance_date", F.explode(dates_around(day, 1, 0)))
+    shifts = (
+        days.select("employee_code", F.explode(dates_around(day, 1, 0)).alias("attendance_date"))
         .distinct()
         .transform(join_assignment, masters.assignments)
         .transform(resolve_shift, masters.roster, masters.deviations, masters.shifts, policy)
+        .withColumns({"shift_date": day, "is_night": (F.col("shift_end").cast("date") > day).eqNullSafe(True)})
     )
-    is_timed, began_today = F.col("shift_minutes") > 0, F.col("shift_date") == day
-    last_date = F.when(is_timed, F.col("shift_end").cast("date")).otherwise(day)
-    margin_end = add_seconds(F.col("night_end"), NIGHT_MARGIN)
-    next_start = F.col("next_start")
+    is_night, began_today = F.col("is_night"), F.col("shift_date") == day
+    margin_end, day_start = add_seconds(F.col("night_end"), NIGHT_MARGIN), F.col("day_start")
+
+    def until(margin: int) -> Column:
+        return F.when(day_start < margin_end, add_seconds(day_start, margin)).otherwise(margin_end)
+
     return (
-        days.withColumns({"shift_date": day, "attendance_date": F.explode(F.array_distinct(F.array(day, last_date)))})
+        shifts.withColumn("attendance_date", F.explode(F.sequence(day, day + is_night.cast("int"))))
         .groupBy(EMPLOYEE_DAY)
         .agg(
             F.max(F.when(~began_today, F.col("shift_end"))).alias("night_end"),
-            F.min(F.when(began_today & is_timed, F.col("shift_start"))).alias("next_start"),
+            F.min(F.when(~is_night & (F.col("shift_minutes") > 0), F.col("shift_start"))).alias("day_start"),
             F.collect_set(F.when(began_today, F.col("master_ou"))).alias("units"),
+            F.bool_or(began_today & is_night).alias("is_night"),
         )
         .where(F.col("night_end").isNotNull())
-        .select(
-            *EMPLOYEE_DAY,
-            F.least(margin_end, add_seconds(next_start, HANDOVER_MARGIN)).alias("outs_until"),
-            F.least(margin_end, add_seconds(next_start, -HANDOVER_MARGIN)).alias("others_until"),
-            "units",
-        )
+        .withColumns({"outs_until": until(HANDOVER_MARGIN), "others_until": until(-HANDOVER_MARGIN)})
+        .drop("night_end", "day_start")
     )
 
 
@@ -69,33 +67,48 @@ def credit_punches(staged: DataFrame, handovers: DataFrame) -> DataFrame:
     )
 
 
+def divide_stored_rows(timesheet: DataFrame, handovers: DataFrame) -> DataFrame:
+    """The `stored_days` with the ``night_out`` that the night before claims, if any, and what they keep then.
+
+    The standard rules cut a night at midnight, so a row can hold the end of one night and, as its out,
+    the start of the next. ``kept_in`` and ``kept_out`` are its times after ``night_out``, put right.
+    """
+    time_in, time_out = F.col("tmsht_from_date"), F.col("tmsht_to_date")
+
+    def claimed(time: Column, until: str) -> Column:
+        return F.when((time.cast("date") == F.col("attendance_date")) & (time < F.col(until)), time)
+
+    night_out = F.greatest(claimed(time_in, "others_until"), claimed(time_out, "outs_until"))
+    later_in, later_out = (F.when(time > night_out, time) for time in (time_in, time_out))
+    divided = {
+        "night_out": night_out,
+        "kept_in": F.coalesce(F.when(F.col("is_night"), later_out), later_in),
+        "kept_out": F.when(~F.col("is_night"), later_out),
+    }
+    stored = stored_days(timesheet).where(none_null(EMPLOYEE_DAY))
+    return stored.join(handovers, EMPLOYEE_DAY, "left").withColumns(divided)
+
+
 def credit_stored_times(timesheet: DataFrame, handovers: DataFrame) -> DataFrame:
-    """The `stored_times` without the cut at midnight that the standard rules made.
+    """The stored times without the cut at midnight: a divided row ``gives`` its morning to the date before.
 
-    Such a row holds the end of one night and, if another followed, the start of that one. It ``gives``
-    the former to the date before. A row that no upsert can reach, because its unit is not one of the
-    day's, gives nothing; its morning times then count for neither day. Rows stored with nights
-    credited are not affected.
+    A row that no upsert can reach, because its unit is not one of the day's, gives nothing; its morning
+    then counts for neither day.
     """
     day, time_in, time_out = F.col("attendance_date"), F.col("tmsht_from_date"), F.col("tmsht_to_date")
-    first, last, until = F.least(time_in, time_out), F.greatest(time_in, time_out), F.col("others_until")
-    no_time = F.lit(None).cast("timestamp_ntz")
+    first, night_out = F.least(time_in, time_out), F.col("night_out")
 
     def times(on: Column, opening: Column, closing: Column, gives: bool = False) -> Column:
         values = {"attendance_date": on, "time_in": opening, "time_out": closing, "gives": F.lit(gives)}
         return F.struct(*[value.alias(name) for name, value in values.items()])
 
-    evening = F.when(last >= until, last)
-    morning_out = F.when(last < until, last).otherwise(first)
-    morning = times(day - 1, F.when(first < morning_out, first), morning_out)
-    can_give = F.array_contains("units", F.col("master_ou"))
+    morning, kept = times(day - 1, F.when(first < night_out, first), night_out), (F.col("kept_in"), F.col("kept_out"))
     credited = (
-        F.when((first < until) & can_give, F.array(morning, times(day, evening, no_time, gives=True)))
-        .when(first < until, F.array(times(day, evening, no_time)))
-        .otherwise(F.array(times(day, time_in, time_out)))
+        F.when(night_out.isNull(), F.array(times(day, time_in, time_out)))
+        .when(F.array_contains("units", F.col("master_ou")), F.array(morning, times(day, *kept, gives=True)))
+        .otherwise(F.array(times(day, *kept)))
     )
-    stored = stored_days(timesheet).where(none_null(EMPLOYEE_DAY))
-    return stored.join(handovers, EMPLOYEE_DAY, "left").select("employee_code", F.inline(credited))
+    return divide_stored_rows(timesheet, handovers).select("employee_code", F.inline(credited))
 
 
 def reopened_runs(days: DataFrame) -> DataFrame:

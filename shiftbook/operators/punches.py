@@ -157,3 +157,18 @@ def log_failures(punches: DataFrame, err_id: Column, err_desc: Column, run: Run)
 def logged_punches(failures: DataFrame) -> DataFrame:
     """The rows of the failure log under the column names of landed punches."""
     return failures.withColumnRenamed("empcode", "employee_code")
+
+
+def new_failures(failures: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Per error, the rows and files that a failure log has gained, and their lowest description."""
+    signed = failures.withColumn("sign", F.lit(1)).unionByName(earlier.withColumn("sign", F.lit(-1)))
+    gained = signed.groupBy("err_id", "file_name1", "err_desc").agg(F.sum("sign").alias("rows"))
+    return (
+        gained.where(F.col("rows") > 0)
+        .groupBy("err_id")
+        .agg(
+            F.sum("rows").alias("logged_rows"),
+            F.count_distinct(F.struct("file_name1")).alias("files"),
+            F.min("err_desc").alias("err_desc"),
+        )
+    )

@@ -1,9 +1,10 @@
 -- The resolved shift of every day that is rostered, punched or stored.
--- needs: roster_entries, deviation_entries, batch_days, stored_days
+-- needs: roster_entries, deviation_entries, batch_days, stored_days, housed_rows, defined_shifts
 WITH known AS (
     SELECT master_ou, code, day FROM roster_entries
     UNION SELECT master_ou, code, day FROM batch_days
     UNION SELECT master_ou, employee_code, tmsht_date FROM stored_days
+    UNION SELECT home, code, day FROM housed_rows
 ), offers AS (
     SELECT k.*, 1 AS priority, 'deviation' AS shift_source, eff_from_date, shift_code
     FROM known k JOIN deviation_entries USING (master_ou, code)
@@ -16,26 +17,10 @@ WITH known AS (
         PARTITION BY master_ou, code, day
         ORDER BY priority, eff_from_date DESC, shift_code NULLS LAST
     ) = 1
-), defined AS (
-    SELECT master_ou, rtrim(shift_code, ' ') AS shift_code, shift_tolerance_limit,
-           '([01]?\d|2[0-3]):[0-5]\d(:[0-5]\d(\.\d{1,3})?)?' AS form,
-           CASE WHEN regexp_full_match(trim(shift_start_time, ' '), form)
-                THEN try_cast(trim(shift_start_time, ' ') AS TIME) END AS starts,
-           CASE WHEN regexp_full_match(trim(shift_end_time, ' '), form)
-                THEN try_cast(trim(shift_end_time, ' ') AS TIME) END AS ends,
-           coalesce(starts, TIME '00:00') AS start_or_midnight,
-           coalesce(ends, TIME '00:00') AS end_or_midnight
-    FROM shifts
-    WHERE language_code = 1
-    QUALIFY row_number() OVER (
-        PARTITION BY master_ou, rtrim(shift_code, ' ')
-        ORDER BY shift_start_time NULLS LAST, shift_end_time NULLS LAST,
-                 shift_tolerance_limit NULLS LAST
-    ) = 1
 )
 SELECT master_ou, code, day, shift_code, shift_source,
        day + start_or_midnight AS shift_start,
        day + end_or_midnight AS shift_end,
        (date_diff('second', day + starts, day + ends) // 60)::INT AS shift_minutes,
        shift_tolerance_limit AS tolerance_minutes
-FROM chosen LEFT JOIN defined USING (master_ou, shift_code)
+FROM chosen LEFT JOIN defined_shifts USING (master_ou, shift_code)

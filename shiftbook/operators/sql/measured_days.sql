@@ -1,10 +1,13 @@
 -- The measures of each batch's work days and, as batch 'stored', of the stored rows' own times.
--- needs: batch_days, stored_days, day_shifts
+-- Batch 'housed' has the stored days as they are once rebooked.
+-- needs: batch_days, stored_days, housed_rows, day_shifts
 WITH timed AS (
     SELECT *, NULL AS prim_guid FROM batch_days
     UNION ALL
     SELECT 'stored', master_ou, employee_code, tmsht_date, tmsht_from_date, tmsht_to_date, prim_guid
     FROM stored_days
+    UNION ALL
+    SELECT DISTINCT 'housed', home, code, day, first_in, last_out, NULL FROM housed_rows
 ), shifted AS (
     SELECT *, date_diff('second', time_in, time_out) // 60 AS worked,
            EXISTS (SELECT 1 FROM holidays WHERE holiday_date = day) AS is_holiday

@@ -35,7 +35,7 @@ SELECT batch, 'inserted' AS action,
        time_out AS tmsht_to_date, time_out AS rounded_to_date, time_out AS clock_out_date,
        regular_hours, ot_hours, late_hours, early_hours, shift_code AS shift, exception_status
 FROM measured_days m
-WHERE batch <> 'stored' AND NOT EXISTS (
+WHERE batch NOT IN ('stored', 'housed') AND NOT EXISTS (
     SELECT 1 FROM stored_days t
     WHERE t.master_ou = m.master_ou AND t.employee_code = m.code AND t.tmsht_date = m.day
 )

@@ -7,8 +7,7 @@ rows call their file does not matter.
 
 import logging
 from collections import defaultdict
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.errors import AnalysisException
@@ -17,8 +16,8 @@ from pyspark.sql import functions as F
 
 from shiftbook.config import STANDARD, Policy, Run
 from shiftbook.operators.joins import join_null_safe
-from shiftbook.operators.punches import RUN_FAULT, file_verdicts, log_failures
-from shiftbook.plans.batch import LEDGER, Batch, enter_in_ledger
+from shiftbook.operators.punches import RUN_FAULT, file_verdicts
+from shiftbook.plans.batch import LEDGER, Batch, enter_in_ledger, rejection_entries
 from shiftbook.schemas import BOOLEAN, TEXT, columns
 from shiftbook.sources.landing import DELIVERY, Landing, Reader, read_deliveries, salvage_deliveries
 from shiftbook.sources.parquet import SchemaMismatch
@@ -34,19 +33,15 @@ TAKEN = Table("taken_deliveries", columns(DELIVERY, whole=BOOLEAN, run_id=TEXT))
 MAX_TAKEN_FOLDERS = 32
 
 
-class RunFault(RuntimeError):
-    """A run broke down. Its files are in the failure log and consumed; nothing else changed."""
-
-
 class Pending:
-    """What has landed by now and a store has not consumed.
+    """What has landed by now and a store's ``record`` does not have as consumed.
 
     Only the paths of these deliveries are collected, which Spark needs anyway to plan their scan.
     """
 
-    def __init__(self, tables: Snapshot, landing: Landing):
-        self._tables, self._spark = tables, landing.spark
-        takers = tables.read(TAKEN).groupBy(DELIVERY.fieldNames())
+    def __init__(self, tables: Snapshot, landing: Landing, record: Table = TAKEN):
+        self._tables, self._spark, self._record = tables, landing.spark, record
+        takers = tables.read(record).groupBy(DELIVERY.fieldNames())
         taken = takers.agg(F.bool_or("whole").alias("whole"), F.collect_set("run_id").alias("runs"))
         listed = landing.deliveries().join(taken, DELIVERY.fieldNames(), "left")
         self._deliveries = listed.where(~F.col("whole").eqNullSafe(True))
@@ -70,9 +65,10 @@ class Pending:
         """Record the deliveries as taken by a run, unless it took nothing."""
         entered_files = update.paths(LEDGER) != self._tables.paths(LEDGER)
         if any(self._paths_by_runs.values()) and (whole or entered_files):
-            update.append(TAKEN, self._deliveries.withColumns({"whole": F.lit(whole), "run_id": F.lit(run.run_id)}))
-        if len(update.paths(TAKEN)) > MAX_TAKEN_FOLDERS:
-            update.replace(TAKEN, update.read(TAKEN))
+            taken = self._deliveries.withColumns({"whole": F.lit(whole), "run_id": F.lit(run.run_id)})
+            update.append(self._record, taken)
+        if len(update.paths(self._record)) > MAX_TAKEN_FOLDERS:
+            update.replace(self._record, update.read(self._record))
 
 
 def describe_error(error: Exception) -> str:
@@ -92,48 +88,53 @@ def _is_refusal(error: Exception) -> bool:
     return is_missing or isinstance(error, SchemaMismatch | FileExistsError)
 
 
-def log_fault(update: Update, landed: DataFrame, description: str, run: Run) -> None:
-    """Put landed rows into the failure log and their files into the ledger, with the error of their run."""
-    update.append(FAILURES, log_failures(landed, F.lit(RUN_FAULT), F.lit(description), run))
-    enter_in_ledger(update, file_verdicts(landed).withColumn("err_id", F.lit(RUN_FAULT)), run)
-
-
-@contextmanager
-def fault_update(store: Store, error: Exception) -> Iterator[tuple[Update, str]]:
-    """An update in which to log and consume the batch that an error stopped, and the error's description.
-
-    One bad batch thus cannot block the ones behind it, and the log keeps its punches for recovery.
-
-    Raises:
-        RunFault: once the update is published. A refusal is raised as it is, with nothing consumed.
-    """
+def blame_batch(error: Exception) -> str:
+    """The description under which an error puts its batch into the failure log. A refusal is raised again."""
     if _is_refusal(error):
         raise error
     description = f"run stopped: {describe_error(error)}"
     log.error("%s; its files go to the failure log", description)
-    with store.update() as update:
-        yield update, description
-    raise RunFault(description) from error
+    return description
+
 
+def log_fault(update: Update, landed: DataFrame, description: str, run: Run, rejects_files: bool = True) -> None:
+    """Put landed rows into the failure log and their files into the ledger, with the error of their run.
 
-@contextmanager
-def consuming(store: Store, landing: Landing, run: Run, whole: bool = True) -> Iterator[tuple[Update, DataFrame]]:
-    """An update and the landed rows that wait. They are consumed with it, or logged if the block fails."""
+    Validation comes first, so in a job that ``rejects_files`` a malformed one keeps its own error.
+    """
+    own_error = F.col("err_id") if rejects_files else F.lit(None)
+    files = update.hold(file_verdicts(landed).withColumn("err_id", F.coalesce(own_error, F.lit(RUN_FAULT))))
+    update.append(FAILURES, rejection_entries(landed, files, run).fillna(description, "err_desc"))
+    enter_in_ledger(update, files, run)
+
+
+def run_on_pending(
+    store: Store,
+    landing: Landing,
+    run: Run,
+    work: Callable[[Update, DataFrame], object],
+    whole: bool = True,
+    rejects_files: bool = True,
+) -> None:
+    """Do some work on the landed rows that wait, and consume them in the same update.
+
+    If the work fails, the rows are logged with the error and consumed instead, and the run ends
+    normally. One bad batch thus cannot block the ones behind it, and the log keeps its punches for recovery.
+    """
     pending = Pending(store.snapshot(), landing)
     try:
         with store.update() as update:
-            yield update, pending.rows()
+            work(update, pending.rows())
             pending.consume(update, run, whole)
     except Exception as error:
-        with fault_update(store, error) as (update, description):
-            log_fault(update, pending.rows(salvage_deliveries), description, run)
+        description = blame_batch(error)
+        with store.update() as update:
+            log_fault(update, pending.rows(salvage_deliveries), description, run, rejects_files)
             pending.consume(update, run)
 
 
-@contextmanager
-def consuming_batch(
-    store: Store, landing: Landing, run: Run, policy: Policy = STANDARD
-) -> Iterator[tuple[Update, Batch]]:
-    """`consuming`, with the rows as a `Batch`."""
-    with consuming(store, landing, run) as (update, landed):
-        yield update, Batch.of(landed, update.hold, policy)
+def run_on_batch(
+    store: Store, landing: Landing, run: Run, work: Callable[[Update, Batch], object], policy: Policy = STANDARD
+) -> None:
+    """`run_on_pending`, with the rows as a `Batch`."""
+    run_on_pending(store, landing, run, lambda update, landed: work(update, Batch.of(landed, update.hold, policy)))

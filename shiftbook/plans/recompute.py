@@ -27,14 +27,14 @@ CORRECTIONS = Table(
 )
 
 
-def find_corrections(
+def remeasure(
     timesheet: DataFrame,
     roster: DataFrame,
     deviations: DataFrame,
     shifts: DataFrame,
     holidays: DataFrame,
 ) -> DataFrame:
-    """The rows whose own two times now give another shift, measure or status, with the new values.
+    """The shift, measures and status that each row's own two times give, beside the ``stored`` ones.
 
     Rows without a full key or without both times are not judged.
     """
@@ -51,13 +51,23 @@ def find_corrections(
         )
     )
     resolved = resolve_shift(rows.select(WORK_DAY).distinct(), roster, deviations, shifts)
-    changed = {name: differs(F.col(name), F.col("stored")[name]) for name in sorted(DERIVED)}
     return (
         rows.join(splittable(resolved), WORK_DAY)
         .transform(apply_rules)
         .transform(flag_holidays, holidays)
         .transform(holiday_overtime)
         .withColumnRenamed("shift_code", "shift")
+        .select("prim_guid", "tmsht_date", *DERIVED, "stored")
+    )
+
+
+def find_corrections(
+    timesheet: DataFrame, roster: DataFrame, deviations: DataFrame, shifts: DataFrame, holidays: DataFrame
+) -> DataFrame:
+    """The rows that `remeasure` changes, with the new values and the names of those that differ."""
+    changed = {name: differs(F.col(name), F.col("stored")[name]) for name in sorted(DERIVED)}
+    return (
+        remeasure(timesheet, roster, deviations, shifts, holidays)
         .where(differs(F.struct(DERIVED), F.col("stored")))
         .select("prim_guid", *DERIVED, names_where(changed).alias("changed_columns"), "tmsht_date")
     )

@@ -6,7 +6,7 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shiftbook.config import Policy
+from shiftbook.config import CORRECTED, Policy
 from shiftbook.functions import rules
 from shiftbook.functions.clock import MINUTES_PER_DAY, add_minutes, add_seconds, dates_around, minutes_between
 from shiftbook.functions.columns import differs, none_null
@@ -21,7 +21,7 @@ from shiftbook.operators.days import (
 )
 from shiftbook.operators.intervals import LONGEST_STAY
 from shiftbook.operators.joins import join_in_force, never_broadcast, splittable
-from shiftbook.operators.nights import NIGHT_MARGIN
+from shiftbook.operators.nights import NIGHT_MARGIN, divide_stored_rows, night_handovers
 from shiftbook.operators.punches import stage_punches
 from shiftbook.operators.sequences import next_event
 from shiftbook.operators.shifts import (
@@ -34,7 +34,7 @@ from shiftbook.operators.shifts import (
 from shiftbook.operators.timesheet import stored_days, stored_times
 from shiftbook.schemas import EMPLOYEE_DAY, UNIT_EMPLOYEE, WORK_DAY
 from shiftbook.sources.folders import Hold, materialise, with_scratch
-from shiftbook.sources.tables import Tables
+from shiftbook.sources.tables import Masters, Tables
 
 # With more different night hours than this, a day's punches are reduced to their distinct times instead.
 MAX_DAY_CUTS = 32
@@ -183,6 +183,20 @@ def overnight_shift_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return measure_nights(planned, tables.shifts, stage_punches(tables.punches))
 
 
+def find_cut_nights(timesheet: DataFrame, masters: Masters) -> DataFrame:
+    """The rows that hold the end of the night before, with the time that they owe it and those they keep."""
+    handovers = splittable(night_handovers(stored_times(timesheet), masters, CORRECTED))
+    cut = divide_stored_rows(timesheet, handovers).where(F.col("night_out").isNotNull())
+    night_date = (F.col("tmsht_date") - 1).alias("night_date")
+    return cut.select("prim_guid", *UNIT_EMPLOYEE, "tmsht_date", night_date, "night_out", "kept_in", "kept_out")
+
+
+def cut_night_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the stored rows in which a night was cut off at midnight, and show which times belong to which day."""
+    tables = Tables(spark, data_dir)
+    return find_cut_nights(tables.timesheet, tables.masters)
+
+
 def compare_open_deviations(roster: DataFrame, deviations: DataFrame) -> DataFrame:
     """The rostered days whose shift changes once deviations without an end date count."""
     current = planned_days(roster, deviations).withColumn("current_shift", F.col("shift_code"))

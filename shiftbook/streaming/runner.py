@@ -16,7 +16,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from shiftbook.plans.consuming import fault_update
+from shiftbook.plans.consuming import blame_batch
 from shiftbook.schemas import INT, columns
 from shiftbook.sources.landing import DELIVERY, Landing, Reader, read_deliveries, salvage_deliveries
 from shiftbook.sources.store import Store, Update
@@ -115,7 +115,8 @@ class StreamJob:
         except Exception as error:
             if self.log_fault is None:
                 raise
-            with fault_update(store, error) as (update, description):
+            description = blame_batch(error)
+            with store.update() as update:
                 self.log_fault(update, landed(salvage_deliveries), description)
                 update.progress[self.name] = list(reached)
         return reached

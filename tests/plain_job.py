@@ -83,17 +83,19 @@ class PlainJob:
             end, length = end + ONE_DAY, length + 1440
         return start or on_day(day, "0:00"), end or on_day(day, "0:00"), length, tolerance
 
-    def ends_a_night(self, employee, day, time, is_out=False):
-        def timed_shifts(on):
-            shifts = [self.hours(unit, employee, on) for unit in self.units(employee, on)]
-            return [(start, end) for start, end, length, _ in shifts if (length or 0) > 0]
+    def timed_shifts(self, employee, day):
+        shifts = [self.hours(unit, employee, day) for unit in self.units(employee, day)]
+        return [(start, end) for start, end, length, _ in shifts if (length or 0) > 0]
+
+    def night_ends(self, employee, day):
+        return [end for _, end in self.timed_shifts(employee, day) if end.date() > day]
 
-        if not self.policy.overnight_shifts or time is None:
+    def ends_a_night(self, employee, day, time, is_out=False):
+        if not (self.policy.overnight_shifts and self.night_ends(employee, day - ONE_DAY)):
             return False
-        night_ends = [end for _, end in timed_shifts(day - ONE_DAY) if end.date() == day]
-        return any(time < end + 4 * HOUR for end in night_ends) and all(
-            time < start + (HOUR if is_out else -HOUR) for start, _ in timed_shifts(day)
-        )
+        limit = max(self.night_ends(employee, day - ONE_DAY)) + 4 * HOUR
+        starts = [start for start, end in self.timed_shifts(employee, day) if end.date() == day and start < limit]
+        return time < (min(starts) + (HOUR if is_out else -HOUR) if starts else limit)
 
     def measure(self, key, time_in, time_out, is_punched):
         start, end, length, tolerance = self.hours(*key)
@@ -130,13 +132,19 @@ class PlainJob:
         trades = []
         for unit, code, day, time_in, time_out, *_ in self.stored:
             employee = trimmed(code)
-            morning = {time for time in (time_in, time_out) if day and self.ends_a_night(employee, day, time)}
-            if morning:
+            claimed = [
+                time
+                for is_out, time in enumerate([time_in, time_out])
+                if time and time.date() == day and self.ends_a_night(employee, day, time, is_out)
+            ]
+            if claimed:
                 if unit is not None and unit in self.units(employee, day):
-                    ins[employee, day - ONE_DAY] |= morning - {max(morning)}
-                    outs[employee, day - ONE_DAY].add(max(morning))
+                    ins[employee, day - ONE_DAY] |= {min({time_in, time_out} - {None})} - {max(claimed)}
+                    outs[employee, day - ONE_DAY].add(max(claimed))
                     trades.append({(employee, day - ONE_DAY), (employee, day)})
-                time_in, time_out = max({time_in, time_out} - morning - {None}, default=None), None
+                time_in, time_out = (time if time and time > max(claimed) else None for time in (time_in, time_out))
+                if self.night_ends(employee, day):
+                    time_in, time_out = time_out or time_in, None
             ins[employee, day].add(time_in)
             outs[employee, day].add(time_out)
         mended = set()

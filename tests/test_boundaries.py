@@ -5,7 +5,7 @@ from hashlib import sha256
 
 from shiftbook.plans.steps import resolve_shift
 from shiftbook.reports import blind_spots
-from shiftbook.reports.blind_spots import early_leavers, overnight_shift_days, unassigned_punch_days
+from shiftbook.reports.blind_spots import cut_night_rows, early_leavers, overnight_shift_days, unassigned_punch_days
 from shiftbook.reports.feed import feed_health_by_site
 from shiftbook.reports.master_data import ambiguous_shift_days
 from shiftbook.reports.summaries import unit_attendance_rollup
@@ -35,6 +35,27 @@ def test_a_night_takes_punches_from_four_hours_before_until_just_under_four_afte
     assert rows_of(overnight_shift_days(spark, folder)) == expected
 
 
+def test_a_night_claims_stored_times_up_to_its_limit(spark, tables):
+    mornings = {
+        "free": ("OFF", "09:59:59", "10:00"),
+        "morning": ("MOR", "05:00", "07:00"),
+        "morning out": ("MOR", "05:00", "06:59:59"),
+        "night": ("NGT", "06:00", "22:00"),
+    }
+    folder = tables(
+        assignments=map(assigned, mornings),
+        deviations=[(UNIT, name, EVE, None, "NGT") for name in mornings]
+        + [(UNIT, name, DAY, None, shift) for name, (shift, *_) in mornings.items()],
+        shifts=SHIFTS,
+        timesheet=[stored(name, *times) for name, (_, *times) in mornings.items()],
+    )
+    assert rows_of(cut_night_rows(spark, folder).drop("prim_guid", "master_ou")) == [
+        ("free", DAY, EVE, at("09:59:59"), None, at("10:00")),
+        ("morning out", DAY, EVE, at("06:59:59"), None, None),
+        ("night", DAY, EVE, at("06:00"), at("22:00"), None),
+    ]
+
+
 def test_leaving_is_early_only_beyond_the_tolerance_and_after_a_stay(spark, tables):
     outs = {"in time": "17:50", "just early": "17:49:59.999", "single": "09:00"}
     punches = [punch(name, time) for name, out in outs.items() for time in ("09:00", out)]

@@ -7,7 +7,6 @@ import pytest
 
 from shiftbook.catalog import entry_points
 from shiftbook.plans.batch import LEDGER
-from shiftbook.plans.consuming import RunFault
 from shiftbook.plans.quarantine import reprocess_failures
 from shiftbook.plans.resume import resume_pending_files
 from shiftbook.plans.steps import pending_punches
@@ -83,16 +82,19 @@ def test_a_name_that_came_twice_is_reported_once(spark, tables, store_dir):
 
 @pytest.mark.parametrize("name", MERGING_JOBS)
 def test_a_fault_logs_the_batch_with_its_cause_and_consumes_it(spark, tables, store_dir, name):
-    folder = tables(punches=[punch("A", "18:00")], timesheet=[stored("A", "09:00", None)], **staffed("A"))
-    corrupt(add_rows(folder, "roster", []))
-    with pytest.raises(RunFault):
-        entry_points()[name](spark, folder, store_dir)
+    punches = [punch("A", "18:00"), punch("B", "made up", file="bad.csv")]
+    folder = tables(punches=punches, timesheet=[stored("A", "09:00", None)], **staffed("A"))
+    roster = add_rows(folder, "roster", [])
+    corrupt(roster)
+    entry_points()[name](spark, folder, store_dir)
 
     store = Tables(spark, folder).store(store_dir)
-    [(employee, err_id, description)] = rows_of(store.read(FAILURES), "empcode", "err_id", "err_desc")
-    assert (employee, err_id) == ("A", 90)
-    assert "[FAILED_READ_FILE" in description and "is not a Parquet file" in description
-    assert rows_of(store.read(LEDGER), "outcome", "err_id") == [("failed", 90)]
+    errors = [("a.csv", 90), ("bad.csv", 90 if name == "process_with_quarantine" else 2)]
+    assert rows_of(store.read(FAILURES), "file_name1", "err_id") == errors
+    assert rows_of(store.read(LEDGER).where("outcome = 'failed'"), "file_name1", "err_id") == errors
+    description = store.read(FAILURES).where("err_id = 90").first().err_desc
+    assert "[FAILED_READ_FILE" in description and f"{roster} is not a Parquet file" in description
+    assert name == "stream_timesheet" or pending_punches(spark, folder, store_dir).isEmpty()
     assert bag(store.read(TIMESHEET)) == bag(Tables(spark, folder).timesheet)
 
 
@@ -101,8 +103,7 @@ def test_a_corrupt_delivery_is_logged_and_blocks_nothing(spark, tables, store_di
     add_rows(folder, "punches", [])
     broken = add_rows(folder, "punches", [punch("A", "19:00")])
     corrupt(broken)
-    with pytest.raises(RunFault):
-        reject_failed_batches(spark, folder, store_dir)
+    reject_failed_batches(spark, folder, store_dir)
 
     log = reject_failed_batches(spark, folder, store_dir)
     assert rows_of(log, "empcode", "file_name1", "err_id") == [(None, f"file:{broken}", 90), ("A", "a.csv", 90)]
