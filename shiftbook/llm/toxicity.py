@@ -35,6 +35,9 @@ OTHER_WORDS = 4.0
 _FEWEST_TERMS = 8
 _PATIENCE = 2
 
+# A doubling makes every search dearer, so it is a gain only if it lowers the log loss by this factor.
+_LEAST_GAIN = 1.05
+
 VERDICT = "score double, terms array<string>, evidence array<struct<doc_id:long,label:int,cosine:double>>"
 
 
@@ -255,7 +258,7 @@ def fit_toxicity(
             held_out = np.flatnonzero(folds == fold)
             shares[held_out] = jury_without(fold, size).vote(counts.take(held_out))[0]
         loss, slope, intercept = calibrate(shares, truth)
-        return loss, size, slope, intercept
+        return loss * _LEAST_GAIN ** np.log2(size), size, slope, intercept
 
     size = _FEWEST_TERMS
     trials = [cross_validate(size)]
