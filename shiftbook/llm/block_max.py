@@ -41,10 +41,11 @@ class BlockMaxIndex:
 
     def __init__(self, rows: SparseRows, term_count: int, block_size: int = 64):
         owners = rows.owners
-        # Rows with the same heaviest term lie together, which keeps the bounds of other blocks low.
+        # Rows lie in the order of their heaviest term and its weight, which keeps the bounds tight.
         by_weight = np.lexsort((-rows.weights, owners))
         filled = np.flatnonzero(np.diff(rows.edges))
-        order = filled[np.argsort(rows.terms[by_weight[rows.edges[filled]]], kind="stable")]
+        heaviest = by_weight[rows.edges[filled]]
+        order = filled[np.lexsort((rows.weights[heaviest], rows.terms[heaviest]))]
         blocks = max(1, -(-len(order) // block_size))
         self._rows = np.full((blocks, block_size), -1)
         self._rows.flat[: len(order)] = order

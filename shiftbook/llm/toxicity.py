@@ -1,7 +1,7 @@
 """Toxicity by the votes of the nearest labelled examples, under the exact cosine of TF-IDF vectors.
 
 A few words make a text toxic, while its topic would decide a cosine over all words. So the vectors
-span only the terms that tell the labels apart best (Yang and Pedersen, "A Comparative Study on
+span only the terms that mark toxic examples best (Yang and Pedersen, "A Comparative Study on
 Feature Selection in Text Categorization", 1997). Cross-validation settles how many those are, and
 its out-of-fold votes calibrate the score (Platt, "Probabilistic Outputs for Support Vector
 Machines", 1999). Scoring searches a broadcast block-max index and needs no shuffle.
@@ -31,6 +31,10 @@ FOLDS = 4
 # have. Without them, a text with one stray term would point fully at every example that has it too.
 OTHER_WORDS = 4.0
 
+# A term must be this many times as common in toxic examples as in clean ones. Among many examples even
+# a stop word differs measurably, and would make every text meet most of the index for nothing.
+_LEAST_LIFT = 2
+
 # Vocabularies are tried from this size up, doubling, until two in a row bring no gain.
 _FEWEST_TERMS = 8
 _PATIENCE = 2
@@ -184,13 +188,14 @@ def _rank_terms(examples: DataFrame, max_terms: int, hold: Hold) -> list[list[st
     tallies = tally(1).alias("toxic"), tally(0).alias("clean")
     terms = F.explode(map_text("text", list_terms, "terms array<string>")["terms"]).alias("term")
     per_term = examples.select("fold", "label", terms).groupBy("term").agg(*tallies)
-    per_term = hold(per_term.where(F.col("toxic")[FOLDS] + F.col("clean")[FOLDS] > 1))
+    per_term = hold(per_term.where(F.col("toxic")[FOLDS] > 1))
     overall = examples.agg(*tallies).first()
 
     def best(fold: int) -> DataFrame:
         toxic, clean = F.col("toxic")[fold], F.col("clean")[fold]
         left = _information(toxic, clean) + _information(overall.toxic[fold] - toxic, overall.clean[fold] - clean)
-        scored = per_term.where(toxic + clean > 1).select(F.lit(fold).alias("fold"), left.alias("left"), "term")
+        marks_toxic = (toxic > 1) & (toxic * overall.clean[fold] >= _LEAST_LIFT * clean * overall.toxic[fold])
+        scored = per_term.where(marks_toxic).select(F.lit(fold).alias("fold"), left.alias("left"), "term")
         return scored.orderBy("left", "term").limit(max_terms)
 
     ranked = sorted(reduce(DataFrame.union, map(best, range(FOLDS + 1))).collect())
