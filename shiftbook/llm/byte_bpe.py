@@ -23,6 +23,7 @@ from shiftbook.llm.perfect_hash import PerfectHash
 from shiftbook.llm.tasks import Columns, map_partitions, map_text, map_values, readable, sliced
 
 # Contractions, then letters, digits or other signs with one space before them, then white space.
+# What counts as a letter or digit follows the Unicode version of the installed ``regex`` package.
 PRE_TOKEN = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 
 
