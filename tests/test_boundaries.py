@@ -3,14 +3,29 @@
 from datetime import date, timedelta
 from hashlib import sha256
 
-from shiftbook.plans.steps import resolve_shift
+from shiftbook.plans.steps import authorised_work_days, resolve_shift
 from shiftbook.reports import blind_spots
-from shiftbook.reports.blind_spots import cut_night_rows, early_leavers, overnight_shift_days, unassigned_punch_days
-from shiftbook.reports.feed import feed_health_by_site
-from shiftbook.reports.master_data import ambiguous_shift_days
+from shiftbook.reports.blind_spots import (
+    cut_night_rows,
+    early_leavers,
+    exception_status_by_flag,
+    missed_punch_worklist,
+    open_ended_deviation_days,
+    overnight_shift_days,
+    unassigned_punch_days,
+)
+from shiftbook.reports.buddy_punching import buddy_punch_groups, buddy_punch_pairs
+from shiftbook.reports.feed import failure_recovery_report, feed_health_by_site
+from shiftbook.reports.master_data import ambiguous_shift_days, assignment_overlaps, check_master_tables
+from shiftbook.reports.staffing import daily_headcount, shift_coverage
 from shiftbook.reports.summaries import unit_attendance_rollup
-from shiftbook.reports.timesheet_audit import audit_sample
-from shiftbook.reports.working_time import short_rest_periods
+from shiftbook.reports.timesheet_audit import audit_sample, double_counted_days, legacy_minute_drift, unusual_work_days
+from shiftbook.reports.working_time import (
+    consecutive_work_streaks,
+    holiday_and_rest_day_work,
+    rolling_week_minutes,
+    short_rest_periods,
+)
 from tests.builders import DAY, SHIFTS, UNIT, assigned, at, punch, rostered, rows_of, staffed, stored
 
 EVE, NEXT = DAY - timedelta(1), DAY + timedelta(1)
@@ -173,3 +188,98 @@ def test_a_subtotal_is_told_from_a_real_null(spark, tables):
         for level, unit, month in [(0, UNIT, march), (2, UNIT, None), (4, None, march), (6, None, None)]
         for by_shift, shift, totals in [(0, None, unknown), (0, "GEN", general), (1, None, both)]
     ]
+
+
+def test_a_day_counts_once_per_unit_however_many_assignments_cover_it(spark, tables):
+    assignments = [assigned("A"), assigned("A "), assigned("A", None), (2, "A", "A", NEXT, None)]
+    folder = tables(punches=[punch("A", "09:00")] * 2, assignments=assignments)
+    assert rows_of(authorised_work_days(spark, folder)) == [(None, "A", DAY, 2), (UNIT, "A", DAY, 2)]
+
+
+def test_assignments_overlap_on_a_shared_day_but_not_back_to_back(spark, tables):
+    assignments = [(2, "A", "A", EVE, DAY)] * 2 + [(1, "A", "A", DAY, None), (1, "A", "A", NEXT, None)]
+    assert rows_of(assignment_overlaps(spark, tables(assignments=assignments))) == [
+        ("A", 1, DAY, None, 1, NEXT, None, NEXT, None, False),
+        ("A", 2, EVE, DAY, 1, DAY, None, DAY, DAY, True),
+    ]
+
+
+def test_back_to_back_assignments_make_one_joiner_and_one_leaver(spark, tables):
+    folder = tables(assignments=[(UNIT, "A", "A", EVE, DAY), (UNIT, "A", "A", NEXT, NEXT)])
+    days = rows_of(daily_headcount(spark, folder))
+    assert len(days) == 121
+    assert [row[1:] for row in days if any(row[2:])] == [(EVE, 1, 1, 0), (DAY, 1, 0, 0), (NEXT, 1, 0, 1)]
+
+
+def test_padding_repeats_a_key_but_makes_no_copy(spark, tables):
+    roster = [rostered("A"), rostered("A "), rostered(None), rostered(None), rostered("B")]
+    counts = {name: tuple(figures) for name, *figures in rows_of(check_master_tables(spark, tables(roster=roster)))}
+    assert counts.pop("roster") == (5, 2, 2, 1, 1)
+    assert list(counts.values()) == [(0, 0, 0, 0, 0)] * 5
+
+
+def test_a_streak_takes_seven_dates_and_a_long_week_more_than_48_hours(spark, tables):
+    days = [DAY + timedelta(offset) for offset in range(8)]
+    timesheet = [stored(name, "09:00", "17:00", day) for name in "AB" for day in days[:6]]
+    timesheet += [stored("A", "09:00", "09:01", days[6]), stored("B", "09:00", "17:00", days[7])]
+    folder = tables(timesheet=[*timesheet, stored("B", "09:00", "17:00", master_ou=2)])
+    assert rows_of(consecutive_work_streaks(spark, folder)) == [("A", DAY, days[6], 7)]
+    assert rows_of(rolling_week_minutes(spark, folder)) == [("A", days[6], 1, 2881, 7)]
+
+
+def test_a_day_that_is_booked_twice_on_a_holiday(spark, tables):
+    timesheet = [
+        stored("A", "09:00", "09:20", master_ou=2, regular_hours=20, shift="OFF"),
+        stored("A ", "10:00", "10:03", regular_hours=3),
+        stored("A", "09:00", "09:20:01", NEXT, shift="OFF "),
+    ]
+    folder, march = tables(timesheet=timesheet, holidays=[(DAY,), (DAY,)]), date(2024, 3, 1)
+    assert rows_of(double_counted_days(spark, folder)) == [("A", DAY, 2, [1, 2], 23, 3)]
+    assert rows_of(holiday_and_rest_day_work(spark, folder)) == [("A", march, 1, 63, 1, 20)]
+    assert rows_of(legacy_minute_drift(spark, folder)) == [(1, march, 2, 23, 23, 0), (2, march, 1, 20, 19, 1)]
+
+
+def test_direction_decides_the_status_and_any_punch_counts_as_cover(spark, tables):
+    punches = [punch("in", "09:00"), punch("out", "18:00", "OUT "), punch("lower", "09:00", "in")]
+    folder = tables(punches=punches, **staffed("away", "in", "lower", "out"))
+    statuses = rows_of(exception_status_by_flag(spark, folder), "employee_code", "exception_status")
+    assert statuses == [("away", "EXAB"), ("in", "EXMO"), ("lower", "EXAB"), ("out", "EXMI")]
+    assert rows_of(shift_coverage(spark, folder)) == [(UNIT, DAY, "GEN", 4, 3, 1, 0.75)]
+
+
+def test_an_out_is_suggested_after_the_in_and_up_to_sixteen_hours_later(spark, tables):
+    folder = tables(
+        punches=[punch("A", "09:00", "OUT"), punch("A", "01:00", "OUT", NEXT), punch("B", "01:00:00.001", "OUT", NEXT)],
+        timesheet=[stored(name, "09:00", None, exception_status="EXMO") for name in ("A ", "B")],
+    )
+    worklist = rows_of(missed_punch_worklist(spark, folder), "employee_code", "suggested_out", "suggested_minutes")
+    assert worklist == [("A", at("01:00", NEXT), 960), ("B", None, None)]
+
+
+def test_an_open_deviation_loses_to_one_that_starts_later(spark, tables):
+    deviations = [(UNIT, "A", DAY, None, None), (UNIT, "B", EVE, None, "NGT"), (UNIT, "B", DAY, DAY, "MOR")]
+    folder = tables(deviations=[*deviations, (UNIT, "C", NEXT, None, "NGT")], **staffed("A", "B", "C"))
+    assert rows_of(open_ended_deviation_days(spark, folder)) == [(UNIT, "A", DAY, "GEN", None, DAY)]
+
+
+def test_a_logged_day_is_missing_only_without_a_row_in_any_unit(spark, tables):
+    logged = [punch("A", "09:00"), punch("A", "18:00"), punch("B", "09:00", file=None), punch(None, "09:00")]
+    failures = [(*row, DAY, "F", 2, "time") for row in [*logged, punch("C", "made up")]]
+    folder = tables(failures=failures, timesheet=[stored("A ", None, None, master_ou=7)])
+    assert rows_of(failure_recovery_report(spark, folder)) == [(DAY, 2, 5, 2, 1, 3, 2, 1)]
+
+
+def test_buddies_arrive_within_five_seconds_on_eight_dates(spark, tables):
+    days = [DAY + timedelta(offset) for offset in range(8)]
+    times = {"A": "08:59:58", "B": "09:00:03", "C": "09:00:08", "D": "09:00:13.001"}
+    punches = [punch(name, time, day=day) for name, time in times.items() for day in days]
+    punches += [punch("E", times["A"], day=day) for day in days[1:]]
+    folder = tables(punches=punches, punch_files=[("a.csv", "S", at("09:00"), None)])
+    assert rows_of(buddy_punch_pairs(spark, folder)) == [("A", "B", 8, DAY, days[7]), ("B", "C", 8, DAY, days[7])]
+    assert rows_of(buddy_punch_groups(spark, folder)) == [("A", "A", 3, 1), ("B", "A", 3, 2), ("C", "A", 3, 1)]
+
+
+def test_a_day_is_unusual_beyond_an_hour_and_among_ten(spark, tables):
+    outs = {"A": ["17:00"] * 8 + ["18:00", "15:59"], "B": ["17:00"] * 8 + ["10:00"]}
+    folder = tables(timesheet=[stored(name, "09:00", out) for name, own in outs.items() for out in own])
+    assert rows_of(unusual_work_days(spark, folder).drop("prim_guid")) == [("A", DAY, 419, 480, 0)]
