@@ -16,7 +16,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from shiftbook.plans.consuming import blame_batch
+from shiftbook.plans.consuming import TAKEN, blame_batch
 from shiftbook.schemas import INT, columns
 from shiftbook.sources.landing import DELIVERY, Landing, Reader, read_deliveries, salvage_deliveries
 from shiftbook.sources.store import Store, Update
@@ -57,12 +57,14 @@ class StreamJob:
         batch_bytes: the bound on a batch.
         log_fault: if given, takes the rows of a batch that failed and the description of its error,
             after which the batch counts as done. Otherwise the next start tries it again.
+        consumes: whether finished deliveries are recorded as taken, so that the batch jobs leave them out.
     """
 
     name: str
     handle: Callable[[Update, DataFrame, int], None]
     batch_bytes: float = BATCH_BYTES
     log_fault: Callable[[Update, DataFrame, str], None] | None = None
+    consumes: bool = False
 
     def catch_up(self, landing: Landing, store: Store) -> None:
         """Finish what a stop left over, then apply all that has arrived since, and return."""
@@ -88,10 +90,10 @@ class StreamJob:
         noted = store.spark.read.schema(_JOURNAL).parquet(journal).where(F.col("intake") == intake)
         deliveries = sorted(noted.collect(), key=lambda delivery: (delivery.modified, delivery.path))
         while deliveries and progress.intake == intake:
-            progress = self._next_batch(store, deliveries[progress.deliveries :], progress)
+            progress = self._next_batch(store, noted, deliveries[progress.deliveries :], progress)
         return progress
 
-    def _next_batch(self, store: Store, waiting: list[Row], done: Progress) -> Progress:
+    def _next_batch(self, store: Store, noted: DataFrame, waiting: list[Row], done: Progress) -> Progress:
         count = max(1, sum(size <= self.batch_bytes for size in accumulate(row.size for row in waiting)))
         slices = FIRST_SLICES if done.intake == done.deliveries == 0 else 1
         if done.slices + 1 < slices:
@@ -101,22 +103,30 @@ class StreamJob:
         else:
             reached = Progress(done.batch, done.intake + 1)
 
+        paths = [row.path for row in waiting[:count]]
+
         def landed(read: Reader) -> DataFrame:
-            rows = read(store.spark, [row.path for row in waiting[:count]])
+            rows = read(store.spark, paths)
             return rows if slices == 1 else rows.where(F.pmod(F.hash("file_name1"), F.lit(slices)) == done.slices)
 
+        def finish(update: Update) -> None:
+            update.progress[self.name] = [*reached]
+            if self.consumes and not reached.slices:
+                taken = noted.where(F.col("path").isin(paths)).withColumn("whole", F.lit(True))
+                update.append(TAKEN, taken.to(TAKEN.schema))
+
         try:
             with store.update() as update:
                 rows = landed(read_deliveries)
                 if not rows.isEmpty():
                     reached = reached._replace(batch=done.batch + 1)
                     self.handle(update, rows, reached.batch)
-                update.progress[self.name] = list(reached)
+                finish(update)
         except Exception as error:
             if self.log_fault is None:
                 raise
             description = blame_batch(error)
             with store.update() as update:
                 self.log_fault(update, landed(salvage_deliveries), description)
-                update.progress[self.name] = list(reached)
+                finish(update)
         return reached

@@ -79,3 +79,10 @@ def settings(spark):
     yield change
     for key, value in before.items():
         spark.conf.set(key, value)
+
+
+@pytest.fixture(autouse=True)
+def no_unexpected_fault(caplog):
+    """A job ends normally after a fault, so a test that provokes one has to clear the log."""
+    yield
+    assert not [record.message for record in caplog.get_records("call") if "run stopped" in record.message]

@@ -81,12 +81,14 @@ def test_a_name_that_came_twice_is_reported_once(spark, tables, store_dir):
 
 
 @pytest.mark.parametrize("name", MERGING_JOBS)
-def test_a_fault_logs_the_batch_with_its_cause_and_consumes_it(spark, tables, store_dir, name):
+def test_a_fault_logs_the_batch_with_its_cause_and_consumes_it(spark, tables, store_dir, caplog, name):
     punches = [punch("A", "18:00"), punch("B", "made up", file="bad.csv")]
     folder = tables(punches=punches, timesheet=[stored("A", "09:00", None)], **staffed("A"))
     roster = add_rows(folder, "roster", [])
     corrupt(roster)
     entry_points()[name](spark, folder, store_dir)
+    assert "run stopped" in caplog.text
+    caplog.clear()
 
     store = Tables(spark, folder).store(store_dir)
     errors = [("a.csv", 90), ("bad.csv", 90 if name == "process_with_quarantine" else 2)]
@@ -98,12 +100,13 @@ def test_a_fault_logs_the_batch_with_its_cause_and_consumes_it(spark, tables, st
     assert bag(store.read(TIMESHEET)) == bag(Tables(spark, folder).timesheet)
 
 
-def test_a_corrupt_delivery_is_logged_and_blocks_nothing(spark, tables, store_dir):
+def test_a_corrupt_delivery_is_logged_and_blocks_nothing(spark, tables, store_dir, caplog):
     folder = tables(punches=[punch("A", "18:00")], timesheet=[stored("A", "09:00", None)], **staffed("A"))
     add_rows(folder, "punches", [])
     broken = add_rows(folder, "punches", [punch("A", "19:00")])
     corrupt(broken)
     reject_failed_batches(spark, folder, store_dir)
+    caplog.clear()
 
     log = reject_failed_batches(spark, folder, store_dir)
     assert rows_of(log, "empcode", "file_name1", "err_id") == [(None, f"file:{broken}", 90), ("A", "a.csv", 90)]

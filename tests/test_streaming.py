@@ -8,6 +8,7 @@ import pytest
 from shiftbook.catalog import entry_points
 from shiftbook.plans.batch import LEDGER
 from shiftbook.plans.loading import load_punch_exports
+from shiftbook.plans.steps import pending_punches
 from shiftbook.sources.store import Store, Update
 from shiftbook.sources.tables import FAILURES, Tables
 from shiftbook.streaming import totals
@@ -131,6 +132,12 @@ def test_a_restart_repeats_no_warning(live):
     assert rows_of(land(), "employee_code", "delay_minutes") == [("A", 1441)]
 
 
+def test_what_the_stream_has_merged_does_not_wait_for_the_batch_job(spark, tables, store_dir):
+    folder = tables(punches=[punch("A", "09:00")], **staffed("A"))
+    stream_timesheet(spark, folder, store_dir)
+    assert pending_punches(spark, folder, store_dir).isEmpty()
+
+
 def test_files_that_are_delivered_twice_change_the_timesheet_once(spark, live, store_dir):
     land = live(stream_timesheet, **staffed("A"))
     delivery = [punch("A", "18:00"), punch("A", "made up", file="bad.csv")]
