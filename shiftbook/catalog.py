@@ -12,11 +12,12 @@ from shiftbook import models, plans, reports, streaming
 
 
 def queries_of(module: ModuleType) -> dict[str, Callable[..., DataFrame]]:
-    """The functions of ``(spark, data_dir)`` in a module."""
+    """The public functions of ``(spark, data_dir)`` in a module."""
     return {
         name: member
         for name, member in vars(module).items()
-        if inspect.isfunction(member) and list(inspect.signature(member).parameters)[:2] == ["spark", "data_dir"]
+        if inspect.isfunction(member) and not name.startswith("_")
+        if list(inspect.signature(member).parameters)[:2] == ["spark", "data_dir"]
     }
 
 
