@@ -1,8 +1,11 @@
 """The queries and the pipeline on whole folders of tables: realistic, hand-made and empty."""
 
+import subprocess
+import sys
 from collections import defaultdict
 from hashlib import sha256
 from itertools import accumulate
+from pathlib import Path
 from statistics import mean
 from zlib import crc32
 
@@ -61,6 +64,12 @@ def empty_corpus(spark, tmp_path_factory):
     return write_folder(spark, tmp_path_factory.mktemp("empty_corpus"))
 
 
+def test_the_command_line_lists_every_query():
+    command, home = [sys.executable, "-m", "shiftbook.llm", "--help"], Path(corpus_pipeline.__file__).parent
+    listed = subprocess.run(command, cwd=home, capture_output=True, text=True, check=True).stdout
+    assert all(query.__name__ in listed for query in QUERIES[:-1])
+
+
 @pytest.mark.parametrize("query", QUERIES)
 def test_empty_tables_give_no_rows(spark, empty_corpus, query):
     assert query(spark, empty_corpus).collect() == []
