@@ -5,17 +5,21 @@ minimal perfect hash. Any other starts as a linked list of its bytes, whose neig
 by rank in ``n log n`` steps, however long it is. Neither direction needs a shuffle.
 """
 
+import re
+import sys
 from base64 import b64decode
 from collections.abc import Iterator, Mapping
+from functools import cache
 from heapq import heapify, heappop, heappush
 from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Regex
+from tokenizers.normalizers import Replace
 
 from shiftbook.llm.arrays import binary_array, bytes_of, edges_of
 from shiftbook.llm.encoding import TOKEN, Encoded, WordEncoder, joined
@@ -23,8 +27,24 @@ from shiftbook.llm.perfect_hash import PerfectHash
 from shiftbook.llm.tasks import Columns, map_partitions, map_text, map_values, readable, sliced
 
 # Contractions, then letters, digits or other signs with one space before them, then white space.
-# What counts as a letter or digit follows the Unicode version of the installed ``regex`` package.
-PRE_TOKEN = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
+PRE_TOKEN = "'s|'t|'re|'ve|'m|'ll|'d| ?[{L}]+| ?[{N}]+| ?[^{S}{L}{N}]+|[{S}]+(?![^{S}])|[{S}]+"
+
+
+@cache
+def pre_token_pattern() -> re.Pattern:
+    """`PRE_TOKEN` with its classes spelled out from the Unicode tables of the ``tokenizers`` library.
+
+    Python's own tables can be older and those of ``regex`` newer, and either would cut texts with
+    recently added characters differently from the public tokenizers.
+    """
+    points = np.r_[:0xD800, 0xE000 : sys.maxunicode + 1].astype("<u4")
+    everything = points.tobytes().decode("utf-32-le")
+
+    def members(kind: str) -> str:
+        runs = Replace(Regex(f"[^{kind}]+"), "|").normalize_str(everything).split("|")
+        return "".join(f"{run[0]}-{run[-1]}" for run in runs if run)
+
+    return re.compile(PRE_TOKEN.format(L=members(r"\p{L}"), N=members(r"\p{N}"), S=members(r"\s")))
 
 
 def read_ranks(path: str | Path) -> dict[bytes, int]:
@@ -59,7 +79,7 @@ class ByteBpe(WordEncoder):
     def __init__(self, ranks: Mapping[bytes, int]):
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("a byte-level vocabulary must hold all 256 single bytes")
-        self._ranks = dict(ranks)
+        self._ranks, self._pattern = dict(ranks), pre_token_pattern()
         self._whole = PerfectHash([token for token in ranks if token])
         self._slot_ranks = np.array([ranks[token] for token in self._whole.keys.to_pylist()])
         by_rank = {rank: token for token, rank in ranks.items()}
@@ -67,7 +87,7 @@ class ByteBpe(WordEncoder):
 
     def encode_words(self, words: list[str]) -> Encoded:
         """The ids of each word's pre-tokens: from the perfect hash if it has them, else by merging."""
-        splits = list(map(PRE_TOKEN.findall, words))
+        splits = list(map(self._pattern.findall, words))
         pieces = [piece.encode() for piece in chain.from_iterable(splits)]
         slots = self._whole.find(pa.array(pieces, pa.binary()))
         resolved = zip(pieces, np.where(slots < 0, -1, self._slot_ranks[slots]).tolist())

@@ -9,9 +9,12 @@ import numpy as np
 import tiktoken
 from tokenizers import Tokenizer
 
-from shiftbook.llm.byte_bpe import PRE_TOKEN, read_ranks
+from shiftbook.llm.byte_bpe import read_ranks
 from shiftbook.llm.encoding import tokenizer_file
 
+# The split pattern that is published with the rank files.
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
 
 def packed(ids):
     return np.array(ids, "<u4").tobytes()
@@ -25,7 +28,7 @@ def unpacked(ids):
 def _library_tokenizer(name):
     if name.endswith(".tiktoken"):
         ranks = read_ranks(tokenizer_file(name))
-        encoding = tiktoken.Encoding(name, pat_str=PRE_TOKEN.pattern, mergeable_ranks=ranks, special_tokens={})
+        encoding = tiktoken.Encoding(name, pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
         return encoding.encode_ordinary
     tokenizer = Tokenizer.from_file(str(tokenizer_file(name)))
     tokenizer.encode_special_tokens = True

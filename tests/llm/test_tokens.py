@@ -54,6 +54,12 @@ def test_word_by_word_equals_the_library_on_whole_texts(encoders, name, texts):
     assert encoded(encoders[name], texts) == [library_ids(name, text) for text in texts]
 
 
+def test_old_new_and_unassigned_characters_are_cut_as_the_library_cuts_them(encoders):
+    characters = map(chr, [*range(0x3100), *range(0x3100, 0xD800, 7), *range(0xE000, 0x40000, 23)])
+    texts = [f"{character}'s 1{character}1" for character in characters]
+    assert encoded(encoders[RANKS], texts) == [library_ids(RANKS, text) for text in texts]
+
+
 def test_a_memo_that_collides_and_overflows_changes_no_id(monkeypatch):
     monkeypatch.setattr(encoding, "_MEMO_SLOT_BITS", 3)
     monkeypatch.setattr(encoding, "_MEMO_BYTES", 8000)
