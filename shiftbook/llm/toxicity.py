@@ -27,8 +27,8 @@ from shiftbook.sources.folders import Hold
 
 FOLDS = 4
 
-# All words outside the vocabulary together weigh as much as one term that a twentieth of the texts
-# have. Without them, a text with one stray term would point fully at every example that has it too.
+# In the length of a vector, all words outside the vocabulary weigh as much as one term that a twentieth of
+# the texts have. Without them, a text with one stray term would point fully at every example that has it too.
 OTHER_WORDS = 4.0
 
 # A term must be this many times as common in toxic examples as in clean ones. Among many examples even
@@ -69,42 +69,36 @@ class Vocabulary:
 
 
 def tf_idf(counts: SparseRows, idf: np.ndarray) -> SparseRows:
-    """Unit vectors of ``(1 + log(count)) * idf``, without the terms whose ``idf`` is 0.
+    """Vectors of ``(1 + log(count)) * idf``, without the terms whose ``idf`` is 0.
 
-    Each ends with one more term, of weight `OTHER_WORDS`.
+    Each has unit length together with one more term, of weight `OTHER_WORDS`, that no other text shares.
     """
     used = idf[counts.terms] > 0
-    sizes, terms = np.bincount(counts.owners[used], minlength=len(counts)), counts.terms[used]
-    weights = np.insert((1 + np.log(counts.weights[used])) * idf[terms], sizes.cumsum(), OTHER_WORDS)
-    owners = owners_of(sizes + 1)
-    weights /= np.sqrt(np.bincount(owners, weights**2))[owners]
-    return SparseRows(edges_of(sizes + 1), np.insert(terms, sizes.cumsum(), len(idf)), weights)
+    owners, terms = counts.owners[used], counts.terms[used]
+    weights = (1 + np.log(counts.weights[used])) * idf[terms]
+    weights /= np.sqrt(np.bincount(owners, weights**2) + OTHER_WORDS**2)[owners]
+    return SparseRows(edges_of(np.bincount(owners, minlength=len(counts))), terms, weights)
 
 
 class Jury:
-    """Indexed examples, of which the ``k`` nearest vote on a text that has one of the terms."""
+    """Indexed examples, of which the ``k`` nearest that share a term with a text vote on it."""
 
     def __init__(self, counts: SparseRows, labels: np.ndarray, idf: np.ndarray, k: int):
         self.labels, self.idf, self.k = labels, idf, k
-        vectors = tf_idf(counts, idf)
-        # Examples without any term all tie, so only the first k of them can ever vote.
-        is_bare = np.diff(vectors.edges) == 1
-        self._members = np.flatnonzero(~is_bare | (is_bare.cumsum() <= k))
-        self._index = BlockMaxIndex(vectors.take(self._members), len(idf) + 1)
+        self._index = BlockMaxIndex(tf_idf(counts, idf), len(idf))
 
     def vote(self, counts: SparseRows) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The toxic share of each text's votes, the examples that voted, and their cosines.
 
-        A vote at cosine distance ``d`` weighs ``(1 - d) ** 2``. One more vote of full weight says
-        clean, so a text is not condemned by a few remote examples.
+        A vote at cosine distance ``d`` weighs ``(1 - d) ** 2``. A third as many votes again say clean,
+        each with the share of the text's vector that its other words hold. So one stray term cannot
+        condemn a text, while many terms can, even if each example has only a few of them.
         """
         vectors = tf_idf(counts, self.idf)
-        asked = np.flatnonzero(np.diff(vectors.edges) > 1)
-        voters, cosines = np.full((len(counts), self.k), -1), np.zeros((len(counts), self.k))
-        found, cosines[asked] = self._index.nearest(vectors.take(asked), self.k)
-        voters[asked] = np.append(self._members, -1)[found]
+        voters, cosines = self._index.nearest(vectors, self.k)
         weights, says_toxic = cosines**2, np.append(self.labels, 0)[voters]
-        return (weights * says_toxic).sum(axis=1) / (weights.sum(axis=1) + 1), voters, cosines
+        doubt = self.k / 3 * (1 - np.bincount(vectors.owners, vectors.weights**2, len(vectors)))
+        return (weights * says_toxic).sum(axis=1) / (weights.sum(axis=1) + doubt), voters, cosines
 
 
 @dataclass(frozen=True)
@@ -234,7 +228,7 @@ def _collect_examples(examples: DataFrame, vocabulary: Vocabulary) -> tuple[pa.T
 
 
 def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, max_examples: int = 20_000, max_terms: int = 2048, k: int = 15
+    docs: DataFrame, labels: DataFrame, max_examples: int = 20_000, max_terms: int = 2048, k: int = 30
 ) -> ToxicityModel:
     """Index a `labelled_sample` of at most ``max_examples`` documents over at most ``max_terms`` terms.
 

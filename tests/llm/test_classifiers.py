@@ -14,7 +14,7 @@ from shiftbook.llm.block_max import BlockMaxIndex, SparseRows
 from shiftbook.llm.corpus import labelled_sample
 from shiftbook.llm.language import fit_languages
 from shiftbook.llm.quality import Ftrl, HashedNgrams, fit_quality
-from shiftbook.llm.toxicity import OTHER_WORDS, calibrate, fit_toxicity
+from shiftbook.llm.toxicity import OTHER_WORDS, Jury, calibrate, fit_toxicity
 from tests.builders import rows_of
 from tests.llm.corpora import ODD_TEXTS, documents, prose, rivals, with_clashes
 
@@ -106,6 +106,15 @@ def test_calibration_recovers_a_known_curve():
     assert calibrate(shares, labels)[1:] == pytest.approx((6, -3), abs=0.2)
 
 
+def test_terms_add_up_although_no_example_has_two_of_them():
+    examples, labels = np.vstack([np.eye(8), np.zeros((40, 8))]), np.repeat([1, 0], [8, 40])
+    jury = Jury(sparse(examples), labels, idf=np.full(8, 3.0), k=9)
+    shares, voters, _ = jury.vote(sparse(np.tri(9, 8, -1)))
+    # With n terms of weight 3, the toxic votes weigh n * (3 * 3 / 5) ** 2 and the clean ones 3 * 4 ** 2.
+    assert shares == pytest.approx([3.24 * terms / (3.24 * terms + 48) for terms in range(9)])
+    assert (voters >= 0).sum(axis=1).tolist() == list(range(9))
+
+
 def test_toxicity_gives_exact_cosines_as_evidence(spark):
     def text(seed):
         insults = [INSULTS[seed % 3]] * (1 + seed % 2) + [INSULTS[seed % 7 % 3]]
@@ -127,10 +136,10 @@ def test_toxicity_gives_exact_cosines_as_evidence(spark):
         counts = Counter(whole.split())
         idf = {term: 1 + math.log((1 + len(texts)) / (1 + holders[term])) for term in sorted(spanned)}
         weights = np.array([counts[term] and (1 + math.log(counts[term])) * idf[term] for term in idf] + [OTHER_WORDS])
-        return weights / np.linalg.norm(weights)
+        return weights[:-1] / np.linalg.norm(weights)
 
     cosines = [vector(text(1000)) @ vector(texts[seed]) for seed in range(200)]
-    assert [vote.cosine for vote in toxic.evidence] == pytest.approx(sorted(cosines, reverse=True)[:15])
+    assert [vote.cosine for vote in toxic.evidence] == pytest.approx(sorted(filter(None, cosines), reverse=True)[:30])
     assert all(vote.cosine == pytest.approx(cosines[vote.doc_id]) and vote.label for vote in toxic.evidence)
 
 
