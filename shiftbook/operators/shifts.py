@@ -41,47 +41,68 @@ def rostered_days(roster: DataFrame) -> DataFrame:
 def _deviation_periods(deviations: DataFrame, policy: Policy) -> DataFrame:
     """The deviations that can apply: of those with one start and one shift, only the longest.
 
-    So the calendar bounds how many one employee has left.
+    So the calendar bounds how many one employee has left for each shift.
     """
+    end = F.coalesce("valid_to", "valid_from") if policy.open_ended_deviations else F.col("valid_to")
     periods = deviations.select(
         "master_ou",
         code("employee_code"),
         F.col("eff_from_date").alias("valid_from"),
         F.col("eff_to_date").alias("valid_to"),
         F.rtrim("deviate_shift_to").alias("deviation_shift"),
-    ).where(none_null([*UNIT_EMPLOYEE, "valid_from"]))
-    if not policy.open_ended_deviations:
-        periods = periods.where(F.col("valid_to").isNotNull())
+    ).where(none_null(UNIT_EMPLOYEE) & (F.col("valid_from") <= end))
     return periods.groupBy(*UNIT_EMPLOYEE, "valid_from", "deviation_shift").agg(latest_end())
 
 
+def _aligned_blocks(ranges: DataFrame) -> DataFrame:
+    """Cover the numbers from ``first`` up to ``end`` with at most two blocks of each power-of-two ``size``.
+
+    A ``block`` starts at a multiple of its size, so ranges that overlap share their blocks.
+    """
+    first, end, size = F.col("first"), F.col("end"), F.col("size")
+    levels = F.sequence(F.lit(0), F.length(F.bin(end - first)) - 1)
+    lowest, highest = first + F.pmod(-first, size), end - end % size - size
+    return (
+        ranges.withColumn("size", F.explode(F.transform(levels, lambda level: F.pow(2, level).cast("int"))))
+        .where(lowest <= highest)
+        .withColumn("block", F.explode(F.array(lowest, highest)))
+    )
+
+
 def deviation_stretches(deviations: DataFrame, policy: Policy = STANDARD) -> DataFrame:
     """Deviations cut into stretches that never overlap, so that a join to them repeats no day.
 
     Of those that cover a stretch, the latest start wins, then the lowest code. It gives
     ``deviation_from`` and ``deviation_shift``; ``deviation_codes`` counts the rival codes.
+
+    Deviations are never paired with stretches. They are reduced per code within `_aligned_blocks` of
+    stretches, so ``n`` of one employee and code take ``n log n`` rows, however they overlap.
     """
-    periods = _deviation_periods(deviations, policy)
-    first_day, shift = F.col("attendance_date"), F.col("deviation_shift")
-    cuts = F.explode(F.array_compact(F.array("valid_from", F.col("valid_to") + 1)))
-    next_cut = F.lead(first_day).over(Window.partitionBy(*UNIT_EMPLOYEE).orderBy(first_day))
-    stretches = (
-        periods.select(*UNIT_EMPLOYEE, cuts.alias("attendance_date"))
-        .repartition(*UNIT_EMPLOYEE)
-        .distinct()
-        .withColumn("last_day", next_cut - 1)
+    stretch, block, shift = F.col("stretch"), F.col("block"), F.col("deviation_shift")
+    in_order = Window.partitionBy(*UNIT_EMPLOYEE).orderBy(F.asc_nulls_last("cut"))
+    cuts = (
+        _deviation_periods(deviations, policy)
+        .withColumn("cut", F.explode(F.array("valid_from", F.col("valid_to") + 1)))
+        .withColumn("stretch", F.dense_rank().over(in_order))
     )
     precedence = F.struct(-F.unix_date("valid_from"), shift.isNull(), shift)
-    return (
-        join_in_force(stretches, periods, UNIT_EMPLOYEE)
-        .groupBy(stretches.columns)
+    winners = (
+        cuts.groupBy(*UNIT_EMPLOYEE, "valid_from", shift)
+        .agg(F.min(stretch).alias("first"), F.max(stretch).alias("end"))
+        .transform(_aligned_blocks)
+        .groupBy(*UNIT_EMPLOYEE, "size", block, shift)
+        .agg(F.max("valid_from").alias("valid_from"))
+        .withColumn("stretch", F.explode(F.sequence(block, block + F.col("size") - 1)))
+        .groupBy(*UNIT_EMPLOYEE, stretch)
         .agg(
             F.max("valid_from").alias("deviation_from"),
             F.min(precedence)["deviation_shift"].alias("deviation_shift"),
             F.count_distinct(F.struct(shift)).alias("deviation_codes"),
         )
-        .withColumnsRenamed({"attendance_date": "valid_from", "last_day": "valid_to"})
     )
+    dates = cuts.select(*UNIT_EMPLOYEE, stretch, "cut").distinct()
+    dates = dates.withColumn("valid_to", F.lead("cut").over(in_order) - 1).withColumnRenamed("cut", "valid_from")
+    return dates.join(winners, [*UNIT_EMPLOYEE, "stretch"]).drop("stretch")
 
 
 def override_shift(days: DataFrame, deviations: DataFrame, policy: Policy = STANDARD) -> DataFrame:

@@ -8,10 +8,14 @@ from itertools import combinations, pairwise
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
+from shiftbook import schemas
+from shiftbook.config import Policy
 from shiftbook.operators.components import connected_components
 from shiftbook.operators.medians import value_counts, with_median
 from shiftbook.operators.sequences import find_sessions, next_event, with_neighbours
+from shiftbook.operators.shifts import deviation_stretches, override_shift
 from shiftbook.reports.buddy_punching import find_buddy_pairs
 from tests.builders import DAY, at, rows_of
 
@@ -76,6 +80,41 @@ def test_medians_are_exact(spark, groups):
     assert rows_of(medians) == list(enumerate(map(statistics.median, groups)))
 
 
+@pytest.mark.parametrize("open_ended", [False, True])
+def test_each_day_gets_the_latest_of_the_deviations_that_cover_it(spark, open_ended):
+    dice, calendar = random.Random(5), [DAY + timedelta(offset) for offset in range(120)]
+    staff = {f"E{number}": 1 + number**2 for number in range(14)}
+    deviations = [
+        (1, employee, dice.choice(calendar), dice.choice(calendar + [None] * 9), dice.choice([*"ABCDEFG", None]))
+        for employee, count in staff.items()
+        for _ in range(count)
+    ]
+    days, expected = [(1, employee, day, "GEN") for employee in sorted(staff) for day in calendar], []
+    for _, employee, day, rostered in days:
+        covering = [
+            (start, shift)
+            for _, other, start, end, shift in deviations
+            if other == employee and start <= day and (day <= end if end else open_ended)
+        ]
+        start, shift = min(covering, key=lambda one: (day - one[0], one[1] or "~"), default=(None, rostered))
+        expected.append((1, employee, day, shift, start, len({shift for _, shift in covering}) or None))
+
+    frames = [
+        spark.createDataFrame(days, [*schemas.WORK_DAY, "shift_code"]),
+        spark.createDataFrame(deviations, schemas.DEVIATIONS),
+    ]
+    assert rows_of(override_shift(*frames, Policy(open_ended_deviations=open_ended))) == expected
+
+
+def test_nested_deviations_of_one_employee_are_not_paired_up(spark):
+    """Pairing these 50,000 deviations with the stretches that they cover would take 2.5 billion rows."""
+    reach = F.col("id").cast("int")
+    nested = spark.range(50_000).select(F.lit(1), F.lit("hot"), F.lit(DAY) - reach, F.lit(DAY) + reach, F.lit("NGT"))
+    stretches = deviation_stretches(nested.toDF(*schemas.DEVIATIONS.fieldNames()))
+    innermost = F.lit(DAY) - F.abs(F.datediff("valid_from", F.lit(DAY)))
+    assert stretches.agg(F.count("*"), F.bool_and(F.col("deviation_from") == innermost)).first() == (99_999, True)
+
+
 def test_components_of_a_long_chain_a_star_and_a_clique(spark):
     nodes = random.Random(7).sample(range(1000), 400)
     chain, star, clique = nodes[:300], nodes[300:390], nodes[390:]
