@@ -25,6 +25,8 @@ LEDGER = Table(
     columns(
         file_name1=TEXT, outcome=TEXT, row_count=LONG, err_id=INT, fingerprint=LONG, run_id=TEXT, run_date=DATE
     ),
+    dated_by="run_date",
+    grain="month",
 )
 
 # Days whose minutes may not fit their columns, so that their rows can keep stale measures.

@@ -29,8 +29,17 @@ log = logging.getLogger(__name__)
 # A run takes a delivery ``whole``, or else only those files of it that the run entered in the ledger.
 TAKEN = Table("taken_deliveries", columns(DELIVERY, whole=BOOLEAN, run_id=TEXT))
 
-# Every run reads that table, so it is gathered into one folder once it has more than this.
-MAX_TAKEN_FOLDERS = 32
+MAX_LOG_FOLDERS = 32
+
+
+def record_taken(update: Update, deliveries: DataFrame, record: Table = TAKEN) -> None:
+    """Add deliveries to a ``record``, and keep the tables that every run adds to in few folders.
+
+    The ledger and the failure log are stored by month, so this never rewrites their history.
+    """
+    update.append(record, deliveries.to(record.schema))
+    for table in (record, LEDGER, FAILURES):
+        update.compact(table, MAX_LOG_FOLDERS)
 
 
 class Pending:
@@ -66,9 +75,7 @@ class Pending:
         entered_files = update.paths(LEDGER) != self._tables.paths(LEDGER)
         if any(self._paths_by_runs.values()) and (whole or entered_files):
             taken = self._deliveries.withColumns({"whole": F.lit(whole), "run_id": F.lit(run.run_id)})
-            update.append(self._record, taken)
-        if len(update.paths(self._record)) > MAX_TAKEN_FOLDERS:
-            update.replace(self._record, update.read(self._record))
+            record_taken(update, taken, self._record)
 
 
 def describe_error(error: Exception) -> str:

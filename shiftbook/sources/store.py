@@ -100,11 +100,6 @@ class Store:
             yield update
             update.publish()
 
-    def compact(self, table: Table) -> None:
-        """Rewrite a table that many appends have scattered into one folder per period."""
-        with self.update() as update:
-            update.replace(table, update.read(table))
-
     def superseded(self, table: Table) -> list[str]:
         """The folders of a table that are not current, for a retention job to expire between runs."""
         home = self.root / table.name
@@ -185,6 +180,12 @@ class Update(Snapshot):
             current[period] = [*current.get(period, []), folder]
         self.folders[table.name] = current
 
+    def compact(self, table: Table, limit: int = 1, fold: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+        """Rewrite, through ``fold``, each period that appends have scattered over more than ``limit`` folders."""
+        crowded = {period for period, folders in self.folders.get(table.name, {}).items() if len(folders) > limit}
+        if crowded:
+            self.replace(table, fold(self.read(table, crowded)), crowded)
+
     def publish(self) -> None:
         """Add the index file, if anything changed. Fails if another job has published meanwhile."""
         listed = {"folders": self.folders, "progress": self.progress}

@@ -18,7 +18,7 @@ from shiftbook.sources.store import UNDATED, Store, Table, on_dates
 
 # The tables that jobs both read and write.
 TIMESHEET = Table("timesheet", schemas.TIMESHEET, dated_by="tmsht_date")
-FAILURES = Table("failures", schemas.FAILURES)
+FAILURES = Table("failures", schemas.FAILURES, dated_by="run_date", grain="month")
 LANDING = Table("landing", schemas.PUNCHES)
 
 

@@ -16,7 +16,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from shiftbook.plans.consuming import TAKEN, blame_batch
+from shiftbook.plans.consuming import blame_batch, record_taken
 from shiftbook.schemas import INT, columns
 from shiftbook.sources.landing import DELIVERY, Landing, Reader, read_deliveries, salvage_deliveries
 from shiftbook.sources.store import Store, Update
@@ -112,8 +112,7 @@ class StreamJob:
         def finish(update: Update) -> None:
             update.progress[self.name] = [*reached]
             if self.consumes and not reached.slices:
-                taken = noted.where(F.col("path").isin(paths)).withColumn("whole", F.lit(True))
-                update.append(TAKEN, taken.to(TAKEN.schema))
+                record_taken(update, noted.where(F.col("path").isin(paths)).withColumn("whole", F.lit(True)))
 
         try:
             with store.update() as update:

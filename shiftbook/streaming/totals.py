@@ -48,9 +48,7 @@ PUNCH_VOLUME = Table(
 def _add_partials(update: Update, table: Table, rows: DataFrame, fold: Callable[[DataFrame], DataFrame]) -> None:
     """Append a batch's folded rows. Stored rows are read only in periods that have too many partials."""
     update.append(table, fold(rows))
-    crowded = {period for period, folders in update.folders[table.name].items() if len(folders) > MAX_PARTIALS}
-    if crowded:
-        update.replace(table, fold(update.read(table, crowded)), crowded)
+    update.compact(table, MAX_PARTIALS, fold)
 
 
 def fold_days(partials: DataFrame) -> DataFrame:

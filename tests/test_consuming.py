@@ -1,12 +1,15 @@
 """Every landed row is merged or logged once, whatever its file is called and however its run ends."""
 
 import os
+from datetime import date
 from pathlib import Path
 
 import pytest
 
 from shiftbook.catalog import entry_points
-from shiftbook.plans.batch import LEDGER
+from shiftbook.config import Run
+from shiftbook.plans import consuming
+from shiftbook.plans.batch import LEDGER, settle
 from shiftbook.plans.quarantine import reprocess_failures
 from shiftbook.plans.resume import resume_pending_files
 from shiftbook.plans.steps import pending_punches
@@ -61,6 +64,24 @@ def test_a_consumed_delivery_neither_waits_nor_is_opened_again(spark, tmp_path):
     assert rows_of(process_punch_batch(spark, folder, folder), "regular_hours") == [(540,)]
 
 
+def test_the_logs_stay_in_few_folders_and_earlier_months_are_left_alone(spark, tables, store_dir, monkeypatch):
+    monkeypatch.setattr(consuming, "MAX_LOG_FOLDERS", 1)
+    folder, store = tables(), Store(spark, store_dir)
+
+    def reject_a_file(run):
+        add_rows(folder, "punches", [punch("A", "made up")])
+        consuming.run_on_batch(store, Tables(spark, folder).landing, run, lambda *taken: settle(*taken, run))
+        return store.snapshot()
+
+    run_dates = [date(2024, 4, 30), date(2024, 5, 1), date(2024, 5, 2)]
+    in_april, _, in_may = (reject_a_file(Run(day)) for day in run_dates)
+    assert len(in_may.paths(consuming.TAKEN)) == 1
+    assert pending_punches(spark, folder, store_dir).isEmpty()
+    for table in (LEDGER, FAILURES):
+        assert in_may.paths(table)[:-1] == in_april.paths(table)
+        assert rows_of(in_may.read(table), "run_date") == [(day,) for day in run_dates]
+
+
 def test_a_rejected_file_can_be_sent_again_under_its_name(spark, tables, store_dir):
     folder = tables(punches=[punch("A", "made up"), punch("B", "09:00", file="b.csv")], **staffed("A", "B"))
     reject_failed_batches(spark, folder, store_dir)

@@ -86,7 +86,7 @@ def test_of_two_overlapping_updates_the_later_is_refused(store, notes):
 def test_compaction_keeps_the_rows(store, notes):
     with store.update() as update:
         update.append(NOTES, notes(("d", TUESDAY)))
-    store.compact(NOTES)
+        update.compact(NOTES)
     assert texts(store.read(NOTES)) == "abcd"
     assert {len(folders) for folders in store.snapshot().folders["notes"].values()} == {1}
 
