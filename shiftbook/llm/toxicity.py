@@ -5,6 +5,9 @@ span only the terms that mark toxic examples best (Yang and Pedersen, "A Compara
 Feature Selection in Text Categorization", 1997). Cross-validation settles how many those are, and
 its out-of-fold votes calibrate the score (Platt, "Probabilistic Outputs for Support Vector
 Machines", 1999). Scoring searches a broadcast block-max index and needs no shuffle.
+
+A long text is judged as a whole and passage by passage, and the worst verdict stands. So stray terms
+that lie far apart do not add up to an insult, and no amount of clean text hides one.
 """
 
 from collections.abc import Iterator
@@ -27,10 +30,13 @@ from shiftbook.sources.folders import Hold
 
 FOLDS = 4
 
-# In the length of a vector, all words outside the vocabulary weigh as much as one term that a twentieth of
+# In the length of a vector, a passage's words outside the vocabulary weigh as much as one term that a twentieth of
 # the texts have. Without them, a text with one stray term would point fully at every example that has it too.
 OTHER_WORDS = 4.0
 
+# A passage has this many words, and starts in the middle of the one before it.
+PASSAGE_WORDS = 200
+
 # A term must be this many times as common in toxic examples as in clean ones. Among many examples even
 # a stop word differs measurably, and would make every text meet most of the index for nothing.
 _LEAST_LIFT = 2
@@ -59,42 +65,78 @@ class Vocabulary:
     def _lookup(self) -> pd.Index:
         return pd.Index(split_words(pa.array(self.terms, pa.string()), LETTERS_AND_DIGITS).hashes)
 
-    def counts(self, texts: pa.Array) -> SparseRows:
-        """How often each text uses each term."""
-        words, width = _words(texts), len(self.terms) + 1
+    def counts(self, texts: pa.Array) -> tuple[SparseRows, np.ndarray]:
+        """How often each text uses each term, and its length in words."""
+        lengths, owners, _, terms = self._find(texts)
+        return self._tally(owners, terms, len(texts)), lengths
+
+    def span_counts(self, texts: pa.Array) -> tuple[SparseRows, np.ndarray, np.ndarray]:
+        """The `counts` of each text followed by those of its passages, and the edges of each text's rows.
+
+        A text that fits into one passage has only its own row.
+        """
+        lengths, owners, places, terms = self._find(texts)
+        stride = PASSAGE_WORDS // 2
+        passages = np.where(lengths > PASSAGE_WORDS, (lengths - 1) // stride, 0)
+        edges = edges_of(1 + passages)
+        rows, found = [edges[owners]], [terms]
+        for passage in (places // stride - 1, places // stride):
+            exists = (passage >= 0) & (passage < passages[owners])
+            rows.append((edges[owners] + 1 + passage)[exists])
+            found.append(terms[exists])
+        span_lengths = np.full(edges[-1], PASSAGE_WORDS)
+        span_lengths[edges[:-1]] = lengths
+        return self._tally(np.concatenate(rows), np.concatenate(found), edges[-1]), span_lengths, edges
+
+    def _find(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """The length of each text in words, and for each use of a term its text, its place there and the term."""
+        words = _words(texts)
+        lengths = np.bincount(words.owners, minlength=len(texts))
         found = self._lookup.get_indexer(words.hashes)
-        cells, counts = counted((words.owners * width + found)[found >= 0])
+        uses = np.flatnonzero(found >= 0)
+        owners = words.owners[uses]
+        return lengths, owners, uses - edges_of(lengths)[owners], found[uses]
+
+    def _tally(self, rows: np.ndarray, terms: np.ndarray, row_count: int) -> SparseRows:
+        width = len(self.terms) + 1
+        cells, counts = counted(rows * width + terms)
         owners, terms = np.divmod(cells, width)
-        return SparseRows(edges_of(np.bincount(owners, minlength=len(texts))), terms, counts)
+        return SparseRows(edges_of(np.bincount(owners, minlength=row_count)), terms, counts)
 
 
-def tf_idf(counts: SparseRows, idf: np.ndarray) -> SparseRows:
+def tf_idf(counts: SparseRows, idf: np.ndarray, lengths: np.ndarray | int = PASSAGE_WORDS) -> SparseRows:
     """Vectors of ``(1 + log(count)) * idf``, without the terms whose ``idf`` is 0.
 
-    Each has unit length together with one more term, of weight `OTHER_WORDS`, that no other text shares.
+    Each has unit length together with one more term that no other text shares. Its squared weight is
+    that of `OTHER_WORDS` for every `PASSAGE_WORDS` words of the text's length, and at least once.
     """
     used = idf[counts.terms] > 0
     owners, terms = counts.owners[used], counts.terms[used]
     weights = (1 + np.log(counts.weights[used])) * idf[terms]
-    weights /= np.sqrt(np.bincount(owners, weights**2) + OTHER_WORDS**2)[owners]
+    others = OTHER_WORDS**2 * np.maximum(1, lengths / PASSAGE_WORDS)
+    weights /= np.sqrt(np.bincount(owners, weights**2, len(counts)) + others)[owners]
     return SparseRows(edges_of(np.bincount(owners, minlength=len(counts))), terms, weights)
 
 
 class Jury:
     """Indexed examples, of which the ``k`` nearest that share a term with a text vote on it."""
 
-    def __init__(self, counts: SparseRows, labels: np.ndarray, idf: np.ndarray, k: int):
+    def __init__(
+        self, counts: SparseRows, labels: np.ndarray, idf: np.ndarray, k: int, lengths: np.ndarray | int = PASSAGE_WORDS
+    ):
         self.labels, self.idf, self.k = labels, idf, k
-        self._index = BlockMaxIndex(tf_idf(counts, idf), len(idf))
+        self._index = BlockMaxIndex(tf_idf(counts, idf, lengths), len(idf))
 
-    def vote(self, counts: SparseRows) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def vote(
+        self, counts: SparseRows, lengths: np.ndarray | int = PASSAGE_WORDS
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The toxic share of each text's votes, the examples that voted, and their cosines.
 
         A vote at cosine distance ``d`` weighs ``(1 - d) ** 2``. A third as many votes again say clean,
         each with the share of the text's vector that its other words hold. So one stray term cannot
         condemn a text, while many terms can, even if each example has only a few of them.
         """
-        vectors = tf_idf(counts, self.idf)
+        vectors = tf_idf(counts, self.idf, lengths)
         voters, cosines = self._index.nearest(vectors, self.k)
         weights, says_toxic = cosines**2, np.append(self.labels, 0)[voters]
         doubt = self.k / 3 * (1 - np.bincount(vectors.owners, vectors.weights**2, len(vectors)))
@@ -114,6 +156,7 @@ class ToxicityModel:
     def judge(self, text: Column | str) -> Column:
         """A struct of the probability ``score``, the ``terms`` that counted, and the ``evidence``.
 
+        All three are those of the whole text or, if one scores higher, of its first worst passage.
         The evidence lists the examples that voted, nearest first and ties by ``doc_id``. A text that
         is null, empty or shares no term with an example has none, and the score of a clean vote.
         """
@@ -126,8 +169,10 @@ class ToxicityModel:
 
     def judge_slice(self, texts: pa.Array) -> Columns:
         """`judge` for texts in memory."""
-        counts = self.vocabulary.counts(texts)
-        shares, voters, cosines = self.jury.vote(counts)
+        spans, lengths, edges = self.vocabulary.span_counts(texts)
+        shares, voters, cosines = self.jury.vote(spans, lengths)
+        worst = np.lexsort((-shares, owners_of(np.diff(edges))))[edges[:-1]]
+        counts, shares, voters, cosines = spans.take(worst), shares[worst], voters[worst], cosines[worst]
         voted, used = voters >= 0, self.jury.idf[counts.terms] > 0
         terms = pa.array(self.vocabulary.terms, pa.string()).take(counts.terms[used])
         fields = [self.doc_ids[voters[voted]], self.jury.labels[voters[voted]], cosines[voted]]
@@ -203,7 +248,7 @@ def inverse_document_frequencies(docs: DataFrame, vocabulary: Vocabulary) -> np.
     def count_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         rows = np.zeros(any_text + 1, np.int64)
         for batch in sliced(batches, "text"):
-            rows += np.bincount(vocabulary.counts(batch["text"]).terms, minlength=len(rows))
+            rows += np.bincount(vocabulary.counts(batch["text"])[0].terms, minlength=len(rows))
             rows[any_text] += len(batch)
         yield {"term": np.arange(len(rows)), "rows": rows}
 
@@ -213,18 +258,19 @@ def inverse_document_frequencies(docs: DataFrame, vocabulary: Vocabulary) -> np.
     return 1 + np.log((1 + rows[any_text]) / (1 + rows[:any_text]))
 
 
-def _collect_examples(examples: DataFrame, vocabulary: Vocabulary) -> tuple[pa.Table, SparseRows]:
-    """Id, label and fold of the examples, and their counts of the vocabulary's terms only."""
+def _collect_examples(examples: DataFrame, vocabulary: Vocabulary) -> tuple[pa.Table, SparseRows, np.ndarray]:
+    """Id, label and fold of the examples, their counts of the vocabulary's terms only, and their lengths."""
 
     def count_terms(texts: pa.Array) -> Columns:
-        counts = vocabulary.counts(texts)
-        return {"terms": list_array(counts.terms, counts.edges), "uses": list_array(counts.weights, counts.edges)}
+        counts, lengths = vocabulary.counts(texts)
+        terms, uses = list_array(counts.terms, counts.edges), list_array(counts.weights, counts.edges)
+        return {"terms": terms, "uses": uses, "length": lengths}
 
-    counts = map_text("text", count_terms, "terms array<int>, uses array<int>").alias("counts")
+    counts = map_text("text", count_terms, "terms array<int>, uses array<int>, length long").alias("counts")
     rows = examples.select("doc_id", "label", "fold", counts).toArrow().sort_by("doc_id")
-    terms, uses = rows["counts"].combine_chunks().flatten()
+    terms, uses, lengths = rows["counts"].combine_chunks().flatten()
     edges = edges_of(terms.value_lengths().to_numpy())
-    return rows, SparseRows(edges, terms.flatten().to_numpy(), uses.flatten().to_numpy())
+    return rows, SparseRows(edges, terms.flatten().to_numpy(), uses.flatten().to_numpy()), lengths.to_numpy()
 
 
 def fit_toxicity(
@@ -242,20 +288,20 @@ def fit_toxicity(
         examples = hold(distinct.withColumn("fold", F.pmod(F.xxhash64("text"), F.lit(FOLDS))))
         rankings = _rank_terms(examples, max_terms, hold)
         vocabulary = Vocabulary(sorted(set().union(*rankings)))
-        rows, counts = _collect_examples(examples, vocabulary)
+        rows, counts, lengths = _collect_examples(examples, vocabulary)
     doc_ids, truth, folds = numbers(rows, "doc_id", "label", "fold")
     idf = inverse_document_frequencies(docs, vocabulary)
 
     def jury_without(fold: int, size: int) -> Jury:
         members = np.flatnonzero(folds != fold)
         chosen = pd.Index(vocabulary.terms).isin(rankings[fold][:size])
-        return Jury(counts.take(members), truth[members], idf * chosen, k)
+        return Jury(counts.take(members), truth[members], idf * chosen, k, lengths[members])
 
     def cross_validate(size: int) -> tuple[float, int, float, float]:
         shares = np.zeros(len(truth))
         for fold in range(FOLDS):
             held_out = np.flatnonzero(folds == fold)
-            shares[held_out] = jury_without(fold, size).vote(counts.take(held_out))[0]
+            shares[held_out] = jury_without(fold, size).vote(counts.take(held_out), lengths[held_out])[0]
         loss, slope, intercept = calibrate(shares, truth)
         return loss * _LEAST_GAIN ** np.log2(size), size, slope, intercept
 

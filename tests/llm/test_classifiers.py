@@ -14,7 +14,7 @@ from shiftbook.llm.block_max import BlockMaxIndex, SparseRows
 from shiftbook.llm.corpus import labelled_sample
 from shiftbook.llm.language import fit_languages
 from shiftbook.llm.quality import Ftrl, HashedNgrams, fit_quality
-from shiftbook.llm.toxicity import OTHER_WORDS, Jury, calibrate, fit_toxicity
+from shiftbook.llm.toxicity import OTHER_WORDS, Jury, Vocabulary, calibrate, fit_toxicity
 from tests.builders import rows_of
 from tests.llm.corpora import ODD_TEXTS, documents, prose, rivals, with_clashes
 
@@ -143,6 +143,31 @@ def test_toxicity_gives_exact_cosines_as_evidence(spark):
     assert all(vote.cosine == pytest.approx(cosines[vote.doc_id]) and vote.label for vote in toxic.evidence)
 
 
+def test_stray_terms_leave_a_long_text_clean_but_a_toxic_passage_does_not(spark):
+    # The insults are made up for the test.
+    texts = {seed: " ".join([prose(seed, 30), *INSULTS * (seed % 5 == 0)]) for seed in range(200)}
+    model = fit_toxicity(documents(spark, texts), label_table(spark, [(seed, int(seed % 5 == 0)) for seed in texts]))
+
+    def with_insults_at(*places):
+        insults = dict(zip(places, INSULTS))
+        return " ".join(insults.get(place, "zu") for place in range(20_000))
+
+    passages = [with_insults_at(first, first + 1, first + 2) for first in (0, 199, 9_998, 19_997)]
+    stray, short, *toxic = apply(
+        spark, model.judge("text"), [with_insults_at(50, 9_000, 18_000), " ".join(INSULTS), *passages]
+    )
+    assert stray.score < 0.7 < short.score
+    assert toxic == [short] * 4
+
+
+def test_passages_overlap_by_half_and_reach_the_end_of_their_text():
+    texts = pa.array(["zu " * length for length in (0, 200, 201, 400)])
+    counts, lengths, edges = Vocabulary(["zu"]).span_counts(texts)
+    assert edges.tolist() == [0, 1, 2, 5, 9]
+    assert counts.weights.tolist() == [200, 201, 200, 101, 400, 200, 200, 200]
+    assert lengths[edges[:-1]].tolist() == [0, 200, 201, 400]
+
+
 def test_known_words_decide_first_and_ngrams_stand_in_for_unseen_ones(spark):
     north, south = ["sk", "jo", "år", "gg"], ["la", "mi", "ñe", "tu"]
     rows = [(prose(seed, 50, north), "north") for seed in range(30)]
