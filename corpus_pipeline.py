@@ -26,7 +26,7 @@ LANGUAGE_THRESHOLD = 0.5
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are in none of the learnt languages, those without letters included."""
     model = fit_languages(read_documents(spark, sf_dir))
-    return docs.where(model.identify("text")["score"] >= LANGUAGE_THRESHOLD)
+    return model.identify_rows(docs, F.struct("*")).where(F.col("score") >= LANGUAGE_THRESHOLD).select("kept.*")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -14,16 +14,17 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shiftbook.llm.arrays import mix, owners_of, ranges, run_edges
-from shiftbook.llm.tasks import Columns, map_partitions, map_text, numbers, readable, sliced, storing
+from shiftbook.llm.arrays import edges_of, list_array, mix, owners_of, ranges, run_edges
+from shiftbook.llm.tasks import Columns, map_partitions, map_text, numbers, readable, sliced, store, storing
 from shiftbook.llm.words import LETTERS, Words, character_kinds, split_words
 
 UNDETERMINED = "und"
 
-# With the frequency floor, this bounds the model that is collected and broadcast.
+# With the frequency floor, this bounds the part of a model that is collected and broadcast.
 MAX_LANGUAGES = 500
 
 # The n-gram length that stands for whole words.
@@ -51,50 +52,80 @@ def _features(words: Words, length: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 @dataclass(frozen=True)
-class LanguageModel:
-    """The known features of each language, as a sparse matrix.
+class Gains:
+    """The languages that know each of some features, as a sparse matrix.
 
     Attributes:
-        languages: their names, the one with most words first.
         features: the distinct hashes of words and n-grams.
         edges: where the entries of each feature lie in ``speakers`` and ``gains``.
         speakers: the language of each entry.
         gains: its log frequency, less that of a feature which the language lacks.
     """
 
-    languages: list[str]
-    longest_ngram: int
     features: np.ndarray
     edges: np.ndarray
     speakers: np.ndarray
     gains: np.ndarray
 
-    def identify(self, text: Column | str) -> Column:
-        """A struct of the likeliest ``lang`` and its ``score``, its share of the evidence from 0 to 1.
+    @classmethod
+    def of(cls, entries: pa.Table) -> "Gains":
+        """From distinct rows of ``feature``, ``speaker`` and ``gain``."""
+        features, speakers, gains = numbers(entries.sort_by("feature"), "feature", "speaker", "gain")
+        edges = run_edges(features)
+        return cls(features[edges[:-1]], edges, speakers, gains)
 
-        A text that is null or has no letter is `UNDETERMINED` with score 0, as is every text if no
-        language was learnt. Ties, as for an unknown script, go to the language with most words.
-        """
-        shared = SparkSession.active().sparkContext.broadcast(self)
+    @cached_property
+    def _lookup(self) -> pd.Index:
+        return pd.Index(self.features)
 
-        def identify_language(texts: pa.Array) -> Columns:
-            return shared.value.identify_slice(texts)
+    def lacks(self, hashes: np.ndarray) -> np.ndarray:
+        """Which of some features are not here."""
+        return self._lookup.get_indexer(hashes) < 0
+
+    def summed(self, hashes: np.ndarray, owners: np.ndarray, words: int, width: int) -> tuple[np.ndarray, np.ndarray]:
+        """Per word, the gains of its features in each language, and how many of them are here."""
+        found = self._lookup.get_indexer(hashes)
+        owners, found = owners[found >= 0], found[found >= 0]
+        sizes = self.edges[found + 1] - self.edges[found]
+        entries = ranges(self.edges[found], sizes)
+        cells = np.repeat(owners, sizes) * width + self.speakers[entries]
+        sums = np.bincount(cells, self.gains[entries], words * width).reshape(-1, width)
+        return sums, np.bincount(owners, minlength=words)
 
-        return map_text(text, identify_language, "lang string, score double")
 
-    def identify_slice(self, texts: pa.Array) -> Columns:
-        """`identify` for texts in memory."""
-        if not self.languages:
-            return {"lang": [UNDETERMINED] * len(texts), "score": np.zeros(len(texts))}
+@dataclass(frozen=True)
+class Scorer:
+    """The part of a model that every task holds.
+
+    Attributes:
+        languages: their names, the one with most words first.
+        common: the features that are common in any language, with their gains in all.
+    """
+
+    languages: list[str]
+    longest_ngram: int
+    common: Gains
+
+    def tally(self, texts: pa.Array, back_off: bool) -> tuple[np.ndarray, np.ndarray, Words]:
+        """Each text's number of words, its gains in each language, and the words left out of those gains.
+
+        The words that are not common are scored by their n-grams if ``back_off`` is set, and else left out.
+        """
         words = _words(texts)
         distinct, codes = words.distinct()
 
         def per_text(values: np.ndarray) -> np.ndarray:
             return np.bincount(words.owners, values[codes], len(texts))
 
+        scored = back_off | ~self.common.lacks(_features(distinct, WHOLE)[0])
+        gains = np.zeros((len(distinct), len(self.languages)))
+        gains[scored] = self.word_gains(distinct.take(np.flatnonzero(scored)))
         has_letter = np.maximum.reduceat(character_kinds(r"\p{L}")[distinct.points], distinct.edges[:-1])
-        counts = per_text(has_letter)
-        totals = np.column_stack([per_text(gains) for gains in self._word_gains(distinct).T])
+        totals = np.column_stack([per_text(column) for column in gains.T])
+        return per_text(has_letter), totals, words.take(np.flatnonzero(~scored[codes]))
+
+    def verdicts(self, counts: np.ndarray, totals: np.ndarray) -> Columns:
+        """The ``lang`` and ``score`` of texts with these numbers of words and gains."""
         # The words of a text are not independent, so evidence grows only with the root of their number.
         behind = (totals - totals.max(axis=1, keepdims=True)) / np.sqrt(counts.clip(min=1))[:, None]
         names = np.array(self.languages, object)[totals.argmax(axis=1)]
@@ -103,29 +134,114 @@ class LanguageModel:
             "score": np.where(counts > 0, 1 / np.exp(behind).sum(axis=1), 0),
         }
 
-    @cached_property
-    def _lookup(self) -> pd.Index:
-        return pd.Index(self.features)
-
-    def _word_gains(self, words: Words) -> np.ndarray:
-        """One row per word and one column per language."""
+    def word_gains(self, words: Words, *rare: Gains) -> np.ndarray:
+        """One row per word and one column per language, from the common features and any ``rare`` ones."""
         width = len(self.languages)
         gains = np.zeros((len(words), width))
         unseen = np.arange(len(words))
         for length in (WHOLE, *range(self.longest_ngram, 0, -1)):
             hashes, owners = _features(words.take(unseen), length)
-            found = self._lookup.get_indexer(hashes)
-            owners, found = owners[found >= 0], found[found >= 0]
-            sizes = self.edges[found + 1] - self.edges[found]
-            entries = ranges(self.edges[found], sizes)
-            cells = np.repeat(owners, sizes) * width + self.speakers[entries]
-            sums = np.bincount(cells, self.gains[entries], len(unseen) * width).reshape(-1, width)
-            known = np.bincount(owners, minlength=len(unseen))
+            parts = [part.summed(hashes, owners, len(unseen), width) for part in (self.common, *rare)]
+            sums, known = map(sum, zip(*parts))
             gains[unseen] = sums / known.clip(min=1)[:, None]
             unseen = unseen[known == 0]
         return gains
 
 
+@dataclass(frozen=True)
+class LanguageModel:
+    """The known features of each language: the common ones in memory, the others in a table.
+
+    Attributes:
+        entries: ``feature``, ``speaker`` and ``gain`` of all features, unless the scorer has them all.
+    """
+
+    scorer: Scorer
+    entries: DataFrame | None
+
+    def identify(self, text: Column | str) -> Column:
+        """A struct of the likeliest ``lang`` and its ``score``, its share of the evidence from 0 to 1.
+
+        A text that is null or has no letter is `UNDETERMINED` with score 0, as is every text if no
+        language was learnt. Ties, as for an unknown script, go to the language with most words.
+        A column cannot join, so a model that has rare features needs `identify_rows`.
+        """
+        if self.entries is not None:
+            raise ValueError("the model has rare features: use identify_rows, or fit it with min_frequency=0")
+        shared = SparkSession.active().sparkContext.broadcast(self.scorer)
+
+        def identify_language(texts: pa.Array) -> Columns:
+            if not shared.value.languages:
+                return {"lang": [UNDETERMINED] * len(texts), "score": np.zeros(len(texts))}
+            counts, totals, _ = shared.value.tally(texts, back_off=True)
+            return shared.value.verdicts(counts, totals)
+
+        return map_text(text, identify_language, "lang string, score double")
+
+    def identify_rows(self, docs: DataFrame, kept: Column) -> DataFrame:
+        """For each row of ``docs``, the column ``kept`` and what `identify` says of its ``text``, with any model.
+
+        Common words are scored where the text lies. Every other word is scored once, and joined to its uses.
+        """
+        if self.entries is None:
+            return docs.select(kept.alias("kept"), self.identify("text").alias("found")).select("kept", "found.*")
+        shared = docs.sparkSession.sparkContext.broadcast(self.scorer)
+        width = len(self.scorer.languages)
+
+        def tally_common_words(texts: pa.Array) -> Columns:
+            counts, totals, rare = shared.value.tally(texts, back_off=False)
+            edges = edges_of(np.bincount(rare.owners, minlength=len(texts)))
+            spelled = list_array(pa.array(rare.spelled(), pa.string()), edges)
+            return {"count": counts, "gains": _rows_as_lists(totals), "rare": spelled}
+
+        def decide(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+            for batch in batches:
+                totals = batch["gains"].flatten().to_numpy().reshape(-1, width)
+                yield {"row": batch["row"], **shared.value.verdicts(batch["count"].to_numpy(), totals)}
+
+        tally = map_text("text", tally_common_words, "count double, gains array<double>, rare array<string>")
+        tallied = docs.select(kept.alias("kept"), tally.alias("tally"))
+        # Stored, so that every later step sees the same row numbers.
+        tallied = store(tallied.select(F.monotonically_increasing_id().alias("row"), "kept", "tally.*"))
+        uses = tallied.select("row", F.explode("rare").alias("word"))
+        with storing(docs.sparkSession) as hold:
+            words = hold(uses.select("word").distinct().withColumn("number", F.monotonically_increasing_id()))
+            gains = hold(_looked_up(words, self.entries, shared))
+            parts = uses.join(gains, "word").select("row", F.lit(0.0).alias("count"), "gains")
+            sums = F.array(*[F.sum(F.col("gains")[speaker]) for speaker in range(width)])
+            totals = parts.union(tallied.select(parts.columns)).groupBy("row").agg(F.sum("count"), sums)
+            found = store(map_partitions(totals.toDF(*parts.columns), decide, "row long, lang string, score double"))
+        return tallied.join(found, "row").select("kept", "lang", "score")
+
+
+def _rows_as_lists(matrix: np.ndarray) -> pa.Array:
+    return list_array(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1])
+
+
+def _looked_up(words: DataFrame, entries: DataFrame, shared: Broadcast[Scorer]) -> DataFrame:
+    """The ``gains`` of each ``word`` that is not common, by a join for the features that the scorer lacks."""
+
+    def list_lacking(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in sliced(batches, "word"):
+            spelled = split_words(batch["word"], LETTERS)
+            for length in range(shared.value.longest_ngram + 1):
+                hashes, owners = _features(spelled, length)
+                lacking = shared.value.common.lacks(hashes)
+                yield {"number": batch["number"].take(owners[lacking]), "feature": hashes[lacking]}
+
+    def score_words(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in sliced(batches, "word"):
+            found = pa.Table.from_struct_array(batch["entries"].flatten())
+            rare = Gains.of(found.group_by(found.column_names, use_threads=False).aggregate([]))
+            gains = shared.value.word_gains(split_words(batch["word"], LETTERS), rare)
+            yield {"word": batch["word"], "gains": _rows_as_lists(gains)}
+
+    # A word travels by its number, as a very long one has as many n-grams as letters.
+    found = map_partitions(words, list_lacking, "number long, feature long").join(entries, "feature")
+    per_word = found.groupBy("number").agg(F.collect_set(F.struct(*entries.columns)).alias("entries"))
+    return map_partitions(words.join(per_word, "number", "left"), score_words, "word string, gains array<double>")
+
+
 def word_counts(docs: DataFrame) -> DataFrame:
     """How often each lower-cased ``word`` occurs in the texts of each ``lang``, as ``uses``."""
 
@@ -172,9 +288,10 @@ def _totals(words: DataFrame, longest_ngram: int) -> list[tuple[str, list[int]]]
 def fit_languages(docs: DataFrame, longest_ngram: int = 4, min_frequency: float = 2e-6) -> LanguageModel:
     """Count the words and n-grams of every row that has a ``lang`` and a ``text``.
 
-    A language knows a feature that makes up at least ``min_frequency`` of its kind there, so it
-    knows at most ``1 / min_frequency`` of each kind, however large the corpus. Repeated rows count
-    each time, other columns are ignored, and an empty table gives a model without languages.
+    A feature is common if it makes up at least ``min_frequency`` of its kind in some language, so each
+    language adds at most ``1 / min_frequency`` of each kind to what is held in memory, however large the
+    corpus. Rarer features stay in a table, and count just the same. Repeated rows count each time,
+    other columns are ignored, and an empty table gives a model without languages.
     """
     spark = docs.sparkSession
     with storing(spark) as hold:
@@ -184,9 +301,11 @@ def fit_languages(docs: DataFrame, longest_ngram: int = 4, min_frequency: float
         speakers = F.broadcast(spark.createDataFrame(numbered, "speaker int, lang string, totals array<long>"))
         counts = _feature_counts(words.join(speakers, "lang").select("speaker", "word", "uses"), longest_ngram)
         frequency = (F.col("uses") / F.col("totals")[F.col("length")]).alias("frequency")
-        known = counts.join(speakers, "speaker").select("feature", "speaker", frequency)
-        entries = known.where(F.col("frequency") >= min_frequency).toArrow().sort_by("feature")
-    features, speaker, frequency = numbers(entries, "feature", "speaker", "frequency")
-    gains = np.log(frequency) - math.log(frequency.min(initial=1) / _UNSEEN_RATIO)
-    edges = run_edges(features)
-    return LanguageModel([lang for lang, _ in totals], longest_ngram, features[edges[:-1]], edges, speaker, gains)
+        known = store(counts.join(speakers, "speaker").select("feature", "speaker", frequency))
+    size, rarest = known.agg(F.count("*"), F.min("frequency")).first()
+    gain = F.log("frequency") - math.log((rarest or 1) / _UNSEEN_RATIO)
+    entries = known.select("feature", "speaker", gain.alias("gain"))
+    frequent = known.where(F.col("frequency") >= min_frequency).select("feature")
+    common = entries.join(frequent, "feature", "left_semi").toArrow()
+    scorer = Scorer([lang for lang, _ in totals], longest_ngram, Gains.of(common))
+    return LanguageModel(scorer, entries if len(common) < size else None)

@@ -90,7 +90,8 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
 def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's likeliest language, learnt without one quarter of the documents."""
     docs, held_out = read_documents(spark, data_dir), _in_fold(4, 2)
-    found = _with_fold(docs, held_out, fit_languages(docs.where(~held_out)).identify("text").alias("found"))
+    found = fit_languages(docs.where(~held_out)).identify_rows(docs, F.col("doc_id"))
+    found = _with_fold(found.withColumnRenamed("kept", "doc_id"), held_out, F.struct("lang", "score").alias("found"))
     return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
 
 

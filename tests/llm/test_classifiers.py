@@ -183,6 +183,21 @@ def test_known_words_decide_first_and_ngrams_stand_in_for_unseen_ones(spark):
     assert [each.score for each in found[5:]] == [0.5] + [0] * 5
 
 
+def test_rare_words_and_ngrams_count_as_if_the_whole_model_were_in_memory(spark):
+    rows = [("skjo " * 600_000 + "lamitu þð mi", "north"), (prose(0, 200, ["la", "mi"]) + " mi tu", "south")]
+    taught = spark.createDataFrame(rows, "text string, lang string")
+    texts = ["lamitu", "þðþ", "lamitu mi Lamitu", "mi", "mi", *ODD_TEXTS]
+    model = fit_languages(taught)
+    found = rows_of(model.identify_rows(documents(spark, dict(enumerate(texts))), F.col("doc_id")))
+    assert [lang for _, lang, _ in found[:5]] == ["north"] * 2 + ["south"] * 3
+
+    whole = apply(spark, fit_languages(taught, min_frequency=0).identify("text"), texts)
+    assert [row[1:] for row in found] == [(each.lang, pytest.approx(each.score)) for each in whole]
+    assert rows_of(model.identify_rows(documents(spark, {None: "mi"}), F.col("doc_id"))) == [(None, *found[3][1:])]
+    with pytest.raises(ValueError, match="rare features"):
+        model.identify("text")
+
+
 def test_classifiers_without_anything_to_learn_from(spark):
     empty, labels = documents(spark, {}), label_table(spark, [])
     results = F.struct(
