@@ -100,12 +100,6 @@ class Store:
             yield update
             update.publish()
 
-    def superseded(self, table: Table) -> list[str]:
-        """The folders of a table that are not current, for a retention job to expire between runs."""
-        home = self.root / table.name
-        written = [(home / run / period).path for run in home.names() for period in (home / run).names()]
-        return sorted(set(written) - set(self.snapshot().paths(table)))
-
 
 class Snapshot:
     """The tables of a store as its newest index file lists them.

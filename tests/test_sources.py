@@ -92,10 +92,15 @@ def test_compaction_keeps_the_rows(store, notes):
 
 
 def test_only_replaced_folders_are_offered_for_expiry(spark, store, notes):
-    assert store.superseded(NOTES) == []
+    def unlisted():
+        home = store.root / NOTES.name
+        written = {(home / run / period).path for run in home.names() for period in (home / run).names()}
+        return sorted(written - set(store.snapshot().paths(NOTES)))
+
+    assert unlisted() == []
     with store.update() as update:
         update.replace(NOTES, notes(("x", MONDAY)), {str(MONDAY)})
-    assert texts(spark.read.parquet(*store.superseded(NOTES))) == "a"
+    assert texts(spark.read.parquet(*unlisted())) == "a"
 
 
 def test_scratch_space_lies_in_the_shared_folder_and_is_removed(spark):
