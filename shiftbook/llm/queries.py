@@ -1,13 +1,17 @@
 """Each corpus operator applied to the tables of a folder, as a function of ``(spark, data_dir)``.
 
-The folder holds ``documents`` (doc_id, text, lang), ``labels`` (doc_id, quality, toxic) and
-``embeddings`` (vec_id, embedding). Classifiers leave out one fold of the documents, so that their
-accuracy can be read from the result. Bulky outputs, such as ids and texts, are reported as digests.
+The folder holds ``documents`` (doc_id, text, lang), ``labels`` (doc_id, quality, toxic),
+``embeddings`` (vec_id, embedding) and ``conversations`` (conv_id, turn, role, text). Classifiers leave
+out one fold of the documents, so that their accuracy can be read from the result. Bulky outputs,
+such as ids and texts, are reported as digests.
 """
 
+from hashlib import sha256
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shiftbook.llm.alignment import GROUP_DIGEST, Aligner, ByteLevelTokens, PieceTokens, align_corpus
 from shiftbook.llm.byte_bpe import ByteBpe, read_ranks, round_trip
 from shiftbook.llm.encoding import TOKEN, JsonTokenizer, tokenizer_file
 from shiftbook.llm.exact_search import top_inner_products
@@ -16,8 +20,11 @@ from shiftbook.llm.language import fit_languages
 from shiftbook.llm.minhash import Similarity
 from shiftbook.llm.near_duplicates import near_duplicate_groups
 from shiftbook.llm.packing import pack_documents
+from shiftbook.llm.prefix_trie import NODE, PrefixTrie, build_trie, ordered_turns
 from shiftbook.llm.quality import fit_quality
 from shiftbook.llm.repeats import remove_repeats
+from shiftbook.llm.scans import digest_members
+from shiftbook.llm.substrings import remove_copied_words
 from shiftbook.llm.tables import read_documents, read_input, read_labels
 from shiftbook.llm.token_files import write_token_files
 from shiftbook.llm.toxicity import fit_toxicity
@@ -142,3 +149,31 @@ def stored_tokens(
     folder = output_dir or new_shared_folder(spark).path
     files = write_token_files(read_documents(spark, data_dir), folder, tokenizer, end_id=0)
     return files.documents().select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def copied_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document lie under 13 that an earlier document has, with a digest of the rest."""
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda words, span: words + span["end"] - span["start"])
+    return remove_copied_words(read_documents(spark, data_dir), window=13).select(
+        "doc_id", "n_words", removed.alias("n_removed"), F.sha2("kept", 256).alias("kept_sha256")
+    )
+
+
+def describe_trie(trie: PrefixTrie) -> DataFrame:
+    """The nodes of a trie, each with a digest of the conversations that end there."""
+    ends = digest_members(trie.ends, NODE, "member").withColumnRenamed("sha256", "ends_sha256")
+    return trie.nodes.join(ends, NODE, "left").fillna(sha256().hexdigest(), "ends_sha256")
+
+
+def shared_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct beginning of the conversations, with its members, its leaves and what sharing it saves."""
+    return describe_trie(build_trie(ordered_turns(read_input(spark, data_dir, "conversations"))))
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How a byte-level and a piece tokenizer line up on each document, with a digest of its groups."""
+    aligner = Aligner(
+        ByteLevelTokens(tokenizer_file("byte_bpe_50k.json", tokenizer_dir)),
+        PieceTokens(tokenizer_file("piece_bpe_32k.model", tokenizer_dir)),
+    )
+    return align_corpus(read_input(spark, data_dir, "documents"), aligner, GROUP_DIGEST).documents

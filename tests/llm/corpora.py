@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 CLASHING = [
     *["block", "bucket", "bytes", "component", "count", "ids", "kept", "label", "part"],
     *["rank", "row", "score", "shard", "spans", "start", "weight"],
+    *["anchor", "copies", "deal", "depth", "key", "links", "place", "size"],
 ]
 
 ODD_TEXTS = [

@@ -2,11 +2,14 @@
 
 import math
 import re
+from collections import Counter, defaultdict
 from functools import cache
-from itertools import combinations
+from hashlib import sha256
+from itertools import accumulate, combinations
 
 import numpy as np
 import tiktoken
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from shiftbook.llm.byte_bpe import read_ranks
@@ -97,3 +100,91 @@ def neighbours(vectors, query_ids, score, k):
         scored = [(-score(vectors[query_id], vectors[other]), other) for other in vectors if other != query_id]
         rows += [(query_id, rank, other, -low) for rank, (low, other) in enumerate(sorted(scored)[:k], 1)]
     return rows
+
+
+def copied_words(texts, window):
+    """For each id, its number of words, its removed spans of words and the words that are left."""
+    seen, result = set(), {}
+    for doc_id in sorted(texts):
+        words = re.findall(r"[^\x20\x09-\x0D]+", texts[doc_id] or "")
+        own = [tuple(words[at : at + window]) for at in range(len(words) - window + 1)]
+        removed = bytearray(len(words))
+        for at, phrase in enumerate(own):
+            if phrase in seen:
+                removed[at : at + window] = b"\1" * window
+        seen.update(own)
+        spans = [run.span() for run in re.finditer(b"\1+", removed)]
+        result[doc_id] = len(words), spans, " ".join(word for word, gone in zip(words, removed) if not gone)
+    return result
+
+
+def conversations(rows):
+    """The role and text of each conversation's turns, in order, from rows of id, turn, role and text."""
+    turns = defaultdict(list)
+    for conv_id, turn, role, text in rows:
+        if conv_id is not None:
+            turns[conv_id].append((turn is not None, turn or 0, role or "", text or ""))
+    return {conv_id: tuple(each[2:] for each in sorted(own)) for conv_id, own in turns.items()}
+
+
+def trie_nodes(talks):
+    """Smallest member, depth, the parent's, members, children, leaves, savings and digest of each node."""
+    members, children = defaultdict(list), defaultdict(list)
+    for conv_id in sorted(talks):
+        for depth in range(len(talks[conv_id]) + 1):
+            members[talks[conv_id][:depth]].append(conv_id)
+    rows = []
+    for prefix in sorted(members, key=len, reverse=True):
+        own, below = members[prefix], children[prefix]
+        leaves = sum(row[5] for row in below) or 1
+        saved = sum(row[6] for row in below) + (len(own) - 1) * len(prefix[-1][1] if prefix else "")
+        ends = ",".join(str(conv_id) for conv_id in own if len(talks[conv_id]) == len(prefix))
+        parent = members[prefix[:-1]][0] if prefix else None
+        rows.append((own[0], len(prefix), parent, len(own), len(below), leaves, saved, sha256(ends.encode()).hexdigest()))
+        children[prefix[:-1]].append(rows[-1])
+    return sorted(rows)
+
+
+@cache
+def _piece_model():
+    return SentencePieceProcessor(model_file=str(tokenizer_file("piece_bpe_32k.model")))
+
+
+@cache
+def _byte_level_spellings():
+    return {token: spelling for spelling, token in read_ranks(tokenizer_file("byte_bpe_50k.tiktoken")).items()}
+
+
+def _piece_bytes(token):
+    piece = _piece_model().id_to_piece(token)
+    byte = re.fullmatch("<0x(..)>", piece)
+    return bytes.fromhex(byte[1]) if byte else piece.replace("\u2581", " ").encode()
+
+
+def aligned_groups(text):
+    """The byte-level and the piece ids of each group of a text."""
+    if not text:
+        return []
+    ids = library_ids("byte_bpe_50k.json", f" {text}"), _piece_model().encode(text)
+    spellings = [_byte_level_spellings()[token] for token in ids[0]], [_piece_bytes(token) for token in ids[1]]
+    if any(b"".join(side) != f" {text}".encode() for side in spellings):
+        return []
+    counts = [{end: count for count, end in enumerate(accumulate(map(len, side), initial=0))} for side in spellings]
+    cuts = sorted(counts[0].keys() & counts[1].keys())
+    return [
+        tuple(side[until[start] : until[end]] for side, until in zip(ids, counts)) for start, end in zip(cuts, cuts[1:])
+    ]
+
+
+def alignment(rows):
+    """Per row of id and text its measures and groups, and the number of links of each pair of ids."""
+    groups = {text: aligned_groups(text) for _, text in rows}
+    pairs = Counter((a[-1], b[-1]) for _, text in rows for a, b in groups[text])
+    highest = {b: count for (_, b), count in reversed(pairs.most_common())}
+
+    def measures(own):
+        counts = [pairs[a[-1], b[-1]] for a, b in own]
+        best = sum(count == highest[b[-1]] for count, (_, b) in zip(counts, own))
+        return sum(len(a) for a, _ in own), sum(len(b) for _, b in own), len(own), len(own), best, sum(counts), own
+
+    return [(doc_id, *measures(groups[text])) for doc_id, text in rows], pairs

@@ -25,6 +25,7 @@ SCHEMAS = {
     "documents": "doc_id long, text string, lang string, n_chars long",
     "labels": "doc_id long, quality int, toxic int",
     "embeddings": "vec_id long, embedding array<float>",
+    "conversations": "conv_id long, turn long, role string, text string",
 }
 
 QUERIES = [
@@ -38,6 +39,9 @@ QUERIES = [
     queries.repeated_passages,
     queries.exact_neighbours,
     queries.stored_tokens,
+    queries.copied_words,
+    queries.shared_prefixes,
+    queries.aligned_tokens,
     corpus_pipeline.run,
 ]
 
@@ -106,7 +110,9 @@ def test_languages_of_held_out_documents(spark, small_dir):
     assert all(0 <= row[3] <= 1 for row in rows)
 
 
-@pytest.mark.parametrize("query", [queries.near_duplicates, queries.repeated_passages, queries.exact_neighbours])
+@pytest.mark.parametrize(
+    "query", [queries.near_duplicates, queries.repeated_passages, queries.exact_neighbours, queries.copied_words]
+)
 def test_a_query_matches_its_statement(spark, small_dir, query):
     with duckdb.connect() as database:
         for table in SCHEMAS:
@@ -152,6 +158,15 @@ def test_digests_of_the_packed_sequences(spark, small_dir, texts):
     assert sorted(piece.sequence_id for piece in pieces) == list(range(len(pieces)))
 
 
+def test_digests_of_the_aligned_tokens(spark, small_dir, texts):
+    def digest(groups):
+        written = ";".join("|".join(",".join(map(str, side)) for side in group) for group in groups)
+        return written and sha256(written.encode()).hexdigest()
+
+    expected = [(*row[:-1], digest(row[-1])) for row in plain.alignment(texts.items())[0]]
+    assert rows_of(queries.aligned_tokens(spark, small_dir)) == expected
+
+
 def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     passage = prose(-1, 60).upper()
     clean = {seed: prose(seed + 2, 60) for seed in range(60)} | {60: f"one {passage}"}
