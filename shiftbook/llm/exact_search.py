@@ -6,7 +6,10 @@ Cauchy-Schwarz inequality the rest can add no more than the root of the product
 remaining masses. Candidates that can no longer reach the top are compacted away after each block.
 """
 
+import math
 from collections.abc import Iterator
+from fractions import Fraction
+from functools import cache
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -15,7 +18,10 @@ from pyspark.sql import functions as F
 from shiftbook.llm.vectors import Tiling, finite_vectors, search_in_tiles
 
 # While two vectors have at most this squared length, their product fits into a long.
-_MAX_MASS = 9.2e18
+_LONG_MASS = 9.2e18
+
+# Stands for any score that is too large for a long, while candidates are ranked.
+_BEYOND = 2**63 - 1
 
 # Bounds are floats. Widening them by this share of the largest possible score outweighs their rounding.
 _ROUNDING = 1e-12
@@ -37,7 +43,7 @@ class VerticalShard:
         self._order, self._firsts = order, np.arange(0, len(order), block_size)
         masses = np.add.reduceat(np.square(self._columns, dtype=float), self._firsts)
         self._remaining = np.sqrt(_mass_after(masses))
-        self._longest = np.sqrt(masses.sum(axis=0).max())
+        self._longest = np.sqrt(masses.sum(axis=0).max(initial=0))
         self._block_size = block_size
 
     def survivors(self, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
@@ -59,14 +65,17 @@ class VerticalShard:
         return rows, scores
 
 
-def quantise(vectors: DataFrame, scale: float) -> DataFrame:
-    """The `finite_vectors` with each component ``x`` as ``floor(scale * x)``.
+def _exactly(vectors: np.ndarray, scale: float) -> np.ndarray:
+    """``floor(scale * x)`` in Python's integers, which have no limit."""
+    return np.frompyfunc(lambda x: math.floor(Fraction(scale) * Fraction(x)), 1, 1)(vectors)
 
-    A vector so long that its product with itself would not fit into a long takes no part.
-    """
-    mass = F.aggregate("embedding", F.lit(0.0), lambda total, x: total + (scale * x) * (scale * x))
-    whole = F.transform("embedding", lambda x: F.floor(scale * x))
-    return finite_vectors(vectors).where(mass <= _MAX_MASS).withColumn("embedding", whole)
+
+def _in_longs(vectors: np.ndarray, scale: float) -> tuple[np.ndarray, np.ndarray]:
+    """``floor(scale * x)``, and which vectors are so long that their products could overflow; those are left 0."""
+    with np.errstate(over="ignore"):
+        whole = np.floor(scale * vectors)
+        is_wide = np.square(whole).sum(axis=1) > _LONG_MASS
+    return np.where(is_wide[:, None], 0, whole).astype(np.int64), is_wide
 
 
 def top_inner_products(
@@ -77,15 +86,27 @@ def top_inner_products(
     block_size: int = 16,
     tiling: Tiling = Tiling(),
 ) -> DataFrame:
-    """For each query, exactly the ``k`` candidates with the highest product after `quantise`.
+    """For each query, exactly the ``k`` candidates with the highest product of ``floor(scale * x)``.
 
-    Both tables have ``vec_id`` and ``embedding``. Returns ``query_id``, ``rank``, ``vec_id`` and
-    ``score``. A query never finds its own id, and gets all candidates if they are fewer than ``k``.
-    Ties go to the smaller id, and components that a shorter vector lacks count as 0.
+    Both tables have ``vec_id`` and ``embedding``, and all their `finite_vectors` take part, however long.
+    Returns ``query_id``, ``rank``, ``vec_id`` and ``score``. A query never finds its own id, and gets all
+    candidates if they are fewer than ``k``; an empty table gives no rows. Ties go to the smaller id, and
+    components that a shorter vector lacks count as 0. A score to be returned that no long can hold is an error.
     """
 
     def search(asked: np.ndarray, offered: np.ndarray, count: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        shard = VerticalShard(offered, block_size)
-        return (shard.survivors(query, count) for query in asked)
-
-    return search_in_tiles(quantise(queries, scale), quantise(candidates, scale), search, k, "long", tiling)
+        longs, is_wide = _in_longs(offered, scale)
+        narrow, wide = np.flatnonzero(~is_wide), np.flatnonzero(is_wide)
+        shard = VerticalShard(longs[narrow], block_size)
+        integers = cache(lambda only_wide: _exactly(offered[wide] if only_wide else offered, scale))
+        for query, whole, overflows in zip(asked, *_in_longs(asked, scale)):
+            rows, scores = (narrow[:0], whole[:0]) if overflows else shard.survivors(whole, count)
+            others = np.arange(len(offered)) if overflows else wide
+            if len(others):
+                products = (integers(not overflows) @ _exactly(query, scale)).clip(-_BEYOND, _BEYOND)
+                scores = np.append(scores, products.astype(np.int64))
+            yield np.append(narrow[rows], others), scores
+
+    found = search_in_tiles(finite_vectors(queries), finite_vectors(candidates), search, k, "long", tiling)
+    refusal = F.raise_error(F.format_string("the product of %d and %d does not fit a long", "query_id", "vec_id"))
+    return found.withColumn("score", F.when(F.abs("score") == _BEYOND, refusal).otherwise(F.col("score")))

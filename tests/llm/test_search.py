@@ -4,6 +4,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.errors import PySparkException
 
 from shiftbook.llm.exact_search import VerticalShard, top_inner_products
 from shiftbook.llm.hamming_search import (
@@ -21,7 +22,7 @@ from tests.llm.corpora import with_clashes
 
 SMALL_TILES = Tiling(queries=25, candidates=70)
 
-UNUSABLE = [(900, None), (901, [1.0, None]), (902, [math.nan]), (903, [-math.inf]), (904, [1e200]), (None, [1.0])]
+UNUSABLE = [(900, None), (901, [1.0, None]), (902, [math.nan]), (903, [-math.inf]), (None, [1.0])]
 
 
 def table(spark, vectors, also=()):
@@ -43,6 +44,16 @@ def test_exact_search_equals_brute_force(spark, vectors):
     assert rows_of(found) == plain.neighbours(vectors, range(0, 400, 5), plain.quantised_product, 5)
 
 
+def test_vectors_of_any_length_take_part_unless_a_returned_score_overflows(spark):
+    vectors = {0: [1.0, 0.0], 1: [2e7, 0.0], 2: [3.0, 0.0], 3: [0.0, 1e300], 4: [-1e300, 0.0], 5: [2.0, 0.0]}
+    rows = table(spark, vectors)
+    found = rows_of(top_inner_products(rows.where("vec_id < 2"), rows, 4))
+    assert found == plain.neighbours(vectors, [0, 1], plain.quantised_product, 4)
+    assert found[0] == (0, 1, 1, 1_310_720_000_000)
+    with pytest.raises(PySparkException, match="the product of 0 and 4 does not fit a long"):
+        top_inner_products(rows.where("vec_id = 0"), rows, 5).collect()
+
+
 def test_bounds_prune_but_keep_every_tie():
     candidates = np.random.default_rng(1).integers(-3, 4, (2000, 12))
     shard = VerticalShard(candidates, block_size=4)
@@ -73,7 +84,7 @@ def test_the_learnt_rotation_is_orthogonal_and_lowers_the_quantisation_error():
 
 
 def test_approximate_search_has_exact_scores_and_high_recall(spark, vectors):
-    rows = table(spark, vectors, [*UNUSABLE, (905, [0.0] * 20), (910, []), (5, vectors[5])])
+    rows = table(spark, vectors, [*UNUSABLE, (904, [1e200]), (905, [0.0] * 20), (910, []), (5, vectors[5])])
     queries = rows.where("vec_id % 5 = 0 OR vec_id > 900")
     result = nearest_by_cosine(queries, rows, 5, fit_coder(rows, 5), SMALL_TILES)
     found, truth = rows_of(result), plain.neighbours(vectors, range(0, 400, 5), plain.cosine, 5)
