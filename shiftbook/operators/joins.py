@@ -1,5 +1,7 @@
 """Join shapes that recur: by date range, by keys that may be null, and onto skewed rows."""
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,6 +9,10 @@ from shiftbook.functions.columns import all_of
 
 MAX_BROADCAST_ROWS = 200_000
 
+# A `KeyFilter` has at most two to the power of this many words, and a value sets this many bits.
+_FILTER_WORD_BITS = 20
+_FILTER_PROBES = 4
+
 
 def _join(
     rows: DataFrame, other: DataFrame, keys: list[str], how: str, nulls_match: bool, *also: Column
@@ -36,10 +42,39 @@ def join_in_force(days: DataFrame, periods: DataFrame, keys: list[str], how: str
     return _join(days, periods, keys, how, False, in_force())
 
 
+class KeyFilter:
+    """A Bloom filter of the values that ``key`` has in some rows, to thin out other tables before a shuffle.
+
+    A value sets a few bits of one 64-bit word (Putze, Sanders and Singler, "Cache-, Hash- and
+    Space-Efficient Bloom Filters", 2007), and the words that are in use form a broadcast table. So it
+    is tiny for few values and bounded for any number. Five million let about one stranger in a hundred through.
+    """
+
+    def __init__(self, rows: DataFrame, key: Column):
+        spread = F.xxhash64(key)
+        word = F.shiftrightunsigned(spread, 64 - _FILTER_WORD_BITS)
+        places = [F.shiftright(spread, 6 * probe).bitwiseAND(63).cast("int") for probe in range(_FILTER_PROBES)]
+        bits = reduce(Column.bitwiseOR, [F.call_function("shiftleft", F.lit(1).cast("long"), at) for at in places])
+        self._words = F.broadcast(rows.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
+        self._is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+
+    def passing(self, rows: DataFrame) -> DataFrame:
+        """All rows whose key is among the values, and a few others."""
+        return rows.join(self._words, self._is_set, "left_semi")
+
+    def failing(self, rows: DataFrame) -> DataFrame:
+        """Exactly the rows that are not `passing`."""
+        return rows.join(self._words, self._is_set, "left_anti")
+
+
+def broadcast_if_few(summary: DataFrame, rows: int) -> DataFrame:
+    """Broadcast a summary that is known to have at most so many ``rows``, if few; else make it `splittable`."""
+    return F.broadcast(summary) if rows <= MAX_BROADCAST_ROWS else splittable(summary)
+
+
 def broadcast_if_small(summary: DataFrame, source: DataFrame) -> DataFrame:
-    """Broadcast a summary if the table that it condenses has few rows; else make it `splittable`."""
-    is_small = source.count() <= MAX_BROADCAST_ROWS
-    return F.broadcast(summary) if is_small else splittable(summary)
+    """`broadcast_if_few`, after counting the table that the summary condenses."""
+    return broadcast_if_few(summary, source.count())
 
 
 def never_broadcast(rows: DataFrame) -> DataFrame:
