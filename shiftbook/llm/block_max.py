@@ -5,13 +5,18 @@ lists are cut at the same rows, so the maxima of a query's terms add up to a bou
 """
 
 from dataclasses import dataclass
+from itertools import product
 
 import numpy as np
 
-from shiftbook.llm.arrays import edges_of, owners_of, ranges
+from shiftbook.llm.arrays import edges_of, owners_of, ranges, run_edges
 
 _QUERIES_AT_ONCE = 256
 
+# Products are rounded, so that equal ones tie in whatever order they were summed. Bounds allow for that.
+_DIGITS = 11
+_ROUNDING = 1e-6
+
 
 @dataclass(frozen=True)
 class SparseRows:
@@ -35,29 +40,50 @@ class SparseRows:
         entries = ranges(self.edges[rows], sizes)
         return SparseRows(edges_of(sizes), self.terms[entries], self.weights[entries])
 
+    def where(self, keeps: np.ndarray) -> "SparseRows":
+        """The same rows with only some of their entries."""
+        return SparseRows(edges_of(keeps)[self.edges], self.terms[keeps], self.weights[keeps])
+
+    def top_terms(self, values: np.ndarray) -> np.ndarray:
+        """For each row that has entries, the term whose entry has the highest of ``values``."""
+        starts = np.unique(self.edges)
+        is_top = values == np.repeat(np.maximum.reduceat(values, starts[:-1]), np.diff(starts))
+        return np.maximum.reduceat(np.where(is_top, self.terms, 0), starts[:-1])
+
 
 class BlockMaxIndex:
-    """Posting lists of ``term_count`` terms, in blocks of ``block_size`` rows with their largest weights."""
+    """Posting lists of ``term_count`` terms, in blocks of ``block_size`` rows with their largest weights.
+
+    The ``dense_lists`` longest lists name most rows anyway. They are kept with their zeros, so that a
+    block of them is scored by one product of matrices.
+    """
 
-    def __init__(self, rows: SparseRows, term_count: int, block_size: int = 64):
-        owners = rows.owners
-        # Rows lie in the order of their heaviest term and its weight, which keeps the bounds tight.
-        by_weight = np.lexsort((-rows.weights, owners))
+    def __init__(self, rows: SparseRows, term_count: int, block_size: int = 256, dense_lists: int = 512):
+        lengths = np.bincount(rows.terms, minlength=term_count)
+        longest = np.argsort(-lengths, kind="stable")[:dense_lists]
+        self._columns = np.full(term_count, -1, np.int32)
+        self._columns[longest] = np.arange(len(longest))
+
+        # Rows lie in the order of their most common and their heaviest term, which keeps the bounds tight.
         filled = np.flatnonzero(np.diff(rows.edges))
-        heaviest = by_weight[rows.edges[filled]]
-        order = filled[np.lexsort((rows.weights[heaviest], rows.terms[heaviest]))]
+        order = filled[np.lexsort((rows.top_terms(rows.weights), rows.top_terms(lengths[rows.terms])))]
         blocks = max(1, -(-len(order) // block_size))
         self._rows = np.full((blocks, block_size), -1)
         self._rows.flat[: len(order)] = order
 
-        placed = rows.take(order)
-        block, place = np.divmod(placed.owners, block_size)
-        lists = placed.terms * blocks + block
-        postings = np.argsort(lists, kind="stable")
-        self._places, self._weights = place[postings], placed.weights[postings]
-        self._edges = edges_of(np.bincount(lists, minlength=term_count * blocks))
-        self._maxima = np.zeros((blocks, term_count))
-        np.maximum.at(self._maxima, (block, placed.terms), placed.weights)
+        dense, sparse = self._split(rows.take(order), self._rows.size)
+        self._dense = dense.reshape(blocks, block_size, -1)
+        self._dense_maxima = self._dense.max(axis=1)
+
+        block, place = np.divmod(sparse.owners, block_size)
+        postings = np.argsort(sparse.terms, kind="stable")
+        self._places, self._weights = place[postings].astype(np.int32), sparse.weights[postings]
+        # A run is the part of one posting list that lies in one block.
+        self._run_edges = run_edges(sparse.terms[postings].astype(np.int64) * blocks + block[postings])
+        firsts = postings[self._run_edges[:-1]]
+        self._run_blocks = block[firsts].astype(np.min_scalar_type(blocks))
+        self._run_maxima = np.maximum.reduceat(self._weights, self._run_edges[:-1])
+        self._term_edges = edges_of(np.bincount(sparse.terms[firsts], minlength=term_count))
 
     def nearest(self, queries: SparseRows, k: int) -> tuple[np.ndarray, np.ndarray]:
         """For each query the ``k`` rows with the largest positive products, and those products.
@@ -71,31 +97,53 @@ class BlockMaxIndex:
             rows[some], scores[some] = self._search(queries.take(some), k)
         return rows, scores
 
+    def _split(self, rows: SparseRows, height: int) -> tuple[np.ndarray, SparseRows]:
+        """The weights of the terms with dense lists as a matrix, and the rest of each row."""
+        columns, owners = self._columns[rows.terms], rows.owners
+        is_dense = columns >= 0
+        dense = np.zeros((height, self._columns.max(initial=0) + 1))
+        dense[owners[is_dense], columns[is_dense]] = rows.weights[is_dense]
+        return dense, rows.where(~is_dense)
+
     def _search(self, queries: SparseRows, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Each query visits its blocks by falling bound, until none can reach its ``k``-th product."""
+        """Each query visits its most promising block, then those whose bound reaches its ``k``-th product so far."""
+        (dense, sparse), blocks = self._split(queries, len(queries)), len(self._rows)
+        starts = self._term_edges[sparse.terms]
+        sizes = self._term_edges[sparse.terms + 1] - starts
+        runs, askers, weights = ranges(starts, sizes), np.repeat(sparse.owners, sizes), np.repeat(sparse.weights, sizes)
+        homes = self._run_blocks[runs]
+        bounds = np.bincount(askers * blocks + homes, weights * self._run_maxima[runs], len(queries) * blocks)
+        bounds = (bounds.reshape(-1, blocks) + dense @ self._dense_maxima.T) * (1 + _ROUNDING)
+        in_block = np.split(np.argsort(homes, kind="stable"), np.cumsum(np.bincount(homes, minlength=blocks)))
+
         rows, scores = np.full((len(queries), k), -1), np.zeros((len(queries), k))
-        owners = queries.owners
-        bounds = np.array([np.bincount(owners, queries.weights * top[queries.terms]) for top in self._maxima])
-        active = np.arange(len(queries))
-        for blocks in np.argsort(-bounds, axis=0):
-            bound = bounds[blocks[active], active]
-            active = active[(bound > 0) & (bound >= scores[active, -1])]
-            if not len(active):
-                break
-            seen_rows = np.hstack([rows[active], self._rows[blocks[active]]])
-            seen_scores = np.hstack([scores[active], self.score_blocks(queries.take(active), blocks[active])])
-            best = np.lexsort((seen_rows, -seen_scores))[:, :k]
-            rows[active] = np.take_along_axis(seen_rows, best, axis=1)
-            scores[active] = np.take_along_axis(seen_scores, best, axis=1)
+        is_first = bounds.argmax(axis=1)[:, None] == np.arange(blocks)
+        for turn, block in product((is_first, ~is_first), range(blocks)):
+            visits = turn[:, block] & (bounds[:, block] > 0) & (bounds[:, block] >= scores[:, -1])
+            if visits.any():
+                own = in_block[block][visits[askers[in_block[block]]]]
+                visitors = np.cumsum(visits)[askers[own]] - 1
+                found = self.score_block(block, dense[visits], visitors, runs[own], weights[own])
+                rows[visits], scores[visits] = _best(rows[visits], scores[visits], self._rows[block], found)
         return rows, scores
 
-    def score_blocks(self, queries: SparseRows, blocks: np.ndarray) -> np.ndarray:
-        """The products of each query with all rows of one block, from the postings of its terms."""
-        block_count, block_size = self._rows.shape
-        owners = queries.owners
-        lists = queries.terms * block_count + blocks[owners]
-        sizes = self._edges[lists + 1] - self._edges[lists]
-        postings = ranges(self._edges[lists], sizes)
-        cells = np.repeat(owners * block_size, sizes) + self._places[postings]
-        products = np.repeat(queries.weights, sizes) * self._weights[postings]
-        return np.bincount(cells, products, len(queries) * block_size).reshape(-1, block_size)
+    def score_block(
+        self, block: int, dense: np.ndarray, askers: np.ndarray, runs: np.ndarray, weights: np.ndarray
+    ) -> np.ndarray:
+        """The products of some queries with all rows of a block, from their dense part and their weights of runs."""
+        products, starts = dense @ self._dense[block].T, self._run_edges[runs]
+        sizes = self._run_edges[runs + 1] - starts
+        postings = ranges(starts, sizes)
+        cells = np.repeat(askers * products.shape[1], sizes) + self._places[postings]
+        rest = np.bincount(cells, np.repeat(weights, sizes) * self._weights[postings], products.size)
+        return (products + rest.reshape(products.shape)).round(_DIGITS)
+
+
+def _best(rows: np.ndarray, scores: np.ndarray, new_rows: np.ndarray, new: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The best so far, after each query has seen some more rows."""
+    k = rows.shape[1]
+    rows, scores = np.hstack([rows, np.broadcast_to(new_rows, new.shape)]), np.hstack([scores, new])
+    owners, places = np.nonzero(scores >= np.partition(scores, -k)[:, -k, None])
+    rows, scores = rows[owners, places], scores[owners, places]
+    best = np.lexsort((rows, -scores, owners))[run_edges(owners)[:-1, None] + np.arange(k)]
+    return rows[best], scores[best]

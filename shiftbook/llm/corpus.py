@@ -2,10 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shiftbook.llm.tasks import readable
+from shiftbook.operators.joins import MAX_BROADCAST_ROWS, KeyFilter
+from shiftbook.sources.folders import Hold
 
 
 def one_row_per_id(rows: DataFrame, key: str, value: str) -> DataFrame:
@@ -38,13 +40,8 @@ def draw(rows: DataFrame, key: str, size: int) -> DataFrame:
     return rows.where(spread * rows.count() <= 2 * size + 100).orderBy(spread, key).limit(size)
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
-    """``doc_id``, ``text`` and ``label`` of at most ``max_examples`` labelled documents.
-
-    ``labels`` has ``doc_id`` and ``label``. Labels other than 0 and 1 are ignored, and so is a
-    document that has both. Only the texts that are drawn leave their scan.
-    """
-    agreed = (
+def _agreed_labels(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    return (
         labels.select("doc_id", F.col("label").cast("int"))
         .where(F.col("label").isin(0, 1))
         .groupBy("doc_id")
@@ -52,13 +49,49 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_examples: int) -> Da
         .where(F.col("label") == F.col("highest"))
         .join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
     )
-    drawn = draw(agreed, "doc_id", max_examples)
+
+
+def _with_texts(drawn: DataFrame, docs: DataFrame) -> DataFrame:
     texts = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
     return texts.groupBy(F.col("doc_id").cast("long").alias("doc_id"), "label").agg(
         F.max(readable("text")).alias("text")
     )
 
 
+def labelled_sample(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
+    """``doc_id``, ``text`` and ``label`` of at most ``max_examples`` labelled documents.
+
+    ``labels`` has ``doc_id`` and ``label``. Labels other than 0 and 1 are ignored, and so is a
+    document that has both. Only the texts that are drawn leave their scan.
+    """
+    return _with_texts(draw(_agreed_labels(docs, labels), "doc_id", max_examples), docs)
+
+
+def balanced_sample(docs: DataFrame, labels: DataFrame, per_label: int, hold: Hold) -> tuple[DataFrame, list[float]]:
+    """A `labelled_sample` of at most ``per_label`` documents of each label, and the share of each that is drawn."""
+    agreed = hold(_agreed_labels(docs, labels))
+    kinds = [agreed.where(F.col("label") == label) for label in (0, 1)]
+    drawn = DataFrame.union(*(draw(kind, "doc_id", per_label) for kind in kinds))
+    return _with_texts(drawn, docs), [per_label / max(per_label, kind.count()) for kind in kinds]
+
+
+def text_key() -> Column:
+    """A short value that equal texts share and others do not."""
+    return F.unhex(F.sha2(readable("text"), 256))
+
+
+def without_texts(docs: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose `text_key` is not in the only column of a stored table.
+
+    If the keys are too many to broadcast, a Bloom filter still lets nearly all other texts go past the shuffle.
+    """
+    keys, rows = keys.toDF("key"), docs.select(text_key().alias("key"), F.struct("*").alias("row"))
+    if keys.count() <= MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(keys), "key", "left_anti").select("row.*")
+    suspects = KeyFilter(keys, F.col("key"))
+    return suspects.passing(rows).join(keys, "key", "left_anti").union(suspects.failing(rows)).select("row.*")
+
+
 def in_id_order(docs: DataFrame) -> DataFrame:
     """The `distinct_documents`, sorted by id over all partitions, with their partition as ``part``."""
     ordered = distinct_documents(docs).repartitionByRange("doc_id").sortWithinPartitions("doc_id")

@@ -47,8 +47,8 @@ def _in_fold(folds: int, fold: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == fold
 
 
-def _with_fold(docs: DataFrame, held_out: Column, result: Column) -> DataFrame:
-    return docs.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), result)
+def _with_fold(docs: DataFrame, held_out: Column, *results: Column | str) -> DataFrame:
+    return docs.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), *results)
 
 
 def _predicted(score: str, threshold: float) -> Column:
@@ -78,9 +78,9 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's probability of being toxic, with evidence, learnt without one third of the labels."""
     docs, held_out = read_documents(spark, data_dir), _in_fold(3, 1)
     model = fit_toxicity(docs, read_labels(spark, data_dir, "toxic").where(~held_out))
-    judged = _with_fold(docs, held_out, model.judge("text").alias("verdict"))
-    predicted = _predicted("verdict.score", TOXICITY_THRESHOLD)
-    return judged.select("doc_id", "held_out", "verdict.score", predicted, "verdict.terms", "verdict.evidence")
+    judged = model.judge_rows(docs, F.col("doc_id")).withColumnRenamed("kept", "doc_id")
+    reasons = "terms", "evidence", "passage_start", "passage_score"
+    return _with_fold(judged, held_out, "score", _predicted("score", TOXICITY_THRESHOLD), *reasons)
 
 
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

@@ -1,189 +1,209 @@
 """Toxicity by the votes of the nearest labelled examples, under the exact cosine of TF-IDF vectors.
 
-A few words make a text toxic, while its topic would decide a cosine over all words. So the vectors
-span only the terms that mark toxic examples best (Yang and Pedersen, "A Comparative Study on
-Feature Selection in Text Categorization", 1997). Cross-validation settles how many those are, and
-its out-of-fold votes calibrate the score (Platt, "Probabilistic Outputs for Support Vector
-Machines", 1999). Scoring searches a broadcast block-max index and needs no shuffle.
-
-A long text is judged as a whole and passage by passage, and the worst verdict stands. So stray terms
-that lie far apart do not add up to an insult, and no amount of clean text hides one.
+A vector spans every word of its text, with the weight ``(1 + log(count)) * idf * emphasis``. A few
+words make a text toxic, while its topic would decide a plain cosine. So a term that toxic examples use
+significantly more often is emphasised (Debole and Sebastiani, "Supervised Term Weighting for Automated
+Text Categorization", 2003); none is left out. Out-of-fold votes calibrate the score (Platt,
+"Probabilistic Outputs for Support Vector Machines", 1999).
+
+The length of a text's vector cancels out of its share of toxic votes, so scoring only searches a
+block-max index and needs no shuffle. The cosines themselves also need the words that no example has.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import cached_property, reduce
+from dataclasses import dataclass, replace
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from shiftbook.llm.arrays import counted, edges_of, list_array, owners_of, sigmoid
+from shiftbook.llm.arrays import counted, edges_of, list_array, ranges, sigmoid
 from shiftbook.llm.block_max import BlockMaxIndex, SparseRows
-from shiftbook.llm.corpus import labelled_sample
-from shiftbook.llm.tasks import Columns, map_partitions, map_text, numbers, readable, sliced, storing
+from shiftbook.llm.corpus import balanced_sample
+from shiftbook.llm.tasks import Columns, map_partitions, map_text, numbers, readable, sliced, store, storing
 from shiftbook.llm.words import LETTERS_AND_DIGITS, Words, split_words
-from shiftbook.sources.folders import Hold
 
 FOLDS = 4
 
-# In the length of a vector, a passage's words outside the vocabulary weigh as much as one term that a twentieth of
-# the texts have. Without them, a text with one stray term would point fully at every example that has it too.
-OTHER_WORDS = 4.0
+# The value of chi-square that a term reaches by chance once in a hundred times.
+SIGNIFICANT = 6.63
 
-# A passage has this many words, and starts in the middle of the one before it.
+# The words of the passage that is pointed out in a text.
 PASSAGE_WORDS = 200
 
-# A term must be this many times as common in toxic examples as in clean ones. Among many examples even
-# a stop word differs measurably, and would make every text meet most of the index for nothing.
-_LEAST_LIFT = 2
+_FINDINGS = """score double, terms array<string>, passage_start long, passage_score double,
+    votes array<struct<doc_id:long,label:int,product:double>>, mass double,
+    strangers array<struct<term:long,uses:int>>"""
 
-# Vocabularies are tried from this size up, doubling, until two in a row bring no gain.
-_FEWEST_TERMS = 8
-_PATIENCE = 2
 
-# A doubling makes every search dearer, so it is a gain only if it lowers the log loss by this factor.
-_LEAST_GAIN = 1.05
+def _words(texts: pa.Array) -> Words:
+    return split_words(pc.utf8_lower(texts), LETTERS_AND_DIGITS)
 
-VERDICT = "score double, terms array<string>, evidence array<struct<doc_id:long,label:int,cosine:double>>"
 
+def _term_counts(hashes: np.ndarray, owners: np.ndarray, texts: int) -> SparseRows:
+    """How often each text uses each word. The ``terms`` are the words' hashes."""
+    codes, distinct = pd.factorize(hashes.view(np.int64))
+    cells, counts = counted(owners << 32 | codes)
+    return SparseRows(np.searchsorted(cells >> 32, np.arange(texts + 1)), distinct[cells & 0xFFFFFFFF], counts)
 
-def _words(texts: pa.Array) -> Words:
-    return split_words(pc.utf8_lower(texts), LETTERS_AND_DIGITS)
 
+def emphasis(toxic: np.ndarray, clean: np.ndarray, all_toxic: int, all_clean: int) -> np.ndarray:
+    """1 or more for each term, from how many of all toxic and clean examples have it.
 
-@dataclass(frozen=True)
-class Vocabulary:
-    """Lower-case terms, numbered by their place."""
+    It grows with the log of the likelihood-ratio chi-square beyond `SIGNIFICANT`, if the term leans to toxic.
+    """
 
-    terms: list[str]
+    def entropy(ones: np.ndarray, zeros: np.ndarray) -> np.ndarray:
+        return -sum(count * np.log(np.maximum(count, 1) / np.maximum(ones + zeros, 1)) for count in (ones, zeros))
 
-    @cached_property
-    def _lookup(self) -> pd.Index:
-        return pd.Index(split_words(pa.array(self.terms, pa.string()), LETTERS_AND_DIGITS).hashes)
+    explained = entropy(all_toxic, all_clean) - entropy(toxic, clean) - entropy(all_toxic - toxic, all_clean - clean)
+    return 1 + 2 * np.log1p((2 * explained - SIGNIFICANT).clip(min=0)) * (toxic * all_clean > clean * all_toxic)
 
-    def counts(self, texts: pa.Array) -> tuple[SparseRows, np.ndarray]:
-        """How often each text uses each term, and its length in words."""
-        lengths, owners, _, terms = self._find(texts)
-        return self._tally(owners, terms, len(texts)), lengths
 
-    def span_counts(self, texts: pa.Array) -> tuple[SparseRows, np.ndarray, np.ndarray]:
-        """The `counts` of each text followed by those of its passages, and the edges of each text's rows.
+@dataclass(frozen=True)
+class Jury:
+    """Labelled examples, of which the ``k`` nearest that share a term with a text vote on it.
 
-        A text that fits into one passage has only its own row.
-        """
-        lengths, owners, places, terms = self._find(texts)
-        stride = PASSAGE_WORDS // 2
-        passages = np.where(lengths > PASSAGE_WORDS, (lengths - 1) // stride, 0)
-        edges = edges_of(1 + passages)
-        rows, found = [edges[owners]], [terms]
-        for passage in (places // stride - 1, places // stride):
-            exists = (passage >= 0) & (passage < passages[owners])
-            rows.append((edges[owners] + 1 + passage)[exists])
-            found.append(terms[exists])
-        span_lengths = np.full(edges[-1], PASSAGE_WORDS)
-        span_lengths[edges[:-1]] = lengths
-        return self._tally(np.concatenate(rows), np.concatenate(found), edges[-1]), span_lengths, edges
-
-    def _find(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """The length of each text in words, and for each use of a term its text, its place there and the term."""
-        words = _words(texts)
-        lengths = np.bincount(words.owners, minlength=len(texts))
-        found = self._lookup.get_indexer(words.hashes)
-        uses = np.flatnonzero(found >= 0)
-        owners = words.owners[uses]
-        return lengths, owners, uses - edges_of(lengths)[owners], found[uses]
+    Attributes:
+        vocabulary: the hashes of all their words. A term is a place in it.
+        counts: how often each example uses each term.
+    """
 
-    def _tally(self, rows: np.ndarray, terms: np.ndarray, row_count: int) -> SparseRows:
-        width = len(self.terms) + 1
-        cells, counts = counted(rows * width + terms)
-        owners, terms = np.divmod(cells, width)
-        return SparseRows(edges_of(np.bincount(owners, minlength=row_count)), terms, counts)
+    doc_ids: np.ndarray
+    labels: np.ndarray
+    counts: SparseRows
+    vocabulary: pd.Index
+    idf: np.ndarray
+    k: int
 
+    def only(self, members: np.ndarray) -> "Jury":
+        """The jury of some of the examples."""
+        counts = self.counts.take(members)
+        return replace(self, doc_ids=self.doc_ids[members], labels=self.labels[members], counts=counts)
 
-def tf_idf(counts: SparseRows, idf: np.ndarray, lengths: np.ndarray | int = PASSAGE_WORDS) -> SparseRows:
-    """Vectors of ``(1 + log(count)) * idf``, without the terms whose ``idf`` is 0.
+    @cached_property
+    def emphasis(self) -> np.ndarray:
+        """The `emphasis` of each term."""
+        is_toxic, terms = self.labels[self.counts.owners] == 1, self.counts.terms
+        toxic, clean = (np.bincount(terms[own], minlength=len(self.idf)) for own in (is_toxic, ~is_toxic))
+        return emphasis(toxic, clean, self.labels.sum(), len(self.labels) - self.labels.sum())
 
-    Each has unit length together with one more term that no other text shares. Its squared weight is
-    that of `OTHER_WORDS` for every `PASSAGE_WORDS` words of the text's length, and at least once.
-    """
-    used = idf[counts.terms] > 0
-    owners, terms = counts.owners[used], counts.terms[used]
-    weights = (1 + np.log(counts.weights[used])) * idf[terms]
-    others = OTHER_WORDS**2 * np.maximum(1, lengths / PASSAGE_WORDS)
-    weights /= np.sqrt(np.bincount(owners, weights**2, len(counts)) + others)[owners]
-    return SparseRows(edges_of(np.bincount(owners, minlength=len(counts))), terms, weights)
+    @cached_property
+    def _index(self) -> BlockMaxIndex:
+        vectors, masses = self._weighted(self.counts)
+        return BlockMaxIndex(replace(vectors, weights=vectors.weights / np.sqrt(masses)[vectors.owners]), len(self.idf))
 
+    def _weighted(self, counts: SparseRows) -> tuple[SparseRows, np.ndarray]:
+        weights = (1 + np.log(counts.weights)) * self.idf[counts.terms] * self.emphasis[counts.terms]
+        return replace(counts, weights=weights), np.bincount(counts.owners, weights**2, len(counts))
 
-class Jury:
-    """Indexed examples, of which the ``k`` nearest that share a term with a text vote on it."""
-
-    def __init__(
-        self, counts: SparseRows, labels: np.ndarray, idf: np.ndarray, k: int, lengths: np.ndarray | int = PASSAGE_WORDS
-    ):
-        self.labels, self.idf, self.k = labels, idf, k
-        self._index = BlockMaxIndex(tf_idf(counts, idf, lengths), len(idf))
-
-    def vote(
-        self, counts: SparseRows, lengths: np.ndarray | int = PASSAGE_WORDS
-    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The toxic share of each text's votes, the examples that voted, and their cosines.
-
-        A vote at cosine distance ``d`` weighs ``(1 - d) ** 2``. A third as many votes again say clean,
-        each with the share of the text's vector that its other words hold. So one stray term cannot
-        condemn a text, while many terms can, even if each example has only a few of them.
+    def known(self, hashed: SparseRows) -> tuple[SparseRows, SparseRows]:
+        """Counts of words as those of terms, and the rest as they were."""
+        terms = self.vocabulary.get_indexer(hashed.terms)
+        return replace(hashed, terms=terms).where(terms >= 0), hashed.where(terms < 0)
+
+    def vote(self, counts: SparseRows) -> tuple[np.ndarray, ...]:
+        """Per text the toxic share of the votes, the voters, their products with it, and its terms' squared weights.
+
+        A vote at cosine distance ``d`` weighs ``1 - d``. Without any vote the share is 0.
         """
-        vectors = tf_idf(counts, self.idf, lengths)
-        voters, cosines = self._index.nearest(vectors, self.k)
-        weights, says_toxic = cosines**2, np.append(self.labels, 0)[voters]
-        doubt = self.k / 3 * (1 - np.bincount(vectors.owners, vectors.weights**2, len(vectors)))
-        return (weights * says_toxic).sum(axis=1) / (weights.sum(axis=1) + doubt), voters, cosines
+        vectors, masses = self._weighted(counts)
+        voters, products = self._index.nearest(vectors, self.k)
+        toxic, cast = (products * np.append(self.labels, 0)[voters]).sum(axis=1), products.sum(axis=1)
+        return toxic / np.where(cast > 0, cast, 1), voters, products, masses
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A jury over a vocabulary, the ids of its examples, and the logistic curve that calibrates it."""
+    """A jury, and the logistic curve that turns its votes into a probability. Each worker builds its own index."""
 
-    vocabulary: Vocabulary
     jury: Jury
-    doc_ids: np.ndarray
     slope: float
     intercept: float
 
-    def judge(self, text: Column | str) -> Column:
-        """A struct of the probability ``score``, the ``terms`` that counted, and the ``evidence``.
+    def score(self, text: Column | str) -> Column:
+        """The probability that a whole text is toxic, by one rule at any length.
 
-        All three are those of the whole text or, if one scores higher, of its first worst passage.
-        The evidence lists the examples that voted, nearest first and ties by ``doc_id``. A text that
-        is null, empty or shares no term with an example has none, and the score of a clean vote.
+        A text that is null, empty or shares no word with an example gets that of a clean vote.
         """
         shared = SparkSession.active().sparkContext.broadcast(self)
 
+        def score_toxicity(texts: pa.Array) -> np.ndarray:
+            words = _words(texts)
+            return shared.value._scores(_term_counts(words.hashes, words.owners, len(texts)))
+
+        return map_text(text, score_toxicity, "double")
+
+    def judge_rows(self, docs: DataFrame, kept: Column) -> DataFrame:
+        """For each row of ``docs``, the column ``kept``, the `score` of its ``text`` and the reasons for it.
+
+        The ``evidence`` lists the examples that voted with their cosines, nearest first and ties by
+        ``doc_id``. A word that no example has gets its document frequency from ``docs``. ``terms`` are the
+        text's emphasised words. The passage with most emphasis starts at word ``passage_start``, and
+        would get ``passage_score`` on its own, which shows an insult that much clean text has diluted.
+        """
+        shared, seen = docs.sparkSession.sparkContext.broadcast(self), Observation()
+
         def judge_toxicity(texts: pa.Array) -> Columns:
-            return shared.value.judge_slice(texts)
-
-        return map_text(text, judge_toxicity, VERDICT)
-
-    def judge_slice(self, texts: pa.Array) -> Columns:
-        """`judge` for texts in memory."""
-        spans, lengths, edges = self.vocabulary.span_counts(texts)
-        shares, voters, cosines = self.jury.vote(spans, lengths)
-        worst = np.lexsort((-shares, owners_of(np.diff(edges))))[edges[:-1]]
-        counts, shares, voters, cosines = spans.take(worst), shares[worst], voters[worst], cosines[worst]
-        voted, used = voters >= 0, self.jury.idf[counts.terms] > 0
-        terms = pa.array(self.vocabulary.terms, pa.string()).take(counts.terms[used])
-        fields = [self.doc_ids[voters[voted]], self.jury.labels[voters[voted]], cosines[voted]]
-        evidence = pa.StructArray.from_arrays(fields, ["doc_id", "label", "cosine"])
+            return shared.value._findings(texts)
+
+        found = docs.select(kept.alias("kept"), map_text("text", judge_toxicity, _FINDINGS).alias("found"))
+        numbered = found.select(F.monotonically_increasing_id().alias("row"), "kept", "found.*")
+        with storing(docs.sparkSession) as hold:
+            # Stored, so that every later step sees the same row numbers.
+            numbered = hold(numbered.observe(seen, F.count("*").alias("rows")))
+            uses = numbered.select("row", F.inline("strangers"))
+            weight = (1 + F.log("uses")) * (1 + F.log((1 + seen.get["rows"]) / (1 + F.col("count"))))
+            weighted = uses.join(hold(uses.groupBy("term").count()).hint("merge"), "term")
+            masses = hold(weighted.groupBy("row").agg(F.sum(weight * weight).alias("strange_mass")))
+            length = F.sqrt(F.col("mass") + F.zeroifnull("strange_mass"))
+            evidence = F.transform("votes", lambda vote: vote.withField("cosine", vote["product"] / length))
+            evidence = F.transform(evidence, lambda vote: vote.dropFields("product")).alias("evidence")
+            judged = numbered.join(masses, "row", "left")
+            return store(judged.select("kept", "score", "terms", evidence, "passage_start", "passage_score"))
+
+    def _scores(self, hashed: SparseRows) -> np.ndarray:
+        return sigmoid(self.slope * self.jury.vote(self.jury.known(hashed)[0])[0] + self.intercept)
+
+    def _findings(self, texts: pa.Array) -> Columns:
+        jury, words = self.jury, _words(texts)
+        counts, strangers = jury.known(_term_counts(words.hashes, words.owners, len(texts)))
+        shares, voters, products, masses = jury.vote(counts)
+        voted = voters >= 0
+        votes = [jury.doc_ids[voters[voted]], jury.labels[voters[voted]], products[voted]]
+
+        stress = np.append(jury.emphasis - 1, 0)[jury.vocabulary.get_indexer(words.hashes.view(np.int64))]
+        marked, _ = words.take(np.flatnonzero(stress)).distinct(within=np.arange(len(texts)))
+        edges, marked_edges = (np.searchsorted(some.owners, np.arange(len(texts) + 1)) for some in (words, marked))
+        starts = _most_stressed(stress, edges)
+        passage = ranges(edges[:-1] + starts, np.diff(edges).clip(max=PASSAGE_WORDS))
         return {
             "score": sigmoid(self.slope * shares + self.intercept),
-            "terms": list_array(terms, edges_of(np.bincount(counts.owners[used], minlength=len(texts)))),
-            "evidence": list_array(evidence, edges_of(voted.sum(axis=1))),
+            "terms": list_array(pa.array(marked.spelled(), pa.string()), marked_edges),
+            "passage_start": starts,
+            "passage_score": self._scores(_term_counts(words.hashes[passage], words.owners[passage], len(texts))),
+            "votes": _struct_lists(votes, ["doc_id", "label", "product"], edges_of(voted.sum(axis=1))),
+            "mass": masses,
+            "strangers": _struct_lists([strangers.terms, strangers.weights], ["term", "uses"], strangers.edges),
         }
 
 
+def _struct_lists(fields: list[np.ndarray], names: list[str], edges: np.ndarray) -> pa.Array:
+    return list_array(pa.StructArray.from_arrays(fields, names), edges)
+
+
+def _most_stressed(stress: np.ndarray, edges: np.ndarray) -> np.ndarray:
+    """For each text, the word at which its first passage with the highest sum of ``stress`` starts."""
+    sums = edges_of(np.ceil(1000 * stress).astype(np.int64))
+    passages = sums[PASSAGE_WORDS:] - sums[:-PASSAGE_WORDS]
+    choices = (passages[first : max(first, end - PASSAGE_WORDS + 1)] for first, end in zip(edges, edges[1:]))
+    return np.array([own.argmax() if len(own) else 0 for own in choices], np.int64)
+
+
 def calibrate(shares: np.ndarray, labels: np.ndarray) -> tuple[float, float, float]:
     """Log loss, slope and intercept of the rising logistic curve that predicts the labels best."""
     toxic, clean = labels.sum(), len(labels) - labels.sum()
@@ -203,54 +223,18 @@ def calibrate(shares: np.ndarray, labels: np.ndarray) -> tuple[float, float, flo
     return loss(curve), *curve
 
 
-def _information(toxic: Column, clean: Column) -> Column:
-    """The entropy of the labels of a set of examples, times their number."""
-
-    def weighted_log(count: Column) -> Column:
-        return count * F.log(F.greatest(count, F.lit(1)))
-
-    return weighted_log(toxic + clean) - weighted_log(toxic) - weighted_log(clean)
-
-
-def _rank_terms(examples: DataFrame, max_terms: int, hold: Hold) -> list[list[str]]:
-    """The terms by falling information gain: without each fold in turn, and last from all examples."""
-
-    def list_terms(texts: pa.Array) -> Columns:
-        distinct, _ = _words(texts).distinct(within=np.arange(len(texts)))
-        edges = edges_of(np.bincount(distinct.owners, minlength=len(texts)))
-        return {"terms": list_array(pa.array(distinct.spelled(), pa.string()), edges)}
-
-    def tally(label: int) -> Column:
-        has_label = F.col("label") == label
-        return F.array(*[F.count_if(has_label & (F.col("fold") != fold)) for fold in range(FOLDS + 1)])
-
-    tallies = tally(1).alias("toxic"), tally(0).alias("clean")
-    terms = F.explode(map_text("text", list_terms, "terms array<string>")["terms"]).alias("term")
-    per_term = examples.select("fold", "label", terms).groupBy("term").agg(*tallies)
-    per_term = hold(per_term.where(F.col("toxic")[FOLDS] > 1))
-    overall = examples.agg(*tallies).first()
-
-    def best(fold: int) -> DataFrame:
-        toxic, clean = F.col("toxic")[fold], F.col("clean")[fold]
-        left = _information(toxic, clean) + _information(overall.toxic[fold] - toxic, overall.clean[fold] - clean)
-        marks_toxic = (toxic > 1) & (toxic * overall.clean[fold] >= _LEAST_LIFT * clean * overall.toxic[fold])
-        scored = per_term.where(marks_toxic).select(F.lit(fold).alias("fold"), left.alias("left"), "term")
-        return scored.orderBy("left", "term").limit(max_terms)
-
-    ranked = sorted(reduce(DataFrame.union, map(best, range(FOLDS + 1))).collect())
-    return [[row.term for row in ranked if row.fold == fold] for fold in range(FOLDS + 1)]
-
-
-def inverse_document_frequencies(docs: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
+def inverse_document_frequencies(docs: DataFrame, vocabulary: pd.Index) -> np.ndarray:
     """``1 + log((1 + rows) / (1 + rows with the term))`` for each term, over all rows of ``docs``."""
-    any_text = len(vocabulary.terms)
+    shared, any_text = docs.sparkSession.sparkContext.broadcast(vocabulary), len(vocabulary)
 
     def count_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         rows = np.zeros(any_text + 1, np.int64)
         for batch in sliced(batches, "text"):
-            rows += np.bincount(vocabulary.counts(batch["text"])[0].terms, minlength=len(rows))
+            words = _words(batch["text"])
+            terms = shared.value.get_indexer(_term_counts(words.hashes, words.owners, len(batch)).terms)
+            rows += np.bincount(terms[terms >= 0], minlength=len(rows))
             rows[any_text] += len(batch)
-        yield {"term": np.arange(len(rows)), "rows": rows}
+        yield {"term": np.flatnonzero(rows), "rows": rows[rows > 0]}
 
     partial = map_partitions(docs.select(readable("text").alias("text")), count_documents, "term int, rows long")
     summed = partial.groupBy("term").agg(F.sum("rows").alias("rows")).toArrow()
@@ -258,57 +242,50 @@ def inverse_document_frequencies(docs: DataFrame, vocabulary: Vocabulary) -> np.
     return 1 + np.log((1 + rows[any_text]) / (1 + rows[:any_text]))
 
 
-def _collect_examples(examples: DataFrame, vocabulary: Vocabulary) -> tuple[pa.Table, SparseRows, np.ndarray]:
-    """Id, label and fold of the examples, their counts of the vocabulary's terms only, and their lengths."""
+def _collect_examples(sample: DataFrame) -> tuple[pa.Table, SparseRows, pd.Index]:
+    """Id, label and fold of the distinct examples, their counts of terms, and the vocabulary."""
 
-    def count_terms(texts: pa.Array) -> Columns:
-        counts, lengths = vocabulary.counts(texts)
-        terms, uses = list_array(counts.terms, counts.edges), list_array(counts.weights, counts.edges)
-        return {"terms": terms, "uses": uses, "length": lengths}
+    def count_words(texts: pa.Array) -> pa.Array:
+        words = _words(texts)
+        counts = _term_counts(words.hashes, words.owners, len(texts))
+        return _struct_lists([counts.terms, counts.weights], ["term", "uses"], counts.edges)
 
-    counts = map_text("text", count_terms, "terms array<int>, uses array<int>, length long").alias("counts")
-    rows = examples.select("doc_id", "label", "fold", counts).toArrow().sort_by("doc_id")
-    terms, uses, lengths = rows["counts"].combine_chunks().flatten()
-    edges = edges_of(terms.value_lengths().to_numpy())
-    return rows, SparseRows(edges, terms.flatten().to_numpy(), uses.flatten().to_numpy()), lengths.to_numpy()
+    counts = map_text("text", count_words, "array<struct<term:long,uses:int>>").alias("counts")
+    fold = F.pmod(F.crc32(F.col("text").cast("binary")), F.lit(FOLDS)).alias("fold")
+    distinct = sample.groupBy("text", "label").agg(F.min("doc_id").alias("doc_id"))
+    rows = distinct.select("doc_id", "label", fold, counts).toArrow().sort_by("doc_id")
+    listed = rows["counts"].combine_chunks()
+    hashes, uses = (field.to_numpy() for field in listed.flatten().flatten())
+    terms, vocabulary = pd.factorize(hashes, sort=True)
+    counts = SparseRows(edges_of(listed.value_lengths().to_numpy()), terms.astype(np.int32), uses)
+    return rows.drop_columns("counts"), counts, pd.Index(vocabulary)
 
 
-def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, max_examples: int = 20_000, max_terms: int = 2048, k: int = 30
-) -> ToxicityModel:
-    """Index a `labelled_sample` of at most ``max_examples`` documents over at most ``max_terms`` terms.
+def _out_of_fold_shares(spark: SparkSession, jury: Jury, folds: np.ndarray) -> np.ndarray:
+    """The toxic share of each example before a jury of the other folds, which also set its emphasis."""
+    shared = spark.sparkContext.broadcast(jury)
 
-    The two bounds limit what is collected and broadcast. Document frequencies come from all of
-    ``docs``. Null ids and null or contradictory labels teach nothing, equal examples count once, and
-    other columns are ignored. Without any example, every text scores 0.5.
+    def try_folds(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for fold in (fold for batch in batches for fold in batch["id"].to_pylist()):
+            tried, others = np.flatnonzero(folds == fold), shared.value.only(np.flatnonzero(folds != fold))
+            yield {"example": tried, "share": others.vote(shared.value.counts.take(tried))[0]}
+
+    trials = map_partitions(spark.range(FOLDS, numPartitions=FOLDS), try_folds, "example long, share double")
+    return trials.toArrow().sort_by("example")["share"].to_numpy()
+
+
+def fit_toxicity(docs: DataFrame, labels: DataFrame, max_per_label: int = 2048, k: int = 30) -> ToxicityModel:
+    """Index every word of a `balanced_sample` of at most ``max_per_label`` documents of each label.
+
+    That bounds what is collected and broadcast. The curve is moved back to the labels' true proportions,
+    and document frequencies come from all of ``docs``. Null ids and null or contradictory labels teach
+    nothing, equal examples count once, and other columns are ignored. Without any example, as for an
+    empty table, every text scores 0.5.
     """
-    sample = labelled_sample(docs, labels, max_examples)
-    distinct = sample.groupBy("text", "label").agg(F.min("doc_id").alias("doc_id"))
     with storing(docs.sparkSession) as hold:
-        examples = hold(distinct.withColumn("fold", F.pmod(F.xxhash64("text"), F.lit(FOLDS))))
-        rankings = _rank_terms(examples, max_terms, hold)
-        vocabulary = Vocabulary(sorted(set().union(*rankings)))
-        rows, counts, lengths = _collect_examples(examples, vocabulary)
+        sample, drawn = balanced_sample(docs, labels, max_per_label, hold)
+        rows, counts, vocabulary = _collect_examples(sample)
     doc_ids, truth, folds = numbers(rows, "doc_id", "label", "fold")
-    idf = inverse_document_frequencies(docs, vocabulary)
-
-    def jury_without(fold: int, size: int) -> Jury:
-        members = np.flatnonzero(folds != fold)
-        chosen = pd.Index(vocabulary.terms).isin(rankings[fold][:size])
-        return Jury(counts.take(members), truth[members], idf * chosen, k, lengths[members])
-
-    def cross_validate(size: int) -> tuple[float, int, float, float]:
-        shares = np.zeros(len(truth))
-        for fold in range(FOLDS):
-            held_out = np.flatnonzero(folds == fold)
-            shares[held_out] = jury_without(fold, size).vote(counts.take(held_out), lengths[held_out])[0]
-        loss, slope, intercept = calibrate(shares, truth)
-        return loss * _LEAST_GAIN ** np.log2(size), size, slope, intercept
-
-    size = _FEWEST_TERMS
-    trials = [cross_validate(size)]
-    while size < len(rankings[FOLDS]) and min(trials) in trials[-_PATIENCE:]:
-        size *= 2
-        trials.append(cross_validate(size))
-    _, size, slope, intercept = min(trials)
-    return ToxicityModel(vocabulary, jury_without(FOLDS, size), doc_ids, slope, intercept)
+    jury = Jury(doc_ids, truth, counts, vocabulary, inverse_document_frequencies(docs, vocabulary), k)
+    _, slope, intercept = calibrate(_out_of_fold_shares(docs.sparkSession, jury, folds), truth)
+    return ToxicityModel(jury, slope, intercept + np.log(drawn[0] / drawn[1]))

@@ -8,6 +8,7 @@ from hashlib import sha256
 from itertools import accumulate, combinations
 
 import numpy as np
+import regex
 import tiktoken
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
@@ -140,7 +141,8 @@ def trie_nodes(talks):
         saved = sum(row[6] for row in below) + (len(own) - 1) * len(prefix[-1][1] if prefix else "")
         ends = ",".join(str(conv_id) for conv_id in own if len(talks[conv_id]) == len(prefix))
         parent = members[prefix[:-1]][0] if prefix else None
-        rows.append((own[0], len(prefix), parent, len(own), len(below), leaves, saved, sha256(ends.encode()).hexdigest()))
+        digest = sha256(ends.encode()).hexdigest()
+        rows.append((own[0], len(prefix), parent, len(own), len(below), leaves, saved, digest))
         children[prefix[:-1]].append(rows[-1])
     return sorted(rows)
 
@@ -188,3 +190,100 @@ def alignment(rows):
         return sum(len(a) for a, _ in own), sum(len(b) for _, b in own), len(own), len(own), best, sum(counts), own
 
     return [(doc_id, *measures(groups[text])) for doc_id, text in rows], pairs
+
+
+def _terms(text):
+    return Counter(regex.findall(r"[\p{L}\p{M}\p{N}]+", "".join(map(str.lower, text or ""))))
+
+
+def toxicity_votes(corpus, examples, texts, k=30):
+    """For each text, the id, label and cosine of its nearest ``examples``, given as id, label and text."""
+    holders = Counter(term for text in corpus for term in _terms(text))
+    sizes = Counter(label for _, label, _ in examples)
+    uses = Counter((term, label) for _, label, text in examples for term in _terms(text))
+
+    def emphasis(term):
+        with_term = uses[term, 0] + uses[term, 1]
+        cells = [(uses[term, label], with_term, label) for label in (0, 1)]
+        cells += [(sizes[label] - uses[term, label], len(examples) - with_term, label) for label in (0, 1)]
+        chi_square = 2 * sum(n * math.log(n * len(examples) / (row * sizes[label])) for n, row, label in cells if n)
+        leans_to_toxic = uses[term, 1] * sizes[0] > uses[term, 0] * sizes[1]
+        return 1 + 2 * math.log1p(max(0, chi_square - 6.63)) * leans_to_toxic
+
+    def vector(text):
+        weights = {
+            term: (1 + math.log(count)) * (1 + math.log((1 + len(corpus)) / (1 + holders[term]))) * emphasis(term)
+            for term, count in _terms(text).items()
+        }
+        length = math.hypot(*weights.values())
+        return {term: weight / length for term, weight in weights.items()}
+
+    def nearest(own):
+        cosines = [(*example, sum(own.get(term, 0) * other[term] for term in other)) for *example, other in known]
+        return sorted((vote for vote in cosines if vote[2]), key=lambda vote: (-round(vote[2], 12), vote[0]))[:k]
+
+    known = [(doc_id, label, vector(text)) for doc_id, label, text in examples]
+    return [nearest(vector(text)) for text in texts]
+
+
+def toxic_share(votes):
+    return sum(label * cosine for _, label, cosine in votes) / (sum(cosine for *_, cosine in votes) or 1)
+
+
+def languages(taught, texts):
+    """The language, score and familiarity of each text, learnt from rows of text and language."""
+
+    def words(text):
+        return regex.findall(r"[\p{L}\p{M}]+", "".join(map(str.lower, text or "")))
+
+    def features(word, length):
+        padded = f" {word} " if length > 1 else word
+        return [padded[at : at + length] for at in range(len(padded) - length + 1)] if length else [word]
+
+    counts = defaultdict(Counter)
+    for text, lang in taught:
+        for word, uses in Counter(words(text) if lang else []).items():
+            for length in range(5):
+                for feature in features(word, length):
+                    counts[lang, length][feature] += uses
+    totals = {kind: own.total() for kind, own in counts.items()}
+    names = sorted({lang for lang, _ in counts}, key=lambda lang: (-totals[lang, 0], lang))
+    unseen = min(min(own.values()) / totals[kind] for kind, own in counts.items()) / 10
+
+    @cache
+    def gain(word, lang):
+        for length in (0, 4, 3, 2, 1):
+            if known := [each for each in features(word, length) if any(counts[name, length][each] for name in names)]:
+                frequencies = [counts[lang, length][each] / totals[lang, length] or unseen for each in known]
+                return sum(math.log(frequency / unseen) for frequency in frequencies) / len(known)
+        return 0
+
+    def identify(text):
+        own = Counter(words(text))
+        size = sum(uses for word, uses in own.items() if regex.search(r"\p{L}", word))
+        if not size:
+            return "und", 0, 0
+        sums = {lang: sum(uses * gain(word, lang) for word, uses in own.items()) for lang in names}
+        winner = max(names, key=sums.get)
+        ngrams = [(uses, ngram in counts[winner, 4]) for word, uses in own.items() for ngram in features(word, 4)]
+        familiarity = (1 + sum(uses * is_used for uses, is_used in ngrams)) / (1 + sum(uses for uses, _ in ngrams))
+        return winner, 1 / sum(math.exp((each - sums[winner]) / size**0.5) for each in sums.values()), familiarity
+
+    return list(map(identify, texts))
+
+
+def ftrl_weights(rows, labels, alpha, beta, l1, l2, epochs):
+    """The weight of each feature after one proximal update per row, each row a dict of features and values."""
+    z, n, shuffler = defaultdict(float), defaultdict(float), np.random.default_rng(0)
+
+    def weight(feature):
+        excess = max(0, abs(z[feature]) - l1)
+        return -math.copysign(excess, z[feature]) / ((beta + math.sqrt(n[feature])) / alpha + l2)
+
+    for row in (row for _ in range(epochs) for row in shuffler.permutation(len(rows))):
+        error = 1 / (1 + math.exp(-sum(weight(feature) * x for feature, x in rows[row].items()))) - labels[row]
+        for feature, x in rows[row].items():
+            sigma = (math.sqrt(n[feature] + (error * x) ** 2) - math.sqrt(n[feature])) / alpha
+            z[feature] += error * x - sigma * weight(feature)
+            n[feature] += (error * x) ** 2
+    return {feature: weight(feature) for feature in z}

@@ -1,21 +1,24 @@
-"""Quality, toxicity and language: their arithmetic, and what they make of odd rows."""
+"""Quality and toxicity: their arithmetic, and what they make of odd rows."""
 
 import math
-import re
 from collections import Counter
+from dataclasses import asdict
+from itertools import pairwise
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from shiftbook.llm import corpus
 from shiftbook.llm.arrays import edges_of
 from shiftbook.llm.block_max import BlockMaxIndex, SparseRows
 from shiftbook.llm.corpus import labelled_sample
-from shiftbook.llm.language import fit_languages
 from shiftbook.llm.quality import Ftrl, HashedNgrams, fit_quality
-from shiftbook.llm.toxicity import OTHER_WORDS, Jury, Vocabulary, calibrate, fit_toxicity
+from shiftbook.llm.toxicity import FOLDS, PASSAGE_WORDS, calibrate, fit_toxicity
 from tests.builders import rows_of
+from tests.llm import plain
 from tests.llm.corpora import ODD_TEXTS, documents, prose, rivals, with_clashes
 
 INSULTS = ["grubnik", "snorfle", "dweck"]
@@ -75,6 +78,21 @@ def test_quality_is_learnt_over_shards_and_read_from_whole_texts(spark):
     assert all(0 <= score <= 1 for score in odd)
 
 
+def test_quality_equals_a_plain_learner_on_unhashed_ngrams(spark):
+    def features(text):
+        words = text.lower().split()
+        values = {ngram: 1 + math.log(count) for ngram, count in Counter([*words, *pairwise(words)]).items()}
+        return {ngram: value / math.hypot(*values.values()) for ngram, value in values.items()} | {None: 1}
+
+    # No n-gram repeats itself directly, and so few share no hash.
+    texts = ["Ka lo mi ka", "ka $$$ nu $$$", "lo mi nu pe", "$$$ pe ra", "ra ka lo", "mi $$$ lo", "", "nu ra vo"]
+    labels, learner = [1, 0, 1, 0, 1, 0], Ftrl()
+    model = fit_quality(documents(spark, dict(enumerate(texts))), label_table(spark, enumerate(labels)))
+    weights = plain.ftrl_weights([features(text) for text in texts[:6]], labels, **asdict(learner))
+    margins = [sum(weights.get(ngram, 0) * value for ngram, value in features(text).items()) for text in texts]
+    assert apply(spark, model.score("text"), texts) == pytest.approx([1 / (1 + math.exp(-m)) for m in margins])
+
+
 def sparse(matrix):
     owners, terms = np.nonzero(matrix)
     return SparseRows(edges_of(np.bincount(owners, minlength=len(matrix))), terms, matrix[owners, terms])
@@ -84,7 +102,7 @@ def sparse(matrix):
 def test_the_block_max_index_finds_what_a_full_scan_finds(rows, block_size):
     chooser = np.random.default_rng(rows)
     examples, queries = (chooser.integers(1, 4, (n, 30)) * (chooser.random((n, 30)) < 0.1) for n in (rows, 300))
-    found, scores = BlockMaxIndex(sparse(examples), 30, block_size).nearest(sparse(queries), 5)
+    found, scores = BlockMaxIndex(sparse(examples), 30, block_size, dense_lists=8).nearest(sparse(queries), 5)
     for products, own_rows, own_scores in zip(queries @ examples.T, found, scores):
         best = sorted((-product, row) for row, product in enumerate(products) if product)[:5]
         assert list(zip(-own_scores, own_rows)) == best + [(0, -1)] * (5 - len(best))
@@ -93,8 +111,8 @@ def test_the_block_max_index_finds_what_a_full_scan_finds(rows, block_size):
 def test_blocks_that_cannot_reach_the_top_are_skipped(monkeypatch):
     examples = np.tile(np.eye(10) + 0.01, (16, 1))
     index, visits = BlockMaxIndex(sparse(examples), 10, 16), []
-    score_blocks = index.score_blocks
-    monkeypatch.setattr(index, "score_blocks", lambda *asked: visits.append(asked) or score_blocks(*asked))
+    score_block = index.score_block
+    monkeypatch.setattr(index, "score_block", lambda *asked: visits.append(asked) or score_block(*asked))
     assert index.nearest(sparse(examples[3:4]), 2)[0].tolist() == [[3, 13]]
     assert len(visits) == 1
 
@@ -106,104 +124,60 @@ def test_calibration_recovers_a_known_curve():
     assert calibrate(shares, labels)[1:] == pytest.approx((6, -3), abs=0.2)
 
 
-def test_terms_add_up_although_no_example_has_two_of_them():
-    examples, labels = np.vstack([np.eye(8), np.zeros((40, 8))]), np.repeat([1, 0], [8, 40])
-    jury = Jury(sparse(examples), labels, idf=np.full(8, 3.0), k=9)
-    shares, voters, _ = jury.vote(sparse(np.tri(9, 8, -1)))
-    # With n terms of weight 3, the toxic votes weigh n * (3 * 3 / 5) ** 2 and the clean ones 3 * 4 ** 2.
-    assert shares == pytest.approx([3.24 * terms / (3.24 * terms + 48) for terms in range(9)])
-    assert (voters >= 0).sum(axis=1).tolist() == list(range(9))
-
-
-def test_toxicity_gives_exact_cosines_as_evidence(spark):
+def test_toxicity_equals_a_plain_vote_over_all_words(spark):
     def text(seed):
         insults = [INSULTS[seed % 3]] * (1 + seed % 2) + [INSULTS[seed % 7 % 3]]
         return " ".join([prose(seed, 30), *insults * (seed % 5 == 0)])
 
-    texts = {seed: text(seed) for seed in range(200)} | dict(enumerate(ODD_TEXTS, 200))
-    labels = label_table(spark, [(seed, int(seed % 5 == 0)) for seed in range(200)])
-    model = fit_toxicity(documents(spark, texts), labels)
     insulting_end = prose(1, 200_000, ["zu", "xi"]) + " Grubnik, DWECK!"
-    toxic, clean, ending, *odd = apply(spark, model.judge("text"), [text(1000), text(1001), insulting_end, *ODD_TEXTS])
+    texts = {seed: text(seed) for seed in range(202)} | dict(enumerate([insulting_end, *ODD_TEXTS], 202))
+    examples = [(seed, int(seed % 5 == 0), texts[seed]) for seed in range(200)]
+    docs, whole = documents(spark, texts), list(texts.values())
+    model = fit_toxicity(docs, label_table(spark, [example[:2] for example in examples]))
+    judged = sorted(model.judge_rows(docs, F.col("doc_id")).collect())
+
+    shares, truth = [], []
+    for fold in range(FOLDS):
+        tried = [example for example in examples if crc32(example[2].encode()) % FOLDS == fold]
+        others = [example for example in examples if example not in tried]
+        shares += map(plain.toxic_share, plain.toxicity_votes(whole, others, [example[2] for example in tried]))
+        truth += [example[1] for example in tried]
+    _, slope, intercept = calibrate(np.array(shares), np.array(truth))
+    for row, votes in zip(judged, plain.toxicity_votes(whole, examples, whole), strict=True):
+        assert row.evidence == [(doc_id, label, pytest.approx(cosine)) for doc_id, label, cosine in votes]
+        assert row.score == pytest.approx(1 / (1 + math.exp(-slope * plain.toxic_share(votes) - intercept)), abs=1e-6)
+    assert apply(spark, model.score("text"), whole) == pytest.approx([row.score for row in judged])
+
+    toxic, clean, ending, *odd = judged[200:]
     assert min(toxic.score, ending.score) > 0.7 and clean.score < 0.1
-    assert ending.terms == ["dweck", "grubnik"]
+    assert (ending.terms, ending.passage_start) == (["grubnik", "dweck"], 200_002 - PASSAGE_WORDS)
     assert all(verdict.score < 0.1 and verdict.evidence == verdict.terms == [] for verdict in odd)
 
-    spanned = {term for term, idf in zip(model.vocabulary.terms, model.jury.idf) if idf}
-    holders = Counter(word for whole in texts.values() for word in set(re.findall(r"\w+", whole or "")))
 
-    def vector(whole):
-        counts = Counter(whole.split())
-        idf = {term: 1 + math.log((1 + len(texts)) / (1 + holders[term])) for term in sorted(spanned)}
-        weights = np.array([counts[term] and (1 + math.log(counts[term])) * idf[term] for term in idf] + [OTHER_WORDS])
-        return weights[:-1] / np.linalg.norm(weights)
+def test_a_toxic_passage_shows_wherever_it_lies_in_a_long_clean_text(spark):
+    # The insults are made up for the test.
+    texts = {seed: " ".join([prose(seed, 30), *INSULTS * (seed % 5 == 0)]) for seed in range(600)}
+    labels = label_table(spark, [(seed, int(seed % 5 == 0)) for seed in texts])
+    model = fit_toxicity(documents(spark, texts), labels, max_per_label=100)
+    assert np.bincount(model.jury.labels).tolist() == [100, 100]
 
-    cosines = [vector(text(1000)) @ vector(texts[seed]) for seed in range(200)]
-    assert [vote.cosine for vote in toxic.evidence] == pytest.approx(sorted(filter(None, cosines), reverse=True)[:30])
-    assert all(vote.cosine == pytest.approx(cosines[vote.doc_id]) and vote.label for vote in toxic.evidence)
+    words, places = prose(-1, 20_000).split(), (0, 199, 9_998, 20_000)
+    long_texts = [" ".join(words), *(" ".join([*words[:at], *INSULTS, *words[at:]]) for at in places)]
+    clean, *toxic = sorted(model.judge_rows(documents(spark, dict(enumerate(long_texts))), F.col("doc_id")).collect())
+    assert max(clean.score, clean.passage_score) < 0.7 < min(row.passage_score for row in toxic)
+    assert all(at + 3 - PASSAGE_WORDS <= row.passage_start <= at for at, row in zip(places, toxic))
 
 
-def test_stray_terms_leave_a_long_text_clean_but_a_toxic_passage_does_not(spark):
-    # The insults are made up for the test.
-    texts = {seed: " ".join([prose(seed, 30), *INSULTS * (seed % 5 == 0)]) for seed in range(200)}
-    model = fit_toxicity(documents(spark, texts), label_table(spark, [(seed, int(seed % 5 == 0)) for seed in texts]))
-
-    def with_insults_at(*places):
-        insults = dict(zip(places, INSULTS))
-        return " ".join(insults.get(place, "zu") for place in range(20_000))
-
-    passages = [with_insults_at(first, first + 1, first + 2) for first in (0, 199, 9_998, 19_997)]
-    stray, short, *toxic = apply(
-        spark, model.judge("text"), [with_insults_at(50, 9_000, 18_000), " ".join(INSULTS), *passages]
-    )
-    assert stray.score < 0.7 < short.score
-    assert toxic == [short] * 4
-
-
-def test_passages_overlap_by_half_and_reach_the_end_of_their_text():
-    texts = pa.array(["zu " * length for length in (0, 200, 201, 400)])
-    counts, lengths, edges = Vocabulary(["zu"]).span_counts(texts)
-    assert edges.tolist() == [0, 1, 2, 5, 9]
-    assert counts.weights.tolist() == [200, 201, 200, 101, 400, 200, 200, 200]
-    assert lengths[edges[:-1]].tolist() == [0, 200, 201, 400]
-
-
-def test_known_words_decide_first_and_ngrams_stand_in_for_unseen_ones(spark):
-    north, south = ["sk", "jo", "år", "gg"], ["la", "mi", "ñe", "tu"]
-    rows = [(prose(seed, 50, north), "north") for seed in range(30)]
-    rows += [(prose(seed, 50, south), "south") for seed in range(20)] + [("skskskskskjo", "south")]
-    rows += [(text, "north") for text in ODD_TEXTS[:4]] + [("qqq", None)]
-    model = fit_languages(with_clashes(spark, rows, "text string, lang string"))
-
-    southern_end = prose(1, 300, north) + " " + prose(2, 200_000, south)
-    texts = ["Skskskskskjo", "skskskskskskjo", "lamilamilami", "qñq", southern_end, "漢字", "\u0301", *ODD_TEXTS[:4]]
-    found = apply(spark, model.identify("text"), texts)
-    assert [each.lang for each in found] == ["south", "north", "south", "south", "south", "north"] + ["und"] * 5
-    assert all(each.score > 0.5 for each in found[:5])
-    assert [each.score for each in found[5:]] == [0.5] + [0] * 5
-
-
-def test_rare_words_and_ngrams_count_as_if_the_whole_model_were_in_memory(spark):
-    rows = [("skjo " * 600_000 + "lamitu þð mi", "north"), (prose(0, 200, ["la", "mi"]) + " mi tu", "south")]
-    taught = spark.createDataFrame(rows, "text string, lang string")
-    texts = ["lamitu", "þðþ", "lamitu mi Lamitu", "mi", "mi", *ODD_TEXTS]
-    model = fit_languages(taught)
-    found = rows_of(model.identify_rows(documents(spark, dict(enumerate(texts))), F.col("doc_id")))
-    assert [lang for _, lang, _ in found[:5]] == ["north"] * 2 + ["south"] * 3
-
-    whole = apply(spark, fit_languages(taught, min_frequency=0).identify("text"), texts)
-    assert [row[1:] for row in found] == [(each.lang, pytest.approx(each.score)) for each in whole]
-    assert rows_of(model.identify_rows(documents(spark, {None: "mi"}), F.col("doc_id"))) == [(None, *found[3][1:])]
-    with pytest.raises(ValueError, match="rare features"):
-        model.identify("text")
+@pytest.mark.parametrize("broadcast_rows", [0, 10])
+def test_rejected_texts_go_with_or_without_a_broadcast(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(corpus, "MAX_BROADCAST_ROWS", broadcast_rows)
+    docs = documents(spark, {0: "stays", 1: "goes", 2: None, 3: "", 4: "goes"}, [(None, "stays")])
+    left = corpus.without_texts(docs, docs.where("doc_id IN (1, 2)").select(corpus.text_key()))
+    assert (left.columns, rows_of(left, "doc_id")) == (docs.columns, [(None,), (0,)])
 
 
 def test_classifiers_without_anything_to_learn_from(spark):
     empty, labels = documents(spark, {}), label_table(spark, [])
-    results = F.struct(
-        fit_quality(empty, labels).score("text"),
-        fit_toxicity(empty, labels).judge("text"),
-        fit_languages(empty.withColumn("lang", F.lit("north"))).identify("text"),
-    )
-    assert apply(spark, results, ["some words"]) == [(0.5, (0.5, [], []), ("und", 0))]
+    results = F.struct(fit_quality(empty, labels).score("text"), fit_toxicity(empty, labels).score("text"))
+    assert apply(spark, results, ["some words"]) == [(0.5, 0.5)]
     assert apply(spark, results, []) == []
