@@ -23,6 +23,8 @@ _OPTIONS = {
     "output_dir": {"help": "folder for the files that the job writes (default: a new one)"},
     "run_date": {"type": date.fromisoformat, "default": date.today(), "help": "default: today"},
     "run_id": {"help": "the id from which those of new rows follow"},
+    "batch_bytes": {"type": int, "help": "how many bytes of deliveries a stream takes in one batch"},
+    "file_names": {"nargs": "+", "help": "the files to withdraw (default: those with a punch without a time)"},
     "start": {"type": date.fromisoformat, "help": "first date to report on or to predict"},
     "end": {"type": date.fromisoformat, "help": "last date to report on"},
     "policy": {

@@ -4,15 +4,28 @@ from collections.abc import Iterable
 from functools import reduce
 from operator import and_, or_
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# In the metadata of employee codes of which none ends in a space: the number of buckets by them.
+BUCKETS = "buckets"
+
 
 def code(name: str) -> Column:
     """A code column as it is compared: trailing spaces mean nothing, everything else counts."""
     return F.rtrim(name).alias(name)
 
 
+def buckets_of(rows: DataFrame) -> int:
+    """The `BUCKETS` of the table that the rows come from, or 0."""
+    return rows.schema["employee_code"].metadata.get(BUCKETS, 0)
+
+
+def employee_of(rows: DataFrame) -> Column:
+    """The `code` of the employee, in a form that lets Spark use the buckets of the rows' table."""
+    return F.col("employee_code") if buckets_of(rows) else code("employee_code")
+
+
 def differs(left: Column, right: Column) -> Column:
     """Whether two values differ, null being a value like any other."""
     return ~left.eqNullSafe(right)
@@ -51,3 +64,9 @@ def month_start(day: Column | str) -> Column:
 def week_start(day: Column | str) -> Column:
     """The Monday of a date's week."""
     return F.trunc(day, "week").alias("week_start")
+
+
+def content_sum(names: Iterable[str]) -> Column:
+    """An aggregate of all raw values of a group's rows, repeats included, that does not depend on their order."""
+    values = [part for name in names for part in (F.col(name), F.col(name).isNull())]
+    return F.sum(F.xxhash64(*values).cast("decimal(20, 0)"))

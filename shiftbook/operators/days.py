@@ -6,9 +6,11 @@ from pyspark.sql import functions as F
 from shiftbook.config import STANDARD, Policy
 from shiftbook.functions import rules
 from shiftbook.functions.clock import MINUTES_PER_DAY, minutes_between
+from shiftbook.functions.columns import buckets_of
 from shiftbook.operators import nights
 from shiftbook.operators.assignments import join_assignment
 from shiftbook.operators.holidays import flag_holidays
+from shiftbook.operators.joins import in_buckets_of, never_broadcast
 from shiftbook.operators.shifts import minute_count, resolve_shift
 from shiftbook.operators.timesheet import stored_times
 from shiftbook.schemas import EMPLOYEE_DAY, MEASURES, OVERTIME, WORK_DAY
@@ -65,8 +67,22 @@ def day_bounds(candidates: DataFrame, *also: Column) -> DataFrame:
 
 
 def first_in_last_out(staged: DataFrame, stored: DataFrame, by_direction: bool = False) -> DataFrame:
-    """The `day_bounds` of the days that have a punch."""
-    return day_bounds(bound_candidates(staged, stored, by_direction)).where(F.col("punch_count") > 0)
+    """The `day_bounds` of the days that have a punch.
+
+    Stored rows that are bucketed by employee are reduced where they lie, and the punches join them.
+    """
+    if not buckets_of(stored):
+        return day_bounds(bound_candidates(staged, stored, by_direction)).where(F.col("punch_count") > 0)
+    prior = stored.groupBy(EMPLOYEE_DAY).agg(
+        F.min("time_in").alias("time_in"), F.max("time_out").alias("time_out"), F.count("*").alias("prior_rows")
+    )
+    widened = {
+        "attendance_in_time": F.least("attendance_in_time", "time_in"),
+        "attendance_out_time": F.greatest("attendance_out_time", "time_out"),
+        "stored_rows": F.zeroifnull("prior_rows"),
+    }
+    punched = in_buckets_of(day_bounds(bound_candidates(staged, stored.limit(0), by_direction)), stored)
+    return punched.join(never_broadcast(prior), EMPLOYEE_DAY, "left").withColumns(widened).select(punched.columns)
 
 
 def update_where(rows: DataFrame, condition: Column, values: dict[str, Column]) -> DataFrame:

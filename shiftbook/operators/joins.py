@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shiftbook.functions.columns import all_of
+from shiftbook.functions.columns import all_of, buckets_of
 
 MAX_BROADCAST_ROWS = 200_000
 
@@ -77,6 +77,14 @@ def broadcast_if_small(summary: DataFrame, source: DataFrame) -> DataFrame:
     return broadcast_if_few(summary, source.count())
 
 
+def in_buckets_of(rows: DataFrame, table: DataFrame) -> DataFrame:
+    """Deal rows like a table that is bucketed by employee, if it is.
+
+    Left to itself, Spark shuffles the table instead whenever the rows already have more partitions.
+    """
+    return rows.repartition(buckets, "employee_code") if (buckets := buckets_of(table)) else rows
+
+
 def never_broadcast(rows: DataFrame) -> DataFrame:
     """Mark a join side that grows with employees and days.
 

@@ -8,7 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shiftbook.config import STANDARD, Policy, Run
+from shiftbook.functions.columns import employee_of
 from shiftbook.operators.days import MEASURED_DAY
+from shiftbook.operators.joins import in_buckets_of
 from shiftbook.operators.timesheet import stored_days
 from shiftbook.schemas import IN_COLUMNS, MEASURES, OUT_COLUMNS, TIMESHEET, WORK_DAY
 
@@ -48,11 +50,12 @@ def match_timesheet(timesheet: DataFrame, days: DataFrame) -> DataFrame:
     """Add to each stored row the struct ``day`` with the same key, or null. Nulls never match."""
     same_key = (
         (F.col("master_ou") == F.col("day.master_ou"))
-        & (F.rtrim("employee_code") == F.col("day.employee_code"))
+        & (employee_of(timesheet) == F.col("_code"))
         & (F.col("tmsht_date") == F.col("day.attendance_date"))
     )
-    candidates = days.where(_may_be_stored()).select(F.struct(*MEASURED_DAY, "mended").alias("day"))
-    return timesheet.join(candidates, same_key, "left")
+    day = F.struct(*MEASURED_DAY, "mended").alias("day")
+    candidates = in_buckets_of(days.where(_may_be_stored()), timesheet)
+    return timesheet.join(candidates.select(F.col("employee_code").alias("_code"), day), same_key, "left").drop("_code")
 
 
 def updated_values(policy: Policy = STANDARD) -> dict[str, Column]:
@@ -79,7 +82,8 @@ def merge_matched(pairs: DataFrame, policy: Policy = STANDARD) -> DataFrame:
 
 def unstored_days(days: DataFrame, timesheet: DataFrame) -> DataFrame:
     """The days whose unit, employee and date no stored row has."""
-    return days.join(stored_days(timesheet).select(WORK_DAY).distinct(), WORK_DAY, "left_anti")
+    stored = stored_days(timesheet).select(WORK_DAY).distinct()
+    return in_buckets_of(days, timesheet).join(stored, WORK_DAY, "left_anti")
 
 
 def merge_inserted(days: DataFrame, run: Run) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shiftbook.config import STANDARD, Policy, Run
 from shiftbook.functions import punch_text
-from shiftbook.functions.columns import code, total
+from shiftbook.functions.columns import total
 from shiftbook.schemas import EMPLOYEE_DAY, PUNCHES
 
 MAX_FLAG_LENGTH = 5
@@ -18,6 +18,9 @@ LONG_FLAG = 3
 LONG_CODE = 4
 RUN_FAULT = 90
 
+# A row of a delivery with a missing or mistyped column. Its values cannot be trusted, so it is never recovered.
+UNFIT_DELIVERY = 91
+
 ERROR_TEXTS = {
     BAD_DATE: "date is not valid",
     BAD_TIME: "time is not valid",
@@ -62,16 +65,21 @@ def validate_punches(punches: DataFrame) -> DataFrame:
     return punches.withColumn("err_id", punch_error())
 
 
-def stage_punches(punches: DataFrame) -> DataFrame:
-    """The usable punches, repeats kept, with trimmed codes, a date and a timestamp."""
+def typed_values() -> dict[str, Column]:
+    """The trimmed codes, the date and the timestamp of a usable punch."""
     day, time = F.col("attendance_date"), F.col("attendance_time")
-    return punches.where(_is_complete() & punch_error().isNull()).select(
-        code("employee_code"),
-        punch_text.cast_date(day).alias("attendance_date"),
-        punch_text.combine_date_time(punch_text.date_part(day), time).alias("attendance_date_time"),
-        code("io_flag"),
-        "file_name1",
-    )
+    return {
+        "employee_code": F.rtrim("employee_code"),
+        "attendance_date": punch_text.cast_date(day),
+        "attendance_date_time": punch_text.combine_date_time(punch_text.date_part(day), time),
+        "io_flag": F.rtrim("io_flag"),
+    }
+
+
+def stage_punches(punches: DataFrame) -> DataFrame:
+    """The usable punches, repeats kept, with their `typed_values`."""
+    typed = [value.alias(name) for name, value in typed_values().items()]
+    return punches.where(_is_complete() & punch_error().isNull()).select(*typed, "file_name1")
 
 
 def file_verdicts(punches: DataFrame) -> DataFrame:
@@ -118,14 +126,13 @@ def outer_punches(pieces: DataFrame) -> DataFrame:
 
 
 def piece_verdicts(pieces: DataFrame) -> DataFrame:
-    """The `file_verdicts`, with each file's ``dates`` and a ``fingerprint`` that repeated rows do not alter."""
+    """The `file_verdicts`, with each file's ``dates``."""
     return (
         pieces.groupBy("file_name1", "attendance_date")
         .agg(
             F.sum("row_count").alias("row_count"),
             total(F.when(F.col("err_id").isNotNull(), F.col("row_count"))).alias("malformed_rows"),
             F.min("err_id").alias("err_id"),
-            F.bit_xor(F.xxhash64("err_id", "employee_code", "io_flag", "first_punch", "last_punch")).alias("hash"),
         )
         .groupBy("file_name1")
         .agg(
@@ -133,7 +140,6 @@ def piece_verdicts(pieces: DataFrame) -> DataFrame:
             F.sum("malformed_rows").alias("malformed_rows"),
             F.min("err_id").alias("err_id"),
             F.collect_list("attendance_date").alias("dates"),
-            F.bit_xor("hash").alias("fingerprint"),
         )
     )
 

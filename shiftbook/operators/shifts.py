@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from shiftbook.config import STANDARD, Policy
 from shiftbook.functions import clock, punch_text
-from shiftbook.functions.columns import code, none_null
+from shiftbook.functions.columns import code, employee_of, none_null
 from shiftbook.functions.rules import MinuteCount
 from shiftbook.operators.assignments import latest_end
-from shiftbook.operators.joins import broadcast_if_small, join_in_force, never_broadcast, splittable
+from shiftbook.operators.joins import in_buckets_of, join_in_force, never_broadcast, splittable
 from shiftbook.schemas import UNIT_EMPLOYEE, WORK_DAY
 
 # The language whose shift definitions count.
@@ -27,7 +27,7 @@ def roster_entries(roster: DataFrame) -> DataFrame:
     """The roster rows that name a unit, an employee and a date."""
     return roster.select(
         "master_ou",
-        code("employee_code"),
+        employee_of(roster),
         F.col("schedule_date").alias("attendance_date"),
         code("shift_code"),
     ).where(none_null(WORK_DAY))
@@ -128,7 +128,7 @@ def planned_days(roster: DataFrame, deviations: DataFrame, policy: Policy = STAN
 def roster_shift(days: DataFrame, roster: DataFrame) -> DataFrame:
     """Add the rostered ``shift_code`` and ``rostered``, which is true or null, to work days."""
     rostered = rostered_days(roster).withColumn("rostered", F.lit(True))
-    return days.join(never_broadcast(rostered), WORK_DAY, "left")
+    return in_buckets_of(days, roster).join(never_broadcast(rostered), WORK_DAY, "left")
 
 
 def shifts_in_language(shifts: DataFrame, language: int = LANGUAGE) -> DataFrame:
@@ -175,8 +175,7 @@ def shift_definitions(shifts: DataFrame, policy: Policy = STANDARD) -> DataFrame
 def join_shift(days: DataFrame, shifts: DataFrame, policy: Policy = STANDARD) -> DataFrame:
     """Add the start, end, length and tolerance of each day's shift; nulls for an undefined code."""
     midnight = F.col("attendance_date").cast("timestamp_ntz")
-    definitions = broadcast_if_small(shift_definitions(shifts, policy), shifts)
-    return days.join(definitions, SHIFT_KEY, "left").select(
+    return days.join(splittable(shift_definitions(shifts, policy)), SHIFT_KEY, "left").select(
         *days.columns,
         (midnight + F.col("starts_after")).alias("shift_start"),
         (midnight + F.col("ends_after")).alias("shift_end"),

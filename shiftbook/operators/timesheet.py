@@ -4,19 +4,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shiftbook.functions.clock import minutes_between
-from shiftbook.functions.columns import none_null
+from shiftbook.functions.columns import employee_of, none_null
 from shiftbook.schemas import EMPLOYEE_DAY
 
 # The status of a row that payroll may use.
 APPROVED = "AUTH"
 
-_CODES = ["employee_code", "shift", "exception_status", "timesheet_status"]
+_CODES = ["shift", "exception_status", "timesheet_status"]
+
+
+def with_day_key(timesheet: DataFrame) -> DataFrame:
+    """The timesheet with its employee code trimmed and its date also named ``attendance_date``."""
+    return timesheet.withColumns({"employee_code": employee_of(timesheet), "attendance_date": F.col("tmsht_date")})
 
 
 def stored_days(timesheet: DataFrame) -> DataFrame:
-    """The timesheet with its codes trimmed and its date also named ``attendance_date``."""
-    trimmed = {name: F.rtrim(name) for name in _CODES}
-    return timesheet.withColumns({**trimmed, "attendance_date": F.col("tmsht_date")})
+    """The timesheet `with_day_key`, and with its other codes trimmed too."""
+    return with_day_key(timesheet).withColumns({name: F.rtrim(name) for name in _CODES})
 
 
 def stored_times(timesheet: DataFrame) -> DataFrame:

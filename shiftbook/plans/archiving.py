@@ -13,9 +13,9 @@ from shiftbook.operators.joins import broadcast_if_small, join_in_force, join_nu
 from shiftbook.operators.punches import consumed_files, logged_punches, punch_error
 from shiftbook.operators.sequences import join_pieces
 from shiftbook.operators.timesheet import stored_times
-from shiftbook.plans.consuming import TAKEN, Pending
+from shiftbook.plans.consuming import TAKEN, run_on_pending
 from shiftbook.schemas import DATE, EMPLOYEE_DAY, PUNCHES, TEXT, columns
-from shiftbook.sources.store import Table
+from shiftbook.sources.store import Table, Update
 from shiftbook.sources.tables import FAILURES, TIMESHEET, Tables
 
 FATES = WAITING, LOGGED, IGNORED, MERGED, LOST = "waiting", "logged", "ignored", "merged", "lost"
@@ -80,9 +80,9 @@ def archive_consumed_punches(
     tables = Tables(spark, data_dir)
     store, marked = tables.store(store_dir), consumed_files(tables.punch_files)
     marked = broadcast_if_small(marked, marked)
-    with store.update() as update:
-        pending = Pending(update, tables.landing, SORTED_DELIVERIES)
-        landed = pending.rows().unionByName(update.read(WAITING_PUNCHES))
+
+    def work(update: Update, arrived: DataFrame) -> None:
+        landed = arrived.unionByName(update.read(WAITING_PUNCHES))
         consumed = update.hold(landed.join(marked, "file_name1", "left_semi"))
         periods = TIMESHEET.periods_of(consumed.select(cast_date(F.col("attendance_date")).alias("day")))
         traced = trace_punches(consumed, update.read(FAILURES), tables.assignments, update.read(TIMESHEET, periods))
@@ -90,8 +90,8 @@ def archive_consumed_punches(
         update.append(ARCHIVED_PUNCHES, traced.where(F.col("fate") != LOST))
         update.append(LOST_PUNCHES, traced.where(F.col("fate") == LOST))
         update.replace(WAITING_PUNCHES, landed.join(marked, "file_name1", "left_anti"))
-        pending.consume(update, Run(run_date))
 
+    run_on_pending(store, tables.landing, Run(run_date), work, logs_faults=False, record=SORTED_DELIVERIES)
     fates = store.read(ARCHIVED_PUNCHES).select("file_name1", "fate")
     for table, fate in ((LOST_PUNCHES, LOST), (WAITING_PUNCHES, WAITING)):
         fates = fates.union(store.read(table).select("file_name1", F.lit(fate)))

@@ -1,29 +1,41 @@
-"""The steps that every variant of the timesheet job shares: reduce, upsert, log and enter in the ledger."""
+"""The steps that every variant of the timesheet job shares: reduce, upsert, log and enter in the ledger.
+
+What a step has to know of the one before it, such as a count or the dates, is observed while that one
+writes its result. No Spark job is spent on finding it out.
+"""
 
 import logging
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from shiftbook.config import STANDARD, Policy, Run
-from shiftbook.functions.columns import code
 from shiftbook.operators.days import MEASURED_DAY, TIMES, measure_days, overflows
-from shiftbook.operators.joins import broadcast_if_small, join_null_safe
+from shiftbook.operators.joins import KeyFilter, broadcast_if_few, join_null_safe
 from shiftbook.operators.merge import KEPT, merge_timesheet
 from shiftbook.operators.punches import error_text, log_failures, outer_punches, piece_verdicts, punch_pieces
+from shiftbook.operators.timesheet import with_day_key
 from shiftbook.schemas import DATE, INT, LONG, TEXT, TIME, columns
 from shiftbook.sources.folders import Hold
 from shiftbook.sources.store import Store, Table, Update
-from shiftbook.sources.tables import FAILURES, TIMESHEET, Masters
+from shiftbook.sources.tables import FAILURES, TIMESHEET, Dates, Masters
 
 log = logging.getLogger(__name__)
 
-# One entry for each file of each run. A name that is sent again gets another.
+# One entry for each file of each run, with the dates of its punches. A name that is sent again gets another.
 LEDGER = Table(
     "ledger",
     columns(
-        file_name1=TEXT, outcome=TEXT, row_count=LONG, err_id=INT, fingerprint=LONG, run_id=TEXT, run_date=DATE
+        file_name1=TEXT,
+        outcome=TEXT,
+        row_count=LONG,
+        err_id=INT,
+        dates=ArrayType(DATE),
+        fingerprint=LONG,
+        run_id=TEXT,
+        run_date=DATE,
     ),
     dated_by="run_date",
     grain="month",
@@ -44,54 +56,94 @@ SKIPPED = "skipped"
 NIGHT_REACH_DAYS = 7
 
 
+@dataclass(frozen=True)
+class Files:
+    """The stored verdicts on some files, and what was observed of them.
+
+    Attributes:
+        verdicts: ``file_name1``, ``err_id`` and ``dates`` of each file, and whatever else is known of it.
+        count: how many files there are.
+        rejections: how many of them have an ``err_id``.
+        dates: the dates that they have punches for, as text. The calendar bounds them.
+        accepted_dates: those of the files without an error.
+    """
+
+    verdicts: DataFrame
+    count: int
+    rejections: int
+    dates: list[str]
+    accepted_dates: list[str]
+
+    @classmethod
+    def of(cls, verdicts: DataFrame, hold: Hold) -> "Files":
+        """Store verdicts. On its way each is repeated per date, since an aggregate cannot look into a list."""
+        seen, is_first, is_accepted = Observation(), F.zeroifnull("_place") == 0, F.col("err_id").isNull()
+        dates = (F.col("dates") if "dates" in verdicts.columns else F.array()).cast(ArrayType(TEXT))
+        observed = verdicts.select("*", F.posexplode_outer(dates).alias("_place", "_date")).observe(
+            seen,
+            F.count_if(is_first).alias("count"),
+            F.count_if(is_first & ~is_accepted).alias("rejections"),
+            F.collect_set("_date").alias("dates"),
+            F.collect_set(F.when(is_accepted, F.col("_date"))).alias("accepted_dates"),
+        )
+        return cls(hold(observed.where(is_first).select(verdicts.columns)), **seen.get)
+
+    @property
+    def errors(self) -> DataFrame:
+        """Name and ``err_id`` of the rejected files, ready for a join to their rows."""
+        rejected = self.verdicts.where(F.col("err_id").isNotNull()).select("file_name1", "err_id")
+        return broadcast_if_few(rejected, self.rejections)
+
+
+@dataclass(frozen=True)
+class Punched:
+    """Staged punches and their dates."""
+
+    staged: DataFrame
+    dates: Dates
+
+    @classmethod
+    def of(cls, staged: DataFrame, dates: list[str] | None = None) -> "Punched":
+        """Punches whose ``dates`` may be known already."""
+        return cls(staged, Dates(staged.select("attendance_date"), dates))
+
+
 @dataclass(frozen=True)
 class Batch:
     """Some files of the landed rows, where a file is all rows with one name.
 
     Attributes:
         landed: the raw rows. They are read once to be reduced, and again only if a file is rejected.
-        pieces: their `punch_pieces`.
-        files: the `piece_verdicts` of the batch's files.
+        pieces: the `punch_pieces` of the batch's files.
+        files: their `piece_verdicts`.
     """
 
     landed: DataFrame
     pieces: DataFrame
-    files: DataFrame
+    files: Files
 
     @classmethod
     def of(cls, landed: DataFrame, hold: Hold, policy: Policy = STANDARD) -> "Batch":
         """The batch of all files of some landed rows."""
         pieces = hold(punch_pieces(landed, policy))
-        return cls(landed, pieces, hold(piece_verdicts(pieces)))
-
-    def where(self, condition: Column) -> "Batch":
-        """The files whose verdicts meet a condition."""
-        return replace(self, files=self.files.where(condition))
-
-    @property
-    def accepted(self) -> "Batch":
-        """The files without a malformed punch."""
-        return self.where(F.col("err_id").isNull())
+        return cls(landed, pieces, Files.of(piece_verdicts(pieces), hold))
 
     @property
-    def rejected(self) -> "Batch":
-        """The files with a malformed punch, which are rejected whole."""
-        return self.where(F.col("err_id").isNotNull())
+    def accepted_pieces(self) -> DataFrame:
+        """The pieces of the files without a malformed punch."""
+        if not self.files.rejections:
+            return self.pieces
+        return join_null_safe(self.pieces, self.files.errors.select("file_name1"), ["file_name1"], "left_anti")
 
     @property
-    def usable(self) -> DataFrame:
-        """The `outer_punches` of these files."""
-        return outer_punches(join_null_safe(self.pieces, self.files, ["file_name1"], "left_semi"))
+    def accepted(self) -> Punched:
+        """The `outer_punches` of the files without a malformed punch."""
+        return Punched.of(outer_punches(self.accepted_pieces), self.files.accepted_dates)
 
     @property
-    def staged(self) -> DataFrame:
-        """The `outer_punches` of the accepted files."""
-        return self.accepted.usable
-
-    @property
-    def dates(self) -> DataFrame:
-        """A column of the dates that these files have punches for."""
-        return self.files.select(F.explode("dates"))
+    def usable(self) -> Punched:
+        """The `outer_punches` of all files."""
+        return Punched.of(outer_punches(self.pieces), self.files.dates)
 
 
 @dataclass(frozen=True)
@@ -102,69 +154,81 @@ class Upsert:
         periods: the dates to be written anew. No other date is written.
         stored: the timesheet rows of those dates before the upsert.
         days: the days to merge in.
+        unmeasured: how many of them have times too far apart to be measured.
+        staff: tells the rows that the days may match from those that they cannot.
     """
 
     periods: set[str]
     stored: DataFrame
     days: DataFrame
+    unmeasured: int
+    staff: KeyFilter
+
+    @property
+    def prior(self) -> DataFrame:
+        """The stored rows of the batch's employees, and a few others."""
+        return self.staff.passing(self.stored)
 
     def write(self, update: Update, run: Run, policy: Policy = STANDARD) -> DataFrame:
-        """Replace the dates in the timesheet.
+        """Replace the dates in the timesheet. The rows of other employees go past the merge.
 
         Returns the inserted and the matched rows, with their ``action`` and the key of their day.
         """
-        merged = merge_timesheet(self.stored, self.days, run, policy)
+        merged = merge_timesheet(self.prior, self.days, run, policy)
         if self.periods:
-            update.replace(TIMESHEET, merged, self.periods)
-        if not (absurd := self.days.where(overflows())).isEmpty():
+            update.replace(TIMESHEET, merged.drop("action").unionByName(self.staff.failing(self.stored)), self.periods)
+        if self.unmeasured:
             log.warning("some days have times too far apart to be measured; see the table %s", UNMEASURED_DAYS.name)
-            record_report(update, UNMEASURED_DAYS, absurd, run)
-        day_key = {"employee_code": code("employee_code"), "attendance_date": F.col("tmsht_date")}
-        return merged.where(F.col("action") != KEPT).withColumns(day_key)
+            record_report(update, UNMEASURED_DAYS, self.days.where(overflows()), run)
+        return with_day_key(merged.where(F.col("action") != KEPT))
 
 
-def prepare_upsert(
-    update: Update, staged: DataFrame, dates: DataFrame, masters: Masters, policy: Policy = STANDARD
-) -> Upsert:
-    """Measure the days of some punches, reading only their ``dates`` of timesheet and roster.
+def staff_of(rows: DataFrame) -> KeyFilter:
+    """A filter for the employees that some rows name."""
+    return KeyFilter(rows, F.rtrim("employee_code"))
 
-    Where nights are mended, a punch reopens a whole run of stored nights. The dates that are read
-    then widen until no reopened day lies at their rim.
+
+def for_staff(masters: Masters, staff: KeyFilter) -> Masters:
+    """The master data without nearly all rows of other employees."""
+    names = ("assignments", "roster", "deviations")
+    return replace(masters, **{name: staff.passing(getattr(masters, name)) for name in names})
+
+
+def prepare_upsert(update: Update, punched: Punched, masters: Masters, policy: Policy = STANDARD) -> Upsert:
+    """Measure the days of some punches.
+
+    The timesheet and the roster are read on their dates only, and they and the other master tables are
+    cut down to their employees ahead of every shuffle. Where nights are mended, a punch reopens a whole
+    run of stored nights. The dates that are read then widen until no reopened day lies at their rim.
     """
+    staff = staff_of(punched.staged)
 
-    def measure(periods: set[str]) -> Upsert:
-        stored = update.read(TIMESHEET, periods)
-        days = measure_days(staged, stored, masters.on_dates(periods), policy, update.hold)
+    def measure(dates: Dates) -> Upsert:
+        stored, seen = dates.of_timesheet(update), Observation()
+        own_masters = for_staff(masters.on_dates(dates), staff)
+        days = measure_days(punched.staged, staff.passing(stored), own_masters, policy, update.hold)
         kept = days.select(*MEASURED_DAY, "stored_rows", "mended", "shift_start", "tolerance_minutes")
-        return Upsert(periods, stored, update.hold(kept))
+        held = update.hold(kept.observe(seen, F.count_if(overflows()).alias("unmeasured")))
+        return Upsert(dates.periods, stored, held, seen.get["unmeasured"], staff)
 
     if not policy.overnight_shifts:
-        return measure(TIMESHEET.periods_of(dates))
-    read, reach = set(), NIGHT_REACH_DAYS
+        return measure(punched.dates)
+    read, reach = punched.dates.around(NIGHT_REACH_DAYS), NIGHT_REACH_DAYS
     while True:
-        read |= TIMESHEET.periods_of(dates, reach, reach)
-        days = measure(read).days
-        dates, reach = days.select("attendance_date"), 2 * reach
-        if TIMESHEET.periods_of(dates, 1, 1) <= read:
-            written = TIMESHEET.periods_of(dates)
-            return Upsert(written, update.read(TIMESHEET, written), days)
+        upsert, reach = measure(read), 2 * reach
+        written = Dates(upsert.days.select("attendance_date"))
+        if written.around(1).periods <= read.periods:
+            return replace(upsert, periods=written.periods, stored=written.of_timesheet(update))
+        read = Dates(read.column.union(written.around(reach).column))
 
 
-def rejection_entries(landed: DataFrame, files: DataFrame, run: Run) -> DataFrame:
+def rejection_entries(landed: DataFrame, files: Files, run: Run) -> DataFrame:
     """A failure log entry for every landed row of those ``files`` that have an ``err_id``, with that error."""
     err_id = F.col("err_id")
-    rejected = files.where(err_id.isNotNull()).select("file_name1", err_id)
-    rows = join_null_safe(landed, broadcast_if_small(rejected, rejected), ["file_name1"])
-    return log_failures(rows, err_id, error_text(err_id), run)
+    return log_failures(join_null_safe(landed, files.errors, ["file_name1"]), err_id, error_text(err_id), run)
 
 
-def log_rejected(update: Update, landed: DataFrame, files: DataFrame, run: Run) -> None:
-    """Append the `rejection_entries` to the failure log. Without any, the landed rows are not read."""
-    if not files.where(F.col("err_id").isNotNull()).isEmpty():
-        update.append(FAILURES, rejection_entries(landed, files, run))
-
-
-def enter_in_ledger(update: Update, files: DataFrame, run: Run, outcome: str | None = None) -> None:
+def enter_in_ledger(update: Update, verdicts: DataFrame, run: Run, outcome: str | None = None) -> None:
     """Record what became of some files: one outcome, or that of each file's verdict."""
     by_verdict = F.when(F.col("err_id").isNull(), MERGED).otherwise(FAILED)
     entry = {
@@ -172,20 +236,27 @@ def enter_in_ledger(update: Update, files: DataFrame, run: Run, outcome: str | N
         "run_id": F.lit(run.run_id),
         "run_date": F.lit(run.run_date),
     }
-    update.append(LEDGER, files.withColumns(entry).to(LEDGER.schema))
+    update.append(LEDGER, verdicts.withColumns(entry).to(LEDGER.schema))
 
 
-def settle(update: Update, batch: Batch, run: Run) -> None:
-    """Log the rejected files of a batch, and enter all its files in the ledger."""
-    log_rejected(update, batch.landed, batch.files, run)
-    enter_in_ledger(update, batch.files, run)
+def settle(update: Update, landed: DataFrame, files: Files, run: Run) -> None:
+    """Log the rejected files and enter all in the ledger. Without a rejection, the landed rows are not read."""
+    if files.rejections:
+        update.append(FAILURES, rejection_entries(landed, files, run))
+    if files.count:
+        enter_in_ledger(update, files.verdicts, run)
 
 
 def skip_files(update: Update, batch: Batch, known: DataFrame, run: Run) -> Batch:
     """Enter the files that match a row of ``known`` in the ledger as skipped, and return the others."""
-    skipped = join_null_safe(batch.files, known, known.columns, "left_semi")
+    verdicts = batch.files.verdicts
+    left = Files.of(join_null_safe(verdicts, known, known.columns, "left_anti"), update.hold)
+    if left.count == batch.files.count:
+        return replace(batch, files=left)
+    skipped = join_null_safe(verdicts, left.verdicts.select("file_name1"), ["file_name1"], "left_anti")
     enter_in_ledger(update, skipped.drop("err_id"), run, SKIPPED)
-    return replace(batch, files=update.hold(join_null_safe(batch.files, known, known.columns, "left_anti")))
+    names = broadcast_if_few(left.verdicts.select("file_name1"), left.count)
+    return Batch(batch.landed, join_null_safe(batch.pieces, names, ["file_name1"], "left_semi"), left)
 
 
 def record_report(update: Update, table: Table, rows: DataFrame, run: Run) -> None:

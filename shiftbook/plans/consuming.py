@@ -1,4 +1,4 @@
-"""Taking each landed row exactly once, whether its run succeeds or breaks down.
+"""Taking each landed row exactly once, whether its delivery is sound and its run succeeds or not.
 
 Landed rows are never deleted. A delivery is consumed by recording it in the same update as its
 effects, so it takes effect once wherever a run is stopped, and is never opened again. What its
@@ -7,19 +7,20 @@ rows call their file does not matter.
 
 import logging
 from collections import defaultdict
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shiftbook.config import STANDARD, Policy, Run
-from shiftbook.operators.joins import join_null_safe
-from shiftbook.operators.punches import RUN_FAULT, file_verdicts
-from shiftbook.plans.batch import LEDGER, Batch, enter_in_ledger, rejection_entries
-from shiftbook.schemas import BOOLEAN, TEXT, columns
-from shiftbook.sources.landing import DELIVERY, Landing, Reader, read_deliveries, salvage_deliveries
+from shiftbook.operators.joins import broadcast_if_few, join_null_safe
+from shiftbook.operators.punches import RUN_FAULT, UNFIT_DELIVERY, file_verdicts, log_failures
+from shiftbook.plans.batch import LEDGER, Batch, Files, enter_in_ledger, rejection_entries
+from shiftbook.schemas import BOOLEAN, PUNCH_VALUES, PUNCHES, TEXT, columns
+from shiftbook.sources.inspection import SPOILED, UNFIT, Spoiled, describe_error, find_damaged, find_unfit, salvage
+from shiftbook.sources.landing import DELIVERY, Landing, read_deliveries
 from shiftbook.sources.parquet import SchemaMismatch
 from shiftbook.sources.store import Snapshot, Store, Table, Update
 from shiftbook.sources.tables import FAILURES
@@ -32,76 +33,143 @@ TAKEN = Table("taken_deliveries", columns(DELIVERY, whole=BOOLEAN, run_id=TEXT))
 MAX_LOG_FOLDERS = 32
 
 
-def record_taken(update: Update, deliveries: DataFrame, record: Table = TAKEN) -> None:
+def record_taken(update: Update, deliveries: DataFrame, run: Run, whole: bool = True, record: Table = TAKEN) -> None:
     """Add deliveries to a ``record``, and keep the tables that every run adds to in few folders.
 
     The ledger and the failure log are stored by month, so this never rewrites their history.
     """
-    update.append(record, deliveries.to(record.schema))
-    for table in (record, LEDGER, FAILURES):
+    update.append(record, deliveries.withColumns({"whole": F.lit(whole), "run_id": F.lit(run.run_id)}))
+    for table in (record, LEDGER, FAILURES, SPOILED):
         update.compact(table, MAX_LOG_FOLDERS)
 
 
+def set_aside(update: Update, landing: Landing, spoiled: Sequence[Spoiled], consumer: str) -> tuple[DataFrame, ...]:
+    """Record spoiled deliveries in `SPOILED`, and return their `salvage`."""
+    for delivery in spoiled:
+        log.warning("%s is %s and set aside: %s", delivery.path, delivery.outcome, delivery.cause)
+    rows, accounts = salvage(landing.spark, spoiled, landing.schema, update.hold)
+    update.append(SPOILED, accounts.withColumn("consumer", F.lit(consumer)))
+    return rows, broadcast_if_few(accounts, len(spoiled))
+
+
+def log_spoiled(update: Update, rows: DataFrame, accounts: DataFrame, run: Run) -> None:
+    """Consume spoiled deliveries into the failure log: every readable row, and one entry for the others.
+
+    That entry has the delivery's path as its file name, and says how many rows are lost. A delivery that
+    another job has consumed is left out.
+    """
+    accounts = accounts.join(update.read(TAKEN).where("whole"), DELIVERY.fieldNames(), "left_anti")
+    err_id, lost = F.when(F.col("outcome") == UNFIT, UNFIT_DELIVERY).otherwise(RUN_FAULT), F.col("unreadable_rows")
+    extent = F.coalesce(F.concat(lost, F.lit(" of "), "landed_rows"), F.lit("all"))
+    blank = dict.fromkeys(PUNCH_VALUES.fieldNames(), F.lit(None))
+    gaps = accounts.where(~lost.eqNullSafe(0)).withColumns({**blank, "file_name1": F.col("path")})
+
+    def entries(punches: DataFrame, description: Column) -> DataFrame:
+        return log_failures(punches, err_id, description, run)
+
+    unreadable = entries(gaps, F.concat(extent, F.lit(" rows are unreadable: "), "cause"))
+    update.append(FAILURES, entries(rows.join(accounts, "path"), F.col("cause")).unionByName(unreadable))
+    record_taken(update, accounts, run)
+
+
 class Pending:
     """What has landed by now and a store's ``record`` does not have as consumed.
 
-    Only the paths of these deliveries are collected, which Spark needs anyway to plan their scan.
+    Finished folders are not listed. Only the paths of the waiting deliveries are collected, which Spark
+    needs anyway to plan their scan. The footer of each is checked before any row is read.
     """
 
     def __init__(self, tables: Snapshot, landing: Landing, record: Table = TAKEN):
-        self._tables, self._spark, self._record = tables, landing.spark, record
-        takers = tables.read(record).groupBy(DELIVERY.fieldNames())
+        self._tables, self._record = tables, record
+        self._landing = landing = landing.unfinished(tables.progress.get(record.name, {}))
+        takers = tables.read(record).where(landing.may_hold(F.col("path"))).groupBy(DELIVERY.fieldNames())
         taken = takers.agg(F.bool_or("whole").alias("whole"), F.collect_set("run_id").alias("runs"))
         listed = landing.deliveries().join(taken, DELIVERY.fieldNames(), "left")
         self._deliveries = listed.where(~F.col("whole").eqNullSafe(True))
-        self._paths_by_runs = defaultdict(list, {frozenset(): []})
-        for path, runs in self._deliveries.select("path", "runs").collect():
-            self._paths_by_runs[frozenset(runs or ())].append(path)
+        self._sound = {path: frozenset(runs or ()) for path, runs in self._deliveries.select("path", "runs").collect()}
+        self._spoiled: list[Spoiled] = []
+        self._inspect(find_unfit)
 
-    def rows(self, read: Reader = read_deliveries) -> DataFrame:
-        """The landed rows that wait."""
+    def find_damage(self) -> bool:
+        """Leave out the deliveries that cannot be read to their end, and say whether there were any."""
+        return self._inspect(find_damaged)
+
+    def rows(self) -> DataFrame:
+        """The landed rows that wait in sound deliveries."""
+        paths_by_runs = defaultdict(list, {frozenset(): []})
+        for path, runs in self._sound.items():
+            paths_by_runs[runs].append(path)
 
         def left_by(runs: frozenset[str]) -> DataFrame:
-            rows = read(self._spark, self._paths_by_runs[runs])
+            rows = read_deliveries(self._landing.spark, paths_by_runs[runs]).select(PUNCHES.fieldNames())
             if not runs:
                 return rows
             entered = self._tables.read(LEDGER).where(F.col("run_id").isin(*runs))
             return join_null_safe(rows, entered, ["file_name1"], "left_anti")
 
-        return reduce(DataFrame.unionByName, map(left_by, self._paths_by_runs))
+        return reduce(DataFrame.unionByName, map(left_by, paths_by_runs))
 
     def consume(self, update: Update, run: Run, whole: bool = True) -> None:
-        """Record the deliveries as taken by a run, unless it took nothing."""
+        """Record the deliveries as taken by a run, unless it took nothing. Spoiled ones are set aside whole."""
+        sound = self._deliveries
+        if self._spoiled:
+            rows, accounts = set_aside(update, self._landing, self._spoiled, self._record.name)
+            sound = sound.join(accounts, "path", "left_anti")
+            if self._record == TAKEN:
+                log_spoiled(update, rows, accounts, run)
+            else:
+                record_taken(update, accounts, run, record=self._record)
         entered_files = update.paths(LEDGER) != self._tables.paths(LEDGER)
-        if any(self._paths_by_runs.values()) and (whole or entered_files):
-            taken = self._deliveries.withColumns({"whole": F.lit(whole), "run_id": F.lit(run.run_id)})
-            record_taken(update, taken, self._record)
-
+        if self._sound and (whole or entered_files):
+            record_taken(update, sound, run, whole, self._record)
+        if whole and self._landing.stamps:
+            update.progress[self._record.name] = self._landing.stamps
 
-def describe_error(error: Exception) -> str:
-    """An error and each of its causes in the JVM, with Spark's conditions but without stack frames."""
-    cause = getattr(error, "java_exception", None) or getattr(error, "_origin", None)
-    texts = [] if cause else [f"{type(error).__name__}: {error}"]
-    while cause:
-        texts.append(cause.toString())
-        cause = cause.getCause()
-    lines = " caused by ".join(texts).splitlines()
-    return " ".join(line.strip() for line in lines if not line.startswith(("\tat ", "\t... ")))
+    def _inspect(self, find: Callable[..., list[Spoiled]]) -> bool:
+        found = find(self._landing.spark, list(self._sound), self._landing.schema)
+        for delivery in found:
+            del self._sound[delivery.path]
+        self._spoiled += found
+        return bool(found)
 
 
 def _is_refusal(error: Exception) -> bool:
-    """Whether a table is missing or unfit, or another job got in between. No batch is to blame for that."""
-    is_missing = isinstance(error, AnalysisException) and error.getCondition() == "PATH_NOT_FOUND"
-    return is_missing or isinstance(error, SchemaMismatch | FileExistsError)
+    """Whether a table is missing or unfit. No batch is to blame for that."""
+    is_missing = isinstance(error, AnalysisException) and str(error.getCondition()).endswith("_NOT_FOUND")
+    return is_missing or isinstance(error, SchemaMismatch)
 
 
-def blame_batch(error: Exception) -> str:
-    """The description under which an error puts its batch into the failure log. A refusal is raised again."""
-    if _is_refusal(error):
-        raise error
-    description = f"run stopped: {describe_error(error)}"
-    log.error("%s; its files go to the failure log", description)
-    return description
+def publish_or_log(
+    store: Store,
+    work: Callable[[Update], object],
+    log_instead: Callable[[Update, str], object] | None = None,
+    mend: Callable[[], bool] = bool,
+) -> None:
+    """Publish what ``work`` writes. If it fails and ``mend`` removes a cause, it is tried again.
+
+    Otherwise ``log_instead`` gets the description of the error, and its writes are published. The error
+    is raised if there is no such function, if a table was refused, or if only publishing failed: the
+    batch is sound then, and keeps waiting.
+    """
+    while True:
+        is_written = False
+        try:
+            with store.update() as update:
+                work(update)
+                is_written = True
+            return
+        except Exception as error:
+            if is_written or _is_refusal(error):
+                raise
+            if mend():
+                continue
+            if log_instead is None:
+                raise
+            description = f"run stopped: {describe_error(error)}"
+        log.error("%s; its files go to the failure log", description)
+        with store.update() as update:
+            log_instead(update, description)
+        return
 
 
 def log_fault(update: Update, landed: DataFrame, description: str, run: Run, rejects_files: bool = True) -> None:
@@ -110,9 +178,9 @@ def log_fault(update: Update, landed: DataFrame, description: str, run: Run, rej
     Validation comes first, so in a job that ``rejects_files`` a malformed one keeps its own error.
     """
     own_error = F.col("err_id") if rejects_files else F.lit(None)
-    files = update.hold(file_verdicts(landed).withColumn("err_id", F.coalesce(own_error, F.lit(RUN_FAULT))))
+    files = Files.of(file_verdicts(landed).withColumn("err_id", F.coalesce(own_error, F.lit(RUN_FAULT))), update.hold)
     update.append(FAILURES, rejection_entries(landed, files, run).fillna(description, "err_desc"))
-    enter_in_ledger(update, files, run)
+    enter_in_ledger(update, files.verdicts, run)
 
 
 def run_on_pending(
@@ -122,22 +190,26 @@ def run_on_pending(
     work: Callable[[Update, DataFrame], object],
     whole: bool = True,
     rejects_files: bool = True,
+    logs_faults: bool = True,
+    record: Table = TAKEN,
 ) -> None:
     """Do some work on the landed rows that wait, and consume them in the same update.
 
-    If the work fails, the rows are logged with the error and consumed instead, and the run ends
-    normally. One bad batch thus cannot block the ones behind it, and the log keeps its punches for recovery.
+    An unfit or damaged delivery takes no part in the work, and is set aside. If the work fails for
+    another reason, a job that ``logs_faults`` logs the rows with the error, consumes them and ends normally.
+    One bad batch thus cannot block the ones behind it, and the log keeps its punches for recovery.
     """
-    pending = Pending(store.snapshot(), landing)
-    try:
-        with store.update() as update:
-            work(update, pending.rows())
-            pending.consume(update, run, whole)
-    except Exception as error:
-        description = blame_batch(error)
-        with store.update() as update:
-            log_fault(update, pending.rows(salvage_deliveries), description, run, rejects_files)
-            pending.consume(update, run)
+    pending = Pending(store.snapshot(), landing, record)
+
+    def take(update: Update) -> None:
+        work(update, pending.rows())
+        pending.consume(update, run, whole)
+
+    def log_instead(update: Update, description: str) -> None:
+        log_fault(update, pending.rows(), description, run, rejects_files)
+        pending.consume(update, run)
+
+    publish_or_log(store, take, log_instead if logs_faults else None, pending.find_damage)
 
 
 def run_on_batch(

@@ -9,6 +9,7 @@ from shiftbook.config import AS_OF, CORRECTED, STANDARD, Policy, Run
 from shiftbook.functions import rules
 from shiftbook.functions.columns import month_start, total
 from shiftbook.operators.attendance import due_days
+from shiftbook.operators.joins import join_null_safe
 from shiftbook.operators.merge import merge_timesheet
 from shiftbook.plans.absences import absence_rows
 from shiftbook.plans.batch import Batch, prepare_upsert
@@ -19,13 +20,14 @@ from shiftbook.sources.tables import TIMESHEET, Masters, Tables
 
 
 def _timesheet_after(update: Update, batch: Batch, masters: Masters, run: Run, policy: Policy) -> DataFrame:
-    days = prepare_upsert(update, batch.staged, batch.accepted.dates, masters, policy).days
+    days = prepare_upsert(update, batch.accepted, masters, policy).days
     merged = merge_timesheet(update.read(TIMESHEET), days, run, policy).drop("action")
     if not policy.seed_absences:
         return merged
     merged = update.hold(merged)
     due = due_days(masters.roster, masters.deviations, masters.assignments, masters.holidays, policy)
-    return merged.unionByName(absence_rows(merged, due, batch.rejected.usable, run))
+    unmerged = join_null_safe(batch.usable.staged, batch.files.errors, ["file_name1"], "left_semi")
+    return merged.unionByName(absence_rows(merged, due, unmerged, run))
 
 
 def _monthly_totals(timesheet: DataFrame, label: str) -> DataFrame:

@@ -4,14 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiftbook.functions import punch_text
+from shiftbook.operators.joins import join_null_safe
 from shiftbook.operators.punches import BAD_DATE, BAD_TIME, punch_error
 from shiftbook.schemas import PUNCHES, TEXT, TIME, columns
-from shiftbook.sources.exports import export_lines, file_lines, parse_lines
+from shiftbook.sources.exports import FILE_IDENTITY, export_lines, file_lines, parse_lines
 from shiftbook.sources.store import Store, Table
 from shiftbook.sources.tables import LANDING, Tables
 
 BAD_LINES = Table("bad_lines", columns(file_name1=TEXT, bad_line=TEXT))
-LOADED_FILES = Table("loaded_files", columns(file_name1=TEXT))
+LOADED_FILES = Table("loaded_files", columns(file_name1=TEXT, digest=TEXT))
 FORMAT_FAULTS = Table("format_faults", columns(PUNCHES, repaired_time=TIME))
 REPAIRED_PUNCHES = Table("repaired_punches", PUNCHES)
 
@@ -19,14 +20,15 @@ REPAIRED_PUNCHES = Table("repaired_punches", PUNCHES)
 def load_lines(store: Store, lines: DataFrame) -> DataFrame:
     """Land the lines of the files that the store has not loaded yet, and set bad lines aside.
 
-    Returns all that the store has loaded: the landing rows, and the bad lines with null values.
+    New content under a known name counts. Returns all that the store has loaded: the landing rows,
+    and the bad lines with null values.
     """
     with store.update() as update:
-        unloaded = lines.join(update.read(LOADED_FILES), "file_name1", "left_anti")
+        unloaded = join_null_safe(lines, update.read(LOADED_FILES), FILE_IDENTITY, "left_anti")
         parsed = update.hold(parse_lines(unloaded))
         update.append(LANDING, parsed.where(F.col("bad_line").isNull()))
         update.append(BAD_LINES, parsed.where(F.col("bad_line").isNotNull()))
-        update.append(LOADED_FILES, parsed.select("file_name1").distinct())
+        update.append(LOADED_FILES, parsed.select(FILE_IDENTITY).distinct())
     return store.read(LANDING).unionByName(store.read(BAD_LINES), allowMissingColumns=True)
 
 

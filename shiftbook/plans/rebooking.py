@@ -17,7 +17,7 @@ from shiftbook.plans.recompute import DERIVED, apply_corrections, remeasure
 from shiftbook.schemas import EMPLOYEE_DAY, IN_COLUMNS, OUT_COLUMNS, TEXT, columns
 from shiftbook.sources.folders import Hold
 from shiftbook.sources.store import Table
-from shiftbook.sources.tables import TIMESHEET, Tables
+from shiftbook.sources.tables import TIMESHEET, Dates, Tables
 
 UNPLACED, ABSORBED, REWRITTEN = "unplaced", "absorbed", "rewritten"
 
@@ -102,8 +102,9 @@ def rebook_timesheet(
     }
     with store.update() as update:
         plan = update.hold(plan_rebooking(update.read(TIMESHEET), tables.assignments, update.hold))
-        if periods := TIMESHEET.periods_of(plan.select("attendance_date")):
-            stored, masters = update.read(TIMESHEET, periods), tables.masters.on_dates(periods)
+        dates = plan.select("attendance_date")
+        if periods := TIMESHEET.periods_of(dates):
+            stored, masters = update.read(TIMESHEET, periods), tables.masters.on_dates(Dates(dates, periods))
             moved = update.hold(update_where(stored.join(plan, "prim_guid"), is_rewritten, new_values))
             measures = remeasure(
                 moved.where(is_rewritten), masters.roster, masters.deviations, masters.shifts, masters.holidays

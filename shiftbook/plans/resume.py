@@ -11,11 +11,11 @@ from shiftbook.operators.assignments import join_assignment
 from shiftbook.operators.joins import join_null_safe
 from shiftbook.operators.punches import consumed_files
 from shiftbook.plans.batch import LEDGER, SKIPPED, Batch, skip_files
-from shiftbook.plans.consuming import Pending
+from shiftbook.plans.consuming import run_on_pending
 from shiftbook.plans.timesheet_job import apply_batch
 from shiftbook.schemas import EMPLOYEE_DAY, LONG, TEXT, columns
 from shiftbook.sources.landing import Landing
-from shiftbook.sources.store import Store, Table
+from shiftbook.sources.store import Store, Table, Update
 from shiftbook.sources.tables import Masters, Tables
 
 # The files that this job merged or rejected, with the work days that each gives on its own.
@@ -23,22 +23,25 @@ RESUMED_FILES = Table("resumed_files", columns(file_name1=TEXT, work_days=LONG,
 
 
 def _work_days(batch: Batch, assignments: DataFrame) -> DataFrame:
-    file_days = batch.staged.select("file_name1", *EMPLOYEE_DAY).distinct()
+    file_days = batch.accepted.staged.select("file_name1", *EMPLOYEE_DAY).distinct()
     counts = join_assignment(file_days, assignments).groupBy("file_name1").count()
-    return join_null_safe(batch.files, counts, ["file_name1"], "left").withColumn("work_days", F.zeroifnull("count"))
+    counted = join_null_safe(batch.files.verdicts, counts, ["file_name1"], "left")
+    return counted.withColumn("work_days", F.zeroifnull("count"))
 
 
 def resume(store: Store, landing: Landing, punch_files: DataFrame, masters: Masters, run: Run) -> None:
     """Apply what the store has not consumed, and skip the files that ``punch_files`` marks as consumed.
 
-    Any error is raised with nothing published, so the next start tries the same files again.
+    Spoiled deliveries are set aside. Any other error is raised with nothing published, so the next start
+    tries the same files again.
     """
-    with store.update() as update:
-        pending = Pending(update, landing)
-        batch = skip_files(update, Batch.of(pending.rows(), update.hold), consumed_files(punch_files), run)
+
+    def work(update: Update, landed: DataFrame) -> None:
+        batch = skip_files(update, Batch.of(landed, update.hold), consumed_files(punch_files), run)
         apply_batch(update, batch, masters, run)
         update.append(RESUMED_FILES, _work_days(batch, masters.assignments).withColumn("run_id", F.lit(run.run_id)))
-        pending.consume(update, run)
+
+    run_on_pending(store, landing, run, work, logs_faults=False)
 
 
 def file_outcomes(ledger: DataFrame, resumed: DataFrame) -> DataFrame:

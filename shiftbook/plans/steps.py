@@ -11,7 +11,7 @@ from shiftbook.functions.punch_text import cast_date, is_date
 from shiftbook.operators import assignments, days, holidays, merge, punches, shifts
 from shiftbook.operators.joins import splittable
 from shiftbook.operators.timesheet import stored_days, stored_times
-from shiftbook.plans.batch import rejection_entries
+from shiftbook.plans.batch import Files, rejection_entries
 from shiftbook.plans.consuming import Pending
 from shiftbook.schemas import EMPLOYEE_DAY, MEASURES, WORK_DAY
 from shiftbook.sources.folders import materialise
@@ -32,7 +32,7 @@ def pending_punches(spark: SparkSession, data_dir: str, store_dir: str | None =
     The store is ``data_dir`` itself unless another is given.
     """
     tables = Tables(spark, data_dir)
-    waiting = Pending(Store(spark, store_dir or data_dir).snapshot(), tables.landing).rows()
+    waiting = Pending(Store(spark, store_dir or tables.home).snapshot(), tables.landing).rows()
     consumed = punches.consumed_files(tables.punch_files)
     return waiting.join(consumed, "file_name1", "left_anti").select(waiting.columns)
 
@@ -52,7 +52,7 @@ def validate_punches(spark: SparkSession, data_dir: str) -> DataFrame:
 def log_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that a run would add to the failure log: all those of files with a malformed one."""
     landed = scan_punches(spark, data_dir)
-    return rejection_entries(landed, materialise(punches.file_verdicts(landed)), PREVIEW)
+    return rejection_entries(landed, Files.of(punches.file_verdicts(landed), materialise), PREVIEW)
 
 
 def stage_punches(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,10 +7,16 @@ punch. So lines are matched against a strict pattern and the others are handed b
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shiftbook.functions.columns import content_sum
+from shiftbook.operators.joins import splittable
 from shiftbook.schemas import PUNCH_VALUES
+from shiftbook.sources.parquet import file_path
 
 HEADER = ",".join(PUNCH_VALUES.fieldNames())
 
+# Readers reuse their names, so a file is known by its name and its content.
+FILE_IDENTITY = ["file_name1", "digest"]
+
 _LEADING_BYTE_ORDER_MARK = r"\A\x{FEFF}"
 
 # The quantifiers are possessive, so that a very long field cannot exhaust the matcher's stack.
@@ -18,21 +24,29 @@ _FIELD = r'("[^"]*+(?:""[^"]*+)*+"|[^,"]*+)'
 _LINE = r"\A" + ",".join([_FIELD] * len(PUNCH_VALUES)) + r"\z"
 
 
+def text_digest() -> Column:
+    """What tells the ``file_text`` of one export from any other. A null text is an empty one."""
+    return F.sha2(F.coalesce("file_text", F.lit("")), 256)
+
+
 def export_lines(exports: DataFrame) -> DataFrame:
-    """``file_name1`` and ``line`` for each line of a table that holds a whole file per row.
+    """``file_name1``, ``digest`` and ``line`` for each line of a table that holds a whole file per row.
 
+    A file with the name and text of another counts once. On a stream, Spark's state store remembers them.
     The lines are dealt out anew, so that a large file is not parsed by a single task.
     """
+    distinct = exports.withColumn("digest", text_digest()).dropDuplicates(FILE_IDENTITY)
     text = F.regexp_replace("file_text", _LEADING_BYTE_ORDER_MARK, "")
-    return exports.select("file_name1", F.explode(F.split(text, r"\r?\n")).alias("line")).hint("rebalance")
+    lines = distinct.select(*FILE_IDENTITY, F.posexplode(F.split(text, r"\r?\n")).alias("place", "line"))
+    return lines.repartition("digest", F.shiftright("place", 12)).drop("place")
 
 
 def file_lines(spark: SparkSession, path: str) -> DataFrame:
-    """``file_name1`` and ``line`` for each line of the files at ``path``; large ones are split."""
-    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
-    return spark.read.text(path, lineSep="\n").select(
-        name.alias("file_name1"), F.regexp_replace("value", r"\r\z", "").alias("line")
-    )
+    """The same for the files at ``path``. Large ones are split, so their digest ignores the order of lines."""
+    name, line = F.substring_index(file_path(), "/", -1), F.regexp_replace("value", r"\r\z", "")
+    lines = spark.read.text(path, lineSep="\n").select(name.alias("file_name1"), line.alias("line"))
+    digests = lines.groupBy("file_name1").agg(content_sum(["line"]).cast("string").alias("digest"))
+    return lines.join(splittable(digests), "file_name1")
 
 
 def _unquoted(field: Column) -> Column:
@@ -59,5 +73,5 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     return (
         lines.where(~line.isin("", HEADER))
         .withColumn("fields", _fields(line))
-        .select(*values, "file_name1", F.when(~is_whole, line).alias("bad_line"))
+        .select(*values, *FILE_IDENTITY, F.when(~is_whole, line).alias("bad_line"))
     )

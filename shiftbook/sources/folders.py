@@ -9,6 +9,8 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shiftbook.sources.parquet import literal
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 # Computes rows that are needed more than once, such as `materialise`.
@@ -31,6 +33,10 @@ class Location:
         """Whether there is a file or folder here."""
         return self._files.exists(self._path)
 
+    def full_path(self) -> str:
+        """The absolute path with its scheme. The file or folder must exist."""
+        return self._files.getFileStatus(self._path).getPath().toString()
+
     def make_folder(self) -> Self:
         """Create this folder and its parents, unless they exist."""
         self._files.mkdirs(self._path)
@@ -42,6 +48,15 @@ class Location:
         names = (entry.getPath().getName() for entry in entries)
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def stamps(self, pattern: str = "[!_.]*") -> dict[str, int]:
+        """The `full_path` and time of modification of each entry of this folder whose name matches a glob."""
+        entries = self._files.globStatus(Location(self.spark, f"{literal(self.path)}/{pattern}")._path)
+        return {entry.getPath().toString(): entry.getModificationTime() for entry in entries or ()}
+
+    def is_flat(self) -> bool:
+        """Whether this is a folder without folders in it."""
+        return self._files.getContentSummary(self._path).getDirectoryCount() == 1
+
     def move_to(self, target: Self) -> None:
         """Rename to ``target``, which must not exist yet."""
         if target.exists():

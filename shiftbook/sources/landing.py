@@ -2,82 +2,126 @@
 
 A delivery is one Parquet file, known by its path, size and time of modification. It may hold the
 rows of many readers' files, under any names. Listing deliveries opens none of them.
+
+Deliveries may land in one folder per period of arrival, such as ``arrived=2024-05-03``. A job then
+lists a finished folder no more, until a late delivery changes the folder's time of modification.
 """
 
-import re
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
-from urllib.parse import unquote
+import os
+import random
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from shiftbook.functions.columns import any_of
 from shiftbook.schemas import LONG, PUNCHES, TEXT, columns
-from shiftbook.sources.parquet import no_rows, read_table
+from shiftbook.sources.folders import Location
+from shiftbook.sources.parquet import file_path, is_gap, literal, marking_gaps, no_rows
 
 DELIVERY = columns(path=TEXT, size=LONG, modified=LONG)
 
-# Gives the landed rows of the deliveries with some paths.
-Reader = Callable[[SparkSession, Sequence[str]], DataFrame]
+# A part is the rows that one delivery has under one name.
+PART = [*DELIVERY.fieldNames(), "file_name1"]
 
-_LISTING = "path string, modificationTime timestamp, length long, content binary"
+# How the name of a period's folder begins. The rest must sort by time.
+PERIOD_PREFIX = "arrived="
 
+# Some object stores keep no time for a folder. So besides the newest periods, each run lists a few
+# others at random, and a late delivery is found there too, if not at once.
+OPEN_PERIODS = 2
+SWEPT_PERIODS = 2
 
-def _literal(path: str) -> str:
-    """Spark reads every path as a glob."""
-    return re.sub(r"[\\*?\[\]{},]", r"\\\g<0>", path)
+# Damage that leaves a page decodable shows only in its checksum, which Spark skips by default.
+READ_OPTIONS = {"parquet.page.verify-checksum.enabled": True}
 
 
-def _as_deliveries(listing: DataFrame) -> DataFrame:
-    """The size and time are those of the listing, however often the result is computed."""
-    modified = F.unix_millis("_metadata.file_modification_time")
-    return listing.select("path", "_metadata.file_size", modified).toDF(*DELIVERY.fieldNames())
+def delivery_columns() -> list[Column]:
+    """The `DELIVERY` that a scanned row is from. Size and time are those of the listing."""
+    values = file_path(), F.col("_metadata.file_size"), F.unix_millis("_metadata.file_modification_time")
+    return [value.alias(name) for value, name in zip(values, DELIVERY.fieldNames())]
 
 
 @dataclass(frozen=True)
 class Landing:
-    """The files and folders in which punches land."""
+    """The files and folders in which rows land.
+
+    Attributes:
+        roots: files, or folders that may hold deliveries and folders of periods.
+        sealed: folders that never change once they exist.
+        schema: the columns that every delivery must have.
+        stamps: of the result of `unfinished`, what to pass to it once all deliveries are consumed.
+    """
 
     spark: SparkSession
     roots: Sequence[str]
+    sealed: Sequence[str] = ()
+    schema: StructType = field(default_factory=lambda: PUNCHES)
+    stamps: Mapping[str, int] = field(default_factory=dict)
 
-    def deliveries(self) -> DataFrame:
-        """The deliveries that are there now. Those that come later are not part of the result."""
-        reader = self.spark.read.format("binaryFile").options(recursiveFileLookup=True, ignoreMissingFiles=True)
-        return _as_deliveries(reader.load([_literal(root) for root in self.roots]))
+    @property
+    def places(self) -> list[str]:
+        """All that a listing starts from."""
+        return [*self.roots, *self.sealed]
 
-    def arrivals(self) -> DataFrame:
-        """The deliveries as a stream.
+    def unfinished(self, finished: Mapping[str, int]) -> "Landing":
+        """The landing without the folders that have not changed since a job ``finished`` them.
 
-        By default Spark would skip a file that was last modified a week before the newest one.
+        A period with folders of its own is never finished, since its time does not tell of theirs.
         """
-        home = self.roots[0].rpartition("/")[0]
-        branches = ",".join(_literal(root.removeprefix(home).lstrip("/")) for root in self.roots)
-        reader = self.spark.readStream.format("binaryFile").schema(_LISTING)
-        options = {"recursiveFileLookup": True, "maxFileAge": "36500d"}
-        return _as_deliveries(reader.options(**options).load(f"{_literal(home)}/{{{branches}}}"))
-
+        places, stamps = [], dict.fromkeys(self.sealed, 0)
+        for root in self.roots:
+            home = Location(self.spark, root)
+            if not home.stamps(f"{PERIOD_PREFIX}*"):
+                places.append(root)
+                continue
+            entries = home.stamps()
+            periods = sorted(path for path in entries if path.rpartition("/")[2].startswith(PERIOD_PREFIX))
+            unchanged = [path for path in periods[:-OPEN_PERIODS] if finished.get(path) == entries[path]]
+            skipped = set(random.sample(unchanged, max(0, len(unchanged) - SWEPT_PERIODS)))
+            places += sorted(entries.keys() - skipped)
+            flat = [path for path in periods if path in skipped or Location(self.spark, path).is_flat()]
+            stamps |= {path: entries[path] for path in flat}
+        return Landing(self.spark, places, [path for path in self.sealed if path not in finished], self.schema, stamps)
+
+    def may_hold(self, path: Column) -> Column:
+        """Whether a file lies outside the folders that `unfinished` has left out."""
+        left_out = sorted(self.stamps.keys() - self.places)
+        return ~F.regexp_replace(path, "/[^/]*$", "").isin(left_out) if left_out else F.lit(True)
 
-def read_deliveries(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """The rows of some deliveries, by the declared schema."""
-    return read_table(spark, [_literal(path) for path in paths], PUNCHES) if paths else no_rows(spark, PUNCHES)
-
-
-def salvage_deliveries(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """The rows that can still be read. A delivery that cannot be opened gives one row named by its path."""
+    def deliveries(self) -> DataFrame:
+        """The deliveries that are there now. Those that come later are not part of the result."""
+        reader = self.spark.read.format("binaryFile").options(recursiveFileLookup=True, ignoreMissingFiles=True)
+        return reader.load([literal(place) for place in self.places]).select(delivery_columns())
 
-    def opens(path: str) -> bool:
-        try:
-            spark.read.schema(PUNCHES).parquet(_literal(path)).take(1)
-        except (Py4JJavaError, PySparkException):
-            return False
-        return True
+    def arrivals(self, batch_bytes: int | None, without: Sequence[str] = ()) -> DataFrame:
+        """The landed rows, each with its `DELIVERY` and its ``row_index`` there, as a stream.
 
+        Spark cuts it into batches of whole deliveries. Those with the paths ``without`` are not opened.
+        Any other that is unfit or damaged stops its batch with an error that names it.
+        """
+        places = [Location(self.spark, place).full_path() for place in self.places]
+        home = os.path.commonprefix(places).rpartition("/")[0]
+        branches = ",".join(literal(place.removeprefix(home).lstrip("/")) for place in places)
+        # By default Spark would skip a file that was last modified a week before the newest one.
+        options = {"recursiveFileLookup": True, "ignoreMissingFiles": True, "maxFileAge": "36500d", **READ_OPTIONS}
+        if batch_bytes:
+            options["maxBytesPerTrigger"] = batch_bytes
+        reader = self.spark.readStream.schema(marking_gaps(self.schema)).options(**options)
+        refusal = F.raise_error(F.concat("_metadata.file_path", F.lit(" lacks a declared column")))
+        return (
+            reader.parquet(f"{literal(home)}/{{{branches}}}")
+            .where(~file_path().isin(*without) if without else F.lit(True))
+            .where(F.when(any_of(map(is_gap, self.schema)), refusal).isNull())
+            .select(*self.schema.fieldNames(), *delivery_columns(), "_metadata.row_index")
+        )
+
+
+def read_deliveries(spark: SparkSession, paths: Sequence[str], schema: StructType = PUNCHES) -> DataFrame:
+    """The rows of some deliveries that are known to fit ``schema``, each with its `DELIVERY`."""
     if not paths:
-        return no_rows(spark, PUNCHES)
-    rows = spark.read.schema(PUNCHES).option("ignoreCorruptFiles", True).parquet(*map(_literal, paths))
-    filled = {unquote(path) for (path,) in rows.select("_metadata.file_path").distinct().collect()}
-    broken = [{"file_name1": path} for path in paths if path not in filled and not opens(path)]
-    return rows.unionByName(spark.createDataFrame(broken, PUNCHES)) if broken else rows
+        return no_rows(spark, columns(schema, DELIVERY))
+    scan = spark.read.schema(schema).options(**READ_OPTIONS).parquet(*map(literal, paths))
+    return scan.select(*schema.fieldNames(), *delivery_columns())

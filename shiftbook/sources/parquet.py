@@ -1,43 +1,160 @@
-"""Reading Parquet by a declared schema."""
+"""Reading Parquet by a declared schema that every single file has to fit.
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+Spark checks one file of a table, and reads a column that another file lacks as nulls. A punch
+without its time would then count as one at midnight.
+"""
+
+import re
+from collections.abc import Callable, Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
+from urllib.parse import unquote
+
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException, PySparkException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
+
+from shiftbook.functions.columns import any_of
+
+Item, Result = TypeVar("Item"), TypeVar("Result")
+
+SPARK_ERRORS = (Py4JJavaError, PySparkException)
+
+# What a column reads as in a file that lacks it: per type, a SQL literal beyond all real values.
+_GAP_MARKS = {
+    "string": "'\U0010ffff no such column'",
+    "int": "2147483647",
+    "bigint": "9223372036854775807L",
+    "decimal(15,4)": "99999999999.9999BD",
+    "date": "DATE '+99999-01-01'",
+    "timestamp_ntz": "TIMESTAMP_NTZ '+99999-01-01 00:00:00'",
+}
+
+_FILES_AT_ONCE = 16
 
 
 class SchemaMismatch(ValueError):
     """A table lacks a declared column or holds it with another type."""
 
 
-def check_schema(found: StructType, declared: StructType, source: str) -> None:
-    """Raise `SchemaMismatch` for missing or mistyped columns. Extra columns do no harm."""
+def literal(path: str) -> str:
+    """A path that Spark will not take for a glob."""
+    return re.sub(r"[\\*?\[\]{},]", r"\\\g<0>", path)
+
+
+def file_path() -> Column:
+    """The path of the file that a scanned row is from, as a listing spells it."""
+    return F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+
+
+def for_each_file(inspect: Callable[[Item], Result], files: Iterable[Item]) -> list[Result]:
+    """Look at some suspect files one by one, several at a time."""
+    with ThreadPoolExecutor(_FILES_AT_ONCE) as pool:
+        return list(pool.map(inspect, files))
+
+
+def schema_faults(found: StructType, declared: StructType) -> str:
+    """The missing and mistyped columns in words; empty if there are none. Extra columns do no harm."""
     types = {field.name: field.dataType.simpleString() for field in found}
-    faults = [
-        f"{field.name} should be {field.dataType.simpleString()} "
-        f"but is {types.get(field.name, 'missing')}"
+    return "; ".join(
+        f"{field.name} should be {field.dataType.simpleString()} but is {types.get(field.name, 'missing')}"
         for field in declared
         if types.get(field.name) != field.dataType.simpleString()
-    ]
-    if faults:
-        raise SchemaMismatch(f"{source}: {'; '.join(faults)}")
+    )
+
+
+def check_schema(found: StructType, declared: StructType, source: str) -> None:
+    """Raise `SchemaMismatch` for any `schema_faults`."""
+    if faults := schema_faults(found, declared):
+        raise SchemaMismatch(f"{source}: {faults}")
+
+
+def marking_gaps(schema: StructType) -> StructType:
+    """The schema with a default for each column, by which `is_gap` tells a missing column from nulls."""
+    marks = [{"EXISTS_DEFAULT": _GAP_MARKS[field.dataType.simpleString()]} for field in schema]
+    return StructType([StructField(field.name, field.dataType, metadata=mark) for field, mark in zip(schema, marks)])
 
 
-def read_table(spark: SparkSession, path: str | list[str], schema: StructType) -> DataFrame:
-    """Read Parquet files or folders by ``schema``. A folder without files is an empty table.
+def is_gap(field: StructField) -> Column:
+    """Whether a row that was read by `marking_gaps` is from a file without this column."""
+    return F.col(field.name) == F.expr(_GAP_MARKS[field.dataType.simpleString()])
 
-    The stored schema is checked first, because Spark would read a missing column as nulls. The
-    files are listed now: those that appear later are not part of the result.
+
+def _is_indexed(field: StructField) -> bool:
+    """Whether Spark rules out a row group for this column by the statistics in the footer."""
+    return field.dataType.simpleString() != "timestamp_ntz"
+
+
+def _files_with_gaps(scan: DataFrame, schema: StructType) -> list[str]:
+    """The marks lie beyond the statistics of every row group, so of other files only footers are read."""
+    gaps = scan.where(any_of(is_gap(field) for field in schema if _is_indexed(field)))
+    return [path for (path,) in gaps.select(file_path()).distinct().collect()]
+
+
+def _doubtful_types(spark: SparkSession, files: Sequence[str], schema: StructType) -> list[str]:
+    """Files among which are all whose footer is unreadable or has a declared column with another type.
+
+    The executors merge the footers. Only a set of files that fails this is halved, down to a few.
+    """
+    if len(files) > 1:
+        try:
+            merged = spark.read.option("mergeSchema", True).parquet(*map(literal, files)).schema
+        except SPARK_ERRORS:
+            merged = StructType()
+        if not schema_faults(merged, schema):
+            return []
+    if len(files) <= _FILES_AT_ONCE:
+        return list(files)
+    middle = len(files) // 2
+    return _doubtful_types(spark, files[:middle], schema) + _doubtful_types(spark, files[middle:], schema)
+
+
+def suspect_files(spark: SparkSession, files: Sequence[str], schema: StructType) -> list[str]:
+    """A few of the files, among which are all that do not fit ``schema``. Only footers are read."""
+    doubtful = _doubtful_types(spark, files, schema)
+    others = sorted(set(files) - set(doubtful))
+    if not others:
+        return doubtful
+    return doubtful + _files_with_gaps(spark.read.schema(marking_gaps(schema)).parquet(*map(literal, others)), schema)
+
+
+def _refusing_gaps(field: StructField) -> Column:
+    refusal = F.raise_error(F.concat(file_path(), F.lit(f": {schema_faults(StructType(), StructType([field]))}")))
+    return F.when(is_gap(field), refusal).otherwise(F.col(field.name)).alias(field.name)
+
+
+def read_table(spark: SparkSession, path: str, schema: StructType, **options) -> DataFrame:
+    """Read a Parquet file or folder by ``schema``. A folder without files is an empty table.
+
+    The files are listed now: those that appear later are not part of the result.
+
+    Raises:
+        SchemaMismatch: if any file lacks a declared column or holds it with another type. The executors
+            find that out from the footers. Only a timestamp column that some files lack is refused
+            later, by the scan that needs it.
     """
-    paths = [path] if isinstance(path, str) else path
+
+    def scan(columns: StructType) -> DataFrame:
+        return spark.read.options(**options).schema(columns).parquet(path)
+
+    def check_file(file: str) -> None:
+        stored = spark.read.options(**options, basePath=path).parquet(literal(file))
+        check_schema(stored.schema, schema, file)
+
+    marked = marking_gaps(schema)
+    rows = scan(StructType([field if _is_indexed(field) else marked[field.name] for field in schema]))
+    files = list(map(unquote, rows.inputFiles()))
     try:
-        stored = spark.read.parquet(paths[0])
-    except AnalysisException as error:
-        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
-            raise
-    else:
-        check_schema(stored.schema, schema, paths[0])
-    return spark.read.schema(schema).parquet(*paths).select(schema.fieldNames())
+        check_schema(spark.read.options(**options, mergeSchema=True).parquet(path).schema, schema, path)
+    except SPARK_ERRORS as error:
+        if not (isinstance(error, AnalysisException) and error.getCondition() == "UNABLE_TO_INFER_SCHEMA"):
+            for_each_file(check_file, _doubtful_types(spark, files, schema))
+    if len(files) < 2:
+        return scan(schema).select(schema.fieldNames())
+    for_each_file(check_file, _files_with_gaps(scan(marked), schema))
+    return rows.select([F.col(field.name) if _is_indexed(field) else _refusing_gaps(field) for field in schema])
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:

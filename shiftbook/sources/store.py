@@ -106,7 +106,7 @@ class Snapshot:
 
     Attributes:
         folders: per table and period, the folders that hold its rows.
-        progress: per stream, how far it had come when the tables were published.
+        progress: per job, how far it had come when the tables were published.
     """
 
     def __init__(self, store: Store):
@@ -117,7 +117,7 @@ class Snapshot:
         if self.version:
             self._listed = json.loads((self._index / f"{self.version:010d}.json").read_text())
         self.folders: dict[str, dict[str, list[str]]] = dict(self._listed["folders"])
-        self.progress: dict[str, list[int]] = dict(self._listed["progress"])
+        self.progress: dict[str, int | str | dict[str, int]] = dict(self._listed["progress"])
 
     def has(self, table: Table) -> bool:
         """Whether the store has written a table yet."""

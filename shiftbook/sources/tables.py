@@ -1,6 +1,6 @@
 """The input tables, read by their declared schemas."""
 
-from collections.abc import Collection
+from collections.abc import Iterable
 from copy import copy
 from dataclasses import dataclass, replace
 from functools import cached_property
@@ -10,11 +10,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shiftbook import schemas
-from shiftbook.functions.punch_text import cast_date
+from shiftbook.functions.clock import dates_around
+from shiftbook.functions.punch_text import EARLIEST_DATE, cast_date
 from shiftbook.sources.folders import Location
-from shiftbook.sources.landing import Landing
-from shiftbook.sources.parquet import read_table
-from shiftbook.sources.store import UNDATED, Store, Table, on_dates
+from shiftbook.sources.inspection import SPOILED, find_unfit
+from shiftbook.sources.landing import DELIVERY, Landing, read_deliveries
+from shiftbook.sources.namespace import CATALOG_PREFIX, PARTITIONED, Namespace
+from shiftbook.sources.parquet import SchemaMismatch, read_table
+from shiftbook.sources.store import UNDATED, Snapshot, Store, Table, on_dates
 
 # The tables that jobs both read and write.
 TIMESHEET = Table("timesheet", schemas.TIMESHEET, dated_by="tmsht_date")
@@ -22,6 +25,43 @@ FAILURES = Table("failures", schemas.FAILURES, dated_by="run_date", grain="month
 LANDING = Table("landing", schemas.PUNCHES)
 
 
+class Dates:
+    """The dates of a batch, to which the roster and the timesheet are cut down.
+
+    Args:
+        column: a table whose only column holds the dates, in any number of copies.
+        periods: the same as `TIMESHEET` periods, if they are known already.
+    """
+
+    def __init__(self, column: DataFrame, periods: Iterable[str] | None = None):
+        self.column = column.toDF("_date")
+        if periods is not None:
+            self.periods = set(periods)
+
+    @cached_property
+    def periods(self) -> set[str]:
+        """The dates by name. They are collected on first use."""
+        return TIMESHEET.periods_of(self.column) - {UNDATED}
+
+    def around(self, days: int) -> "Dates":
+        """These dates and so many before and after each."""
+        return Dates(self.column.distinct().select(F.explode(dates_around(F.col("_date"), days, days))))
+
+    def cut(self, rows: DataFrame, name: str) -> DataFrame:
+        """The rows on these dates. Spark prunes the partitions of a catalog table itself, from a join."""
+        if PARTITIONED in rows.schema[name].metadata:
+            # Spark prunes only by a side that has a filter of its own.
+            known = self.column.where(F.col("_date") >= F.lit(EARLIEST_DATE)).distinct()
+            return rows.join(F.broadcast(known), F.col(name) == F.col("_date"), "left_semi")
+        return rows.where(on_dates(name, self.periods))
+
+    def of_timesheet(self, tables: Snapshot) -> DataFrame:
+        """The rows of a store's timesheet on these dates."""
+        if tables.has(TIMESHEET):
+            return tables.read(TIMESHEET, self.periods)
+        return self.cut(tables.read(TIMESHEET), TIMESHEET.dated_by)
+
+
 @dataclass(frozen=True)
 class Masters:
     """The master data that gives punches their meaning."""
@@ -32,20 +72,40 @@ class Masters:
     shifts: DataFrame
     holidays: DataFrame
 
-    def on_dates(self, periods: Collection[str]) -> "Masters":
+    def on_dates(self, dates: Dates) -> "Masters":
         """The same, with only some days of the roster."""
-        return replace(self, roster=self.roster.where(on_dates("schedule_date", periods)))
+        return replace(self, roster=dates.cut(self.roster, "schedule_date"))
+
+
+@dataclass(frozen=True)
+class Folder:
+    """A folder that holds each input table as ``<name>.parquet``, and may be the ``home`` of a store too."""
+
+    spark: SparkSession
+    home: str
+
+    def has(self, table: str) -> bool:
+        """Whether the table exists."""
+        return Location(self.spark, self.path(table)).exists()
+
+    def path(self, table: str) -> str:
+        """Where a table lies, as one file or as a folder of files."""
+        return f"{self.home}/{table}.parquet"
+
+    def read(self, table: str, schema: StructType) -> DataFrame:
+        """A table, of which every file must fit ``schema``."""
+        return read_table(self.spark, self.path(table), schema)
 
 
 def _input(name: str, schema: StructType) -> cached_property:
-    return cached_property(lambda tables: read_table(tables.spark, tables.path(name), schema))
+    return cached_property(lambda tables: tables.source.read(name, schema))
 
 
 class Tables:
-    """A folder that holds each input table as ``<name>.parquet``, opened on first use.
+    """The input tables of a `Folder`, or of a `Namespace` given as ``catalog:<name>``, opened on first use.
 
-    The folder may also be the jobs' `Store`. Then the timesheet and the failure log are the ones
-    they last published, and the punches include those they loaded.
+    The home of either may also be the jobs' `Store`. Then the timesheet and the failure log are the
+    ones they last published, and the punches include those they loaded.
     """
 
     punch_files = _input("punch_files", schemas.PUNCH_FILES)
@@ -57,26 +117,31 @@ class Tables:
     holidays = _input("holidays", schemas.HOLIDAYS)
 
     def __init__(self, spark: SparkSession, data_dir: str):
-        self.spark = spark
-        self.data_dir = data_dir
-        self._published = Store(spark, data_dir).snapshot()
-
-    def path(self, name: str) -> str:
-        """Where an input table lies, as one file or as a folder of files."""
-        return f"{self.data_dir}/{name}.parquet"
+        name = str(data_dir).removeprefix(CATALOG_PREFIX)
+        self.source = Folder(spark, name) if name == str(data_dir) else Namespace(spark, name)
+        self.spark, self.home, self.path = self.source.spark, self.source.home, self.source.path
+        self._published = Store(self.spark, self.home).snapshot()
 
     @cached_property
     def punches(self) -> DataFrame:
         """The landing table."""
-        landed = read_table(self.spark, self.path("punches"), schemas.PUNCHES)
-        if self._published.has(LANDING):
-            return landed.unionByName(self._published.read(LANDING))
-        return landed
+        return self.sound_punches(self._published)
+
+    def sound_punches(self, known: Snapshot) -> DataFrame:
+        """The landing table without the deliveries that a store has set aside. Other unfit ones are refused."""
+        if not known.has(SPOILED):
+            landed = read_table(self.spark, self.path("punches"), schemas.PUNCHES, recursiveFileLookup=True)
+            return landed.unionByName(self._published.read(LANDING)) if self._published.has(LANDING) else landed
+        sound = self.landing.deliveries().join(known.read(SPOILED), DELIVERY.fieldNames(), "left_anti")
+        paths = [path for (path,) in sound.select("path").collect()]
+        for delivery in find_unfit(self.spark, paths, schemas.PUNCHES):
+            raise SchemaMismatch(f"{delivery.path}: {delivery.cause}")
+        return read_deliveries(self.spark, paths).select(schemas.PUNCHES.fieldNames())
 
-    @property
+    @cached_property
     def landing(self) -> Landing:
         """The landing table as deliveries, for jobs that take only what is new."""
-        return Landing(self.spark, [self.path("punches"), *self._published.paths(LANDING)])
+        return Landing(self.spark, [self.path("punches")], self._published.paths(LANDING))
 
     @cached_property
     def timesheet(self) -> DataFrame:
@@ -95,20 +160,20 @@ class Tables:
 
     def on_punched_dates(self) -> "Tables":
         """The same tables, with the timesheet and the roster cut down to the dates that have punches."""
-        periods = TIMESHEET.periods_of(self.punches.select(cast_date(F.col("attendance_date")).alias("day")))
+        dates = Dates(self.punches.select("attendance_date").distinct().select(cast_date(F.col("attendance_date"))))
         pruned = copy(self)
-        pruned.timesheet = self.store(self.data_dir).read(TIMESHEET, periods - {UNDATED})
-        pruned.roster = self.roster.where(on_dates("schedule_date", periods - {UNDATED}))
+        pruned.timesheet = dates.of_timesheet(self.store(self.home).snapshot())
+        pruned.roster = dates.cut(self.roster, "schedule_date")
         return pruned
 
     def store(self, store_dir: str | None) -> Store:
-        """A store that carries on this folder's timesheet and, if there is one, its failure log."""
+        """A store that carries on this timesheet and, if there is one, this failure log."""
         opening = {TIMESHEET: lambda: self.timesheet}
-        if self._published.has(FAILURES) or Location(self.spark, self.path(FAILURES.name)).exists():
+        if self._published.has(FAILURES) or self.source.has(FAILURES.name):
             opening[FAILURES] = lambda: self.failures
         return Store(self.spark, store_dir, opening)
 
     def _current(self, table: Table) -> DataFrame:
         if self._published.has(table):
             return self._published.read(table)
-        return read_table(self.spark, self.path(table.name), table.schema)
+        return self.source.read(table.name, table.schema)

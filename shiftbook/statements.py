@@ -2,9 +2,11 @@
 
 The statements lie in the ``sql`` folder beside each query's code. They are written for clarity,
 not for scale, and the tests hold the Spark code to them. A statement reads the input tables as
-views, and may name others in a line ``-- needs: a, b`` to read their results as well.
+views, and may name others in a line ``-- needs: a, b`` to read their results as well. A name in
+braces, ``{a}``, stands for that whole statement, so that it can be applied to other rows.
 """
 
+import re
 from pathlib import Path
 
 _NEEDS = "-- needs:"
@@ -30,4 +32,5 @@ def statement(name: str) -> str:
 
     include(name)
     expressions = ",\n".join(f"{part} AS (\n{text}\n)" for part, text in texts.items())
+    expressions = re.sub(r"\{([a-z_]+)\}", lambda match: statement(match[1]), expressions)
     return f"WITH {expressions}\nSELECT * FROM {name}"

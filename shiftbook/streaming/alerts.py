@@ -8,16 +8,16 @@ from pyspark.sql import functions as F
 
 from shiftbook.config import AS_OF
 from shiftbook.functions.clock import HOUR, add_seconds, minutes_between, slot_number, slot_start
-from shiftbook.functions.punch_text import cast_date
 from shiftbook.functions.rules import IN, OUT
 from shiftbook.operators.intervals import LONGEST_STAY
 from shiftbook.operators.joins import splittable
 from shiftbook.operators.punches import stage_punches
 from shiftbook.operators.timesheet import APPROVED, stored_days
-from shiftbook.schemas import BOOLEAN, EMPLOYEE_DAY, LONG, TEXT, TIME, columns
+from shiftbook.schemas import BOOLEAN, DATE, EMPLOYEE_DAY, LONG, TEXT, TIME, columns
+from shiftbook.sources.landing import Landing
 from shiftbook.sources.store import Store, Table, Update
 from shiftbook.sources.tables import TIMESHEET, Tables
-from shiftbook.streaming.runner import StreamJob
+from shiftbook.streaming.runner import BATCH_BYTES, Stream
 
 # A punch whose file lands later than this is worth a warning.
 TOLERATED_DELAY = 24 * HOUR
@@ -59,11 +59,8 @@ def find_late_arrivals(punches: DataFrame, punch_files: DataFrame) -> DataFrame:
     )
 
 
-def update_late_arrivals(
-    update: Update, landed: DataFrame, number: int, punch_files: DataFrame, timesheet: DataFrame
-) -> None:
-    """Append a warning for each late punch that has arrived. Only their dates are looked up."""
-    late = update.hold(find_late_arrivals(landed, punch_files))
+def warn_of_late_arrivals(update: Update, late: DataFrame, timesheet: DataFrame) -> None:
+    """Append a warning for each late punch of a batch. Only their dates are looked up."""
     dates = TIMESHEET.periods_of(late.select("attendance_date"))
     approved = (
         stored_days(timesheet)
@@ -75,11 +72,19 @@ def update_late_arrivals(
     update.append(LATE_ARRIVALS, warnings)
 
 
-def stream_late_arrivals(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def stream_late_arrivals(
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    landing: Landing | None = None,
+    batch_bytes: int | None = BATCH_BYTES,
+) -> DataFrame:
     """Warn payroll of each punch that lands over a day late, and of whether its day is approved."""
     tables, store = Tables(spark, data_dir), Store(spark, store_dir)
-    handle = partial(update_late_arrivals, punch_files=tables.punch_files, timesheet=tables.timesheet)
-    StreamJob(LATE_ARRIVALS.name, handle).catch_up(tables.landing, store)
+    Stream(LATE_ARRIVALS.name, store, landing or tables.landing, batch_bytes).stage(
+        partial(find_late_arrivals, punch_files=tables.punch_files),
+        partial(warn_of_late_arrivals, timesheet=tables.timesheet),
+    )
     return store.read(LATE_ARRIVALS)
 
 
@@ -109,17 +114,23 @@ def _unanswered(ins: DataFrame, out_slots: DataFrame) -> DataFrame:
     return ins.join(answers, answered, "left_anti")
 
 
-def update_missed_out_alerts(update: Update, landed: DataFrame, number: int) -> None:
-    """Record the INs that have arrived unanswered, and withdraw those that an OUT now answers."""
+def _movements(landed: DataFrame) -> DataFrame:
+    """Per employee each distinct IN, and the first and last OUT of each slot, by their ``moment``."""
     time, flag = F.col("attendance_date_time"), F.col("io_flag")
-    staged, dates = stage_punches(landed), landed.select(cast_date(F.col("attendance_date")).alias("day"))
-    periods = OUT_SLOTS.periods_of(dates, days_before=1, days_after=1)
-    outs = staged.where(flag == OUT).select(
-        "employee_code",
-        _slot_of(time).alias("slot_start"),
-        time.alias("first_out"),
-        time.alias("last_out"),
+    return (
+        stage_punches(landed)
+        .where(flag.isin(IN, OUT))
+        .withColumn("moment", F.when(flag == IN, time).otherwise(_slot_of(time)))
+        .groupBy("employee_code", "io_flag", "moment")
+        .agg(F.min(time).alias("first_out"), F.max(time).alias("last_out"))
     )
+
+
+def update_missed_out_alerts(update: Update, movements: DataFrame) -> None:
+    """Record the new INs that are unanswered, and withdraw those that an OUT now answers."""
+    moment, flag, movements = F.col("moment"), F.col("io_flag"), update.hold(movements)
+    periods = OUT_SLOTS.periods_of(movements.select(moment.cast(DATE)), days_before=1, days_after=2)
+    outs = movements.where(flag == OUT).select("employee_code", moment.alias("slot_start"), "first_out", "last_out")
     out_slots = (
         update.read(OUT_SLOTS, periods)
         .unionByName(outs)
@@ -127,8 +138,8 @@ def update_missed_out_alerts(update: Update, landed: DataFrame, number: int) ->
         .agg(F.min("first_out").alias("first_out"), F.max("last_out").alias("last_out"))
     )
     update.replace(OUT_SLOTS, out_slots, periods)
-    ins = staged.where(flag == IN).select(
-        "employee_code", time.alias("in_time"), add_seconds(time, LONGEST_STAY).alias("deadline")
+    ins = movements.where(flag == IN).select(
+        "employee_code", moment.alias("in_time"), add_seconds(moment, LONGEST_STAY).alias("deadline")
     )
     waiting = update.read(UNANSWERED_INS, periods).unionByName(ins)
     unanswered = _unanswered(waiting, update.read(OUT_SLOTS, periods))
@@ -141,12 +152,18 @@ def standing_alerts(store: Store, run_date: date) -> DataFrame:
 
 
 def stream_missed_out_alerts(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, run_date: date = AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    run_date: date = AS_OF,
+    landing: Landing | None = None,
+    batch_bytes: int | None = BATCH_BYTES,
 ) -> DataFrame:
     """Alert on each IN that no OUT follows within 16 hours, until a late OUT withdraws it.
 
     Returns the `standing_alerts`.
     """
-    tables, store = Tables(spark, data_dir), Store(spark, store_dir)
-    StreamJob(UNANSWERED_INS.name, update_missed_out_alerts).catch_up(tables.landing, store)
+    store = Store(spark, store_dir)
+    stream = Stream(UNANSWERED_INS.name, store, landing or Tables(spark, data_dir).landing, batch_bytes)
+    stream.aggregate(_movements, update_missed_out_alerts)
     return standing_alerts(store, run_date)

@@ -1,43 +1,74 @@
 """A typed archive of punches without repeats."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shiftbook.functions.punch_text import cast_date
-from shiftbook.operators.punches import stage_punches, unusable_reason, validate_punches
+from shiftbook.operators.punches import typed_values, unusable_reason, validate_punches
 from shiftbook.schemas import DATE, INT, PUNCHES, TEXT, TIME, columns
-from shiftbook.sources.store import Store, Table, Update
+from shiftbook.sources.landing import Landing
+from shiftbook.sources.store import Store
 from shiftbook.sources.tables import Tables
-from shiftbook.streaming.runner import StreamJob
+from shiftbook.streaming.runner import BATCH_BYTES, Stream, sink_folder
+
+NAME = "punch_archive"
+
+ARCHIVE = columns(employee_code=TEXT, attendance_date_time=TIME, io_flag=TEXT, attendance_date=DATE)
+QUARANTINE = columns(PUNCHES, reason=TEXT, err_id=INT)
 
-ARCHIVE = Table(
-    "punch_archive",
-    columns(employee_code=TEXT, attendance_date_time=TIME, io_flag=TEXT, attendance_date=DATE),
-    dated_by="attendance_date",
-)
-ARCHIVE_QUARANTINE = Table("archive_quarantine", columns(PUNCHES, reason=TEXT, err_id=INT))
+# One sink holds both, in a folder per ``shelf``, so that a batch adds to both or to neither.
+_SINK = columns(ARCHIVE, unusable=QUARANTINE, shelf=TEXT)
 
+# A batch writes a date with about one task in this many, so that neither one date nor many make it slow.
+_TASKS_PER_WRITER = 16
 
-def update_archive(update: Update, landed: DataFrame, number: int) -> None:
-    """Archive the punches that have arrived for the first time, and quarantine unusable rows.
 
-    The archive is its own memory: a repeat is looked up under its date, however late it comes.
+def shelve_punches(landed: DataFrame) -> DataFrame:
+    """Of a stream, each usable punch the first time that it comes, typed, and every unusable row, raw.
+
+    Spark's state store remembers the punches. An unusable row passes it under its place in its delivery.
     """
-    staged = stage_punches(landed).drop("file_name1")
-    dates = landed.select(cast_date(F.col("attendance_date")).alias("day"))
-    archived = update.read(ARCHIVE, ARCHIVE.periods_of(dates)).withColumn("archived", F.lit(True))
-    sightings = (
-        archived.unionByName(staged, allowMissingColumns=True)
-        .groupBy(staged.columns)
-        .agg(F.count("archived").alias("archived"))
+    is_usable = F.col("reason").isNull()
+    writers = math.ceil(int(landed.sparkSession.conf.get("spark.sql.shuffle.partitions")) / _TASKS_PER_WRITER)
+    return (
+        validate_punches(landed)
+        .withColumn("reason", unusable_reason())
+        .select(
+            *[F.when(is_usable, value).alias(name) for name, value in typed_values().items()],
+            F.when(~is_usable, F.concat_ws("#", F.md5("path"), "row_index")).alias("place"),
+            F.when(~is_usable, F.struct(QUARANTINE.fieldNames())).alias("unusable"),
+            F.when(is_usable, "archive").otherwise("quarantine").alias("shelf"),
+        )
+        .dropDuplicates([*ARCHIVE.fieldNames(), "place"])
+        .repartition("attendance_date", F.pmod(F.hash("attendance_date_time", "place"), F.lit(writers)))
+        .select(_SINK.fieldNames())
     )
-    update.append(ARCHIVE, sightings.where(F.col("archived") == 0))
-    judged = validate_punches(landed).withColumn("reason", unusable_reason())
-    update.append(ARCHIVE_QUARANTINE, judged.where(F.col("reason").isNotNull()))
 
 
-def stream_clean_punches(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def _shelf(store: Store, name: str) -> DataFrame:
+    return store.spark.read.schema(_SINK).parquet(sink_folder(store, NAME).path).where(F.col("shelf") == name)
+
+
+def archived_punches(store: Store) -> DataFrame:
+    """The archive. It is stored by ``attendance_date``, so a filter on that opens only those folders."""
+    return _shelf(store, "archive").select(ARCHIVE.fieldNames())
+
+
+def quarantined_punches(store: Store) -> DataFrame:
+    """The rows that could not be archived, with their ``reason`` and any ``err_id``."""
+    return _shelf(store, "quarantine").select("unusable.*")
+
+
+def stream_clean_punches(
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    landing: Landing | None = None,
+    batch_bytes: int | None = BATCH_BYTES,
+) -> DataFrame:
     """Feed a typed archive without repeats from the stream, and quarantine the unusable rows."""
     store = Store(spark, store_dir)
-    StreamJob(ARCHIVE.name, update_archive).catch_up(Tables(spark, data_dir).landing, store)
-    return store.read(ARCHIVE)
+    stream = Stream(NAME, store, landing or Tables(spark, data_dir).landing, batch_bytes)
+    stream.append(shelve_punches, "shelf", "attendance_date")
+    return archived_punches(store)

@@ -1,131 +1,208 @@
-"""Running a job on the stream of deliveries, one restartable batch at a time.
+"""Structured Streaming over a landing table, for queries that catch up and then end.
 
-A streaming query notes the path of each new delivery in a journal, exactly once, and batches read
-those files where they lie. How far a job has come is published together with each batch's effects.
-Unlike ``foreachBatch``, this never delivers a batch twice and needs no callback port.
+Spark finds the new deliveries, cuts them into batches, and keeps offsets and state in its checkpoint.
+No punch is ever too late, so there is no watermark, and state is kept in RocksDB.
 
-No punch is ever too late, so no watermark could bound a state store. The jobs keep their state in
-tables stored by date instead, and a batch touches only its own dates.
+Parquet has no streaming upsert, and ``foreachBatch`` would open a callback port. So a query ends in
+a file sink or in its state store. Where its result is a table that changes, what Spark has committed
+there is merged into the `Store` after each batch, together with that batch's number.
 """
 
+import time
 from collections.abc import Callable
-from dataclasses import dataclass
-from itertools import accumulate
-from typing import NamedTuple
+from dataclasses import dataclass, replace
+from functools import cached_property, partial
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, Row
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-
-from shiftbook.plans.consuming import blame_batch, record_taken
-from shiftbook.schemas import INT, columns
-from shiftbook.sources.landing import DELIVERY, Landing, Reader, read_deliveries, salvage_deliveries
+from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
+
+from shiftbook.plans.consuming import publish_or_log, set_aside
+from shiftbook.sources.folders import Location
+from shiftbook.sources.inspection import SPOILED, find_damaged, find_unfit
+from shiftbook.sources.landing import Landing
+from shiftbook.sources.settings import with_settings
 from shiftbook.sources.store import Store, Update
 
+Transform = Callable[[DataFrame], DataFrame]
+
 # A backlog is worked off in batches of this many bytes of deliveries, or of one that is larger.
 BATCH_BYTES = 16 << 30
 
-# The first deliveries hold a table's history, often in one file. They are taken in this many batches
-# of whole readers' files, so that consumers see results early and a stop loses less work.
-FIRST_SLICES = 3
-
-_JOURNAL = columns(DELIVERY, intake=INT)
+# Defaults for the queries. A session that has its own values keeps them.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
-
-class Progress(NamedTuple):
-    """How far a job has come. An intake is what one start of its stream found.
-
-    Attributes:
-        batch: the number of the last batch that had rows.
-        intake: the number of the intake that is being worked off, or is to come.
-        deliveries: how many of its deliveries are done, in the order of their arrival.
-        slices: how many slices of the first deliveries are done.
-    """
-
-    batch: int = 0
-    intake: int = 0
-    deliveries: int = 0
-    slices: int = 0
+# How long a staging sink lists its files. A query does not start before its earlier batches are merged.
+_STAGED_FOR = "7d"
 
 
 @dataclass(frozen=True)
-class StreamJob:
-    """What to do with each batch of landed rows.
+class Stream:
+    """One streaming query on the rows of a landing, with its checkpoint under ``streams/<name>`` in a store.
+
+    An unfit or damaged delivery stops its batch before anything is committed. It is then recorded in
+    `SPOILED` with its error, and Spark runs the batch again without it.
 
     Attributes:
-        name: tells the job's journal and progress from those of others in the store.
-        handle: applies the rows of the batch with the given number to an update.
-        batch_bytes: the bound on a batch.
-        log_fault: if given, takes the rows of a batch that failed and the description of its error,
-            after which the batch counts as done. Otherwise the next start tries it again.
-        consumes: whether finished deliveries are recorded as taken, so that the batch jobs leave them out.
+        batch_bytes: Spark's ``maxBytesPerTrigger``. Without it, all that waits is one batch.
+        on_spoiled: takes the `salvage` of such deliveries, in the update that records them.
     """
 
     name: str
-    handle: Callable[[Update, DataFrame, int], None]
-    batch_bytes: float = BATCH_BYTES
-    log_fault: Callable[[Update, DataFrame, str], None] | None = None
-    consumes: bool = False
-
-    def catch_up(self, landing: Landing, store: Store) -> None:
-        """Finish what a stop left over, then apply all that has arrived since, and return."""
-        folder = store.root / "streams" / self.name
-        journal = folder / "journal"
-        progress = Progress(*store.snapshot().progress.get(self.name, ()))
-        if journal.exists():
-            progress = self._work_off(store, journal.path, progress)
-        (
-            landing.arrivals()
-            .withColumn("intake", F.lit(progress.intake))
-            .coalesce(1)
-            .writeStream.partitionBy("intake")
-            .options(checkpointLocation=(folder / "checkpoint").path, retention="7d")
-            .trigger(availableNow=True)
-            .start(journal.make_folder().path, "parquet")
-            .awaitTermination()
-        )
-        self._work_off(store, journal.path, progress)
-
-    def _work_off(self, store: Store, journal: str, progress: Progress) -> Progress:
-        intake = progress.intake
-        noted = store.spark.read.schema(_JOURNAL).parquet(journal).where(F.col("intake") == intake)
-        deliveries = sorted(noted.collect(), key=lambda delivery: (delivery.modified, delivery.path))
-        while deliveries and progress.intake == intake:
-            progress = self._next_batch(store, noted, deliveries[progress.deliveries :], progress)
-        return progress
-
-    def _next_batch(self, store: Store, noted: DataFrame, waiting: list[Row], done: Progress) -> Progress:
-        count = max(1, sum(size <= self.batch_bytes for size in accumulate(row.size for row in waiting)))
-        slices = FIRST_SLICES if done.intake == done.deliveries == 0 else 1
-        if done.slices + 1 < slices:
-            reached = done._replace(slices=done.slices + 1)
-        elif count < len(waiting):
-            reached = done._replace(deliveries=done.deliveries + count, slices=0)
+    store: Store
+    landing: Landing
+    batch_bytes: int | None = BATCH_BYTES
+    on_spoiled: Callable[[Update, DataFrame, DataFrame], None] | None = None
+
+    def append(self, transform: Transform, *partitioned_by: str) -> None:
+        """Catch up on a transformation into the file sink at `sink_folder`."""
+        self._catch_up(transform, lambda rows: self._to_sink(rows, *partitioned_by))
+
+    def aggregate(self, transform: Transform, merge: Callable[[Update, DataFrame], None]) -> None:
+        """Catch up on a grouping that Spark's state store keeps, and ``merge`` the groups that change.
+
+        Each comes with its new values and the number of its ``batch``, once for every batch that changed
+        it. The aggregates must be minima, maxima, counts or sums of whole numbers, whose state is their value.
+        """
+
+        def publish(schema: StructType, last: int) -> None:
+            first = self.store.snapshot().progress.get(self.name, -1) + 1
+            if first <= last:
+                with self.store.update() as update:
+                    merge(update, self._changed_groups(schema, first, last))
+                    update.progress[self.name] = last
+
+        self._catch_up(transform, lambda rows: rows.writeStream.outputMode("update").format("noop"), publish)
+
+    def stage(
+        self,
+        transform: Transform,
+        merge: Callable[[Update, DataFrame], None],
+        log_instead: Callable[[Update, DataFrame, str], None] | None = None,
+    ) -> None:
+        """Catch up on a transformation into a file sink, and ``merge`` the rows of each batch once, in order.
+
+        A batch is known by the time that Spark gave it, kept above all earlier ones if the clock is set back.
+        A batch whose merge fails goes to ``log_instead`` with the error, or else waits for the next start.
+        """
+
+        def merged_until() -> int:
+            return self.store.snapshot().progress.get(self.name, 0)
+
+        def stamped(rows: DataFrame) -> DataFrame:
+            lag = max(0, merged_until() + 1 - time.time_ns() // 10**6)
+            return transform(rows).withColumn("batch", F.unix_millis(F.current_timestamp()) + lag)
+
+        def finish(step: Callable[..., None], rows: DataFrame, batch: int, update: Update, *error: str) -> None:
+            step(update, rows.where(F.col("batch") == batch), *error)
+            update.progress[self.name] = batch
+
+        def publish(schema: StructType, _: int) -> None:
+            staged = self._read_sink(schema).where(F.col("batch") > merged_until())
+            for (batch,) in sorted(staged.select("batch").distinct().collect()):
+                fallback = log_instead and partial(finish, log_instead, staged, batch)
+                publish_or_log(self.store, partial(finish, merge, staged, batch), fallback)
+
+        self._catch_up(stamped, lambda rows: self._to_sink(rows, "batch").options(retention=_STAGED_FOR), publish)
+
+    @cached_property
+    def _spark(self) -> SparkSession:
+        own = self.landing.spark.conf.getAll
+        return with_settings(self.landing.spark, {key: own.get(key, value) for key, value in STATE_SETTINGS.items()})
+
+    @property
+    def _checkpoint(self) -> Location:
+        return self.store.root / "streams" / self.name / "checkpoint"
+
+    @property
+    def _sink(self) -> Location:
+        return sink_folder(self.store, self.name)
+
+    def _to_sink(self, rows: DataFrame, *partitioned_by: str) -> DataStreamWriter:
+        return rows.writeStream.format("parquet").partitionBy(*partitioned_by).option("path", self._sink.path)
+
+    def _read_sink(self, schema: StructType) -> DataFrame:
+        return self.store.spark.read.schema(schema).parquet(self._sink.path)
+
+    def _changed_groups(self, schema: StructType, first: int, last: int) -> DataFrame:
+        """The state's change feed; or all groups, if Spark may have dropped some of those batches by now."""
+        state = self._spark.read.format("statestore")
+        if last - first + 1 < int(self._spark.conf.get("spark.sql.streaming.minBatchesToRetain")):
+            feed = state.options(readChangeFeed=True, changeStartBatchId=first, changeEndBatchId=last)
+            groups = feed.load(self._checkpoint.path)
         else:
-            reached = Progress(done.batch, done.intake + 1)
-
-        paths = [row.path for row in waiting[:count]]
-
-        def landed(read: Reader) -> DataFrame:
-            rows = read(store.spark, paths)
-            return rows if slices == 1 else rows.where(F.pmod(F.hash("file_name1"), F.lit(slices)) == done.slices)
-
-        def finish(update: Update) -> None:
-            update.progress[self.name] = [*reached]
-            if self.consumes and not reached.slices:
-                record_taken(update, noted.where(F.col("path").isin(paths)).withColumn("whole", F.lit(True)))
-
-        try:
-            with store.update() as update:
-                rows = landed(read_deliveries)
-                if not rows.isEmpty():
-                    reached = reached._replace(batch=done.batch + 1)
-                    self.handle(update, rows, reached.batch)
-                finish(update)
-        except Exception as error:
-            if self.log_fault is None:
-                raise
-            description = blame_batch(error)
-            with store.update() as update:
-                self.log_fault(update, landed(salvage_deliveries), description)
-                finish(update)
-        return reached
+            groups = state.option("batchId", last).load(self._checkpoint.path).withColumn("batch_id", F.lit(last))
+        values = schema[len(groups.schema["key"].dataType) :].toNullable()
+        named = groups.withColumn("value", F.col("value").cast(values))
+        return named.select("key.*", "value.*", F.col("batch_id").cast("long").alias("batch"))
+
+    def _catch_up(
+        self,
+        transform: Transform,
+        sink: Callable[[DataFrame], DataStreamWriter],
+        publish: Callable[[StructType, int], None] = lambda schema, batch: None,
+    ) -> None:
+        """Run the query until it has taken all that had landed, and ``publish`` as it commits batches."""
+        folders, published = f"{self.name}_folders", None
+        landing = replace(self.landing, spark=self._spark).unfinished(self.store.snapshot().progress.get(folders, {}))
+        schema = transform(landing.arrivals(self.batch_bytes)).schema
+
+        def follow() -> None:
+            nonlocal published
+            committed = max(map(int, (self._checkpoint / "commits").names()), default=None)
+            if committed != published:
+                publish(schema, committed)
+                published = committed
+
+        while True:
+            follow()
+            writer = sink(transform(landing.arrivals(self.batch_bytes, self._spoiled_paths())))
+            query = writer.option("checkpointLocation", self._checkpoint.path).trigger(availableNow=True).start()
+            try:
+                while not query.awaitTermination(1):
+                    follow()
+                break
+            except StreamingQueryException as error:
+                if not self._set_aside(landing, error):
+                    raise
+            finally:
+                query.stop()
+        follow()
+        if landing.stamps:
+            with self.store.update() as update:
+                update.progress[folders] = landing.stamps
+
+    def _spoiled_paths(self) -> list[str]:
+        if not (tables := self.store.snapshot()).has(SPOILED):
+            return []
+        return [path for (path,) in tables.read(SPOILED).where(F.col("consumer") == self.name).select("path").collect()]
+
+    def _set_aside(self, landing: Landing, error: StreamingQueryException) -> bool:
+        """Inspect the delivery that an error names and those behind it, and say whether any is spoiled."""
+        message, listed = F.lit(unquote(str(error).partition("\n")[0])), landing.deliveries()
+        is_named = message.contains(F.substring_index("path", ":", -1))
+        since = listed.where(is_named).agg(F.min("modified")).first()[0]
+        later = listed.where(F.col("modified") >= F.lit(since)).select("path")
+        paths = {path for (path,) in later.collect()} - set(self._spoiled_paths())
+        spoiled = find_unfit(landing.spark, sorted(paths), landing.schema)
+        spoiled += find_damaged(landing.spark, sorted(paths - {each.path for each in spoiled}), landing.schema)
+        if spoiled:
+            with self.store.update() as update:
+                salvaged = set_aside(update, landing, spoiled, self.name)
+                if self.on_spoiled:
+                    self.on_spoiled(update, *salvaged)
+        return bool(spoiled)
+
+
+def sink_folder(store: Store, name: str) -> Location:
+    """Where the `Stream` of that name keeps the files that it has written."""
+    return store.root / "streams" / name / "sink"

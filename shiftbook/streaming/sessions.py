@@ -1,15 +1,19 @@
 """Work sessions: an employee's punches, grouped by the pauses between them."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shiftbook.functions.clock import HOUR
+from shiftbook.functions.clock import HOUR, slot_number, slot_start
 from shiftbook.operators.punches import stage_punches
-from shiftbook.operators.sequences import join_pieces, session_pieces
+from shiftbook.operators.sequences import join_pieces
 from shiftbook.schemas import BOOLEAN, DATE, LONG, TEXT, TIME, columns
+from shiftbook.sources.landing import Landing
 from shiftbook.sources.store import UNDATED, Store, Table, Update
 from shiftbook.sources.tables import Tables
-from shiftbook.streaming.runner import StreamJob
+from shiftbook.streaming.runner import BATCH_BYTES, Stream
+from shiftbook.streaming.totals import MAX_VERSIONS, latest_versions
 
 # A longer pause starts a new session.
 SESSION_GAP = 10 * HOUR
@@ -33,15 +37,40 @@ WORK_SESSIONS = Table(
     grain="week",
 )
 
+# How many punches of each slot the stored sessions count, as of each batch that changed it.
+COUNTED_SLOTS = Table(
+    "counted_slots", columns(employee_code=TEXT, slot=TIME, punches=LONG, batch=LONG), dated_by="slot", grain="week"
+)
+
+_SLOT = ["employee_code", "slot"]
+
 # The columns of a stored session, and their names as a piece of a longer one.
 _AS_PIECE = {"session_start": "first_time", "session_end": "last_time", "punch_count": "events"}
 _AS_SESSION = {piece: session for session, piece in _AS_PIECE.items()}
 
 
-def update_work_sessions(update: Update, landed: DataFrame, number: int) -> None:
-    """Replace the sessions that the arrived punches extend or join, and add those they start."""
-    employee = ["employee_code"]
-    arrived = update.hold(session_pieces(stage_punches(landed), employee, "attendance_date_time", SESSION_GAP))
+def _slots(landed: DataFrame) -> DataFrame:
+    """A slot is as long as the gap, so its punches all belong to one session."""
+    time = F.col("attendance_date_time")
+    slotted = stage_punches(landed).withColumn("slot", slot_start(slot_number(time, SESSION_GAP), SESSION_GAP))
+    bounds = F.min(time).alias("first_time"), F.max(time).alias("last_time")
+    return slotted.groupBy(_SLOT).agg(*bounds, F.count("*").alias("punches"))
+
+
+def _uncounted(update: Update, slots: DataFrame) -> DataFrame:
+    """Changed slots as pieces of sessions, whose ``events`` are the punches that no session counts yet."""
+    slots = update.hold(latest_versions(slots, _SLOT))
+    counted = update.read(COUNTED_SLOTS, COUNTED_SLOTS.periods_of(slots.select(F.col("slot").cast(DATE))))
+    earlier = counted.groupBy(_SLOT).agg(F.max("punches").alias("counted"))
+    update.append(COUNTED_SLOTS, slots)
+    update.compact(COUNTED_SLOTS, MAX_VERSIONS, partial(latest_versions, keys=_SLOT))
+    events = (F.col("punches") - F.zeroifnull("counted")).alias("events")
+    return slots.join(earlier, _SLOT, "left").select("employee_code", "first_time", "last_time", events)
+
+
+def update_work_sessions(update: Update, slots: DataFrame) -> None:
+    """Replace the sessions that some changed slots extend or join, and add those they start."""
+    employee, arrived = ["employee_code"], _uncounted(update, slots)
     dates = arrived.select(F.explode(F.array("first_time", "last_time").cast("array<date>")))
     periods = {UNDATED, *WORK_SESSIONS.periods_of(dates, FILED_DAYS + 1, days_after=1)}
     stored = update.read(WORK_SESSIONS, periods).withColumnsRenamed(_AS_PIECE)
@@ -56,8 +85,15 @@ def update_work_sessions(update: Update, landed: DataFrame, number: int) -> None
     update.replace(WORK_SESSIONS, sessions, periods)
 
 
-def stream_work_sessions(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def stream_work_sessions(
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    landing: Landing | None = None,
+    batch_bytes: int | None = BATCH_BYTES,
+) -> DataFrame:
     """Group punches into sessions by inactivity, so that a night needs no roster or flag."""
     store = Store(spark, store_dir)
-    StreamJob(WORK_SESSIONS.name, update_work_sessions).catch_up(Tables(spark, data_dir).landing, store)
+    stream = Stream(WORK_SESSIONS.name, store, landing or Tables(spark, data_dir).landing, batch_bytes)
+    stream.aggregate(_slots, update_work_sessions)
     return store.read(WORK_SESSIONS).drop("filed_on")

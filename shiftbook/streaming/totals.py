@@ -1,161 +1,172 @@
-"""Running aggregates: each batch appends its own partial sums, and a reader folds them.
+"""Running aggregates in Spark's state store.
 
-Every row names the last ``batch`` that touched it, so a consumer picks up the changes since its
-last visit with a filter.
+The rows that a batch changes are appended to a table with their new values and that ``batch``. So a
+consumer picks up the changes since its last visit with a filter, and `current_rows` gives the whole.
 """
 
-from collections.abc import Callable
 from datetime import date
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shiftbook.config import AS_OF
 from shiftbook.functions import rules
 from shiftbook.functions.clock import HOUR, MINUTE, elapsed, slot_number, slot_start
-from shiftbook.operators.assignments import join_assignment
+from shiftbook.operators.assignments import service_spans
+from shiftbook.operators.joins import join_in_force
 from shiftbook.operators.punches import stage_punches
-from shiftbook.schemas import DATE, EMPLOYEE_DAY, INT, LONG, TEXT, TIME, columns
+from shiftbook.schemas import BOOLEAN, DATE, EMPLOYEE_DAY, INT, LONG, TEXT, TIME, columns
+from shiftbook.sources.landing import Landing
 from shiftbook.sources.store import Store, Table, Update
 from shiftbook.sources.tables import Tables
-from shiftbook.streaming.runner import StreamJob
+from shiftbook.streaming.runner import BATCH_BYTES, Stream
 
 WINDOW_LENGTH = HOUR
 WINDOW_SLIDE = 15 * MINUTE
 
-# A period that has gathered the partial sums of more batches than this is stored folded.
-MAX_PARTIALS = 16
+# A period that has gathered the changes of more batches than this keeps only its current rows.
+MAX_VERSIONS = 16
+
+# The punches of one badge meet its assignments in this many tasks.
+_SALTS = 16
 
 LIVE_DAYS = Table(
     "live_days",
-    columns(employee_code=TEXT, attendance_date=DATE, first_in=TIME, last_out=TIME, punch_count=LONG, batch=INT),
+    columns(
+        employee_code=TEXT,
+        attendance_date=DATE,
+        first_in=TIME,
+        last_out=TIME,
+        punch_count=LONG,
+        worked_minutes=INT,
+        exception_status=TEXT,
+        batch=LONG,
+    ),
     dated_by="attendance_date",
     grain="week",
 )
 PRESENCE_BOARD = Table(
     "presence_board",
-    columns(employee_code=TEXT, last_in=TIME, last_out=TIME, last_file=TEXT, batch=INT),
+    columns(employee_code=TEXT, clocked_in=BOOLEAN, last_in=TIME, last_out=TIME, last_file=TEXT, batch=LONG),
 )
 PUNCH_VOLUME = Table(
     "punch_volume",
-    columns(master_ou=LONG, window_start=TIME, swipes=LONG, in_swipes=LONG, out_swipes=LONG, batch=INT),
+    columns(master_ou=LONG, window_start=TIME, swipes=LONG, in_swipes=LONG, out_swipes=LONG, batch=LONG),
     dated_by="window_start",
     grain="month",
 )
 
+_KEYS = {LIVE_DAYS: EMPLOYEE_DAY, PRESENCE_BOARD: ["employee_code"], PUNCH_VOLUME: ["master_ou", "window_start"]}
 
-def _add_partials(update: Update, table: Table, rows: DataFrame, fold: Callable[[DataFrame], DataFrame]) -> None:
-    """Append a batch's folded rows. Stored rows are read only in periods that have too many partials."""
-    update.append(table, fold(rows))
-    update.compact(table, MAX_PARTIALS, fold)
 
+def latest_versions(changes: DataFrame, keys: list[str]) -> DataFrame:
+    """Per key, the row of the last ``batch`` that changed it."""
+    place = F.row_number().over(Window.partitionBy(keys).orderBy(F.desc("batch")))
+    return changes.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")
 
-def fold_days(partials: DataFrame) -> DataFrame:
-    """One row per employee and date of `LIVE_DAYS`, with its worked minutes and its status."""
-    time_in, time_out = F.min("first_in"), F.max("last_out")
-    return partials.groupBy(EMPLOYEE_DAY).agg(
-        time_in.alias("first_in"),
-        time_out.alias("last_out"),
-        F.sum("punch_count").alias("punch_count"),
-        rules.worked_minutes(time_in, time_out).cast("int").alias("worked_minutes"),
-        rules.punch_status(time_in, time_out).alias("exception_status"),
-        F.max("batch").alias("batch"),
-    )
+
+def current_rows(store: Store, table: Table) -> DataFrame:
+    """`LIVE_DAYS`, `PRESENCE_BOARD` or `PUNCH_VOLUME` as it stands."""
+    return latest_versions(store.read(table), _KEYS[table])
 
 
-def update_live_days(update: Update, landed: DataFrame, number: int) -> None:
-    """Add the bounds and counts of the employee-days in a batch."""
+def _add_versions(update: Update, changes: DataFrame, table: Table) -> None:
+    update.append(table, changes)
+    update.compact(table, MAX_VERSIONS, partial(latest_versions, keys=_KEYS[table]))
+
+
+def _day_bounds(landed: DataFrame) -> DataFrame:
     time = F.col("attendance_date_time")
-    single = {"first_in": time, "last_out": time, "punch_count": F.lit(1), "batch": F.lit(number)}
-    _add_partials(update, LIVE_DAYS, stage_punches(landed).withColumns(single), fold_days)
+    bounds = F.min(time).alias("first_in"), F.max(time).alias("last_out")
+    return stage_punches(landed).groupBy(EMPLOYEE_DAY).agg(*bounds, F.count("*").alias("punch_count"))
+
 
+def _publish_days(update: Update, changes: DataFrame) -> None:
+    times = F.col("first_in"), F.col("last_out")
+    measures = {"worked_minutes": rules.worked_minutes(*times), "exception_status": rules.punch_status(*times)}
+    _add_versions(update, changes.withColumns(measures), LIVE_DAYS)
 
-def stream_first_in_last_out(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+
+def stream_first_in_last_out(
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    landing: Landing | None = None,
+    batch_bytes: int | None = BATCH_BYTES,
+) -> DataFrame:
     """Keep each employee-day's first in, last out and worked minutes current as punches come in."""
     store = Store(spark, store_dir)
-    StreamJob(LIVE_DAYS.name, update_live_days).catch_up(Tables(spark, data_dir).landing, store)
-    return fold_days(store.read(LIVE_DAYS)).drop("batch")
-
-
-def fold_board(partials: DataFrame) -> DataFrame:
-    """One row per employee of `PRESENCE_BOARD`, by the time of the punches and not of their arrival."""
-    last_in, last_out, file = F.max("last_in"), F.max("last_out"), F.col("last_file")
-    latest_then_lowest = F.struct(-elapsed(F.greatest("last_in", "last_out")), file.isNull(), file)
-    return partials.groupBy("employee_code").agg(
-        last_in.eqNullSafe(F.greatest(last_in, last_out)).alias("clocked_in"),
-        last_in.alias("last_in"),
-        last_out.alias("last_out"),
-        F.min(latest_then_lowest)["last_file"].alias("last_file"),
-        F.max("batch").alias("batch"),
-    )
+    stream = Stream(LIVE_DAYS.name, store, landing or Tables(spark, data_dir).landing, batch_bytes)
+    stream.aggregate(_day_bounds, _publish_days)
+    return current_rows(store, LIVE_DAYS).drop("batch")
 
 
-def update_presence_board(update: Update, landed: DataFrame, number: int, run_date: date) -> None:
-    """Add each employee's latest movements in a batch.
-
-    Punches dated after the run date come from wrong clocks, and would freeze an employee's line.
-    """
-    flag, time = F.col("io_flag"), F.col("attendance_date_time")
-    movements = (
+def _latest_movements(landed: DataFrame, run_date: date) -> DataFrame:
+    """Punches dated after the run date come from wrong clocks, and would freeze an employee's line."""
+    flag, time, file = F.col("io_flag"), F.col("attendance_date_time"), F.col("file_name1")
+    latest_then_lowest = F.struct((-elapsed(time)).alias("age"), file.isNull().alias("unnamed"), file)
+    return (
         stage_punches(landed)
         .where(flag.isin(rules.IN, rules.OUT) & (F.col("attendance_date") <= F.lit(run_date)))
-        .select(
-            "employee_code",
-            F.when(flag == rules.IN, time).alias("last_in"),
-            F.when(flag == rules.OUT, time).alias("last_out"),
-            F.col("file_name1").alias("last_file"),
-            F.lit(number).alias("batch"),
+        .groupBy("employee_code")
+        .agg(
+            F.max(F.when(flag == rules.IN, time)).alias("last_in"),
+            F.max(F.when(flag == rules.OUT, time)).alias("last_out"),
+            F.min(latest_then_lowest).alias("latest"),
         )
     )
-    _add_partials(update, PRESENCE_BOARD, movements, fold_board)
 
 
-def stream_presence_board(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, run_date: date = AS_OF
-) -> DataFrame:
-    """Keep a board of who is clocked in or out, and since when."""
-    store, handle = Store(spark, store_dir), partial(update_presence_board, run_date=run_date)
-    StreamJob(PRESENCE_BOARD.name, handle).catch_up(Tables(spark, data_dir).landing, store)
-    return fold_board(store.read(PRESENCE_BOARD)).drop("batch")
-
-
-def _swipe_sums() -> list[Column]:
-    return [F.sum(name).alias(name) for name in ("swipes", "in_swipes", "out_swipes")]
-
-
-def fold_volume(partials: DataFrame) -> DataFrame:
-    """One row per unit and window of `PUNCH_VOLUME`."""
-    return partials.groupBy("master_ou", "window_start").agg(*_swipe_sums(), F.max("batch").alias("batch"))
-
+def _publish_board(update: Update, changes: DataFrame) -> None:
+    clocked_in = F.col("last_in").eqNullSafe(F.greatest("last_in", "last_out"))
+    lines = changes.withColumns({"clocked_in": clocked_in, "last_file": F.col("latest.file_name1")})
+    _add_versions(update, lines, PRESENCE_BOARD)
 
-def update_punch_volume(update: Update, landed: DataFrame, number: int, assignments: DataFrame) -> None:
-    """Add the punches of a batch to the sliding windows of their units.
 
-    Swipes are counted per quarter of an hour first; only those counts are repeated per window.
-    """
-    quarter, flag = F.col("quarter"), F.col("io_flag")
-    first_quarters = F.sequence(quarter - (WINDOW_LENGTH // WINDOW_SLIDE - 1), quarter)
-    arrived = (
-        stage_punches(landed)
-        .groupBy(*EMPLOYEE_DAY, slot_number(F.col("attendance_date_time"), WINDOW_SLIDE).alias("quarter"))
+def stream_presence_board(
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    run_date: date = AS_OF,
+    landing: Landing | None = None,
+    batch_bytes: int | None = BATCH_BYTES,
+) -> DataFrame:
+    """Keep a board of who is clocked in or out, and since when. Punch time decides, never arrival."""
+    store = Store(spark, store_dir)
+    stream = Stream(PRESENCE_BOARD.name, store, landing or Tables(spark, data_dir).landing, batch_bytes)
+    stream.aggregate(partial(_latest_movements, run_date=run_date), _publish_board)
+    return current_rows(store, PRESENCE_BOARD).drop("batch")
+
+
+def _window_counts(landed: DataFrame, assignments: DataFrame) -> DataFrame:
+    """Adaptive execution does not reach a query with state, so the join is salted against a shared badge."""
+    quarter, flag = slot_number(F.col("attendance_date_time"), WINDOW_SLIDE), F.col("io_flag")
+    punches = stage_punches(landed).withColumn("salt", F.pmod(F.hash("attendance_date_time"), F.lit(_SALTS)))
+    spans = service_spans(assignments).withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
+    return (
+        join_in_force(punches, spans, ["employee_code", "salt"])
+        .withColumn("quarter", F.explode(F.sequence(quarter - (WINDOW_LENGTH // WINDOW_SLIDE - 1), quarter)))
+        .withColumn("window_start", slot_start(F.col("quarter"), WINDOW_SLIDE))
+        .groupBy(_KEYS[PUNCH_VOLUME])
         .agg(
             F.count("*").alias("swipes"),
             F.count_if(flag == rules.IN).alias("in_swipes"),
             F.count_if(flag == rules.OUT).alias("out_swipes"),
         )
-        .transform(join_assignment, assignments)
-        .groupBy("master_ou", "quarter")
-        .agg(*_swipe_sums())
-        .withColumn("quarter", F.explode(first_quarters))
-        .withColumns({"window_start": slot_start(quarter, WINDOW_SLIDE), "batch": F.lit(number)})
     )
-    _add_partials(update, PUNCH_VOLUME, arrived, fold_volume)
 
 
-def stream_punch_volume(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def stream_punch_volume(
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    landing: Landing | None = None,
+    batch_bytes: int | None = BATCH_BYTES,
+) -> DataFrame:
     """Count swipes per unit in one-hour windows of punch time that start every quarter hour."""
     tables, store = Tables(spark, data_dir), Store(spark, store_dir)
-    handle = partial(update_punch_volume, assignments=tables.assignments)
-    StreamJob(PUNCH_VOLUME.name, handle).catch_up(tables.landing, store)
-    return fold_volume(store.read(PUNCH_VOLUME)).drop("batch")
+    stream = Stream(PUNCH_VOLUME.name, store, landing or tables.landing, batch_bytes)
+    counts = partial(_window_counts, assignments=tables.assignments)
+    stream.aggregate(counts, partial(_add_versions, table=PUNCH_VOLUME))
+    return current_rows(store, PUNCH_VOLUME).drop("batch")

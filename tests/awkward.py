@@ -5,6 +5,7 @@ so that rows collide often.
 """
 
 import random
+from collections import defaultdict
 from datetime import date, datetime, time, timedelta
 from decimal import Decimal
 
@@ -116,6 +117,14 @@ def _arrivals_in_a_chain():
     ]
 
 
+def _sound_exports(punches):
+    """A file per employee, so that no day depends on the order of files. Each comes under two names."""
+    lines = defaultdict(list)
+    for *values, _ in punches[:300]:
+        lines[(values[0] or "").rstrip(" ")].append(",".join(value or "" for value in values))
+    return [(f"{name} {employee}", "\n".join(own)) for employee, own in lines.items() for name in ("sent", "resent")]
+
+
 def awkward_tables(seed):
     """The rows of every input table, by table name."""
     dice = _Dice(seed)
@@ -139,7 +148,8 @@ def awkward_tables(seed):
         + [
             (f"export-{number}", mark + line_end.join(dice.sample(CSV_LINES, 12)))
             for number, (mark, line_end) in enumerate([("", "\n"), ("\ufeff", "\r\n")] * 3)
-        ],
+        ]
+        + _sound_exports(punches),
         "assignments": dice.repeated(
             [
                 (dice.pick(UNITS, 0.15), dice.pick(EMPLOYEES), dice.pick(["A", "A", "A ", "P", "a"]))

@@ -43,15 +43,32 @@ SHIFTS = [
 _serial = count(1)
 
 
-def add_rows(folder, table, rows):
+def add_rows(folder, table, rows, name="part", alter=lambda content: content, **options):
     """Add a file of rows, given as tuples or as dicts without their nulls, to a table; returns its path."""
     names = SCHEMAS[table].fieldNames()
     records = [row if isinstance(row, dict) else dict(zip(names, row, strict=True)) for row in rows]
-    target = Path(folder) / f"{table}.parquet"
-    target.mkdir(exist_ok=True)
-    content = pa.Table.from_pylist(records, to_arrow_schema(SCHEMAS[table]))
-    path = target / f"part-{next(_serial)}.parquet"
-    pq.write_table(content, path)
+    path = Path(folder) / f"{table}.parquet" / f"{name}-{next(_serial)}.parquet"
+    path.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(alter(pa.Table.from_pylist(records, to_arrow_schema(SCHEMAS[table]))), path, **options)
+    return path
+
+
+def renaming(column):
+    """Makes the content of a file unfit: a column goes by another name."""
+    return lambda content: content.rename_columns({column: "another_name"})
+
+
+def retyping(column, kind=pa.int32()):
+    """Makes the content of a file unfit: a column holds sevens of another type."""
+    return lambda content: content.drop_columns(column).append_column(column, pa.array(["7"] * len(content)).cast(kind))
+
+
+def damage(path, row_group=0, offset=0):
+    """Overwrite a few bytes of a row group's first column with bytes that are made up for the test."""
+    chunk = pq.read_metadata(path).row_group(row_group).column(0)
+    with open(path, "r+b") as file:
+        file.seek((chunk.dictionary_page_offset or chunk.data_page_offset) + offset)
+        file.write(b"\xff" * 4)
     return path
 
 

@@ -10,11 +10,10 @@ from shiftbook.catalog import entry_points
 from shiftbook.config import Run
 from shiftbook.plans import consuming
 from shiftbook.plans.batch import LEDGER, settle
-from shiftbook.plans.quarantine import reprocess_failures
 from shiftbook.plans.resume import resume_pending_files
 from shiftbook.plans.steps import pending_punches
 from shiftbook.plans.timesheet_job import process_punch_batch, reject_failed_batches
-from shiftbook.sources.store import Store
+from shiftbook.sources.store import Store, Update
 from shiftbook.sources.tables import FAILURES, TIMESHEET, Tables
 from tests.builders import add_rows, bag, punch, rows_of, staffed, stored, write_tables
 
@@ -70,7 +69,8 @@ def test_the_logs_stay_in_few_folders_and_earlier_months_are_left_alone(spark, t
 
     def reject_a_file(run):
         add_rows(folder, "punches", [punch("A", "made up")])
-        consuming.run_on_batch(store, Tables(spark, folder).landing, run, lambda *taken: settle(*taken, run))
+        landing = Tables(spark, folder).landing
+        consuming.run_on_batch(store, landing, run, lambda update, got: settle(update, got.landed, got.files, run))
         return store.snapshot()
 
     run_dates = [date(2024, 4, 30), date(2024, 5, 1), date(2024, 5, 2)]
@@ -117,19 +117,34 @@ def test_a_fault_logs_the_batch_with_its_cause_and_consumes_it(spark, tables, st
     assert rows_of(store.read(LEDGER).where("outcome = 'failed'"), "file_name1", "err_id") == errors
     description = store.read(FAILURES).where("err_id = 90").first().err_desc
     assert "[FAILED_READ_FILE" in description and f"{roster} is not a Parquet file" in description
-    assert name == "stream_timesheet" or pending_punches(spark, folder, store_dir).isEmpty()
+    assert pending_punches(spark, folder, store_dir).isEmpty()
     assert bag(store.read(TIMESHEET)) == bag(Tables(spark, folder).timesheet)
 
 
-def test_a_corrupt_delivery_is_logged_and_blocks_nothing(spark, tables, store_dir, caplog):
+def test_a_corrupt_delivery_is_logged_and_blocks_nothing(spark, tables, store_dir):
     folder = tables(punches=[punch("A", "18:00")], timesheet=[stored("A", "09:00", None)], **staffed("A"))
     add_rows(folder, "punches", [])
     broken = add_rows(folder, "punches", [punch("A", "19:00")])
     corrupt(broken)
     reject_failed_batches(spark, folder, store_dir)
-    caplog.clear()
 
-    log = reject_failed_batches(spark, folder, store_dir)
-    assert rows_of(log, "empcode", "file_name1", "err_id") == [(None, f"file:{broken}", 90), ("A", "a.csv", 90)]
-    assert all("[FAILED_READ_FILE" in text and "is not a Parquet file" in text for (text,) in bag(log, "err_desc"))
-    assert rows_of(reprocess_failures(spark, folder, store_dir), "regular_hours") == [(540,)]
+    [entry] = reject_failed_batches(spark, folder, store_dir).collect()
+    assert (entry.empcode, entry.file_name1, entry.err_id) == (None, f"file:{broken}", 90)
+    assert entry.err_desc.startswith("all rows are unreadable")
+    assert "[FAILED_READ_FILE" in entry.err_desc and "is not a Parquet file" in entry.err_desc
+    assert rows_of(process_punch_batch(spark, folder, store_dir), "regular_hours") == [(540,)]
+
+
+@pytest.mark.parametrize("name", ["process_punch_batch", "stream_timesheet"])
+def test_a_publish_that_fails_once_leaves_sound_punches_waiting(spark, tables, store_dir, monkeypatch, name):
+    folder, publish = tables(punches=[punch("A", "09:00")], **staffed("A")), Update.publish
+
+    def fail_once(update):
+        monkeypatch.setattr(Update, "publish", publish)
+        raise OSError("stopped")
+
+    monkeypatch.setattr(Update, "publish", fail_once)
+    with pytest.raises(OSError, match="stopped"):
+        entry_points()[name](spark, folder, store_dir)
+    assert Store(spark, store_dir).snapshot().version == 0
+    assert pending_punches(spark, folder, store_dir).count() == 1

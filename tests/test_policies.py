@@ -178,6 +178,15 @@ def test_only_people_without_any_trace_are_seeded_as_absent(spark, tables):
     ]
 
 
+def test_a_run_seeds_only_the_dates_that_no_earlier_run_has_closed(spark, tables, store_dir):
+    folder, policy = tables(**nights("GEN", "GEN", "GEN")), Policy(seed_absences=True)
+    for run_date in (NEXT, THIRD):
+        add_rows(folder, "punches", [punch("nobody", "09:00")])
+        timesheet = process_punch_batch(spark, folder, store_dir, run_date, policy)
+        add_rows(folder, "roster", [rostered("A", day=DAY - timedelta(1))])
+    assert rows_of(timesheet, "tmsht_date", "createddate") == [(DAY, NEXT), (NEXT, THIRD)]
+
+
 @pytest.mark.parametrize("option", [option.name for option in fields(Policy)])
 def test_each_option_agrees_with_the_plain_job(spark, awkward_dir, option):
     policy = Policy(**{option: True})

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from shiftbook.catalog import entry_points
 from shiftbook.operators.days import measure_days
+from shiftbook.operators.joins import KeyFilter
 from shiftbook.operators.punches import stage_punches
-from shiftbook.plans import steps
+from shiftbook.plans import batch, steps
 from shiftbook.plans.recompute import find_corrections
 from shiftbook.plans.replay import file_visits, keep_stale_lateness
 from shiftbook.plans.timesheet_job import process_punch_batch
@@ -17,8 +18,9 @@ from shiftbook.reports.blind_spots import suggest_outs
 from shiftbook.reports.buddy_punching import find_buddy_pairs
 from shiftbook.reports.timesheet_audit import timesheet_integrity_audit
 from shiftbook.sources.folders import materialise
+from shiftbook.sources.store import Update
 from shiftbook.sources.tables import Tables
-from tests.builders import DAY, add_rows, punch, rows_of, staffed, stored, write_tables
+from tests.builders import DAY, add_rows, bag, punch, rows_of, staffed, stored, write_tables
 
 # Makes a few thousand rows behave like tables that are too large to broadcast.
 AS_IF_LARGE = {
@@ -84,6 +86,34 @@ def test_a_good_batch_is_scanned_once_and_reduced_before_any_shuffle(spark, hot_
     assert_pruned(next(plan for plan in plans if "roster.parquet" in plan))
 
 
+def test_a_key_filter_passes_all_its_keys_and_hardly_any_other(spark):
+    keys, rows = KeyFilter(spark.range(0, 200_000, 4), F.col("id")), spark.range(200_000)
+    assert keys.passing(rows).where("id % 4 = 0").count() == 50_000
+    assert 200_000 - keys.failing(rows).count() == keys.passing(rows).count() < 50_010
+
+
+def test_a_small_batch_measures_only_its_own_staff_in_few_jobs(spark, tables, store_dir, settings, monkeypatch):
+    staff = [f"E{number}" for number in range(3000)]
+    history = [stored(f"{name} ", "09:00", None) for name in staff]
+    folder = tables(punches=[punch("E99", "10:00")], timesheet=history, **staffed(*staff))
+    process_punch_batch(spark, folder, store_dir)
+    add_rows(folder, "punches", [punch(name, "18:00") for name in staff[:10]])
+
+    # Without adaptive execution, a job is an action or a broadcast.
+    settings({**AS_IF_LARGE, "spark.sql.adaptive.enabled": "false"})
+    measured, context = [], spark.sparkContext
+    monkeypatch.setattr(batch, "measure_days", lambda *inputs: measured.append(inputs) or measure_days(*inputs))
+    monkeypatch.setattr(Update, "hold", lambda update, rows: materialise(rows))
+    context.setJobGroup(store_dir, "a small batch")
+    timesheet = process_punch_batch(spark, folder, store_dir)
+    context.setLocalProperty("spark.jobGroup.id", None)
+
+    assert len(context.statusTracker().getJobIdsForGroup(store_dir)) == 15
+    [(_, prior, masters, *_)] = measured
+    assert [rows.count() for rows in (prior, masters.roster, masters.assignments)] == [10, 10, 10]
+    assert bag(timesheet, "regular_hours") == {(540,): 10, (60,): 1, (None,): 2989}
+
+
 @pytest.mark.parametrize(
     ("name", "shuffles"), [("in_out_intervals", 2), ("net_time_and_breaks", 5), ("peak_presence", 9)]
 )

@@ -11,7 +11,7 @@ from shiftbook import schemas
 from shiftbook.sources.folders import CHECKPOINT_SETTING, materialise, scratch_folder
 from shiftbook.sources.parquet import SchemaMismatch, read_table
 from shiftbook.sources.store import UNDATED, Store, Table
-from tests.builders import rows_of
+from tests.builders import add_rows, renaming, retyping, rostered, rows_of, stored
 
 NOTES = Table("notes", schemas.columns(text=schemas.TEXT, day=schemas.DATE), dated_by="day")
 MONDAY, TUESDAY = date(2024, 3, 4), date(2024, 3, 5)
@@ -44,6 +44,33 @@ def test_a_table_with_a_missing_or_mistyped_column_is_refused(spark, tmp_path, s
         read_table(spark, path, schemas.HOLIDAYS)
 
 
+@pytest.mark.parametrize("name", ["a-first", "z-last"])
+@pytest.mark.parametrize(("alter", "fault"), [(renaming("shift_code"), "missing"), (retyping("shift_code"), "int")])
+def test_one_unfit_file_among_many_is_refused_by_name(spark, tmp_path, name, alter, fault):
+    for _ in range(20):
+        add_rows(tmp_path, "roster", [rostered("A", None)])
+    unfit = add_rows(tmp_path, "roster", [rostered("A")], name, alter)
+    with pytest.raises(SchemaMismatch, match=f"{unfit}: shift_code should be string but is {fault}"):
+        read_table(spark, f"{tmp_path}/roster.parquet", schemas.ROSTER)
+
+
+def test_a_timestamp_that_one_file_lacks_is_never_read_as_null(spark, tmp_path):
+    add_rows(tmp_path, "timesheet", [stored("A", None, None)])
+    unfit = add_rows(tmp_path, "timesheet", [stored("B", "09:00", None)], alter=renaming("tmsht_from_date"))
+    with pytest.raises(PySparkException, match=f"{unfit}: tmsht_from_date should be timestamp_ntz but is missing"):
+        read_table(spark, f"{tmp_path}/timesheet.parquet", schemas.TIMESHEET).collect()
+
+
+def test_extra_columns_and_partition_folders_do_no_harm(spark, tmp_path):
+    def with_extra(value):
+        return lambda content: content.drop_columns("schedule_date").append_column("extra", [[value]])
+
+    for day, value in ((MONDAY, 1), (TUESDAY, "one")):
+        add_rows(tmp_path, "roster", [rostered("A")], f"schedule_date={day}/part", with_extra(value))
+    roster = read_table(spark, f"{tmp_path}/roster.parquet", schemas.ROSTER)
+    assert rows_of(roster) == [rostered("A", day=MONDAY), rostered("A", day=TUESDAY)]
+
+
 def test_an_empty_folder_is_an_empty_table_but_a_missing_one_is_an_error(spark, tmp_path):
     assert read_table(spark, str(tmp_path), schemas.PUNCHES).isEmpty()
     with pytest.raises(PySparkException, match="PATH_NOT_FOUND"):

@@ -2,24 +2,47 @@
 
 import os
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 
 from shiftbook.catalog import entry_points
 from shiftbook.plans.batch import LEDGER
-from shiftbook.plans.loading import load_punch_exports
+from shiftbook.plans.loading import BAD_LINES, load_punch_exports
 from shiftbook.plans.steps import pending_punches
+from shiftbook.plans.timesheet_job import reject_failed_batches
+from shiftbook.sources import landing
+from shiftbook.sources.inspection import SPOILED
 from shiftbook.sources.store import Store, Update
-from shiftbook.sources.tables import FAILURES, Tables
+from shiftbook.sources.tables import FAILURES
 from shiftbook.streaming import totals
 from shiftbook.streaming.alerts import stream_late_arrivals, stream_missed_out_alerts
-from shiftbook.streaming.archive import ARCHIVE_QUARANTINE, stream_clean_punches
-from shiftbook.streaming.runner import StreamJob
+from shiftbook.streaming.archive import quarantined_punches, stream_clean_punches
+from shiftbook.streaming.exports import stream_exports_to_timesheet
 from shiftbook.streaming.sessions import stream_work_sessions
 from shiftbook.streaming.timesheet import stream_timesheet
-from shiftbook.streaming.totals import LIVE_DAYS, fold_days, stream_first_in_last_out, stream_presence_board
+from shiftbook.streaming.totals import (
+    LIVE_DAYS,
+    current_rows,
+    stream_first_in_last_out,
+    stream_presence_board,
+    stream_punch_volume,
+)
 from tests.awkward import awkward_tables
-from tests.builders import DAY, add_rows, at, bag, punch, rows_of, run_statement, staffed
+from tests.builders import (
+    DAY,
+    add_rows,
+    assigned,
+    at,
+    bag,
+    damage,
+    punch,
+    renaming,
+    retyping,
+    rows_of,
+    run_statement,
+    staffed,
+)
 
 # `DAY` is a Monday, so the day before lies in another folder of the tables that are kept by week.
 SUNDAY = DAY - timedelta(1)
@@ -47,11 +70,11 @@ def test_each_batch_marks_the_days_it_changed(spark, live, store_dir):
     land(punch("A", "18:00"), punch("B", "09:00"), punch("C", "09:00", day="2038-01-19"))
     land(punch("A", "09:00"))
     land()
-    days = fold_days(Store(spark, store_dir).read(LIVE_DAYS))
+    days = current_rows(Store(spark, store_dir), LIVE_DAYS)
     assert rows_of(days, "employee_code", "worked_minutes", "batch") == [("A", 540, 2), ("B", 0, 1), ("C", 0, 1)]
 
 
-def test_loaded_punches_are_streamed_and_the_journal_holds_only_paths(spark, tables):
+def test_loaded_punches_are_streamed(spark, tables):
     folder = tables(punches=[punch("A", "09:00")], punch_exports=[("b.csv", f"A,{DAY},12:00,OUT")])
     stream_first_in_last_out(spark, folder, folder)
     load_punch_exports(spark, folder, folder)
@@ -60,19 +83,60 @@ def test_loaded_punches_are_streamed_and_the_journal_holds_only_paths(spark, tab
     add_rows(folder, "punch_exports", [("c.csv", f"A,{DAY},18:00,OUT")])
     load_punch_exports(spark, folder, folder)
     assert rows_of(stream_first_in_last_out(spark, folder, folder), "punch_count") == [(3,)]
-    journal = spark.read.parquet(f"{folder}/streams/live_days/journal")
-    assert (journal.columns, journal.count()) == (["path", "size", "modified", "intake"], 3)
 
 
-def test_a_backlog_is_cut_into_bounded_batches_whose_partials_get_folded(spark, tables, store_dir, monkeypatch):
-    monkeypatch.setattr(totals, "MAX_PARTIALS", 2)
+def test_spark_cuts_a_backlog_into_batches_and_each_is_published(spark, tables, store_dir, settings, monkeypatch):
     folder, store = tables(punches=[punch("A", "09:00")]), Store(spark, store_dir)
     for hour in (10, 11, 12):
         add_rows(folder, "punches", [punch("A", f"{hour}:00")])
-    StreamJob("days", totals.update_live_days, batch_bytes=1).catch_up(Tables(spark, folder).landing, store)
+    stream_first_in_last_out(spark, folder, store_dir, batch_bytes=1)
+    assert rows_of(store.read(LIVE_DAYS), "batch", "punch_count") == [(0, 1), (1, 2), (2, 3), (3, 4)]
 
-    assert rows_of(store.read(LIVE_DAYS), "batch", "punch_count") == [(3, 3), (4, 1)]
-    assert rows_of(fold_days(store.read(LIVE_DAYS)), "worked_minutes", "punch_count") == [(180, 4)]
+    # Without the change feed the whole state is published, and a crowded period keeps only its current rows.
+    settings({"spark.sql.streaming.minBatchesToRetain": "1"})
+    monkeypatch.setattr(totals, "MAX_VERSIONS", 1)
+    add_rows(folder, "punches", [punch("A", "13:00")])
+    stream_first_in_last_out(spark, folder, store_dir)
+    assert rows_of(store.read(LIVE_DAYS), "batch", "worked_minutes", "punch_count") == [(4, 240, 5)]
+
+
+def test_a_late_file_in_a_finished_folder_is_streamed(spark, tables, store_dir, monkeypatch):
+    monkeypatch.setattr(landing, "SWEPT_PERIODS", 0)
+    folder = tables()
+    for period in range(4):
+        add_rows(folder, "punches", [punch("A", "09:00")], f"arrived={period}/part")
+    stream_first_in_last_out(spark, folder, store_dir)
+    add_rows(folder, "punches", [punch("A", "18:00")], "arrived=0/late")
+    assert rows_of(stream_first_in_last_out(spark, folder, store_dir), "worked_minutes", "punch_count") == [(540, 5)]
+
+
+@pytest.mark.parametrize("job", [stream_first_in_last_out, stream_clean_punches, stream_timesheet])
+def test_spoiled_deliveries_are_recorded_and_block_nothing(spark, tables, store_dir, job):
+    folder, store = tables(punches=[punch("A", "09:00")], **staffed(*"ABCDEF")), Store(spark, store_dir)
+    add_rows(folder, "punches", [punch("B", "12:00")], "odd name %", renaming("attendance_time"))
+    add_rows(folder, "punches", [punch("C", "12:00")], alter=retyping("io_flag"))
+    damage(add_rows(folder, "punches", [punch("D", "12:00")] * 3, row_group_size=1), row_group=1)
+    add_rows(folder, "punches", []).write_text("These bytes are made up to be no Parquet file.")
+    add_rows(folder, "punches", [punch("F", "18:00")])
+    for _ in range(2):
+        assert rows_of(job(spark, folder, store_dir), "employee_code") == [("A",), ("F",)]
+
+    found = rows_of(store.read(SPOILED), "outcome", "landed_rows", "unreadable_rows")
+    assert found == [("damaged", None, None), ("damaged", 3, 1), ("unfit", 1, 0), ("unfit", 1, 0)]
+    assert bag(store.read(FAILURES), "err_id") == ({(90,): 4, (91,): 2} if job is stream_timesheet else {})
+
+
+def test_a_window_holds_its_start_but_not_its_end(live):
+    land = live(stream_punch_volume, assignments=[assigned("A"), assigned("A"), assigned("B", None)])
+    land(punch("A", "09:00", "IN "), punch("nobody", "09:00"))
+    windows = land(punch("A", "09:14:59.999", "OUT"), punch("A", "09:15", "in"), punch("B", "00:00"))
+    assert rows_of(windows) == [
+        *[(None, at(start, SUNDAY), 1, 1, 0) for start in ("23:15", "23:30", "23:45")],
+        (None, at("00:00"), 1, 1, 0),
+        (1, at("08:15"), 2, 1, 1),
+        *[(1, at(start), 3, 1, 1) for start in ("08:30", "08:45", "09:00")],
+        (1, at("09:15"), 1, 0, 0),
+    ]
 
 
 def test_a_file_that_was_written_long_before_it_lands_still_counts(spark, tables, store_dir):
@@ -122,7 +186,7 @@ def test_the_archive_drops_a_repeat_in_another_form(spark, live, store_dir):
     archive = land(punch("A ", "9:05", None, file="b.csv"), punch("A", "9:05", ""), punch(None, "9:05"))
 
     assert rows_of(archive, "io_flag") == [(None,), ("",)]
-    quarantine = Store(spark, store_dir).read(ARCHIVE_QUARANTINE)
+    quarantine = quarantined_punches(Store(spark, store_dir))
     assert rows_of(quarantine, "reason", "err_id") == [("incomplete", None), ("malformed", 2)]
 
 
@@ -151,30 +215,70 @@ def test_files_that_are_delivered_twice_change_the_timesheet_once(spark, live, s
     assert rows_of(completed, "regular_hours", "late_hours") == [(540, 540)]
 
 
+def test_files_that_differ_only_in_malformed_rows_are_each_logged_once(spark, tables, store_dir):
+    # The dates are in a wrong format on purpose.
+    first, second, third = (punch(name, "09:00", day="04/03/2024", file="export.csv") for name in "ABC")
+    folder = tables(punches=[first])
+    reject_failed_batches(spark, folder, store_dir)
+    for deliveries in ([second, second], [third]):
+        for row in deliveries:
+            add_rows(folder, "punches", [row])
+        stream_timesheet(spark, folder, store_dir)
+    assert rows_of(Store(spark, store_dir).read(FAILURES), "empcode") == [("A",), ("B",), ("C",)]
+
+
+def test_one_delivery_gives_the_lateness_of_the_batch_job(live):
+    land = live(stream_timesheet, **staffed("A"))
+    evenings = [punch("A", "18:00", file=f"{number}.csv") for number in range(9)]
+    assert rows_of(land(*evenings, punch("A", "09:00", file="z.csv")), "regular_hours", "late_hours") == [(540, None)]
+
+
+def test_exports_under_one_name_count_once_for_each_text(spark, tables, store_dir):
+    # The cut line and the impossible times are made up for the test.
+    morning, evening = f"A,{DAY},09:00,IN\nA,{DAY},09:00,IN\ncut", f"A,{DAY},09:00,IN\r\nA,{DAY},18:00,OUT"
+    rejected = [f"A,{DAY},23:00,OUT\nA,{DAY},{time},OUT" for time in ("25:00", "26:00")]
+    folder, store = tables(**staffed("A")), Store(spark, store_dir)
+    for texts in ([morning, morning, rejected[0], None], [morning, evening, *rejected]):
+        add_rows(folder, "punch_exports", [("export.csv", text) for text in texts])
+        rows = stream_exports_to_timesheet(spark, folder, store_dir)
+
+    assert rows_of(rows, "regular_hours", "files", "punch_count") == [(540, 2, 4)]
+    assert rows_of(store.read(BAD_LINES), "bad_line") == [("cut",)]
+    assert bag(store.read(FAILURES), "attendance_time") == {("23:00",): 2, ("25:00",): 1, ("26:00",): 1}
+
+
 @pytest.mark.parametrize("name", [name for name in entry_points() if name.startswith("stream_")])
 def test_a_stop_before_publishing_loses_and_repeats_nothing(spark, tables, store_dir, monkeypatch, name):
     rows, job = awkward_tables(seed=2), entry_points()[name]
-    punches = rows.pop("punches")
-    names = list(dict.fromkeys(row[4] for row in punches))
-    first, second, third = ([row for row in punches if row[4] in names[turn::3]] for turn in range(3))
-    folder = tables(punches=first, **rows)
+    table, name_at = ("punch_exports", 0) if job is stream_exports_to_timesheet else ("punches", 4)
+    names = list(dict.fromkeys(row[name_at] for row in rows[table]))
+    first, second, third = ([row for row in rows[table] if row[name_at] in names[turn::3]] for turn in range(3))
+    folder = tables(**rows | {table: first})
     job(spark, folder, store_dir)
 
     def stop(update):
         raise OSError("stopped")
 
-    add_rows(folder, "punches", second)
-    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
-        patch.setattr(Update, "publish", stop)
+    add_rows(folder, table, second)
+    if job is stream_clean_punches:
+        # Spark publishes the archive itself. This stop comes after the sink's commit and before the checkpoint's.
         job(spark, folder, store_dir)
-
-    add_rows(folder, "punches", third)
+        for commit in Path(store_dir).glob("streams/*/checkpoint/commits/*1*"):
+            commit.unlink()
+    else:
+        with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+            patch.setattr(Update, "publish", stop)
+            job(spark, folder, store_dir)
+
+    add_rows(folder, table, third)
     columns, expected = run_statement("streamed_timesheet" if job is stream_timesheet else name, folder)
     assert bag(job(spark, folder, store_dir), *columns) == expected
 
 
-def test_a_stop_between_the_batches_of_a_first_start_repeats_none(spark, awkward_dir, store_dir, monkeypatch):
-    publish = Update.publish
+def test_a_stop_between_the_batches_of_a_backlog_repeats_none(spark, tables, store_dir, monkeypatch):
+    punches, folder, publish = awkward_tables(seed=1)["punches"], tables(), Update.publish
+    for turn in range(3):
+        add_rows(folder, "punches", punches[turn::3])
 
     def publish_then_stop(update):
         publish(update)
@@ -182,8 +286,8 @@ def test_a_stop_between_the_batches_of_a_first_start_repeats_none(spark, awkward
 
     with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
         patch.setattr(Update, "publish", publish_then_stop)
-        stream_first_in_last_out(spark, awkward_dir, store_dir)
+        stream_first_in_last_out(spark, folder, store_dir, batch_bytes=1)
 
-    days = stream_first_in_last_out(spark, awkward_dir, store_dir)
-    assert bag(days) == run_statement("stream_first_in_last_out", awkward_dir)[1]
-    assert set(bag(Store(spark, store_dir).read(LIVE_DAYS), "batch")) == {(1,), (2,), (3,)}
+    days = stream_first_in_last_out(spark, folder, store_dir, batch_bytes=1)
+    assert bag(days) == run_statement("stream_first_in_last_out", folder)[1]
+    assert len(bag(Store(spark, store_dir).read(LIVE_DAYS), "batch")) == 3

@@ -106,6 +106,18 @@ def test_exports_are_loaded_once(spark, tables, store_dir):
     assert rows_of(store.read(loading.BAD_LINES)) == [("a.csv", "B,2024-03")]
 
 
+def test_new_content_under_a_known_name_is_loaded(spark, tables, tmp_path):
+    folder, disk = tables(), tmp_path / "exports"
+    disk.mkdir()
+    for text in ("A,2024-03-04,09:00,IN", "B,2024-03-05,10:00,IN\ncut", "A,2024-03-04,09:00,IN"):
+        add_rows(folder, "punch_exports", [("export.csv", text)])
+        (disk / "export.csv").write_text(text)
+        from_texts = loading.load_punch_exports(spark, folder, f"{tmp_path}/texts")
+        from_files = loading.load_punch_files(spark, str(disk), f"{tmp_path}/files")
+    assert rows_of(from_texts, "employee_code", "bad_line") == [(None, "cut"), ("A", None), ("B", None)]
+    assert bag(from_files) == bag(from_texts)
+
+
 def test_files_on_disk_load_like_their_texts(spark, tables, tmp_path):
     exports = [(f"{name} +1%.csv", text) for name, text in awkward_tables(1)["punch_exports"] if text]
     for name, text in exports:
