@@ -1,15 +1,16 @@
 """The approximate reports stay within their error bounds."""
 
 from collections import defaultdict
+from datetime import timedelta
 from math import ceil, floor
 
 import pytest
 from pyspark.sql import functions as F
 
-from shiftbook.reports.feed import approx_active_employees, estimate_active_badges
+from shiftbook.reports.feed import approx_active_employees, approx_heavy_badges, estimate_active_badges
 from shiftbook.reports.summaries import PERCENTILES, approx_worked_quantiles
 from shiftbook.sources.tables import Tables
-from tests.builders import DAY, run_statement
+from tests.builders import DAY, punch, rows_of, run_statement
 
 FOLDERS = ["medium_dir", "awkward_dir", "empty_dir"]
 
@@ -44,3 +45,12 @@ def test_percentiles_are_within_half_a_percent_of_their_position(spark, request,
             first, last = floor((share - 0.005) * len(values)), ceil((share + 0.005) * len(values))
             assert row[name] in values[max(first - 1, 0) : last]
     assert not groups
+
+
+def test_a_badge_is_heavy_from_one_in_a_hundred_of_its_own_week(spark, tables):
+    sunday = DAY + timedelta(6)
+    week = [punch(f"E{number}", "09:00") for number in range(296)] + [punch("light", "09:00", day=sunday)]
+    week += [punch("heavy", "00:00"), punch("heavy ", "00:00"), punch("heavy", "23:59:59.999", day=sunday)]
+    unusable = [punch("light", "made up")] * 5 + [punch(None, "09:00")] * 5
+    folder = tables(punches=[*week, *unusable, punch("light", "00:00", day=sunday + timedelta(1))])
+    assert rows_of(approx_heavy_badges(spark, folder)) == [(DAY, "heavy", 300, 3), (DAY + timedelta(7), "light", 1, 1)]
