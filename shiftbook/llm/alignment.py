@@ -14,6 +14,7 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
 from hashlib import sha256
+from itertools import pairwise
 from pathlib import Path
 from typing import NamedTuple, Protocol
 
@@ -26,6 +27,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from shiftbook.llm.arrays import binary_array, bytes_of, edges_of, list_array, owners_of
+from shiftbook.llm.corpus import text_key
 from shiftbook.llm.encoding import TOKEN, Encoded, JsonTokenizer, joined
 from shiftbook.llm.tasks import Columns, map_partitions, numbers, readable, sliced, store, storing
 
@@ -72,7 +74,7 @@ class PieceTokens:
         self._model = SentencePieceProcessor(model_proto=Path(path).read_bytes())
         pieces = map(self._model.id_to_piece, range(len(self._model)))
         self.token_bytes = [
-            bytes.fromhex(piece[3:5]) if self._model.is_byte(token) else piece.replace("▁", " ").encode()
+            bytes.fromhex(piece[3:5]) if self._model.is_byte(token) else piece.replace("\u2581", " ").encode()
             for token, piece in enumerate(pieces)
         ]
 
@@ -185,8 +187,8 @@ def _hashed_groups(aligned: Alignment) -> pa.Array:
     written = written.copy()
     written[ends[a.group_edges[1:] + b.group_edges[:-1]] - 1] = ord("|")
     written[ends[a.group_edges[1:] + b.group_edges[1:]] - 1] = ord(";")
-    edges = ends[a.edges + b.edges].tolist()
-    digests = [sha256(written[start : end - 1]).hexdigest() if start < end else "" for start, end in zip(edges, edges[1:])]
+    texts = pairwise(ends[a.edges + b.edges].tolist())
+    digests = [sha256(written[start : end - 1]).hexdigest() if start < end else "" for start, end in texts]
     return pa.array(digests, pa.string())
 
 
@@ -256,7 +258,8 @@ def _join_to_rows(rows: DataFrame, measures: DataFrame) -> DataFrame:
     hot = F.broadcast(dealt.where(F.col("deals") > 1).select("key", "deals"))
     own_deal = F.zeroifnull(F.pmod(F.xxhash64("doc_id"), F.col("deals")))
     every_deal = dealt.withColumn("deal", F.explode(F.sequence(F.lit(0), F.col("deals") - 1)))
-    return rows.join(hot, "key", "left").select("doc_id", "key", own_deal.alias("deal")).join(every_deal, ["key", "deal"])
+    rows = rows.join(hot, "key", "left").select("doc_id", "key", own_deal.alias("deal"))
+    return rows.join(every_deal, ["key", "deal"])
 
 
 def align_corpus(docs: DataFrame, aligner: Aligner, detail: Detail = GROUPS) -> AlignedCorpus:
@@ -268,8 +271,7 @@ def align_corpus(docs: DataFrame, aligner: Aligner, detail: Detail = GROUPS) ->
     columns are ignored, and an empty table gives no rows.
     """
     spark, shared = docs.sparkSession, docs.sparkSession.sparkContext.broadcast(aligner)
-    rows = docs.select("doc_id", readable("text").alias("text"))
-    key = F.unhex(F.sha2("text", 256)).alias("key")
+    rows, key = docs.select("doc_id", readable("text").alias("text")), text_key().alias("key")
 
     def align_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in sliced(batches, "text"):

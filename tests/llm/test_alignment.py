@@ -22,13 +22,13 @@ def test_the_vocabularies_bound_the_pairs(spellers):
 
 def test_a_slice_without_any_token_has_no_groups(spellers):
     aligner = Aligner(*spellers)
-    found = aligner.align(pa.array(["", "a▁b"]))
+    found = aligner.align(pa.array(["", "a\u2581b"]))
     assert (found.edges.tolist(), len(aligner.links(found))) == ([0, 0, 0], 0)
     assert GROUP_DIGEST.render(found).to_pylist() == ["", ""]
 
 
 def test_odd_long_and_repeated_texts_match_the_libraries(spark, spellers):
-    odd = [*ODD_TEXTS, "a▁b", "<s> <unk></s> <0x0A>", " lead", "trail  ", prose(1, 150_000) + " end"]
+    odd = [*ODD_TEXTS, "a\u2581b", "<s> <unk></s> <0x0A>", " lead", "trail  ", prose(1, 150_000) + " end"]
     texts = dict(enumerate(odd)) | dict.fromkeys(range(100, 400), "The unbelievable 1234 tokenizers.")
     also = [(None, "The tokenizers"), (100, texts[100]), (101, "another text")]
     expected, pairs = plain.alignment([*texts.items(), *also])

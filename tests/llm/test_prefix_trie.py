@@ -59,7 +59,7 @@ def test_a_small_trie_by_hand(spark):
 def test_wide_deep_and_odd_conversations_match_a_plain_trie(spark, monkeypatch):
     monkeypatch.setattr(prefix_trie, "BLOCK_TURNS", 16)
     chooser = random.Random(0)
-    rows = [row for conv_id in range(-20, 200) for row in talk(conv_id, *chooser.choices(["a", "bb"], k=1 + conv_id % 6))]
+    rows = [row for n in range(-20, 200) for row in talk(n, *chooser.choices(["a", "bb"], k=1 + n % 6))]
     rows += [row for conv_id in range(200, 500) for row in talk(conv_id, "a", f"own {conv_id}")]
     rows += [*talk(600, *["on"] * 300), *talk(601, *["on"] * 250, "off"), *talk(602, "bb") * 40]
     rows += [*talk(603, "\U0001f600" * 400_000, "x"), *talk(604, "\U0001f600" * 400_000), *talk(None, "a")]

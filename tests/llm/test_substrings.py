@@ -47,7 +47,7 @@ def test_odd_rows_and_a_very_long_text(spark):
         20: f"{passage} {passage}",
         21: f"{long_text} {passage}",
         22: passage.upper(),
-        23: passage.replace(" ", " "),
+        23: passage.replace(" ", "\u00a0"),
         24: long_text[-200_000:],
         2**62: passage.replace(" ", " \x0b\x0c\r"),
     }
