@@ -4,26 +4,38 @@ Codes are the signs of a rotation learnt by iterative quantisation (Gong and Laz
 is split into substrings, and each substring has its own table. Two codes within a Hamming radius
 are close in at least one substring, so probing the tables finds every such code (Norouzi, Punjani
 and Fleet, "Fast Search in Hamming Space with Multi-Index Hashing", 2012). The original vectors
-then rank what was found. Every shard of the candidates has its own tables.
+then rank what was found.
+
+The tables span the cluster. The postings whose substrings begin alike form a *cell*, and a query is sent
+only to the cells that its probes can reach. Only codes travel there; vectors meet for the survivors alone.
 """
 
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
+from functools import cache, reduce
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-from shiftbook.llm.arrays import counted, edges_of, owners_of, ranges
+from shiftbook.llm.arrays import edges_of, list_array, owners_of, ranges, run_edges
 from shiftbook.llm.corpus import draw
-from shiftbook.llm.vectors import Tiling, as_matrix, best_first, finite_vectors, search_in_tiles
+from shiftbook.llm.tasks import Columns, map_partitions, numbers, store, storing, visit_groups
+from shiftbook.llm.vectors import Tiling, as_matrix, best_first, finite_vectors, ranked, search_in_tiles
+from shiftbook.operators.joins import splittable
+
+TABLES = 8
 
-CODE_BITS = 64
+# A cell spans this many last bits of a substring, and holds about two to that power of postings.
+CELL_BITS = 13
 
+_ROTATION_BITS = 64
 _ROTATION_STEPS = 30
 
-# The number of sample rows whose neighbours settle the radius.
-_TRIAL_QUERIES = 512
+# The number of rows whose true neighbours settle the radius.
+_TRIAL_QUERIES = 256
 
 
 def _lengths(vectors: np.ndarray) -> np.ndarray:
@@ -32,7 +44,7 @@ def _lengths(vectors: np.ndarray) -> np.ndarray:
 
 def _cosines(query: np.ndarray, vectors: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Summed row by row, so that copies of a vector tie exactly wherever they lie."""
-    return (vectors * query).sum(axis=1) / (lengths * _lengths(query))
+    return (vectors[:, : len(query)] * query[: vectors.shape[1]]).sum(axis=1) / (lengths * _lengths(query))
 
 
 @dataclass(frozen=True)
@@ -43,40 +55,64 @@ class BinaryCoder:
     planes: np.ndarray
     radius: int
 
-    def encode(self, vectors: np.ndarray) -> np.ndarray:
-        """The 64-bit code of each vector's direction."""
+    @property
+    def substring_bits(self) -> int:
+        """The length of each of a code's `TABLES` substrings."""
+        return self.planes.shape[1] // TABLES
+
+    def directions(self, vectors: np.ndarray) -> np.ndarray:
+        """The vectors at unit length, in the dimensions that the coder knows."""
         directions = np.zeros((len(vectors), len(self.centre)))
         directions[:, : vectors.shape[1]] = (vectors / _lengths(vectors)[:, None])[:, : len(self.centre)]
-        return np.packbits((directions - self.centre) @ self.planes > 0, axis=1).view("<u8").ravel()
-
-
-class MultiIndex:
-    """One table per substring of 8 or 16 bits, from each of its values to the codes that have it."""
-
-    def __init__(self, codes: np.ndarray, substring_bits: int = 16):
-        self._codes, self._kind = codes, np.dtype(f"<u{substring_bits // 8}")
-        self._tables, self._width = CODE_BITS // substring_bits, 1 << substring_bits
-        keys = (codes.view(self._kind).reshape(-1, self._tables) + self._width * np.arange(self._tables)).ravel()
-        self._rows = np.argsort(keys, kind="stable") // self._tables
-        self._sizes = np.bincount(keys, minlength=self._tables * self._width)
-        self._starts = edges_of(self._sizes)
-        # Every pattern of flipped bits, the lightest first, and how many lie below each weight.
-        weights = np.bitwise_count(np.arange(self._width))
-        self._flips, self._lighter = np.argsort(weights, kind="stable"), edges_of(np.bincount(weights))
-
-    def within(self, code: np.uint64, radius: int) -> np.ndarray:
-        """The rows of all codes that differ from ``code`` in at most ``radius`` bits, ascending.
-
-        The tables share ``radius + 1`` as evenly as they can, and each is probed for fewer flips than
-        its share. A code that escapes them all therefore differs in more than ``radius`` bits.
-        """
-        shares = (radius + self._tables - np.arange(self._tables)) // self._tables
-        probes = self._lighter[shares.clip(max=len(self._lighter) - 1)]
-        tables = owners_of(probes)
-        substrings = np.array([code], "<u8").view(self._kind)
-        keys = tables * self._width + (substrings[tables] ^ self._flips[ranges(0, probes)])
-        rows = self._rows[ranges(self._starts[keys], self._sizes[keys])]
-        return counted(np.compress(np.bitwise_count(self._codes[rows] ^ code) <= radius, rows))[0]
+        return directions
+
+    def encode(self, vectors: np.ndarray) -> np.ndarray:
+        """The substrings of each vector's code, as a row of numbers."""
+        bits = (self.directions(vectors) - self.centre) @ self.planes > 0
+        return bits.reshape(-1, TABLES, self.substring_bits) @ (1 << np.arange(self.substring_bits))
+
+
+def _allowances(radius: int) -> np.ndarray:
+    """How many flipped bits each table is probed for.
+
+    The tables share ``radius + 1`` as evenly as they can, and each allows one less than its share. A code
+    that escapes them all therefore differs in more than ``radius`` bits.
+    """
+    return (radius - np.arange(TABLES)) // TABLES
+
+
+@cache
+def _flips(bits: int, most: int) -> np.ndarray:
+    """Every number of so many ``bits`` of which at ``most`` that many are set."""
+    if most < 0 or not bits:
+        return np.zeros(int(most >= 0), np.int64)
+    return np.concatenate([_flips(bits - 1, most), _flips(bits - 1, most - 1) | 1 << bits - 1])
+
+
+def reachable_cells(code: np.ndarray, substring_bits: int, cell_bits: int, radius: int) -> list[np.ndarray]:
+    """For each table, the cells that hold a substring within its allowance of the code's own."""
+    leading = max(0, substring_bits - cell_bits)
+    return [own >> cell_bits ^ _flips(leading, most) for own, most in zip(code.tolist(), _allowances(radius).tolist())]
+
+
+class Cell:
+    """The part of one table whose substrings differ only in their last ``bits``: from each to the codes with it."""
+
+    def __init__(self, codes: np.ndarray, table: int, bits: int):
+        self._codes, self._table, self._bits = codes.astype(np.uint32), table, bits
+        self._number, endings = int(codes[0, table]) >> bits, codes[:, table] % (1 << bits)
+        self._rows, self._sizes = np.argsort(endings, kind="stable"), np.bincount(endings, minlength=1 << bits)
+        self._starts, self._words = edges_of(self._sizes), self._codes[self._rows].view(np.uint64).T.copy()
+
+    def within(self, code: np.ndarray, radius: int) -> np.ndarray:
+        """The rows of the codes within ``radius`` bits of ``code`` that no earlier table finds too."""
+        allowances, code = _allowances(radius), code.astype(np.uint32)
+        number, ending = divmod(int(code[self._table]), 1 << self._bits)
+        probes = ending ^ _flips(self._bits, int(allowances[self._table]) - (number ^ self._number).bit_count())
+        postings = ranges(self._starts[probes], self._sizes[probes])
+        distances = np.bitwise_count(self._words.take(postings, axis=1) ^ code.view(np.uint64)[:, None])
+        rows = self._rows[postings[distances.sum(axis=0, dtype=np.int16) <= radius]]
+        return rows[(np.bitwise_count(self._codes[rows] ^ code) <= allowances).argmax(axis=1) == self._table]
 
 
 def _directed(vectors: DataFrame) -> DataFrame:
@@ -85,60 +121,170 @@ def _directed(vectors: DataFrame) -> DataFrame:
     return finite_vectors(vectors).where(F.log(mass) < float("inf"))
 
 
-def learn_planes(centred: np.ndarray) -> np.ndarray:
+def learn_planes(centred: np.ndarray, seed: int = 0) -> np.ndarray:
     """The principal axes, rotated so that the points lie as close to corners of the cube as they can."""
-    axes = np.linalg.eigh(centred.T @ centred)[1][:, -CODE_BITS:]
+    axes = np.linalg.eigh(centred.T @ centred)[1][:, -_ROTATION_BITS:]
     points = centred @ axes
-    rotation = np.linalg.qr(np.random.default_rng(0).normal(size=(CODE_BITS, CODE_BITS)))[0][: axes.shape[1]]
+    rotation = np.linalg.qr(np.random.default_rng(seed).normal(size=(_ROTATION_BITS,) * 2))[0][: axes.shape[1]]
     for _ in range(_ROTATION_STEPS):
         left, _, right = np.linalg.svd(points.T @ np.sign(points @ rotation), full_matrices=False)
         rotation = left @ right
     return axes @ rotation
 
 
-def fit_coder(vectors: DataFrame, k: int, recall: float = 0.97, sample_size: int = 8192) -> BinaryCoder:
+def _neighbour_distances(vectors: DataFrame, trials: pa.Table, coder: BinaryCoder, k: int) -> list[int]:
+    """The Hamming distances from a few trial rows to their true ``k`` nearest in the whole table."""
+    trial_ids, matrix = trials["vec_id"].to_numpy(), as_matrix(trials["embedding"])
+    directions, codes = coder.directions(matrix), coder.encode(matrix)
+
+    def scan_for_trials(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in batches:
+            ids, offered = batch["vec_id"].to_numpy(), as_matrix(batch["embedding"])
+            cosines = directions @ coder.directions(offered).T
+            best = np.array([best_first(ids, own, k + 1) for own in cosines])
+            yield {
+                "query_id": np.repeat(trial_ids, best.shape[1]),
+                "vec_id": ids[best].ravel(),
+                "score": np.take_along_axis(cosines, best, axis=1).ravel(),
+                "distance": np.bitwise_count(coder.encode(offered)[best] ^ codes[:, None]).sum(axis=2).ravel(),
+            }
+
+    found = map_partitions(vectors, scan_for_trials, "query_id long, vec_id long, score double, distance int")
+    return [row.distance for row in ranked(found.where(F.col("vec_id") != F.col("query_id")), k).collect()]
+
+
+def fit_coder(vectors: DataFrame, k: int, recall: float = 0.98, sample_size: int = 8192) -> BinaryCoder:
     """Learn codes from at most ``sample_size`` rows, drawn by a hash of their id.
 
-    The radius is the one that holds the share ``recall`` of the true ``k`` nearest within the sample,
-    for trial rows that had no part in the rotation. In the whole table neighbours are closer still.
-    A sample too small for such a trial gives the full radius.
+    A substring has about as many values as the table has rows, so longer codes join several rotations.
+    The radius is the one that holds the share ``recall`` of the true ``k`` nearest of some trial rows.
     """
-    drawn = draw(_directed(vectors), "vec_id", sample_size)
-    sample = as_matrix(drawn.toArrow()["embedding"])
-    sample = np.random.default_rng(0).permutation(np.unique(sample / _lengths(sample)[:, None], axis=0))
-    trials = min(_TRIAL_QUERIES, len(sample) // 4)
+    vectors = _directed(vectors)
+    bits = TABLES * min(max(vectors.count().bit_length(), 8), 32)
+    drawn = draw(vectors, "vec_id", sample_size).toArrow()
+    sample = as_matrix(drawn["embedding"])
+    sample = np.unique(sample / _lengths(sample)[:, None], axis=0)
     centre = sample.sum(axis=0) / max(len(sample), 1)
-    coder = BinaryCoder(centre, learn_planes(sample[trials:] - centre), CODE_BITS)
-    if trials * k * (1 - recall) < 1:
-        return coder
-    codes, rows = coder.encode(sample), np.arange(len(sample))
-    nearest = np.array([best_first(rows, sample @ query, k + 1)[1:] for query in sample[:trials]])
-    distances = np.bitwise_count(codes[nearest] ^ codes[:trials, None])
-    return replace(coder, radius=int(np.quantile(distances, recall, method="higher")))
+    planes = np.hstack([learn_planes(sample - centre, seed) for seed in range(math.ceil(bits / _ROTATION_BITS))])
+    coder = BinaryCoder(centre, planes[:, :bits], radius=0)
+    distances = _neighbour_distances(vectors, drawn[:_TRIAL_QUERIES], coder, k)
+    return replace(coder, radius=int(np.quantile(distances or [0], recall, method="higher")))
+
+
+def _codes(rows: pa.RecordBatch) -> np.ndarray:
+    return rows["code"].flatten().to_numpy().reshape(-1, TABLES)
+
+
+def with_codes(vectors: DataFrame, coder: BinaryCoder) -> DataFrame:
+    """``vec_id``, ``embedding`` and ``code`` of vectors that have a direction."""
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in batches:
+            codes = list_array(coder.encode(as_matrix(batch["embedding"])).ravel(), TABLES * np.arange(len(batch) + 1))
+            yield {"vec_id": batch["vec_id"], "embedding": batch["embedding"], "code": codes}
+
+    return map_partitions(vectors, encode, "vec_id long, embedding array<double>, code array<long>")
+
+
+def codes_within(queries: DataFrame, indexed: DataFrame, coder: BinaryCoder, cell_bits: int = CELL_BITS) -> DataFrame:
+    """For the ``vec_id`` of each query and each ``shard``, the ``ids`` of all indexed codes within the radius.
+
+    A cell that a cluster of vectors has crowded is dealt out, and its queries visit each deal.
+    """
+
+    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in (batch[first : first + 64] for batch in batches for first in range(0, len(batch), 64)):
+            reached = [reachable_cells(code, coder.substring_bits, cell_bits, coder.radius) for code in _codes(batch)]
+            cells = [own for tables in reached for own in tables]
+            rows, tables = np.divmod(owners_of([len(own) for own in cells]), TABLES)
+            visits = {name: batch[name].take(rows) for name in ("vec_id", "code")}
+            yield {"table": tables, "cell": np.concatenate(cells), **visits}
+
+    def open_cell(postings: pa.RecordBatch) -> Callable[[pa.RecordBatch], Columns]:
+        cell = Cell(_codes(postings), postings["table"][0].as_py(), cell_bits)
+        vec_ids, shards = numbers(postings, "vec_id", "shard")
+
+        def probe(asked: pa.RecordBatch) -> Columns:
+            found = [cell.within(code, coder.radius) for code in _codes(asked)]
+            rows, askers = np.concatenate(found), owners_of([len(own) for own in found])
+            rows = rows[np.lexsort((shards[rows], askers))]
+            edges = run_edges(askers << 32 | shards[rows])
+            ids, firsts = list_array(vec_ids[rows], edges), edges[:-1]
+            return {"vec_id": asked["vec_id"].take(askers[firsts]), "shard": shards[rows[firsts]], "ids": ids}
+
+        return probe
+
+    place, deals = ["table", "cell"], F.col("deals")
+    postings = indexed.select("vec_id", "shard", "code", F.posexplode("code").alias(*place))
+    postings = postings.withColumn("cell", F.shiftright("cell", cell_bits))
+    cells = splittable(postings.groupBy(place).agg(F.ceil(F.count("*") / (2 << cell_bits)).alias("deals")))
+    visits = map_partitions(queries.drop("embedding"), route, "table int, cell long, vec_id long, code array<long>")
+    return visit_groups(
+        postings.join(cells, place).withColumn("deal", F.pmod(F.xxhash64("vec_id"), deals)),
+        visits.join(cells, place).withColumn("deal", F.explode(F.sequence(F.lit(0), deals - 1))),
+        [*place, "deal"],
+        open_cell,
+        "vec_id long, shard int, ids array<long>",
+    )
+
+
+def _rerank(survivors: DataFrame, queries: DataFrame, indexed: DataFrame, k: int) -> DataFrame:
+    """Each query's ``k`` best survivors in each shard. Its vector goes only to the shards that hold any."""
+
+    def open_shard(shard: pa.RecordBatch) -> Callable[[pa.RecordBatch], Columns]:
+        shard = shard.sort_by("vec_id")
+        vec_ids, offered = shard["vec_id"].to_numpy(), as_matrix(shard["embedding"])
+        lengths = _lengths(offered)
+
+        def score(asked: pa.RecordBatch) -> Columns:
+            found = {"query_id": [], "vec_id": [], "score": []}
+            for query_id, query, ids in zip(asked["vec_id"].to_pylist(), as_matrix(asked["embedding"]), asked["ids"]):
+                ids = np.setdiff1d(ids.values, [query_id], assume_unique=True)
+                rows = np.searchsorted(vec_ids, ids)
+                scores = _cosines(query, offered[rows], lengths[rows])
+                best = best_first(ids, scores, k)
+                found["query_id"] += [query_id] * len(best)
+                found["vec_id"] += ids[best].tolist()
+                found["score"] += scores[best].tolist()
+            return found
+
+        return score
+
+    per_shard = survivors.groupBy("vec_id", "shard").agg(F.flatten(F.collect_list("ids")).alias("ids"))
+    visits = per_shard.join(queries.drop("code"), "vec_id")
+    return visit_groups(indexed.drop("code"), visits, ["shard"], open_shard, "query_id long, vec_id long, score double")
 
 
 def nearest_by_cosine(
-    queries: DataFrame, candidates: DataFrame, k: int, coder: BinaryCoder, tiling: Tiling = Tiling()
+    queries: DataFrame, candidates: DataFrame, k: int, coder: BinaryCoder, cell_bits: int = CELL_BITS
 ) -> DataFrame:
     """For each query the ``k`` nearest of the candidates whose codes lie within the coder's radius.
 
     Both tables have ``vec_id`` and ``embedding``. Returns ``query_id``, ``rank``, ``vec_id`` and the
-    exact cosine as ``score``. Where the radius holds too few it grows, so a query gets ``k`` rows, or
-    all if there are fewer. A query never finds its own id, and ties go to the smaller id. Only
-    `finite_vectors` other than zero take part; components that a shorter one lacks count as 0.
+    exact cosine as ``score``. For the queries whose radius holds too few it grows, so each gets ``k`` rows,
+    or all if there are fewer; an empty table gives no rows. A query never finds its own id, and ties go to
+    the smaller id, so of many copies of a vector only the first can be found. Only `finite_vectors` other
+    than zero take part; components that a shorter one lacks count as 0.
     """
-
-    def search(asked: np.ndarray, offered: np.ndarray, count: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        # Long substrings are more selective, but beyond two flips each they take too many probes.
-        index = MultiIndex(coder.encode(offered), 16 if coder.radius < 12 else 8)
-        lengths = _lengths(offered)
-        for query, code in zip(asked, coder.encode(asked)):
-            radius = coder.radius
-            while len(rows := index.within(code, radius)) < min(count, len(offered)):
-                radius += 4
-            yield rows, _cosines(query, offered[rows], lengths[rows])
-
-    return search_in_tiles(_directed(queries), _directed(candidates), search, k, "double", tiling)
+    among_copies = F.row_number().over(Window.partitionBy("embedding").orderBy("vec_id"))
+    findable = _directed(candidates).withColumn("copy", among_copies).where(F.col("copy") <= k + 1)
+    with storing(queries.sparkSession) as hold:
+
+        def hold_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+            seen = Observation()
+            return hold(rows.observe(seen, F.count("*").alias("rows"))), seen.get["rows"]
+
+        indexed, size = hold_counted(with_codes(findable, coder))
+        indexed = indexed.withColumn("shard", F.pmod(F.hash("vec_id"), F.lit((size >> cell_bits) + 1)))
+        asking, answers, step = hold(with_codes(_directed(queries), coder)), [], TABLES
+        while True:
+            found = hold(ranked(_rerank(codes_within(asking, indexed, coder, cell_bits), asking, indexed, k), k))
+            served = found.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"))
+            asking, unserved = hold_counted(asking.join(served, "vec_id", "left_anti"))
+            if not unserved or coder.radius >= coder.planes.shape[1]:
+                return store(reduce(DataFrame.union, answers, found))
+            answers.append(found.join(served.toDF("query_id"), "query_id", "left_semi"))
+            coder, step = replace(coder, radius=coder.radius + step), 3 * step
 
 
 def measure_recall(found: DataFrame, queries: DataFrame, candidates: DataFrame, k: int) -> float:

@@ -5,6 +5,7 @@ import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import partial
+from itertools import groupby, pairwise
 from pathlib import Path
 from typing import Any
 from uuid import uuid4
@@ -27,6 +28,8 @@ Columns = Mapping[str, Any]
 # Array code needs some tens of bytes for each byte of text, so it takes about this much at a time.
 SLICE_BYTES = 1 << 20
 
+_VISITORS = 256
+
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _supplied: WeakSet[SparkContext] = WeakSet()
@@ -110,20 +113,58 @@ def map_groups(
     return rows.groupBy(*keys).applyInArrow(run, schema)
 
 
+def visit_groups(
+    residents: DataFrame,
+    visitors: DataFrame,
+    keys: Sequence[str],
+    prepare: Callable[[pa.RecordBatch], Callable[[pa.RecordBatch], Columns]],
+    schema: str,
+) -> DataFrame:
+    """``prepare`` the residents of each group, and apply the result to the group's visitors, a few at a time.
+
+    The keys are whole numbers. Only the residents are held whole, so only their number needs a bound.
+    """
+
+    def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for _, group in groupby(_runs(batches, [*keys, "_visits"]), lambda run: run[0][:-1]):
+            at_home, receive = [], None
+            for (*_, visits), rows in group:
+                if not visits:
+                    at_home.append(rows)
+                elif at_home:
+                    receive = receive or prepare(pa.concat_batches(at_home))
+                    yield from (receive(rows[first:][:_VISITORS]) for first in range(0, len(rows), _VISITORS))
+
+    visit.__name__ = prepare.__name__
+    marked = [rows.withColumn("_visits", F.lit(mark)) for mark, rows in enumerate([residents, visitors])]
+    met = DataFrame.unionByName(*marked, allowMissingColumns=True).repartition(*keys)
+    return map_partitions(met.sortWithinPartitions(*keys, "_visits"), visit, schema)
+
+
+def _runs(batches: Iterable[pa.RecordBatch], names: Sequence[str]) -> Iterator[tuple[list[int], pa.RecordBatch]]:
+    """The stretches of each batch in which some columns keep their values, with those values."""
+    for batch in batches:
+        values = np.column_stack(numbers(batch, *names))
+        edges = [0, *np.flatnonzero(np.diff(values, axis=0).any(axis=1)) + 1, len(batch)]
+        yield from ((values[start].tolist(), batch[start:end]) for start, end in pairwise(edges))
+
+
 def readable(text: Column | str) -> Column:
     """A text as valid UTF-8; null is the empty text."""
     return F.coalesce(F.make_valid_utf8(text), F.lit(""))
 
 
-def map_values(values: Column, work: Callable[[pa.Array], pa.Array | Columns], kind: str) -> Column:
-    """Apply ``work`` to a column of strings or bytes without nulls, a slice at a time.
+def map_values(
+    values: Column, work: Callable[[pa.Array], pa.Array | Columns], kind: str, size: int = SLICE_BYTES
+) -> Column:
+    """Apply ``work`` to a column of strings or bytes without nulls, about ``size`` bytes at a time.
 
     ``kind`` is the type of the result. For a struct, ``work`` returns its fields by name.
     """
     result = _prepare(SparkSession.active(), kind)
 
     def run(strings: pa.Array) -> pa.Array:
-        parts = [work(strings[rows]) for rows in _slices(strings, SLICE_BYTES)]
+        parts = [work(strings[rows]) for rows in _slices(strings, size)]
         return pa.concat_arrays([_conform(part, result) for part in parts])
 
     run.__name__ = work.__name__

@@ -10,6 +10,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -39,10 +40,9 @@ def finite_vectors(vectors: DataFrame) -> DataFrame:
     return one_row_per_id(rows, "vec_id", "embedding").where(is_finite)
 
 
-def as_matrix(vectors: pa.ChunkedArray) -> np.ndarray:
+def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """One row per vector. Shorter vectors are filled up with zeros."""
-    vectors = vectors.combine_chunks()
-    lengths, values = vectors.value_lengths().to_numpy(), vectors.flatten().to_numpy()
+    lengths, values = pc.list_value_length(vectors).to_numpy(), pc.list_flatten(vectors).to_numpy()
     matrix = np.zeros((len(vectors), lengths.max(initial=1)), values.dtype)
     matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = values
     return matrix
@@ -56,6 +56,12 @@ def best_first(rows: np.ndarray, scores: np.ndarray, k: int) -> np.ndarray:
     return contenders[np.lexsort((rows[contenders], -scores[contenders]))[:k]]
 
 
+def ranked(found: DataFrame, k: int) -> DataFrame:
+    """The ``k`` rows of each ``query_id`` with the highest ``score``, ties by ``vec_id``, and their ``rank``."""
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    return found.select("query_id", rank.alias("rank"), *found.drop("query_id").columns).where(F.col("rank") <= k)
+
+
 def _deal(count: int, size: int) -> tuple[Column, Column]:
     """A row's own group among groups of about ``size`` rows, and a copy of it for every group."""
     groups = max(1, math.ceil(count / size))
@@ -92,6 +98,4 @@ def search_in_tiles(
     asking = queries.withColumns({"is_query": F.lit(True), "block": own_block, "shard": every_shard})
     offered = candidates.withColumns({"is_query": F.lit(False), "block": every_block, "shard": own_shard})
     schema = f"query_id long, vec_id long, score {score_type}"
-    found = map_groups(asking.unionByName(offered), ["block", "shard"], search_tile, schema)
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    return ranked(map_groups(asking.unionByName(offered), ["block", "shard"], search_tile, schema), k)

@@ -1,19 +1,23 @@
 """Exact and approximate vector search against brute force."""
 
 import math
+from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.errors import PySparkException
 
 from shiftbook.llm.exact_search import VerticalShard, top_inner_products
 from shiftbook.llm.hamming_search import (
+    TABLES,
     BinaryCoder,
-    MultiIndex,
+    Cell,
     fit_coder,
     learn_planes,
     measure_recall,
     nearest_by_cosine,
+    reachable_cells,
 )
 from shiftbook.llm.vectors import Tiling
 from tests.builders import rows_of
@@ -63,16 +67,36 @@ def test_bounds_prune_but_keep_every_tie():
         assert scores.tolist() == products[rows].tolist()
 
 
-@pytest.mark.parametrize("substring_bits", [8, 16])
-def test_probing_finds_every_code_within_the_radius(substring_bits):
+@pytest.mark.parametrize(("substring_bits", "cell_bits"), [(8, 13), (8, 5), (16, 13)])
+def test_probing_finds_every_code_within_the_radius_once(substring_bits, cell_bits):
     chooser = np.random.default_rng(2)
-    flips = chooser.random((1500, 64)) < chooser.random((1500, 1))
-    codes = np.packbits(flips, axis=1).view("<u8").ravel() ^ np.uint64(0xC0FFEE0123456789)
-    index = MultiIndex(codes, substring_bits)
-    for code in codes[:6]:
-        for radius in [*range(18), 31, 63, 64, 70]:
-            expected = [row for row, other in enumerate(codes) if int(code ^ other).bit_count() <= radius]
-            assert index.within(code, radius).tolist() == expected
+    flips = chooser.random((1500, TABLES, substring_bits)) < chooser.random((1500, 1, 1))
+    codes = flips @ (1 << np.arange(substring_bits)) ^ 0xC5
+    members = {
+        (table, number): np.flatnonzero(codes[:, table] >> cell_bits == number)
+        for table in range(TABLES)
+        for number in set(codes[:, table] >> cell_bits)
+    }
+    cells = {place: Cell(codes[rows], place[0], cell_bits) for place, rows in members.items()}
+    for code, radius in product(codes[:6], [*range(18), 31, 63, 64, 70, 128]):
+        reached = reachable_cells(code, substring_bits, cell_bits, radius)
+        places = [(table, number) for table in range(TABLES) for number in reached[table]]
+        found = [row for place in places for row in members[place][cells[place].within(code, radius)]]
+        assert sorted(found) == np.flatnonzero(np.bitwise_count(codes ^ code).sum(axis=1) <= radius).tolist()
+
+
+def test_on_clustered_vectors_the_work_per_query_hardly_grows(spark):
+    def work_per_query(clusters):
+        chooser = np.random.default_rng(clusters)
+        matrix = chooser.normal(size=(clusters, 1, 48)) + 0.12 * chooser.normal(size=(clusters, 25, 48))
+        rows = spark.createDataFrame(pa.table({"vec_id": range(25 * clusters), "embedding": list(np.vstack(matrix))}))
+        queries, coder = rows.where("vec_id % 50 = 0"), fit_coder(rows, 5)
+        assert measure_recall(nearest_by_cosine(queries, rows, 5, coder, cell_bits=8), queries, rows, 5) >= 0.9
+        codes = coder.encode(np.vstack(matrix))
+        return np.mean([(np.bitwise_count(codes ^ code) <= coder.radius // TABLES).sum() for code in codes[::50]])
+
+    # A scan would read sixteen times as many postings for each query.
+    assert work_per_query(1600) < 4 * work_per_query(100)
 
 
 def test_the_learnt_rotation_is_orthogonal_and_lowers_the_quantisation_error():
@@ -86,7 +110,7 @@ def test_the_learnt_rotation_is_orthogonal_and_lowers_the_quantisation_error():
 def test_approximate_search_has_exact_scores_and_high_recall(spark, vectors):
     rows = table(spark, vectors, [*UNUSABLE, (904, [1e200]), (905, [0.0] * 20), (910, []), (5, vectors[5])])
     queries = rows.where("vec_id % 5 = 0 OR vec_id > 900")
-    result = nearest_by_cosine(queries, rows, 5, fit_coder(rows, 5), SMALL_TILES)
+    result = nearest_by_cosine(queries, rows, 5, fit_coder(rows, 5), cell_bits=4)
     found, truth = rows_of(result), plain.neighbours(vectors, range(0, 400, 5), plain.cosine, 5)
 
     assert [row[:2] for row in found] == [row[:2] for row in truth]
