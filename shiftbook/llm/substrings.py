@@ -80,11 +80,14 @@ class Anchoring:
         places = ranges(0, fitting)
         on_cover = self._on_cover[places % self.period]
         owners, places = owners_of(fitting)[on_cover], places[on_cover]
-        starts, word_hashes = edges[owners] + places, hash_lists(*bytes_of(words))
-        hashes = np.zeros(len(starts), np.uint64)
+        return owners, places, self.hashes(words, edges[owners] + places)
+
+    def hashes(self, words: pa.Array, starts: np.ndarray) -> np.ndarray:
+        """The hashes of the anchors that start at some of the words."""
+        hashes, word_hashes = np.zeros(len(starts), np.uint64), hash_lists(*bytes_of(words))
         for step in range(self.length):
             hashes = mix(hashes) + word_hashes[starts + step]
-        return owners, places, hashes.view(np.int64)
+        return hashes.view(np.int64)
 
 
 def _split(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -127,24 +130,24 @@ def _per_document(shared: DataFrame, crowd: int) -> DataFrame:
     """Each document's ``wanted`` anchors. One that occurs over ``crowd`` times gets the number of a ``deal``."""
     deals = shared.groupBy("anchor").agg(F.ceil(F.count("*") / crowd).alias("deals")).where(F.col("deals") > 1)
     deal = F.coalesce(F.pmod(F.xxhash64("doc_id", "place"), F.col("deals")) + 1, F.lit(0)).cast("int")
-    wanted = F.collect_list(F.struct("anchor", deal.alias("deal"), "place")).alias("wanted")
+    wanted = F.collect_list(F.struct(deal.alias("deal"), "place")).alias("wanted")
     return shared.join(splittable(deals), "anchor", "left").groupBy("doc_id").agg(wanted)
 
 
-def _with_flanks(docs: DataFrame, wanted: DataFrame, anchoring: Anchoring) -> DataFrame:
-    """Each wanted anchor with its ``flanks``, parted by spaces. Beyond the ends of a text the words are empty."""
+def _with_flanks(docs: DataFrame, anchoring: Anchoring) -> DataFrame:
+    """Each ``wanted`` anchor with its ``flanks``, parted by spaces. Beyond the ends of a text, words are empty."""
     around = np.r_[-anchoring.reach : 0, anchoring.length : anchoring.window]
 
     def cut_flanks(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in sliced(batches, "text"):
             words, edges = _split(batch["text"])
-            anchors, deals, places = batch["wanted"].flatten().flatten()
+            deals, places = batch["wanted"].flatten().flatten()
             owners = owners_of(batch["wanted"].value_lengths().to_numpy())
             first, end = edges[owners, None], edges[owners + 1, None]
             at = first + places.to_numpy()[:, None] + around
             flanking = words.take(pa.array(at.ravel(), mask=((at < first) | (at >= end)).ravel())).fill_null("")
             yield {
-                "anchor": anchors,
+                "anchor": anchoring.hashes(words, edges[owners] + places.to_numpy()),
                 "deal": deals,
                 "doc_id": batch["doc_id"].take(owners),
                 "place": places,
@@ -152,7 +155,7 @@ def _with_flanks(docs: DataFrame, wanted: DataFrame, anchoring: Anchoring) -> Da
             }
 
     schema = "anchor long, deal int, doc_id long, place int, flanks string"
-    return map_partitions(docs.join(wanted.hint("merge"), "doc_id"), cut_flanks, schema)
+    return map_partitions(docs, cut_flanks, schema)
 
 
 def _refined(classes: np.ndarray, values: np.ndarray) -> np.ndarray:
@@ -227,8 +230,9 @@ def _copied_ranges(docs: DataFrame, anchoring: Anchoring, crowd: int) -> DataFra
     """The ``copied`` ranges of words of each document that has any. They may overlap."""
     with storing(docs.sparkSession) as hold:
         with storing(docs.sparkSession) as briefly:
-            wanted = hold(_per_document(briefly(_shared_anchors(docs, anchoring)), crowd))
-        first = hold(_matches(_with_flanks(docs, wanted, anchoring), anchoring))
+            wanted = briefly(_per_document(briefly(_shared_anchors(docs, anchoring)), crowd))
+            anchored = hold(docs.join(wanted.hint("merge"), "doc_id"))
+        first = hold(_matches(_with_flanks(anchored, anchoring), anchoring))
         found = first.unionByName(_matches(_by_whole_window(first, anchoring.reach), anchoring))
         copied = F.collect_list(F.struct("start", "end")).alias("copied")
         return store(found.where(F.col("start").isNotNull()).groupBy("doc_id").agg(copied))
@@ -247,7 +251,8 @@ def _cut_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         runs = np.where(removed, owners + 1, 0)
         starts = np.flatnonzero(removed & (np.diff(runs, prepend=0) != 0))
         ends = np.flatnonzero(removed & (np.diff(runs, append=0) != 0)) + 1
-        spans = pa.StructArray.from_arrays([bound - edges[owners[starts]] for bound in (starts, ends)], ["start", "end"])
+        origins = edges[owners[starts]]
+        spans = pa.StructArray.from_arrays([starts - origins, ends - origins], ["start", "end"])
         yield {
             "doc_id": batch["doc_id"],
             "n_words": np.diff(edges),
