@@ -68,6 +68,14 @@ def describe_error(error: Exception) -> str:
     return " ".join(line.strip() for line in lines if not line.startswith(("\tat ", "\t... ")))
 
 
+def _cause_of_damage(error: Exception) -> str:
+    """An error that does not come from a file's content, such as a lost cluster, is raised again."""
+    cause = describe_error(error)
+    if "FAILED_READ_FILE" not in cause or "FILE_NOT_EXIST" in cause:
+        raise error
+    return cause
+
+
 def _read_footer(spark: SparkSession, path: str, schema: StructType) -> Footer:
     apache = spark._jvm.org.apache
     file = apache.parquet.hadoop.util.HadoopInputFile.fromPath(
@@ -86,7 +94,7 @@ def find_unfit(spark: SparkSession, paths: Sequence[str], schema: StructType) ->
         try:
             found = spark.read.parquet(literal(path)).schema
         except SPARK_ERRORS as error:
-            return Spoiled(path, DAMAGED, describe_error(error), None)
+            return Spoiled(path, DAMAGED, _cause_of_damage(error), None)
         faults = schema_faults(found, schema)
         return Spoiled(path, UNFIT, faults, _read_footer(spark, path, found)) if faults else None
 
@@ -109,7 +117,7 @@ def find_damaged(spark: SparkSession, paths: Sequence[str], schema: StructType)
         try:
             read_deliveries(spark, [path], schema).agg(F.max(every_value)).collect()
         except SPARK_ERRORS as error:
-            return Spoiled(path, DAMAGED, describe_error(error), _read_footer(spark, path, schema))
+            return Spoiled(path, DAMAGED, _cause_of_damage(error), _read_footer(spark, path, schema))
         return None
 
     if not paths:

@@ -1,7 +1,9 @@
 """Running part of a job under settings of its own."""
 
 from collections.abc import Mapping
+from contextlib import suppress
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 
@@ -12,7 +14,10 @@ def with_settings(spark: SparkSession, settings: Mapping[str, object]) -> SparkS
     """
     derived = spark.newSession()
     initial = derived.conf.getAll
-    for key, value in {**spark.conf.getAll, **settings}.items():
-        if initial.get(key) != value:
+    for key, value in spark.conf.getAll.items() - initial.items():
+        # A builder may have left a setting of the whole application here, which no session can change.
+        with suppress(AnalysisException):
             derived.conf.set(key, value)
+    for key, value in settings.items():
+        derived.conf.set(key, value)
     return derived
