@@ -131,8 +131,8 @@ def decode_ids(ids: Column | str, vocabulary: ByteBpe) -> Column:
 def round_trip(docs: DataFrame, vocabulary: ByteBpe) -> DataFrame:
     """Per row its ``doc_id``, the ``ids`` of its whole text and the bytes ``decoded`` from them.
 
-    A null text is empty. Rows with a null or repeated id are treated like any other, and further
-    columns are ignored.
+    A null text is empty. Rows with a null or repeated id are treated like any other, further
+    columns are ignored, and an empty table gives no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 

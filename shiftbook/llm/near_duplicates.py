@@ -209,7 +209,7 @@ def near_duplicate_groups(
     The component is the smallest id that a chain of links reaches, and that document is kept. A null
     or wordless text is linked with nothing. `distinct_documents` says what becomes of null and
     repeated ids and of other columns. A task holds at most two blocks of about ``tile_size`` documents,
-    fewer if they are long.
+    fewer if they are long. An empty table gives no rows.
     """
     docs = distinct_documents(docs).withColumn("text", readable("text"))
     with storing(docs.sparkSession) as hold:

@@ -40,8 +40,9 @@ def pack_documents(docs: DataFrame, tokenizer: WordEncoder, end_id: int, max_len
     ``doc_id``, ``start`` and ``doc_tokens`` of its origin. Sequences are numbered from 0 without gaps,
     by falling length, then document, then start, so each bucket is one range of numbers.
 
-    A null or empty text gives one sequence of the end id. `distinct_documents` says what becomes of
-    null and repeated ids and of other columns. The texts are shuffled once and the ids never.
+    A null or empty text gives one sequence of the end id, a very long one as many full sequences as it
+    fills, and an empty table none. `distinct_documents` says what becomes of null and repeated ids and
+    of other columns. The texts are shuffled once and the ids never.
     """
     if max_length < 1 or max_length.bit_count() != 1:
         raise ValueError("max_length must be a power of two")

@@ -100,7 +100,10 @@ class QualityModel:
     weights: np.ndarray
 
     def score(self, text: Column | str) -> Column:
-        """The probability of label 1. A null, empty or wordless text gets that of the bias alone."""
+        """The probability of label 1, from the whole text however long it is.
+
+        A null, empty or wordless text gets that of the bias alone.
+        """
         shared = SparkSession.active().sparkContext.broadcast(self)
 
         def score_quality(texts: pa.Array) -> np.ndarray:

@@ -158,3 +158,12 @@ def test_token_files_give_back_documents_positions_counts_and_occurrences(spark,
     assert plane_bytes < 2 * (len(corpus) + 512 * count)
     with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
         write_token_files(docs, str(tmp_path), encoders[BYTES], end_id=0)
+
+
+def test_a_very_long_text_is_packed_and_stored_whole(spark, encoders, tmp_path):
+    text = prose(7, 300_000)
+    docs = documents(spark, {1: text})
+    pieces = sorted(pack_documents(docs, encoders[WORDS], end_id=2).select("start", "ids").collect())
+    assert unpacked(b"".join(piece.ids for piece in pieces)) == [*library_ids(WORDS, text), 2]
+    [stored] = write_token_files(docs, str(tmp_path), encoders[BYTES], end_id=0).documents().collect()
+    assert unpacked(stored.ids) == [*library_ids(BYTES, text), 0]
