@@ -3,29 +3,47 @@
 The method is HeLI (Jauhiainen et al., "HeLI, a Word-Based Backoff Method for Language
 Identification", 2016). A word that any language knows is scored by its log frequency in each.
 Another word gets the mean over its known n-grams, of the greatest length at which it has any.
+
+That only compares the learnt languages with each other. Whether a text is in any of them shows in
+how many of its longest n-grams the winner uses, against how many do in the winner's own training text.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shiftbook.llm.arrays import edges_of, list_array, mix, owners_of, ranges, run_edges
-from shiftbook.llm.tasks import Columns, map_partitions, map_text, numbers, readable, sliced, store, storing
+from shiftbook.llm.arrays import list_array, mix, owners_of, ranges, run_edges
+from shiftbook.llm.tasks import (
+    SLICE_BYTES,
+    Columns,
+    map_partitions,
+    map_values,
+    numbers,
+    readable,
+    sliced,
+    store,
+    storing,
+)
 from shiftbook.llm.words import LETTERS, Words, character_kinds, split_words
+from shiftbook.sources.folders import Hold
 
 UNDETERMINED = "und"
 
-# With the frequency floor, this bounds the part of a model that is collected and broadcast.
-MAX_LANGUAGES = 500
+# A slice of text has a gain per word and language, so it shrinks beyond this many languages.
+_LANGUAGES_PER_SLICE = 64
+
+# The frequencies that a feature must reach to be held in memory differ by this factor.
+_FLOOR_STEP = 1.1
 
 # The n-gram length that stands for whole words.
 WHOLE = 0
@@ -33,6 +51,8 @@ WHOLE = 0
 # A language that lacks a feature is taken to use it this many times less than the rarest one known.
 _UNSEEN_RATIO = 10
 
+_TALLY = "count double, gains array<double>, familiarity array<double>, rare array<struct<word:string,uses:int>>"
+
 
 def _words(texts: pa.Array) -> Words:
     return split_words(pc.utf8_lower(texts), LETTERS)
@@ -82,14 +102,16 @@ class Gains:
         """Which of some features are not here."""
         return self._lookup.get_indexer(hashes) < 0
 
-    def summed(self, hashes: np.ndarray, owners: np.ndarray, words: int, width: int) -> tuple[np.ndarray, np.ndarray]:
-        """Per word, the gains of its features in each language, and how many of them are here."""
+    def summed(
+        self, hashes: np.ndarray, owners: np.ndarray, words: int, width: int, counting: bool = False
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Per word, the gains of its features in each language, or their number, and how many of them are here."""
         found = self._lookup.get_indexer(hashes)
         owners, found = owners[found >= 0], found[found >= 0]
         sizes = self.edges[found + 1] - self.edges[found]
         entries = ranges(self.edges[found], sizes)
         cells = np.repeat(owners, sizes) * width + self.speakers[entries]
-        sums = np.bincount(cells, self.gains[entries], words * width).reshape(-1, width)
+        sums = np.bincount(cells, None if counting else self.gains[entries], words * width).reshape(-1, width)
         return sums, np.bincount(owners, minlength=words)
 
 
@@ -100,38 +122,49 @@ class Scorer:
     Attributes:
         languages: their names, the one with most words first.
         common: the features that are common in any language, with their gains in all.
+        coverage: per language, the share of the longest n-grams of its training text that are common.
     """
 
     languages: list[str]
     longest_ngram: int
     common: Gains
+    coverage: np.ndarray
 
-    def tally(self, texts: pa.Array, back_off: bool) -> tuple[np.ndarray, np.ndarray, Words]:
-        """Each text's number of words, its gains in each language, and the words left out of those gains.
+    def tally(self, texts: pa.Array) -> Columns:
+        """Per text its ``count`` of words, ``gains`` and ``familiarity`` per language, and its ``rare`` words.
 
-        The words that are not common are scored by their n-grams if ``back_off`` is set, and else left out.
+        The gains are those of the common words only.
         """
-        words = _words(texts)
+        words, width = _words(texts), len(self.languages)
         distinct, codes = words.distinct()
 
         def per_text(values: np.ndarray) -> np.ndarray:
-            return np.bincount(words.owners, values[codes], len(texts))
+            return np.column_stack([np.bincount(words.owners, column[codes], len(texts)) for column in values.T])
 
-        scored = back_off | ~self.common.lacks(_features(distinct, WHOLE)[0])
-        gains = np.zeros((len(distinct), len(self.languages)))
-        gains[scored] = self.word_gains(distinct.take(np.flatnonzero(scored)))
+        gains, is_common = self.common.summed(*_features(distinct, WHOLE), len(distinct), width)
+        ngrams, owners = _features(distinct, self.longest_ngram)
+        used, _ = self.common.summed(ngrams, owners, len(distinct), width, counting=True)
         has_letter = np.maximum.reduceat(character_kinds(r"\p{L}")[distinct.points], distinct.edges[:-1])
-        totals = np.column_stack([per_text(column) for column in gains.T])
-        return per_text(has_letter), totals, words.take(np.flatnonzero(~scored[codes]))
+        counts, offered = per_text(np.column_stack([has_letter, np.bincount(owners, minlength=len(distinct))])).T
+        rare, uses = words.take(np.flatnonzero(is_common[codes] == 0)).distinct(within=np.arange(len(texts)))
+        spelled = pa.array(rare.spelled(), pa.string())
+        listed = pa.StructArray.from_arrays([spelled, np.bincount(uses)], ["word", "uses"])
+        return {
+            "count": counts,
+            "gains": _rows_as_lists(per_text(gains)),
+            "familiarity": _rows_as_lists((per_text(used) + 1) / (offered[:, None] * self.coverage + 1)),
+            "rare": list_array(listed, np.searchsorted(rare.owners, np.arange(len(texts) + 1))),
+        }
 
-    def verdicts(self, counts: np.ndarray, totals: np.ndarray) -> Columns:
-        """The ``lang`` and ``score`` of texts with these numbers of words and gains."""
+    def verdicts(self, counts: np.ndarray, totals: np.ndarray, familiarity: np.ndarray) -> Columns:
+        """The ``lang``, ``score`` and ``familiarity`` of texts with these numbers of words and gains."""
         # The words of a text are not independent, so evidence grows only with the root of their number.
         behind = (totals - totals.max(axis=1, keepdims=True)) / np.sqrt(counts.clip(min=1))[:, None]
-        names = np.array(self.languages, object)[totals.argmax(axis=1)]
+        winners = totals.argmax(axis=1)
         return {
-            "lang": np.where(counts > 0, names, UNDETERMINED),
+            "lang": np.where(counts > 0, np.array(self.languages, object)[winners], UNDETERMINED),
             "score": np.where(counts > 0, 1 / np.exp(behind).sum(axis=1), 0),
+            "familiarity": np.where(counts > 0, familiarity[np.arange(len(counts)), winners].clip(max=1), 0),
         }
 
     def word_gains(self, words: Words, *rare: Gains) -> np.ndarray:
@@ -153,65 +186,53 @@ class LanguageModel:
     """The known features of each language: the common ones in memory, the others in a table.
 
     Attributes:
-        entries: ``feature``, ``speaker`` and ``gain`` of all features, unless the scorer has them all.
+        entries: ``feature``, ``speaker`` and ``gain`` of the features that are not common.
     """
 
     scorer: Scorer
-    entries: DataFrame | None
-
-    def identify(self, text: Column | str) -> Column:
-        """A struct of the likeliest ``lang`` and its ``score``, its share of the evidence from 0 to 1.
-
-        A text that is null or has no letter is `UNDETERMINED` with score 0, as is every text if no
-        language was learnt. Ties, as for an unknown script, go to the language with most words.
-        A column cannot join, so a model that has rare features needs `identify_rows`.
-        """
-        if self.entries is not None:
-            raise ValueError("the model has rare features: use identify_rows, or fit it with min_frequency=0")
-        shared = SparkSession.active().sparkContext.broadcast(self.scorer)
-
-        def identify_language(texts: pa.Array) -> Columns:
-            if not shared.value.languages:
-                return {"lang": [UNDETERMINED] * len(texts), "score": np.zeros(len(texts))}
-            counts, totals, _ = shared.value.tally(texts, back_off=True)
-            return shared.value.verdicts(counts, totals)
+    entries: DataFrame
 
-        return map_text(text, identify_language, "lang string, score double")
+    def identify_rows(self, docs: DataFrame, kept: Column, keep: Hold = store) -> DataFrame:
+        """For each row of ``docs``, a short key ``kept`` and the likeliest ``lang`` of its whole ``text``.
 
-    def identify_rows(self, docs: DataFrame, kept: Column) -> DataFrame:
-        """For each row of ``docs``, the column ``kept`` and what `identify` says of its ``text``, with any model.
+        ``score`` is that language's share of the evidence. ``familiarity`` is near 1 for a text that is spelt
+        like its training text, and far lower for gibberish or a language that was not learnt. A text that
+        is null or has no letter is `UNDETERMINED` with both at 0, as is every text if no language was
+        learnt. Ties, as for an unknown script, go to the language with most words. Very long texts count
+        to their end, repeated rows are each returned, and an empty table gives no rows.
 
-        Common words are scored where the text lies. Every other word is scored once, and joined to its uses.
+        Common words are scored where the text lies. Every other word is scored once and joined to its
+        uses, so no text is shuffled. Only the result outlives the call, stored by ``keep``.
         """
-        if self.entries is None:
-            return docs.select(kept.alias("kept"), self.identify("text").alias("found")).select("kept", "found.*")
-        shared = docs.sparkSession.sparkContext.broadcast(self.scorer)
-        width = len(self.scorer.languages)
+        spark, width = docs.sparkSession, len(self.scorer.languages)
+        if not width:
+            nothing = {"lang": F.lit(UNDETERMINED), "score": F.lit(0.0), "familiarity": F.lit(0.0)}
+            return keep(docs.select(kept.alias("kept")).withColumns(nothing))
+        shared = spark.sparkContext.broadcast(self.scorer)
 
         def tally_common_words(texts: pa.Array) -> Columns:
-            counts, totals, rare = shared.value.tally(texts, back_off=False)
-            edges = edges_of(np.bincount(rare.owners, minlength=len(texts)))
-            spelled = list_array(pa.array(rare.spelled(), pa.string()), edges)
-            return {"count": counts, "gains": _rows_as_lists(totals), "rare": spelled}
+            return shared.value.tally(texts)
 
         def decide(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
             for batch in batches:
-                totals = batch["gains"].flatten().to_numpy().reshape(-1, width)
-                yield {"row": batch["row"], **shared.value.verdicts(batch["count"].to_numpy(), totals)}
+                matrices = [batch[name].flatten().to_numpy().reshape(-1, width) for name in ("gains", "familiarity")]
+                yield {"kept": batch["kept"], **shared.value.verdicts(batch["count"].to_numpy(), *matrices)}
 
-        tally = map_text("text", tally_common_words, "count double, gains array<double>, rare array<string>")
+        size = SLICE_BYTES // math.ceil(width / _LANGUAGES_PER_SLICE)
+        tally = map_values(readable("text"), tally_common_words, _TALLY, size)
         tallied = docs.select(kept.alias("kept"), tally.alias("tally"))
-        # Stored, so that every later step sees the same row numbers.
-        tallied = store(tallied.select(F.monotonically_increasing_id().alias("row"), "kept", "tally.*"))
-        uses = tallied.select("row", F.explode("rare").alias("word"))
-        with storing(docs.sparkSession) as hold:
+        with storing(spark) as hold:
+            # Stored, so that every later step sees the same row numbers.
+            tallied = hold(tallied.select(F.monotonically_increasing_id().alias("row"), "kept", "tally.*"))
+            uses = tallied.select("row", F.inline("rare"))
             words = hold(uses.select("word").distinct().withColumn("number", F.monotonically_increasing_id()))
-            gains = hold(_looked_up(words, self.entries, shared))
-            parts = uses.join(gains, "word").select("row", F.lit(0.0).alias("count"), "gains")
-            sums = F.array(*[F.sum(F.col("gains")[speaker]) for speaker in range(width)])
-            totals = parts.union(tallied.select(parts.columns)).groupBy("row").agg(F.sum("count"), sums)
-            found = store(map_partitions(totals.toDF(*parts.columns), decide, "row long, lang string, score double"))
-        return tallied.join(found, "row").select("kept", "lang", "score")
+            sums = F.array(*[F.sum(F.col("uses") * F.col("gains")[speaker]) for speaker in range(width)])
+            scored = uses.join(hold(_looked_up(words, self.entries, shared)), "word")
+            more = scored.groupBy("row").agg(sums.alias("more"))
+            gains = F.coalesce(F.zip_with("gains", "more", lambda common, rare: common + rare), "gains")
+            totals = tallied.join(more, "row", "left").select("kept", "count", gains.alias("gains"), "familiarity")
+            schema = f"{totals.select('kept').schema.toDDL()}, lang string, score double, familiarity double"
+            return keep(map_partitions(totals, decide, schema))
 
 
 def _rows_as_lists(matrix: np.ndarray) -> pa.Array:
@@ -279,21 +300,21 @@ def _totals(words: DataFrame, longest_ngram: int) -> list[tuple[str, list[int]]]
     letters = F.length("word")
     ngrams = [F.greatest(letters + 3 - length, F.lit(0)) for length in range(2, longest_ngram + 1)]
     sums = F.array(*[F.sum(F.col("uses") * each) for each in (F.lit(1), letters, *ngrams)])
-    found = words.groupBy("lang").agg(sums).take(MAX_LANGUAGES + 1)
-    if len(found) > MAX_LANGUAGES:
-        raise ValueError(f"lang has more than {MAX_LANGUAGES} different values")
+    found = words.groupBy("lang").agg(sums).collect()
     return sorted(map(tuple, found), key=lambda row: (-row[1][WHOLE], row[0]))
 
 
-def fit_languages(docs: DataFrame, longest_ngram: int = 4, min_frequency: float = 2e-6) -> LanguageModel:
+def fit_languages(
+    docs: DataFrame, longest_ngram: int = 4, max_common: int = 400_000, keep: Hold = store
+) -> LanguageModel:
     """Count the words and n-grams of every row that has a ``lang`` and a ``text``.
 
-    A feature is common if it makes up at least ``min_frequency`` of its kind in some language, so each
-    language adds at most ``1 / min_frequency`` of each kind to what is held in memory, however large the
-    corpus. Rarer features stay in a table, and count just the same. Repeated rows count each time,
-    other columns are ignored, and an empty table gives a model without languages.
+    The features that are most frequent in some language are common, up to ``max_common`` entries over all
+    languages together. That bounds what is held in memory. Rarer features stay in a table, stored by
+    ``keep``, and count just the same towards ``lang`` and ``score``. Repeated rows count each time, other
+    columns are ignored, and an empty table gives a model without languages.
     """
-    spark = docs.sparkSession
+    spark, level = docs.sparkSession, F.col("level")
     with storing(spark) as hold:
         words = hold(word_counts(docs))
         totals = _totals(words, longest_ngram)
@@ -301,11 +322,17 @@ def fit_languages(docs: DataFrame, longest_ngram: int = 4, min_frequency: float
         speakers = F.broadcast(spark.createDataFrame(numbered, "speaker int, lang string, totals array<long>"))
         counts = _feature_counts(words.join(speakers, "lang").select("speaker", "word", "uses"), longest_ngram)
         frequency = (F.col("uses") / F.col("totals")[F.col("length")]).alias("frequency")
-        known = store(counts.join(speakers, "speaker").select("feature", "speaker", frequency))
-    size, rarest = known.agg(F.count("*"), F.min("frequency")).first()
-    gain = F.log("frequency") - math.log((rarest or 1) / _UNSEEN_RATIO)
-    entries = known.select("feature", "speaker", gain.alias("gain"))
-    frequent = known.where(F.col("frequency") >= min_frequency).select("feature")
-    common = entries.join(frequent, "feature", "left_semi").toArrow()
-    scorer = Scorer([lang for lang, _ in totals], longest_ngram, Gains.of(common))
-    return LanguageModel(scorer, entries if len(common) < size else None)
+        known = counts.join(speakers, "speaker").select("feature", "speaker", "length", frequency)
+        highest = F.max("frequency").over(Window.partitionBy("feature"))
+        known = keep(known.withColumn("level", F.floor(F.log(_FLOOR_STEP, highest))))
+
+    levels = sorted(known.groupBy(level).agg(F.count("*"), F.min("frequency")).collect(), reverse=True)
+    held = accumulate(size for _, size, _ in levels)
+    is_common = level >= min((row.level for row, size in zip(levels, held) if size <= max_common), default=1)
+    unseen = min((rarest for *_, rarest in levels), default=1) / _UNSEEN_RATIO
+    known = known.withColumn("gain", F.log("frequency") - math.log(unseen))
+    common = known.where(is_common).drop("level").toArrow()
+    users, lengths, frequencies = numbers(common, "speaker", "length", "frequency")
+    coverage = np.bincount(users, frequencies * (lengths == longest_ngram), len(totals))
+    scorer = Scorer([lang for lang, _ in totals], longest_ngram, Gains.of(common), coverage)
+    return LanguageModel(scorer, known.where(~is_common).select("feature", "speaker", "gain"))

@@ -26,6 +26,7 @@ from shiftbook.llm.repeats import remove_repeats
 from shiftbook.llm.scans import digest_members
 from shiftbook.llm.substrings import remove_copied_words
 from shiftbook.llm.tables import read_documents, read_input, read_labels
+from shiftbook.llm.tasks import storing
 from shiftbook.llm.token_files import write_token_files
 from shiftbook.llm.toxicity import fit_toxicity
 from shiftbook.sources.folders import new_shared_folder
@@ -97,9 +98,10 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
 def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's likeliest language, learnt without one quarter of the documents."""
     docs, held_out = read_documents(spark, data_dir), _in_fold(4, 2)
-    found = fit_languages(docs.where(~held_out)).identify_rows(docs, F.col("doc_id"))
-    found = _with_fold(found.withColumnRenamed("kept", "doc_id"), held_out, F.struct("lang", "score").alias("found"))
-    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
+    with storing(spark) as hold:
+        found = fit_languages(docs.where(~held_out), keep=hold).identify_rows(docs, F.col("doc_id"))
+    named = found.withColumnsRenamed({"kept": "doc_id", "lang": "lang_pred"})
+    return _with_fold(named, held_out, "lang_pred", "score", "familiarity")
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """The queries and the pipeline on whole folders of tables: realistic, hand-made and empty."""
 
+import random
 import subprocess
 import sys
 from collections import defaultdict
@@ -7,17 +8,19 @@ from hashlib import sha256
 from itertools import accumulate
 from pathlib import Path
 from statistics import mean
+from string import ascii_lowercase
 from zlib import crc32
 
 import duckdb
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from shiftbook.llm import queries
 from shiftbook.llm.tables import read_input
 from shiftbook.statements import statement
-from tests.builders import rows_of
+from tests.builders import bag, rows_of
 from tests.llm import plain
 from tests.llm.corpora import edited, prose, with_clashes
 
@@ -103,12 +106,28 @@ def test_classifiers_are_right_on_held_out_documents(spark, medium_dir, tmp_path
     assert [score for _, score in again] == pytest.approx([row[2] for row in rows])
 
 
-def test_languages_of_held_out_documents(spark, small_dir):
+def test_languages_of_held_out_documents(spark, small_dir, tmp_path):
     truth, rows = column(small_dir, "documents", "lang"), rows_of(queries.predicted_languages(spark, small_dir))
     assert [row[:2] for row in rows] == [(doc_id, crc32(str(doc_id).encode()) % 4 == 2) for doc_id in truth]
-    assert mean(lang == truth[doc_id] for doc_id, held_out, lang, _ in rows if held_out) > 0.97
+    assert mean(lang == truth[doc_id] for doc_id, held_out, lang, *_ in rows if held_out) > 0.97
     assert all(0 <= row[3] <= 1 for row in rows)
 
+    hidden = F.when(F.col("doc_id").isin([row[0] for row in rows if row[1]]), "leak").otherwise(F.col("lang"))
+    read_input(spark, small_dir, "documents").withColumn("lang", hidden).write.parquet(f"{tmp_path}/documents.parquet")
+    assert rows_of(queries.predicted_languages(spark, str(tmp_path))) == [pytest.approx(row) for row in rows]
+
+
+def test_the_language_stage_drops_gibberish_and_a_language_that_was_not_learnt(spark, medium_dir, tmp_path):
+    docs, chooser = read_input(spark, medium_dir, "documents").select("text", "lang"), random.Random(0)
+    docs.where("lang != 'es'").write.parquet(f"{tmp_path}/documents.parquet")
+    # Random letters, made up for the test.
+    gibberish = [("".join(chooser.choices(ascii_lowercase + "     ", k=30 + 9 * n)), "none") for n in range(100)]
+    docs = docs.union(spark.createDataFrame(gibberish, docs.schema))
+
+    before, after = bag(docs, "lang"), bag(corpus_pipeline.keep_known_languages(spark, docs, str(tmp_path)), "lang")
+    kept = {lang: after[lang,] / count for (lang,), count in before.items()}
+    assert kept.pop("none") == 0 and kept.pop("es") < 0.03 and min(kept.values()) >= 0.99
+
 
 @pytest.mark.parametrize(
     "query", [queries.near_duplicates, queries.repeated_passages, queries.exact_neighbours, queries.copied_words]
@@ -169,7 +188,7 @@ def test_digests_of_the_aligned_tokens(spark, small_dir, texts):
 
 def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     passage = prose(-1, 60).upper()
-    clean = {seed: prose(seed + 2, 60) for seed in range(60)} | {60: f"one {passage}"}
+    clean = {seed: prose(seed + 2, 60) for seed in range(60)} | {60: f"one {passage}", 61: prose(99, 100_000)}
     # The insults are made up for the test.
     toxic = {seed: f"{prose(seed, 60)} grubnik snorfle" for seed in range(100, 130)}
     wordless = {200: None, 201: "", 202: "12 34 !!"}
