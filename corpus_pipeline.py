@@ -2,13 +2,14 @@
 
 Each stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the tables
 ``documents`` and ``labels``. All but the last return the columns of ``docs``, whatever those are.
-The two classifiers learn from the folder's tables and judge ``docs``.
+The two classifiers learn from the folder's tables and judge each row of ``docs``, repeats too.
+Every stage reads each text to its end, however long, and makes an empty table of an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shiftbook.llm.corpus import one_row_per_id
+from shiftbook.llm.corpus import one_row_per_id, text_key, without_texts
 from shiftbook.llm.encoding import JsonTokenizer, tokenizer_file
 from shiftbook.llm.language import fit_languages
 from shiftbook.llm.near_duplicates import near_duplicate_groups
@@ -16,34 +17,47 @@ from shiftbook.llm.packing import pack_documents
 from shiftbook.llm.queries import PACKING_END_ID, PACKING_TOKENIZER, TOXICITY_THRESHOLD
 from shiftbook.llm.repeats import without_repeats
 from shiftbook.llm.tables import read_documents, read_labels
-from shiftbook.llm.tasks import storing
+from shiftbook.llm.tasks import store, storing
 from shiftbook.llm.toxicity import fit_toxicity
 
-# A document stays if one language is at least as likely as all others together.
+# A document stays if one language is at least as likely as all others together, and if it is spelt
+# at least this much like that language's training text.
 LANGUAGE_THRESHOLD = 0.5
+FAMILIARITY_THRESHOLD = 0.6
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are in none of the learnt languages, those without letters included."""
-    model = fit_languages(read_documents(spark, sf_dir))
-    return model.identify_rows(docs, F.struct("*")).where(F.col("score") >= LANGUAGE_THRESHOLD).select("kept.*")
+    """Drop the documents that are in none of the learnt languages, null texts and those without letters included.
+
+    Only the keys of the rejected texts are kept, so no text that stays is shuffled or copied.
+    """
+    is_known = (F.col("score") >= LANGUAGE_THRESHOLD) & (F.col("familiarity") >= FAMILIARITY_THRESHOLD)
+    with storing(spark) as hold:
+        found = fit_languages(read_documents(spark, sf_dir), keep=hold).identify_rows(docs, text_key(), hold)
+        return without_texts(docs, store(found.where(~is_known).select("kept").distinct()))
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that their nearest labelled examples mark as toxic."""
+    """Drop the documents that their nearest labelled examples mark as toxic. A null or empty text gets a clean vote."""
     model = fit_toxicity(read_documents(spark, sf_dir), read_labels(spark, sf_dir, "toxic"))
-    return docs.where(model.judge("text")["score"] < TOXICITY_THRESHOLD)
+    return docs.where(model.score("text") < TOXICITY_THRESHOLD)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of the first document of each group that is linked at 80 % of its five-word shingles."""
+    """Keep one row of the first document of each group that is linked at 80 % of its five-word shingles.
+
+    A null or wordless text is linked with nothing, and a row without an id goes.
+    """
     docs = one_row_per_id(docs, "doc_id", "text")
     dropped = near_duplicate_groups(docs).where(~F.col("kept")).select("doc_id")
     return docs.join(dropped, docs["doc_id"] == dropped["doc_id"], "left_anti")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep only the first occurrence of any 100 bytes, and bring ``n_chars`` up to date."""
+    """Keep only the first occurrence of any 100 bytes, and bring ``n_chars`` up to date.
+
+    A null text stays null, and one that is all repeats stays as an empty text.
+    """
     cut = without_repeats(docs)
     if "n_chars" in cut.columns:
         return cut.withColumn("n_chars", F.length("text").cast("long"))
@@ -51,7 +65,10 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the documents' tokens into sequences of up to 4096, each a power of two long."""
+    """Cut the documents' tokens into sequences of up to 4096, each a power of two long.
+
+    A null or empty text gives one sequence of just the end token.
+    """
     return pack_documents(docs, JsonTokenizer(tokenizer_file(PACKING_TOKENIZER)), PACKING_END_ID)
 
 
