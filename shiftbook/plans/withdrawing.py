@@ -19,7 +19,7 @@ from shiftbook.operators.punches import stage_punches
 from shiftbook.operators.timesheet import with_day_key
 from shiftbook.plans.batch import Batch, Files, for_staff, in_named_units, read_report, record_report, staff_of
 from shiftbook.plans.consuming import run_on_batch
-from shiftbook.plans.lineage import ENTRY, WITHDRAWN_FILES, consumed_punches, merged_punches, standing_files
+from shiftbook.plans.lineage import ENTRY, WITHDRAWN_FILES, consumed_punches, standing_files
 from shiftbook.plans.timesheet_job import apply_batch
 from shiftbook.schemas import DATE, EMPLOYEE_DAY, INT, PUNCHES, TEXT, TIME, TIMESHEET_SUMMARY, WORK_DAY, columns
 from shiftbook.sources.store import Store, Table, Update
@@ -135,7 +135,8 @@ def withdraw_punch_files(
 
     run_on_batch(store, tables.landing, merging, work)
     if file_names is None:
-        files = failing_clock_files(merged_punches(store.snapshot(), spark))
+        published = store.snapshot()
+        files = failing_clock_files(consumed_punches(published, spark, standing_files(published)))
     else:
         files = spark.createDataFrame([(name,) for name in file_names], columns(file_name1=TEXT))
     return withdraw_files(store, files, tables.source.read(TIMESHEET.name, TIMESHEET.schema), masters, Run(run_date))

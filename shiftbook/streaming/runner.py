@@ -99,8 +99,9 @@ class Stream:
             return self.store.snapshot().progress.get(self.name, 0)
 
         def stamped(rows: DataFrame) -> DataFrame:
-            lag = max(0, merged_until() + 1 - time.time_ns() // 10**6)
-            return transform(rows).withColumn("batch", F.unix_millis(F.current_timestamp()) + lag)
+            earliest = merged_until() + 1
+            corrected = F.unix_millis(F.current_timestamp()) + max(0, earliest - time.time_ns() // 10**6)
+            return transform(rows).withColumn("batch", F.greatest(corrected, F.lit(earliest)))
 
         def finish(step: Callable[..., None], rows: DataFrame, batch: int, update: Update, *error: str) -> None:
             step(update, rows.where(F.col("batch") == batch), *error)

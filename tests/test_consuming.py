@@ -12,7 +12,7 @@ from shiftbook.plans import consuming
 from shiftbook.plans.batch import LEDGER, settle
 from shiftbook.plans.resume import resume_pending_files
 from shiftbook.plans.steps import pending_punches
-from shiftbook.plans.timesheet_job import process_punch_batch, reject_failed_batches
+from shiftbook.plans.timesheet_job import backfill_timesheet, process_punch_batch, reject_failed_batches
 from shiftbook.sources.store import Store, Update
 from shiftbook.sources.tables import FAILURES, TIMESHEET, Tables
 from tests.builders import add_rows, bag, punch, rows_of, staffed, stored, write_tables
@@ -148,3 +148,14 @@ def test_a_publish_that_fails_once_leaves_sound_punches_waiting(spark, tables, s
         entry_points()[name](spark, folder, store_dir)
     assert Store(spark, store_dir).snapshot().version == 0
     assert pending_punches(spark, folder, store_dir).count() == 1
+
+
+def test_a_backfill_after_a_fault_takes_the_punches_that_the_fault_consumed(spark, tables, store_dir, caplog):
+    folder = tables(punches=[punch("A", "09:00"), punch("B", "made up", file="bad.csv")], **staffed("A", "B"))
+    roster = add_rows(folder, "roster", [])
+    intact = roster.read_bytes()
+    corrupt(roster)
+    assert backfill_timesheet(spark, folder, store_dir).isEmpty()
+    caplog.clear()
+    roster.write_bytes(intact)
+    assert rows_of(backfill_timesheet(spark, folder, store_dir), "day_rows") == [(1,)]

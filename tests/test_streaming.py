@@ -16,7 +16,7 @@ from shiftbook.sources.inspection import SPOILED
 from shiftbook.sources.store import Store, Update
 from shiftbook.sources.tables import FAILURES
 from shiftbook.streaming import totals
-from shiftbook.streaming.alerts import stream_late_arrivals, stream_missed_out_alerts
+from shiftbook.streaming.alerts import LATE_ARRIVALS, stream_late_arrivals, stream_missed_out_alerts
 from shiftbook.streaming.archive import quarantined_punches, stream_clean_punches
 from shiftbook.streaming.exports import stream_exports_to_timesheet
 from shiftbook.streaming.sessions import stream_work_sessions
@@ -196,6 +196,14 @@ def test_a_restart_repeats_no_warning(live):
     assert rows_of(land(), "employee_code", "delay_minutes") == [("A", 1441)]
 
 
+def test_a_clock_that_is_set_back_loses_no_batch(spark, live, store_dir):
+    with Store(spark, store_dir).update() as update:
+        update.progress[LATE_ARRIVALS.name] = 10**14
+    land = live(stream_late_arrivals, punch_files=[("a.csv", "S", at("09:00"), None)])
+    land(punch("A", "08:00", day=SUNDAY))
+    assert rows_of(land(punch("B", "08:00", day=SUNDAY)), "employee_code") == [("A",), ("B",)]
+
+
 def test_what_the_stream_has_merged_does_not_wait_for_the_batch_job(spark, tables, store_dir):
     folder = tables(punches=[punch("A", "09:00")], **staffed("A"))
     stream_timesheet(spark, folder, store_dir)
