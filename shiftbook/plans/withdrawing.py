@@ -20,10 +20,11 @@ from shiftbook.operators.timesheet import with_day_key
 from shiftbook.plans.batch import Batch, Files, for_staff, in_named_units, read_report, record_report, staff_of
 from shiftbook.plans.consuming import run_on_batch
 from shiftbook.plans.lineage import ENTRY, WITHDRAWN_FILES, consumed_punches, standing_files
+from shiftbook.plans.quarantine import RECOVERED_ROWS, recoverable_punches
 from shiftbook.plans.timesheet_job import apply_batch
 from shiftbook.schemas import DATE, EMPLOYEE_DAY, INT, PUNCHES, TEXT, TIME, TIMESHEET_SUMMARY, WORK_DAY, columns
 from shiftbook.sources.store import Store, Table, Update
-from shiftbook.sources.tables import TIMESHEET, Dates, Masters, Tables
+from shiftbook.sources.tables import FAILURES, TIMESHEET, Dates, Masters, Tables
 
 # What a withdrawal does with a row.
 RECALCULATED, RESTORED, REMOVED = "recalculated", "restored", "removed"
@@ -77,14 +78,21 @@ def _measured_again(rows: DataFrame, days: DataFrame, remaining: DataFrame, mast
     return pairs.withColumns({**updated_values(), "action": action})
 
 
+def _remaining_punches(update: Update, spark: SparkSession, dates: Dates) -> DataFrame:
+    """On some dates, the punches of the files that still stand, and the logged ones of days that were recovered."""
+    nearby = standing_files(update).where(F.exists("dates", lambda day: day.cast(TEXT).isin(*dates.periods)))
+    recovered_days = with_day_key(update.read(RECOVERED_ROWS))
+    recovered = recoverable_punches(update.read(FAILURES)).join(recovered_days, EMPLOYEE_DAY, "left_semi")
+    return dates.cut(stage_punches(consumed_punches(update, spark, nearby)).unionByName(recovered), "attendance_date")
+
+
 def _rebuild_days(update: Update, days: DataFrame, dates: Dates, opening: DataFrame, masters: Masters) -> DataFrame:
-    """Rewrite some employee-days from the files that still stand, and return their rows before and after."""
+    """Rewrite some employee-days from the punches that remain, and return their rows before and after."""
     staff, stored = staff_of(days), dates.of_timesheet(update)
-    nearby = standing_files(update).where(F.exists("dates", lambda day: day.cast(TEXT).isin(*dates.periods)))
-    remaining = stage_punches(staff.passing(consumed_punches(update, days.sparkSession, nearby)))
+    remaining = staff.passing(_remaining_punches(update, days.sparkSession, dates))
     rows = update.hold(_set_back(staff.passing(stored), staff.passing(dates.cut(opening, "tmsht_date")), days))
     own_masters = for_staff(masters.on_dates(dates), staff)
-    changed = update.hold(_measured_again(rows, days, dates.cut(remaining, "attendance_date"), own_masters))
+    changed = update.hold(_measured_again(rows, days, remaining, own_masters))
 
     staying = changed.where(F.col("action") != REMOVED).withColumn("employee_code", F.col("old.employee_code"))
     untouched = staff.passing(stored).join(changed, "prim_guid", "left_anti").unionByName(staff.failing(stored))
