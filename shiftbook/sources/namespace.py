@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shiftbook.functions.columns import BUCKETS, code
+from shiftbook.sources.landing import PERIOD_PREFIX
 from shiftbook.sources.parquet import SchemaMismatch, check_schema
 from shiftbook.sources.settings import with_settings
 
@@ -44,8 +45,12 @@ class Namespace:
         return self.spark.catalog.tableExists(f"{self.name}.{table}")
 
     def path(self, table: str) -> str:
-        """The folder of a table's files."""
-        return self._describe(table)["location"]
+        """The folder of a table whose files are taken as deliveries, and must therefore hold whole rows."""
+        layout = self._describe(table)
+        folders = {f"{name}=" for name in layout.get("partition_columns", ())}
+        if layout.get("provider", "").lower() != "parquet" or folders - {PERIOD_PREFIX}:
+            raise SchemaMismatch(f"{self.name}.{table} should be Parquet, in no partitions but {PERIOD_PREFIX}*")
+        return layout["location"]
 
     def read(self, table: str, schema: StructType) -> DataFrame:
         """A table conformed to ``schema``: columns are picked by name, and widened where that is safe."""

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from shiftbook import schemas
 from shiftbook.functions.clock import dates_around
-from shiftbook.functions.punch_text import EARLIEST_DATE, cast_date
+from shiftbook.functions.punch_text import cast_date
 from shiftbook.sources.folders import Location
 from shiftbook.sources.inspection import SPOILED, find_unfit
 from shiftbook.sources.landing import DELIVERY, Landing, read_deliveries
@@ -51,7 +51,7 @@ class Dates:
         """The rows on these dates. Spark prunes the partitions of a catalog table itself, from a join."""
         if PARTITIONED in rows.schema[name].metadata:
             # Spark prunes only by a side that has a filter of its own.
-            known = self.column.where(F.col("_date") >= F.lit(EARLIEST_DATE)).distinct()
+            known = self.column.where("_date >= DATE '0001-01-01'").distinct()
             return rows.join(F.broadcast(known), F.col(name) == F.col("_date"), "left_semi")
         return rows.where(on_dates(name, self.periods))
 
@@ -93,8 +93,8 @@ class Folder:
         return f"{self.home}/{table}.parquet"
 
     def read(self, table: str, schema: StructType) -> DataFrame:
-        """A table, of which every file must fit ``schema``."""
-        return read_table(self.spark, self.path(table), schema)
+        """A table, of which every file must fit ``schema``. Deliveries may lie in any folder within theirs."""
+        return read_table(self.spark, self.path(table), schema, recursiveFileLookup=schema == schemas.PUNCHES)
 
 
 def _input(name: str, schema: StructType) -> cached_property:
@@ -130,12 +130,12 @@ class Tables:
     def sound_punches(self, known: Snapshot) -> DataFrame:
         """The landing table without the deliveries that a store has set aside. Other unfit ones are refused."""
         if not known.has(SPOILED):
-            landed = read_table(self.spark, self.path("punches"), schemas.PUNCHES, recursiveFileLookup=True)
+            landed = self.source.read("punches", schemas.PUNCHES)
             return landed.unionByName(self._published.read(LANDING)) if self._published.has(LANDING) else landed
         sound = self.landing.deliveries().join(known.read(SPOILED), DELIVERY.fieldNames(), "left_anti")
         paths = [path for (path,) in sound.select("path").collect()]
-        for delivery in find_unfit(self.spark, paths, schemas.PUNCHES):
-            raise SchemaMismatch(f"{delivery.path}: {delivery.cause}")
+        if unfit := find_unfit(self.spark, paths, schemas.PUNCHES):
+            raise SchemaMismatch(f"{unfit[0].path}: {unfit[0].cause}")
         return read_deliveries(self.spark, paths).select(schemas.PUNCHES.fieldNames())
 
     @cached_property
@@ -160,7 +160,7 @@ class Tables:
 
     def on_punched_dates(self) -> "Tables":
         """The same tables, with the timesheet and the roster cut down to the dates that have punches."""
-        dates = Dates(self.punches.select("attendance_date").distinct().select(cast_date(F.col("attendance_date"))))
+        dates = Dates(self.punches.select(cast_date(F.col("attendance_date"))))
         pruned = copy(self)
         pruned.timesheet = dates.of_timesheet(self.store(self.home).snapshot())
         pruned.roster = dates.cut(self.roster, "schedule_date")

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrameWriter
 from shiftbook.plans.registering import register_tables
 from shiftbook.plans.steps import daily_measures
 from shiftbook.plans.timesheet_job import process_punch_batch
-from shiftbook.schemas import ROSTER
+from shiftbook.schemas import PUNCHES, ROSTER
 from shiftbook.sources.namespace import Namespace
 from shiftbook.sources.parquet import SchemaMismatch
 from shiftbook.sources.store import Table
@@ -94,6 +94,14 @@ def test_a_table_is_conformed_where_that_is_safe_and_else_refused(spark):
             namespace.read(table, ROSTER)
 
 
+def test_a_landing_table_whose_files_lack_its_partition_column_is_refused(spark):
+    namespace, rows = new_namespace(spark), [punch("A", "09:00")]
+    spark.createDataFrame(rows, PUNCHES).write.partitionBy("attendance_date").saveAsTable(f"{namespace}.punches")
+    assert rows_of(Tables(spark, f"catalog:{namespace}").punches) == rows
+    with pytest.raises(SchemaMismatch, match="in no partitions but arrived="):
+        process_punch_batch(spark, f"catalog:{namespace}")
+
+
 def test_a_padded_code_in_a_table_that_promises_none_is_an_error(spark):
     namespace, rows = Namespace(spark, new_namespace(spark)), spark.createDataFrame([rostered("A ")], ROSTER)
     namespace.save_bucketed("roster", rows, "schedule_date", 2)
