@@ -11,7 +11,7 @@ from typing import TypeVar
 from urllib.parse import unquote
 
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import AnalysisException, PySparkException
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
@@ -146,13 +146,14 @@ def read_table(spark: SparkSession, path: str, schema: StructType, **options) ->
     marked = marking_gaps(schema)
     rows = scan(StructType([field if _is_indexed(field) else marked[field.name] for field in schema]))
     files = list(map(unquote, rows.inputFiles()))
-    try:
-        check_schema(spark.read.options(**options, mergeSchema=True).parquet(path).schema, schema, path)
-    except SPARK_ERRORS as error:
-        if not (isinstance(error, AnalysisException) and error.getCondition() == "UNABLE_TO_INFER_SCHEMA"):
-            for_each_file(check_file, _doubtful_types(spark, files, schema))
     if len(files) < 2:
+        if files:
+            check_schema(spark.read.options(**options).parquet(path).schema, schema, path)
         return scan(schema).select(schema.fieldNames())
+    try:
+        check_schema(spark.read.options(**options, mergeSchema=True).parquet(path).schema, schema, path)
+    except SPARK_ERRORS:
+        for_each_file(check_file, _doubtful_types(spark, files, schema))
     for_each_file(check_file, _files_with_gaps(scan(marked), schema))
     return rows.select([F.col(field.name) if _is_indexed(field) else _refusing_gaps(field) for field in schema])
 

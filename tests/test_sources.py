@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shiftbook import schemas
 from shiftbook.sources.folders import CHECKPOINT_SETTING, materialise, scratch_folder
-from shiftbook.sources.parquet import SchemaMismatch, read_table
+from shiftbook.sources.parquet import SPARK_ERRORS, SchemaMismatch, read_table
 from shiftbook.sources.store import UNDATED, Store, Table
 from tests.builders import add_rows, renaming, retyping, rostered, rows_of, stored
 
@@ -54,6 +54,12 @@ def test_one_unfit_file_among_many_is_refused_by_name(spark, tmp_path, name, alt
         read_table(spark, f"{tmp_path}/roster.parquet", schemas.ROSTER)
 
 
+def test_a_table_that_is_one_corrupt_file_gives_its_own_error(spark, tmp_path):
+    (tmp_path / "roster.parquet").write_text("These bytes are made up to be no Parquet file.")
+    with pytest.raises(SPARK_ERRORS, match="roster.parquet is not a Parquet file"):
+        read_table(spark, f"{tmp_path}/roster.parquet", schemas.ROSTER)
+
+
 def test_a_timestamp_that_one_file_lacks_is_never_read_as_null(spark, tmp_path):
     add_rows(tmp_path, "timesheet", [stored("A", None, None)])
     unfit = add_rows(tmp_path, "timesheet", [stored("B", "09:00", None)], alter=renaming("tmsht_from_date"))
