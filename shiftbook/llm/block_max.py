@@ -11,7 +11,7 @@ import numpy as np
 
 from shiftbook.llm.arrays import edges_of, owners_of, ranges, run_edges
 
-_QUERIES_AT_ONCE = 256
+_QUERIES_AT_ONCE = 160
 
 # Products are rounded, so that equal ones tie in whatever order they were summed. Bounds allow for that.
 _DIGITS = 11
@@ -58,7 +58,7 @@ class BlockMaxIndex:
     block of them is scored by one product of matrices.
     """
 
-    def __init__(self, rows: SparseRows, term_count: int, block_size: int = 256, dense_lists: int = 512):
+    def __init__(self, rows: SparseRows, term_count: int, block_size: int = 512, dense_lists: int = 512):
         lengths = np.bincount(rows.terms, minlength=term_count)
         longest = np.argsort(-lengths, kind="stable")[:dense_lists]
         self._columns = np.full(term_count, -1, np.int32)
@@ -71,19 +71,21 @@ class BlockMaxIndex:
         self._rows = np.full((blocks, block_size), -1)
         self._rows.flat[: len(order)] = order
 
-        dense, sparse = self._split(rows.take(order), self._rows.size)
-        self._dense = dense.reshape(blocks, block_size, -1)
+        self._dense, rests = np.empty((blocks, block_size, max(1, len(longest)))), []
+        for block, members in enumerate(self._rows):
+            self._dense[block], rest = self._split(rows.take(members[members >= 0]), block_size)
+            homes = np.full(len(rest.terms), block, np.min_scalar_type(blocks))
+            rests.append((rest.terms, homes, rest.owners.astype(np.min_scalar_type(block_size)), rest.weights))
         self._dense_maxima = self._dense.max(axis=1)
 
-        block, place = np.divmod(sparse.owners, block_size)
-        postings = np.argsort(sparse.terms, kind="stable")
-        self._places, self._weights = place[postings].astype(np.int32), sparse.weights[postings]
+        by_term = np.argsort(np.concatenate([terms for terms, *_ in rests]), kind="stable")
+        terms, homes, self._places, self._weights = (np.concatenate(parts)[by_term] for parts in zip(*rests))
+        del rests, by_term
         # A run is the part of one posting list that lies in one block.
-        self._run_edges = run_edges(sparse.terms[postings].astype(np.int64) * blocks + block[postings])
-        firsts = postings[self._run_edges[:-1]]
-        self._run_blocks = block[firsts].astype(np.min_scalar_type(blocks))
-        self._run_maxima = np.maximum.reduceat(self._weights, self._run_edges[:-1])
-        self._term_edges = edges_of(np.bincount(sparse.terms[firsts], minlength=term_count))
+        self._run_edges = run_edges(terms * np.int64(blocks) + homes)
+        firsts = self._run_edges[:-1]
+        self._run_blocks, self._run_maxima = homes[firsts], np.maximum.reduceat(self._weights, firsts)
+        self._term_edges = edges_of(np.bincount(terms[firsts], minlength=term_count))
 
     def nearest(self, queries: SparseRows, k: int) -> tuple[np.ndarray, np.ndarray]:
         """For each query the ``k`` rows with the largest positive products, and those products.

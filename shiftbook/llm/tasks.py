@@ -30,7 +30,10 @@ SLICE_BYTES = 1 << 20
 
 _VISITORS = 256
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_WHILE_STORING = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(8 * SLICE_BYTES),
+}
 
 _supplied: WeakSet[SparkContext] = WeakSet()
 
@@ -56,6 +59,12 @@ def _prepare(spark: SparkSession, kind: str) -> pa.DataType:
     return to_arrow_type(DataType.fromDDL(kind))
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. A worker serves many tasks, and would keep the peaks of all."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def _conform(values, kind: pa.DataType) -> pa.Array:
     if isinstance(values, Mapping):
         fields = list(kind)
@@ -94,6 +103,7 @@ def map_partitions(
     fields = _prepare(rows.sparkSession, schema)
 
     def run(batches):
+        release_memory()
         return (_record_batch(columns, fields) for columns in work(batches))
 
     run.__name__ = work.__name__
@@ -163,9 +173,10 @@ def map_values(
     """
     result = _prepare(SparkSession.active(), kind)
 
-    def run(strings: pa.Array) -> pa.Array:
-        parts = [work(strings[rows]) for rows in _slices(strings, size)]
-        return pa.concat_arrays([_conform(part, result) for part in parts])
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        release_memory()
+        for strings in batches:
+            yield pa.concat_arrays([_conform(work(strings[rows]), result) for rows in _slices(strings, size)])
 
     run.__name__ = work.__name__
     return F.arrow_udf(run, kind)(values)
@@ -179,15 +190,18 @@ def map_text(text: Column | str, work: Callable[[pa.Array], pa.Array | Columns],
 def store(rows: DataFrame, folder: Location | None = None) -> DataFrame:
     """`materialise` rows in the shared folder, and release the shuffle files that led to them.
 
-    A job of several steps then needs the disk of its largest step, not that of all together.
+    A job of several steps then needs the disk of its largest step, not that of all together. Workers
+    take a slice at a time anyway, so they get small batches, which both sides would otherwise hold whole.
     """
     settings = rows.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
+    before = {key: settings.get(key) for key in _WHILE_STORING}
     try:
+        for setting in _WHILE_STORING.items():
+            settings.set(*setting)
         return materialise(rows, folder)
     finally:
-        settings.set(_SHUFFLE_CLEANUP, before)
+        for setting in before.items():
+            settings.set(*setting)
 
 
 @contextmanager
