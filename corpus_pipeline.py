@@ -40,7 +40,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that their nearest labelled examples mark as toxic. A null or empty text gets a clean vote."""
     model = fit_toxicity(read_documents(spark, sf_dir), read_labels(spark, sf_dir, "toxic"))
-    return docs.where(model.score("text") < TOXICITY_THRESHOLD)
+    toxic = docs.where(model.score("text") >= TOXICITY_THRESHOLD)
+    return without_texts(docs, store(toxic.select(text_key().alias("key")).distinct()))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
