@@ -21,6 +21,9 @@ BLOCK_TURNS = 4096
 # A node is known by its smallest member and its depth.
 NODE = ["conv_id", "depth"]
 
+# Two numbers of 60 bits from a digest, and the hex digits at which they start.
+_HALVES = {"high": 1, "low": 16}
+
 
 @dataclass(frozen=True)
 class PrefixTrie:
@@ -58,27 +61,31 @@ def ordered_turns(conversations: DataFrame) -> DataFrame:
     )
 
 
-def _prefixes(turns: DataFrame, members: DataFrame) -> DataFrame:
+def _hashed(turns: DataFrame) -> DataFrame:
+    """Each turn as the ``size`` of its text and two `_HALVES` of a digest of its depth, role and text."""
+    digest = F.sha2(F.concat_ws(":", "depth", F.length("role"), "role", "text"), 256)
+    halves = [F.conv(digest.substr(first, 15), 16, 10).cast("long").alias(name) for name, first in _HALVES.items()]
+    return turns.select(*NODE, *halves, F.length("text").alias("size"))
+
+
+def _prefixes(hashed: DataFrame, members: DataFrame) -> DataFrame:
     """For each conversation and depth from 0, hashes of that ``prefix`` and its ``parent``, and the last ``size``.
 
-    A prefix is the exclusive or of 120 bits of the digest of each of its turns with its depth.
+    The hash of a prefix is the exclusive or of those of its turns.
     """
-    digest = F.sha2(F.concat_ws(":", "depth", F.length("role"), "role", "text"), 256)
-    halves = {name: F.conv(digest.substr(first, 15), 16, 10).cast("long") for name, first in (("high", 1), ("low", 16))}
-    hashed = turns.withColumns({**halves, "size": F.length("text")}).select(*NODE, *halves, "size")
     steps = hashed.unionByName(members.withColumn("depth", F.lit(0)), allowMissingColumns=True).fillna(0)
-    totals = {f"all_{name}": F.col(name) for name in halves}
+    totals = {f"all_{name}": F.col(name) for name in _HALVES}
     return running_totals(steps, ["conv_id"], F.floor(F.col("depth") / BLOCK_TURNS), ["depth"], totals, XOR).select(
         "conv_id",
         F.col("depth").cast("long"),
-        F.struct([F.col(f"all_{name}").alias(name) for name in halves]).alias("prefix"),
-        F.struct([F.col(f"all_{name}").bitwiseXOR(F.col(name)).alias(name) for name in halves]).alias("parent"),
+        F.struct([F.col(f"all_{name}").alias(name) for name in _HALVES]).alias("prefix"),
+        F.struct([F.col(f"all_{name}").bitwiseXOR(F.col(name)).alias(name) for name in _HALVES]).alias("parent"),
         "size",
     )
 
 
 def _in_families(nodes: DataFrame, broods: int) -> DataFrame:
-    """Add to the nodes below the root their ``parent_conv_id``, their ``elder`` sibling and the number of ``siblings``.
+    """The nodes below the root, with ``parent_conv_id``, the ``elder`` sibling and the ``siblings`` so far.
 
     Any order of siblings gives a valid tour. So those of a large family are dealt into ``broods``,
     chained within each, and the broods are then chained in turn. The last of all ``is_youngest``.
@@ -121,9 +128,8 @@ def tour_arcs(nodes: DataFrame, broods: int) -> DataFrame:
         described = [value.cast("long").alias(name) for name, value in known.items()]
         return F.struct(arc.alias("id"), previous.alias("previous"), *described)
 
-    before_entering = F.when(elder.isNotNull(), _arc("elder", depth, True)).when(
-        depth > 0, _arc("parent_conv_id", depth - 1, False)
-    )
+    enter_parent, leave_parent = _arc("parent_conv_id", depth - 1, False), _arc("parent_conv_id", depth - 1, True)
+    before_entering = F.when(elder.isNotNull(), _arc("elder", depth, True)).when(depth > 0, enter_parent)
     links = [
         link(
             enter,
@@ -134,7 +140,7 @@ def tour_arcs(nodes: DataFrame, broods: int) -> DataFrame:
             saving=(F.col("n_convs") - 1) * F.col("size"),
         ),
         F.when(F.col("is_leaf"), link(leave, enter, n_children=F.lit(0))),
-        F.when(F.col("is_youngest"), link(_arc("parent_conv_id", depth - 1, True), leave, n_children=F.col("siblings"))),
+        F.when(F.col("is_youngest"), link(leave_parent, leave, n_children=F.col("siblings"))),
     ]
     linked = _in_families(nodes, broods).unionByName(nodes.where(depth == 0), allowMissingColumns=True)
     return linked.select(F.inline(F.array_compact(F.array(links)))).fillna(0, ["leaf", "saving"])
@@ -162,17 +168,17 @@ def build_trie(turns: DataFrame, conv_ids: DataFrame | None = None, max_walk: in
     """
     spark = turns.sparkSession
     with storing(spark) as hold:
-        turns = hold(turns.select(*NODE, "role", "text"))
+        turns = hold(_hashed(turns))
         members = turns.select("conv_id")
         if conv_ids is not None:
             members = members.union(conv_ids.select(F.col("conv_id").cast("long")).dropna())
         prefixes = hold(_prefixes(turns, members.distinct()))
         whole = prefixes.groupBy("conv_id").agg(F.max(F.struct("depth", "prefix"))["prefix"].alias("prefix"))
-        passing = prefixes.groupBy("prefix", "parent", "depth", "size").agg(
-            F.min("conv_id").alias("conv_id"), F.count("*").alias("n_convs")
-        )
-        nodes = passing.join(whole.groupBy("prefix").count(), "prefix", "left")
-        nodes = hold(nodes.withColumn("is_leaf", F.col("n_convs").eqNullSafe(F.col("count"))).drop("count"))
+        # A conversation passes a node with a depth, and ends there without one. At a leaf, all do both.
+        visits, passing = prefixes.unionByName(whole, allowMissingColumns=True), F.count("depth")
+        known = [F.min(name).alias(name) for name in (*NODE, "parent", "size")]
+        is_leaf = (F.count("*") == 2 * passing).alias("is_leaf")
+        nodes = hold(visits.groupBy("prefix").agg(*known, passing.alias("n_convs"), is_leaf))
         ends = whole.withColumnRenamed("conv_id", "member").join(nodes, "prefix").select("member", *NODE)
 
         # Both levels of a two-level step are then about equally large.

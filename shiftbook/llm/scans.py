@@ -1,8 +1,8 @@
 """Scans over sequences that no single task could hold: running totals, list ranking and digests."""
 
 import hashlib
+import math
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from functools import reduce
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -13,7 +13,7 @@ from shiftbook.llm.tasks import Columns, map_groups, map_partitions
 from shiftbook.sources.folders import Hold
 
 # One in about this many elements of a list is a splitter.
-SPLITTER_SPACING = 32
+SPLITTER_SPACING = 16
 
 # A list of at most this many splitters is walked by one task; a longer one is split again.
 MAX_WALK = 1 << 20
@@ -61,24 +61,30 @@ def running_totals(
     return rows.join(carried.hint("merge"), [*keys, "_block"]).withColumns(totals).drop("_block", "_carry")
 
 
-def _jump_to_splitters(elements: DataFrame, is_splitter: Callable[[str], Column], hold: Hold) -> DataFrame:
-    """Double each pointer until it has ``arrived`` at a splitter or at the head, adding up the gaps on the way."""
+def _jump(elements: DataFrame) -> DataFrame:
+    """Double each pointer that has not ``arrived``, in one shuffle: an element visits the one that it points to."""
+    arrived, is_home = F.col("arrived"), F.col("is_home")
+    stays = F.explode(F.when(arrived, F.array(F.lit(True))).otherwise(F.array(F.lit(True), F.lit(False))))
+    meeting = Window.partitionBy(F.when(is_home, F.col("id")).otherwise(F.col("previous")))
+    host = F.max(F.when(is_home, F.struct("previous", "gap", "arrived"))).over(meeting)
+    gap = F.col("host.gap") + F.when(is_home, 0).otherwise(F.col("gap"))
+    met = elements.withColumn("is_home", stays).withColumn("host", host).where(arrived | ~is_home)
+    return met.select("id", "host.previous", gap.alias("gap"), "host.arrived")
+
+
+def _jump_to_splitters(elements: DataFrame, size: int, is_splitter: Callable[[str], Column], hold: Hold) -> DataFrame:
+    """Make ``previous`` the nearest splitter before each element, or null, and add up the gaps on the way."""
     arrived = F.col("previous").isNull() | is_splitter("previous")
-    settled, moving = [], elements.select("id", "previous", "gap", arrived.alias("arrived"))
+    elements = elements.select("id", "previous", "gap", arrived.alias("arrived"))
+    # Enough for the longest stretch without a splitter that is to be expected.
+    jumps = math.ceil(math.log2(SPLITTER_SPACING * math.log(size + 2)))
     while True:
-        settled.append(moving.where("arrived"))
-        travelling = moving.where("NOT arrived")
-        ahead = reduce(DataFrame.union, [*settled, travelling]).toDF("previous", "target", "further", "lands")
-        jumped = travelling.join(ahead.hint("merge"), "previous").select(
-            "id",
-            F.col("target").alias("previous"),
-            (F.col("gap") + F.col("further")).alias("gap"),
-            F.col("lands").alias("arrived"),
-        )
-        seen = Observation()
-        moving = hold(jumped.observe(seen, F.count_if(~F.col("arrived")).alias("travelling")))
-        if not seen.get.get("travelling"):
-            return reduce(DataFrame.union, [*settled, moving]).drop("arrived")
+        for _ in range(jumps):
+            elements = _jump(elements)
+        seen, jumps = Observation(), 1
+        elements = hold(elements.observe(seen, F.count_if(~F.col("arrived")).alias("travelling")))
+        if not seen.get["travelling"]:
+            return elements.drop("arrived")
 
 
 def _walk(splitters: pa.Table) -> Columns:
@@ -102,7 +108,7 @@ def rank_list(elements: DataFrame, size: int, hold: Hold, max_walk: int = MAX_WA
     def is_splitter(name: str) -> Column:
         return F.xxhash64(name, F.lit(size)) % SPLITTER_SPACING == 0
 
-    jumped = _jump_to_splitters(elements, is_splitter, hold)
+    jumped = _jump_to_splitters(elements, size, is_splitter, hold)
     splitters, fewer = jumped.where(is_splitter("id")), size // SPLITTER_SPACING
     if fewer > max_walk:
         ranked = rank_list(hold(splitters), fewer, hold, max_walk)
