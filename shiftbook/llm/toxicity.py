@@ -153,18 +153,20 @@ class ToxicityModel:
 
         found = docs.select(kept.alias("kept"), map_text("text", judge_toxicity, _FINDINGS).alias("found"))
         numbered = found.select(F.monotonically_increasing_id().alias("row"), "kept", "found.*")
+        # Stored, so that every later step sees the same row numbers. It holds no text.
+        numbered = store(numbered.observe(seen, F.count("*").alias("rows")))
+        uses = numbered.select("row", F.inline("strangers"))
+        weight = (1 + F.log("uses")) * (1 + F.log((1 + seen.get["rows"]) / (1 + F.col("count"))))
         with storing(docs.sparkSession) as hold:
-            # Stored, so that every later step sees the same row numbers.
-            numbered = hold(numbered.observe(seen, F.count("*").alias("rows")))
-            uses = numbered.select("row", F.inline("strangers"))
-            weight = (1 + F.log("uses")) * (1 + F.log((1 + seen.get["rows"]) / (1 + F.col("count"))))
             weighted = uses.join(hold(uses.groupBy("term").count()).hint("merge"), "term")
-            masses = hold(weighted.groupBy("row").agg(F.sum(weight * weight).alias("strange_mass")))
+            masses = store(weighted.groupBy("row").agg(F.sum(weight * weight).alias("strange_mass")))
+
+        def with_cosine(vote: Column) -> Column:
             length = F.sqrt(F.col("mass") + F.zeroifnull("strange_mass"))
-            evidence = F.transform("votes", lambda vote: vote.withField("cosine", vote["product"] / length))
-            evidence = F.transform(evidence, lambda vote: vote.dropFields("product")).alias("evidence")
-            judged = numbered.join(masses, "row", "left")
-            return store(judged.select("kept", "score", "terms", evidence, "passage_start", "passage_score"))
+            return vote.withField("cosine", vote["product"] / length).dropFields("product")
+
+        judged = numbered.join(masses, "row", "left").withColumn("evidence", F.transform("votes", with_cosine))
+        return judged.select("kept", "score", "terms", "evidence", "passage_start", "passage_score")
 
     def _scores(self, hashed: SparseRows) -> np.ndarray:
         return sigmoid(self.slope * self.jury.vote(self.jury.known(hashed)[0])[0] + self.intercept)
@@ -179,13 +181,16 @@ class ToxicityModel:
         stress = np.append(jury.emphasis - 1, 0)[jury.vocabulary.get_indexer(words.hashes.view(np.int64))]
         marked, _ = words.take(np.flatnonzero(stress)).distinct(within=np.arange(len(texts)))
         edges, marked_edges = (np.searchsorted(some.owners, np.arange(len(texts) + 1)) for some in (words, marked))
-        starts = _most_stressed(stress, edges)
-        passage = ranges(edges[:-1] + starts, np.diff(edges).clip(max=PASSAGE_WORDS))
+        # A text that fits into one passage is that passage, and has been searched for already.
+        starts, is_longer = _most_stressed(stress, edges), np.diff(edges) > PASSAGE_WORDS
+        passage = ranges(edges[:-1] + starts, is_longer * PASSAGE_WORDS)
+        alone = self._scores(_term_counts(words.hashes[passage], words.owners[passage], len(texts)))
+        scores = sigmoid(self.slope * shares + self.intercept)
         return {
-            "score": sigmoid(self.slope * shares + self.intercept),
+            "score": scores,
             "terms": list_array(pa.array(marked.spelled(), pa.string()), marked_edges),
             "passage_start": starts,
-            "passage_score": self._scores(_term_counts(words.hashes[passage], words.owners[passage], len(texts))),
+            "passage_score": np.where(is_longer, alone, scores),
             "votes": _struct_lists(votes, ["doc_id", "label", "product"], edges_of(voted.sum(axis=1))),
             "mass": masses,
             "strangers": _struct_lists([strangers.terms, strangers.weights], ["term", "uses"], strangers.edges),
