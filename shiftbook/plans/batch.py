@@ -5,7 +5,9 @@ writes its result. No Spark job is spent on finding it out.
 """
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass, replace
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -21,9 +23,12 @@ from shiftbook.schemas import DATE, INT, LONG, TEXT, TIME, columns
 from shiftbook.sources.folders import Hold
 from shiftbook.sources.store import Store, Table, Update
 from shiftbook.sources.tables import FAILURES, TIMESHEET, Dates, Masters
+from shiftbook.threads import side_by_side
 
 log = logging.getLogger(__name__)
 
+Result = TypeVar("Result")
+
 # One entry for each file of each run, with the dates of its punches. A name that is sent again gets another.
 LEDGER = Table(
     "ledger",
@@ -247,6 +252,11 @@ def settle(update: Update, landed: DataFrame, files: Files, run: Run) -> None:
         enter_in_ledger(update, files.verdicts, run)
 
 
+def while_settling(update: Update, batch: Batch, run: Run, merge: Callable[[], Result]) -> Result:
+    """The result of ``merge``, during which the batch is settled. It must leave the log and the ledger alone."""
+    return side_by_side(batch.landed.sparkSession, merge, lambda: settle(update, batch.landed, batch.files, run))[0]
+
+
 def skip_files(update: Update, batch: Batch, known: DataFrame, run: Run) -> Batch:
     """Enter the files that match a row of ``known`` in the ledger as skipped, and return the others."""
     verdicts = batch.files.verdicts

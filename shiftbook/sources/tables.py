@@ -2,8 +2,8 @@
 
 from collections.abc import Iterable
 from copy import copy
-from dataclasses import dataclass, replace
-from functools import cached_property
+from dataclasses import dataclass, fields, replace
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +18,7 @@ from shiftbook.sources.landing import DELIVERY, Landing, read_deliveries
 from shiftbook.sources.namespace import CATALOG_PREFIX, PARTITIONED, Namespace
 from shiftbook.sources.parquet import SchemaMismatch, read_table
 from shiftbook.sources.store import UNDATED, Snapshot, Store, Table, on_dates
+from shiftbook.threads import side_by_side
 
 # The tables that jobs both read and write.
 TIMESHEET = Table("timesheet", schemas.TIMESHEET, dated_by="tmsht_date")
@@ -155,8 +156,8 @@ class Tables:
 
     @property
     def masters(self) -> Masters:
-        """The five master tables."""
-        return Masters(self.assignments, self.roster, self.deviations, self.shifts, self.holidays)
+        """The five master tables. Their files are listed and checked at the same time."""
+        return Masters(*side_by_side(self.spark, *(partial(getattr, self, table.name) for table in fields(Masters))))
 
     def on_punched_dates(self) -> "Tables":
         """The same tables, with the timesheet and the roster cut down to the dates that have punches."""

@@ -1,6 +1,7 @@
 """Properties of the physical plans that decide whether the jobs hold on a large cluster."""
 
 import re
+from threading import Lock
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -71,10 +72,11 @@ def assert_pruned(plan):
 
 def test_a_good_batch_is_scanned_once_and_reduced_before_any_shuffle(spark, hot_dir, settings, capsys, monkeypatch):
     settings(AS_IF_LARGE)
-    plans, write = [], DataFrameWriter.parquet
+    plans, write, one_at_a_time = [], DataFrameWriter.parquet, Lock()
 
     def explain_and_write(writer, path):
-        plans.append(plan_of(writer._df, capsys, "formatted"))
+        with one_at_a_time:
+            plans.append(plan_of(writer._df, capsys, "formatted"))
         write(writer, path)
 
     monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
