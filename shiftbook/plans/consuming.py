@@ -10,6 +10,7 @@ from collections import defaultdict
 from collections.abc import Callable, Sequence
 from functools import reduce
 
+from py4j.protocol import Py4JError, Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -139,6 +140,12 @@ def _is_refusal(error: Exception) -> bool:
     return is_missing or isinstance(error, SchemaMismatch)
 
 
+def _is_interruption(error: Exception) -> bool:
+    """Whether the run was called off. Ctrl-C arrives as a broken call to the JVM, not as a KeyboardInterrupt."""
+    is_cut_off = isinstance(error, Py4JError) and not isinstance(error, Py4JJavaError)
+    return is_cut_off or "[SPARK_JOB_CANCELLED]" in describe_error(error)
+
+
 def publish_or_log(
     store: Store,
     work: Callable[[Update], object],
@@ -148,8 +155,8 @@ def publish_or_log(
     """Publish what ``work`` writes. If it fails and ``mend`` removes a cause, it is tried again.
 
     Otherwise ``log_instead`` gets the description of the error, and its writes are published. The error
-    is raised if there is no such function, if a table was refused, or if only publishing failed: the
-    batch is sound then, and keeps waiting.
+    is raised if there is no such function, if a table was refused, if the run was interrupted, or if only
+    publishing failed: the batch is sound then, and keeps waiting.
     """
     while True:
         is_written = False
@@ -159,7 +166,7 @@ def publish_or_log(
                 is_written = True
             return
         except Exception as error:
-            if is_written or _is_refusal(error):
+            if is_written or _is_refusal(error) or _is_interruption(error):
                 raise
             if mend():
                 continue

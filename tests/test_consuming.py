@@ -5,6 +5,7 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from py4j.protocol import Py4JError
 
 from shiftbook.catalog import entry_points
 from shiftbook.config import Run
@@ -150,6 +151,38 @@ def test_a_publish_that_fails_once_leaves_sound_punches_waiting(spark, tables, s
     assert pending_punches(spark, folder, store_dir).count() == 1
 
 
+def cancel_a_job(spark):
+    context = spark.sparkContext
+    context.setJobGroup("called off", "a job that its operator cancels")
+    context._jsc.sc().cancelJobGroupAndFutureJobs("called off")
+    try:
+        spark.range(1).collect()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+
+
+def break_a_call(spark):
+    # Made up for the test, in the form that Ctrl-C takes during a write.
+    raise Py4JError("An error occurred while calling o1.parquet")
+
+
+@pytest.mark.parametrize("interrupt", [cancel_a_job, break_a_call])
+def test_an_interrupted_run_leaves_its_punches_waiting(spark, tables, store_dir, monkeypatch, interrupt):
+    folder = tables(punches=[punch("A", "09:00"), punch("A", "18:00")], **staffed("A"))
+    hold = Update.hold
+
+    def interrupt_once(update, rows):
+        monkeypatch.setattr(Update, "hold", hold)
+        interrupt(spark)
+
+    monkeypatch.setattr(Update, "hold", interrupt_once)
+    with pytest.raises(Py4JError):
+        process_punch_batch(spark, folder, store_dir)
+
+    assert Store(spark, store_dir).snapshot().folders == {}
+    assert pending_punches(spark, folder, store_dir).count() == 2
+
+
 def test_a_backfill_after_a_fault_takes_the_punches_that_the_fault_consumed(spark, tables, store_dir, caplog):
     folder = tables(punches=[punch("A", "09:00"), punch("B", "made up", file="bad.csv")], **staffed("A", "B"))
     roster = add_rows(folder, "roster", [])
