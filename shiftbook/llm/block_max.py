@@ -5,7 +5,6 @@ lists are cut at the same rows, so the maxima of a query's terms add up to a bou
 """
 
 from dataclasses import dataclass
-from itertools import product
 
 import numpy as np
 
@@ -13,7 +12,7 @@ from shiftbook.llm.arrays import edges_of, owners_of, ranges, run_edges
 
 _QUERIES_AT_ONCE = 160
 
-# Products are rounded, so that equal ones tie in whatever order they were summed. Bounds allow for that.
+# Products are rounded, so that equal ones tie in whatever order they were summed. Floors allow for that.
 _DIGITS = 11
 _ROUNDING = 1e-6
 
@@ -108,26 +107,30 @@ class BlockMaxIndex:
         return dense, rows.where(~is_dense)
 
     def _search(self, queries: SparseRows, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Each query visits its most promising block, then those whose bound reaches its ``k``-th product so far."""
+        """Promising blocks come first. A query skips those whose bound is below its ``k``-th product so far."""
         (dense, sparse), blocks = self._split(queries, len(queries)), len(self._rows)
-        starts = self._term_edges[sparse.terms]
-        sizes = self._term_edges[sparse.terms + 1] - starts
-        runs, askers, weights = ranges(starts, sizes), np.repeat(sparse.owners, sizes), np.repeat(sparse.weights, sizes)
+        # In the order of the terms, the posting lists are read from front to back.
+        by_term = np.argsort(sparse.terms)
+        terms, owners, weights = sparse.terms[by_term], sparse.owners[by_term], sparse.weights[by_term]
+        starts = self._term_edges[terms]
+        sizes = self._term_edges[terms + 1] - starts
+        runs, askers, weights = ranges(starts, sizes), np.repeat(owners, sizes), np.repeat(weights, sizes)
         homes = self._run_blocks[runs]
         bounds = np.bincount(askers * blocks + homes, weights * self._run_maxima[runs], len(queries) * blocks)
-        bounds = (bounds.reshape(-1, blocks) + dense @ self._dense_maxima.T) * (1 + _ROUNDING)
+        bounds = bounds.reshape(-1, blocks) + dense @ self._dense_maxima.T
         in_block = np.split(np.argsort(homes, kind="stable"), np.cumsum(np.bincount(homes, minlength=blocks)))
 
-        rows, scores = np.full((len(queries), k), -1), np.zeros((len(queries), k))
-        is_first = bounds.argmax(axis=1)[:, None] == np.arange(blocks)
-        for turn, block in product((is_first, ~is_first), range(blocks)):
-            visits = turn[:, block] & (bounds[:, block] > 0) & (bounds[:, block] >= scores[:, -1])
-            if visits.any():
-                own = in_block[block][visits[askers[in_block[block]]]]
-                visitors = np.cumsum(visits)[askers[own]] - 1
-                found = self.score_block(block, dense[visits], visitors, runs[own], weights[own])
-                rows[visits], scores[visits] = _best(rows[visits], scores[visits], self._rows[block], found)
-        return rows, scores
+        leaders = _Leaders(len(queries), k)
+        for block in np.argsort(-bounds.sum(axis=0)):
+            visits, own = bounds[:, block] > leaders.floors, in_block[block]
+            if not visits.any():
+                continue
+            if not visits.all():
+                own = own[visits[askers[own]]]
+            visitors = (np.cumsum(visits) - 1)[askers[own]]
+            products = self.score_block(block, dense[visits], visitors, runs[own], weights[own])
+            leaders.offer(np.flatnonzero(visits), self._rows[block], products)
+        return leaders.best()
 
     def score_block(
         self, block: int, dense: np.ndarray, askers: np.ndarray, runs: np.ndarray, weights: np.ndarray
@@ -136,16 +139,39 @@ class BlockMaxIndex:
         products, starts = dense @ self._dense[block].T, self._run_edges[runs]
         sizes = self._run_edges[runs + 1] - starts
         postings = ranges(starts, sizes)
-        cells = np.repeat(askers * products.shape[1], sizes) + self._places[postings]
-        rest = np.bincount(cells, np.repeat(weights, sizes) * self._weights[postings], products.size)
-        return (products + rest.reshape(products.shape)).round(_DIGITS)
-
-
-def _best(rows: np.ndarray, scores: np.ndarray, new_rows: np.ndarray, new: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The best so far, after each query has seen some more rows."""
-    k = rows.shape[1]
-    rows, scores = np.hstack([rows, np.broadcast_to(new_rows, new.shape)]), np.hstack([scores, new])
-    owners, places = np.nonzero(scores >= np.partition(scores, -k)[:, -k, None])
-    rows, scores = rows[owners, places], scores[owners, places]
-    best = np.lexsort((rows, -scores, owners))[run_edges(owners)[:-1, None] + np.arange(k)]
-    return rows[best], scores[best]
+        cells, parts = np.repeat(askers * products.shape[1], sizes), np.repeat(weights, sizes)
+        cells += self._places[postings]
+        parts *= self._weights[postings]
+        np.add.at(products.ravel(), cells, parts)
+        return products
+
+
+class _Leaders:
+    """The rows that may still be among the ``k`` best of each query. They are put in order once, at the end.
+
+    Attributes:
+        floors: per query, a little less than its ``k``-th product so far. Only a higher one can still count.
+    """
+
+    def __init__(self, queries: int, k: int):
+        self.floors, self._k, self._top = np.zeros(queries), k, np.zeros((queries, k))
+        self._seen = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
+
+    def offer(self, queries: np.ndarray, rows: np.ndarray, products: np.ndarray) -> None:
+        """Take note of the products of some queries with some rows."""
+        self._top[queries] = np.partition(np.hstack([self._top[queries], products]), -self._k)[:, -self._k :]
+        self.floors = self._top[:, 0] * (1 - _ROUNDING)
+        cells = np.flatnonzero(products > self.floors[queries, None])
+        owners, places = np.divmod(cells, len(rows))
+        self._seen.append((queries[owners], rows[places], products.take(cells)))
+
+    def best(self) -> tuple[np.ndarray, np.ndarray]:
+        """The ``k`` best rows of each query and their products, filled up with -1 and 0."""
+        owners, rows, products = map(np.concatenate, zip(*self._seen))
+        stays = products > self.floors[owners]
+        owners, rows, products = owners[stays], rows[stays], products[stays].round(_DIGITS)
+        places = ranges(0, np.bincount(owners))
+        best, places = np.lexsort((rows, -products, owners))[places < self._k], places[places < self._k]
+        best_rows, best_products = np.full(self._top.shape, -1), np.zeros(self._top.shape)
+        best_rows[owners[best], places], best_products[owners[best], places] = rows[best], products[best]
+        return best_rows, best_products
