@@ -24,7 +24,7 @@ from shiftbook.llm.arrays import edges_of, list_array, owners_of, ranges, run_ed
 from shiftbook.llm.corpus import draw
 from shiftbook.llm.tasks import Columns, map_partitions, numbers, store, storing, visit_groups
 from shiftbook.llm.vectors import Tiling, as_matrix, best_first, finite_vectors, ranked, search_in_tiles
-from shiftbook.operators.joins import splittable
+from shiftbook.operators.joins import broadcast_or_merge
 
 TABLES = 8
 
@@ -217,7 +217,9 @@ def codes_within(queries: DataFrame, indexed: DataFrame, coder: BinaryCoder, cel
     place, deals = ["table", "cell"], F.col("deals")
     postings = indexed.select("vec_id", "shard", "code", F.posexplode("code").alias(*place))
     postings = postings.withColumn("cell", F.shiftright("cell", cell_bits))
-    cells = splittable(postings.groupBy(place).agg(F.ceil(F.count("*") / (2 << cell_bits)).alias("deals")))
+    cells = postings.groupBy(place).agg(F.ceil(F.count("*") / (2 << cell_bits)).alias("deals"))
+    # Spark takes the visits for as few as the queries, and would collect them all for a broadcast.
+    cells = broadcast_or_merge(cells, TABLES << max(0, coder.substring_bits - cell_bits))
     visits = map_partitions(queries.drop("embedding"), route, "table int, cell long, vec_id long, code array<long>")
     return visit_groups(
         postings.join(cells, place).withColumn("deal", F.pmod(F.xxhash64("vec_id"), deals)),

@@ -1,6 +1,7 @@
 """Exact and approximate vector search against brute force."""
 
 import math
+import re
 from itertools import product
 
 import numpy as np
@@ -13,13 +14,17 @@ from shiftbook.llm.hamming_search import (
     TABLES,
     BinaryCoder,
     Cell,
+    codes_within,
     fit_coder,
     learn_planes,
     measure_recall,
     nearest_by_cosine,
     reachable_cells,
+    with_codes,
 )
 from shiftbook.llm.vectors import Tiling
+from shiftbook.operators import joins
+from shiftbook.sources.folders import materialise
 from tests.builders import rows_of
 from tests.llm import plain
 from tests.llm.corpora import with_clashes
@@ -131,3 +136,13 @@ def test_a_query_without_candidates_finds_nothing(spark):
     for candidates in (alone, empty):
         assert top_inner_products(alone, candidates, 5).isEmpty()
         assert nearest_by_cosine(alone, candidates, 5, fit_coder(candidates, 5)).isEmpty()
+
+
+@pytest.mark.parametrize("most_broadcast", [0, 1000])
+def test_the_visits_of_queries_to_cells_are_never_broadcast(spark, vectors, capsys, monkeypatch, most_broadcast):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", most_broadcast)
+    coder = BinaryCoder(np.zeros(20), learn_planes(np.eye(20)), radius=30)
+    indexed = materialise(with_codes(table(spark, vectors), coder).selectExpr("*", "0 AS shard"))
+    codes_within(materialise(indexed.limit(3)), indexed, coder, cell_bits=4).explain()
+    strategies = re.findall(r"SortMergeJoin|Build(?:Left|Right)", capsys.readouterr().out)
+    assert strategies == ["BuildRight" if most_broadcast else "SortMergeJoin"] * 2
