@@ -9,7 +9,6 @@ from shiftbook.config import AS_OF, CORRECTED, STANDARD, Policy, Run
 from shiftbook.functions import rules
 from shiftbook.functions.columns import month_start, total
 from shiftbook.operators.attendance import due_days
-from shiftbook.operators.joins import join_null_safe
 from shiftbook.operators.merge import merge_timesheet
 from shiftbook.plans.absences import absence_rows
 from shiftbook.plans.batch import Batch, prepare_upsert
@@ -26,7 +25,7 @@ def _timesheet_after(update: Update, batch: Batch, masters: Masters, run: Run, p
         return merged
     merged = update.hold(merged)
     due = due_days(masters.roster, masters.deviations, masters.assignments, masters.holidays, policy)
-    unmerged = join_null_safe(batch.usable.staged, batch.files.errors, ["file_name1"], "left_semi")
+    unmerged = batch.files.join_errors(batch.usable.staged, "left_semi")
     return merged.unionByName(absence_rows(merged, due, unmerged, run))
 
 
