@@ -1,15 +1,33 @@
 """What keeps shuffles, disk and the memory of a task small on large tables, and that it changes no result."""
 
 from threading import Lock
+from uuid import uuid4
 
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from shiftbook.functions.columns import buckets_of
 from shiftbook.operators import joins
+from shiftbook.plans.registering import register_tables
 from shiftbook.plans.timesheet_job import process_punch_batch
+from shiftbook.sources.settings import TASK_BYTES, sized_for
 from shiftbook.sources.store import Store
-from shiftbook.sources.tables import FAILURES
-from tests.builders import add_rows, bag, punch, staffed
+from shiftbook.sources.tables import FAILURES, Tables
+from tests.builders import add_rows, bag, punch, run_statement, staffed
+
+TASKS = 32
+
+
+@pytest.fixture
+def large_dir(awkward_dir, monkeypatch):
+    """The awkward tables, passing for large enough to fill `TASKS` tasks."""
+    monkeypatch.setattr(Tables, "_bytes", lambda tables: TASKS * TASK_BYTES)
+    return awkward_dir
+
+
+def assert_as_stated(result, name, folder):
+    columns, expected = run_statement(name, folder)
+    assert bag(result, *columns) == expected
 
 
 @pytest.fixture
@@ -46,3 +64,20 @@ def test_a_join_to_too_many_rare_keys_to_broadcast_is_exact(spark, monkeypatch,
     rows = spark.range(40).selectExpr("nullif(id % 20, 0) AS key")
     rare = spark.range(5).selectExpr("nullif(id % 3, 0) AS key", "id")
     assert bag(joins.join_rare(rows, rare, 5, ["key"], how)) == bag(joins.join_null_safe(rows, rare, ["key"], how))
+
+
+def test_tasks_grow_in_number_and_smaller_limits_hold(spark, awkward_dir, settings, monkeypatch):
+    settings({"spark.sql.files.maxPartitionBytes": "1m"})
+    sized = sized_for(spark, 500 * TASK_BYTES).conf
+    assert sized.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum") == "500"
+    assert sized.get("spark.sql.files.maxPartitionBytes") == str(1 << 20)
+    assert Tables(spark, awkward_dir).spark is spark
+    monkeypatch.setattr("shiftbook.sources.settings.TASK_BYTES", 1000)
+    assert Tables(spark, awkward_dir).spark is not spark
+
+
+def test_buckets_grow_with_the_tables(spark, large_dir):
+    namespace = f"hr_{uuid4().hex}"
+    spark.sql(f"CREATE NAMESPACE {namespace}")
+    catalog = Tables(spark, register_tables(Tables(spark, large_dir), namespace))
+    assert buckets_of(catalog.roster) == buckets_of(catalog.timesheet) == 10
