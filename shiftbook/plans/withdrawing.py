@@ -5,6 +5,7 @@ employee-days are set back to what the store began with, and measured again from
 """
 
 from collections.abc import Collection
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,17 @@ from shiftbook.operators.joins import join_null_safe, splittable
 from shiftbook.operators.merge import UPDATED_FROM, updated_values
 from shiftbook.operators.punches import stage_punches
 from shiftbook.operators.timesheet import with_day_key
-from shiftbook.plans.batch import Batch, Files, for_staff, in_named_units, read_report, record_report, staff_of
+from shiftbook.plans.batch import (
+    Batch,
+    Files,
+    days_of,
+    for_staff,
+    in_named_units,
+    read_report,
+    record_report,
+    rewrite_dates,
+    staff_of,
+)
 from shiftbook.plans.consuming import run_on_batch
 from shiftbook.plans.lineage import ENTRY, WITHDRAWN_FILES, consumed_punches, standing_files
 from shiftbook.plans.quarantine import RECOVERED_ROWS, recoverable_punches
@@ -51,14 +62,15 @@ def failing_clock_files(punches: DataFrame) -> DataFrame:
 def _set_back(stored: DataFrame, opening: DataFrame, days: DataFrame) -> DataFrame:
     """The stored rows of some employee-days with the values that they began with, or none if a run inserted them.
 
-    ``was_stored`` says which, and ``old`` is the row as it is now.
+    ``was_stored`` says which, and ``old`` is what the report shows of the row as it is now, and its raw code.
     """
-    keyed = with_day_key(stored.withColumn("old", F.struct("*")))
+    keyed = with_day_key(stored.withColumn("old", F.struct("employee_code", *_SHOWN_BEFORE.values())))
     first = opening.select("prim_guid", F.struct(*UPDATED_FROM).alias("first"))
     began_with = {name: F.col("first")[name] for name in UPDATED_FROM}
     return (
         keyed.join(splittable(days), EMPLOYEE_DAY, "left_semi")
-        .select("old.*", "old")
+        .select(*stored.columns, "old")
+        .withColumn("employee_code", F.col("old.employee_code"))
         .join(first, "prim_guid", "left")
         .withColumns({**began_with, "was_stored": F.col("first").isNotNull()})
         .drop("first")
@@ -88,15 +100,17 @@ def _remaining_punches(update: Update, spark: SparkSession, dates: Dates) -> Dat
 
 def _rebuild_days(update: Update, days: DataFrame, dates: Dates, opening: DataFrame, masters: Masters) -> DataFrame:
     """Rewrite some employee-days from the punches that remain, and return their rows before and after."""
-    staff, stored = staff_of(days), dates.of_timesheet(update)
-    remaining = staff.passing(_remaining_punches(update, days.sparkSession, dates))
-    rows = update.hold(_set_back(staff.passing(stored), staff.passing(dates.cut(opening, "tmsht_date")), days))
-    own_masters = for_staff(masters.on_dates(dates), staff)
+    affected, stored = days_of(days, "tmsht_date"), dates.of_timesheet(update)
+    remaining = days_of(days).passing(_remaining_punches(update, days.sparkSession, dates))
+    rows = update.hold(_set_back(affected.passing(stored), affected.passing(dates.cut(opening, "tmsht_date")), days))
+    roster = days_of(days, "schedule_date").passing(masters.on_dates(dates).roster)
+    own_masters = replace(for_staff(masters, staff_of(days)), roster=roster)
     changed = update.hold(_measured_again(rows, days, remaining, own_masters))
 
     staying = changed.where(F.col("action") != REMOVED).withColumn("employee_code", F.col("old.employee_code"))
-    untouched = staff.passing(stored).join(changed, "prim_guid", "left_anti").unionByName(staff.failing(stored))
-    update.replace(TIMESHEET, untouched.unionByName(staying.select(stored.columns)), dates.periods)
+    untouched = affected.passing(stored).join(changed, "prim_guid", "left_anti")
+    rebuilt = untouched.unionByName(staying.select(stored.columns))
+    rewrite_dates(update, dates.periods, rebuilt, affected.failing(stored))
     return changed.withColumns({shown: F.col("old")[name] for shown, name in _SHOWN_BEFORE.items()})
 
 
@@ -144,7 +158,7 @@ def withdraw_punch_files(
     run_on_batch(store, tables.landing, merging, work)
     if file_names is None:
         published = store.snapshot()
-        files = failing_clock_files(consumed_punches(published, spark, standing_files(published)))
+        files = failing_clock_files(consumed_punches(published, store.spark, standing_files(published)))
     else:
         files = spark.createDataFrame([(name,) for name in file_names], columns(file_name1=TEXT))
     return withdraw_files(store, files, tables.source.read(TIMESHEET.name, TIMESHEET.schema), masters, Run(run_date))

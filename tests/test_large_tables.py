@@ -1,5 +1,6 @@
 """What keeps shuffles, disk and the memory of a task small on large tables, and that it changes no result."""
 
+from datetime import timedelta
 from threading import Lock
 from uuid import uuid4
 
@@ -8,12 +9,14 @@ from pyspark.sql import DataFrameWriter
 
 from shiftbook.functions.columns import buckets_of
 from shiftbook.operators import joins
+from shiftbook.plans import withdrawing
 from shiftbook.plans.registering import register_tables
 from shiftbook.plans.timesheet_job import process_punch_batch
+from shiftbook.sources.folders import materialise
 from shiftbook.sources.settings import TASK_BYTES, sized_for
-from shiftbook.sources.store import Store
-from shiftbook.sources.tables import FAILURES, Tables
-from tests.builders import add_rows, bag, punch, run_statement, staffed
+from shiftbook.sources.store import Store, Update
+from shiftbook.sources.tables import FAILURES, TIMESHEET, Tables
+from tests.builders import DAY, add_rows, bag, punch, rows_of, run_statement, staffed
 
 TASKS = 32
 
@@ -45,6 +48,19 @@ def writes(capsys, monkeypatch):
     return seen
 
 
+@pytest.fixture
+def calls_of(monkeypatch):
+    """Records the arguments of a module's function. Intermediate results stay readable after their job."""
+    monkeypatch.setattr(Update, "hold", lambda update, rows: materialise(rows))
+
+    def record(module, name):
+        calls, function = [], getattr(module, name)
+        monkeypatch.setattr(module, name, lambda *inputs: calls.append(inputs) or function(*inputs))
+        return calls
+
+    return record
+
+
 def test_a_fault_is_logged_without_reducing_or_shuffling_the_batch(spark, tables, store_dir, writes, caplog):
     # The unreadable time and the bytes of the roster are made up for the test.
     folder = tables(punches=[punch("A", "09:00", file=None), punch("A", "?")], **staffed("A"))
@@ -81,3 +97,16 @@ def test_buckets_grow_with_the_tables(spark, large_dir):
     spark.sql(f"CREATE NAMESPACE {namespace}")
     catalog = Tables(spark, register_tables(Tables(spark, large_dir), namespace))
     assert buckets_of(catalog.roster) == buckets_of(catalog.timesheet) == 10
+
+
+@pytest.mark.usefixtures("large_dir")
+def test_a_withdrawal_measures_only_the_days_of_its_files(spark, tables, store_dir, calls_of):
+    later = DAY + timedelta(1)
+    sound = [punch(name, time, day=day) for name in "AB" for day in (DAY, later) for time in ("09:00", "18:00")]
+    failing = [punch("A", "", file="failing"), punch("B", "", day=later, file="failing")]
+    measured = calls_of(withdrawing, "measure_days")
+    withdrawing.withdraw_punch_files(spark, tables(punches=sound + failing, **staffed("A", "B")), store_dir)
+
+    assert bag(measured[0][0], "employee_code", "attendance_date") == {("A", DAY): 2, ("B", later): 2}
+    timesheet = rows_of(Store(spark, store_dir).read(TIMESHEET), "employee_code", "tmsht_date", "regular_hours")
+    assert timesheet == [(name, day, 540) for name in "AB" for day in (DAY, later)]
