@@ -9,7 +9,7 @@ from pyspark.sql import DataFrameWriter
 
 from shiftbook.functions.columns import buckets_of
 from shiftbook.operators import joins
-from shiftbook.plans import withdrawing
+from shiftbook.plans import replay, withdrawing
 from shiftbook.plans.registering import register_tables
 from shiftbook.plans.timesheet_job import process_punch_batch
 from shiftbook.sources.folders import materialise
@@ -110,3 +110,13 @@ def test_a_withdrawal_measures_only_the_days_of_its_files(spark, tables, store_d
     assert bag(measured[0][0], "employee_code", "attendance_date") == {("A", DAY): 2, ("B", later): 2}
     timesheet = rows_of(Store(spark, store_dir).read(TIMESHEET), "employee_code", "tmsht_date", "regular_hours")
     assert timesheet == [(name, day, 540) for name in "AB" for day in (DAY, later)]
+
+
+def test_a_replay_looks_for_stale_lateness_only_where_files_came_out_of_order(spark, tables, calls_of):
+    times = {"A": ["18:00", "09:00"], "B": ["09:00", "18:00"]}
+    punches = [punch(name, time, file=str(turn)) for name in times for turn, time in enumerate(times[name])]
+    searched = calls_of(replay, "keep_stale_lateness")
+    replayed = replay.replay_batches_in_order(spark, tables(punches=punches, **staffed("A", "B")))
+
+    assert rows_of(replayed, "employee_code", "late_hours", "runs") == [("A", 540, 2), ("B", None, 2)]
+    assert [bag(rows, "employee_code") for rows in searched[0][:2]] == [{("A",): 1}, {("A",): 2}]
