@@ -9,14 +9,14 @@ from pyspark.sql import DataFrameWriter
 
 from shiftbook.functions.columns import buckets_of
 from shiftbook.operators import joins
-from shiftbook.plans import replay, withdrawing
+from shiftbook.plans import batch, replay, withdrawing
 from shiftbook.plans.registering import register_tables
 from shiftbook.plans.timesheet_job import process_punch_batch
 from shiftbook.sources.folders import materialise
 from shiftbook.sources.settings import TASK_BYTES, sized_for
 from shiftbook.sources.store import Store, Update
 from shiftbook.sources.tables import FAILURES, TIMESHEET, Tables
-from tests.builders import DAY, add_rows, bag, punch, rows_of, run_statement, staffed
+from tests.builders import DAY, add_rows, bag, punch, rows_of, run_statement, staffed, stored
 
 TASKS = 32
 
@@ -120,3 +120,17 @@ def test_a_replay_looks_for_stale_lateness_only_where_files_came_out_of_order(sp
 
     assert rows_of(replayed, "employee_code", "late_hours", "runs") == [("A", 540, 2), ("B", None, 2)]
     assert [bag(rows, "employee_code") for rows in searched[0][:2]] == [{("A",): 1}, {("A",): 2}]
+
+
+def test_only_the_stored_rows_of_punched_days_enter_the_merge(spark, tables, calls_of):
+    later = DAY + timedelta(1)
+    history = [stored(name, "09:00", None, day) for name in ("A ", "B") for day in (DAY, later)]
+    punches, merged = [punch("A", "18:00"), punch("B", "18:00", day=later)], calls_of(batch, "merge_timesheet")
+    timesheet = process_punch_batch(spark, tables(punches=punches, timesheet=history, **staffed("A", "B")))
+
+    assert rows_of(merged[0][0], "employee_code", "tmsht_date") == [("A ", DAY), ("B", later)]
+    assert bag(timesheet, "regular_hours") == {(540,): 2, (None,): 2}
+
+
+def test_the_main_job_writes_the_same_timesheet_for_large_tables(spark, large_dir):
+    assert_as_stated(process_punch_batch(spark, large_dir), "processed_timesheet", large_dir)
