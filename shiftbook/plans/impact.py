@@ -12,7 +12,7 @@ from shiftbook.operators.attendance import due_days
 from shiftbook.operators.merge import merge_timesheet
 from shiftbook.plans.absences import absence_rows
 from shiftbook.plans.batch import Batch, prepare_upsert
-from shiftbook.schemas import OVERTIME_TOTAL
+from shiftbook.schemas import OVERTIME_TOTAL, TIMESHEET_SUMMARY
 from shiftbook.sources.folders import materialise
 from shiftbook.sources.store import Update
 from shiftbook.sources.tables import TIMESHEET, Masters, Tables
@@ -23,10 +23,10 @@ def _timesheet_after(update: Update, batch: Batch, masters: Masters, run: Run, p
     merged = merge_timesheet(update.read(TIMESHEET), days, run, policy).drop("action")
     if not policy.seed_absences:
         return merged
-    merged = update.hold(merged)
+    merged = update.hold(merged.select(*TIMESHEET_SUMMARY.fieldNames(), "timesheet_status"))
     due = due_days(masters.roster, masters.deviations, masters.assignments, masters.holidays, policy)
     unmerged = batch.files.join_errors(batch.usable.staged, "left_semi")
-    return merged.unionByName(absence_rows(merged, due, unmerged, run))
+    return merged.unionByName(absence_rows(merged, due, unmerged, run).select(merged.columns))
 
 
 def _monthly_totals(timesheet: DataFrame, label: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrameWriter
 from shiftbook.functions.columns import buckets_of
 from shiftbook.operators import joins
 from shiftbook.plans import batch, replay, withdrawing
+from shiftbook.plans.impact import rule_change_impact
 from shiftbook.plans.registering import register_tables
 from shiftbook.plans.timesheet_job import process_punch_batch
 from shiftbook.sources.folders import materialise
@@ -134,3 +135,13 @@ def test_only_the_stored_rows_of_punched_days_enter_the_merge(spark, tables, cal
 
 def test_the_main_job_writes_the_same_timesheet_for_large_tables(spark, large_dir):
     assert_as_stated(process_punch_batch(spark, large_dir), "processed_timesheet", large_dir)
+
+
+def test_a_dry_run_stores_no_ids_and_does_not_shuffle_its_pieces(spark, tables, writes):
+    punches = [punch("A", "09:00"), punch("A", "09:00"), punch("A", "18:00", "OUT")]
+    totals = rule_change_impact(spark, tables(punches=punches, **staffed("A", "B")))
+
+    assert rows_of(totals, "rules", "absent_days", "regular_minutes") == [("proposed", 1, 540), ("standard", 0, 540)]
+    [reading] = [plan for _, plan in writes if "attendance_time:string" in plan]
+    assert "Exchange" not in reading
+    assert not any("prim_guid" in plan for _, plan in writes)
