@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shiftbook.operators.punches import typed_values, unusable_reason, validate_punches
 from shiftbook.schemas import DATE, INT, PUNCHES, TEXT, TIME, columns
 from shiftbook.sources.landing import Landing
+from shiftbook.sources.settings import input_tasks
 from shiftbook.sources.store import Store
 from shiftbook.sources.tables import Tables
 from shiftbook.streaming.runner import BATCH_BYTES, Stream, sink_folder
@@ -30,7 +31,8 @@ def shelve_punches(landed: DataFrame) -> DataFrame:
     Spark's state store remembers the punches. An unusable row passes it under its place in its delivery.
     """
     is_usable = F.col("reason").isNull()
-    writers = math.ceil(int(landed.sparkSession.conf.get("spark.sql.shuffle.partitions")) / _TASKS_PER_WRITER)
+    tasks = max(int(landed.sparkSession.conf.get("spark.sql.shuffle.partitions")), input_tasks(landed.sparkSession))
+    writers = math.ceil(tasks / _TASKS_PER_WRITER)
     return (
         validate_punches(landed)
         .withColumn("reason", unusable_reason())
@@ -41,7 +43,7 @@ def shelve_punches(landed: DataFrame) -> DataFrame:
             F.when(is_usable, "archive").otherwise("quarantine").alias("shelf"),
         )
         .dropDuplicates([*ARCHIVE.fieldNames(), "place"])
-        .repartition("attendance_date", F.pmod(F.hash("attendance_date_time", "place"), F.lit(writers)))
+        .repartition(tasks, "attendance_date", F.pmod(F.hash("attendance_date_time", "place"), F.lit(writers)))
         .select(_SINK.fieldNames())
     )
 
@@ -68,7 +70,8 @@ def stream_clean_punches(
     batch_bytes: int | None = BATCH_BYTES,
 ) -> DataFrame:
     """Feed a typed archive without repeats from the stream, and quarantine the unusable rows."""
-    store = Store(spark, store_dir)
-    stream = Stream(NAME, store, landing or Tables(spark, data_dir).landing, batch_bytes)
+    landing = landing or Tables(spark, data_dir).landing
+    store = Store(landing.spark, store_dir)
+    stream = Stream(NAME, store, landing, batch_bytes)
     stream.append(shelve_punches, "shelf", "attendance_date")
     return archived_punches(store)

@@ -1,5 +1,6 @@
 """What keeps shuffles, disk and the memory of a task small on large tables, and that it changes no result."""
 
+import re
 from datetime import timedelta
 from threading import Lock
 from uuid import uuid4
@@ -17,6 +18,7 @@ from shiftbook.sources.folders import materialise
 from shiftbook.sources.settings import TASK_BYTES, sized_for
 from shiftbook.sources.store import Store, Update
 from shiftbook.sources.tables import FAILURES, TIMESHEET, Tables
+from shiftbook.streaming import archive
 from tests.builders import DAY, add_rows, bag, punch, rows_of, run_statement, staffed, stored
 
 TASKS = 32
@@ -29,6 +31,11 @@ def large_dir(awkward_dir, monkeypatch):
     return awkward_dir
 
 
+def shuffle_widths(frame, capsys):
+    frame.explain()
+    return {int(width) for width in re.findall(r"Exchange hashpartitioning\(.*, (\d+)\), ", capsys.readouterr().out)}
+
+
 def assert_as_stated(result, name, folder):
     columns, expected = run_statement(name, folder)
     assert bag(result, *columns) == expected
@@ -145,3 +152,9 @@ def test_a_dry_run_stores_no_ids_and_does_not_shuffle_its_pieces(spark, tables,
     [reading] = [plan for _, plan in writes if "attendance_time:string" in plan]
     assert "Exchange" not in reading
     assert not any("prim_guid" in plan for _, plan in writes)
+
+
+def test_the_archive_is_written_by_more_tasks_as_the_tables_grow(spark, large_dir, capsys):
+    landed = Tables(spark, large_dir).punches.selectExpr("*", "file_name1 AS path", "0 AS row_index")
+    assert shuffle_widths(archive.shelve_punches(landed), capsys) == {TASKS}
+    assert_as_stated(archive.stream_clean_punches(spark, large_dir), "stream_clean_punches", large_dir)
