@@ -8,8 +8,9 @@ from uuid import uuid4
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from shiftbook.config import CORRECTED
 from shiftbook.functions.columns import buckets_of
-from shiftbook.operators import joins
+from shiftbook.operators import joins, nights
 from shiftbook.plans import batch, replay, withdrawing
 from shiftbook.plans.impact import rule_change_impact
 from shiftbook.plans.registering import register_tables
@@ -19,7 +20,7 @@ from shiftbook.sources.settings import TASK_BYTES, sized_for
 from shiftbook.sources.store import Store, Update
 from shiftbook.sources.tables import FAILURES, TIMESHEET, Tables
 from shiftbook.streaming import archive
-from tests.builders import DAY, add_rows, bag, punch, rows_of, run_statement, staffed, stored
+from tests.builders import DAY, UNIT, add_rows, bag, punch, rostered, rows_of, run_statement, staffed, stored
 
 TASKS = 32
 
@@ -158,3 +159,13 @@ def test_the_archive_is_written_by_more_tasks_as_the_tables_grow(spark, large_di
     landed = Tables(spark, large_dir).punches.selectExpr("*", "file_name1 AS path", "0 AS row_index")
     assert shuffle_widths(archive.shelve_punches(landed), capsys) == {TASKS}
     assert_as_stated(archive.stream_clean_punches(spark, large_dir), "stream_clean_punches", large_dir)
+
+
+def test_nights_are_looked_for_only_among_staff_who_are_given_any(spark, tables, calls_of):
+    plans = {"roster": [rostered("A ", "NGT "), rostered("B"), rostered("C")]}
+    inputs = Tables(spark, tables(**staffed("A", "B", "C") | plans, deviations=[(UNIT, "B", DAY, DAY, "NGT")]))
+    days = inputs.roster.selectExpr("rtrim(employee_code) AS employee_code", "schedule_date + 1 AS attendance_date")
+    resolved = calls_of(nights, "resolve_shift")
+
+    assert rows_of(nights.night_handovers(days, inputs.masters, CORRECTED), "employee_code") == [("A",), ("B",)]
+    assert bag(resolved[0][0], "employee_code") == {("A",): 2, ("B",): 2}
