@@ -20,7 +20,7 @@ from shiftbook.sources.settings import TASK_BYTES, sized_for
 from shiftbook.sources.store import Store, Update
 from shiftbook.sources.tables import FAILURES, TIMESHEET, Tables
 from shiftbook.streaming import archive
-from tests.builders import DAY, UNIT, add_rows, bag, punch, rostered, rows_of, run_statement, staffed, stored
+from tests.builders import DAY, UNIT, add_rows, bag, punch, renaming, rostered, rows_of, run_statement, staffed, stored
 
 TASKS = 32
 
@@ -169,3 +169,13 @@ def test_nights_are_looked_for_only_among_staff_who_are_given_any(spark, tables,
 
     assert rows_of(nights.night_handovers(days, inputs.masters, CORRECTED), "employee_code") == [("A",), ("B",)]
     assert bag(resolved[0][0], "employee_code") == {("A",): 2, ("B",): 2}
+
+
+def test_a_spoiled_delivery_is_logged_from_where_its_rows_lie(spark, tables, store_dir, writes):
+    folder = tables(**staffed("A"))
+    add_rows(folder, "punches", [punch("A", "09:00")] * 3, alter=renaming("io_flag"))
+    process_punch_batch(spark, folder, store_dir)
+
+    assert bag(Store(spark, store_dir).read(FAILURES), "err_id") == {(91,): 3}
+    [logging] = [plan for path, plan in writes if "/failures/" in path and "cause" in plan]
+    assert "REBALANCE" not in logging
