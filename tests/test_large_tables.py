@@ -20,6 +20,7 @@ from shiftbook.sources.settings import TASK_BYTES, sized_for
 from shiftbook.sources.store import Store, Update
 from shiftbook.sources.tables import FAILURES, TIMESHEET, Tables
 from shiftbook.streaming import archive
+from shiftbook.streaming.timesheet import stream_timesheet
 from tests.builders import DAY, UNIT, add_rows, bag, punch, renaming, rostered, rows_of, run_statement, staffed, stored
 
 TASKS = 32
@@ -179,3 +180,11 @@ def test_a_spoiled_delivery_is_logged_from_where_its_rows_lie(spark, tables, sto
     assert bag(Store(spark, store_dir).read(FAILURES), "err_id") == {(91,): 3}
     [logging] = [plan for path, plan in writes if "/failures/" in path and "cause" in plan]
     assert "REBALANCE" not in logging
+
+
+def test_a_streamed_batch_of_many_new_files_is_reduced_before_any_shuffle(spark, tables, writes, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 1)
+    punches = [punch("A", "09:00"), punch("A", "18:00", file=None)]
+    assert rows_of(stream_timesheet(spark, tables(punches=punches, **staffed("A"))), "regular_hours") == [(540,)]
+    [reducing] = [plan for _, plan in writes if "attendance_time:string" in plan and "first_punch" in plan]
+    assert "Join" not in reducing
