@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shiftbook.functions.clock import MINUTES_PER_DAY, minutes_between
 from shiftbook.functions.columns import code, month_start, total, week_start
 from shiftbook.functions.punch_text import cast_date
-from shiftbook.operators.joins import join_null_safe, splittable
+from shiftbook.operators.joins import broadcast_or_merge, join_null_safe, splittable
 from shiftbook.operators.medians import value_counts, with_median
 from shiftbook.operators.punches import (
     MALFORMED,
@@ -69,6 +69,7 @@ def measure_feed(punches: DataFrame, punch_files: DataFrame) -> DataFrame:
     """Files, rejections and delays per site and week of arrival; unlisted files have neither."""
     group = ["site_code", "week_start"]
     arrivals = punch_files.select("*", week_start(F.col("landed_at").cast("date")))
+    arrivals = broadcast_or_merge(arrivals, punch_files.count())
     volumes = (
         file_verdicts(punches)
         .join(arrivals, "file_name1", "left")

@@ -15,6 +15,7 @@ from shiftbook.plans import batch, replay, withdrawing
 from shiftbook.plans.impact import rule_change_impact
 from shiftbook.plans.registering import register_tables
 from shiftbook.plans.timesheet_job import process_punch_batch
+from shiftbook.reports.feed import feed_health_by_site
 from shiftbook.sources.folders import materialise
 from shiftbook.sources.settings import TASK_BYTES, sized_for
 from shiftbook.sources.store import Store, Update
@@ -188,3 +189,11 @@ def test_a_streamed_batch_of_many_new_files_is_reduced_before_any_shuffle(spark,
     assert rows_of(stream_timesheet(spark, tables(punches=punches, **staffed("A"))), "regular_hours") == [(540,)]
     [reducing] = [plan for _, plan in writes if "attendance_time:string" in plan and "first_punch" in plan]
     assert "Join" not in reducing
+
+
+def test_a_long_list_of_files_is_not_broadcast_however_small_its_table(spark, large_dir, capsys, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 1)
+    health = feed_health_by_site(spark, large_dir)
+    health.explain()
+    assert "BroadcastHashJoin [file_name1" not in capsys.readouterr().out
+    assert_as_stated(health, "feed_health_by_site", large_dir)
