@@ -10,7 +10,7 @@ from shiftbook.config import AS_OF
 from shiftbook.functions.clock import HOUR, add_seconds, minutes_between, slot_number, slot_start
 from shiftbook.functions.rules import IN, OUT
 from shiftbook.operators.intervals import LONGEST_STAY
-from shiftbook.operators.joins import splittable
+from shiftbook.operators.joins import broadcast_or_merge, splittable
 from shiftbook.operators.punches import stage_punches
 from shiftbook.operators.timesheet import APPROVED, stored_days
 from shiftbook.schemas import BOOLEAN, DATE, EMPLOYEE_DAY, LONG, TEXT, TIME, columns
@@ -80,9 +80,10 @@ def stream_late_arrivals(
     batch_bytes: int | None = BATCH_BYTES,
 ) -> DataFrame:
     """Warn payroll of each punch that lands over a day late, and of whether its day is approved."""
-    tables, store = Tables(spark, data_dir), Store(spark, store_dir)
+    tables = Tables(spark, data_dir)
+    store = Store(tables.spark, store_dir)
     Stream(LATE_ARRIVALS.name, store, landing or tables.landing, batch_bytes).stage(
-        partial(find_late_arrivals, punch_files=tables.punch_files),
+        partial(find_late_arrivals, punch_files=broadcast_or_merge(tables.punch_files, tables.punch_files.count())),
         partial(warn_of_late_arrivals, timesheet=tables.timesheet),
     )
     return store.read(LATE_ARRIVALS)
@@ -163,7 +164,8 @@ def stream_missed_out_alerts(
 
     Returns the `standing_alerts`.
     """
-    store = Store(spark, store_dir)
-    stream = Stream(UNANSWERED_INS.name, store, landing or Tables(spark, data_dir).landing, batch_bytes)
+    landing = landing or Tables(spark, data_dir).landing
+    store = Store(landing.spark, store_dir)
+    stream = Stream(UNANSWERED_INS.name, store, landing, batch_bytes)
     stream.aggregate(_movements, update_missed_out_alerts)
     return standing_alerts(store, run_date)

@@ -17,10 +17,10 @@ from shiftbook.plans.registering import register_tables
 from shiftbook.plans.timesheet_job import process_punch_batch
 from shiftbook.reports.feed import feed_health_by_site
 from shiftbook.sources.folders import materialise
-from shiftbook.sources.settings import TASK_BYTES, sized_for
+from shiftbook.sources.settings import TASK_BYTES, input_tasks, sized_for
 from shiftbook.sources.store import Store, Update
 from shiftbook.sources.tables import FAILURES, TIMESHEET, Tables
-from shiftbook.streaming import archive
+from shiftbook.streaming import alerts, archive
 from shiftbook.streaming.timesheet import stream_timesheet
 from tests.builders import DAY, UNIT, add_rows, bag, punch, renaming, rostered, rows_of, run_statement, staffed, stored
 
@@ -72,6 +72,14 @@ def calls_of(monkeypatch):
     return record
 
 
+@pytest.fixture
+def merging_tasks(monkeypatch):
+    """The numbers of tasks for which the sessions are sized in which stores get updated."""
+    seen, update = set(), Store.update
+    monkeypatch.setattr(Store, "update", lambda store: seen.add(input_tasks(store.spark)) or update(store))
+    return seen
+
+
 def test_a_fault_is_logged_without_reducing_or_shuffling_the_batch(spark, tables, store_dir, writes, caplog):
     # The unreadable time and the bytes of the roster are made up for the test.
     folder = tables(punches=[punch("A", "09:00", file=None), punch("A", "?")], **staffed("A"))
@@ -197,3 +205,9 @@ def test_a_long_list_of_files_is_not_broadcast_however_small_its_table(spark, la
     health.explain()
     assert "BroadcastHashJoin [file_name1" not in capsys.readouterr().out
     assert_as_stated(health, "feed_health_by_site", large_dir)
+
+
+def test_late_arrivals_of_many_files_are_merged_in_bounded_tasks(spark, large_dir, merging_tasks, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 1)
+    assert_as_stated(alerts.stream_late_arrivals(spark, large_dir), "stream_late_arrivals", large_dir)
+    assert merging_tasks == {TASKS}
