@@ -133,8 +133,9 @@ def stream_presence_board(
     batch_bytes: int | None = BATCH_BYTES,
 ) -> DataFrame:
     """Keep a board of who is clocked in or out, and since when. Punch time decides, never arrival."""
-    store = Store(spark, store_dir)
-    stream = Stream(PRESENCE_BOARD.name, store, landing or Tables(spark, data_dir).landing, batch_bytes)
+    landing = landing or Tables(spark, data_dir).landing
+    store = Store(landing.spark, store_dir)
+    stream = Stream(PRESENCE_BOARD.name, store, landing, batch_bytes)
     stream.aggregate(partial(_latest_movements, run_date=run_date), _publish_board)
     return current_rows(store, PRESENCE_BOARD).drop("batch")
 
@@ -165,7 +166,8 @@ def stream_punch_volume(
     batch_bytes: int | None = BATCH_BYTES,
 ) -> DataFrame:
     """Count swipes per unit in one-hour windows of punch time that start every quarter hour."""
-    tables, store = Tables(spark, data_dir), Store(spark, store_dir)
+    tables = Tables(spark, data_dir)
+    store = Store(tables.spark, store_dir)
     stream = Stream(PUNCH_VOLUME.name, store, landing or tables.landing, batch_bytes)
     counts = partial(_window_counts, assignments=tables.assignments)
     stream.aggregate(counts, partial(_add_versions, table=PUNCH_VOLUME))

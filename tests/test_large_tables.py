@@ -22,6 +22,7 @@ from shiftbook.sources.store import Store, Update
 from shiftbook.sources.tables import FAILURES, TIMESHEET, Tables
 from shiftbook.streaming import alerts, archive
 from shiftbook.streaming.timesheet import stream_timesheet
+from shiftbook.streaming.totals import stream_presence_board
 from tests.builders import DAY, UNIT, add_rows, bag, punch, renaming, rostered, rows_of, run_statement, staffed, stored
 
 TASKS = 32
@@ -211,3 +212,8 @@ def test_late_arrivals_of_many_files_are_merged_in_bounded_tasks(spark, large_di
     monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 1)
     assert_as_stated(alerts.stream_late_arrivals(spark, large_dir), "stream_late_arrivals", large_dir)
     assert merging_tasks == {TASKS}
+
+
+def test_the_presence_board_is_merged_in_bounded_tasks(spark, large_dir, merging_tasks):
+    assert_as_stated(stream_presence_board(spark, large_dir), "stream_presence_board", large_dir)
+    assert merging_tasks == {TASKS}
