@@ -15,6 +15,7 @@ from shiftbook.plans import batch, replay, withdrawing
 from shiftbook.plans.impact import rule_change_impact
 from shiftbook.plans.registering import register_tables
 from shiftbook.plans.timesheet_job import process_punch_batch
+from shiftbook.reports import presence
 from shiftbook.reports.feed import feed_health_by_site
 from shiftbook.sources.folders import materialise
 from shiftbook.sources.settings import TASK_BYTES, input_tasks, sized_for
@@ -217,3 +218,10 @@ def test_late_arrivals_of_many_files_are_merged_in_bounded_tasks(spark, large_di
 def test_the_presence_board_is_merged_in_bounded_tasks(spark, large_dir, merging_tasks):
     assert_as_stated(stream_presence_board(spark, large_dir), "stream_presence_board", large_dir)
     assert merging_tasks == {TASKS}
+
+
+@pytest.mark.parametrize("name", ["in_out_intervals"])
+def test_every_shuffle_of_a_presence_report_widens_with_the_tables(spark, large_dir, capsys, name):
+    report = getattr(presence, name)(spark, large_dir)
+    assert shuffle_widths(report, capsys) == {TASKS}
+    assert_as_stated(report, name, large_dir)
