@@ -96,8 +96,9 @@ def stream_first_in_last_out(
     batch_bytes: int | None = BATCH_BYTES,
 ) -> DataFrame:
     """Keep each employee-day's first in, last out and worked minutes current as punches come in."""
-    store = Store(spark, store_dir)
-    stream = Stream(LIVE_DAYS.name, store, landing or Tables(spark, data_dir).landing, batch_bytes)
+    landing = landing or Tables(spark, data_dir).landing
+    store = Store(landing.spark, store_dir)
+    stream = Stream(LIVE_DAYS.name, store, landing, batch_bytes)
     stream.aggregate(_day_bounds, _publish_days)
     return current_rows(store, LIVE_DAYS).drop("batch")
 

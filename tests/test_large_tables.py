@@ -2,6 +2,7 @@
 
 import re
 from datetime import timedelta
+from pathlib import Path
 from threading import Lock
 from uuid import uuid4
 
@@ -23,7 +24,7 @@ from shiftbook.sources.store import Store, Update
 from shiftbook.sources.tables import FAILURES, TIMESHEET, Tables
 from shiftbook.streaming import alerts, archive
 from shiftbook.streaming.timesheet import stream_timesheet
-from shiftbook.streaming.totals import stream_presence_board
+from shiftbook.streaming.totals import stream_first_in_last_out, stream_presence_board
 from tests.builders import DAY, UNIT, add_rows, bag, punch, renaming, rostered, rows_of, run_statement, staffed, stored
 
 TASKS = 32
@@ -225,3 +226,9 @@ def test_every_shuffle_of_a_presence_report_widens_with_the_tables(spark, large_
     report = getattr(presence, name)(spark, large_dir)
     assert shuffle_widths(report, capsys) == {TASKS}
     assert_as_stated(report, name, large_dir)
+
+
+def test_a_new_stream_has_more_partitions_of_state_as_the_tables_grow(spark, large_dir, store_dir, settings):
+    settings({"spark.sql.shuffle.partitions": "1"})
+    assert_as_stated(stream_first_in_last_out(spark, large_dir, store_dir), "stream_first_in_last_out", large_dir)
+    assert len(list(Path(store_dir).glob("streams/*/checkpoint/state/0/[0-9]*"))) == 2
