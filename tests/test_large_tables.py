@@ -12,7 +12,7 @@ from pyspark.sql import DataFrameWriter
 from shiftbook.config import CORRECTED
 from shiftbook.functions.columns import buckets_of
 from shiftbook.operators import joins, nights
-from shiftbook.plans import batch, replay, withdrawing
+from shiftbook.plans import batch, quarantine, replay, withdrawing
 from shiftbook.plans.impact import rule_change_impact
 from shiftbook.plans.registering import register_tables
 from shiftbook.plans.timesheet_job import process_punch_batch
@@ -232,3 +232,12 @@ def test_a_new_stream_has_more_partitions_of_state_as_the_tables_grow(spark, lar
     settings({"spark.sql.shuffle.partitions": "1"})
     assert_as_stated(stream_first_in_last_out(spark, large_dir, store_dir), "stream_first_in_last_out", large_dir)
     assert len(list(Path(store_dir).glob("streams/*/checkpoint/state/0/[0-9]*"))) == 2
+
+
+def test_reopened_rows_are_counted_from_the_punches_of_stored_days_alone(spark, tables, calls_of):
+    punches, history = [punch("A", "18:00"), punch("B", "18:00")], [stored("A ", "09:00", None)]
+    filters = calls_of(quarantine, "days_of")
+    files = quarantine.process_with_quarantine(spark, tables(punches=punches, timesheet=history, **staffed("A", "B")))
+
+    assert rows_of(files, "applied_rows", "reopened_rows") == [(2, 1)]
+    assert [rows_of(days, "employee_code") for (days,) in filters] == [[("A",)]]
