@@ -221,7 +221,7 @@ def test_the_presence_board_is_merged_in_bounded_tasks(spark, large_dir, merging
     assert merging_tasks == {TASKS}
 
 
-@pytest.mark.parametrize("name", ["in_out_intervals", "net_time_and_breaks", "hourly_occupancy"])
+@pytest.mark.parametrize("name", ["in_out_intervals", "net_time_and_breaks", "hourly_occupancy", "peak_presence"])
 def test_every_shuffle_of_a_presence_report_widens_with_the_tables(spark, large_dir, capsys, name):
     report = getattr(presence, name)(spark, large_dir)
     assert shuffle_widths(report, capsys) == {TASKS}
