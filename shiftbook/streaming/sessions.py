@@ -93,7 +93,8 @@ def stream_work_sessions(
     batch_bytes: int | None = BATCH_BYTES,
 ) -> DataFrame:
     """Group punches into sessions by inactivity, so that a night needs no roster or flag."""
-    store = Store(spark, store_dir)
-    stream = Stream(WORK_SESSIONS.name, store, landing or Tables(spark, data_dir).landing, batch_bytes)
+    landing = landing or Tables(spark, data_dir).landing
+    store = Store(landing.spark, store_dir)
+    stream = Stream(WORK_SESSIONS.name, store, landing, batch_bytes)
     stream.aggregate(_slots, update_work_sessions)
     return store.read(WORK_SESSIONS).drop("filed_on")

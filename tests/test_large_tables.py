@@ -23,6 +23,7 @@ from shiftbook.sources.settings import TASK_BYTES, input_tasks, sized_for
 from shiftbook.sources.store import Store, Update
 from shiftbook.sources.tables import FAILURES, TIMESHEET, Tables
 from shiftbook.streaming import alerts, archive
+from shiftbook.streaming.sessions import stream_work_sessions
 from shiftbook.streaming.timesheet import stream_timesheet
 from shiftbook.streaming.totals import stream_first_in_last_out, stream_presence_board
 from tests.builders import DAY, UNIT, add_rows, bag, punch, renaming, rostered, rows_of, run_statement, staffed, stored
@@ -241,3 +242,8 @@ def test_reopened_rows_are_counted_from_the_punches_of_stored_days_alone(spark,
 
     assert rows_of(files, "applied_rows", "reopened_rows") == [(2, 1)]
     assert [rows_of(days, "employee_code") for (days,) in filters] == [[("A",)]]
+
+
+def test_work_sessions_are_merged_in_bounded_tasks(spark, large_dir, merging_tasks):
+    assert_as_stated(stream_work_sessions(spark, large_dir), "stream_work_sessions", large_dir)
+    assert merging_tasks == {TASKS}
