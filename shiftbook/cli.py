@@ -20,6 +20,7 @@ def _policy(text: str) -> Policy:
 # The options, by the parameter that they set. A command offers those that its function has.
 _OPTIONS = {
     "store_dir": {"help": "output folder, kept from run to run (default: a new one)"},
+    "landing_dir": {"help": "folder in which the punches land (default: punches.parquet in data_dir)"},
     "output_dir": {"help": "folder for the files that the job writes (default: a new one)"},
     "run_date": {"type": date.fromisoformat, "default": date.today(), "help": "default: today"},
     "run_id": {"help": "the id from which those of new rows follow"},

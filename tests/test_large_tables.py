@@ -11,7 +11,7 @@ from pyspark.sql import DataFrameWriter
 
 from shiftbook.config import CORRECTED
 from shiftbook.functions.columns import buckets_of
-from shiftbook.operators import joins, nights
+from shiftbook.operators import joins, nights, shifts
 from shiftbook.plans import batch, quarantine, replay, withdrawing
 from shiftbook.plans.impact import rule_change_impact
 from shiftbook.plans.registering import register_tables
@@ -247,3 +247,20 @@ def test_reopened_rows_are_counted_from_the_punches_of_stored_days_alone(spark,
 def test_work_sessions_are_merged_in_bounded_tasks(spark, large_dir, merging_tasks):
     assert_as_stated(stream_work_sessions(spark, large_dir), "stream_work_sessions", large_dir)
     assert merging_tasks == {TASKS}
+
+
+def test_punches_may_land_apart_from_the_other_tables(spark, tables, store_dir, tmp_path):
+    folder = tables(punches=[punch("A", "06:00")], timesheet=[stored("A", "09:00", None)], **staffed("A"))
+    landing_dir = str(add_rows(tmp_path, "punches", [punch("A", "18:00")]).parent)
+    assert rows_of(process_punch_batch(spark, folder, store_dir, landing_dir=landing_dir), "regular_hours") == [(540,)]
+    with pytest.raises(ValueError, match="landing_dir"):
+        Tables(spark, "catalog:default", landing_dir)
+
+
+def test_the_roster_is_sorted_once(spark, tables, capsys):
+    roster = [rostered("A", "NGT"), rostered("A ", "GEN "), rostered("A", None), rostered("B", None)]
+    days = shifts.rostered_days(Tables(spark, tables(roster=roster)).roster)
+    days.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("- Sort [") == plan.count("Exchange ") == 1
+    assert rows_of(days, "employee_code", "shift_code") == [("A", "GEN"), ("B", None)]
