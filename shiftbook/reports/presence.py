@@ -9,6 +9,7 @@ from shiftbook.operators.assignments import join_assignment
 from shiftbook.operators.intervals import pair_punches, stays
 from shiftbook.operators.punches import stage_punches
 from shiftbook.operators.sequences import find_sessions, with_neighbours
+from shiftbook.sources.settings import sized_for_rows
 from shiftbook.sources.tables import Tables
 
 # A longer pause between two stays is time off, not a break.
@@ -27,9 +28,16 @@ def debounce_punches(spark: SparkSession, data_dir: str) -> DataFrame:
     return collapse_bursts(stage_punches(Tables(spark, data_dir).punches))
 
 
+def _tables_to_pair(spark: SparkSession, data_dir: str) -> Tables:
+    """Pairing sorts every punch, so its tasks follow their number, which the files' footers give."""
+    tables = Tables(spark, data_dir)
+    sized = sized_for_rows(tables.spark, tables.punches.count())
+    return tables if sized is tables.spark else Tables(sized, data_dir)
+
+
 def in_out_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair each IN with the OUT that follows within 16 hours, and show the swipes left over."""
-    return pair_punches(stage_punches(Tables(spark, data_dir).punches))
+    return pair_punches(stage_punches(_tables_to_pair(spark, data_dir).punches))
 
 
 def total_stays(paired: DataFrame) -> DataFrame:

@@ -264,3 +264,22 @@ def test_the_roster_is_sorted_once(spark, tables, capsys):
     plan = capsys.readouterr().out
     assert plan.count("- Sort [") == plan.count("Exchange ") == 1
     assert rows_of(days, "employee_code", "shift_code") == [("A", "GEN"), ("B", None)]
+
+
+@pytest.fixture
+def regular_dir(tables, monkeypatch):
+    """Tables of a few kilobytes, with punches for `TASKS` tasks."""
+    monkeypatch.setattr("shiftbook.sources.settings.TASK_ROWS", 4)
+    staff = [f"E{number}" for number in range(TASKS)]
+    swipes = [("09:00", "IN"), ("12:10", "OUT"), ("12:40", "IN"), ("18:00", "OUT")]
+    return tables(punches=[punch(name, *swipe) for name in staff for swipe in swipes], **staffed(*staff))
+
+
+def assert_sized_by_rows(spark, name, folder, capsys):
+    report = getattr(presence, name)(spark, folder)
+    assert shuffle_widths(report, capsys) == {TASKS}
+    assert_as_stated(report, name, folder)
+
+
+def test_punches_are_paired_in_tasks_that_follow_their_number(spark, regular_dir, capsys):
+    assert_sized_by_rows(spark, "in_out_intervals", regular_dir, capsys)
