@@ -59,7 +59,7 @@ def total_stays(paired: DataFrame) -> DataFrame:
 
 def net_time_and_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Separate the time inside from the breaks, which first-in to last-out lumps together."""
-    return total_stays(stays(stage_punches(Tables(spark, data_dir).punches)))
+    return total_stays(stays(stage_punches(_tables_to_pair(spark, data_dir).punches)))
 
 
 def _unit_stays(tables: Tables) -> DataFrame:

@@ -283,3 +283,7 @@ def assert_sized_by_rows(spark, name, folder, capsys):
 
 def test_punches_are_paired_in_tasks_that_follow_their_number(spark, regular_dir, capsys):
     assert_sized_by_rows(spark, "in_out_intervals", regular_dir, capsys)
+
+
+def test_breaks_are_found_in_tasks_that_follow_the_number_of_punches(spark, regular_dir, capsys):
+    assert_sized_by_rows(spark, "net_time_and_breaks", regular_dir, capsys)
