@@ -92,7 +92,7 @@ def occupancy_by_hour(unit_stays: DataFrame) -> DataFrame:
 
 def hourly_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the people clocked in, and the labour they supply, per unit and clock hour."""
-    return occupancy_by_hour(_unit_stays(Tables(spark, data_dir)))
+    return occupancy_by_hour(_unit_stays(_tables_to_pair(spark, data_dir)))
 
 
 def _headcount_changes(unit_stays: DataFrame) -> DataFrame:

@@ -287,3 +287,23 @@ def test_punches_are_paired_in_tasks_that_follow_their_number(spark, regular_dir
 
 def test_breaks_are_found_in_tasks_that_follow_the_number_of_punches(spark, regular_dir, capsys):
     assert_sized_by_rows(spark, "net_time_and_breaks", regular_dir, capsys)
+
+
+def test_occupancy_is_counted_in_tasks_that_follow_the_number_of_punches(spark, regular_dir, capsys):
+    assert_sized_by_rows(spark, "hourly_occupancy", regular_dir, capsys)
+
+
+@pytest.mark.parametrize("name", ["hourly_occupancy"])
+def test_the_stays_of_a_shared_badge_get_their_unit_in_many_tasks(spark, tables, settings, monkeypatch, capsys, name):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    monkeypatch.setattr("shiftbook.sources.settings.TASK_ROWS", 500)
+    monkeypatch.setattr("shiftbook.sources.settings.TASK_BYTES", 4096)
+    minutes = [f"{hour}:{minute:02}" for hour in range(24) for minute in range(60)]
+    punches = [punch("A", time + end, flag) for time in minutes for end, flag in ((":00", "IN"), (":30", "OUT"))]
+    folder = tables(punches=punches, **staffed("A"))
+    report = getattr(presence, name)(spark, folder)
+    report.collect()
+    report.explain()
+
+    assert "skew=true" in capsys.readouterr().out
+    assert_as_stated(report, name, folder)
