@@ -152,4 +152,4 @@ def daily_peaks(unit_stays: DataFrame) -> DataFrame:
 
 def peak_presence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the most people inside at one instant per unit and day, for capacity and safety limits."""
-    return daily_peaks(_unit_stays(Tables(spark, data_dir)))
+    return daily_peaks(_unit_stays(_tables_to_pair(spark, data_dir)))

@@ -293,7 +293,7 @@ def test_occupancy_is_counted_in_tasks_that_follow_the_number_of_punches(spark,
     assert_sized_by_rows(spark, "hourly_occupancy", regular_dir, capsys)
 
 
-@pytest.mark.parametrize("name", ["hourly_occupancy"])
+@pytest.mark.parametrize("name", ["hourly_occupancy", "peak_presence"])
 def test_the_stays_of_a_shared_badge_get_their_unit_in_many_tasks(spark, tables, settings, monkeypatch, capsys, name):
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
     monkeypatch.setattr("shiftbook.sources.settings.TASK_ROWS", 500)
@@ -307,3 +307,7 @@ def test_the_stays_of_a_shared_badge_get_their_unit_in_many_tasks(spark, tables,
 
     assert "skew=true" in capsys.readouterr().out
     assert_as_stated(report, name, folder)
+
+
+def test_peaks_are_found_in_tasks_that_follow_the_number_of_punches(spark, regular_dir, capsys):
+    assert_sized_by_rows(spark, "peak_presence", regular_dir, capsys)
